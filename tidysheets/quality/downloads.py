@@ -1,0 +1,64 @@
+"""Checks on the downloaded files, before anything is loaded from them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidysheets.functions.text import array_of, listed, quote
+from tidysheets.jobs import job
+from tidysheets.model import DATASETS, DIESEL, HEADERS, OIL, Dataset
+from tidysheets.operators.combining import aggregate, join_lookup
+from tidysheets.sources.inputs import read_input
+from tidysheets.sources.workbooks import decode_workbooks
+
+
+@job
+def workbook_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every download, with whether it can be read, how many records it holds and which file it repeats.
+
+    `first_copy_id` is the earliest download with the same bytes, and the row's own id for a first copy.
+    Files are matched by SHA-256, so contents are never shuffled.
+    """
+
+    def records(dataset: Dataset) -> str:
+        return f"if(error IS NULL, coalesce(get(caches, {dataset.cache_idx}).record_count, 0), NULL)"
+
+    files = read_input(spark, data_dir, "workbooks").selectExpr(
+        "workbook_id", "file_name", "received_at", "content", "sha2(content, 256) AS digest"
+    )
+    first_copies = aggregate(
+        files.where("content IS NOT NULL"), ["digest"], "min(struct(received_at, workbook_id)).workbook_id AS first_copy_id"
+    )
+    sized = files.selectExpr("*", "CAST(length(content) AS BIGINT) AS size_bytes")
+    described = decode_workbooks(sized, with_records=False).selectExpr(
+        "workbook_id",
+        "file_name",
+        "size_bytes",
+        "error IS NULL AS readable",
+        "array_size(caches) AS caches",
+        f"{records(OIL)} AS oil_records",
+        f"{records(DIESEL)} AS diesel_records",
+        "digest",
+    )
+    return join_lookup(described, first_copies, ["digest"], "left").drop("digest")
+
+
+@job
+def cache_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The oil and diesel caches whose headers are not exactly the expected seventeen, in their order.
+
+    Fields are loaded by header, so one that is `missing` or renamed would silently load as nulls. `extra`
+    lists the unknown headers, and `reordered` tells whether the known ones have changed places.
+    """
+    workbooks = read_input(spark, data_dir, "workbooks").select("workbook_id", "content")
+    per_dataset = listed(f"{quote(dataset.name)}, get(caches, {dataset.cache_idx})" for dataset in DATASETS)
+    caches = decode_workbooks(workbooks, with_records=False).selectExpr(
+        "workbook_id", f"stack({len(DATASETS)}, {per_dataset}) AS (dataset, cache)"
+    )
+    expected = array_of(map(quote, HEADERS))
+    return caches.where(f"cache.headers != {expected}").selectExpr(
+        "workbook_id",
+        "dataset",
+        f"array_except({expected}, cache.headers) AS missing",
+        f"array_except(cache.headers, {expected}) AS extra",
+        f"array_intersect(cache.headers, {expected}) != array_intersect({expected}, cache.headers) AS reordered",
+        "cache.record_count AS records",
+    )

@@ -1,0 +1,90 @@
+"""Keeping bronze repaired while sheet rows arrive.
+
+A diesel row's shift depends on how many oil rows its workbook has, and those may still be on their way. So each
+row is stored with the `shift` it was given, and is turned by the difference when the count changes.
+Bronze is partitioned by batch of arrival, and a small index tells how many rows each batch added to each sheet.
+A batch thus reads only the partitions that hold its own workbooks, and rewrites only those that it makes stale.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tidysheets.functions.measures import WIDTH, cyclic_shift
+from tidysheets.jobs import job
+from tidysheets.model import DIESEL, HEADERS, OIL, POSITION, SHEET_COLUMNS
+from tidysheets.operators.combining import aggregate, distinct_values, in_partitions, join_lookup
+from tidysheets.operators.layers import rename_columns
+from tidysheets.operators.repair import IS_DIESEL, read_cells, rotate_measures, running_ordinal, select_sheets, unshift
+from tidysheets.plans.extract import stored_bronze
+from tidysheets.session import materialize, side_by_side
+from tidysheets.sources.lake import Lake, both_datasets
+from tidysheets.streaming.feeds import by_batch, replay, start_query, write_batch
+
+
+def follow_sheet_rows(sheet_rows: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+    """Add arriving rows to both bronze tables, so that after every batch they equal one repair of all rows so far."""
+    return start_query(select_sheets(sheet_rows), partial(add_sheet_rows, lake), lake, "sheet_rows", interval)
+
+
+def add_sheet_rows(lake: Lake, delivered: DataFrame, batch_id: int) -> None:
+    """Apply one batch. Everything is derived from the batch and from earlier ones, so it can be applied again."""
+    index = lake.table("state", "sheet_row_counts")
+    by_batch(lake.bronze(DIESEL)).recover()
+
+    fresh, earlier = read_cells(delivered).distinct(), None
+    if batch_id > 0:
+        earlier = materialize(index.read().where(f"batch < {batch_id:d}").join(delivered, "workbook_id", "left_semi"))
+        stored = both_datasets(lake.scan_bronze).where(in_partitions("batch", distinct_values(earlier, "batch")))
+        fresh = fresh.join(stored, list(POSITION), "left_anti")
+    fresh = materialize(fresh)
+
+    added = aggregate(fresh, ["workbook_id", "dataset"], "count(*) AS row_count")
+    sheets = added if earlier is None else added.unionByName(earlier.drop("batch"))
+    oil_counts = aggregate(sheets.where(f"NOT {IS_DIESEL}"), ["workbook_id"], "sum(row_count) AS oil_rows")
+    oil = fresh.where(f"NOT {IS_DIESEL}").selectExpr("*", "row_idx AS ordinal")
+    diesel = running_ordinal(fresh.where(IS_DIESEL), oil_counts)
+
+    writes = [
+        partial(write_batch, index, added, batch_id),
+        partial(write_batch, lake.bronze(OIL), _repaired(oil), batch_id),
+        partial(write_batch, lake.bronze(DIESEL), _repaired(diesel), batch_id),
+    ]
+    side_by_side(lake.spark, lambda write: write(), writes)
+    if earlier is not None:
+        moved = added.where(f"NOT {IS_DIESEL} AND row_count % {WIDTH} != 0")
+        stale = earlier.where(IS_DIESEL).join(moved, "workbook_id", "left_semi")
+        _correct_diesel(lake, distinct_values(stale, "batch"), oil_counts)
+
+
+def _correct_diesel(lake: Lake, batches: list[int], oil_counts: DataFrame) -> None:
+    if not batches:
+        return
+    stored = lake.scan_bronze(DIESEL).where(in_partitions("batch", batches))
+    counted = join_lookup(stored, oil_counts, ["workbook_id"], "left").selectExpr(
+        "*", f"coalesce({cyclic_shift('row_idx + oil_rows')}, shift) AS new_shift"
+    )
+    corrected = rotate_measures(counted, "new_shift - shift").selectExpr(
+        *("new_shift AS shift" if name == "shift" else name for name in stored.columns)
+    )
+    by_batch(lake.bronze(DIESEL)).rewrite(_with_headers(corrected).hint("rebalance", "batch"))
+
+
+def _repaired(rows: DataFrame) -> DataFrame:
+    return _with_headers(unshift(rows).selectExpr("*", f"{cyclic_shift('ordinal')} AS shift").drop("ordinal"))
+
+
+def _with_headers(rows: DataFrame) -> DataFrame:
+    return rename_columns(rows.drop("dataset"), SHEET_COLUMNS, HEADERS)
+
+
+@job
+def stream_repair_sheet_rows(spark: SparkSession, data_dir: str, *, out: str | None = None, deliveries: int = 3) -> DataFrame:
+    """Stream the sheet rows to bronze in order of arrival, with restarts in between. Returns bronze as stored.
+
+    The result equals `repair_sheets_to_bronze`, although rows come twice and oil rows come after diesel rows.
+    """
+    lake = Lake(spark, out)
+    replay(data_dir, "sheet_rows", lake, lambda feed: follow_sheet_rows(feed, lake), deliveries)
+    return stored_bronze(lake)
