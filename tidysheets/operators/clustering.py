@@ -4,6 +4,8 @@ A single k-means fit often ends in a poor local optimum, and every further start
 data again. So the data is condensed once into a few dozen weighted centres, and the starts are tried on those.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -61,5 +63,6 @@ def best_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) ->
     return min((fit() for _ in range(STARTS)), key=lambda centres: weights @ squares(centres).min(axis=1))
 
 
-def _squared_distance(vector: str, centre: np.ndarray) -> str:
-    return " + ".join(f"pow({vector}[{place}] - {float(value)!r}D, 2)" for place, value in enumerate(centre))
+def _squared_distance(vector: str, centre: Sequence[float]) -> str:
+    differences = f"zip_with({vector}, {array_of(f'{float(value)!r}D' for value in centre)}, (x, y) -> x - y)"
+    return f"aggregate({differences}, 0D, (total, difference) -> total + difference * difference)"

@@ -119,4 +119,4 @@ def repair_workbooks(
     To choose parts of workbooks, name further columns of both tables in `match_on`.
     """
     chosen = join_lookup(select_sheets(sheet_rows, datasets, match_on), workbooks, ["workbook_id", *match_on])
-    return unshift(read_cells(chosen), ORDINAL).drop("oil_rows").distinct()
+    return unshift(read_cells(chosen).distinct(), ORDINAL).drop("oil_rows")

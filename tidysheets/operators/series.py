@@ -43,10 +43,11 @@ def yearly_volume(silver: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def with_prior_year(years: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add `prior_jan` to `prior_dez`: the values of the year just before, null if that year is missing."""
-    before = f"lag(struct(year, {listed(MONTHS)})) OVER (PARTITION BY {listed(by)} ORDER BY year)"
-    return years.selectExpr("*", f"{before} AS _before").selectExpr(
-        *years.columns, *(f"if(_before.year = year - 1, _before.{month}, NULL) AS prior_{month}" for month in MONTHS)
+    """The twelve values as an array `months`, and `prior_months`: those of the year just before, or null."""
+    before = f"lag(struct(year, months)) OVER (PARTITION BY {listed(by)} ORDER BY year)"
+    packed = years.selectExpr(*by, "year", f"{array_of(MONTHS)} AS months")
+    return packed.selectExpr("*", f"{before} AS before").selectExpr(
+        *packed.columns, "if(before.year = year - 1, before.months, NULL) AS prior_months"
     )
 
 

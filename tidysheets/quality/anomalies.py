@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.functions.arrays import sorted_median
 from tidysheets.functions.periods import is_dated, month_at
-from tidysheets.functions.text import array_of, listed
+from tidysheets.functions.text import array_of
 from tidysheets.jobs import job
 from tidysheets.model import KEY, MONTHS, SERIES
 from tidysheets.operators.combining import aggregate, join_lookup
@@ -20,8 +20,8 @@ QUARTILE = 0.6745
 MIN_LEVEL_SPREAD = 0.15
 MIN_SHAPE_SPREAD = 0.08
 
-# With fewer years or rows than this there is no usual level or shape; a lone product is held to a flat year.
-MIN_YEARS = 3
+# With fewer rows than this there is no usual level or shape; a lone product is held to a flat year.
+MIN_HISTORY = 3
 MIN_PEERS = 10
 LONE_SHAPE_SPREAD = 0.25
 
@@ -56,38 +56,38 @@ def score_rows(silver: DataFrame) -> DataFrame:
     """`history_score`, `peer_score` and the greater of them, `score`, for each silver row with a `dataset`.
 
     A row's level is the median logarithm of its months above 0, and its shape is how those months lie around it.
-    Both scores are robust z-scores: of the level among the years of the row's series, and of the oddest month
+    Both scores are robust z-scores: of the level among the rows of its series, and of the oddest month
     against the same month in all rows of the product. A score is null where there is nothing to compare.
     """
     series, product = ["dataset", *SERIES], ["dataset", "product", "unit"]
-    logs = silver.selectExpr("dataset", *KEY, *(f"ln({month}) AS {month}" for month in MONTHS))
-    rows = logs.selectExpr("*", f"sort_array(array_compact({array_of(MONTHS)})) AS ascending").selectExpr(
-        *logs.columns, f"{sorted_median('ascending')} AS level"
-    )
+    logs = silver.selectExpr("dataset", *KEY, f"{array_of(f'ln({month})' for month in MONTHS)} AS logs")
+    ordered = logs.selectExpr("*", "sort_array(array_compact(logs)) AS ascending")
+    rows = materialize(ordered.selectExpr(*logs.columns, f"{sorted_median('ascending')} AS level"))
 
-    years = aggregate(rows.where(f"{IS_KEYED} AND {is_dated('year')}"), [*series, "year"], "avg(level) AS level")
-    levels = aggregate(years, series, "approx_percentile(level, array(0.25D, 0.5D, 0.75D)) AS usual", "count(level) AS years")
-    shapes = aggregate(
-        rows,
-        product,
-        "count(level) AS peers",
-        *(f"approx_percentile({month} - level, array(0.25D, 0.5D, 0.75D), 1000) AS usual_{month}" for month in MONTHS),
+    levels = aggregate(
+        rows.where(f"{IS_KEYED} AND {is_dated('year')}"), series, f"{_quartiles('level')} AS usual_level", "count(level) AS history"
     )
-
-    def z_score(value: str, quartiles: str, min_spread: float) -> str:
-        return f"abs({value} - {quartiles}[1]) / greatest(({quartiles}[2] - {quartiles}[0]) / {2 * QUARTILE}D, {min_spread}D)"
-
-    against_peers = listed(z_score(f"{month} - level", f"usual_{month}", MIN_SHAPE_SPREAD) for month in MONTHS)
-    against_flat = listed(f"abs({month} - level) / {LONE_SHAPE_SPREAD}D" for month in MONTHS)
-    compared = join_lookup(join_lookup(rows, shapes, product, "left"), levels, series, "left").selectExpr(
+    usual_shape = array_of(_quartiles(f"logs[{place}] - level") for place in range(len(MONTHS)))
+    shapes = aggregate(rows, product, f"{usual_shape} AS usual_shape", "count(level) AS peers")
+    compared = join_lookup(join_lookup(rows, levels, series, "left"), shapes, product, "left").selectExpr(
         "dataset",
         *KEY,
-        f"if(years >= {MIN_YEARS}, {z_score('level', 'usual', MIN_LEVEL_SPREAD)}, NULL) AS history_score",
-        f"if(peers >= {MIN_PEERS}, greatest({against_peers}), greatest({against_flat})) AS peer_score",
+        f"if(history >= {MIN_HISTORY}, {_z_score('level', 'usual_level', MIN_LEVEL_SPREAD)}, NULL) AS history_score",
+        f"""array_max(zip_with(logs, usual_shape, (x, usual) -> if(
+            peers >= {MIN_PEERS}, {_z_score("x - level", "usual", MIN_SHAPE_SPREAD)}, abs(x - level) / {LONE_SHAPE_SPREAD}D
+        ))) AS peer_score""",
     )
     return compared.selectExpr("*", "rint(100 * greatest(history_score, peer_score, 0D)) / 100 AS score")
 
 
+def _quartiles(value: str) -> str:
+    return f"approx_percentile({value}, array(0.25D, 0.5D, 0.75D), 1000)"
+
+
+def _z_score(value: str, quartiles: str, min_spread: float) -> str:
+    return f"abs({value} - {quartiles}[1]) / greatest(({quartiles}[2] - {quartiles}[0]) / {2 * QUARTILE}D, {min_spread}D)"
+
+
 @job
 def rank_unusual_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every bronze row by how unusual it is against its own history and its peers; see `score_rows`.

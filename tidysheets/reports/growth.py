@@ -3,17 +3,29 @@
 Each year's row is joined by its predecessor while still wide, so no monthly row is shuffled or sorted.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.functions.measures import add_up, sum_known
+from tidysheets.functions.periods import month_start
 from tidysheets.functions.text import count_true
 from tidysheets.jobs import job
-from tidysheets.model import MARKET, MONTHS, OIL, SERIES
+from tidysheets.model import MARKET, OIL, SERIES
 from tidysheets.operators.layers import to_silver
-from tidysheets.operators.series import by_month, with_prior_year, yearly_values
+from tidysheets.operators.series import with_prior_year, yearly_values
 from tidysheets.sources.inputs import read_both_bronze, read_bronze
 
-PRIOR_MONTHS = tuple(f"prior_{month}" for month in MONTHS)
+
+def _values_with_context(silver: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per value, with its `place` from 0 in `months`, and `prior_months`."""
+    years = with_prior_year(yearly_values(silver, by), by)
+    values = years.selectExpr("*", "posexplode(months) AS (place, volume)").where("volume IS NOT NULL")
+    return values.selectExpr("*", f"{month_start('year', 'place + 1')} AS year_month")
+
+
+def _year_to_date(months: str) -> str:
+    return sum_known([f"if(place >= {place}, {months}[{place}], NULL)" for place in range(12)])
 
 
 @job
@@ -22,16 +34,15 @@ def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A ratio is null if the year before has nothing or 0 there; a skipped year is never replaced by an earlier one.
     """
-    years = with_prior_year(yearly_values(to_silver(read_bronze(spark, data_dir, OIL)), MARKET), MARKET)
-    months = by_month(
-        years,
-        MARKET,
-        volume=MONTHS,
-        prior_volume=PRIOR_MONTHS,
-        year_to_date=[add_up(MONTHS[:month]) for month in range(1, 13)],
-        prior_year_to_date=[sum_known(PRIOR_MONTHS[:month]) for month in range(1, 13)],
+    values = _values_with_context(to_silver(read_bronze(spark, data_dir, OIL)), MARKET).selectExpr(
+        *MARKET,
+        "year_month",
+        "volume",
+        "prior_months[place] AS prior_volume",
+        f"{_year_to_date('months')} AS year_to_date",
+        f"{_year_to_date('prior_months')} AS prior_year_to_date",
     )
-    return months.where("volume IS NOT NULL").selectExpr(
+    return values.selectExpr(
         *MARKET,
         "year_month",
         "volume",
@@ -50,13 +61,11 @@ def rolling_twelve_months(spark: SparkSession, data_dir: str) -> DataFrame:
     `months_covered` tells how many of the twelve have a value; missing ones do not stretch the span.
     """
     by = ["dataset", *SERIES]
-    years = with_prior_year(yearly_values(to_silver(read_both_bronze(spark, data_dir)), by), by)
-    spans = [PRIOR_MONTHS[month:] + MONTHS[:month] for month in range(1, 13)]
-    months = by_month(
-        years,
-        by,
-        volume=MONTHS,
-        rolling_volume=[add_up(span) for span in spans],
-        months_covered=[count_true(f"{month} IS NOT NULL" for month in span) for span in spans],
+    span = [f"if(place >= {place}, months[{place}], prior_months[{place}])" for place in range(12)]
+    return _values_with_context(to_silver(read_both_bronze(spark, data_dir)), by).selectExpr(
+        *by,
+        "year_month",
+        "volume",
+        f"{add_up(span)} AS rolling_volume",
+        f"{count_true(f'{value} IS NOT NULL' for value in span)} AS months_covered",
     )
-    return months.where("volume IS NOT NULL").drop("year", "month")

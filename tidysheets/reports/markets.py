@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.functions.measures import sum_known
-from tidysheets.functions.text import array_of, quote
+from tidysheets.functions.text import quote
 from tidysheets.jobs import job
 from tidysheets.model import CUBIC_METRES, DIESEL, MARKET, MONTHS, OIL, SERIES
 from tidysheets.operators.combining import aggregate, join_lookup, top_per_group
@@ -87,9 +87,9 @@ def product_substitution(spark: SparkSession, data_dir: str, *, min_observations
     rows = to_silver(read_bronze(spark, data_dir, OIL)).where(f"unit = {quote(CUBIC_METRES)}")
     series = ["source_id", "product", "uf"]
     years = with_prior_year(yearly_values(join_lookup(rows, official, ["product"], "left_semi"), series), series)
-    growth = array_of(f"if({month} > 0 AND prior_{month} > 0, ln({month} / prior_{month}), NULL)" for month in MONTHS)
+    growth = "zip_with(months, prior_months, (now, before) -> if(now > 0 AND before > 0, ln(now / before), NULL))"
     baskets = aggregate(
-        years.selectExpr(*series, "year", f"{growth} AS growth").where("array_max(growth) IS NOT NULL"),
+        years.where("prior_months IS NOT NULL").selectExpr(*series, "year", f"{growth} AS growth"),
         ["source_id", "uf", "year"],
         "sort_array(collect_list(struct(product, growth))) AS basket",
     )

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tidysheets.sources.files import qualified
 from tidysheets.sources.workbooks import spread_if_small
 
+# Spark would start a task for every few dozen files, however small they are.
+BYTES_PER_TASK = 32 * 2**20
+
 
 def write_workbook_files(workbooks: DataFrame, folder: str) -> None:
     """Write each workbook's content to `workbook_<id>.xlsx` in the folder, from the executors.
@@ -38,25 +41,21 @@ def write_workbook_files(workbooks: DataFrame, folder: str) -> None:
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`workbook_id`, `file_name` and `content` of every file directly in the folder, empty ones too.
+    """`workbook_id`, `file_name` and `content` of every file directly in the folder.
 
-    A file named by `write_workbook_files` keeps its id; any other gets a hash of its name.
+    A file named by `write_workbook_files` keeps its id; any other gets a hash of its name. Spark passes over
+    files without bytes, so they are added from the listing: a download that came out empty must be reported.
     """
     folder = qualified(spark, folder)
-    files = spark.read.format("binaryFile").load(folder).selectExpr("substring_index(path, '/', -1) AS file_name", "content")
-    named_id = "try_cast(regexp_extract(file_name, '^workbook_(-?[0-9]+)[.]xlsx$', 1) AS BIGINT)"
-    return files.unionByName(_empty_files(spark, folder)).selectExpr(
-        f"coalesce({named_id}, xxhash64(file_name)) AS workbook_id", "file_name", "content"
-    )
-
-
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark passes over files without bytes, but a download that came out empty must be reported."""
     file_system, path = _open_folder(folder)
-    listing = file_system.get_file_info(fs.FileSelector(path))
-    names = [file.base_name for file in listing if file.is_file and file.size == 0 and file.base_name[0] not in "._"]
-    empty = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-    return empty.withColumn("content", F.lit(b""))
+    listing = [file for file in file_system.get_file_info(fs.FileSelector(path)) if file.is_file and file.base_name[0] not in "._"]
+    empty = pa.table({"file_name": pa.array([file.base_name for file in listing if not file.size], pa.string())})
+
+    scanned = spark.read.format("binaryFile").load(folder).selectExpr("substring_index(path, '/', -1) AS file_name", "content")
+    files = scanned.unionByName(spark.createDataFrame(empty).withColumn("content", F.lit(b"")))
+    tasks = max(2 * spark.sparkContext.defaultParallelism, sum(file.size for file in listing) // BYTES_PER_TASK)
+    named_id = "try_cast(regexp_extract(file_name, '^workbook_(-?[0-9]+)[.]xlsx$', 1) AS BIGINT)"
+    return files.coalesce(tasks).selectExpr(f"coalesce({named_id}, xxhash64(file_name)) AS workbook_id", "file_name", "content")
 
 
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:

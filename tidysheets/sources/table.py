@@ -84,6 +84,9 @@ class Table:
         Swapping partitions is not atomic, and such rows could not be computed again after a swap that
         broke off. So they are staged first, and `recover` can always complete the swap from that copy.
         """
+        if self.fmt in TRANSACTIONAL_FORMATS:
+            self.overwrite_partitions(rows)
+            return
         self._staged().replace(rows)
         self.recover()
 
