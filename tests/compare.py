@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tidysheets.jobs import Job, plain_sql
+from tidysheets.jobs import Job, plain_sql, with_terms
 from tidysheets.sources.inputs import SCHEMAS
 
 RELATIVE_TOLERANCE = 1e-7
@@ -24,6 +24,15 @@ def query(data_dir: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def records_of(table: DataFrame | pa.Table) -> list[dict]:
+    return (table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()
+
+
+def query_terms(data_dir: str | Path, sql: str) -> pa.Table:
+    """Like `query`, for a statement that builds on the shared terms."""
+    return query(data_dir, with_terms(sql))
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     return list(zip(*(column.to_pylist() for column in table.columns)))

@@ -18,7 +18,7 @@ from tidysheets.streaming.downloads import follow_workbooks
 from tidysheets.streaming.feeds import read_feed
 from tidysheets.streaming.monitoring import follow_daily_quality, follow_restatements
 from tidysheets.streaming.revisions import follow_into_silver, follow_state_totals
-from tidysheets.streaming.sheets import follow_sheet_rows
+from tidysheets.streaming.sheet_rows import follow_sheet_rows
 
 # Each streaming query, with the input table whose schema its feed has.
 STREAMS = {

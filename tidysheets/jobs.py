@@ -37,7 +37,10 @@ def plain_sql(function: Job) -> str | None:
     no code with the job, which makes it both a readable definition and an independent test.
     """
     statement = Path(inspect.getfile(function)).parent / "sql" / f"{function.__name__}.sql"
-    if not statement.exists():
-        return None
+    return with_terms(statement.read_text(encoding="utf-8")) if statement.exists() else None
+
+
+def with_terms(statement: str) -> str:
+    """A statement preceded by the shared terms."""
     terms = Path(__file__).with_name("terms.sql").read_text(encoding="utf-8")
-    return f"{terms}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return f"{terms}SELECT * FROM (\n{statement})"

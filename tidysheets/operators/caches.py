@@ -1,5 +1,7 @@
 """From decoded workbooks to records and repaired rows, without a shuffle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tidysheets.functions.text import array_of, quote
@@ -21,27 +23,36 @@ def cache_records(decoded: DataFrame) -> DataFrame:
     return records.selectExpr("workbook_id", "cache_idx", "CAST(row_idx AS BIGINT) AS row_idx", "headers", "cells")
 
 
-def select_cache(decoded: DataFrame, dataset: Dataset) -> DataFrame:
-    """One dataset's records as sheet columns of text, with their position and the workbook's `oil_rows`.
+def _named_cells(caches: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The records of each row's `cache` as `keep`, `row_idx` and the sheet columns, in text.
 
     Fields are found by their exact header, once per cache; an absent field is null in every record.
     """
-    cache = f"get(caches, {dataset.cache_idx})"
-    places = array_of(f"CAST(array_position({cache}.headers, {quote(header)}) AS INT) - 1" for header in HEADERS)
-    located = decoded.selectExpr(
-        "workbook_id",
-        f"get(caches, {OIL.cache_idx}).record_count AS oil_rows",
-        f"{places} AS places",
-        f"{cache}.records AS records",
+    places = array_of(f"CAST(array_position(cache.headers, {quote(header)}) AS INT) - 1" for header in HEADERS)
+    located = caches.selectExpr(*keep, f"{places} AS places", "cache.records")
+    return located.selectExpr(*keep, "places", "posexplode(records) AS (row_idx, cells)").selectExpr(
+        *keep,
+        "CAST(row_idx AS BIGINT) AS row_idx",
+        *(f"get(cells, places[{place}]) AS {column}" for place, column in enumerate(SHEET_COLUMNS)),
     )
-    records = located.selectExpr("workbook_id", "oil_rows", "places", "posexplode(records) AS (row_idx, cells)")
-    return records.selectExpr(
+
+
+def to_sheet_rows(decoded: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Every cache as a sheet, named the way a spreadsheet program names it on conversion. Nothing is repaired."""
+    caches = decoded.selectExpr(*keep, "posexplode(caches) AS (cache_idx, cache)")
+    sheet_name = f"concat({quote(OIL.sheet)}, if(cache_idx = 0, '', concat('_', cache_idx + 1))) AS sheet_name"
+    return _named_cells(caches.selectExpr("*", sheet_name), [*keep, "sheet_name"])
+
+
+def select_cache(decoded: DataFrame, dataset: Dataset) -> DataFrame:
+    """One dataset's records as sheet columns of text, with their position and the workbook's `oil_rows`."""
+    caches = decoded.selectExpr(
         "workbook_id",
         f"{quote(dataset.name)} AS dataset",
-        "CAST(row_idx AS BIGINT) AS row_idx",
-        *(f"get(cells, places[{place}]) AS {column}" for place, column in enumerate(SHEET_COLUMNS)),
-        "oil_rows",
+        f"get(caches, {OIL.cache_idx}).record_count AS oil_rows",
+        f"get(caches, {dataset.cache_idx}) AS cache",
     )
+    return _named_cells(caches, ["workbook_id", "dataset", "oil_rows"])
 
 
 def repair_cache(decoded: DataFrame, dataset: Dataset, repair: bool = True) -> DataFrame:

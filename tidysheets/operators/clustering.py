@@ -22,11 +22,13 @@ MAX_LLOYD_STEPS = 50
 
 def assign_clusters(rows: DataFrame, vector: str, k: int, seed: int = 0) -> DataFrame:
     """Add `cluster`, from 0 to `k - 1`, and `distance` to that cluster's mean. `rows` is read several times."""
-    if rows.isEmpty():
-        return rows.selectExpr("*", "CAST(NULL AS INT) AS cluster", "CAST(NULL AS DOUBLE) AS distance")
+    (varied,) = rows.selectExpr(f"min({vector}) < max({vector})").first()
+    if not varied:
+        return rows.selectExpr("*", "0 AS cluster", "0D AS distance")
     condensing = KMeans(k=k * FINE_CLUSTERS_PER_CLUSTER, maxIter=FINE_PASSES, seed=seed)
     fine = condensing.fit(rows.select(array_to_vector(rows[vector]).alias("features")))
-    centres = best_centres(np.array(fine.clusterCenters()), np.array(fine.summary.clusterSizes), k, seed)
+    fine_centres = np.array(fine.clusterCenters())
+    centres = best_centres(fine_centres, np.array(fine.summary.clusterSizes[: len(fine_centres)]), k, seed)
 
     squares = array_of(_squared_distance(vector, centre) for centre in centres)
     assigned = rows.selectExpr("*", f"{squares} AS _squares").selectExpr(

@@ -19,7 +19,7 @@ from tidysheets.operators.revisions import (
     winning_revisions,
     without_keys,
 )
-from tidysheets.session import materialize
+from tidysheets.session import stage
 from tidysheets.sources.inputs import read_bronze, read_input
 from tidysheets.sources.lake import BY_YEAR, Lake, cluster_by_year
 from tidysheets.sources.table import Table
@@ -42,7 +42,7 @@ def merge_winners(table: Table, winners: DataFrame, to_rows: Callable[[DataFrame
         table.replace(to_rows(cluster_by_year(winners)))
         return
     stored = table.read()
-    newer = materialize(newer_than_stored(winners, stored))
+    newer = stage(newer_than_stored(winners, stored), f"{table.path}.incoming")
     if years := distinct_values(newer, "year"):
         merged = without_keys(stored.where(in_partitions("year", years)), newer).unionByName(to_rows(newer))
         table.rewrite(cluster_by_year(merged))
@@ -117,7 +117,7 @@ class StateReport:
 
     def update(self, bronze: DataFrame, revisions: DataFrame) -> None:
         """Apply revisions, new or already seen; `bronze` supplies the rows that they replace."""
-        winners = materialize(
+        winners = stage(
             winning_revisions(revisions).selectExpr(*KEY, *VERSION_COLUMNS, f"{_VOLUME} AS volume", f"{_CELLS} AS cells")
         )
         replaced = aggregate(

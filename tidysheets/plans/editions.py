@@ -13,7 +13,7 @@ from tidysheets.operators.layers import to_silver
 from tidysheets.operators.repair import repair_workbooks, select_sheets, summarize_workbooks
 from tidysheets.operators.series import by_month, dated_rows
 from tidysheets.plans.loads import load_gold_directly
-from tidysheets.session import materialize, side_by_side
+from tidysheets.session import side_by_side, stage
 from tidysheets.sources.inputs import read_input
 from tidysheets.sources.lake import Lake, both_datasets
 
@@ -35,7 +35,7 @@ def refresh_replacing_old_editions(spark: SparkSession, data_dir: str, *, out: s
     Nothing of the earlier load is left: years, keys and sheets that the newest workbook lacks are gone.
     """
     lake, sheet_rows = Lake(spark, out), read_input(spark, data_dir, "sheet_rows")
-    workbooks = materialize(summarize_workbooks(sheet_rows))
+    workbooks = stage(summarize_workbooks(sheet_rows))
     load_gold_from_editions(sheet_rows, first_editions(workbooks), lake)
     load_gold_from_editions(sheet_rows, newest_editions(workbooks), lake)
     return both_datasets(lake.scan_gold).select(
@@ -71,7 +71,7 @@ def stitch_editions(spark: SparkSession, data_dir: str, *, out: str | None = Non
     dated = sheet_rows.selectExpr("*", f"{cast_year(read_number('ano'))} AS sheet_year")
     years = select_sheets(dated, keep=["sheet_year"]).select("workbook_id", "dataset", "sheet_year").dropna().distinct()
     candidates = years.join(summarize_workbooks(sheet_rows), "workbook_id")
-    chosen = materialize(newest_editions(candidates, ["source_id", "dataset", "sheet_year"]).drop("published_at"))
+    chosen = stage(newest_editions(candidates, ["source_id", "dataset", "sheet_year"]).drop("published_at"))
 
     def load(dataset: Dataset) -> None:
         editions = chosen.where(f"dataset = {quote(dataset.name)}").drop("dataset")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tidysheets.functions.measures import cyclic_shift, is_balanced
 from tidysheets.jobs import job
 from tidysheets.model import DATASETS, POSITION, SHEET_COLUMNS, Dataset
-from tidysheets.operators.caches import cache_records, repair_cache, unreadable_workbooks
+from tidysheets.operators.caches import cache_records, repair_cache, to_sheet_rows, unreadable_workbooks
 from tidysheets.operators.phases import detect_phases, unshift_by_phase
 from tidysheets.operators.repair import distinct_rows, numbered_rows, read_cells, select_sheets, to_bronze, unshift
-from tidysheets.session import materialize, side_by_side
+from tidysheets.session import materialize, side_by_side, stage
 from tidysheets.sources.folders import read_workbook_files, write_workbook_files
 from tidysheets.sources.inputs import read_input
 from tidysheets.sources.lake import Lake, both_datasets
@@ -85,6 +85,17 @@ def scan_pivot_caches(spark: SparkSession, data_dir: str, *, out: str | None = N
     return cache_records(decoded)
 
 
+@job
+def convert_workbooks_to_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the pivot caches of all readable workbooks into a table with the columns of `sheet_rows`.
+
+    This takes the place of converting each file in a spreadsheet program, and opens every job on sheets, such as
+    `detect_sheet_shift` or `edition_changes`, to downloaded workbooks. Cells stay as delivered.
+    """
+    decoded = decode_workbooks(read_input(spark, data_dir, "workbooks").drop("file_name"))
+    return to_sheet_rows(decoded, ["workbook_id", "source_id", "published_at", "received_at"])
+
+
 @job
 def repair_sheets_to_bronze(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Undo the rotation of the converted oil and diesel sheets, and store one bronze table per dataset.
@@ -115,7 +126,7 @@ def repair_with_detected_shift(spark: SparkSession, data_dir: str, *, out: str |
     gets the `phase` under which most of its rows add up, and `balanced` tells which rows then do.
     """
     lake, sheet_rows = Lake(spark, out), read_input(spark, data_dir, "sheet_rows")
-    phases = materialize(detect_phases(read_cells(select_sheets(sheet_rows))))
+    phases = stage(detect_phases(read_cells(select_sheets(sheet_rows))))
 
     def load(dataset: Dataset) -> None:
         rows = unshift_by_phase(distinct_rows(sheet_rows, [dataset]), phases)

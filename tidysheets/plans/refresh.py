@@ -13,7 +13,7 @@ from tidysheets.model import DATASETS, SHEET_COLUMNS, Dataset
 from tidysheets.operators.combining import aggregate, join_lookup
 from tidysheets.plans.extract import load_bronze_from_sheets, load_bronze_from_workbooks, stored_bronze
 from tidysheets.plans.loads import load_gold, load_gold_directly, load_silver
-from tidysheets.session import materialize, side_by_side
+from tidysheets.session import side_by_side, stage
 from tidysheets.sources.inputs import read_input
 from tidysheets.sources.lake import Lake, both_datasets
 
@@ -69,12 +69,12 @@ def run_pipeline(
     work += [(partial(load_gold, lake, dataset, run_id, as_of), [lake.gold(dataset)]) for dataset in DATASETS]
 
     ran = []
-    for stage, (load, tables) in zip(STAGES, work, strict=True):
+    for name, (load, tables) in zip(STAGES, work, strict=True):
         if ran or not all(table.loaded_by(run_id) for table in tables):
-            log.info("Run %s loads %s", run_id, stage)
+            log.info("Run %s loads %s", run_id, name)
             load()
-            ran.append(stage)
-        if stage == stop_after:
+            ran.append(name)
+        if name == stop_after:
             break
     return ran
 
@@ -116,7 +116,7 @@ def publish_balanced(lake: Lake) -> DataFrame:
     """
     bronze = stored_bronze(lake)
     counts = aggregate(bronze, ["workbook_id"], "count(*) AS row_count", f"count_if(NOT {is_balanced()}) AS unbalanced")
-    verdicts = materialize(counts.selectExpr("*", "unbalanced = 0 AS published"))
+    verdicts = stage(counts.selectExpr("*", "unbalanced = 0 AS published"))
     lake.table("rejected", "unbalanced_rows").replace(bronze.where(f"NOT {is_balanced()}"))
 
     def publish(dataset: Dataset) -> None:

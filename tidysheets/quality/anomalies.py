@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.functions.arrays import sorted_median
+from tidysheets.functions.measures import is_balanced
 from tidysheets.functions.periods import is_dated, month_at
 from tidysheets.functions.text import array_of
 from tidysheets.jobs import job
-from tidysheets.model import KEY, MONTHS, SERIES
+from tidysheets.model import KEY, MONTH_MEASURES, MONTHS, SERIES
 from tidysheets.operators.combining import aggregate, join_lookup
-from tidysheets.operators.layers import IS_KEYED, to_silver
+from tidysheets.operators.layers import IS_KEYED, to_silver, with_key
 from tidysheets.operators.series import histories, yearly_values
 from tidysheets.session import materialize
 from tidysheets.sources.inputs import read_both_bronze
@@ -52,6 +53,34 @@ def volume_outliers(spark: SparkSession, data_dir: str, *, threshold: float = 3.
     return scored.where(f"abs(score) > {threshold}D")
 
 
+@job
+def suggest_unit_corrections(
+    spark: SparkSession, data_dir: str, *, factor: float = 1000.0, leeway: float = 3.0, min_months: int = 4
+) -> DataFrame:
+    """The months that look like litres typed as cubic metres, each with the `suggested` volume.
+
+    A month qualifies if dividing it by `factor` brings it within `leeway` times the median of its row's months
+    above 0, of which there must be `min_months`. `total_agrees` is true if the reported total matches the row
+    once all such months are corrected, which shows that only the months were mistyped.
+    """
+    rows = with_key(read_both_bronze(spark, data_dir)).selectExpr("dataset", *KEY, "vol_total", f"{array_of(MONTH_MEASURES)} AS months")
+    typical = rows.selectExpr("*", "sort_array(filter(months, volume -> volume > 0)) AS ascending").selectExpr(
+        *rows.columns, f"if(size(ascending) >= {min_months:d}, {sorted_median('ascending')}, NULL) AS typical"
+    )
+    slipped = f"volume / {factor}D BETWEEN typical / {leeway}D AND typical * {leeway}D"
+    corrected = typical.selectExpr("*", f"transform(months, volume -> if({slipped}, volume / {factor}D, volume)) AS corrected")
+    months = corrected.selectExpr("*", "posexplode(months) AS (place, volume)").where("volume != corrected[place]")
+    return months.selectExpr(
+        "dataset",
+        *KEY,
+        "place + 1 AS month",
+        "volume",
+        "corrected[place] AS suggested",
+        "typical",
+        f"{is_balanced(months=[f'corrected[{place}]' for place in range(len(MONTHS))])} AS total_agrees",
+    )
+
+
 def score_rows(silver: DataFrame) -> DataFrame:
     """`history_score`, `peer_score` and the greater of them, `score`, for each silver row with a `dataset`.
 

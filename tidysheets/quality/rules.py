@@ -12,7 +12,7 @@ from tidysheets.model import DATASETS, KEY, MEASURES, NUMBER_COLUMNS, SHEET_COLU
 from tidysheets.operators.combining import aggregate, join_lookup
 from tidysheets.operators.layers import IS_KEYED, with_key
 from tidysheets.plans.loads import load_silver
-from tidysheets.session import materialize, side_by_side
+from tidysheets.session import side_by_side, stage
 from tidysheets.sources.inputs import read_both_bronze, read_bronze
 from tidysheets.sources.lake import Lake, both_datasets
 
@@ -93,7 +93,7 @@ def quarantine_bad_rows(
 
     def load(dataset: Dataset) -> None:
         bronze = read_bronze(spark, data_dir, dataset)
-        rows = with_reasons(bronze, materialize(repeated_keys(bronze)), rules)
+        rows = with_reasons(bronze, stage(repeated_keys(bronze)), rules)
         load_silver(rows.where("size(reasons) = 0").drop("reasons"), lake, dataset)
         lake.table("quarantine", dataset.name).replace(rows.where("size(reasons) > 0"))
 
@@ -102,6 +102,33 @@ def quarantine_bad_rows(
     return quarantine.selectExpr("dataset", "source_id", *SHEET_COLUMNS, "reasons")
 
 
+@job
+def source_scorecard(spark: SparkSession, data_dir: str, *, first_year: int = 2000, last_year: int = 2025) -> DataFrame:
+    """Per dataset and source, the rows that break each rule and the share that break none: whom to write to first.
+
+    Rows are counted as the quarantine counts them, so every row of a repeated key breaks `keys_unique`.
+    """
+    rules = standard_rules(first_year, last_year)
+    broken = {rule.name: f"({rule.checks}) AND ({rule.fails})" for rule in rules if rule != KEYS_UNIQUE}
+    flagged = with_key(read_both_bronze(spark, data_dir)).selectExpr(
+        "dataset", *KEY, *(f"if({test}, 1, 0) AS {name}" for name, test in broken.items())
+    )
+    keys = aggregate(
+        flagged,
+        ["dataset", *KEY],
+        "count(*) AS row_count",
+        f"count_if({' + '.join(broken)} = 0) AS sound_rows",
+        *(f"sum({name}) AS {name}" for name in broken),
+    ).selectExpr("*", f"if({IS_KEYED} AND row_count > 1, row_count, 0) AS {KEYS_UNIQUE.name}")
+    return aggregate(
+        keys,
+        ["dataset", "source_id"],
+        "sum(row_count) AS row_count",
+        *(f"sum({rule.name}) AS {rule.name}" for rule in rules),
+        f"sum(if({KEYS_UNIQUE.name} = 0, sound_rows, 0)) / sum(row_count) AS valid_share",
+    )
+
+
 @job
 def profile_bronze_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, zeros, negatives, exact distinct values, range and mean of the year and each measure, per dataset.

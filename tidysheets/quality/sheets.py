@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.functions.cells import read_number
-from tidysheets.functions.measures import TOLERANCE, WIDTH, add_up, cyclic_shift, is_balanced
-from tidysheets.functions.text import array_of, quote
+from tidysheets.functions.measures import TOLERANCE, WIDTH, add_up, cyclic_shift, is_balanced, rotate_left
+from tidysheets.functions.text import array_of, listed, quote
 from tidysheets.jobs import job
 from tidysheets.model import MEASURES, MONTH_MEASURES, NUMBER_COLUMNS, POSITION
 from tidysheets.operators.combining import aggregate, join_lookup, top_per_group
@@ -17,6 +17,7 @@ from tidysheets.operators.repair import (
     select_sheets,
     unshift,
 )
+from tidysheets.session import stage
 from tidysheets.sources.inputs import read_input
 
 
@@ -92,6 +93,26 @@ def unreadable_cells_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def recover_decimal_commas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures that were lost because they are written like `1,5`, with the value that they stand for.
+
+    A comma could also separate thousands, so a value is only `confirmed` if its repaired row adds up once all of
+    the row's commas are read as points. `measure` is the column where the repair puts the cell.
+    """
+    sheet_rows = read_input(spark, data_dir, "sheet_rows")
+    rows = select_sheets(sheet_rows).where(f"contains(concat_ws('', {listed(MEASURES)}), ',')")
+    numbered = running_ordinal(rows.selectExpr(*POSITION, *MEASURES).distinct(), count_oil_rows(sheet_rows))
+    cells = numbered.selectExpr(*POSITION, f"{rotate_left(array_of(MEASURES), cyclic_shift('ordinal'))} AS cells")
+    with_points = read_number("replace(cell, ',', '.')")
+    read = cells.selectExpr("*", f"transform(cells, cell -> {with_points}) AS numbers")
+    *months, total = (f"numbers[{place}]" for place in range(WIDTH))
+    recovered = read.selectExpr("*", f"{is_balanced(total, months)} AS confirmed", "posexplode(cells) AS (place, cell)")
+    return recovered.where("contains(cell, ',') AND numbers[place] IS NOT NULL").selectExpr(
+        *POSITION, f"{array_of(map(quote, MEASURES))}[place] AS measure", "cell", "numbers[place] AS value", "confirmed"
+    )
+
+
 @job
 def audit_sample_by_state(spark: SparkSession, data_dir: str, *, size: int = 20, seed: int = 0) -> DataFrame:
     """A repeatable random sample of `size` repaired rows per dataset and state, to check against the workbooks.
@@ -104,7 +125,7 @@ def audit_sample_by_state(spark: SparkSession, data_dir: str, *, size: int = 20,
     positions = rows.selectExpr(*POSITION, "estado AS uf").distinct()
     sizes = aggregate(positions, stratum, "count(*) AS stratum_rows")
     lots = positions.selectExpr("*", f"xxhash64({seed:d}L, workbook_id, dataset, row_idx) AS lot")
-    drawn = join_lookup(top_per_group(lots, stratum, "lot, workbook_id, row_idx", size), sizes, stratum)
+    drawn = stage(join_lookup(top_per_group(lots, stratum, "lot, workbook_id, row_idx", size), sizes, stratum))
     cells = read_cells(join_lookup(rows.selectExpr(*POSITION, *MEASURES), drawn, POSITION)).distinct()
     return unshift(running_ordinal(cells, count_oil_rows(sheet_rows))).selectExpr(
         *stratum,

@@ -1,8 +1,4 @@
-"""Matching the many spellings of states and products.
-
-Names are compared in folded form, so case, accents and extra spaces cost nothing. Rows are counted per
-spelling first; only the distinct spellings are folded and compared.
-"""
+"""Finding the spellings of states and products that split their volumes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +9,7 @@ from tidysheets.model import MONTHS, OIL
 from tidysheets.operators.combining import aggregate, join_lookup
 from tidysheets.operators.components import connected_components
 from tidysheets.operators.layers import to_silver
+from tidysheets.operators.matching import match_fuels, match_states, one_edit_links
 from tidysheets.session import materialize
 from tidysheets.sources.inputs import read_both_bronze, read_bronze, read_input
 
@@ -29,22 +26,16 @@ def conform_states(spark: SparkSession, data_dir: str) -> DataFrame:
         ["dataset", "uf", "regiao"],
         "count(*) AS row_count",
         f"sum({sum_known(MONTHS)}) AS volume",
-    ).withColumns({"name": fold("uf"), "region": fold("regiao")})
-
-    states = read_input(spark, data_dir, "states").selectExpr("*", "explode(array(estado, sigla)) AS name")
-    official = aggregate(
-        states.withColumns({"name": fold("name"), "region": fold("regiao")}),
-        ["name"],
-        "min(struct(estado, sigla, regiao, region)) AS state",
     )
+    matched = match_states(spellings, read_input(spark, data_dir, "states"))
     return aggregate(
-        spellings.join(official, "name", "left"),
+        matched.withColumn("right_region", fold("regiao") == fold("state.regiao")),
         ["dataset", "uf"],
         "min(state).estado AS official_uf",
         "min(state).sigla AS sigla",
         "min(state).regiao AS official_regiao",
         "sum(row_count) AS row_count",
-        "sum(CASE WHEN state IS NULL THEN NULL WHEN region = state.region THEN 0 ELSE row_count END) AS wrong_region",
+        "sum(CASE WHEN state IS NULL THEN NULL WHEN right_region THEN 0 ELSE row_count END) AS wrong_region",
         "sum(volume) AS volume",
     )
 
@@ -54,40 +45,17 @@ def match_fuel_labels(spark: SparkSession, data_dir: str, *, max_distance: int =
     """Match each product to the nearest official fuel of its dataset, so that typos do not split its volume.
 
     `distance` counts inserted, deleted and replaced characters; beyond `max_distance`, as for own brands,
-    there is no match. A product is only compared with the official names of about its own length.
+    there is no match. Case, accents and extra spaces cost nothing.
     """
     products = aggregate(
         to_silver(read_both_bronze(spark, data_dir)).where("product IS NOT NULL"),
         ["dataset", "product"],
         "count(*) AS row_count",
         "count(DISTINCT source_id) AS source_count",
-    ).withColumn("name", fold("product"))
-
-    fuels = read_input(spark, data_dir, "fuels").withColumn("name", fold("product"))
-    reach = fuels.selectExpr("*", f"explode(sequence(length(name) - {max_distance:d}, length(name) + {max_distance:d})) AS size")
-    candidates = aggregate(reach, ["dataset", "size"], "collect_list(struct(name, product)) AS fuels")
-
-    distances = f"transform(fuels, fuel -> struct(levenshtein(name, fuel.name, {max_distance:d}) AS distance, fuel.product))"
-    matched = join_lookup(products.selectExpr("*", "length(name) AS size"), candidates, ["dataset", "size"], "left")
-    return matched.selectExpr("*", f"array_min(filter({distances}, fuel -> fuel.distance >= 0)) AS nearest").selectExpr(
-        "dataset", "product", "nearest.product AS official_product", "nearest.distance", "row_count", "source_count"
     )
-
-
-def one_edit_links(names: DataFrame) -> DataFrame:
-    """Edges between `a` and `b` that connect all values of `name` which are one edit apart.
-
-    Two names are that close exactly if they share a pattern with one blank, where the blank stands for one
-    character or for none. Each name is linked to the least name of its patterns, so no pairs are formed, and a
-    pattern has at most one name per character of the alphabet. Patterns are shuffled as hashes; only those
-    that two names share are spelt out and compared in full.
-    """
-    cuts = names.selectExpr("name", "xxhash64(name) AS name_hash", "explode(sequence(0, 2 * length(name))) AS cut")
-    before, after = "substring(name, 1, cut DIV 2)", "substring(name, (cut + 1) DIV 2 + 1)"
-    hashed = cuts.selectExpr("name_hash", "cut", f"xxhash64({before}, cut DIV 2, {after}) AS pattern_hash")
-    shared = hashed.selectExpr("*", "count(*) OVER (PARTITION BY pattern_hash) AS sharing").where("sharing > 1")
-    patterns = shared.join(names.selectExpr("name", "xxhash64(name) AS name_hash"), "name_hash")
-    return patterns.selectExpr("name AS a", f"min(name) OVER (PARTITION BY {before}, {after}) AS b")
+    return match_fuels(products, read_input(spark, data_dir, "fuels"), max_distance).selectExpr(
+        "dataset", "product", "fuel.product AS official_product", "fuel.distance", "row_count", "source_count"
+    )
 
 
 def group_variants(products: DataFrame) -> DataFrame:

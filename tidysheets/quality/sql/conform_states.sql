@@ -1,14 +1,8 @@
-WITH matches AS (
-    SELECT given.spelling AS uf, estado AS official_uf, sigla, regiao AS official_regiao
-    FROM states
-    JOIN folded official ON official.spelling IN (estado, sigla)
-    JOIN folded given USING (name)
-    QUALIFY row_number() OVER (PARTITION BY given.spelling ORDER BY estado) = 1)
 SELECT dataset, uf, official_uf, sigla, official_regiao, count(*) AS row_count,
        if(official_uf IS NULL, NULL, count(*) FILTER (given.name IS DISTINCT FROM official.name)) AS wrong_region,
        sum(months_sum) AS volume
 FROM bronze
-LEFT JOIN matches USING (uf)
+LEFT JOIN official_states USING (uf)
 LEFT JOIN folded given ON given.spelling = regiao
 LEFT JOIN folded official ON official.spelling = official_regiao
 GROUP BY dataset, uf, official_uf, sigla, official_regiao

@@ -1,7 +1,5 @@
--- DuckDB measures edits in bytes, so every other character is first reduced to one byte.
 WITH RECURSIVE products AS (
-    SELECT product, regexp_replace(name, '[^ -~]', chr(1), 'g') AS name, count(*) AS row_count
-    FROM oil JOIN folded ON spelling = product GROUP BY ALL),
+    SELECT product, name, count(*) AS row_count FROM oil JOIN narrowed USING (product) GROUP BY ALL),
 links AS (
     SELECT a.product, b.product AS other
     FROM products a JOIN products b ON abs(length(a.name) - length(b.name)) <= 1

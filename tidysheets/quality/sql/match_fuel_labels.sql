@@ -1,14 +1,4 @@
--- DuckDB measures edits in bytes, so every other character is first reduced to one byte.
-WITH names AS (
-    SELECT spelling AS product, regexp_replace(name, '[^ -~]', chr(1), 'g') AS name FROM folded),
-products AS (
-    SELECT dataset, product, count(*) AS row_count, count(DISTINCT source_id) AS source_count
-    FROM bronze WHERE product IS NOT NULL GROUP BY ALL),
-nearest AS (
-    SELECT dataset, given.product, official.product AS official_product,
-           levenshtein(given.name, official.name)::INT AS distance
-    FROM (products JOIN names USING (product)) given JOIN (fuels JOIN names USING (product)) official USING (dataset)
-    WHERE distance <= 2
-    QUALIFY row_number() OVER (PARTITION BY dataset, given.product ORDER BY distance, official_product) = 1)
-SELECT dataset, product, official_product, distance, row_count, source_count
-FROM products LEFT JOIN nearest USING (dataset, product)
+SELECT dataset, product, official_product, distance, count(*) AS row_count, count(DISTINCT source_id) AS source_count
+FROM bronze LEFT JOIN official_fuels USING (dataset, product)
+WHERE product IS NOT NULL
+GROUP BY ALL

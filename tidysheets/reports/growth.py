@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidysheets.functions.measures import add_up, sum_known
+from tidysheets.functions.measures import add_up
 from tidysheets.functions.periods import month_start
 from tidysheets.functions.text import count_true
 from tidysheets.jobs import job
@@ -25,7 +25,8 @@ def _values_with_context(silver: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _year_to_date(months: str) -> str:
-    return sum_known([f"if(place >= {place}, {months}[{place}], NULL)" for place in range(12)])
+    so_far = f"array_compact(slice({months}, 1, place + 1))"
+    return f"aggregate({so_far}, CAST(NULL AS DOUBLE), (total, volume) -> coalesce(total, 0D) + volume)"
 
 
 @job

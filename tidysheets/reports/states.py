@@ -1,5 +1,7 @@
 """Volumes by state and product."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.functions.measures import sum_known
@@ -9,14 +11,15 @@ from tidysheets.jobs import job
 from tidysheets.model import CUBIC_METRES, DIESEL, MARKET, MONTHS, OIL
 from tidysheets.operators.combining import aggregate, join_lookup, top_per_group
 from tidysheets.operators.layers import to_silver
+from tidysheets.operators.matching import match_fuels, match_states
 from tidysheets.operators.series import sum_by_year, yearly_volume
 from tidysheets.sources.inputs import read_both_bronze, read_bronze, read_input
 
 
-def volume_by_state(rows: DataFrame) -> DataFrame:
-    """Volume per `uf`, `product` and `unit`, from gold rows or, twelve times cheaper, from silver rows."""
+def volume_by_state(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Volume per `by`, `uf`, `product` and `unit`, from gold rows or, twelve times cheaper, from silver rows."""
     volume = "volume" if "volume" in rows.columns else sum_known(MONTHS)
-    return aggregate(rows, ["uf", "product", "unit"], f"sum({volume}) AS volume")
+    return aggregate(rows, [*by, "uf", "product", "unit"], f"sum({volume}) AS volume")
 
 
 @job
@@ -35,6 +38,21 @@ def diesel_by_uf_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume_by_state(to_silver(read_bronze(spark, data_dir, DIESEL))).withColumnRenamed("product", "diesel_type")
 
 
+@job
+def conformed_state_reports(spark: SparkSession, data_dir: str, *, max_distance: int = 2) -> DataFrame:
+    """Both state reports under the official names, so that misspelt states and fuels no longer split a volume.
+
+    A state or product without a match, such as an own brand, keeps its spelling, and no volume is dropped.
+    `spellings` is the number of rows of the plain reports that were merged.
+    """
+    plain = volume_by_state(to_silver(read_both_bronze(spark, data_dir)), ["dataset"])
+    matched = match_fuels(match_states(plain, read_input(spark, data_dir, "states")), read_input(spark, data_dir, "fuels"), max_distance)
+    renamed = matched.selectExpr(
+        "dataset", "coalesce(state.estado, uf) AS uf", "coalesce(fuel.product, product) AS product", "unit", "volume"
+    )
+    return aggregate(renamed, ["dataset", "uf", "product", "unit"], "sum(volume) AS volume", "count(*) AS spellings")
+
+
 @job
 def monthly_pivot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbook's own view over all sources: twelve months and their total per product, state and year.

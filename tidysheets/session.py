@@ -52,6 +52,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Like `materialize`, as a Parquet table: for rows that will be joined to a much larger table.
+
+    Spark knows the true size of a written table while it plans. If that is small it broadcasts it, and the large
+    side is not shuffled at all; otherwise both are. A job that runs again and again passes a `path` to reuse.
+    """
+    spark = rows.sparkSession
+    path = path or new_folder(spark, "stage")
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def side_by_side[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -35,7 +35,8 @@ def add_sheet_rows(lake: Lake, delivered: DataFrame, batch_id: int) -> None:
 
     fresh, earlier = read_cells(delivered).distinct(), None
     if batch_id > 0:
-        earlier = materialize(index.read().where(f"batch < {batch_id:d}").join(delivered, "workbook_id", "left_semi"))
+        workbooks = delivered.select("workbook_id").distinct()
+        earlier = materialize(index.read().where(f"batch < {batch_id:d}").join(workbooks, "workbook_id", "left_semi"))
         stored = both_datasets(lake.scan_bronze).where(in_partitions("batch", distinct_values(earlier, "batch")))
         fresh = fresh.join(stored, list(POSITION), "left_anti")
     fresh = materialize(fresh)

@@ -106,4 +106,22 @@ folded AS (
     SELECT spelling, trim(regexp_replace(upper(strip_accents(spelling)), ' +', ' ', 'g'), ' ') AS name
     FROM (SELECT unnest([product, uf, regiao]) AS spelling FROM bronze
           UNION SELECT unnest([estado, sigla, regiao]) FROM states
-          UNION SELECT product FROM fuels))
+          UNION SELECT product FROM fuels)),
+
+-- DuckDB measures edits in bytes, so for distances every other character is reduced to one byte.
+narrowed AS (SELECT spelling AS product, regexp_replace(name, '[^ -~]', chr(1), 'g') AS name FROM folded),
+
+-- The official state of each spelling, and the nearest official fuel of each product.
+official_states AS (
+    SELECT given.spelling AS uf, estado AS official_uf, sigla, regiao AS official_regiao
+    FROM states
+    JOIN folded official ON official.spelling IN (estado, sigla)
+    JOIN folded given USING (name)
+    QUALIFY row_number() OVER (PARTITION BY given.spelling ORDER BY estado) = 1),
+official_fuels AS (
+    SELECT dataset, given.product, official.product AS official_product,
+           levenshtein(given.name, official.name)::INT AS distance
+    FROM ((SELECT DISTINCT dataset, product FROM bronze) JOIN narrowed USING (product)) given
+    JOIN (fuels JOIN narrowed USING (product)) official USING (dataset)
+    WHERE distance <= 2
+    QUALIFY row_number() OVER (PARTITION BY dataset, given.product ORDER BY distance, official_product) = 1)
