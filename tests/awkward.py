@@ -8,16 +8,31 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from tests.builders import bronze_row, cache_parts, damaged, records, revision, sheet_row, workbook, write_inputs, xlsx, zipped
+from tests.builders import (
+    bronze_row,
+    cache_parts,
+    damaged,
+    records,
+    revision,
+    sheet_row,
+    workbook,
+    write_inputs,
+    xlsx,
+    zipped,
+)
 from tidysheets.model import DIESEL, HEADERS, MEASURES, OIL
 
 LABELS = ["DIESEL AGREGADO (m3)", "GÁS (m3)", "ÓLEO (TIPO B) (m3)"]
-ODD_LABELS = [None, "", "G", "GA", " (m3)", "gás  (m3)", "GÁS (m3)", "GÁZ (m3)", "GAZO (m3)", "GÁS 🛢 (m3)", "GÁS (kg/l)"]
+ODD_LABELS = [
+    None, "", "G", "GA", " (m3)", "gás  (m3)", "GÁS (m3)", "GÁZ (m3)", "GAZO (m3)", "GÁS 🛢 (m3)", "GÁS (kg/l)"
+]
 STATES = ["ARUVÉ", "D'ALVORA"]
 ODD_STATES = [None, "", "aruve ", "AV", "DA", "NENHUM"]
 YEARS = [2020.0, 2021.0, 2022.0, 2023.0, 2024.0, 2025.0]
 ODD_YEARS = [None, 0.5, -2020.7, 20.0, 999.9, 1000.0, 1500.0, 2024.7, 9999.0, 20240.0, 2147483647.5, 2.024e10]
-ODD_CELLS = ["", " ", "-", "1,5", "1,000,5", "NaN", "Infinity", "1e999", "0x1p3", "1d", "\t2", "٣", " 2.5 ", ".5", "5.", "+2E1"]
+ODD_CELLS = [
+    "", " ", "-", "1,5", "1,000,5", "NaN", "Infinity", "1e999", "0x1p3", "1d", "\t2", "٣", " 2.5 ", ".5", "5.", "+2E1"
+]
 
 
 def write_awkward_inputs(folder: Path) -> str:
@@ -32,7 +47,9 @@ def write_awkward_inputs(folder: Path) -> str:
             return rng.choice([[None] * 12, [0.0] * 12, [4.0] * 12, [None] * 11 + [2.0], [1.0, -1.0] * 6])
         odd_share = 0.0 if kind < 0.6 else 0.35
         return [
-            rng.choice([None, None, None, 0.0, -0.0, -2.5, 20_000.0]) if rng.random() < odd_share else rng.randint(80, 240) / 8
+            rng.choice(
+                [None, None, None, 0.0, -0.0, -2.5, 20_000.0]
+            ) if rng.random() < odd_share else rng.randint(80, 240) / 8
             for _ in range(12)
         ]
 
@@ -53,7 +70,9 @@ def write_awkward_inputs(folder: Path) -> str:
         return rng.sample(repeated, len(repeated))
 
     def instant() -> datetime:
-        return datetime(2025, 7, 31, 23) + timedelta(days=rng.choice([0, 0, 1, 40, 160]), minutes=rng.choice([0, 20, 40, 60]))
+        return datetime(2025, 7, 31, 23) + timedelta(
+            days=rng.choice([0, 0, 1, 40, 160]), minutes=rng.choice([0, 20, 40, 60])
+        )
 
     revisions = []
     for revision_id in rng.sample(range(1000), 400):
@@ -99,7 +118,7 @@ def write_awkward_inputs(folder: Path) -> str:
         bronze_oil=with_copies([row() for _ in range(500)]),
         bronze_diesel=with_copies([row() for _ in range(250)]),
         oil_revisions=with_copies(revisions),
-        reviewed_rows=[row() | {"review_id": number, "faulty": rng.choice([True, False, None])} for number in range(80)],
+        reviewed_rows=[row() | {"review_id": n, "faulty": rng.choice([True, False, None])} for n in range(80)],
         states=[
             {"estado": "ARUVÉ", "sigla": "AV", "regiao": "SUL", "population": 1000},
             {"estado": "D'ALVORA", "sigla": "DA", "regiao": "NORTE", "population": 0},

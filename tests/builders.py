@@ -58,7 +58,9 @@ def bronze_row(months: Sequence[float | None] = ONE_TO_TWELVE, **columns) -> dic
     return identifiers | dict(zip(MONTH_MEASURES, months, strict=True)) | {"vol_total": total} | columns
 
 
-def revision(revision_id: int, months: Sequence[float | None] = ONE_TO_TWELVE, published_at: datetime = NOON, **columns) -> dict:
+def revision(
+    revision_id: int, months: Sequence[float | None] = ONE_TO_TWELVE, published_at: datetime = NOON, **columns
+) -> dict:
     return bronze_row(months, revision_id=revision_id, published_at=published_at, received_at=published_at) | columns
 
 
@@ -72,7 +74,9 @@ def sheet_row(row_idx: int, cells: Sequence, sheet: str = OIL.sheet, **columns)
     texts = [None if cell is None else str(cell) for cell in cells]
     delivery = {"workbook_id": 1, "source_id": 1, "published_at": NOON, "received_at": NOON}
     identifiers = {"combustivel": "GÁS (m3)", "ano": "2020", "regiao": "SUL", "estado": "ARUVÉ"}
-    return delivery | {"sheet_name": sheet, "row_idx": row_idx} | identifiers | dict(zip(MEASURES, texts, strict=True)) | columns
+    return delivery | {"sheet_name": sheet, "row_idx": row_idx} | identifiers | dict(
+        zip(MEASURES, texts, strict=True)
+    ) | columns
 
 
 def sheet(name: str, rows: int, first_ordinal: int = 0, **columns) -> list[dict]:
@@ -82,7 +86,10 @@ def sheet(name: str, rows: int, first_ordinal: int = 0, **columns) -> list[dict]
 
 def records(count: int, first_ordinal: int = 0, year: int = 2020) -> list[list[str]]:
     """Damaged cache records that all repair to `CLEAN`."""
-    return [["GÁS (m3)", str(year), "SUL", "ARUVÉ", *map(str, damaged(CLEAN, first_ordinal + index))] for index in range(count)]
+    return [
+        ["GÁS (m3)", str(year), "SUL", "ARUVÉ", *map(str, damaged(CLEAN, first_ordinal + index))]
+        for index in range(count)
+    ]
 
 
 def cache_parts(number: int, rows: Sequence[Sequence[str | None]], headers: Sequence[str] = HEADERS) -> dict[str, str]:
@@ -91,14 +98,15 @@ def cache_parts(number: int, rows: Sequence[Sequence[str | None]], headers: Sequ
     def cell(value: str | None) -> str:
         return "<m/>" if value is None else f"<s v={quoteattr(value)}/>"
 
+    def field(header: str, items: Sequence[str | None]) -> str:
+        listed = "".join(map(cell, items))
+        return f"<cacheField name={quoteattr(header)}><sharedItems>{listed}</sharedItems></cacheField>"
+
     shared = list(dict.fromkeys(row[0] for row in rows))
-    fields = "".join(
-        f"<cacheField name={quoteattr(header)}><sharedItems>{''.join(map(cell, shared)) if place == 0 else ''}</sharedItems></cacheField>"
-        for place, header in enumerate(headers)
-    )
+    fields = field(headers[0], shared) + "".join(field(header, []) for header in headers[1:])
     body = "".join(f'<r><x v="{shared.index(row[0])}"/>{"".join(map(cell, row[1:]))}</r>' for row in rows)
     return {
-        f"xl/pivotCache/pivotCacheDefinition{number}.xml": f'<d xmlns="urn:test"><cacheFields>{fields}</cacheFields></d>',
+        f"xl/pivotCache/pivotCacheDefinition{number}.xml": f'<d xmlns="urn:test">{fields}</d>',
         f"xl/pivotCache/_rels/pivotCacheDefinition{number}.xml.rels": (
             f'<Relationships><Relationship Type="pivotCacheRecords" Target="records{number}.xml"/></Relationships>'
         ),
@@ -115,9 +123,13 @@ def zipped(parts: dict[str, str]) -> bytes:
 
 
 def xlsx(*caches: Sequence[Sequence[str | None]]) -> bytes:
-    return zipped({name: text for number, rows in enumerate(caches, 1) for name, text in cache_parts(number, rows).items()})
+    return zipped(
+        {name: text for number, rows in enumerate(caches, 1) for name, text in cache_parts(number, rows).items()}
+    )
 
 
 def workbook(workbook_id: int, content: bytes | None, **columns) -> dict:
     times = {"published_at": NOON, "received_at": NOON}
-    return {"workbook_id": workbook_id, "source_id": 1, "file_name": f"vendas {workbook_id}.xlsx", "content": content} | times | columns
+    return {
+        "workbook_id": workbook_id, "source_id": 1, "file_name": f"vendas {workbook_id}.xlsx", "content": content
+    } | times | columns

@@ -32,7 +32,9 @@ def _caches(content: bytes) -> list[tuple[list, list]]:
     caches = []
     for n in sorted(map(int, re.findall(r"pivotCache/pivotCacheDefinition(\d+)\.xml", " ".join(archive.namelist())))):
         fields = elements(f"xl/pivotCache/pivotCacheDefinition{n}.xml", "cacheField")
-        target = elements(f"xl/pivotCache/_rels/pivotCacheDefinition{n}.xml.rels", "Relationship")[0].getAttribute("Target")
+        target = elements(
+            f"xl/pivotCache/_rels/pivotCacheDefinition{n}.xml.rels", "Relationship"
+        )[0].getAttribute("Target")
         rows = [
             [
                 text(field.firstChild.childNodes[int(text(cell))] if cell.localName == "x" else cell)
@@ -70,7 +72,9 @@ def bronze_rows(data_dir: str, repair: bool = True) -> list[tuple]:
                 label, year, region, state, *cells = map(dict(zip(headers, record)).get, HEADERS)
                 shift = (shift + 1) % 13 if repair else 0
                 measures = map(number, cells[shift:] + cells[:shift])
-                rows.append((workbook["workbook_id"], dataset.name, row_idx, label, number(year), region, state, *measures))
+                rows.append(
+                    (workbook["workbook_id"], dataset.name, row_idx, label, number(year), region, state, *measures)
+                )
     return rows
 
 

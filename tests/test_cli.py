@@ -17,7 +17,16 @@ def test_a_folder_of_workbooks_can_be_refreshed_and_queried(spark, tmp_path):
     (downloads / "vazio.xls").write_bytes(b"")
 
     main(["refresh", str(downloads), "--lake", lake])
-    main(["sql", "SELECT uf, year, sum(volume) AS volume FROM gold_sales_diesel GROUP BY ALL", "--lake", lake, "--save", answer])
+    main(
+        [
+            "sql",
+            "SELECT uf, year, sum(volume) AS volume FROM gold_sales_diesel GROUP BY ALL",
+            "--lake",
+            lake,
+            "--save",
+            answer,
+        ]
+    )
 
     assert tuples(pq.read_table(answer)) == [("ARUVÉ", 2021, 156.0)]
     assert pq.read_table(f"{lake}/rejected/unreadable_workbooks")["file_name"].to_pylist() == ["vazio.xls"]

@@ -21,7 +21,10 @@ from tidysheets.sources.inputs import read_bronze, read_input
 
 
 def files_by_year(table_folder: Path) -> dict[str, set]:
-    return {year.name: {(file.name, file.stat().st_mtime_ns) for file in year.iterdir()} for year in table_folder.glob("year=*")}
+    return {
+        year.name: {(file.name, file.stat().st_mtime_ns) for file in year.iterdir()}
+        for year in table_folder.glob("year=*")
+    }
 
 
 def in_two_parts(spark, data_dir):
@@ -34,14 +37,18 @@ def test_revisions_can_be_merged_into_gold_in_any_parts(spark, awkward_dir, lake
     load_revisable_gold(read_bronze(spark, awkward_dir, OIL), lake)
     for part in in_two_parts(spark, awkward_dir):
         upsert_gold(part, lake)
-    stored = lake.scan_gold(OIL).select("source_id", "product", "unit", "uf", "volume", "year_month", "year", "revision_id")
+    stored = lake.scan_gold(OIL).select(
+        "source_id", "product", "unit", "uf", "volume", "year_month", "year", "revision_id"
+    )
     assert_matches_plain_sql(gold_upsert_revisions, stored, awkward_dir)
 
 
 def test_a_merge_rewrites_only_the_years_it_changes_and_a_repeat_none(spark, lake, tmp_path):
     folder = tmp_path / "lake" / "gold" / OIL.name
     load_revisable_gold(frame(spark, "bronze_oil", [bronze_row(ano=2019.0), bronze_row(), bronze_row()]), lake)
-    revisions = frame(spark, "oil_revisions", [revision(1, [None] * 12), revision(2, estado=None), revision(2, estado=None)])
+    revisions = frame(
+        spark, "oil_revisions", [revision(1, [None] * 12), revision(2, estado=None), revision(2, estado=None)]
+    )
     before = files_by_year(folder)
     upsert_gold(revisions, lake)
     merged = files_by_year(folder)
@@ -62,7 +69,9 @@ def test_a_backfill_leaves_the_files_of_other_years_alone(spark, lake, tmp_path)
     backfill_year(bronze, revisions, lake, 2020)
 
     assert [year for year, files in files_by_year(folder).items() if files != before[year]] == ["year=2020"]
-    assert_same_rows(lake.scan_silver(OIL).select("year", "total"), [(2019, 78.0), (2020, 12.0), (2021, 78.0), (None, 78.0)])
+    assert_same_rows(
+        lake.scan_silver(OIL).select("year", "total"), [(2019, 78.0), (2020, 12.0), (2021, 78.0), (None, 78.0)]
+    )
 
 
 def test_the_state_report_can_be_updated_in_parts_and_again(spark, awkward_dir, lake):
@@ -96,6 +105,10 @@ def test_a_version_lasts_until_the_volume_changes(spark):
 @pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.name)
 def test_every_bronze_row_ends_in_silver_or_in_quarantine(spark, awkward_dir, lake, dataset):
     quarantine = quarantine_bad_rows(spark, awkward_dir, out=lake.root).where(f"dataset = '{dataset.name}'")
-    stored = lake.scan_silver(dataset).select("source_id", "uf", "jan").union(quarantine.select("source_id", "estado", "vol_jan"))
+    stored = lake.scan_silver(dataset).select("source_id", "uf", "jan").union(
+        quarantine.select("source_id", "estado", "vol_jan")
+    )
     assert lake.scan_silver(dataset).count() > 0
-    assert_same_rows(stored, query_terms(awkward_dir, f"SELECT source_id, uf, jan FROM bronze WHERE dataset = '{dataset.name}'"))
+    assert_same_rows(
+        stored, query_terms(awkward_dir, f"SELECT source_id, uf, jan FROM bronze WHERE dataset = '{dataset.name}'")
+    )

@@ -53,7 +53,9 @@ def test_bad_cells_give_null_in_either_ansi_mode(evaluate, settings, ansi):
     assert_cases(evaluate, cast_year("x"), "string", years)
     assert_cases(evaluate, cast_measure("x"), "string", {"1.5": 1.5, "1,5": None, None: None})
     numbers = {"-1.5": -1.5, ".5": 0.5, "2E3": 2000.0, " 12.5 ": 12.5, "5.": 5.0}
-    not_numbers = ["", " ", "-", "1,5", "NaN", "inf", "Infinity", "1e999", "1d", "1f", "0x1p3", "\t1", "1\n", "٣", "1 2", None]
+    not_numbers = [
+        "", " ", "-", "1,5", "NaN", "inf", "Infinity", "1e999", "1d", "1f", "0x1p3", "\t1", "1\n", "٣", "1 2", None
+    ]
     assert_cases(evaluate, read_number("x"), "string", numbers | dict.fromkeys(not_numbers))
 
 
@@ -103,7 +105,9 @@ def test_rotation_wraps_around_and_moves_nulls(evaluate):
 
 
 def test_median_of_an_ascending_array(evaluate):
-    assert_cases(evaluate, sorted_median("slice(array(1D, 2D, 7D, 9D), 1, x)"), "int", {0: None, 1: 1.0, 3: 2.0, 4: 4.5})
+    assert_cases(
+        evaluate, sorted_median("slice(array(1D, 2D, 7D, 9D), 1, x)"), "int", {0: None, 1: 1.0, 3: 2.0, 4: 4.5}
+    )
 
 
 def test_quoting_keeps_any_text(evaluate):

@@ -37,7 +37,9 @@ MULTI_STEP_JOBS = {
     "rank_unusual_rows",
     "similar_series_search",
 }
-LAZY_JOBS = [name for name, job in all_jobs().items() if name not in MULTI_STEP_JOBS and "out" not in (job.__kwdefaults__ or {})]
+LAZY_JOBS = [
+    name for name, job in all_jobs().items() if name not in MULTI_STEP_JOBS and "out" not in (job.__kwdefaults__ or {})
+]
 
 
 def plan(rows) -> str:
@@ -118,9 +120,13 @@ def test_neighbouring_rows_equal_those_of_one_window(spark):
 def test_components_follow_long_chains_and_large_stars(spark):
     rng = random.Random(4)
     chain = rng.sample(range(200), 200)
-    edges = [*zip(chain, chain[1:]), *((1500, leaf) for leaf in range(1000, 1500)), (2000, 2000), (3001, 3000), (3000, 3001)]
+    edges = [
+        *zip(chain, chain[1:]), *((1500, leaf) for leaf in range(1000, 1500)), (2000, 2000), (3001, 3000), (3000, 3001)
+    ]
     found = connected_components(spark.createDataFrame(pa.table(dict(zip("ab", zip(*edges))))))
-    assert_same_rows(found, [*((node, 0) for node in range(1, 200)), *((node, 1000) for node in range(1001, 1501)), (3001, 3000)])
+    assert_same_rows(
+        found, [*((node, 0) for node in range(1, 200)), *((node, 1000) for node in range(1001, 1501)), (3001, 3000)]
+    )
 
 
 def one_edit_apart(left: str, right: str) -> bool:
@@ -132,7 +138,9 @@ def one_edit_apart(left: str, right: str) -> bool:
 def test_variant_groups_equal_those_from_comparing_all_pairs(spark):
     # Made-up spellings from a tiny alphabet, so that chains and near misses are common.
     rng, note = random.Random(6), "".join(random.Random(1).choices("xyz ", k=1500))
-    products = {"".join(rng.choices("abÁé 🛢c", k=rng.randrange(9))) for _ in range(150)} | {note + "AB", note + "BA", note + "BC"}
+    products = {"".join(rng.choices("abÁé 🛢c", k=rng.randrange(9))) for _ in range(150)} | {
+        note + "AB", note + "BA", note + "BC"
+    }
     groups = {product: {product} for product in products}
     for left in products:
         for right in products:
@@ -140,7 +148,9 @@ def test_variant_groups_equal_those_from_comparing_all_pairs(spark):
                 merged = groups[left] | groups[right]
                 groups.update(dict.fromkeys(merged, merged))
     counted = spark.createDataFrame(pa.table({"product": list(products), "row_count": [1] * len(products)}))
-    assert_same_rows(group_variants(counted), [(product, 1, min(group), len(group), len(group)) for product, group in groups.items()])
+    assert_same_rows(
+        group_variants(counted), [(product, 1, min(group), len(group), len(group)) for product, group in groups.items()]
+    )
 
 
 def points_frame(spark, points: np.ndarray):

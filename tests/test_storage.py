@@ -55,7 +55,9 @@ def test_a_failed_load_is_not_taken_for_a_table(spark, lake):
     table = lake.silver(OIL)
     table.replace(values(spark, (1, 2020)), run_id="first")
     with pytest.raises(Exception, match="broken"):
-        table.replace(spark.range(2).selectExpr("if(id = 1, raise_error('broken'), id) AS value", "2020 AS year"), run_id="first")
+        table.replace(
+            spark.range(2).selectExpr("if(id = 1, raise_error('broken'), id) AS value", "2020 AS year"), run_id="first"
+        )
     assert not table.loaded_by("first")
     with pytest.raises(UnfinishedTableError):
         table.read()
@@ -74,7 +76,9 @@ def test_a_rewrite_that_breaks_off_can_be_completed(spark, lake, monkeypatch, pa
     table.replace(values(spark, (1, 2020), (2, 2021)))
 
     def lose_a_year(self, rows):
-        rows.limit(0).drop("year").write.mode("overwrite").parquet(f"{self.path}/year=2021" if partition_by else self.path)
+        rows.limit(0).drop("year").write.mode("overwrite").parquet(
+            f"{self.path}/year=2021" if partition_by else self.path
+        )
         raise OSError("stopped between removing and moving")
 
     with monkeypatch.context() as broken, pytest.raises(OSError, match="stopped"):
@@ -124,7 +128,9 @@ def test_a_period_does_not_open_the_files_of_other_years(spark, lake, tmp_path:
 
 def session_without_checkpoints(master: str, setting: str | None):
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[0] if chosen else None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: chosen[0] if chosen else None, setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default: setting))
 
 

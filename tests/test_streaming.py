@@ -42,8 +42,12 @@ CASES = {
         revisions.stream_upsert_revisions,
         lambda bronze, lake: lake.write_silver(OIL, unrevised(bronze)),
     ),
-    "totals": Case(revisions.follow_state_totals, "oil_revisions", revisions.read_state_totals, revisions.stream_state_totals),
-    "quality": Case(monitoring.follow_daily_quality, "oil_revisions", monitoring.read_daily_quality, monitoring.stream_daily_quality),
+    "totals": Case(
+        revisions.follow_state_totals, "oil_revisions", revisions.read_state_totals, revisions.stream_state_totals
+    ),
+    "quality": Case(
+        monitoring.follow_daily_quality, "oil_revisions", monitoring.read_daily_quality, monitoring.stream_daily_quality
+    ),
     "alerts": Case(
         monitoring.follow_restatements,
         "oil_revisions",
@@ -54,7 +58,9 @@ CASES = {
 }
 
 
-def feed_with_a_crash(follow: Callable, table: str, data_dir: str, lake: Lake, folder, monkeypatch, again: int = 40) -> None:
+def feed_with_a_crash(
+    follow: Callable, table: str, data_dir: str, lake: Lake, folder, monkeypatch, again: int = 40
+) -> None:
     """Deliver a table in three shuffled parts, the last with rows seen before. The second batch is applied twice.
 
     It fails after all of its writes and before its commit, which is the moment at which rows could double.
@@ -75,7 +81,9 @@ def feed_with_a_crash(follow: Callable, table: str, data_dir: str, lake: Lake, f
     for number, part in enumerate(parts):
         write_table(folder / f"{number}.parquet", table, part)
         if number == 1:
-            with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="crash before the commit"):
+            with monkeypatch.context() as broken, pytest.raises(
+                StreamingQueryException, match="crash before the commit"
+            ):
                 broken.setattr(module, "start_query", start_crashing)
                 follow(read_feed(lake.spark, str(folder), table), lake).awaitTermination()
         else:
@@ -83,7 +91,9 @@ def feed_with_a_crash(follow: Callable, table: str, data_dir: str, lake: Lake, f
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_shuffled_repeated_and_interrupted_feeds_give_the_batch_result(spark, awkward_dir, lake, tmp_path, monkeypatch, name):
+def test_shuffled_repeated_and_interrupted_feeds_give_the_batch_result(
+    spark, awkward_dir, lake, tmp_path, monkeypatch, name
+):
     case = CASES[name]
     case.prepare(read_bronze(spark, awkward_dir, OIL), lake)
     feed_with_a_crash(case.follow, case.table, awkward_dir, lake, tmp_path / "feed", monkeypatch)
@@ -94,7 +104,9 @@ def test_shuffled_repeated_and_interrupted_feeds_give_the_batch_result(spark, aw
 
 
 def test_an_interrupted_feed_of_workbooks_doubles_no_row(awkward_dir, lake, tmp_path, monkeypatch):
-    feed_with_a_crash(downloads.follow_workbooks, "workbooks", awkward_dir, lake, tmp_path / "feed", monkeypatch, again=0)
+    feed_with_a_crash(
+        downloads.follow_workbooks, "workbooks", awkward_dir, lake, tmp_path / "feed", monkeypatch, again=0
+    )
     gold = both_datasets(lake.scan_gold).select(*POSITION, "month", *MARKET, "volume", "year_month", "year")
     assert_same_rows(gold, by_hand.gold_rows(awkward_dir))
     unreadable = lake.table("rejected", "unreadable_workbooks").read().select("workbook_id", "file_name")

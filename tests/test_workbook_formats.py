@@ -32,7 +32,8 @@ def test_xlsx_caches_come_in_numeric_order():
 
 @pytest.mark.parametrize("target", ["records1.xml", "../pivotCache/records1.xml", f"/{RECORDS}", RECORDS])
 def test_xlsx_links_may_be_relative_or_from_the_root(target):
-    links = f'<Rs><Relationship Type="externalLink" Target="x"/><Relationship Type="a/pivotCacheRecords" Target="{target}"/></Rs>'
+    other = '<Relationship Type="externalLink" Target="x"/>'
+    links = f'<Rs>{other}<Relationship Type="a/pivotCacheRecords" Target="{target}"/></Rs>'
     assert read_caches(small_xlsx({LINKS: links})) == [(["x", "y"], [["a", "1"]])]
 
 
@@ -81,13 +82,15 @@ LARGE_CACHE = cache_stream(400, 1, 1, field("N", 0x0002) + b"".join(map(number,
 
 
 def xls(small: bytes = SMALL_CACHE, folder: str = "_SX_DB_CUR") -> bytes:
-    """Sector 0 is the allocation table, 1 the directory, 2 the mini table, 3 the small cache and the rest the large one.
+    """The sectors hold the allocation table, the directory, the mini table, the small cache and then the large one.
 
     The large cache's sectors are stored backwards, so that only following their chain gives the right bytes.
     """
 
     def entry(name: str, left: int = FREE, child: int = FREE, first: int = 0, size: int = 0) -> bytes:
-        return struct.pack("<64sH2x3I36xIQ", name.encode("utf-16-le"), 2 * len(name) + 2, left, FREE, child, first, size)
+        return struct.pack(
+            "<64sH2x3I36xIQ", name.encode("utf-16-le"), 2 * len(name) + 2, left, FREE, child, first, size
+        )
 
     def table(ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}I", *ids).ljust(512, b"\xff")
@@ -159,7 +162,11 @@ def test_damaged_workbooks_get_an_error_and_no_caches(spark):
 
 
 def test_no_single_flipped_byte_can_crash_a_task(spark):
-    contents = [flip_byte(sound, offset) for sound, end in ((small_xlsx({}), None), (xls(), 2600)) for offset in range(end or len(sound))]
+    contents = [
+        flip_byte(sound, offset)
+        for sound, end in ((small_xlsx({}), None), (xls(), 2600))
+        for offset in range(end or len(sound))
+    ]
     rows = [workbook(number, content) for number, content in enumerate(contents)]
     assert decode_workbooks(frame(spark, "workbooks", rows), with_records=False).count() == len(rows)
 

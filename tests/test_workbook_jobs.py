@@ -40,7 +40,9 @@ def test_extraction_stores_repaired_rows_under_the_workbook_headers(spark, data_
     assert_same_rows(extract_workbooks_to_bronze(spark, data_dir, out=lake.root), by_hand.bronze_rows(data_dir))
     assert_unreadable_are_listed(lake, data_dir)
     for dataset in DATASETS:
-        assert pq.read_table(tmp_path / "lake" / "bronze" / dataset.name).column_names == ["workbook_id", "row_idx", *HEADERS]
+        assert pq.read_table(tmp_path / "lake" / "bronze" / dataset.name).column_names == [
+            "workbook_id", "row_idx", *HEADERS
+        ]
 
 
 def test_the_oil_cache_can_be_seen_before_the_repair(spark, data_dir):
@@ -87,7 +89,9 @@ def test_drifting_headers_are_found(spark, data_dir):
                 places = [HEADERS.index(header) for header in headers if header in HEADERS]
                 missing = [header for header in HEADERS if header not in headers]
                 extra = [header for header in headers if header not in HEADERS]
-                expected.append((workbook["workbook_id"], dataset.name, missing, extra, places != sorted(places), len(rows)))
+                expected.append(
+                    (workbook["workbook_id"], dataset.name, missing, extra, places != sorted(places), len(rows))
+                )
     assert expected
     assert_same_rows(cache_header_drift(spark, data_dir), expected)
 

@@ -54,7 +54,8 @@ def forecast_logs(logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 @F.arrow_udf(_FORECAST)
 def _forecast(logs: pa.Array) -> pa.Array:
     centre, scale = forecast_logs(logs.flatten().to_numpy(zero_copy_only=False).reshape(-1, SEASON_YEARS, 12))
-    return pa.StructArray.from_arrays([pa.array(list(centre), pa.list_(pa.float64())), pa.array(scale)], _FORECAST.names)
+    centres = pa.array(list(centre), pa.list_(pa.float64()))
+    return pa.StructArray.from_arrays([centres, pa.array(scale)], _FORECAST.names)
 
 
 def _values_in(year: str | int) -> str:
@@ -78,7 +79,8 @@ def _forecast_year(series: DataFrame, year: int) -> DataFrame:
 def _calibrated_range(backtest: DataFrame) -> tuple[float, float]:
     """The 10% and 90% points of the scaled errors. Rounding and clamping bound the values to be counted."""
     error = "round(greatest(least((ln(month.actual) - month.centre) / scale, 10D), -10D), 2)"
-    count, points = backtest.where("month.actual > 0").selectExpr("count(*)", f"percentile({error}, array(0.1D, 0.9D))").first()
+    judged = backtest.where("month.actual > 0")
+    count, points = judged.selectExpr("count(*)", f"percentile({error}, array(0.1D, 0.9D))").first()
     return (min(points[0], 0.0), max(points[1], 0.0)) if count >= MIN_BACKTEST_ERRORS else NORMAL_RANGE
 
 

@@ -81,7 +81,8 @@ def fit_month_factors(patterns: np.ndarray, pattern_totals: np.ndarray, month_to
         fitted = pattern_totals @ shares
         curvature = np.diag(fitted) - (shares.T * pattern_totals) @ shares
         scale = np.sqrt(fitted)
-        step = np.linalg.lstsq(curvature / np.outer(scale, scale), (month_totals - fitted) / scale, rcond=1e-14)[0] / scale
+        scaled_step, *_ = np.linalg.lstsq(curvature / np.outer(scale, scale), (month_totals - fitted) / scale, 1e-14)
+        step = scaled_step / scale
         reach = np.ptp(step)
         if reach < 1e-11:
             break
@@ -124,7 +125,9 @@ def rake_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{array_of(f'sum({month})' for month in MONTHS)} AS month_totals",
         f"max(pattern) = {ALL_MONTHS} AND bool_or(has_gap) AS wanted",
     ).where("wanted")
-    factors = groups.select(*group, _month_factors("patterns.pattern", "patterns.sold", "month_totals").alias("factors"))
+    factors = groups.select(
+        *group, _month_factors("patterns.pattern", "patterns.sold", "month_totals").alias("factors")
+    )
 
     reported_factors = " + ".join(f"if({month} > 0, factors[{place}], 0D)" for place, month in enumerate(MONTHS))
     levels = join_lookup(series.where("has_gap AND sold > 0"), factors, group, "left").selectExpr(

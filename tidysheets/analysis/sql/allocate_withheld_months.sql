@@ -4,7 +4,8 @@ WITH seasons AS (
           FROM monthly WHERE origin = 'bronze' AND dataset = 'sales_oil_fuels' AND keyed GROUP BY ALL)
     GROUP BY ALL),
 withheld AS (
-    SELECT *, round(vol_total - coalesce(months_sum, 0), 6) AS remainder, [i FOR i IN range(1, 13) IF m[i] IS NULL] AS empty,
+    SELECT *, round(vol_total - coalesce(months_sum, 0), 6) AS remainder,
+           [i FOR i IN range(1, 13) IF m[i] IS NULL] AS empty,
            list_sum([weights[i] FOR i IN range(1, 13) IF m[i] IS NULL]) AS all_weights
     FROM oil JOIN seasons USING (product, unit)
     WHERE keyed)

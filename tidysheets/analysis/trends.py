@@ -70,12 +70,16 @@ def seasonally_adjusted_series(spark: SparkSession, data_dir: str) -> DataFrame:
     unbroken = f"lead(t, 6) OVER ({IN_TIME}) - lag(t, 6) OVER ({IN_TIME}) = 12"
     inner = f"sum(volume) OVER ({IN_TIME} ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING)"
     outer = f"lag(volume, 6) OVER ({IN_TIME}) + lead(volume, 6) OVER ({IN_TIME})"
-    trends = _positive_oil_values(spark, data_dir).selectExpr("*", f"if({unbroken}, {inner} / 12 + ({outer}) / 24, NULL) AS trend")
+    trends = _positive_oil_values(spark, data_dir).selectExpr(
+        "*", f"if({unbroken}, {inner} / 12 + ({outer}) / 24, NULL) AS trend"
+    )
 
     ratios = (f"avg(if(month = {month}, volume / trend, NULL)) {WHOLE_SERIES}" for month in range(1, 13))
     raw = trends.selectExpr("*", f"{array_of(ratios)} AS raw")
     mean_index = f"({' + '.join(f'raw[{place}]' for place in range(12))}) / 12"
-    indexed = raw.selectExpr(*SERIES, "year_month", "volume", "trend", f"raw[month - 1] / ({mean_index}) AS season_index")
+    indexed = raw.selectExpr(
+        *SERIES, "year_month", "volume", "trend", f"raw[month - 1] / ({mean_index}) AS season_index"
+    )
     return indexed.where("season_index IS NOT NULL").selectExpr("*", "volume / season_index AS adjusted")
 
 

@@ -49,14 +49,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tidysheets", description="Clean monthly time series from fuel sales workbooks.")
+    parser = argparse.ArgumentParser(
+        prog="tidysheets", description="Clean monthly time series from fuel sales workbooks."
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="root folder of the bronze, silver and gold layers")
     lake.add_argument("--format", default="parquet", help="Spark format of silver and gold (default: parquet)")
     output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--save", help="new folder for the whole result as Parquet; without it, the first rows are shown")
+    output.add_argument(
+        "--save", help="new folder for the whole result as Parquet; without it, the first rows are shown"
+    )
 
     refresh = commands.add_parser("refresh", parents=[lake], help="load a folder of workbooks into all layers")
     refresh.add_argument("workbooks", help="folder of .xls or .xlsx files")
@@ -76,14 +80,20 @@ def build_parser() -> argparse.ArgumentParser:
     follow.add_argument("--interval", help="keep running, with a batch every '5 minutes', say")
     follow.set_defaults(action=_follow)
 
-    jobs = commands.add_parser("run", help="run a job on a folder of input tables").add_subparsers(required=True, metavar="job")
+    jobs = commands.add_parser("run", help="run a job on a folder of input tables").add_subparsers(
+        required=True, metavar="job"
+    )
     for name, job in sorted(all_jobs().items()):
         description = inspect.getdoc(job)
-        command = jobs.add_parser(name, parents=[output], help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = jobs.add_parser(
+            name, parents=[output], help=description.splitlines()[0].replace("%", "%%"), description=description
+        )
         command.add_argument("data", help="folder of the input tables")
         for option in _options(job):
             reader = OPTION_READERS.get(option.annotation, {})
-            command.add_argument(f"--{option.name.replace('_', '-')}", default=option.default, help="default: %(default)s", **reader)
+            command.add_argument(
+                f"--{option.name.replace('_', '-')}", default=option.default, help="default: %(default)s", **reader
+            )
         command.set_defaults(action=_run, job=job)
     return parser
 

@@ -3,4 +3,5 @@
 
 def sorted_median(values: str) -> str:
     """The median of an ascending array without nulls: the mean of the middle two for an even size, null if empty."""
-    return f"((get({values}, CAST((size({values}) - 1) / 2 AS INT)) + get({values}, CAST(size({values}) / 2 AS INT))) / 2)"
+    lower, upper = (f"get({values}, CAST((size({values}) - {back}) / 2 AS INT))" for back in (1, 0))
+    return f"(({lower} + {upper}) / 2)"

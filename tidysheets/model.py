@@ -13,6 +13,7 @@ class Dataset:
     bronze_table: str
 
 
+# Oil derivatives and diesel by type: their table names, their sheets after conversion and their pivot caches.
 OIL = Dataset(name="sales_oil_fuels", sheet="DPCache_m3", cache_idx=0, bronze_table="bronze_oil")
 DIESEL = Dataset(name="sales_diesel", sheet="DPCache_m3_2", cache_idx=1, bronze_table="bronze_diesel")
 DATASETS = (OIL, DIESEL)
@@ -28,7 +29,9 @@ SHEET_COLUMNS = (*IDENTIFIERS, *MEASURES)
 NUMBER_COLUMNS = ("ano", *MEASURES)
 
 # The headers of those columns in a workbook.
-HEADERS = ("COMBUSTÍVEL", "ANO", "REGIÃO", "ESTADO", *(month.capitalize() for month in MONTHS), "TOTAL")
+IDENTIFIER_HEADERS = ("COMBUSTÍVEL", "ANO", "REGIÃO", "ESTADO")
+MEASURE_HEADERS = ("Jan", "Fev", "Mar", "Abr", "Mai", "Jun", "Jul", "Ago", "Set", "Out", "Nov", "Dez", "TOTAL")
+HEADERS = (*IDENTIFIER_HEADERS, *MEASURE_HEADERS)
 
 SILVER_COLUMNS = (*MONTHS, "total", "product", "unit", "year", "uf", "regiao")
 GOLD_COLUMNS = ("product", "unit", "uf", "volume", "year_month", "created_at", "year")

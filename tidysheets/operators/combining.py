@@ -1,4 +1,4 @@
-"""Unions, aggregates and joins that hold up when one key has a large share of all rows."""
+"""Unions, aggregates, joins and shuffles that hold up when one key has a large share of all rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -41,6 +41,15 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: str, limit: int)
     return rows.selectExpr("*", position).where(f"position <= {limit:d}")
 
 
+def cluster_by_year(rows: DataFrame) -> DataFrame:
+    """Bring each year's rows together, so that a partitioned write makes a few large files per year.
+
+    Unlike `repartition`, rebalancing splits a year that is too large for one task. Apply it to wide rows,
+    before they are unpivoted; rows read from a table that is partitioned by year do not need it.
+    """
+    return rows.hint("rebalance", "year")
+
+
 def distinct_values(rows: DataFrame, partition_column: str) -> list:
     """The values of a partition column among `rows`: no more than the table has folders."""
     return [value for (value,) in rows.select(partition_column).distinct().collect()]

@@ -42,10 +42,9 @@ def _with_possible_partner(names: DataFrame) -> DataFrame:
     One edit cannot touch both halves, so no partner is lost. This spares nearly all long free texts, for which
     listing every pattern would be costly.
     """
-    halves = names.selectExpr("name", "explode(array(length(name) - 1, length(name))) AS shorter").selectExpr(
-        "name",
-        "explode(array(xxhash64(shorter, 0, left(name, shorter DIV 2)), xxhash64(shorter, 1, right(name, shorter DIV 2)))) AS half",
-    )
+    first, last = (f"xxhash64(shorter, '{end}', {end}(name, shorter DIV 2))" for end in ("left", "right"))
+    lengths = names.selectExpr("name", "explode(array(length(name) - 1, length(name))) AS shorter")
+    halves = lengths.selectExpr("name", f"explode(array({first}, {last})) AS half")
     shared = aggregate(halves, ["half"], "count(*) AS sharing").where("sharing > 1")
     return join_lookup(halves, shared, ["half"], "left_semi").select("name").distinct()
 

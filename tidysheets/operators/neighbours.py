@@ -31,7 +31,9 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = CELL_SIZE) ->
     visits = points.selectExpr("id", "vector", "0L AS cell", "true AS resident")
     finished = None
     while True:
-        sizes = aggregate(visits, ["cell"], "count_if(resident) AS residents", f"ceil(count(*) / {VISITS_PER_TASK}) AS slices")
+        sizes = aggregate(
+            visits, ["cell"], "count_if(resident) AS residents", f"ceil(count(*) / {VISITS_PER_TASK}) AS slices"
+        )
         sized = join_lookup(visits, sizes, ["cell"])
         small = sized.where(f"residents <= {cell_size:d}")
         finished = small if finished is None else finished.unionByName(small)
@@ -39,7 +41,9 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = CELL_SIZE) ->
             break
         visits = materialize(_split(sized.where(f"residents > {cell_size:d}"), k, cell_size))
 
-    found = _meet(finished, finished.where("resident"), lambda *sides: _search(*sides, k), "id long, peer long, distance double")
+    found = _meet(
+        finished, finished.where("resident"), lambda *sides: _search(*sides, k), "id long, peer long, distance double"
+    )
     return top_per_group(found, ["id"], "distance, peer", k)
 
 
@@ -53,7 +57,9 @@ def _split(visits: DataFrame, k: int, cell_size: int) -> DataFrame:
     return routed.selectExpr("id", "vector", "xxhash64(cell, leader) AS cell", "resident")
 
 
-def _meet(visits: DataFrame, hosts: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+def _meet(
+    visits: DataFrame, hosts: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
     """Bring each cell's few hosts together with its visits, in slices, as a cell may have any number of visits."""
     sliced = visits.selectExpr("cell", "pmod(xxhash64(id), slices) AS slice", "id", "vector", "resident")
     repeated = hosts.selectExpr(
@@ -87,7 +93,9 @@ def _search(visits: pa.Table, residents: pa.Table, k: int) -> pa.Table:
     closest = _least(_squared_distances(points, hosts), k + 1)
     rows, places = np.nonzero(ids[:, None] != host_ids[closest])
     peers = closest[rows, places]
-    return pa.table({"id": ids[rows], "peer": host_ids[peers], "distance": np.linalg.norm(points[rows] - hosts[peers], axis=1)})
+    return pa.table(
+        {"id": ids[rows], "peer": host_ids[peers], "distance": np.linalg.norm(points[rows] - hosts[peers], axis=1)}
+    )
 
 
 def _vectors(visits: pa.Table, hosts: pa.Table) -> tuple[np.ndarray, np.ndarray]:

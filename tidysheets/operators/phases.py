@@ -40,7 +40,9 @@ def detect_phases(rows: DataFrame) -> DataFrame:
     """
     distinct_rows = with_balancing_shifts(rows).selectExpr(*POSITION, "balancing").distinct()
     votes = (f"sum(bit_get(balancing, {shift_in_phase(str(phase))} - 1))" for phase in range(UNROTATED, WIDTH))
-    sheets = aggregate(distinct_rows, ["workbook_id", "dataset"], "count(*) AS row_count", f"{array_of(votes)} AS votes")
+    sheets = aggregate(
+        distinct_rows, ["workbook_id", "dataset"], "count(*) AS row_count", f"{array_of(votes)} AS votes"
+    )
     oil_rows = f"sum(if({IS_DIESEL}, 0, row_count)) OVER (PARTITION BY workbook_id)"
     scored = sheets.selectExpr(
         "*", f"if({IS_DIESEL}, CAST({oil_rows} % {WIDTH} AS INT), 0) AS expected_phase"

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tidysheets.functions.measures import sum_known
+from tidysheets.functions.measures import differ, sum_known
 from tidysheets.functions.periods import is_dated, month_index, month_start
 from tidysheets.functions.text import all_present, array_of, listed, struct_of
 from tidysheets.model import MARKET, MONTHS
-from tidysheets.operators.combining import aggregate
+from tidysheets.operators.combining import aggregate, cluster_by_year
 
 
 def dated_rows(silver: DataFrame) -> DataFrame:
@@ -67,6 +67,29 @@ def by_month(years: DataFrame, keep: Sequence[str], **columns: Sequence[str]) ->
     )
 
 
+def monthly_totals(years: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From one row per source, group and year: each month's `volume` and its number of `sources`, clustered by year."""
+    totals = sum_by_year(years, by, *(f"count({month}) AS sources_{month}" for month in MONTHS))
+    months = by_month(cluster_by_year(totals), by, volume=MONTHS, sources=[f"sources_{month}" for month in MONTHS])
+    return months.drop("month")
+
+
+def disagreements(rows: DataFrame, by: Sequence[str], is_right: str) -> DataFrame:
+    """The months in which two sides' values differ or only one has any, as `left_volume` and `right_volume`.
+
+    `is_right` tells the side of each row, so one aggregation takes the place of an outer join.
+    """
+    sides = aggregate(
+        rows,
+        [*by, "year"],
+        f"{array_of(f'sum(if({is_right}, NULL, {month}))' for month in MONTHS)} AS left_volume",
+        f"{array_of(f'sum(if({is_right}, {month}, NULL))' for month in MONTHS)} AS right_volume",
+    )
+    months = sides.selectExpr(*by, "year", "posexplode(arrays_zip(left_volume, right_volume)) AS (place, both)")
+    compared = months.selectExpr(*by, f"{month_start('year', 'place + 1')} AS year_month", "both.*")
+    return compared.where(f"(left_volume IS NULL) != (right_volume IS NULL) OR {differ('left_volume', 'right_volume')}")
+
+
 def monthly_values(years: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per value, as `volume` with its `month_index` in `t`, laid out for windows over each group.
 

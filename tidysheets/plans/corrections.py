@@ -8,7 +8,7 @@ from tidysheets.functions.measures import sum_known
 from tidysheets.functions.text import count_true
 from tidysheets.jobs import job
 from tidysheets.model import KEY, MARKET, MONTHS, OIL, SILVER_COLUMNS
-from tidysheets.operators.combining import aggregate, distinct_values, in_partitions, join_lookup
+from tidysheets.operators.combining import aggregate, cluster_by_year, distinct_values, in_partitions, join_lookup
 from tidysheets.operators.layers import monthly_rows, to_silver
 from tidysheets.operators.revisions import (
     VERSION_COLUMNS,
@@ -21,7 +21,7 @@ from tidysheets.operators.revisions import (
 )
 from tidysheets.session import stage
 from tidysheets.sources.inputs import read_bronze, read_input
-from tidysheets.sources.lake import BY_YEAR, Lake, cluster_by_year
+from tidysheets.sources.lake import BY_YEAR, Lake
 from tidysheets.sources.table import Table
 
 REVISED_SILVER_COLUMNS = (*SILVER_COLUMNS, "source_id", "revision_id")
@@ -31,7 +31,9 @@ _VOLUME = sum_known(MONTHS)
 _CELLS = count_true(f"{month} IS NOT NULL" for month in MONTHS)
 
 
-def merge_winners(table: Table, winners: DataFrame, to_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+def merge_winners(
+    table: Table, winners: DataFrame, to_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
     """Let each winner replace all rows of its key in a table stored by year, unless a newer one is there.
 
     `winners` has one row per key, and `to_rows` gives it the table's shape. The table remembers the version
@@ -112,13 +114,19 @@ class StateReport:
         """Store the report from bronze alone, forgetting all revisions."""
         if self._ledger.exists():
             self._ledger.replace(bronze.sparkSession.createDataFrame([], self._ledger.schema()))
-        totals = aggregate(to_silver(bronze), MARKET, f"sum({_VOLUME}) AS volume_before", f"sum({_CELLS}) AS cells_before")
-        self._report.replace(totals.selectExpr("*", "volume_before AS volume_after", "0L AS revised_keys", "0L AS new_keys"))
+        totals = aggregate(
+            to_silver(bronze), MARKET, f"sum({_VOLUME}) AS volume_before", f"sum({_CELLS}) AS cells_before"
+        )
+        self._report.replace(
+            totals.selectExpr("*", "volume_before AS volume_after", "0L AS revised_keys", "0L AS new_keys")
+        )
 
     def update(self, bronze: DataFrame, revisions: DataFrame) -> None:
         """Apply revisions, new or already seen; `bronze` supplies the rows that they replace."""
         winners = stage(
-            winning_revisions(revisions).selectExpr(*KEY, *VERSION_COLUMNS, f"{_VOLUME} AS volume", f"{_CELLS} AS cells")
+            winning_revisions(revisions).selectExpr(
+                *KEY, *VERSION_COLUMNS, f"{_VOLUME} AS volume", f"{_CELLS} AS cells"
+            )
         )
         replaced = aggregate(
             join_lookup(to_silver(bronze), winners.select(*KEY), KEY, "left_semi"),
@@ -149,7 +157,9 @@ class StateReport:
 
     def read(self) -> DataFrame:
         """The report as stored."""
-        return self._report.read().select("uf", "product", "unit", "volume_before", "volume_after", "revised_keys", "new_keys")
+        return self._report.read().select(
+            "uf", "product", "unit", "volume_before", "volume_after", "revised_keys", "new_keys"
+        )
 
 
 @job

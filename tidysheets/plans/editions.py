@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.functions.cells import cast_year, read_number
-from tidysheets.functions.measures import differ, sum_known
+from tidysheets.functions.measures import sum_known
 from tidysheets.functions.text import quote
 from tidysheets.jobs import job
-from tidysheets.model import DATASETS, MARKET, MONTHS, POSITION, SILVER_COLUMNS, Dataset
+from tidysheets.model import MARKET, MONTHS, POSITION, SHEET_COLUMNS, SILVER_COLUMNS, Dataset
 from tidysheets.operators.combining import aggregate
 from tidysheets.operators.editions import first_editions, link_editions, newest_editions
 from tidysheets.operators.layers import to_silver
 from tidysheets.operators.repair import repair_workbooks, select_sheets, summarize_workbooks
-from tidysheets.operators.series import by_month, dated_rows
+from tidysheets.operators.series import dated_rows, disagreements
 from tidysheets.plans.loads import load_gold_directly
-from tidysheets.session import side_by_side, stage
-from tidysheets.sources.inputs import read_input
+from tidysheets.session import for_each_dataset, new_folder, stage
+from tidysheets.sources.inputs import input_path, read_both_bronze, read_input
 from tidysheets.sources.lake import Lake, both_datasets
+from tidysheets.sources.table import Table
 
 
 def load_gold_from_editions(sheet_rows: DataFrame, editions: DataFrame, lake: Lake) -> None:
@@ -25,7 +26,7 @@ def load_gold_from_editions(sheet_rows: DataFrame, editions: DataFrame, lake: La
         rows = repair_workbooks(sheet_rows, editions.drop("published_at"), [dataset])
         load_gold_directly(rows, lake, dataset, keep=["source_id", "workbook_id"])
 
-    side_by_side(lake.spark, load, DATASETS)
+    for_each_dataset(lake.spark, load)
 
 
 @job
@@ -60,6 +61,24 @@ def state_reports_from_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def bronze_from_newest_editions(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Store the repaired rows of each source's newest workbook as `bronze_oil` and `bronze_diesel` in `out`.
+
+    These are the tables that the checks, reports and models read, with one delivery per source, so `out` can then
+    serve as their data folder. Returns both tables as stored.
+    """
+    folder, sheet_rows = out or new_folder(spark, "inputs"), read_input(spark, data_dir, "sheet_rows")
+    newest = stage(newest_editions(summarize_workbooks(sheet_rows)).drop("published_at"))
+
+    def store(dataset: Dataset) -> None:
+        rows = repair_workbooks(sheet_rows, newest, [dataset]).selectExpr("source_id", *SHEET_COLUMNS)
+        Table(spark, input_path(folder, dataset.bronze_table)).replace(rows)
+
+    for_each_dataset(spark, store)
+    return read_both_bronze(spark, folder)
+
+
 @job
 def stitch_editions(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Store each source's longest history in silver, taking every year from the newest workbook that has it.
@@ -78,7 +97,7 @@ def stitch_editions(spark: SparkSession, data_dir: str, *, out: str | None = Non
         rows = repair_workbooks(dated, editions, [dataset], match_on=["sheet_year"])
         lake.write_silver(dataset, to_silver(rows.drop("dataset", "sheet_year")))
 
-    side_by_side(spark, load, DATASETS)
+    for_each_dataset(spark, load)
     return both_datasets(lake.scan_silver).selectExpr(*POSITION, *SILVER_COLUMNS, "source_id")
 
 
@@ -102,21 +121,10 @@ def edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where("workbook_id IS NOT NULL AND previous_id IS NOT NULL")
 
     comparison = ["source_id", "workbook_id", "previous_id", "dataset", *MARKET]
-    years = aggregate(
-        sides,
-        [*comparison, "year"],
-        *(f"sum(if(is_new, NULL, {month})) AS old_{month}" for month in MONTHS),
-        *(f"sum(if(is_new, {month}, NULL)) AS new_{month}" for month in MONTHS),
-    )
-    months = by_month(
-        years,
-        comparison,
-        old_volume=[f"old_{month}" for month in MONTHS],
-        new_volume=[f"new_{month}" for month in MONTHS],
+    return disagreements(sides, comparison, "is_new").selectExpr(
+        *comparison,
+        "year_month",
+        "left_volume AS old_volume",
+        "right_volume AS new_volume",
+        "if(left_volume IS NULL, 'added', if(right_volume IS NULL, 'removed', 'changed')) AS change",
     )
-    change = f"""CASE
-        WHEN old_volume IS NULL AND new_volume IS NOT NULL THEN 'added'
-        WHEN new_volume IS NULL AND old_volume IS NOT NULL THEN 'removed'
-        WHEN {differ("old_volume", "new_volume")} THEN 'changed'
-    END AS change"""
-    return months.selectExpr(*comparison, "year_month", "old_volume", "new_volume", change).where("change IS NOT NULL")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tidysheets.functions.measures import cyclic_shift, is_balanced
 from tidysheets.jobs import job
-from tidysheets.model import DATASETS, POSITION, SHEET_COLUMNS, Dataset
+from tidysheets.model import POSITION, SHEET_COLUMNS, Dataset
 from tidysheets.operators.caches import cache_records, repair_cache, to_sheet_rows, unreadable_workbooks
 from tidysheets.operators.phases import detect_phases, unshift_by_phase
 from tidysheets.operators.repair import distinct_rows, numbered_rows, read_cells, select_sheets, to_bronze, unshift
-from tidysheets.session import materialize, side_by_side, stage
+from tidysheets.session import for_each_dataset, materialize, stage
 from tidysheets.sources.folders import read_workbook_files, write_workbook_files
 from tidysheets.sources.inputs import read_input
 from tidysheets.sources.lake import Lake, both_datasets
@@ -30,12 +30,14 @@ def report_unreadable(unreadable: DataFrame, lake: Lake) -> None:
         log.warning("%d workbooks could not be read; they are listed in %s", seen.get["workbooks"], table.path)
 
 
-def load_bronze_from_workbooks(workbooks: DataFrame, lake: Lake, run_id: str | None = None, repair: bool = True) -> None:
+def load_bronze_from_workbooks(
+    workbooks: DataFrame, lake: Lake, run_id: str | None = None, repair: bool = True
+) -> None:
     """Decode every workbook once, report the unreadable ones and replace both bronze tables."""
     decoded = materialize(decode_workbooks(workbooks.select("workbook_id", "file_name", "content")))
     report_unreadable(unreadable_workbooks(decoded), lake)
-    side_by_side(
-        lake.spark, lambda dataset: lake.write_bronze(dataset, repair_cache(decoded, dataset, repair), run_id), DATASETS
+    for_each_dataset(
+        lake.spark, lambda dataset: lake.write_bronze(dataset, repair_cache(decoded, dataset, repair), run_id)
     )
 
 
@@ -43,9 +45,10 @@ def load_bronze_from_sheets(sheet_rows: DataFrame, lake: Lake, run_id: str | Non
     """Repair the converted sheets and replace both bronze tables."""
 
     def load(dataset: Dataset) -> None:
-        lake.write_bronze(dataset, to_bronze(sheet_rows, dataset) if repair else distinct_rows(sheet_rows, [dataset]), run_id)
+        rows = to_bronze(sheet_rows, dataset) if repair else distinct_rows(sheet_rows, [dataset])
+        lake.write_bronze(dataset, rows, run_id)
 
-    side_by_side(lake.spark, load, DATASETS)
+    for_each_dataset(lake.spark, load)
 
 
 def stored_bronze(lake: Lake) -> DataFrame:
@@ -61,7 +64,9 @@ def extract_to_bronze(workbooks: DataFrame, out: str | None = None, repair: bool
 
 
 @job
-def extract_workbooks_to_bronze(spark: SparkSession, data_dir: str, *, out: str | None = None, repair: bool = True) -> DataFrame:
+def extract_workbooks_to_bronze(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, repair: bool = True
+) -> DataFrame:
     """Decode the downloaded workbooks, repair both pivot caches and store one bronze table per dataset.
 
     Returns the stored rows, one per record. Blank and equal records stay, and every download counts, even
@@ -132,5 +137,5 @@ def repair_with_detected_shift(spark: SparkSession, data_dir: str, *, out: str |
         rows = unshift_by_phase(distinct_rows(sheet_rows, [dataset]), phases)
         lake.write_bronze(dataset, rows.selectExpr("*", f"{is_balanced()} AS balanced"))
 
-    side_by_side(spark, load, DATASETS)
+    for_each_dataset(spark, load)
     return both_datasets(lake.scan_bronze).selectExpr(*POSITION, "phase", *SHEET_COLUMNS, "balanced")

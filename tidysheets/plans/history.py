@@ -10,13 +10,13 @@ from tidysheets.functions.periods import month_index
 from tidysheets.functions.text import array_of, struct_of
 from tidysheets.jobs import job
 from tidysheets.model import KEY, MARKET, MONTHS, OIL
-from tidysheets.operators.combining import aggregate
+from tidysheets.operators.combining import aggregate, cluster_by_year
 from tidysheets.operators.layers import IS_KEYED, to_silver
 from tidysheets.operators.ordering import with_neighbours
 from tidysheets.operators.revisions import keyed_revisions, newest_per
 from tidysheets.operators.series import by_month, dated_rows
 from tidysheets.sources.inputs import read_bronze, read_input
-from tidysheets.sources.lake import BY_YEAR, Lake, cluster_by_year
+from tidysheets.sources.lake import BY_YEAR, Lake
 
 MONTH_STARTS = tuple(date(2025 + month // 12, month % 12 + 1, 1) for month in range(7, 13))
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.functions.measures import sum_known
 from tidysheets.jobs import job
-from tidysheets.model import DATASETS, DIESEL, MONTH_MEASURES, MONTHS, OIL, Dataset
-from tidysheets.operators.combining import aggregate
+from tidysheets.model import DIESEL, MONTH_MEASURES, MONTHS, OIL, Dataset
+from tidysheets.operators.combining import aggregate, cluster_by_year
 from tidysheets.operators.layers import to_gold, to_silver, with_key
-from tidysheets.session import side_by_side
+from tidysheets.session import for_each_dataset
 from tidysheets.sources.inputs import read_both_bronze, read_bronze
-from tidysheets.sources.lake import Lake, both_datasets, cluster_by_year
+from tidysheets.sources.lake import Lake, both_datasets
 
 
 def load_silver(bronze: DataFrame, lake: Lake, dataset: Dataset, run_id: str | None = None) -> None:
@@ -99,5 +99,7 @@ def layer_totals_audit(spark: SparkSession, data_dir: str, *, out: str | None =
     `reported_total` adds up the sources' own totals, which need not agree.
     """
     lake = Lake(spark, out)
-    side_by_side(spark, lambda dataset: _load_through_gold(data_dir, lake, dataset), DATASETS)
-    return audit_layers(read_both_bronze(spark, data_dir), both_datasets(lake.scan_silver), both_datasets(lake.scan_gold))
+    for_each_dataset(spark, lambda dataset: _load_through_gold(data_dir, lake, dataset))
+    return audit_layers(
+        read_both_bronze(spark, data_dir), both_datasets(lake.scan_silver), both_datasets(lake.scan_gold)
+    )

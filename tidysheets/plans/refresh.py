@@ -13,7 +13,7 @@ from tidysheets.model import DATASETS, SHEET_COLUMNS, Dataset
 from tidysheets.operators.combining import aggregate, join_lookup
 from tidysheets.plans.extract import load_bronze_from_sheets, load_bronze_from_workbooks, stored_bronze
 from tidysheets.plans.loads import load_gold, load_gold_directly, load_silver
-from tidysheets.session import side_by_side, stage
+from tidysheets.session import for_each_dataset, stage
 from tidysheets.sources.inputs import read_input
 from tidysheets.sources.lake import Lake, both_datasets
 
@@ -124,7 +124,7 @@ def publish_balanced(lake: Lake) -> DataFrame:
         accepted = join_lookup(rows, verdicts.where("published").select("workbook_id"), ["workbook_id"])
         load_gold_directly(accepted, lake, dataset, keep=["workbook_id"])
 
-    side_by_side(lake.spark, publish, DATASETS)
+    for_each_dataset(lake.spark, publish)
     found = aggregate(both_datasets(lake.scan_gold), ["workbook_id"], "count(*) AS found", "sum(volume) AS gold_volume")
     return verdicts.join(found, "workbook_id", "left").selectExpr(
         *verdicts.columns, "coalesce(found, 0) AS gold_rows", "gold_volume"

@@ -9,19 +9,19 @@ from tidysheets.jobs import job
 from tidysheets.model import DATASETS, DIESEL, DIESEL_AGGREGATE, MARKET, MONTHS, OIL, SERIES, Dataset
 from tidysheets.operators.combining import aggregate, join_lookup
 from tidysheets.operators.layers import to_silver
-from tidysheets.operators.series import by_month, sum_by_year, yearly_values
+from tidysheets.operators.series import monthly_totals, yearly_values
 from tidysheets.plans.loads import load_gold_directly
-from tidysheets.session import side_by_side
+from tidysheets.session import for_each_dataset
 from tidysheets.sources.catalog import register_table
 from tidysheets.sources.inputs import read_bronze
-from tidysheets.sources.lake import BY_YEAR, Lake, both_datasets, cluster_by_year
+from tidysheets.sources.lake import BY_YEAR, Lake, both_datasets
 
 
 def _load_both_gold(data_dir: str, lake: Lake) -> Lake:
     def load(dataset: Dataset) -> None:
         load_gold_directly(read_bronze(lake.spark, data_dir, dataset), lake, dataset)
 
-    side_by_side(lake.spark, load, DATASETS)
+    for_each_dataset(lake.spark, load)
     return lake
 
 
@@ -34,13 +34,17 @@ def register_gold(lake: Lake, prefix: str = "gold_") -> dict[Dataset, str]:
 
 
 @job
-def register_gold_tables(spark: SparkSession, data_dir: str, *, out: str | None = None, prefix: str = "gold_") -> DataFrame:
+def register_gold_tables(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, prefix: str = "gold_"
+) -> DataFrame:
     """Store both gold tables, register them for SQL, and list through SQL what each year of them holds.
 
     The names are `gold_sales_oil_fuels` and `gold_sales_diesel`. Registering again is harmless.
     """
     names = register_gold(_load_both_gold(data_dir, Lake(spark, out)), prefix)
-    tables = " UNION ALL ".join(f"SELECT {quote(dataset.name)} AS dataset, * FROM {name}" for dataset, name in names.items())
+    tables = " UNION ALL ".join(
+        f"SELECT {quote(dataset.name)} AS dataset, * FROM {name}" for dataset, name in names.items()
+    )
     return spark.sql(f"""
         SELECT dataset, year,
                count(*) AS row_count,
@@ -103,15 +107,11 @@ def combine_fuels(oil: DataFrame, diesel: DataFrame) -> DataFrame:
         [*sale, "product"],
         "left",
     )
-    remaining = oil_years.selectExpr(*SERIES, "year", *(f"if(split_{month}, NULL, {month}) AS {month}" for month in MONTHS))
-    by = ["dataset", *MARKET]
-    markets = sum_by_year(
-        both_datasets({OIL: remaining, DIESEL: types}.get),
-        by,
-        *(f"count({month}) AS sources_{month}" for month in MONTHS),
+    remaining = oil_years.selectExpr(
+        *SERIES, "year", *(f"if(split_{month}, NULL, {month}) AS {month}" for month in MONTHS)
     )
-    months = by_month(cluster_by_year(markets), by, volume=MONTHS, sources=[f"sources_{month}" for month in MONTHS])
-    return months.where("sources > 0").select(*by, "year_month", "volume", "sources", "year")
+    totals = monthly_totals(both_datasets({OIL: remaining, DIESEL: types}.get), ["dataset", *MARKET])
+    return totals.where("sources > 0")
 
 
 @job

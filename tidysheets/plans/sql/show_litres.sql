@@ -1 +1 @@
-SELECT dataset, source_id, product, uf, year, 1000 * COLUMNS('^vol_') FROM bronze WHERE unit = 'm3'
+SELECT dataset, source_id, product, unit, uf, year, COLUMNS('^vol_') * if(unit = 'm3', 1000, NULL) FROM bronze

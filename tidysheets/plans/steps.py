@@ -40,6 +40,7 @@ from tidysheets.operators.repair import (
 )
 from tidysheets.plans.loads import load_gold_directly, load_silver
 from tidysheets.plans.refresh import run_pipeline
+from tidysheets.session import for_each_dataset
 from tidysheets.sources.catalog import register_table
 from tidysheets.sources.inputs import read_both_bronze, read_bronze, read_input
 from tidysheets.sources.lake import Lake, both_datasets
@@ -91,9 +92,9 @@ def show_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def show_repaired_diesel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repaired diesel rows with the `ordinal` that the repair went by, which depends on the oil sheet."""
-    return unshift(numbered_rows(_sheet_rows(spark, data_dir))).where(f"dataset = {quote(DIESEL.name)}")
+def show_unshifted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repaired rows with the `ordinal` that the repair went by."""
+    return unshift(numbered_rows(_sheet_rows(spark, data_dir)))
 
 
 @job
@@ -116,10 +117,10 @@ def show_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def show_litres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze rows that are in cubic metres, with all thirteen measures converted to litres."""
-    rows = with_key(read_both_bronze(spark, data_dir)).where(f"unit = {quote(CUBIC_METRES)}")
-    in_litres = map_measures(rows, lambda measures: f"transform({measures}, volume -> 1000 * volume)")
-    return in_litres.select("dataset", "source_id", "product", "uf", "year", *MEASURES)
+    """The bronze rows with all thirteen measures converted to litres, or to null if they are not in cubic metres."""
+    litres = f"if(unit = {quote(CUBIC_METRES)}, 1000 * volume, NULL)"
+    rows = with_key(read_both_bronze(spark, data_dir)).select("dataset", *KEY, *MEASURES)
+    return map_measures(rows, lambda measures: f"transform({measures}, volume -> {litres})")
 
 
 @job
@@ -227,11 +228,11 @@ def show_silver_partitions(spark: SparkSession, data_dir: str, *, out: str | Non
 
 
 @job
-def show_silver_year(spark: SparkSession, data_dir: str, *, out: str | None = None, year: int = 2024) -> DataFrame:
-    """Store oil silver, and read one year back without opening the other years' files."""
+def show_stored_silver(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Store both silver tables, and read them back with the year that their folders carry."""
     lake = Lake(spark, out)
-    load_silver(read_bronze(spark, data_dir, OIL), lake, OIL)
-    return lake.scan_silver(OIL).where(f"year = {year:d}")
+    for_each_dataset(spark, lambda dataset: load_silver(read_bronze(spark, data_dir, dataset), lake, dataset))
+    return both_datasets(lake.scan_silver)
 
 
 @job
@@ -243,12 +244,16 @@ def show_gold_partitions(spark: SparkSession, data_dir: str, *, out: str | None
 
 
 @job
-def show_registered_table(spark: SparkSession, data_dir: str, *, out: str | None = None, name: str = "diesel_sales") -> DataFrame:
+def show_registered_table(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, name: str = "diesel_sales"
+) -> DataFrame:
     """Store diesel gold, register it as `name`, and ask SQL for the volume per state and type."""
     lake = Lake(spark, out)
     load_gold_directly(read_bronze(spark, data_dir, DIESEL), lake, DIESEL)
     register_table(lake.gold(DIESEL), name)
-    return spark.sql("SELECT uf, product, unit, sum(volume) AS volume FROM IDENTIFIER(:name) GROUP BY ALL", {"name": name})
+    return spark.sql(
+        "SELECT uf, product, unit, sum(volume) AS volume FROM IDENTIFIER(:name) GROUP BY ALL", {"name": name}
+    )
 
 
 @job
@@ -256,4 +261,6 @@ def show_pipeline_run(spark: SparkSession, data_dir: str, *, out: str | None = N
     """Refresh all layers from the sheets in one go, and give the rows and volume of each stored gold year."""
     lake = Lake(spark, out)
     run_pipeline(_sheet_rows(spark, data_dir), lake, max_unbalanced=None)
-    return aggregate(both_datasets(lake.scan_gold), ["dataset", "year"], "count(*) AS row_count", "sum(volume) AS volume")
+    return aggregate(
+        both_datasets(lake.scan_gold), ["dataset", "year"], "count(*) AS row_count", "sum(volume) AS volume"
+    )

@@ -63,12 +63,16 @@ def suggest_unit_corrections(
     above 0, of which there must be `min_months`. `total_agrees` is true if the reported total matches the row
     once all such months are corrected, which shows that only the months were mistyped.
     """
-    rows = with_key(read_both_bronze(spark, data_dir)).selectExpr("dataset", *KEY, "vol_total", f"{array_of(MONTH_MEASURES)} AS months")
+    rows = with_key(read_both_bronze(spark, data_dir)).selectExpr(
+        "dataset", *KEY, "vol_total", f"{array_of(MONTH_MEASURES)} AS months"
+    )
     typical = rows.selectExpr("*", "sort_array(filter(months, volume -> volume > 0)) AS ascending").selectExpr(
         *rows.columns, f"if(size(ascending) >= {min_months:d}, {sorted_median('ascending')}, NULL) AS typical"
     )
     slipped = f"volume / {factor}D BETWEEN typical / {leeway}D AND typical * {leeway}D"
-    corrected = typical.selectExpr("*", f"transform(months, volume -> if({slipped}, volume / {factor}D, volume)) AS corrected")
+    corrected = typical.selectExpr(
+        "*", f"transform(months, volume -> if({slipped}, volume / {factor}D, volume)) AS corrected"
+    )
     months = corrected.selectExpr("*", "posexplode(months) AS (place, volume)").where("volume != corrected[place]")
     return months.selectExpr(
         "dataset",
@@ -94,17 +98,20 @@ def score_rows(silver: DataFrame) -> DataFrame:
     rows = materialize(ordered.selectExpr(*logs.columns, f"{sorted_median('ascending')} AS level"))
 
     levels = aggregate(
-        rows.where(f"{IS_KEYED} AND {is_dated('year')}"), series, f"{_quartiles('level')} AS usual_level", "count(level) AS history"
+        rows.where(f"{IS_KEYED} AND {is_dated('year')}"),
+        series,
+        f"{_quartiles('level')} AS usual_level",
+        "count(level) AS history",
     )
     usual_shape = array_of(_quartiles(f"logs[{place}] - level") for place in range(len(MONTHS)))
     shapes = aggregate(rows, product, f"{usual_shape} AS usual_shape", "count(level) AS peers")
+    against_peers = _z_score("x - level", "usual", MIN_SHAPE_SPREAD)
+    oddness = f"if(peers >= {MIN_PEERS}, {against_peers}, abs(x - level) / {LONE_SHAPE_SPREAD}D)"
     compared = join_lookup(join_lookup(rows, levels, series, "left"), shapes, product, "left").selectExpr(
         "dataset",
         *KEY,
         f"if(history >= {MIN_HISTORY}, {_z_score('level', 'usual_level', MIN_LEVEL_SPREAD)}, NULL) AS history_score",
-        f"""array_max(zip_with(logs, usual_shape, (x, usual) -> if(
-            peers >= {MIN_PEERS}, {_z_score("x - level", "usual", MIN_SHAPE_SPREAD)}, abs(x - level) / {LONE_SHAPE_SPREAD}D
-        ))) AS peer_score""",
+        f"array_max(zip_with(logs, usual_shape, (x, usual) -> {oddness})) AS peer_score",
     )
     return compared.selectExpr("*", "rint(100 * greatest(history_score, peer_score, 0D)) / 100 AS score")
 
@@ -114,7 +121,8 @@ def _quartiles(value: str) -> str:
 
 
 def _z_score(value: str, quartiles: str, min_spread: float) -> str:
-    return f"abs({value} - {quartiles}[1]) / greatest(({quartiles}[2] - {quartiles}[0]) / {2 * QUARTILE}D, {min_spread}D)"
+    spread = f"greatest(({quartiles}[2] - {quartiles}[0]) / {2 * QUARTILE}D, {min_spread}D)"
+    return f"abs({value} - {quartiles}[1]) / {spread}"
 
 
 @job
@@ -126,5 +134,7 @@ def rank_unusual_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scored = materialize(score_rows(to_silver(read_both_bronze(spark, data_dir))))
     higher = "sum(n) OVER (PARTITION BY dataset ORDER BY score DESC) - n"
-    positions = aggregate(scored, ["dataset", "score"], "count(*) AS n").selectExpr("dataset", "score", f"{higher} + 1 AS position")
+    positions = aggregate(scored, ["dataset", "score"], "count(*) AS n").selectExpr(
+        "dataset", "score", f"{higher} + 1 AS position"
+    )
     return join_lookup(scored, positions, ["dataset", "score"])

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidysheets.functions.measures import differ, sum_known
+from tidysheets.functions.measures import sum_known
 from tidysheets.functions.text import array_of, count_true, quote
 from tidysheets.jobs import job
 from tidysheets.model import CUBIC_METRES, DIESEL_AGGREGATE, KEY, MEASURES, MONTH_MEASURES, MONTHS
 from tidysheets.operators.combining import aggregate, join_lookup
 from tidysheets.operators.layers import IS_KEYED, to_silver, with_key
 from tidysheets.operators.repair import IS_DIESEL
-from tidysheets.operators.series import by_month, dated_rows
+from tidysheets.operators.series import dated_rows, disagreements
 from tidysheets.sources.inputs import read_both_bronze
 
 
@@ -46,7 +46,11 @@ def copied_months_report(spark: SparkSession, data_dir: str, *, min_months: int
     figures = ["dataset", "volumes"]
     groups = aggregate(listings, figures, "count(*) AS key_count", "count(DISTINCT source_id) AS source_count")
     return join_lookup(listings, groups.where("key_count > 1"), figures).selectExpr(
-        "dataset", *KEY, *(f"volumes[{place}] AS {month}" for place, month in enumerate(MONTHS)), "key_count", "source_count"
+        "dataset",
+        *KEY,
+        *(f"volumes[{place}] AS {month}" for place, month in enumerate(MONTHS)),
+        "key_count",
+        "source_count",
     )
 
 
@@ -60,21 +64,10 @@ def diesel_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = dated_rows(to_silver(read_both_bronze(spark, data_dir))).where(
         f"unit = {quote(CUBIC_METRES)} AND ({IS_DIESEL} OR product = {quote(DIESEL_AGGREGATE)})"
     )
-    years = aggregate(
-        rows,
-        [*sale, "year"],
-        *(f"sum(if({IS_DIESEL}, NULL, {month})) AS oil_{month}" for month in MONTHS),
-        *(f"sum(if({IS_DIESEL}, {month}, NULL)) AS types_{month}" for month in MONTHS),
+    return disagreements(rows, sale, IS_DIESEL).selectExpr(
+        *sale,
+        "year_month",
+        "left_volume AS oil_volume",
+        "right_volume AS types_volume",
+        "if(right_volume IS NULL, 'only_oil', if(left_volume IS NULL, 'only_diesel', 'mismatch')) AS status",
     )
-    months = by_month(
-        years,
-        sale,
-        oil_volume=[f"oil_{month}" for month in MONTHS],
-        types_volume=[f"types_{month}" for month in MONTHS],
-    )
-    status = f"""CASE
-        WHEN types_volume IS NULL AND oil_volume IS NOT NULL THEN 'only_oil'
-        WHEN oil_volume IS NULL AND types_volume IS NOT NULL THEN 'only_diesel'
-        WHEN {differ("oil_volume", "types_volume")} THEN 'mismatch'
-    END AS status"""
-    return months.selectExpr(*sale, "year_month", "oil_volume", "types_volume", status).where("status IS NOT NULL")

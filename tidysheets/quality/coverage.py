@@ -22,7 +22,9 @@ def source_freshness(spark: SparkSession, data_dir: str, *, reporting_month: dat
     """
     now = month_index(str(reporting_month.year), str(reporting_month.month))
     indexes = {month: month_index("year", str(number)) for number, month in enumerate(MONTHS, start=1)}
-    reported = listed(f"if({month} IS NOT NULL AND {index} <= {now}, {index}, NULL)" for month, index in indexes.items())
+    reported = listed(
+        f"if({month} IS NOT NULL AND {index} <= {now}, {index}, NULL)" for month, index in indexes.items()
+    )
     series = aggregate(
         to_silver(read_both_bronze(spark, data_dir)),
         ["dataset", *SERIES],

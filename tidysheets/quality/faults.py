@@ -1,5 +1,7 @@
 """Learning from rows that were checked by hand which other rows hold entry errors."""
 
+from datetime import UTC, datetime
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +52,7 @@ def with_features(rows: DataFrame) -> DataFrame:
 
 
 def train_fault_model(examples: DataFrame, path: str, seed: int = 0) -> None:
-    """Fit a random forest to rows with `features` and a `faulty` verdict, and store it at `path`.
+    """Fit a random forest to rows with `features` and a `faulty` verdict, and store it at `path`, which must be new.
 
     Regression on 0 and 1 estimates the chance of a fault, and stays defined when only one verdict occurs. With
     no verdict at all, the model gives every row one half.
@@ -60,7 +62,7 @@ def train_fault_model(examples: DataFrame, path: str, seed: int = 0) -> None:
         neutral = array_to_vector(F.array_repeat(F.lit(0.0), len(FEATURES))).alias("features")
         labelled = examples.sparkSession.range(1).select(neutral, F.lit(0.5).alias("label"))
     forest = RandomForestRegressor(numTrees=40, maxDepth=5, minInstancesPerNode=4, bootstrap=False, seed=seed)
-    forest.fit(labelled).write().overwrite().save(path)
+    forest.fit(labelled).save(path)
 
 
 def score_with_model(rows: DataFrame, path: str) -> DataFrame:
@@ -70,13 +72,16 @@ def score_with_model(rows: DataFrame, path: str) -> DataFrame:
 
 
 @job
-def score_faulty_rows(spark: SparkSession, data_dir: str, *, out: str | None = None, holdout_year: int = 2023) -> DataFrame:
+def score_faulty_rows(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, holdout_year: int = 2023
+) -> DataFrame:
     """Score every row drawn for a manual check by its chance of being faulty, so the likeliest are checked first.
 
     The model learns only from verdicts on years before `holdout_year`; the other rows are `held_out` and show how
-    well it does on unseen ones. It is stored in `models/faulty_rows`, and the scores come from the stored copy.
+    well it does on unseen ones. Each run stores its model in a new folder of `models/faulty_rows`, and the scores
+    come from the stored copy.
     """
-    path = f"{Lake(spark, out).root}/models/faulty_rows"
+    path = f"{Lake(spark, out).root}/models/faulty_rows/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
     rows = with_features(read_input(spark, data_dir, "reviewed_rows"))
     examples = materialize(
         rows.selectExpr("review_id", f"coalesce(ano >= {holdout_year:d}, true) AS held_out", "faulty", "features")

@@ -25,7 +25,9 @@ def workbook_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         "workbook_id", "file_name", "received_at", "content", "sha2(content, 256) AS digest"
     )
     first_copies = aggregate(
-        files.where("content IS NOT NULL"), ["digest"], "min(struct(received_at, workbook_id)).workbook_id AS first_copy_id"
+        files.where("content IS NOT NULL"),
+        ["digest"],
+        "min(struct(received_at, workbook_id)).workbook_id AS first_copy_id",
     )
     sized = files.selectExpr("*", "CAST(length(content) AS BIGINT) AS size_bytes")
     described = decode_workbooks(sized, with_records=False).selectExpr(

@@ -12,7 +12,7 @@ from tidysheets.model import DATASETS, KEY, MEASURES, NUMBER_COLUMNS, SHEET_COLU
 from tidysheets.operators.combining import aggregate, join_lookup
 from tidysheets.operators.layers import IS_KEYED, with_key
 from tidysheets.plans.loads import load_silver
-from tidysheets.session import side_by_side, stage
+from tidysheets.session import for_each_dataset, stage
 from tidysheets.sources.inputs import read_both_bronze, read_bronze
 from tidysheets.sources.lake import Lake, both_datasets
 
@@ -97,7 +97,7 @@ def quarantine_bad_rows(
         load_silver(rows.where("size(reasons) = 0").drop("reasons"), lake, dataset)
         lake.table("quarantine", dataset.name).replace(rows.where("size(reasons) > 0"))
 
-    side_by_side(spark, load, DATASETS)
+    for_each_dataset(spark, load)
     quarantine = both_datasets(lambda dataset: lake.table("quarantine", dataset.name).read())
     return quarantine.selectExpr("dataset", "source_id", *SHEET_COLUMNS, "reasons")
 
@@ -135,7 +135,9 @@ def profile_bronze_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Values are counted before they are shuffled, so the many nulls and zeros travel as one row per task.
     """
-    cells = read_both_bronze(spark, data_dir).selectExpr("dataset", f"posexplode({array_of(NUMBER_COLUMNS)}) AS (place, value)")
+    cells = read_both_bronze(spark, data_dir).selectExpr(
+        "dataset", f"posexplode({array_of(NUMBER_COLUMNS)}) AS (place, value)"
+    )
     values = aggregate(cells, ["dataset", "place", "value"], "count(*) AS times")
 
     # Each column also gets an entry that counts for nothing, so that an empty table still has its profile.

@@ -62,7 +62,9 @@ def group_variants(products: DataFrame) -> DataFrame:
     """Add `group_name`, `group_size` and `group_rows` to distinct values of `product` with their `row_count`."""
     named = materialize(products.withColumn("name", fold("product")))
     roots = connected_components(one_edit_links(named.select("name").distinct())).withColumnRenamed("node", "name")
-    members = join_lookup(named, roots, ["name"], "left").selectExpr("product", "row_count", "coalesce(root, name) AS root")
+    members = join_lookup(named, roots, ["name"], "left").selectExpr(
+        "product", "row_count", "coalesce(root, name) AS root"
+    )
     groups = aggregate(
         members,
         ["root"],

@@ -1,4 +1,5 @@
-SELECT *, CASE WHEN types_volume IS NULL THEN 'only_oil' WHEN oil_volume IS NULL THEN 'only_diesel' ELSE 'mismatch' END AS status
+SELECT *, CASE WHEN types_volume IS NULL THEN 'only_oil' WHEN oil_volume IS NULL THEN 'only_diesel' ELSE 'mismatch' END
+              AS status
 FROM (SELECT source_id, uf, year_month, sum(volume) AS oil_volume
       FROM oil_values WHERE unit = 'm3' AND product = 'DIESEL AGREGADO' GROUP BY ALL)
 FULL JOIN (SELECT source_id, uf, year_month, sum(volume) AS types_volume

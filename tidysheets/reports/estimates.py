@@ -25,7 +25,9 @@ def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     Each estimate is a volume that occurs, within a thousandth of the group's size from the exact rank.
     """
     group = ["dataset", "product", "unit", "year"]
-    volumes = dated_rows(to_silver(read_both_bronze(spark, data_dir))).selectExpr(*group, f"explode({array_of(MONTHS)}) AS volume")
+    volumes = dated_rows(to_silver(read_both_bronze(spark, data_dir))).selectExpr(
+        *group, f"explode({array_of(MONTHS)}) AS volume"
+    )
     quantiles = f"approx_percentile(volume, array(0.5D, 0.9D, 0.99D), {QUANTILE_ACCURACY}) AS quantiles"
     return aggregate(volumes.where("volume IS NOT NULL"), group, "count(*) AS volumes", quantiles).selectExpr(
         *group, "volumes", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99"

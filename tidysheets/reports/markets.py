@@ -46,7 +46,9 @@ def growth_by_source_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     Growth in `stayed_volume` over `stayed_prior_volume` is demand; the rest is a change in who reports. Every
     row counts for its own year and as the prior of the next, which takes the place of a self-join.
     """
-    rows = dated_rows(to_silver(read_bronze(spark, data_dir, OIL))).selectExpr(*SERIES, "year", f"{sum_known(MONTHS)} AS sold")
+    rows = dated_rows(to_silver(read_bronze(spark, data_dir, OIL))).selectExpr(
+        *SERIES, "year", f"{sum_known(MONTHS)} AS sold"
+    )
     both_years = rows.selectExpr(*SERIES, "stack(2, year, sold, NULL, year + 1, NULL, sold) AS (year, now, before)")
     sources = aggregate(both_years, [*SERIES, "year"], "sum(now) AS now", "sum(before) AS before")
     stayed = "now IS NOT NULL AND before IS NOT NULL"

@@ -46,7 +46,9 @@ def conformed_state_reports(spark: SparkSession, data_dir: str, *, max_distance:
     `spellings` is the number of rows of the plain reports that were merged.
     """
     plain = volume_by_state(to_silver(read_both_bronze(spark, data_dir)), ["dataset"])
-    matched = match_fuels(match_states(plain, read_input(spark, data_dir, "states")), read_input(spark, data_dir, "fuels"), max_distance)
+    matched = match_fuels(
+        match_states(plain, read_input(spark, data_dir, "states")), read_input(spark, data_dir, "fuels"), max_distance
+    )
     renamed = matched.selectExpr(
         "dataset", "coalesce(state.estado, uf) AS uf", "coalesce(fuel.product, product) AS product", "unit", "volume"
     )
@@ -79,7 +81,8 @@ def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(
         """
         SELECT dataset, product, unit, year,
-               CASE WHEN grouping(uf) = 0 THEN 'state' WHEN grouping(regiao) = 0 THEN 'region' ELSE 'country' END AS level,
+               CASE WHEN grouping(uf) = 0 THEN 'state' WHEN grouping(regiao) = 0 THEN 'region' ELSE 'country' END
+                   AS level,
                regiao, uf, sum(volume) AS volume, count(DISTINCT source_id) AS sources
         FROM {sales}
         GROUP BY dataset, product, unit, year, ROLLUP(regiao, uf)

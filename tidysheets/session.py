@@ -2,22 +2,37 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tidysheets.model import DATASETS, Dataset
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Results do not depend on these settings; they only save work.
+# Results do not depend on these settings; they only save time, memory or disk.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Adaptive execution splits hot keys in joins and large years in writes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Wide rows become twelve rows each after a shuffle, so even a small one is worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A task writes only a few years, so it need not sort, and a table has only a few dozen to list.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streaming state grows with the feed, so it belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -64,10 +79,13 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def side_by_side[Item, Result](
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit the Spark jobs of `action` for all items at once, so one job's tail does not idle the cluster."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [job.result() for job in running]
+def side_by_side(spark: SparkSession, *actions: Callable[[], None]) -> None:
+    """Submit the Spark jobs of independent actions at once, so that one job's tail does not idle the cluster."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            running.result()
+
+
+def for_each_dataset(spark: SparkSession, action: Callable[[Dataset], None]) -> None:
+    """Run `action` for both datasets, side by side."""
+    side_by_side(spark, *(partial(action, dataset) for dataset in DATASETS))

@@ -5,6 +5,7 @@ instead, since Spark lists every file before it reads any.
 """
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,8 +23,8 @@ BYTES_PER_TASK = 32 * 2**20
 def write_workbook_files(workbooks: DataFrame, folder: str) -> None:
     """Write each workbook's content to `workbook_<id>.xlsx` in the folder, from the executors.
 
-    The delivered names are not used, as they repeat and cannot be trusted as paths. A task that is run again
-    writes the same bytes to the same files.
+    The delivered names are not used, as they repeat and cannot be trusted as paths. Each file is written under a
+    hidden name first, so a task that is lost or run twice never leaves half of one in view.
     """
     folder = qualified(workbooks.sparkSession, folder)
     file_system, path = _open_folder(folder)
@@ -33,8 +34,10 @@ def write_workbook_files(workbooks: DataFrame, folder: str) -> None:
         target, target_path = _open_folder(folder)
         for batch in batches:
             for workbook_id, content in zip(batch["workbook_id"], batch["content"]):
-                with target.open_output_stream(f"{target_path}/workbook_{workbook_id.as_py()}.xlsx") as file:
+                unfinished = f"{target_path}/.{uuid.uuid4().hex}"
+                with target.open_output_stream(unfinished) as file:
                     file.write(content.as_py() or b"")
+                target.move(unfinished, f"{target_path}/workbook_{workbook_id.as_py()}.xlsx")
             yield batch.select(["workbook_id"])
 
     spread_if_small(workbooks.select("workbook_id", "content")).mapInArrow(write, "workbook_id bigint").count()
@@ -47,15 +50,22 @@ def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     files without bytes, so they are added from the listing: a download that came out empty must be reported.
     """
     folder = qualified(spark, folder)
-    file_system, path = _open_folder(folder)
-    listing = [file for file in file_system.get_file_info(fs.FileSelector(path)) if file.is_file and file.base_name[0] not in "._"]
-    empty = pa.table({"file_name": pa.array([file.base_name for file in listing if not file.size], pa.string())})
+    sizes = _file_sizes(folder)
+    empty_names = pa.array([name for name, size in sizes.items() if not size], pa.string())
+    empty = spark.createDataFrame(pa.table({"file_name": empty_names})).withColumn("content", F.lit(b""))
+    scanned = spark.read.format("binaryFile").load(folder)
+    files = scanned.selectExpr("substring_index(path, '/', -1) AS file_name", "content").unionByName(empty)
 
-    scanned = spark.read.format("binaryFile").load(folder).selectExpr("substring_index(path, '/', -1) AS file_name", "content")
-    files = scanned.unionByName(spark.createDataFrame(empty).withColumn("content", F.lit(b"")))
-    tasks = max(2 * spark.sparkContext.defaultParallelism, sum(file.size for file in listing) // BYTES_PER_TASK)
+    tasks = max(2 * spark.sparkContext.defaultParallelism, sum(sizes.values()) // BYTES_PER_TASK)
     named_id = "try_cast(regexp_extract(file_name, '^workbook_(-?[0-9]+)[.]xlsx$', 1) AS BIGINT)"
-    return files.coalesce(tasks).selectExpr(f"coalesce({named_id}, xxhash64(file_name)) AS workbook_id", "file_name", "content")
+    return files.coalesce(tasks).selectExpr(f"coalesce({named_id}, xxhash64(file_name)) AS workbook_id", "*")
+
+
+def _file_sizes(folder: str) -> dict[str, int]:
+    """The size of each file that Spark does not take for hidden."""
+    file_system, path = _open_folder(folder)
+    listing = file_system.get_file_info(fs.FileSelector(path))
+    return {file.base_name: file.size for file in listing if file.is_file and file.base_name[0] not in "._"}
 
 
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:

@@ -22,9 +22,14 @@ SCHEMAS = {
 }
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
 def read_bronze(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

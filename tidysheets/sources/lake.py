@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.functions.text import quote
 from tidysheets.model import DATASETS, HEADERS, SHEET_COLUMNS, Dataset
-from tidysheets.operators.combining import union_all
+from tidysheets.operators.combining import cluster_by_year, union_all
 from tidysheets.operators.layers import rename_columns
 from tidysheets.session import new_folder
 from tidysheets.sources.files import qualified
@@ -15,15 +15,6 @@ from tidysheets.sources.table import Table
 BY_YEAR = ("year",)
 
 
-def cluster_by_year(rows: DataFrame) -> DataFrame:
-    """Bring each year's rows together, so that a partitioned write makes a few large files per year.
-
-    Unlike `repartition`, rebalancing splits a year that is too large for one task. Apply it to wide rows,
-    before they are unpivoted; rows read from a table that is partitioned by year do not need it.
-    """
-    return rows.hint("rebalance", "year")
-
-
 class Lake:
     """Bronze, silver and gold tables under one root. Without a root, a new one is taken in the shared folder.
 

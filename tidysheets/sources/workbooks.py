@@ -67,7 +67,8 @@ def decode_workbooks(workbooks: DataFrame, with_records: bool = True, decoder: D
                     yield decoded.append_column("error", pa.array(errors, pa.string()))
                     start, cells, results = end, 0, []
 
-    schema = workbooks.drop("content").schema.toNullable().add("caches", from_arrow_type(_CACHES)).add("error", "string")
+    kept_columns = workbooks.drop("content").schema.toNullable()
+    schema = kept_columns.add("caches", from_arrow_type(_CACHES)).add("error", "string")
     return spread_if_small(workbooks).mapInArrow(decode, schema)
 
 

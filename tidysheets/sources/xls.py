@@ -33,7 +33,9 @@ def read_xls_caches(content: bytes) -> list[Cache]:
 
 def _folder_streams(content: bytes, folder: str) -> dict[str, bytes]:
     size = 1 << struct.unpack_from("<H", content, 30)[0]
-    first_directory, _, mini_limit, first_mini_table, _, next_index, index_count = struct.unpack_from("<7I", content, 48)
+    first_directory, mini_limit, first_mini_table, next_index, index_count = struct.unpack_from(
+        "<I4xII4xII", content, 48
+    )
     sectors = content[size:]
 
     table_sectors = _ids(content[76:512])

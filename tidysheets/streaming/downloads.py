@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidysheets.jobs import job
-from tidysheets.model import DATASETS, MARKET, POSITION, Dataset
+from tidysheets.model import MARKET, POSITION, Dataset
 from tidysheets.operators.caches import repair_cache, unreadable_workbooks
+from tidysheets.operators.combining import cluster_by_year
 from tidysheets.operators.layers import monthly_rows, to_silver
 from tidysheets.plans.extract import UNREADABLE
-from tidysheets.session import materialize, side_by_side
-from tidysheets.sources.lake import Lake, both_datasets, cluster_by_year
+from tidysheets.session import for_each_dataset, materialize, side_by_side
+from tidysheets.sources.lake import Lake, both_datasets
 from tidysheets.sources.workbooks import decode_workbooks
 from tidysheets.streaming.feeds import replay, start_query, write_batch
 
@@ -20,18 +21,23 @@ def follow_workbooks(workbooks: DataFrame, lake: Lake, interval: str | None = No
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = materialize(decode_workbooks(batch))
 
-        def monthly(dataset: Dataset) -> DataFrame:
-            return monthly_rows(cluster_by_year(to_silver(repair_cache(decoded, dataset))), ["workbook_id", "row_idx"])
+        def add_to_gold(dataset: Dataset) -> None:
+            silver = cluster_by_year(to_silver(repair_cache(decoded, dataset)))
+            write_batch(lake.gold(dataset), monthly_rows(silver, ["workbook_id", "row_idx"]), batch_id)
 
-        outputs = [(lake.gold(dataset), monthly(dataset)) for dataset in DATASETS]
-        outputs.append((lake.table("rejected", UNREADABLE), unreadable_workbooks(decoded)))
-        side_by_side(lake.spark, lambda output: write_batch(*output, batch_id), outputs)
+        side_by_side(
+            lake.spark,
+            lambda: write_batch(lake.table("rejected", UNREADABLE), unreadable_workbooks(decoded), batch_id),
+            lambda: for_each_dataset(lake.spark, add_to_gold),
+        )
 
     return start_query(workbooks.select("workbook_id", "file_name", "content"), handle, lake, "workbooks", interval)
 
 
 @job
-def stream_workbooks_to_gold(spark: SparkSession, data_dir: str, *, out: str | None = None, deliveries: int = 3) -> DataFrame:
+def stream_workbooks_to_gold(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Stream the workbooks to gold in order of download, with restarts in between. Returns gold as stored.
 
     A workbook is repaired from its own content alone, so nothing that is already stored is read or rewritten.

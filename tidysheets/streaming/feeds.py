@@ -18,7 +18,9 @@ MAX_BATCH_BYTES = 256 * 2**30
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet files that arrive anywhere below `folder`, as a stream with the schema of input table `name`."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(
+        recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES
+    )
     return reader.parquet(folder)
 
 
@@ -46,7 +48,9 @@ def write_unseen(table: Table, rows: DataFrame, batch_id: int, key: Sequence[str
     write_batch(table, rows.hint("rebalance"), batch_id)
 
 
-def replay(data_dir: str, name: str, lake: Lake, follow: Callable[[DataFrame], StreamingQuery], deliveries: int) -> None:
+def replay(
+    data_dir: str, name: str, lake: Lake, follow: Callable[[DataFrame], StreamingQuery], deliveries: int
+) -> None:
     """Feed input table `name` to a query in order of arrival, in `deliveries` parts of about equal size.
 
     The query is started after each delivery and stops when it has caught up, as it would under a scheduler. So
@@ -64,7 +68,7 @@ def replay(data_dir: str, name: str, lake: Lake, follow: Callable[[DataFrame], S
 
 
 def _arrival_spans(rows: DataFrame, count: int) -> list[str]:
-    """Conditions that split rows by day of arrival. Exact quantiles of days are cheap and come out the same each time."""
+    """Conditions that split rows by day of arrival. Exact quantiles of days are cheap, and the same each time."""
     day = "unix_date(CAST(received_at AS DATE))"
     fractions = array_of(f"{part / count}D" for part in range(count + 1))
     (cuts,) = rows.selectExpr(f"percentile({day}, {fractions})").first()

@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tidysheets.functions.measures import any_negative, differ, is_balanced
 from tidysheets.jobs import job
 from tidysheets.model import KEY, MEASURES, MONTHS, OIL, SERIES
-from tidysheets.operators.combining import aggregate
+from tidysheets.operators.combining import aggregate, cluster_by_year
 from tidysheets.operators.layers import IS_KEYED, to_silver, with_key
 from tidysheets.operators.revisions import keyed_revisions
 from tidysheets.operators.series import by_month, yearly_values
 from tidysheets.sources.inputs import read_bronze
-from tidysheets.sources.lake import BY_YEAR, Lake, cluster_by_year
+from tidysheets.sources.lake import BY_YEAR, Lake
 from tidysheets.sources.table import Table
 from tidysheets.streaming.feeds import replay, start_query, write_unseen
 
@@ -32,7 +32,9 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     Unlike `dropDuplicates`, an aggregation combines copies before the shuffle, so a row that comes very often does
     not overload one task. A row is new if the first and the last batch that saw it have the same time.
     """
-    seen = aggregate(stream.selectExpr("*", "now() AS seen_at"), stream.columns, "min(seen_at) = max(seen_at) AS is_new")
+    seen = aggregate(
+        stream.selectExpr("*", "now() AS seen_at"), stream.columns, "min(seen_at) = max(seen_at) AS is_new"
+    )
     return seen.where("is_new").drop("is_new")
 
 
@@ -83,7 +85,9 @@ def read_daily_quality(lake: Lake) -> DataFrame:
 
 
 @job
-def stream_daily_quality(spark: SparkSession, data_dir: str, *, out: str | None = None, deliveries: int = 3) -> DataFrame:
+def stream_daily_quality(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Stream the revisions, with restarts in between, and count per day of publication those that have a problem.
 
     A revision is `late` if it arrived more than 48 hours after publication, and still counts under that day. It may
@@ -109,9 +113,12 @@ def store_baseline(bronze: DataFrame, lake: Lake) -> None:
 
 def restatements(revisions: DataFrame, baseline: DataFrame) -> DataFrame:
     """The months in which a revision of a closed year withdraws or changes a value of the baseline."""
-    closed = keyed_revisions(revisions).where("year < year(published_at)").selectExpr("revision_id", *KEY, *MONTHS).distinct()
+    of_closed_years = keyed_revisions(revisions).where("year < year(published_at)")
+    closed = of_closed_years.selectExpr("revision_id", *KEY, *MONTHS).distinct()
     compared = closed.join(baseline.selectExpr(*KEY, *(f"{month} AS old_{month}" for month in MONTHS)), list(KEY))
-    months = by_month(compared, ["revision_id", *SERIES], old_volume=[f"old_{month}" for month in MONTHS], new_volume=MONTHS)
+    months = by_month(
+        compared, ["revision_id", *SERIES], old_volume=[f"old_{month}" for month in MONTHS], new_volume=MONTHS
+    )
     changed = months.where(f"old_volume IS NOT NULL AND (new_volume IS NULL OR {differ('old_volume', 'new_volume')})")
     return changed.select("revision_id", "year_month", *SERIES, "old_volume", "new_volume")
 
@@ -132,7 +139,9 @@ def read_alerts(lake: Lake) -> DataFrame:
 
 
 @job
-def stream_restatement_alerts(spark: SparkSession, data_dir: str, *, out: str | None = None, deliveries: int = 3) -> DataFrame:
+def stream_restatement_alerts(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Stream the revisions, with restarts in between, and alert on every change to a closed year of bronze.
 
     A year is closed if it ended before the revision was published. Late and superseded revisions alert too; new keys

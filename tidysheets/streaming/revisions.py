@@ -5,33 +5,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidysheets.functions.periods import is_dated
 from tidysheets.jobs import job
-from tidysheets.model import MARKET, MONTHS, OIL
+from tidysheets.model import MARKET, OIL
 from tidysheets.operators.combining import distinct_values, in_partitions
 from tidysheets.operators.revisions import unkeyed_revisions, unrevised, winning_revisions
-from tidysheets.operators.series import by_month, sum_by_year
+from tidysheets.operators.series import monthly_totals
 from tidysheets.plans.corrections import REJECTED_REVISIONS, REVISED_SILVER_COLUMNS, merge_winners
 from tidysheets.session import side_by_side
 from tidysheets.sources.inputs import read_bronze
-from tidysheets.sources.lake import BY_YEAR, Lake, cluster_by_year
+from tidysheets.sources.lake import BY_YEAR, Lake
 from tidysheets.sources.table import Table
 from tidysheets.streaming.feeds import replay, start_query, write_unseen
 
 
 def follow_into_silver(revisions: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Merge each batch into the stored oil silver table, and list revisions without a key under `rejected/`."""
+    rejected = lake.table("rejected", REJECTED_REVISIONS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        steps = (
+        side_by_side(
+            lake.spark,
             lambda: merge_winners(lake.silver(OIL), winning_revisions(batch)),
-            lambda: write_unseen(lake.table("rejected", REJECTED_REVISIONS), unkeyed_revisions(batch), batch_id, ["revision_id"]),
+            lambda: write_unseen(rejected, unkeyed_revisions(batch), batch_id, ["revision_id"]),
         )
-        side_by_side(lake.spark, lambda step: step(), steps)
 
     return start_query(revisions, handle, lake, "silver_revisions", interval)
 
 
 @job
-def stream_upsert_revisions(spark: SparkSession, data_dir: str, *, out: str | None = None, deliveries: int = 3) -> DataFrame:
+def stream_upsert_revisions(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Store oil silver from bronze, then stream the revisions into it with restarts in between. Returns it as stored.
 
     Each revised key ends with one row, from its newest revision. `revision_id` is null for the other rows.
@@ -59,9 +62,7 @@ def follow_state_totals(revisions: DataFrame, lake: Lake, interval: str | None =
         arrived = winning_revisions(batch).where(is_dated("year"))
         merge_winners(winners, arrived)
         current = winners.read().where(in_partitions("year", distinct_values(arrived, "year")))
-        markets = sum_by_year(current, MARKET, *(f"count({month}) AS sources_{month}" for month in MONTHS))
-        months = by_month(cluster_by_year(markets), MARKET, volume=MONTHS, sources=[f"sources_{month}" for month in MONTHS])
-        totals.overwrite_partitions(months.drop("month"))
+        totals.overwrite_partitions(monthly_totals(current, MARKET))
 
     return start_query(revisions, handle, lake, "state_totals", interval)
 
@@ -72,7 +73,9 @@ def read_state_totals(lake: Lake) -> DataFrame:
 
 
 @job
-def stream_state_totals(spark: SparkSession, data_dir: str, *, out: str | None = None, deliveries: int = 3) -> DataFrame:
+def stream_state_totals(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Stream the revisions into monthly totals per state and product, with restarts in between.
 
     Only each key's newest revision counts; what it supersedes is taken out again, even where its own month is empty.

@@ -47,12 +47,12 @@ def add_sheet_rows(lake: Lake, delivered: DataFrame, batch_id: int) -> None:
     oil = fresh.where(f"NOT {IS_DIESEL}").selectExpr("*", "row_idx AS ordinal")
     diesel = running_ordinal(fresh.where(IS_DIESEL), oil_counts)
 
-    writes = [
-        partial(write_batch, index, added, batch_id),
-        partial(write_batch, lake.bronze(OIL), _repaired(oil), batch_id),
-        partial(write_batch, lake.bronze(DIESEL), _repaired(diesel), batch_id),
-    ]
-    side_by_side(lake.spark, lambda write: write(), writes)
+    side_by_side(
+        lake.spark,
+        lambda: write_batch(index, added, batch_id),
+        lambda: write_batch(lake.bronze(OIL), _repaired(oil), batch_id),
+        lambda: write_batch(lake.bronze(DIESEL), _repaired(diesel), batch_id),
+    )
     if earlier is not None:
         moved = added.where(f"NOT {IS_DIESEL} AND row_count % {WIDTH} != 0")
         stale = earlier.where(IS_DIESEL).join(moved, "workbook_id", "left_semi")
@@ -81,7 +81,9 @@ def _with_headers(rows: DataFrame) -> DataFrame:
 
 
 @job
-def stream_repair_sheet_rows(spark: SparkSession, data_dir: str, *, out: str | None = None, deliveries: int = 3) -> DataFrame:
+def stream_repair_sheet_rows(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Stream the sheet rows to bronze in order of arrival, with restarts in between. Returns bronze as stored.
 
     The result equals `repair_sheets_to_bronze`, although rows come twice and oil rows come after diesel rows.
