@@ -7,7 +7,7 @@ from tests.builders import bronze_row, records, revision, write_inputs, write_ta
 from tests.compare import assert_same_rows, tuples
 from tidysheets.cli import main
 from tidysheets.jobs import all_jobs
-from tidysheets.streaming.monitoring import read_daily_quality
+from tidysheets.model import OIL
 
 
 def test_a_folder_of_workbooks_can_be_refreshed_and_queried(spark, tmp_path):
@@ -32,16 +32,28 @@ def test_a_folder_of_workbooks_can_be_refreshed_and_queried(spark, tmp_path):
     assert pq.read_table(f"{lake}/rejected/unreadable_workbooks")["file_name"].to_pylist() == ["vazio.xls"]
 
 
+def test_a_folder_without_a_readable_workbook_does_not_reach_silver(lake, tmp_path, capsys):
+    (tmp_path / "downloads").mkdir()
+    (tmp_path / "downloads" / "vendas.xlsx").write_bytes(b"<html>Not found</html>")
+    with pytest.raises(SystemExit, match="1"):
+        main(["refresh", str(tmp_path / "downloads"), "--lake", lake.root])
+    assert "no rows" in capsys.readouterr().err
+    assert not lake.silver(OIL).exists()
+
+
 def test_a_job_takes_its_options_from_the_command_line(spark, tmp_path):
     data_dir, answer = write_inputs(tmp_path, bronze_oil=[bronze_row()]), str(tmp_path / "answer")
     main(["run", "source_freshness", data_dir, "--reporting-month", "2021-03-01", "--save", answer])
     assert pq.read_table(answer)["months_behind"].to_pylist() == [3]
 
 
-def test_a_feed_can_be_followed(lake, tmp_path):
-    write_table(tmp_path / "feed" / "monday.parquet", "oil_revisions", [revision(1), revision(2), revision(2)])
-    main(["follow", "daily-quality", str(tmp_path / "feed"), "--lake", lake.root])
-    assert_same_rows(read_daily_quality(lake).select("revisions", "sources"), [(2, 1)])
+def test_a_feed_can_be_followed_from_a_bronze_table(lake, tmp_path):
+    data_dir = write_inputs(tmp_path / "data", bronze_oil=[bronze_row(), bronze_row(ano=2021.0)])
+    write_table(tmp_path / "feed" / "monday.parquet", "oil_revisions", [revision(7, [1.0] * 12)])
+    main(["follow", "silver-revisions", str(tmp_path / "feed"), "--data", data_dir, "--lake", lake.root])
+    assert_same_rows(
+        lake.scan_silver(OIL).select("year", "total", "revision_id"), [(2020, 12.0, 7), (2021, 78.0, None)]
+    )
 
 
 @pytest.mark.parametrize("name", all_jobs())

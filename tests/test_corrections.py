@@ -16,6 +16,7 @@ from tidysheets.plans.corrections import (
     upsert_gold,
 )
 from tidysheets.plans.history import volume_versions
+from tidysheets.plans.loads import load_gold_directly
 from tidysheets.quality.rules import quarantine_bad_rows
 from tidysheets.sources.inputs import read_bronze, read_input
 
@@ -60,6 +61,12 @@ def test_a_merge_rewrites_only_the_years_it_changes_and_a_repeat_none(spark, lak
     assert tuples(lake.table("rejected", "unkeyed_revisions").read().select("revision_id")) == [(2,)]
 
 
+def test_a_table_without_versions_refuses_revisions(spark, lake):
+    load_gold_directly(frame(spark, "bronze_oil", [bronze_row()]), lake, OIL)
+    with pytest.raises(ValueError, match="lacks published_at, revision_id, source_id"):
+        upsert_gold(frame(spark, "oil_revisions", [revision(1)]), lake)
+
+
 def test_a_backfill_leaves_the_files_of_other_years_alone(spark, lake, tmp_path):
     folder = tmp_path / "lake" / "silver" / OIL.name
     bronze = frame(spark, "bronze_oil", [bronze_row(ano=year) for year in (2019.0, 2020.7, 2021.0, None)])

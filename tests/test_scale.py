@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.builders import NOON
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_matches_plain_sql, assert_same_rows, tuples
 from tidysheets.functions.labels import fold_text
 from tidysheets.jobs import all_jobs
 from tidysheets.model import DIESEL, MEASURES, OIL
@@ -18,8 +18,10 @@ from tidysheets.operators.caches import repair_cache
 from tidysheets.operators.components import connected_components
 from tidysheets.operators.layers import to_gold, to_silver
 from tidysheets.operators.neighbours import nearest_neighbours
-from tidysheets.operators.ordering import with_neighbours
+from tidysheets.operators.ordering import with_neighbours, with_segments
 from tidysheets.operators.repair import to_bronze
+from tidysheets.plans.editions import edition_changes
+from tidysheets.plans.history import volume_history
 from tidysheets.quality.spellings import group_variants
 from tidysheets.reports.states import sales_by_uf_product
 from tidysheets.session import materialize
@@ -98,7 +100,8 @@ def test_a_workbook_with_a_third_of_all_rows_is_split_over_tasks(spark, settings
     assert sizes.max() < 27_000 / 10
 
 
-def test_neighbouring_rows_equal_those_of_one_window(spark):
+def test_neighbouring_rows_equal_those_of_one_window(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(2)
     minutes = [rng.choice([0, 0, 59, 60, rng.randrange(300), rng.randrange(10**6)]) for _ in range(400)]
     rows = pa.table(
@@ -110,11 +113,18 @@ def test_neighbouring_rows_equal_those_of_one_window(spark):
         }
     )
     frame = spark.createDataFrame(rows, "id long, group long, time timestamp_ntz, value long")
+    segmented = with_segments(frame, ["group"], ["time", "id"])
+    assert segmented.where("group = 1").select("segment").distinct().count() > 20
+    found = with_neighbours(segmented, ["group"], ["time", "id"], {"before": "value"}, {"after": "value"})
     window = "OVER (PARTITION BY group ORDER BY time, id)"
-    assert_same_rows(
-        with_neighbours(frame, ["group"], "time", ["id"], previous={"before": "value"}, following={"after": "value"}),
-        frame.selectExpr("*", f"lag(value) {window} AS before", f"lead(value) {window} AS after"),
-    )
+    expected = frame.selectExpr("*", f"lag(value) {window} AS before", f"lead(value) {window} AS after")
+    assert_same_rows(found.drop("segment"), expected)
+
+
+def test_history_and_edition_changes_hold_across_many_segments(spark, awkward_dir, settings):
+    settings({"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for job in (volume_history, edition_changes):
+        assert_matches_plain_sql(job, job(spark, awkward_dir), awkward_dir)
 
 
 def test_components_follow_long_chains_and_large_stars(spark):

@@ -15,7 +15,6 @@ from tests.builders import CLEAN, sheet, write_table
 from tests.compare import assert_matches_plain_sql, assert_same_rows, query_terms, tuples
 from tidysheets.jobs import Job
 from tidysheets.model import DIESEL, MARKET, MEASURES, OIL, POSITION
-from tidysheets.operators.revisions import unrevised
 from tidysheets.plans.corrections import REVISED_SILVER_COLUMNS
 from tidysheets.plans.extract import stored_bronze
 from tidysheets.sources.inputs import read_bronze
@@ -40,7 +39,7 @@ CASES = {
         "oil_revisions",
         lambda lake: lake.scan_silver(OIL).select(*REVISED_SILVER_COLUMNS),
         revisions.stream_upsert_revisions,
-        lambda bronze, lake: lake.write_silver(OIL, unrevised(bronze)),
+        revisions.prepare_silver,
     ),
     "totals": Case(
         revisions.follow_state_totals, "oil_revisions", revisions.read_state_totals, revisions.stream_state_totals
@@ -53,7 +52,7 @@ CASES = {
         "oil_revisions",
         monitoring.read_alerts,
         monitoring.stream_restatement_alerts,
-        monitoring.store_baseline,
+        monitoring.prepare_baseline,
     ),
 }
 

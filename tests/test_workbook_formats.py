@@ -42,6 +42,11 @@ def test_xlsx_namespace_prefixes_do_not_matter():
     assert read_caches(small_xlsx({RECORDS: prefixed})) == [(["x", "y"], [["a", "2E3"]])]
 
 
+def test_xlsx_extensions_are_not_taken_for_cells():
+    extended = '<rs><r><x v="0"/><n v="1"><tpls><tpl/></tpls></n></r><extLst><ext><r/></ext></extLst></rs>'
+    assert read_caches(small_xlsx({RECORDS: extended})) == [(["x", "y"], [["a", "1"]])]
+
+
 def record(kind: int, body: bytes = b"") -> bytes:
     return struct.pack("<HH", kind, len(body)) + body
 
@@ -138,6 +143,7 @@ UNREADABLE = {
     "empty links": small_xlsx({LINKS: "<Relationships/>"}),
     "no records": small_xlsx({RECORDS: None}),
     "broken definition": small_xlsx({DEFINITION: "<d>"}),
+    "broken records": small_xlsx({RECORDS: "<rs><r><m/><m/></r>"}),
     "short record": small_xlsx({RECORDS: "<rs><r><m/></r></rs>"}),
     "long record": small_xlsx({RECORDS: "<rs><r><m/><m/><m/></r></rs>"}),
     "index too large": small_xlsx({RECORDS: '<rs><r><x v="1"/><m/></r></rs>'}),

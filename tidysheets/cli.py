@@ -9,15 +9,18 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.jobs import Job, all_jobs
-from tidysheets.plans.refresh import STAGES, run_pipeline
+from tidysheets.model import OIL
+from tidysheets.plans.refresh import STAGES, ImplausibleBronzeError, run_pipeline
 from tidysheets.plans.serving import register_gold
 from tidysheets.session import build_session
 from tidysheets.sources.folders import read_workbook_files
+from tidysheets.sources.inputs import read_bronze
 from tidysheets.sources.lake import Lake
+from tidysheets.sources.table import UnfinishedTableError
 from tidysheets.streaming.downloads import follow_workbooks
 from tidysheets.streaming.feeds import read_feed
-from tidysheets.streaming.monitoring import follow_daily_quality, follow_restatements
-from tidysheets.streaming.revisions import follow_into_silver, follow_state_totals
+from tidysheets.streaming.monitoring import follow_daily_quality, follow_restatements, prepare_baseline
+from tidysheets.streaming.revisions import follow_into_silver, follow_state_totals, prepare_silver
 from tidysheets.streaming.sheet_rows import follow_sheet_rows
 
 # Each streaming query, with the input table whose schema its feed has.
@@ -30,6 +33,9 @@ STREAMS = {
     "restatements": (follow_restatements, "oil_revisions"),
 }
 
+# The streams that start from the oil bronze table.
+PREPARATIONS = {"silver-revisions": prepare_silver, "restatements": prepare_baseline}
+
 # How to read a job's option, by its annotation. Any other option is text.
 OPTION_READERS = {
     bool: {"type": lambda text: {"true": True, "false": False}.get(text.lower()), "choices": (True, False)},
@@ -42,10 +48,15 @@ OPTION_READERS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+    """Run one command. A problem with its input ends it with a message and exit status 1."""
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    arguments.action(SparkSession.getActiveSession() or build_session(), arguments)
+    try:
+        arguments.action(SparkSession.getActiveSession() or build_session(), arguments)
+    except (FileNotFoundError, ImplausibleBronzeError, UnfinishedTableError) as problem:
+        parser.exit(1, f"{parser.prog}: {problem}\n")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -77,6 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
     follow = commands.add_parser("follow", parents=[lake], help="keep tables up to date from a feed of Parquet files")
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("feed", help="folder in which the files arrive")
+    follow.add_argument("--data", help=f"folder with bronze_oil, for the first start of {' or '.join(PREPARATIONS)}")
     follow.add_argument("--interval", help="keep running, with a batch every '5 minutes', say")
     follow.set_defaults(action=_follow)
 
@@ -121,6 +133,8 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     follow, table = STREAMS[arguments.stream]
     lake = Lake(spark, arguments.lake, arguments.format)
+    if arguments.data and arguments.stream in PREPARATIONS:
+        PREPARATIONS[arguments.stream](read_bronze(spark, arguments.data, OIL), lake)
     follow(read_feed(spark, arguments.feed, table), lake, arguments.interval).awaitTermination()
 
 

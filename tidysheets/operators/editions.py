@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tidysheets.operators.combining import aggregate
-from tidysheets.operators.ordering import with_neighbours
+from tidysheets.operators.ordering import with_neighbours, with_segments
 
 _EDITION = "struct(published_at, workbook_id, oil_rows)"
 
@@ -26,11 +26,12 @@ def first_editions(workbooks: DataFrame) -> DataFrame:
 
 def link_editions(workbooks: DataFrame) -> DataFrame:
     """Add `previous_id` and `next_id`, the source's workbooks just before and after, or null."""
-    return with_neighbours(
-        workbooks,
-        group=["source_id"],
-        time="published_at",
-        tie_break=["workbook_id"],
+    source, order = ["source_id"], ["published_at", "workbook_id"]
+    linked = with_neighbours(
+        with_segments(workbooks, source, order),
+        source,
+        order,
         previous={"previous_id": "workbook_id"},
         following={"next_id": "workbook_id"},
     )
+    return linked.drop("segment")

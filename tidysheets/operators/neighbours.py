@@ -50,8 +50,10 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = CELL_SIZE) ->
 def _split(visits: DataFrame, k: int, cell_size: int) -> DataFrame:
     """Every leader stays in its own cell, so probing more than `k` cells is sure to find `k` other points."""
     probes = max(RESIDENT_PROBES, k + 1)
-    drawn = top_per_group(visits.where("resident"), ["cell"], "xxhash64(cell, id), id", MAX_LEADERS)
-    leaders = drawn.where(f"position <= greatest({max(MIN_LEADERS, probes)}, 4 * residents / {cell_size:d})")
+    wanted = f"least(greatest({max(MIN_LEADERS, probes)}, 4 * residents DIV {cell_size:d}), {MAX_LEADERS})"
+    # A generous draw by hash comes first, so that only a few residents are sorted to pick the exact number.
+    drawn = visits.where(f"resident AND pmod(xxhash64(cell, id), residents) < 8 * {wanted}")
+    leaders = top_per_group(drawn, ["cell"], "xxhash64(id), id", MAX_LEADERS).where(f"position <= {wanted}")
     schema = "id long, vector array<double>, cell long, leader long, resident boolean"
     routed = _meet(visits, leaders, lambda *sides: _route(*sides, probes), schema)
     return routed.selectExpr("id", "vector", "xxhash64(cell, leader) AS cell", "resident")

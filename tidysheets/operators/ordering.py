@@ -1,4 +1,9 @@
-"""Previous and next rows within groups of any size."""
+"""Previous and next rows within groups of any size.
+
+A plain window would put a whole group into one task. Here a group is first cut into segments of about one task's
+size. Rows inside a segment find their neighbours there; the first and last row of each segment meet in a second
+window, which therefore holds at most two rows per segment of the group.
+"""
 
 from collections.abc import Sequence
 
@@ -7,36 +12,34 @@ from pyspark.sql import DataFrame
 from tidysheets.functions.text import listed
 
 
+def with_segments(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `segment`, which never falls along a group's order. The cuts follow the data, however it is bunched."""
+    return rows.repartitionByRange(*group, *order).selectExpr("*", "spark_partition_id() AS segment")
+
+
 def with_neighbours(
     rows: DataFrame,
     group: Sequence[str],
-    time: str,
-    tie_break: Sequence[str] = (),
+    order: Sequence[str],
     previous: dict[str, str] | None = None,
     following: dict[str, str] | None = None,
 ) -> DataFrame:
-    """`lag` and `lead` in order of `time`, without ever putting a whole group into one task.
+    """`lag` and `lead` for rows that have a `segment`, in an order that is free of ties.
 
-    `previous` and `following` map each new column to the expression that it takes from the row before or
-    after; it is null at the ends of a group. The order must be free of ties.
-
-    A group is cut into hours. Rows inside an hour find their neighbours there. The first and last row of
-    each hour meet in a second window, which therefore holds at most two rows per hour of the group.
+    `previous` and `following` map each new column to the expression that it takes from the row before or after; it
+    is null at the ends of a group.
     """
     wanted = [("lag", *item) for item in (previous or {}).items()]
     wanted += [("lead", *item) for item in (following or {}).items()]
-    order = listed([time, *tie_break])
-    within_hour = f"OVER (PARTITION BY {listed(group)}, _hour ORDER BY {order})"
-    across_hours = f"OVER (PARTITION BY {listed(group)}, if(_has_lag AND _has_lead, _hour, NULL) ORDER BY {order})"
-
-    hours = rows.selectExpr("*", f"timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01 00:00:00', {time}) AS _hour")
-    inner = hours.selectExpr(
+    within = f"OVER (PARTITION BY {listed(group)}, segment ORDER BY {listed(order)})"
+    across = f"OVER (PARTITION BY {listed(group)}, if(_has_lag AND _has_lead, segment, NULL) ORDER BY {listed(order)})"
+    inner = rows.selectExpr(
         "*",
-        f"lag(true, 1, false) {within_hour} AS _has_lag",
-        f"lead(true, 1, false) {within_hour} AS _has_lead",
-        *(f"{step}({value}) {within_hour} AS _{name}" for step, name, value in wanted),
+        f"lag(true, 1, false) {within} AS _has_lag",
+        f"lead(true, 1, false) {within} AS _has_lead",
+        *(f"{step}({value}) {within} AS _{name}" for step, name, value in wanted),
     )
     return inner.selectExpr(
         *rows.columns,
-        *(f"if(_has_{step}, _{name}, {step}({value}) {across_hours}) AS {name}" for step, name, value in wanted),
+        *(f"if(_has_{step}, _{name}, {step}({value}) {across}) AS {name}" for step, name, value in wanted),
     )

@@ -44,6 +44,8 @@ def merge_winners(
         table.replace(to_rows(cluster_by_year(winners)))
         return
     stored = table.read()
+    if missing := {*KEY, *VERSION_COLUMNS} - set(stored.columns):
+        raise ValueError(f"{table.path} cannot take revisions, as it lacks {', '.join(sorted(missing))}")
     newer = stage(newer_than_stored(winners, stored), f"{table.path}.incoming")
     if years := distinct_values(newer, "year"):
         merged = without_keys(stored.where(in_partitions("year", years)), newer).unionByName(to_rows(newer))

@@ -12,25 +12,25 @@ from tidysheets.jobs import job
 from tidysheets.model import KEY, MARKET, MONTHS, OIL
 from tidysheets.operators.combining import aggregate, cluster_by_year
 from tidysheets.operators.layers import IS_KEYED, to_silver
-from tidysheets.operators.ordering import with_neighbours
+from tidysheets.operators.ordering import with_neighbours, with_segments
 from tidysheets.operators.revisions import keyed_revisions, newest_per
 from tidysheets.operators.series import by_month, dated_rows
 from tidysheets.sources.inputs import read_bronze, read_input
 from tidysheets.sources.lake import BY_YEAR, Lake
 
-MONTH_STARTS = tuple(date(2025 + month // 12, month % 12 + 1, 1) for month in range(7, 13))
+MONTH_STARTS = (*(date(2025, month, 1) for month in range(8, 13)), date(2026, 1, 1))
 
 
 def volume_versions(revisions: DataFrame) -> DataFrame:
     """One row for each change of a key's month, valid from its revision's publication until the next change."""
     rows = keyed_revisions(revisions).selectExpr(*KEY, "published_at", "revision_id", f"{array_of(MONTHS)} AS months")
-    published = newest_per(rows, [*KEY, "published_at"], "revision_id")
-    compared = with_neighbours(published, KEY, "published_at", previous={"months_before": "months"})
+    published = with_segments(newest_per(rows, [*KEY, "published_at"], "revision_id"), KEY, ["published_at"])
+    compared = with_neighbours(published, KEY, ["published_at"], previous={"months_before": "months"})
     months = compared.selectExpr("*", "posexplode(months) AS (place, volume)")
     changes = months.where("NOT volume <=> months_before[place]").selectExpr(
-        *KEY, "place + 1 AS month", "published_at AS valid_from", "volume", "revision_id"
+        *KEY, "place + 1 AS month", "published_at AS valid_from", "volume", "revision_id", "segment"
     )
-    spans = with_neighbours(changes, [*KEY, "month"], "valid_from", following={"valid_to": "valid_from"})
+    spans = with_neighbours(changes, [*KEY, "month"], ["valid_from"], following={"valid_to": "valid_from"})
     return spans.selectExpr(*KEY, "month", "valid_from", "valid_to", "volume", "revision_id")
 
 

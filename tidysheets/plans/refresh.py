@@ -22,16 +22,18 @@ log = logging.getLogger(__name__)
 STAGES = ("bronze", *(f"{layer}/{dataset.name}" for layer in ("silver", "gold") for dataset in DATASETS))
 
 
-class UnbalancedBronzeError(RuntimeError):
-    """So many repaired rows do not add up that the repair itself must be wrong."""
+class ImplausibleBronzeError(RuntimeError):
+    """Bronze is not fit to replace what is published."""
 
 
-def check_balance(lake: Lake, max_share: float) -> None:
-    """Raise if more than `max_share` of a dataset's stored bronze rows have a total that misses their months."""
-    shares = aggregate(stored_bronze(lake), ["dataset"], f"avg(if({is_balanced()}, 0D, 1D)) AS share")
-    for dataset, share in shares.collect():
-        if share > max_share:
-            raise UnbalancedBronzeError(f"{share:.0%} of the rows of {dataset} do not add up; is the repair needed?")
+def check_bronze(lake: Lake, max_unbalanced: float) -> None:
+    """Raise if bronze is empty, or if more than that share of a dataset's rows do not add up to their totals."""
+    shares = aggregate(stored_bronze(lake), ["dataset"], f"avg(if({is_balanced()}, 0D, 1D)) AS share").collect()
+    if not shares:
+        raise ImplausibleBronzeError("The source gave no rows at all.")
+    for dataset, share in shares:
+        if share > max_unbalanced:
+            raise ImplausibleBronzeError(f"{share:.0%} of the rows of {dataset} do not add up. Are they rotated?")
 
 
 def run_pipeline(
@@ -52,7 +54,8 @@ def run_pipeline(
     twice.
 
     Repairing a source that is not rotated would damage it. So silver and gold are left alone if more than the
-    share `max_unbalanced` of bronze does not add up; such a source needs `repair` turned off.
+    share `max_unbalanced` of bronze does not add up, or if there are no rows; None turns that check off. A source
+    that is not rotated needs `repair` turned off.
     """
     if stop_after not in (None, *STAGES):
         raise ValueError(f"stop_after must be one of {', '.join(STAGES)}")
@@ -61,7 +64,7 @@ def run_pipeline(
 
     def silver(dataset: Dataset) -> None:
         if dataset == DATASETS[0] and max_unbalanced is not None:
-            check_balance(lake, max_unbalanced)
+            check_bronze(lake, max_unbalanced)
         load_silver(lake.scan_bronze(dataset), lake, dataset, run_id)
 
     work = [(partial(load_bronze, source, lake, run_id, repair), [lake.bronze(dataset) for dataset in DATASETS])]

@@ -13,12 +13,14 @@ from tidysheets.model import DATASETS, Dataset
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Results do not depend on these settings; they only save time, memory or disk.
-RECOMMENDED_SETTINGS = {
+# Results do not depend on any of these settings; they only save time, memory or disk.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     # Adaptive execution splits hot keys in joins and large years in writes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -37,9 +39,14 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. Leave `master` unset under spark-submit."""
-    builder = SparkSession.builder.appName("tidysheets").config(map=RECOMMENDED_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session, with each recommended setting that neither `settings` nor the cluster has chosen."""
+    builder = SparkSession.builder.appName("tidysheets").config(map=STARTUP_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if not chosen.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,5 +1,6 @@
 """The layered store: `<root>/<layer>/<table>`, on any file system that Spark can reach."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from tidysheets.session import new_folder
 from tidysheets.sources.files import qualified
 from tidysheets.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 BY_YEAR = ("year",)
 
 
@@ -25,6 +28,7 @@ class Lake:
         self.spark = spark
         self.root = qualified(spark, root or new_folder(spark, "lake"))
         self.fmt = fmt
+        log.info("Tables lie under %s", self.root)
 
     def table(self, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> Table:
         return Table(self.spark, f"{self.root}/{layer}/{name}", self.fmt, partition_by)

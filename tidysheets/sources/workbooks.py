@@ -10,6 +10,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterator
 from xml.etree.ElementTree import ParseError
+from xml.parsers.expat import ExpatError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +33,7 @@ _DAMAGE = (
     lzma.LZMAError,
     struct.error,
     ParseError,
+    ExpatError,
     EOFError,
     LookupError,
     OSError,

@@ -4,9 +4,12 @@ import io
 import posixpath
 import re
 import zipfile
+from collections.abc import Sequence
 from xml.etree.ElementTree import Element, fromstring
+from xml.parsers import expat
 
-Cache = tuple[list[str], list[list[str | None]]]
+Cells = list[str | None]
+Cache = tuple[list[str], list[Cells]]
 
 CACHE_FOLDER = "xl/pivotCache"
 DEFINITION = re.compile(rf"{CACHE_FOLDER}/pivotCacheDefinition([0-9]+)\.xml")
@@ -21,18 +24,41 @@ def read_xlsx_caches(content: bytes) -> list[Cache]:
 
 
 def _read_cache(parts: dict[str, bytes], definition: str) -> Cache:
-    fields = _find(_parse(parts, definition), "cacheField")
-    shared = [[_value(item) for items in _find(field, "sharedItems") for item in items] for field in fields]
-    records = []
-    for record in _find(_parse(parts, _records_part(parts, definition)), "r"):
-        if len(record) != len(fields):
-            raise ValueError(f"a record has {len(record)} cells for {len(fields)} fields")
-        records.append([_value(cell, items) for cell, items in zip(record, shared)])
+    fields = _find(fromstring(_part(parts, definition)), "cacheField")
+    shared = [
+        [_value(item.tag.rpartition("}")[2], item.attrib) for items in _find(field, "sharedItems") for item in items]
+        for field in fields
+    ]
+    records = _read_records(_part(parts, _records_part(parts, definition)), shared)
+    if any(len(record) != len(fields) for record in records):
+        raise ValueError(f"a record of {definition} does not have one cell per field")
     return [field.attrib["name"] for field in fields], records
 
 
+def _read_records(xml: bytes, shared: list[Cells]) -> list[Cells]:
+    """Records are nearly all of a workbook, so they are taken from the parser's events without building a tree."""
+    records, open_tags, record = [], [], None
+
+    def start(tag: str, attributes: dict[str, str]) -> None:
+        nonlocal record
+        depth, kind = len(open_tags), tag if len(tag) == 1 else tag.rpartition(":")[2]
+        open_tags.append(tag)
+        if depth == 2 and record is not None:
+            record.append(attributes["v"] if kind == "n" else _value(kind, attributes, shared[len(record)]))
+        elif depth == 1:
+            record = [] if kind == "r" else None
+            if record is not None:
+                records.append(record)
+
+    parser = expat.ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler = start, open_tags.remove
+    parser.Parse(xml, True)
+    return records
+
+
 def _records_part(parts: dict[str, bytes], definition: str) -> str:
-    links = _find(_parse(parts, f"{CACHE_FOLDER}/_rels/{posixpath.basename(definition)}.rels"), "Relationship")
+    links_part = _part(parts, f"{CACHE_FOLDER}/_rels/{posixpath.basename(definition)}.rels")
+    links = _find(fromstring(links_part), "Relationship")
     if not links:
         raise ValueError(f"{definition} links to no records")
     link = max(links, key=lambda candidate: candidate.get("Type", "").endswith("pivotCacheRecords"))
@@ -41,24 +67,21 @@ def _records_part(parts: dict[str, bytes], definition: str) -> str:
     return resolved if resolved in parts else target
 
 
-def _value(cell: Element, shared: list[str | None] | None = None) -> str | None:
-    kind = cell.tag.rpartition("}")[2]
-    if kind == "n" or kind == "s":
-        return cell.attrib["v"]
-    if kind == "m":
-        return None
-    if kind == "x" and shared is not None:
-        index = int(cell.attrib["v"])
+def _value(kind: str, attributes: dict[str, str], shared: Sequence[str | None] = ()) -> str | None:
+    if kind == "x":
+        index = int(attributes["v"])
         if not 0 <= index < len(shared):
             raise ValueError(f"shared item {index} does not exist")
         return shared[index]
-    raise ValueError(f"unknown kind of cell: {kind}")
+    if kind not in ("n", "s", "m"):
+        raise ValueError(f"unknown kind of cell: {kind}")
+    return None if kind == "m" else attributes["v"]
 
 
-def _parse(parts: dict[str, bytes], name: str) -> Element:
+def _part(parts: dict[str, bytes], name: str) -> bytes:
     if name not in parts:
         raise ValueError(f"{name} is missing")
-    return fromstring(parts[name])
+    return parts[name]
 
 
 def _find(parent: Element, local_name: str) -> list[Element]:

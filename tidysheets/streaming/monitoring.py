@@ -106,9 +106,10 @@ def _alerts_table(lake: Lake) -> Table:
     return lake.table("reports", "restatement_alerts")
 
 
-def store_baseline(bronze: DataFrame, lake: Lake) -> None:
-    """Store the values that bronze holds per key, once, so that no batch has to add them up again."""
-    _baseline_table(lake).replace(cluster_by_year(yearly_values(to_silver(bronze), SERIES)))
+def prepare_baseline(bronze: DataFrame, lake: Lake) -> None:
+    """Store the values that bronze holds per key, unless an earlier start has, so that no batch adds them up again."""
+    if not _baseline_table(lake).exists():
+        _baseline_table(lake).replace(cluster_by_year(yearly_values(to_silver(bronze), SERIES)))
 
 
 def restatements(revisions: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def restatements(revisions: DataFrame, baseline: DataFrame) -> DataFrame:
 
 
 def follow_restatements(revisions: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Add the alerts of each arriving revision to a stored table, once. Needs `store_baseline` first."""
+    """Add the alerts of each arriving revision to a stored table, once. Needs `prepare_baseline` first."""
     baseline = _baseline_table(lake).read()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -148,7 +149,6 @@ def stream_restatement_alerts(
     and months that bronze lacks do not.
     """
     lake = Lake(spark, out)
-    if not _baseline_table(lake).exists():
-        store_baseline(read_bronze(spark, data_dir, OIL), lake)
+    prepare_baseline(read_bronze(spark, data_dir, OIL), lake)
     replay(data_dir, "oil_revisions", lake, lambda feed: follow_restatements(feed, lake), deliveries)
     return read_alerts(lake)

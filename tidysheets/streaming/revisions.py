@@ -17,6 +17,13 @@ from tidysheets.sources.table import Table
 from tidysheets.streaming.feeds import replay, start_query, write_unseen
 
 
+def prepare_silver(bronze: DataFrame, lake: Lake) -> None:
+    """Store oil silver from bronze, with room for revisions, unless an earlier start has done so."""
+    lake.silver(OIL).recover()
+    if not lake.silver(OIL).exists():
+        lake.write_silver(OIL, unrevised(bronze))
+
+
 def follow_into_silver(revisions: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Merge each batch into the stored oil silver table, and list revisions without a key under `rejected/`."""
     rejected = lake.table("rejected", REJECTED_REVISIONS)
@@ -40,8 +47,7 @@ def stream_upsert_revisions(
     Each revised key ends with one row, from its newest revision. `revision_id` is null for the other rows.
     """
     lake = Lake(spark, out)
-    if not lake.silver(OIL).exists():
-        lake.write_silver(OIL, unrevised(read_bronze(spark, data_dir, OIL)))
+    prepare_silver(read_bronze(spark, data_dir, OIL), lake)
     replay(data_dir, "oil_revisions", lake, lambda feed: follow_into_silver(feed, lake), deliveries)
     return lake.scan_silver(OIL).selectExpr(*REVISED_SILVER_COLUMNS)
 
