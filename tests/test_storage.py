@@ -63,6 +63,15 @@ def test_a_failed_load_is_not_taken_for_a_table(spark, lake):
         table.read()
 
 
+def test_a_failed_replacement_leaves_the_partition_as_it_was(spark, lake):
+    table = lake.silver(OIL)
+    table.replace(values(spark, (1, 2020)))
+    broken = spark.range(2).selectExpr("if(id = 1, raise_error('broken'), 5) AS value", "2020 AS year")
+    with pytest.raises(Exception, match="broken"):
+        table.replace_partition(broken, 2020)
+    assert tuples(table.read()) == [(1, 2020)]
+
+
 def test_one_partition_can_be_replaced_even_by_nothing(spark, lake):
     table = lake.silver(OIL)
     table.replace(values(spark, (1, 2020), (2, 2021)))

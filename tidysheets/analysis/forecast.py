@@ -79,8 +79,8 @@ def _forecast_year(series: DataFrame, year: int) -> DataFrame:
 def _calibrated_range(backtest: DataFrame) -> tuple[float, float]:
     """The 10% and 90% points of the scaled errors. Rounding and clamping bound the values to be counted."""
     error = "round(greatest(least((ln(month.actual) - month.centre) / scale, 10D), -10D), 2)"
-    judged = backtest.where("month.actual > 0")
-    count, points = judged.selectExpr("count(*)", f"percentile({error}, array(0.1D, 0.9D))").first()
+    observed = backtest.where("month.actual > 0")
+    count, points = observed.selectExpr("count(*)", f"percentile({error}, array(0.1D, 0.9D))").first()
     return (min(points[0], 0.0), max(points[1], 0.0)) if count >= MIN_BACKTEST_ERRORS else NORMAL_RANGE
 
 

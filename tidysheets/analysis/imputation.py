@@ -1,5 +1,7 @@
 """Estimating the months that were not reported."""
 
+from datetime import date
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -7,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from tidysheets.functions.measures import add_up, is_balanced
-from tidysheets.functions.periods import month_at
+from tidysheets.functions.periods import month_at, month_index
 from tidysheets.functions.text import all_present, array_of, count_true
 from tidysheets.jobs import job
-from tidysheets.model import KEY, MONTH_MEASURES, MONTHS, OIL, SERIES
+from tidysheets.model import KEY, MARKET, MONTH_MEASURES, MONTHS, OIL, SERIES
 from tidysheets.operators.combining import aggregate, join_lookup
 from tidysheets.operators.layers import IS_KEYED, to_silver, with_key
 from tidysheets.operators.series import by_month, consecutive_values, histories, yearly_values
-from tidysheets.sources.inputs import read_bronze
+from tidysheets.sources.inputs import read_both_bronze, read_bronze
 
 ALL_MONTHS = (1 << len(MONTHS)) - 1
 MAX_NEWTON_STEPS = 500
@@ -68,6 +70,53 @@ def allocate_withheld_months(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def provisional_market_totals(
+    spark: SparkSession, data_dir: str, *, reporting_month: date = date(2025, 6, 1), max_lag: int = 6
+) -> DataFrame:
+    """Each market's volume in the last `max_lag` months, with an estimate for the sources that have yet to report.
+
+    Recent totals always look low, because some sources lag. A source is awaited after its last month, if that lies
+    at most `max_lag` months back, in the series that it still reported then. Each is expected to sell what it did a
+    year before, times the `growth` of the market's series that are above 0 in both years, or 1 if there are none.
+    """
+    by, source = ["dataset", *SERIES], ["dataset", "source_id"]
+    now = month_index(str(reporting_month.year), str(reporting_month.month))
+    since = f"({now} - {max_lag:d})"
+    rows = to_silver(read_both_bronze(spark, data_dir))
+    recent = rows.where(f"year BETWEEN {since} DIV 12 - 1 AND {reporting_month.year}")
+    series = histories(yearly_values(recent, by), by).selectExpr(
+        *by, "map_from_entries(history) AS volumes", f"array_max(filter(history.t, t -> t <= {now})) AS latest"
+    )
+    sources = aggregate(series, source, "max(latest) AS source_latest")
+    months = (
+        join_lookup(series, sources, source)
+        .selectExpr("*", f"explode(sequence({since} + 1, {now})) AS t")
+        .selectExpr("*", "try_element_at(volumes, t) AS volume", "try_element_at(volumes, t - 12) AS before")
+    )
+    compared = "volume > 0 AND before > 0"
+    awaited = f"latest = source_latest AND latest >= {since} AND t > latest AND before > 0"
+    markets = aggregate(
+        months,
+        ["dataset", *MARKET, "t"],
+        "count(volume) AS reporting",
+        f"count_if({awaited}) AS awaited",
+        "coalesce(sum(volume), 0D) AS reported_volume",
+        f"coalesce(sum(if({compared}, volume, NULL)) / sum(if({compared}, before, NULL)), 1D) AS growth",
+        f"sum(if({awaited}, before, 0D)) AS awaited_before",
+    )
+    return markets.where("reporting + awaited > 0").selectExpr(
+        "dataset",
+        *MARKET,
+        f"{month_at('t')} AS year_month",
+        "reporting",
+        "awaited",
+        "reported_volume",
+        "growth",
+        "reported_volume + growth * awaited_before AS provisional_volume",
+    )
+
+
 def fit_month_factors(patterns: np.ndarray, pattern_totals: np.ndarray, month_totals: np.ndarray) -> np.ndarray:
     """The month factors under which fits add up like the values, by pattern and by month.
 

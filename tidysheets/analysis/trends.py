@@ -22,7 +22,7 @@ def _positive_oil_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def series_level_shifts(spark: SparkSession, data_dir: str, *, min_run: int = 12) -> DataFrame:
-    """The month at which each oil series most clearly moves to a new level, as after a lost contract.
+    """The month at which each oil series most clearly moves to a new level, as after a lost customer.
 
     The series is split into two runs of at least `min_run` values so that its logarithms lie closest to their
     run's mean; of equally good splits the earliest wins. Levels are geometric means. Running sums give the

@@ -7,13 +7,14 @@ work grows in step with the number of points.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tidysheets.operators.combining import aggregate, join_lookup, top_per_group
-from tidysheets.session import materialize
+from tidysheets.operators.combining import aggregate, join_lookup, top_per_group, union_all
+from tidysheets.session import materialize, stage
 
 CELL_SIZE = 1024
 MIN_LEADERS, MAX_LEADERS = 16, 1000
@@ -28,22 +29,19 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = CELL_SIZE) ->
 
     Gives `id`, `peer`, their exact Euclidean `distance`, and `position` from 1 by ascending distance.
     """
-    visits = points.selectExpr("id", "vector", "0L AS cell", "true AS resident")
-    finished = None
-    while True:
-        sizes = aggregate(
-            visits, ["cell"], "count_if(resident) AS residents", f"ceil(count(*) / {VISITS_PER_TASK}) AS slices"
-        )
-        sized = join_lookup(visits, sizes, ["cell"])
-        small = sized.where(f"residents <= {cell_size:d}")
-        finished = small if finished is None else finished.unionByName(small)
-        if sizes.where(f"residents > {cell_size:d}").isEmpty():
-            break
-        visits = materialize(_split(sized.where(f"residents > {cell_size:d}"), k, cell_size))
-
-    found = _meet(
-        finished, finished.where("resident"), lambda *sides: _search(*sides, k), "id long, peer long, distance double"
+    largest = points.count()
+    visits = points.selectExpr(
+        "id", "vector", "0L AS cell", "true AS resident", f"{largest}L AS residents", f"{largest}L AS visits"
     )
+    settled = []
+    while largest > cell_size:
+        settled.append(visits.where(f"residents <= {cell_size:d}"))
+        moved = materialize(_split(visits.where(f"residents > {cell_size:d}"), k, cell_size))
+        sizes = stage(aggregate(moved, ["cell"], "count_if(resident) AS residents", "count(*) AS visits"))
+        visits, (largest,) = join_lookup(moved, sizes, ["cell"]), sizes.selectExpr("max(residents)").first()
+
+    cells = union_all([*settled, visits])
+    found = _meet(cells, cells.where("resident"), partial(_search, k=k), "id long, peer long, distance double")
     return top_per_group(found, ["id"], "distance, peer", k)
 
 
@@ -55,7 +53,7 @@ def _split(visits: DataFrame, k: int, cell_size: int) -> DataFrame:
     drawn = visits.where(f"resident AND pmod(xxhash64(cell, id), residents) < 8 * {wanted}")
     leaders = top_per_group(drawn, ["cell"], "xxhash64(id), id", MAX_LEADERS).where(f"position <= {wanted}")
     schema = "id long, vector array<double>, cell long, leader long, resident boolean"
-    routed = _meet(visits, leaders, lambda *sides: _route(*sides, probes), schema)
+    routed = _meet(visits, leaders, partial(_route, probes=probes), schema)
     return routed.selectExpr("id", "vector", "xxhash64(cell, leader) AS cell", "resident")
 
 
@@ -63,9 +61,10 @@ def _meet(
     visits: DataFrame, hosts: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Bring each cell's few hosts together with its visits, in slices, as a cell may have any number of visits."""
-    sliced = visits.selectExpr("cell", "pmod(xxhash64(id), slices) AS slice", "id", "vector", "resident")
+    slices = f"ceil(visits / {VISITS_PER_TASK})"
+    sliced = visits.selectExpr("cell", f"pmod(xxhash64(id), {slices}) AS slice", "id", "vector", "resident")
     repeated = hosts.selectExpr(
-        "cell AS host_cell", "explode(sequence(0L, slices - 1)) AS host_slice", "id AS host", "vector AS host_vector"
+        "cell AS host_cell", f"explode(sequence(0L, {slices} - 1)) AS host_slice", "id AS host", "vector AS host_vector"
     )
     return (
         sliced.groupBy("cell", "slice")

@@ -10,6 +10,7 @@ from tidysheets.model import MEASURES, MONTH_MEASURES, NUMBER_COLUMNS, POSITION
 from tidysheets.operators.combining import aggregate, join_lookup, top_per_group
 from tidysheets.operators.phases import detect_phases, with_balancing_shifts
 from tidysheets.operators.repair import (
+    IS_DIESEL,
     count_oil_rows,
     numbered_rows,
     read_cells,
@@ -49,6 +50,28 @@ def reconcile_totals(spark: SparkSession, data_dir: str, *, tolerance: float = T
     )
 
 
+@job
+def sheet_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How completely each sheet has arrived: its rows, the `copies` beyond them, and the positions still `missing`.
+
+    The diesel repair goes by the number of oil rows, so a hole in the oil sheet damages every diesel row of the
+    workbook, unless a multiple of thirteen rows is missing. Such a diesel sheet is marked `at_risk`.
+    """
+    rows = select_sheets(read_input(spark, data_dir, "sheet_rows"), keep=["received_at"])
+    positions = aggregate(rows, POSITION, "count(*) AS deliveries", "min(received_at) AS received_at")
+    sheets = aggregate(
+        positions,
+        ["workbook_id", "dataset"],
+        "count(*) AS row_count",
+        "sum(deliveries - 1) AS copies",
+        "max(row_idx) - count(*) + 1 AS missing",
+        "min(received_at) AS first_received",
+        "max(received_at) AS last_received",
+    )
+    missing_oil_rows = f"sum(if({IS_DIESEL}, 0, missing)) OVER (PARTITION BY workbook_id)"
+    return sheets.selectExpr("*", f"{IS_DIESEL} AND {missing_oil_rows} % {WIDTH} != 0 AS at_risk")
+
+
 @job
 def detect_sheet_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each sheet is really rotated, and whether the standard repair would fix or damage it.

@@ -17,7 +17,7 @@ def register_table(table: Table, name: str) -> None:
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
 
     self_describing = table.fmt in TRANSACTIONAL_FORMATS
-    columns = "" if self_describing else f"({table.schema().toNullable().toDDL()})"
+    columns = "" if self_describing else f"({table.schema().toDDL()})"
     partitioning = f"PARTITIONED BY ({listed(table.partition_by)})" if table.partition_by else ""
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) {columns} USING {table.fmt} {partitioning} LOCATION {quote(table.path)}",

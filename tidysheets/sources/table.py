@@ -3,7 +3,8 @@
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidysheets.sources.files import read_text, write_text
@@ -63,11 +64,15 @@ class Table:
     def replace_partition(self, rows: DataFrame, value: int) -> None:
         """Replace one partition with `rows`, even if there are none. `rows` must not read this table."""
         (column,) = self.partition_by
-        rows = rows.where(f"{column} = {value:d}").to(self.schema())
+        condition, written = f"{column} = {value:d}", Observation()
+        rows = rows.where(condition).to(self.schema())
         if self.fmt in TRANSACTIONAL_FORMATS:
-            self._writer(rows, "static").option("replaceWhere", f"{column} = {value:d}").save(self.path)
-        else:
-            rows.drop(column).write.format(self.fmt).mode("overwrite").save(f"{self.path}/{column}={value:d}")
+            self._writer(rows, "static").option("replaceWhere", condition).save(self.path)
+            return
+        self.overwrite_partitions(rows.observe(written, F.expr("count(*) AS row_count")))
+        if not written.get.get("row_count"):
+            nothing = rows.limit(0).drop(column)
+            nothing.write.format(self.fmt).mode("overwrite").save(f"{self.path}/{column}={value:d}")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and keep the others. `rows` must not read them.
@@ -115,7 +120,9 @@ class Table:
             return {}
 
     def _write_receipt(self, schema: StructType, run_id: str | None) -> None:
-        write_text(self.spark, self._receipt_path, json.dumps({"run_id": run_id, "schema": schema.jsonValue()}))
+        write_text(
+            self.spark, self._receipt_path, json.dumps({"run_id": run_id, "schema": schema.toNullable().jsonValue()})
+        )
 
     def _withdraw_receipt(self) -> None:
         if self.exists():
