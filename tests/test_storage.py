@@ -14,6 +14,7 @@ from tidysheets.session import new_folder, shared_folder
 from tidysheets.sources.catalog import register_table
 from tidysheets.sources.lake import Lake, both_datasets
 from tidysheets.sources.table import Table, UnfinishedTableError
+from tidysheets.streaming.feeds import write_batch
 
 
 def bronze(spark, *years):
@@ -98,6 +99,14 @@ def test_a_rewrite_that_breaks_off_can_be_completed(spark, lake, monkeypatch, pa
     assert_same_rows(table.read(), [(11, 2020), (12, 2021)])
 
 
+def test_partitions_with_other_columns_are_not_mixed_into_a_table(spark, lake):
+    table = lake.gold(OIL)
+    table.replace(values(spark, (1, 2020)))
+    with pytest.raises(ValueError, match="other columns"):
+        write_batch(table, values(spark, (2, 2020)), batch_id=0)
+    assert tuples(table.read()) == [(1, 2020)]
+
+
 def test_a_full_load_cancels_a_rewrite_that_broke_off(spark, lake, monkeypatch):
     table = lake.silver(OIL)
     with monkeypatch.context() as broken:

@@ -26,8 +26,8 @@ def report_unreadable(unreadable: DataFrame, lake: Lake) -> None:
     """Store the id, file name and error of every unreadable workbook in `rejected/unreadable_workbooks`."""
     table, seen = lake.table("rejected", UNREADABLE), Observation()
     table.replace(unreadable.observe(seen, F.expr("count(*) AS workbooks")))
-    if seen.get["workbooks"]:
-        log.warning("%d workbooks could not be read; they are listed in %s", seen.get["workbooks"], table.path)
+    if count := seen.get.get("workbooks"):
+        log.warning("%d workbooks could not be read; they are listed in %s", count, table.path)
 
 
 def load_bronze_from_workbooks(

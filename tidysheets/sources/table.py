@@ -70,7 +70,7 @@ class Table:
             self._writer(rows, "static").option("replaceWhere", condition).save(self.path)
             return
         self.overwrite_partitions(rows.observe(written, F.expr("count(*) AS row_count")))
-        if not written.get.get("row_count"):
+        if not written.get.get("row_count") and rows.isEmpty():
             nothing = rows.limit(0).drop(column)
             nothing.write.format(self.fmt).mode("overwrite").save(f"{self.path}/{column}={value:d}")
 
@@ -79,6 +79,8 @@ class Table:
 
         A table without partition columns is one partition.
         """
+        if self.exists() and self.schema().names != rows.columns:
+            raise ValueError(f"{self.path} holds a table with other columns: {', '.join(self.schema().names)}")
         self._writer(rows, "dynamic").save(self.path)
         if not self.exists():
             self._write_receipt(rows.schema, None)
@@ -120,9 +122,8 @@ class Table:
             return {}
 
     def _write_receipt(self, schema: StructType, run_id: str | None) -> None:
-        write_text(
-            self.spark, self._receipt_path, json.dumps({"run_id": run_id, "schema": schema.toNullable().jsonValue()})
-        )
+        receipt = {"run_id": run_id, "schema": schema.toNullable().jsonValue()}
+        write_text(self.spark, self._receipt_path, json.dumps(receipt))
 
     def _withdraw_receipt(self) -> None:
         if self.exists():

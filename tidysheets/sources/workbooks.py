@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tidysheets.sources import xls
+from tidysheets.sources.compound import SIGNATURE
+from tidysheets.sources.xls import read_xls_caches
 from tidysheets.sources.xlsx import Cache, read_xlsx_caches
 
 Decoder = Callable[[bytes], list[Cache]]
@@ -45,7 +46,7 @@ _DAMAGE = (
 
 def read_caches(content: bytes) -> list[Cache]:
     """The pivot caches of an `.xls` or `.xlsx` workbook, going by its content and not by its name."""
-    return xls.read_xls_caches(content) if content.startswith(xls.SIGNATURE) else read_xlsx_caches(content)
+    return read_xls_caches(content) if content.startswith(SIGNATURE) else read_xlsx_caches(content)
 
 
 def decode_workbooks(workbooks: DataFrame, with_records: bool = True, decoder: Decoder = read_caches) -> DataFrame:

@@ -1,22 +1,16 @@
-"""The pivot caches of one binary `.xls` workbook, following the published formats [MS-CFB] and [MS-XLS].
-
-The file is a small file system of sectors. Each cache is one stream in its `_SX_DB_CUR` folder, and no
-worksheet needs to be read.
-"""
+"""The pivot caches of one binary `.xls` workbook ([MS-XLS]). Each is a stream of its own, so no worksheet is read."""
 
 import struct
 from collections.abc import Iterator
 
+from tidysheets.sources.compound import folder_streams
 from tidysheets.sources.xlsx import Cache
 
-SIGNATURE = bytes.fromhex("d0cf11e0a1b11ae1")
 CACHE_FOLDER = "_SX_DB_CUR"
-LAST_SECTOR_ID = 0xFFFFFFFA
-MINI_SECTOR_SIZE = 64
 
 # Record types of a cache stream.
 END, CONTINUATION, CACHE, FIELD, INDEXES = 0x0A, 0x3C, 0xC6, 0xC7, 0xC8
-NUMBER, BOOLEAN, ERROR, INTEGER, TEXT, DATE, MISSING = range(0xC9, 0xD0)
+NUMBER, BOOLEAN, ERROR, INTEGER, TEXT, DATE, MISSING = 0xC9, 0xCA, 0xCB, 0xCC, 0xCD, 0xCE, 0xCF
 
 # Flags of a field: its values are shared items; it is grouped into ranges; its indexes take two bytes.
 SHARED, RANGE_GROUPED, WIDE_INDEXES = 0x0001, 0x0010, 0x0200
@@ -27,59 +21,10 @@ ERRORS = {0x00: "#NULL!", 0x07: "#DIV/0!", 0x0F: "#VALUE!", 0x17: "#REF!", 0x1D:
 
 def read_xls_caches(content: bytes) -> list[Cache]:
     """The headers and records of every cache, in the order of their streams. Raises if one is damaged."""
-    streams = _folder_streams(content, CACHE_FOLDER)
+    streams = folder_streams(content, CACHE_FOLDER)
     return [_read_cache(streams[name]) for name in sorted(streams, key=lambda name: int(name, 16))]
 
 
-def _folder_streams(content: bytes, folder: str) -> dict[str, bytes]:
-    size = 1 << struct.unpack_from("<H", content, 30)[0]
-    first_directory, mini_limit, first_mini_table, next_index, index_count = struct.unpack_from(
-        "<I4xII4xII", content, 48
-    )
-    sectors = content[size:]
-
-    table_sectors = _ids(content[76:512])
-    for _ in range(min(index_count, len(sectors) // size)):
-        *more, next_index = _ids(sectors[next_index * size : (next_index + 1) * size])
-        table_sectors += more
-    table = _ids(b"".join(sectors[i * size : (i + 1) * size] for i in table_sectors if i <= LAST_SECTOR_ID))
-
-    entries = list(struct.iter_unpack("<64sH2x3I36xII4x", _chain(sectors, size, table, first_directory)))
-    names = [name[: max(length - 2, 0)].decode("utf-16-le") for name, length, *_ in entries]
-
-    def children(parent: int) -> Iterator[int]:
-        waiting, seen = [entries[parent][4]], set()
-        while waiting:
-            if (entry := waiting.pop()) <= LAST_SECTOR_ID and entry not in seen:
-                seen.add(entry)
-                waiting += entries[entry][2:4]
-                yield entry
-
-    mini_sectors = _chain(sectors, size, table, entries[0][5])
-    mini_table = _ids(_chain(sectors, size, table, first_mini_table))
-
-    def stream(entry: int) -> bytes:
-        first, length = entries[entry][5:]
-        area = (mini_sectors, MINI_SECTOR_SIZE, mini_table) if length < mini_limit else (sectors, size, table)
-        return _chain(*area, first)[:length]
-
-    return {names[entry]: stream(entry) for top in children(0) if names[top] == folder for entry in children(top)}
-
-
-def _ids(data: bytes) -> list[int]:
-    return [sector for (sector,) in struct.iter_unpack("<I", data)]
-
-
-def _chain(area: bytes, size: int, table: list[int], sector: int) -> bytes:
-    pieces = []
-    while sector <= LAST_SECTOR_ID:
-        if len(pieces) > len(table) or sector * size >= len(area):
-            raise ValueError("a chain of sectors loops or leaves the file")
-        pieces.append(area[sector * size : (sector + 1) * size])
-        sector = table[sector]
-    return b"".join(pieces)
-
-
 def _read_cache(stream: bytes) -> Cache:
     """A record lists the indexes of its shared fields first; the values of the other fields follow."""
     records = _records(stream)
@@ -95,6 +40,7 @@ def _read_cache(stream: bytes) -> Cache:
     for position in range(all_fields):
         body = take(FIELD)
         flags, group_items, own_items = struct.unpack_from("<H6xH2xH", body)
+        # A grouped field lists its groups first, and then the three limits of its ranges.
         skipped = group_items + (3 if flags & RANGE_GROUPED else 0)
         items = [_value(*next(records)) for _ in range(skipped + own_items)][skipped:]
         if position < source_fields:
