@@ -131,5 +131,5 @@ def xlsx(*caches: Sequence[Sequence[str | None]]) -> bytes:
 def workbook(workbook_id: int, content: bytes | None, **columns) -> dict:
     times = {"published_at": NOON, "received_at": NOON}
     return {
-        "workbook_id": workbook_id, "source_id": 1, "file_name": f"vendas {workbook_id}.xlsx", "content": content
+        "workbook_id": workbook_id, "source_id": 1, "file_name": f"boletim {workbook_id}.xlsx", "content": content
     } | times | columns

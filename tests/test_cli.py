@@ -1,5 +1,6 @@
 import inspect
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,13 +8,13 @@ from tests.builders import bronze_row, records, revision, write_inputs, write_ta
 from tests.compare import assert_same_rows, tuples
 from tidysheets.cli import main
 from tidysheets.jobs import all_jobs
-from tidysheets.model import OIL
+from tidysheets.model import DIESEL, HEADERS, OIL
 
 
 def test_a_folder_of_workbooks_can_be_refreshed_and_queried(spark, tmp_path):
     downloads, lake, answer = tmp_path / "downloads", str(tmp_path / "lake"), str(tmp_path / "answer")
     downloads.mkdir()
-    (downloads / "vendas.xlsx").write_bytes(xlsx(records(15), records(2, first_ordinal=15, year=2021)))
+    (downloads / "boletim.xlsx").write_bytes(xlsx(records(15), records(2, first_ordinal=15, year=2021)))
     (downloads / "vazio.xls").write_bytes(b"")
 
     main(["refresh", str(downloads), "--lake", lake])
@@ -34,13 +35,22 @@ def test_a_folder_of_workbooks_can_be_refreshed_and_queried(spark, tmp_path):
 
 def test_a_folder_without_a_readable_workbook_does_not_reach_silver(lake, tmp_path, capsys):
     (tmp_path / "downloads").mkdir()
-    (tmp_path / "downloads" / "vendas.xlsx").write_bytes(b"<html>Not found</html>")
+    # A made-up error page, saved in place of a workbook.
+    (tmp_path / "downloads" / "boletim.xlsx").write_bytes(b"<html>Not found</html>")
     with pytest.raises(SystemExit, match="1"):
         main(["refresh", str(tmp_path / "downloads"), "--lake", lake.root])
     assert "no rows" in capsys.readouterr().err
     assert not lake.silver(OIL).exists()
 
 
+def test_silver_and_gold_can_be_loaded_from_the_bronze_file_of_another_tool(lake, tmp_path):
+    cells = ["GÁS (m3)", 2020, "SUL", "ARUVÉ", "1.5", "n/d", *range(10), 46.50049]
+    pq.write_table(pa.table({header: [cell] for header, cell in zip(HEADERS, cells)}), tmp_path / "diesel.parquet")
+    main(["load", DIESEL.name, str(tmp_path / "diesel.parquet"), "--lake", lake.root])
+    assert tuples(lake.scan_silver(DIESEL)) == [(1.5, None, *range(10), 46.5, "GÁS", "m3", 2020, "ARUVÉ", "SUL")]
+    assert lake.scan_gold(DIESEL).count() == 12
+
+
 def test_a_job_takes_its_options_from_the_command_line(spark, tmp_path):
     data_dir, answer = write_inputs(tmp_path, bronze_oil=[bronze_row()]), str(tmp_path / "answer")
     main(["run", "source_freshness", data_dir, "--reporting-month", "2021-03-01", "--save", answer])

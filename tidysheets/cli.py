@@ -9,12 +9,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.jobs import Job, all_jobs
-from tidysheets.model import OIL
+from tidysheets.model import DATASETS, OIL
+from tidysheets.plans.loads import load_gold, load_silver
 from tidysheets.plans.refresh import STAGES, ImplausibleBronzeError, run_pipeline
 from tidysheets.plans.serving import register_gold
 from tidysheets.session import build_session
 from tidysheets.sources.folders import read_workbook_files
-from tidysheets.sources.inputs import read_bronze
+from tidysheets.sources.inputs import read_bronze, read_bronze_files
 from tidysheets.sources.lake import Lake
 from tidysheets.sources.table import UnfinishedTableError
 from tidysheets.streaming.downloads import follow_workbooks
@@ -23,6 +24,8 @@ from tidysheets.streaming.monitoring import follow_daily_quality, follow_restate
 from tidysheets.streaming.revisions import follow_into_silver, follow_state_totals, prepare_silver
 from tidysheets.streaming.sheet_rows import follow_sheet_rows
 
+DATASETS_BY_NAME = {dataset.name: dataset for dataset in DATASETS}
+
 # Each streaming query, with the input table whose schema its feed has.
 STREAMS = {
     "workbooks": (follow_workbooks, "workbooks"),
@@ -81,6 +84,11 @@ def build_parser() -> argparse.ArgumentParser:
     refresh.add_argument("--max-unbalanced", type=float, default=0.5, help="share of rows that may fail to add up")
     refresh.set_defaults(action=_refresh)
 
+    load = commands.add_parser("load", parents=[lake], help="load silver and gold from rows that are already repaired")
+    load.add_argument("dataset", choices=DATASETS_BY_NAME)
+    load.add_argument("bronze", help="Parquet file or folder with the workbook's headers as column names")
+    load.set_defaults(action=_load)
+
     sql = commands.add_parser("sql", parents=[lake, output], help="query gold_sales_oil_fuels and gold_sales_diesel")
     sql.add_argument("statement")
     sql.set_defaults(action=_sql)
@@ -125,6 +133,12 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     )
 
 
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    lake, dataset = Lake(spark, arguments.lake, arguments.format), DATASETS_BY_NAME[arguments.dataset]
+    load_silver(read_bronze_files(spark, arguments.bronze), lake, dataset)
+    load_gold(lake, dataset)
+
+
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     register_gold(Lake(spark, arguments.lake, arguments.format))
     _deliver(spark.sql(arguments.statement), arguments.save)

@@ -30,7 +30,7 @@ def match_fuels(rows: DataFrame, fuels: DataFrame, max_distance: int) -> DataFra
     reach = fuels.withColumn("name", fold("product")).selectExpr("*", f"explode({lengths}) AS _length")
     candidates = aggregate(reach, ["dataset", "_length"], "collect_list(struct(name, product)) AS _fuels")
     named = rows.withColumn("_name", fold("product")).selectExpr("*", "length(_name) AS _length")
-    distances = f"transform(_fuels, f -> struct(levenshtein(_name, f.name) AS distance, f.product))"
+    distances = "transform(_fuels, f -> struct(levenshtein(_name, f.name) AS distance, f.product))"
     return join_lookup(named, candidates, ["dataset", "_length"], "left").selectExpr(
         *rows.columns, f"array_min(filter({distances}, f -> f.distance <= {max_distance:d})) AS fuel"
     )
@@ -58,7 +58,9 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     that two names share are spelt out and compared in full.
     """
     candidates = _with_possible_partner(names).selectExpr("name", "xxhash64(name) AS name_hash")
-    cuts = candidates.selectExpr("*", "explode(sequence(0, 2 * length(name))) AS cut")
+    # The work grows with the square of a name's length, so even a small list is spread over all cores.
+    spread = candidates.repartition(names.sparkSession.sparkContext.defaultParallelism, "name_hash")
+    cuts = spread.selectExpr("*", "explode(sequence(0, 2 * length(name))) AS cut")
     before, after = "substring(name, 1, cut DIV 2)", "substring(name, (cut + 1) DIV 2 + 1)"
     hashed = cuts.selectExpr("name_hash", "cut", f"xxhash64({before}, cut DIV 2, {after}) AS pattern_hash")
     shared = hashed.selectExpr("*", "count(*) OVER (PARTITION BY pattern_hash) AS sharing").where("sharing > 1")

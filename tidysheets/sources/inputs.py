@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.functions.text import listed, quote
-from tidysheets.model import DATASETS, NUMBER_COLUMNS, SHEET_COLUMNS, Dataset
+from tidysheets.model import DATASETS, HEADERS, NUMBER_COLUMNS, SHEET_COLUMNS, Dataset
 from tidysheets.operators.combining import union_all
+from tidysheets.operators.layers import rename_columns
 
 _TIMES = "published_at timestamp_ntz, received_at timestamp_ntz"
 _TEXT_CELLS = listed(f"{column} string" for column in SHEET_COLUMNS)
@@ -37,6 +38,11 @@ def read_bronze(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFra
     return read_input(spark, data_dir, dataset.bronze_table)
 
 
+def read_bronze_files(spark: SparkSession, path: str) -> DataFrame:
+    """Repaired rows that another tool stored as Parquet under the workbook's headers, in whatever types it chose."""
+    return rename_columns(spark.read.parquet(path), HEADERS, SHEET_COLUMNS)
+
+
 def read_both_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stored bronze tables, told apart by a `dataset` column."""
     return union_all(

@@ -31,6 +31,7 @@ class Lake:
         log.info("Tables lie under %s", self.root)
 
     def table(self, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> Table:
+        """Any table of the lake, whether or not it has been written yet."""
         return Table(self.spark, f"{self.root}/{layer}/{name}", self.fmt, partition_by)
 
     def bronze(self, dataset: Dataset) -> Table:
@@ -55,6 +56,7 @@ class Lake:
         self.silver(dataset).replace(cluster_by_year(rows), run_id)
 
     def scan_silver(self, dataset: Dataset) -> DataFrame:
+        """A stored silver table, with the year that its folders carry."""
         return self.silver(dataset).read()
 
     def write_gold(self, dataset: Dataset, rows: DataFrame, run_id: str | None = None) -> None:
@@ -62,6 +64,7 @@ class Lake:
         self.gold(dataset).replace(rows, run_id)
 
     def scan_gold(self, dataset: Dataset) -> DataFrame:
+        """A stored gold table; filter on `year` to skip the other years' files."""
         return self.gold(dataset).read()
 
 
