@@ -24,12 +24,13 @@ from tidysheets.model import DIESEL, HEADERS, MEASURES, OIL
 
 LABELS = ["DIESEL AGREGADO (m3)", "GÁS (m3)", "ÓLEO (TIPO B) (m3)"]
 ODD_LABELS = [
-    None, "", "G", "GA", " (m3)", "gás  (m3)", "GÁS (m3)", "GÁZ (m3)", "GAZO (m3)", "GÁS 🛢 (m3)", "GÁS (kg/l)"
+    None, "", "G", "GA", " (m3)", "gás  (m3)", "GA\u0301S (m3)", "GÁZ (m3)", "GAZO (m3)", "GÁS 🛢 (m3)", "GÁS (kg/l)"
 ]
 STATES = ["ARUVÉ", "D'ALVORA"]
 ODD_STATES = [None, "", "aruve ", "AV", "DA", "NENHUM"]
 YEARS = [2020.0, 2021.0, 2022.0, 2023.0, 2024.0, 2025.0]
 ODD_YEARS = [None, 0.5, -2020.7, 20.0, 999.9, 1000.0, 1500.0, 2024.7, 9999.0, 20240.0, 2147483647.5, 2.024e10]
+ODD_VOLUMES = [None, None, None, 0.0, -0.0, -2.5, 20_000.0]
 ODD_CELLS = [
     "", " ", "-", "1,5", "1,000,5", "NaN", "Infinity", "1e999", "0x1p3", "1d", "\t2", "٣", " 2.5 ", ".5", "5.", "+2E1"
 ]
@@ -46,12 +47,7 @@ def write_awkward_inputs(folder: Path) -> str:
         if kind < 0.15:
             return rng.choice([[None] * 12, [0.0] * 12, [4.0] * 12, [None] * 11 + [2.0], [1.0, -1.0] * 6])
         odd_share = 0.0 if kind < 0.6 else 0.35
-        return [
-            rng.choice(
-                [None, None, None, 0.0, -0.0, -2.5, 20_000.0]
-            ) if rng.random() < odd_share else rng.randint(80, 240) / 8
-            for _ in range(12)
-        ]
+        return [rng.choice(ODD_VOLUMES) if rng.random() < odd_share else rng.randint(80, 240) / 8 for _ in range(12)]
 
     def row() -> dict:
         made = bronze_row(

@@ -74,9 +74,8 @@ def sheet_row(row_idx: int, cells: Sequence, sheet: str = OIL.sheet, **columns)
     texts = [None if cell is None else str(cell) for cell in cells]
     delivery = {"workbook_id": 1, "source_id": 1, "published_at": NOON, "received_at": NOON}
     identifiers = {"combustivel": "GÁS (m3)", "ano": "2020", "regiao": "SUL", "estado": "ARUVÉ"}
-    return delivery | {"sheet_name": sheet, "row_idx": row_idx} | identifiers | dict(
-        zip(MEASURES, texts, strict=True)
-    ) | columns
+    place = {"sheet_name": sheet, "row_idx": row_idx}
+    return delivery | place | identifiers | dict(zip(MEASURES, texts, strict=True)) | columns
 
 
 def sheet(name: str, rows: int, first_ordinal: int = 0, **columns) -> list[dict]:
@@ -129,7 +128,5 @@ def xlsx(*caches: Sequence[Sequence[str | None]]) -> bytes:
 
 
 def workbook(workbook_id: int, content: bytes | None, **columns) -> dict:
-    times = {"published_at": NOON, "received_at": NOON}
-    return {
-        "workbook_id": workbook_id, "source_id": 1, "file_name": f"boletim {workbook_id}.xlsx", "content": content
-    } | times | columns
+    delivery = {"workbook_id": workbook_id, "source_id": 1, "published_at": NOON, "received_at": NOON}
+    return delivery | {"file_name": f"boletim {workbook_id}.xlsx", "content": content} | columns

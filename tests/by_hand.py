@@ -32,9 +32,8 @@ def _caches(content: bytes) -> list[tuple[list, list]]:
     caches = []
     for n in sorted(map(int, re.findall(r"pivotCache/pivotCacheDefinition(\d+)\.xml", " ".join(archive.namelist())))):
         fields = elements(f"xl/pivotCache/pivotCacheDefinition{n}.xml", "cacheField")
-        target = elements(
-            f"xl/pivotCache/_rels/pivotCacheDefinition{n}.xml.rels", "Relationship"
-        )[0].getAttribute("Target")
+        links = elements(f"xl/pivotCache/_rels/pivotCacheDefinition{n}.xml.rels", "Relationship")
+        target = links[0].getAttribute("Target")
         rows = [
             [
                 text(field.firstChild.childNodes[int(text(cell))] if cell.localName == "x" else cell)

@@ -44,9 +44,7 @@ def assert_same_rows(actual: DataFrame | pa.Table | list[tuple], expected: DataF
         sorted(rows if isinstance(rows, list) else tuples(rows), key=_order) for rows in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
-        assert got == wanted or _close(
-            got, wanted
-        ), f"got {got}\nwanted {wanted}\n({len(actual)} and {len(expected)} rows)"
+        assert got == wanted or _close(got, wanted), f"got {got} in place of {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows in place of {len(expected)}"
 
 

@@ -115,5 +115,5 @@ def test_quoting_keeps_any_text(evaluate):
 
 
 def test_folding_ignores_case_accents_and_extra_spaces():
-    assert fold_text("  são   Verídio ") == fold_text("SÃO VERÍDIO") == "SAO VERIDIO"
+    assert fold_text("  são   Verídio ") == fold_text("SA\u0303O VERI\u0301DIO") == "SAO VERIDIO"
     assert fold_text("m³\t🛢") == "M³\t🛢"

@@ -87,7 +87,7 @@ def infer_row_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's possible shifts, from its own values alone, for rows whose position cannot be trusted.
 
     `shifts` lists every shift under which the row adds up. The `verdict` is `unique` for one, and `total` is
-    then the row's true total; blank rows and rows with a single month are `ambiguous`, the rest `none`.
+    then the row's true total. It is `ambiguous` for several, as in a blank row, and otherwise `none`.
     """
     rows = with_balancing_shifts(read_cells(select_sheets(read_input(spark, data_dir, "sheet_rows"))))
     only_total = " ".join(f"WHEN {1 << place} THEN {measure}" for place, measure in enumerate(MEASURES))
