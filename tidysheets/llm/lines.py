@@ -50,3 +50,10 @@ def drop_repeated_lines(
         .withField("n_dropped", F.size("dropped").cast("bigint"))
     )
     return rows.select(F.inline(F.array(cleaned)))
+
+
+def without_repeated_lines(documents: DataFrame, min_documents: int = 2, min_length: int = 10) -> DataFrame:
+    """Like `drop_repeated_lines`, with exactly the columns that the documents came with."""
+    wrapped = documents.select("doc_id", "text", F.struct("*").alias("document"))
+    cleaned = drop_repeated_lines(wrapped, min_documents, min_length)
+    return cleaned.select(F.inline(F.array(F.col("document").withField("text", F.col("text")))))

@@ -5,10 +5,14 @@ Where an operator returns bulky texts or ids, these return a checksum in their p
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidysheets.llm.embeddings import embedding_duplicates
 from tidysheets.llm.frames import is_held_out, read_table
 from tidysheets.llm.interpolation import score_documents
+from tidysheets.llm.language import fit_language_model, identify_language
 from tidysheets.llm.lines import drop_repeated_lines
 from tidysheets.llm.packing import pack_documents
+from tidysheets.llm.pieces import encode_pieces
+from tidysheets.llm.quality import judge_quality
 from tidysheets.llm.simhash import near_duplicate_groups
 from tidysheets.llm.token_shards import write_token_shards
 from tidysheets.session import new_folder
@@ -49,3 +53,27 @@ def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to one with a smaller id, and a checksum of the text that remains."""
     cleaned = drop_repeated_lines(read_table(spark, data_dir, "documents"), min_documents=2, min_length=10)
     return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, and whether the base rules and its language's reference let it stay."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return judge_quality(documents).drop("text", "lang")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to others of its label at a cosine of 0.93 or more, and the group that they form."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def dropout_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids with a tenth of the merges skipped, and whether they decode to its text."""
+    encoded = encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), dropout=0.1, seed=0)
+    return encoded.selectExpr("doc_id", "piece_ids", "size(piece_ids) AS n_pieces", "lossless")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, learned with a fifth of the corpus held out."""
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", is_held_out(5))
+    model = fit_language_model(documents.where("NOT held_out"))
+    return identify_language(documents, model).select("doc_id", "held_out", "lang_pred", "score")
