@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -12,8 +13,9 @@ from tokenizers import Tokenizer
 from tidysheets.llm.texts import offsets_of, pack, runs, unpack
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 400_000
-WORDS_PER_CALL = 2_000
+REMEMBERED_BYTES = 48 * 2**20
+TEXT_BYTES_AT_ONCE = 12 * 2**20
+WORDS_PER_CALL = 4_000
 
 # In UTF-8, all white space beyond ASCII is two bytes from the first of these, or three bytes from one of the others.
 SPACE_LEAD_OF_TWO, SPACE_LEADS_OF_THREE = 0xC2, (0xE1, 0xE3)
@@ -40,23 +42,24 @@ class SharedEncoder:
         state = self._shared.value
         if "encoder" not in state:
             state["encoder"] = Encoder(state["definition"])
-        ids, lengths = map(np.concatenate, zip(*(state["encoder"].encode(texts[run]) for run in runs(texts))))
+        encoded = [state["encoder"].encode(texts[run]) for run in runs(texts, TEXT_BYTES_AT_ONCE)]
+        ids, lengths = map(np.concatenate, zip(*encoded))
         return np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
 
 
 class Encoder:
     """Gives the ids of `Tokenizer.encode` without added special tokens, and never truncates or pads.
 
-    A plain byte-level tokenizer never merges across the start of white space. With such a one, texts are cut there,
-    and only words that have not been seen go through the library, which is several times faster.
+    A plain byte-level tokenizer never merges across the end of a word. With such a one, texts are cut there, and only
+    words that have not been seen go through the library, which is several times faster.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = _splits_at_spaces(json.loads(definition))
-        self.known: dict[bytes, bytes] = {}
+        self.by_word = _splits_at_words(json.loads(definition))
+        self.known_words = self.known_ids = pa.array([], pa.binary())
         self.token_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, number in self.tokenizer.get_vocab().items():
             self.token_bytes[number] = len(token)
@@ -64,53 +67,54 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number of ids of each."""
         if not self.by_word:
-            each = [np.array(self._ids(text), np.uint32) for text in texts.to_pylist()]
+            each = [self._ids(text) for text in texts.to_pylist()]
             return np.concatenate(each), np.array([len(ids) for ids in each])
         content, text_offsets = unpack(texts)
-        cuts = _word_offsets(content, text_offsets)
-        words = pack(content, cuts).dictionary_encode()
-        ids, id_offsets = unpack(self._word_ids(words.dictionary.to_pylist()).take(words.indices), np.uint32)
+        is_cut = _word_ends(content)
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+
+        # With the known words in front, these keep their numbers and new words get the next ones.
+        known = len(self.known_words)
+        words = pa.concat_arrays([self.known_words, pack(content, cuts)]).dictionary_encode()
+        new = (words.dictionary.slice(first, WORDS_PER_CALL) for first in range(known, len(words.dictionary), WORDS_PER_CALL))
+        self.known_words, self.known_ids = words.dictionary, pa.concat_arrays([self.known_ids, *map(self._word_ids, new)])
+        ids, id_offsets = unpack(self.known_ids.take(words.indices[known:]), np.uint32)
+        if self.known_words.nbytes + self.known_ids.nbytes > REMEMBERED_BYTES:
+            recent = words.indices[known:].unique()
+            self.known_words, self.known_ids = self.known_words.take(recent), self.known_ids.take(recent)
         return ids, np.diff(id_offsets[np.searchsorted(cuts, text_offsets)])
 
-    def _word_ids(self, words: list[bytes]) -> pa.Array:
-        """The packed ids of each word. New words are encoded in one go, and told apart by their lengths in bytes."""
-        found = list(map(self.known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[first : first + WORDS_PER_CALL]
-            new = [words[index] for index in places]
-            ids = np.array(self._ids([word.decode() for word in new]), np.uint32)
-            ends = np.searchsorted(offsets_of(self.token_bytes[ids]), offsets_of(list(map(len, new))))
-            for index, packed in zip(places, pack(ids, ends).to_pylist()):
-                found[index] = packed
-                if len(self.known) < REMEMBERED_WORDS and len(packed) <= 64:
-                    self.known[words[index]] = packed
-        return pa.array(found, pa.large_binary())
-
-    def _ids(self, text: str | list[str]) -> list[int]:
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. Words go in strung together, where that keeps them apart, and are found again
+        by their lengths in bytes."""
+        content, offsets = unpack(words)
+        strings = pack(content, offsets[~_word_ends(content)[offsets]]).cast(pa.string())
+        ids = self._ids(strings.to_pylist())
+        return pack(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets))
+
+    def _ids(self, text: str | list[str]) -> np.ndarray:
         options = {"is_pretokenized": isinstance(text, list), "add_special_tokens": False}
-        return self.tokenizer.encode(text, **options).ids
+        return np.array(self.tokenizer.encode_batch_fast([text], **options)[0].ids, np.uint32)
 
 
-def _splits_at_spaces(definition: dict) -> bool:
+def _splits_at_words(definition: dict) -> bool:
     """True for byte-level BPE with the standard split pattern, where each token stands for bytes of the text."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     rewrites = [definition.get("normalizer"), splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
     rewrites += [model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
     for added in definition.get("added_tokens", []):
-        plain = added["content"].isascii() and added["content"].split() == [added["content"]]
-        rewrites += [not plain, added["lstrip"], added["rstrip"]]
+        rewrites += [re.search(r"[^!-~]|[.,]", added["content"]), added["lstrip"], added["rstrip"]]
     return splitter.get("type") == "ByteLevel" and model.get("type") == "BPE" and not any(rewrites)
 
 
-def _word_offsets(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Where a text begins or ends, and where a space or line feed follows what is surely not white space."""
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[3:-1] = (
-        ((content[3:] == ord(" ")) | (content[3:] == ord("\n")))
-        & (content[2:-1] > ord(" "))
-        & (content[1:-2] != SPACE_LEAD_OF_TWO)
-        & ((content[:-3] < SPACE_LEADS_OF_THREE[0]) | (content[:-3] > SPACE_LEADS_OF_THREE[1]))
-    )
-    is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)
+def _word_ends(content: np.ndarray) -> np.ndarray:
+    """For each offset, whether a space or line feed follows what is surely no white space, or `.` or `,` a letter."""
+    third_last, second_last, last, following = content[:-3], content[1:-2], content[2:-1], content[3:]
+    is_end = np.zeros(len(content) + 1, bool)
+    inner = is_end[3:-1]
+    inner |= (following == ord(" ")) | (following == ord("\n"))
+    inner &= (last > ord(" ")) & (second_last != SPACE_LEAD_OF_TWO)
+    inner &= (third_last < SPACE_LEADS_OF_THREE[0]) | (third_last > SPACE_LEADS_OF_THREE[1])
+    inner |= ((following == ord(".")) | (following == ord(","))) & (last >= ord("a")) & (last <= ord("z"))
+    return is_end
