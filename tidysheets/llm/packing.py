@@ -29,7 +29,7 @@ from tidysheets.llm.tokens import SharedEncoder
 
 WINDOWS = (512, 1024, 2048)
 STEP_TOKENS = 16_384
-POOL_TEXT_BYTES = 4 * 2**20
+POOL_TEXT_BYTES = 8 * 2**20
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
@@ -76,7 +76,7 @@ def pack_documents(
     def pack_pool(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = key[0].as_py() << 32
         # Only copies of one row can swell a pool, and then it is packed in parts.
-        for batch in rebatch(batches, 4 * pool_text_bytes):
+        for batch in rebatch(batches, 2 * pool_text_bytes):
             batch = batch.sort_by([("doc_id", "ascending"), ("text", "ascending")])
             ids, lengths = encoder.encode(batch["text"], end_id)
             steps = balance_steps(fill_tiers(lengths.tolist(), windows), step_tokens)
