@@ -27,7 +27,9 @@ def drop_repeated_lines(
     the corpus. The texts move once, to meet the positions that they lose.
     """
     lines = F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), "\n", -1)
-    exploded = documents.select(F.expr(ROW_KEY).alias("row"), F.posexplode(lines).alias("position", "line"))
+    # In one projection with the generator, the key would be computed again for every line.
+    split = documents.select(F.expr(ROW_KEY).alias("row"), "text")
+    exploded = split.select("row", F.posexplode(lines).alias("position", "line"))
     trimmed = exploded.withColumn("line", F.btrim("line", F.lit(ASCII_SPACE))).where(F.length("line") >= min_length)
     keyed = trimmed.withColumn("line", F.translate("line", ascii_uppercase, ascii_lowercase))
     hashed = keyed.selectExpr("row", "position", "xxhash64(line) AS high", "xxhash64(1, line) AS low")
