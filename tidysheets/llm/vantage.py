@@ -38,6 +38,13 @@ class Tree(NamedTuple):
     radius: int
 
 
+def trees_for(max_distance: int) -> list[Tree]:
+    """A pair that escapes both trees differs in more than `max_distance` bits."""
+    if not 0 <= max_distance < 32:
+        raise ValueError("max_distance must be from 0 to 31")
+    return [Tree(LOW_HALF, max_distance // 2), Tree(~LOW_HALF, max(max_distance - 1, 0) // 2)]
+
+
 def close_pairs(fingerprints: DataFrame, max_distance: int, shard_size: int = SHARD_SIZE) -> DataFrame:
     """Every pair `a < b` of the distinct values in `node` that differ in at most `max_distance` bits, once."""
     pairs = _search(fingerprints, max_distance, shard_size, contract=False)
@@ -50,9 +57,7 @@ def connecting_links(fingerprints: DataFrame, max_distance: int, shard_size: int
 
 
 def _search(fingerprints: DataFrame, max_distance: int, shard_size: int, contract: bool) -> DataFrame:
-    if not 0 <= max_distance < 32:
-        raise ValueError("max_distance must be from 0 to 31")
-    trees = [Tree(LOW_HALF, max_distance // 2), Tree(~LOW_HALF, max(max_distance - 1, 0) // 2)]
+    trees = trees_for(max_distance)
 
     def search_shard(shard: pa.Table) -> pa.Table:
         values = np.sort(shard["node"].to_numpy())
