@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidysheets.llm.frames import releasing_shuffles
+from tidysheets.llm.frames import store
 from tidysheets.llm.ngram_counts import BLOCK_BYTES, Block, CountedCorpus, Lookup, Totals, count_ngrams
 from tidysheets.llm.texts import offsets_of, owners
 
@@ -64,8 +64,7 @@ def learn_weights(corpus: CountedCorpus) -> np.ndarray:
     schema = f"cell bigint, tokens bigint, {', '.join(f'{name} double' for name in estimates)}"
     cells = corpus.map_blocks(partial(_held_out_cells, totals=corpus.totals), schema)
     cells = cells.groupBy("cell").agg(*(F.sum(name).alias(name) for name in ["tokens", *estimates]))
-    with releasing_shuffles(cells.sparkSession):
-        table = cells.toArrow().sort_by("cell")
+    table = store(cells).toArrow().sort_by("cell")
     cell, tokens = table["cell"].to_numpy(), table["tokens"].to_numpy()
     buckets = [cell // BUCKETS ** (2 * (corpus.order - level) - 1) % BUCKETS for level in levels]
     means = [table[name].to_numpy() / tokens for name in estimates]
