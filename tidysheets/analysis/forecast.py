@@ -1,13 +1,16 @@
 """Forecasting a year of each series, with a range that is calibrated on the year before."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tidysheets.functions.periods import month_start
-from tidysheets.functions.text import array_of, listed
+from tidysheets.functions.text import array_of
 from tidysheets.jobs import job
 from tidysheets.model import MONTHS, OIL, SERIES
 from tidysheets.operators.combining import aggregate
@@ -16,8 +19,7 @@ from tidysheets.operators.series import yearly_values
 from tidysheets.session import materialize
 from tidysheets.sources.inputs import read_bronze
 
-# The season is learnt from this many years, and smoothed to waves of twelve and of six months.
-SEASON_YEARS = 8
+# The season is learnt from all earlier complete years, and smoothed to waves of twelve and of six months.
 HARMONICS = 2
 
 # Last year's growth is mostly noise: it is capped, and only a part of it is expected again.
@@ -27,9 +29,9 @@ GROWTH_KEPT = 0.3
 # Even a series without noise may change its level by about this much, on the logarithmic scale.
 LEVEL_DRIFT = 0.04
 
-# The 10% and 90% points of the normal distribution, used until the backtest has enough errors to replace them.
+# The 10% and 90% points of the normal distribution, and for how many backtest errors they count in the range.
 NORMAL_RANGE = (-1.2816, 1.2816)
-MIN_BACKTEST_ERRORS = 200
+NORMAL_RANGE_WEIGHT = 50
 
 _FORECAST = StructType([StructField("centre", ArrayType(DoubleType())), StructField("scale", DoubleType())])
 
@@ -37,12 +39,12 @@ _FORECAST = StructType([StructField("centre", ArrayType(DoubleType())), StructFi
 def forecast_logs(logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Next year's twelve logarithms and their expected error, for logarithms shaped (series, year, month).
 
-    The last two years must be complete; missing months before them are NaN. Medians throughout keep a mistyped
-    month from bending the season, the level or the growth.
+    The years are complete and in order, and the last two are those just before the forecast. Medians throughout keep
+    a mistyped month from bending the season, the level or the growth.
     """
     angles = np.outer(np.arange(12), np.arange(1, HARMONICS + 1)) * 2 * np.pi / 12
     waves = np.hstack([np.cos(angles), np.sin(angles)])
-    season = np.nanmedian(logs - np.median(logs, axis=2, keepdims=True), axis=1) @ waves @ waves.T / 6
+    season = np.median(logs - np.median(logs, axis=2, keepdims=True), axis=1) @ waves @ waves.T / 6
 
     before, last = logs[:, -2] - season, logs[:, -1] - season
     level = (np.median(last, axis=1) + np.median(last[:, 6:], axis=1)) / 2
@@ -53,7 +55,10 @@ def forecast_logs(logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @F.arrow_udf(_FORECAST)
 def _forecast(logs: pa.Array) -> pa.Array:
-    centre, scale = forecast_logs(logs.flatten().to_numpy(zero_copy_only=False).reshape(-1, SEASON_YEARS, 12))
+    sizes, centre, scale = pc.list_value_length(logs).to_numpy(), np.empty((len(logs), 12)), np.empty(len(logs))
+    for size in np.unique(sizes):
+        alike = sizes == size
+        centre[alike], scale[alike] = forecast_logs(logs.filter(alike).flatten().to_numpy().reshape(-1, size // 12, 12))
     centres = pa.array(list(centre), pa.list_(pa.float64()))
     return pa.StructArray.from_arrays([centres, pa.array(scale)], _FORECAST.names)
 
@@ -65,8 +70,10 @@ def _values_in(year: str | int) -> str:
 def _forecast_year(series: DataFrame, year: int) -> DataFrame:
     """Twelve rows for each series whose two years before `year` are above 0 throughout, from earlier years only."""
     recent = f"concat({_values_in(year - 2)}, {_values_in(year - 1)})"
-    past = f"concat({listed(_values_in(earlier) for earlier in range(year - SEASON_YEARS, year))})"
-    ready = series.where(f"forall({recent}, volume -> coalesce(volume > 0, false))").selectExpr(
+    positive = "volume -> coalesce(volume > 0, false)"
+    complete = f"filter(array_sort(map_entries(years)), entry -> entry.key < {year} AND forall(entry.value, {positive}))"
+    past = f"flatten({complete}.value)"
+    ready = series.where(f"forall({recent}, {positive})").selectExpr(
         *SERIES,
         f"transform({past}, volume -> ln(volume)) AS logs",
         f"{_values_in(year)} AS actual",
@@ -77,11 +84,20 @@ def _forecast_year(series: DataFrame, year: int) -> DataFrame:
 
 
 def _calibrated_range(backtest: DataFrame) -> tuple[float, float]:
-    """The 10% and 90% points of the scaled errors. Rounding and clamping bound the values to be counted."""
+    """The 10% and 90% points of the scaled errors, drawn toward the normal ones as far as errors are few.
+
+    Rounding and clamping bound the values to be counted.
+    """
     error = "round(greatest(least((ln(month.actual) - month.centre) / scale, 10D), -10D), 2)"
     observed = backtest.where("month.actual > 0")
     count, points = observed.selectExpr("count(*)", f"percentile({error}, array(0.1D, 0.9D))").first()
-    return (min(points[0], 0.0), max(points[1], 0.0)) if count >= MIN_BACKTEST_ERRORS else NORMAL_RANGE
+    return blend_range(count, points or NORMAL_RANGE)
+
+
+def blend_range(errors: int, points: Sequence[float]) -> tuple[float, float]:
+    """The weighted mean of the range that so many `errors` show and the normal one. It always holds the forecast."""
+    low, high = np.average([points, NORMAL_RANGE], axis=0, weights=[errors, NORMAL_RANGE_WEIGHT]).tolist()
+    return min(low, 0.0), max(high, 0.0)
 
 
 @job
@@ -93,7 +109,7 @@ def forecast_monthly_volumes(spark: SparkSession, data_dir: str, *, year: int =
     errors. Nothing from `year` on is used, so `actual` tests the forecast, and `baseline`, the value twelve months
     before, is the mark to beat.
     """
-    rows = to_silver(read_bronze(spark, data_dir, OIL)).where(f"year BETWEEN {year - 1 - SEASON_YEARS:d} AND {year:d}")
+    rows = to_silver(read_bronze(spark, data_dir, OIL)).where(f"year <= {year:d}")
     by_year = f"map_from_entries(collect_list(struct(year, {array_of(MONTHS)}))) AS years"
     series = materialize(aggregate(yearly_values(rows, SERIES), SERIES, by_year))
     low, high = _calibrated_range(_forecast_year(series, year - 1))

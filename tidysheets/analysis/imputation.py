@@ -19,6 +19,9 @@ from tidysheets.operators.series import by_month, consecutive_values, histories,
 from tidysheets.sources.inputs import read_both_bronze, read_bronze
 
 ALL_MONTHS = (1 << len(MONTHS)) - 1
+
+# Raking has converged when every month's fits add up to its values within this share. It fails rather than go on for ever.
+RAKING_TOLERANCE = 1e-9
 MAX_NEWTON_STEPS = 500
 
 
@@ -121,7 +124,8 @@ def fit_month_factors(patterns: np.ndarray, pattern_totals: np.ndarray, month_to
     """The month factors under which fits add up like the values, by pattern and by month.
 
     A pattern is a set of reported months, one bit each. This is the limit of iterative proportional fitting,
-    reached by damped Newton steps, which stay fast when the only complete series is a tiny one.
+    reached by damped Newton steps, which stay fast when the only complete series is a tiny one. Raises if it is not
+    reached.
     """
     reported = (patterns[:, None] >> np.arange(len(MONTHS))) & 1
     factors = month_totals / ((pattern_totals / reported.sum(axis=1)) @ reported)
@@ -136,6 +140,9 @@ def fit_month_factors(patterns: np.ndarray, pattern_totals: np.ndarray, month_to
         if reach < 1e-11:
             break
         factors = factors * np.exp((step - step.mean()) * np.log1p(reach) / reach)
+    fitted = pattern_totals @ (reported * factors / (reported @ factors)[:, None])
+    if not np.allclose(fitted, month_totals, rtol=RAKING_TOLERANCE, atol=0):
+        raise ArithmeticError(f"Raking did not converge: fits add up to {fitted}, and values to {month_totals}")
     return factors
 
 

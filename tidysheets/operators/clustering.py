@@ -2,8 +2,10 @@
 
 A single k-means fit often ends in a poor local optimum, and every further start costs all its passes over the
 data again. So the data is condensed once into a few dozen weighted centres, and the starts are tried on those.
+The best is then refined on all rows, by Lloyd steps until it is stable.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,7 +19,9 @@ from tidysheets.operators.combining import aggregate
 FINE_CLUSTERS_PER_CLUSTER = 16
 FINE_PASSES = 4
 STARTS = 40
-MAX_LLOYD_STEPS = 50
+
+# A fit is stable when a step lowers the sum of squared distances by less than this share.
+STABLE = 1e-5
 
 
 def assign_clusters(rows: DataFrame, vector: str, k: int, seed: int = 0) -> DataFrame:
@@ -30,14 +34,20 @@ def assign_clusters(rows: DataFrame, vector: str, k: int, seed: int = 0) -> Data
     fine_centres = np.array(fine.clusterCenters())
     centres = best_centres(fine_centres, np.array(fine.summary.clusterSizes[: len(fine_centres)]), k, seed)
 
-    squares = array_of(_squared_distance(vector, centre) for centre in centres)
-    assigned = rows.selectExpr("*", f"{squares} AS _squares").selectExpr(
-        *rows.columns, "CAST(array_position(_squares, array_min(_squares)) AS INT) - 1 AS cluster"
-    )
-    mean = array_of(f"avg({vector}[{place}])" for place in range(centres.shape[1]))
-    means = aggregate(assigned, ["cluster"], f"{mean} AS mean").collect()
-    distances = " ".join(f"WHEN {cluster} THEN {_squared_distance(vector, centre)}" for cluster, centre in means)
-    return assigned.selectExpr("*", f"sqrt(CASE cluster {distances} END) AS distance")
+    mean, cost = array_of(f"avg({vector}[{place}])" for place in range(centres.shape[1])), math.inf
+    while True:
+        squares = array_of(_squared_distance(vector, centre) for centre in centres)
+        assigned = rows.selectExpr("*", f"{squares} AS _squares").selectExpr(
+            "*", "CAST(array_position(_squares, array_min(_squares)) AS INT) - 1 AS cluster"
+        )
+        found = aggregate(assigned, ["cluster"], f"{mean} AS mean", "sum(array_min(_squares)) AS cost").collect()
+        before, cost = cost, sum(cluster.cost for cluster in found)
+        if cost >= before * (1 - STABLE):
+            break
+        for cluster in found:
+            centres[cluster.cluster] = cluster.mean
+    distances = " ".join(f"WHEN {cluster} THEN {_squared_distance(vector, centre)}" for cluster, centre, _ in found)
+    return assigned.selectExpr(*rows.columns, "cluster", f"sqrt(CASE cluster {distances} END) AS distance")
 
 
 def best_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
@@ -53,12 +63,11 @@ def best_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) ->
         while len(centres) < k and odds.any():
             centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
             odds = weights * squares(centres).min(axis=1)
-        for _ in range(MAX_LLOYD_STEPS):
-            members = (squares(centres).argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
-            if not members.any(axis=1).all():
-                break
-            centres, before = members @ points / members.sum(axis=1, keepdims=True), centres
-            if np.array_equal(centres, before):
+        cost = math.inf
+        while (members := (squares(centres).argmin(axis=1) == np.arange(len(centres))[:, None]) * weights).any(1).all():
+            centres = members @ points / members.sum(axis=1, keepdims=True)
+            before, cost = cost, weights @ squares(centres).min(axis=1)
+            if cost >= before * (1 - STABLE):
                 break
         return centres
 

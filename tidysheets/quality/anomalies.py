@@ -21,10 +21,10 @@ QUARTILE = 0.6745
 MIN_LEVEL_SPREAD = 0.15
 MIN_SHAPE_SPREAD = 0.08
 
-# With fewer rows than this there is no usual level or shape; a lone product is held to a flat year.
-MIN_HISTORY = 3
-MIN_PEERS = 10
-LONE_SHAPE_SPREAD = 0.25
+# What is assumed before any row is seen, and for how many rows that counts: a flat year, and these spreads.
+PRIOR_LEVEL_SPREAD = 0.3
+PRIOR_SHAPE_SPREAD = 0.25
+PRIOR_ROWS = 2
 
 
 @job
@@ -90,7 +90,9 @@ def score_rows(silver: DataFrame) -> DataFrame:
 
     A row's level is the median logarithm of its months above 0, and its shape is how those months lie around it.
     Both scores are robust z-scores: of the level among the rows of its series, and of the oddest month
-    against the same month in all rows of the product. A score is null where there is nothing to compare.
+    against the same month in all rows of the product. The usual shape and both spreads start from a prior that fades
+    as rows are added, so one formula serves a lone row and a large group. A row without a level has no scores, and one
+    outside any series none for its history.
     """
     series, product = ["dataset", *SERIES], ["dataset", "product", "unit"]
     logs = silver.selectExpr("dataset", *KEY, f"{array_of(f'ln({month})' for month in MONTHS)} AS logs")
@@ -105,12 +107,13 @@ def score_rows(silver: DataFrame) -> DataFrame:
     )
     usual_shape = array_of(_quartiles(f"logs[{place}] - level") for place in range(len(MONTHS)))
     shapes = aggregate(rows, product, f"{usual_shape} AS usual_shape", "count(level) AS peers")
-    against_peers = _z_score("x - level", "usual", MIN_SHAPE_SPREAD)
-    oddness = f"if(peers >= {MIN_PEERS}, {against_peers}, abs(x - level) / {LONE_SHAPE_SPREAD}D)"
+    level_spread = _spread("usual_level", "history", PRIOR_LEVEL_SPREAD, MIN_LEVEL_SPREAD)
+    shape_spread = _spread("usual", "peers", PRIOR_SHAPE_SPREAD, MIN_SHAPE_SPREAD)
+    oddness = f"abs(x - level - usual[1] * peers / (peers + {PRIOR_ROWS})) / {shape_spread}"
     compared = join_lookup(join_lookup(rows, levels, series, "left"), shapes, product, "left").selectExpr(
         "dataset",
         *KEY,
-        f"if(history >= {MIN_HISTORY}, {_z_score('level', 'usual_level', MIN_LEVEL_SPREAD)}, NULL) AS history_score",
+        f"abs(level - usual_level[1]) / {level_spread} AS history_score",
         f"array_max(zip_with(logs, usual_shape, (x, usual) -> {oddness})) AS peer_score",
     )
     return compared.selectExpr("*", "rint(100 * greatest(history_score, peer_score, 0D)) / 100 AS score")
@@ -120,9 +123,9 @@ def _quartiles(value: str) -> str:
     return f"approx_percentile({value}, array(0.25D, 0.5D, 0.75D), 1000)"
 
 
-def _z_score(value: str, quartiles: str, min_spread: float) -> str:
-    spread = f"greatest(({quartiles}[2] - {quartiles}[0]) / {2 * QUARTILE}D, {min_spread}D)"
-    return f"abs({value} - {quartiles}[1]) / {spread}"
+def _spread(quartiles: str, rows: str, prior: float, least: float) -> str:
+    observed = f"greatest(({quartiles}[2] - {quartiles}[0]) / {2 * QUARTILE}D, {least}D)"
+    return f"(({rows} * {observed} + {PRIOR_ROWS * prior}D) / ({rows} + {PRIOR_ROWS}))"
 
 
 @job
