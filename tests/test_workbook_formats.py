@@ -1,6 +1,9 @@
 """The two file formats. All files, and the damage to them, are made up for the tests."""
 
+import io
 import struct
+import tracemalloc
+import zipfile
 
 import pytest
 
@@ -25,6 +28,17 @@ def test_xlsx_cells_are_the_delivered_text():
     assert read_caches(zipped(cache_parts(1, rows, ["x", "Ã"]))) == [(["x", "Ã"], rows)]
 
 
+def test_a_huge_part_outside_the_caches_is_checked_in_bounded_memory():
+    content = io.BytesIO(xlsx([["a"] * 17]))
+    with zipfile.ZipFile(content, "a", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        archive.writestr("xl/media/image1.bmp", bytes(200 * 2**20))
+    tracemalloc.start()
+    caches = read_caches(content.getvalue())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert caches[0][1] == [["a"] * 17] and peak < 20 * 2**20
+
+
 def test_xlsx_caches_come_in_numeric_order():
     content = zipped(cache_parts(10, [["ten"]], ["x"]) | cache_parts(9, [], ["y"]))
     assert read_caches(content) == [(["y"], []), (["x"], [["ten"]])]

@@ -6,6 +6,7 @@ from tidysheets.functions.text import array_of, listed, quote
 from tidysheets.jobs import job
 from tidysheets.model import DATASETS, DIESEL, HEADERS, OIL, Dataset
 from tidysheets.operators.combining import aggregate, join_lookup
+from tidysheets.session import materialize
 from tidysheets.sources.inputs import read_input
 from tidysheets.sources.workbooks import decode_workbooks
 
@@ -15,7 +16,7 @@ def workbook_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every download, with whether it can be read, how many records it holds and which file it repeats.
 
     `first_copy_id` is the earliest download with the same bytes, and the row's own id for a first copy.
-    Files are matched by SHA-256, so contents are never shuffled.
+    Files are matched by SHA-256, and each is read and hashed once.
     """
 
     def records(dataset: Dataset) -> str:
@@ -24,15 +25,11 @@ def workbook_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_input(spark, data_dir, "workbooks").selectExpr(
         "workbook_id", "file_name", "received_at", "content", "sha2(content, 256) AS digest"
     )
-    first_copies = aggregate(
-        files.where("content IS NOT NULL"),
-        ["digest"],
-        "min(struct(received_at, workbook_id)).workbook_id AS first_copy_id",
-    )
     sized = files.selectExpr("*", "CAST(length(content) AS BIGINT) AS size_bytes")
     described = decode_workbooks(sized, with_records=False).selectExpr(
         "workbook_id",
         "file_name",
+        "received_at",
         "size_bytes",
         "error IS NULL AS readable",
         "array_size(caches) AS caches",
@@ -40,7 +37,13 @@ def workbook_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{records(DIESEL)} AS diesel_records",
         "digest",
     )
-    return join_lookup(described, first_copies, ["digest"], "left").drop("digest")
+    described = materialize(described)
+    first_copies = aggregate(
+        described.where("digest IS NOT NULL"),
+        ["digest"],
+        "min(struct(received_at, workbook_id)).workbook_id AS first_copy_id",
+    )
+    return join_lookup(described, first_copies, ["digest"], "left").drop("digest", "received_at")
 
 
 @job

@@ -40,7 +40,9 @@ def write_workbook_files(workbooks: DataFrame, folder: str) -> None:
                 target.move(unfinished, f"{target_path}/workbook_{workbook_id.as_py()}.xlsx")
             yield batch.select(["workbook_id"])
 
-    spread_if_small(workbooks.select("workbook_id", "content")).mapInArrow(write, "workbook_id bigint").count()
+    written = spread_if_small(workbooks.select("workbook_id", "content")).mapInArrow(write, "workbook_id bigint")
+    if written.distinct().count() > sum(1 for _ in _files(folder)):
+        raise RuntimeError(f"Files are missing from {folder}. Is it a folder that every executor shares?")
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,22 +52,26 @@ def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     files without bytes, so they are added from the listing: a download that came out empty must be reported.
     """
     folder = qualified(spark, folder)
-    sizes = _file_sizes(folder)
-    empty_names = pa.array([name for name, size in sizes.items() if not size], pa.string())
-    empty = spark.createDataFrame(pa.table({"file_name": empty_names})).withColumn("content", F.lit(b""))
+    total_bytes, empty_names = 0, []
+    for file in _files(folder):
+        total_bytes += file.size
+        if not file.size:
+            empty_names.append(file.base_name)
+    empty = spark.createDataFrame(pa.table({"file_name": pa.array(empty_names, pa.string())}))
+    empty = empty.withColumn("content", F.lit(b""))
     scanned = spark.read.format("binaryFile").load(folder)
     files = scanned.selectExpr("substring_index(path, '/', -1) AS file_name", "content").unionByName(empty)
 
-    tasks = max(2 * spark.sparkContext.defaultParallelism, sum(sizes.values()) // BYTES_PER_TASK)
+    tasks = max(2 * spark.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
     named_id = "try_cast(regexp_extract(file_name, '^workbook_(-?[0-9]+)[.]xlsx$', 1) AS BIGINT)"
     return files.coalesce(tasks).selectExpr(f"coalesce({named_id}, xxhash64(file_name)) AS workbook_id", "*")
 
 
-def _file_sizes(folder: str) -> dict[str, int]:
-    """The size of each file that Spark does not take for hidden."""
+def _files(folder: str) -> Iterator[fs.FileInfo]:
+    """The files that Spark does not take for hidden."""
     file_system, path = _open_folder(folder)
     listing = file_system.get_file_info(fs.FileSelector(path))
-    return {file.base_name: file.size for file in listing if file.is_file and file.base_name[0] not in "._"}
+    return (file for file in listing if file.is_file and file.base_name[0] not in "._")
 
 
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:

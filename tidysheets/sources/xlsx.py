@@ -14,28 +14,63 @@ Cache = tuple[list[str], list[Cells]]
 CACHE_FOLDER = "xl/pivotCache"
 DEFINITION = re.compile(rf"{CACHE_FOLDER}/pivotCacheDefinition([0-9]+)\.xml")
 
+# The kinds of cell that carry their text: numbers and strings, and if asked for, booleans, dates and errors.
+PLAIN_KINDS, ALL_KINDS = frozenset("ns"), frozenset("nsbde")
 
-def read_xlsx_caches(content: bytes) -> list[Cache]:
-    """The headers and records of every cache, in numeric order. Raises if any part is damaged."""
+CHUNK_BYTES = 2**20
+
+
+def read_xlsx_caches(content: bytes, all_cell_kinds: bool = False) -> list[Cache]:
+    """The headers and records of every cache, in numeric order. Raises if any part is damaged.
+
+    A boolean, date or error cell counts as damage, unless `all_cell_kinds` is set. Parts outside the caches, such as
+    worksheets and images, are checked in chunks and never held whole.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        parts = {name: archive.read(name) for name in archive.namelist()}
-    definitions = sorted((int(match[1]), name) for name in parts if (match := DEFINITION.fullmatch(name)))
-    return [_read_cache(parts, name) for _, name in definitions]
+        parts = _Parts(archive)
+        definitions = sorted((int(match[1]), name) for name in parts.names if (match := DEFINITION.fullmatch(name)))
+        caches = [_read_cache(parts, name, ALL_KINDS if all_cell_kinds else PLAIN_KINDS) for _, name in definitions]
+        parts.check_unread()
+    return caches
+
+
+class _Parts:
+    """The members of an archive. Reading one to its end verifies its checksum."""
 
+    def __init__(self, archive: zipfile.ZipFile):
+        self.archive, self.names = archive, frozenset(archive.namelist())
+        self.unread = set(self.names)
 
-def _read_cache(parts: dict[str, bytes], definition: str) -> Cache:
-    fields = _find(fromstring(_part(parts, definition)), "cacheField")
+    def read(self, name: str) -> bytes:
+        if name not in self.names:
+            raise ValueError(f"{name} is missing")
+        self.unread.discard(name)
+        return self.archive.read(name)
+
+    def check_unread(self) -> None:
+        for name in sorted(self.unread):
+            with self.archive.open(name) as member:
+                while member.read(CHUNK_BYTES):
+                    pass
+
+
+def _read_cache(parts: _Parts, definition: str, kinds: frozenset[str]) -> Cache:
+    fields = _find(fromstring(parts.read(definition)), "cacheField")
     shared = [
-        [_value(item.tag.rpartition("}")[2], item.attrib) for items in _find(field, "sharedItems") for item in items]
+        [
+            _value(item.tag.rpartition("}")[2], item.attrib, kinds)
+            for items in _find(field, "sharedItems")
+            for item in items
+        ]
         for field in fields
     ]
-    records = _read_records(_part(parts, _records_part(parts, definition)), shared)
+    records = _read_records(parts.read(_records_part(parts, definition)), shared, kinds)
     if any(len(record) != len(fields) for record in records):
         raise ValueError(f"a record of {definition} does not have one cell per field")
     return [field.attrib["name"] for field in fields], records
 
 
-def _read_records(xml: bytes, shared: list[Cells]) -> list[Cells]:
+def _read_records(xml: bytes, shared: list[Cells], kinds: frozenset[str]) -> list[Cells]:
     """Records are nearly all of a workbook, so they are taken from the parser's events without building a tree."""
     records, open_tags, record = [], [], None
 
@@ -44,7 +79,7 @@ def _read_records(xml: bytes, shared: list[Cells]) -> list[Cells]:
         depth, kind = len(open_tags), tag if len(tag) == 1 else tag.rpartition(":")[2]
         open_tags.append(tag)
         if depth == 2 and record is not None:
-            record.append(attributes["v"] if kind == "n" else _value(kind, attributes, shared[len(record)]))
+            record.append(attributes["v"] if kind == "n" else _value(kind, attributes, kinds, shared[len(record)]))
         elif depth == 1:
             record = [] if kind == "r" else None
             if record is not None:
@@ -56,34 +91,28 @@ def _read_records(xml: bytes, shared: list[Cells]) -> list[Cells]:
     return records
 
 
-def _records_part(parts: dict[str, bytes], definition: str) -> str:
-    links_part = _part(parts, f"{CACHE_FOLDER}/_rels/{posixpath.basename(definition)}.rels")
+def _records_part(parts: _Parts, definition: str) -> str:
+    links_part = parts.read(f"{CACHE_FOLDER}/_rels/{posixpath.basename(definition)}.rels")
     links = _find(fromstring(links_part), "Relationship")
     if not links:
         raise ValueError(f"{definition} links to no records")
     link = max(links, key=lambda candidate: candidate.get("Type", "").endswith("pivotCacheRecords"))
     target = link.attrib["Target"]
     resolved = posixpath.normpath(posixpath.join("/", CACHE_FOLDER, target)).lstrip("/")
-    return resolved if resolved in parts else target
+    return resolved if resolved in parts.names else target
 
 
-def _value(kind: str, attributes: dict[str, str], shared: Sequence[str | None] = ()) -> str | None:
+def _value(kind: str, attributes: dict[str, str], kinds: frozenset[str], shared: Sequence = ()) -> str | None:
     if kind == "x":
         index = int(attributes["v"])
         if not 0 <= index < len(shared):
             raise ValueError(f"shared item {index} does not exist")
         return shared[index]
-    if kind not in ("n", "s", "m"):
+    if kind != "m" and kind not in kinds:
         raise ValueError(f"unknown kind of cell: {kind}")
     return None if kind == "m" else attributes["v"]
 
 
-def _part(parts: dict[str, bytes], name: str) -> bytes:
-    if name not in parts:
-        raise ValueError(f"{name} is missing")
-    return parts[name]
-
-
 def _find(parent: Element, local_name: str) -> list[Element]:
     """Namespaces vary between producers, so elements go by their local names."""
     return parent.findall(f".//{{*}}{local_name}")
