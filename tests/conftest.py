@@ -29,13 +29,20 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def test_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def sample_dir(test_data) -> str:
+    return str(test_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(test_data) -> str:
+    return str(test_data / "sf0.1")
 
 
 @pytest.fixture(scope="session")

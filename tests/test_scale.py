@@ -10,6 +10,7 @@ import pytest
 
 from tests.builders import NOON
 from tests.compare import assert_matches_plain_sql, assert_same_rows, tuples
+from tidysheets.analysis.imputation import allocate_withheld_months, rake_missing_months
 from tidysheets.functions.labels import fold_text
 from tidysheets.jobs import all_jobs
 from tidysheets.model import DIESEL, MEASURES, OIL
@@ -22,9 +23,12 @@ from tidysheets.operators.ordering import with_neighbours, with_segments
 from tidysheets.operators.repair import to_bronze
 from tidysheets.plans.editions import edition_changes
 from tidysheets.plans.history import volume_history
+from tidysheets.quality.anomalies import rank_unusual_rows
+from tidysheets.quality.consistency import copied_months_report
+from tidysheets.quality.rules import repeated_keys, standard_rules, with_reasons
 from tidysheets.quality.spellings import group_variants
 from tidysheets.reports.states import sales_by_uf_product
-from tidysheets.session import materialize
+from tidysheets.session import materialize, stage
 from tidysheets.sources.inputs import read_bronze, read_input
 from tidysheets.sources.workbooks import decode_workbooks
 
@@ -38,6 +42,7 @@ MULTI_STEP_JOBS = {
     "label_variant_groups",
     "rank_unusual_rows",
     "similar_series_search",
+    "workbook_inventory",
 }
 LAZY_JOBS = [
     name for name, job in all_jobs().items() if name not in MULTI_STEP_JOBS and "out" not in (job.__kwdefaults__ or {})
@@ -100,6 +105,56 @@ def test_a_workbook_with_a_third_of_all_rows_is_split_over_tasks(spark, settings
     assert sizes.max() < 27_000 / 10
 
 
+@pytest.fixture(scope="module")
+def hot_dir(spark, tmp_path_factory) -> str:
+    """Bronze in which a third of the rows has one key, a third one list of volumes, and a third one product."""
+    folder = tmp_path_factory.mktemp("hot")
+    one_key, pasted, one_product = (f"id % 3 = {number}" for number in range(3))
+    rows = spark.range(0, 45_000, numPartitions=24).selectExpr(
+        f"if({one_key}, -1, id) AS source_id",
+        f"concat(if({one_key}, 'A', if({one_product}, 'B', string(id % 5000))), ' (m3)') AS combustivel",
+        "2020D AS ano",
+        "'SUL' AS regiao",
+        "'ARUVÉ' AS estado",
+        *(
+            f"if({pasted}, {place + 1}, if({place} = id % 13, NULL, 1 + pmod(hash(id, {place}), 9999))) / 1D AS {name}"
+            for place, name in enumerate(MEASURES[:-1])
+        ),
+        "1e6D AS vol_total",
+    )
+    rows.write.parquet(str(folder / "bronze_oil.parquet"))
+    rows.limit(0).write.parquet(str(folder / "bronze_diesel.parquet"))
+    return str(folder)
+
+
+HOT_JOINS = {
+    "copied_months_report": copied_months_report,
+    "allocate_withheld_months": allocate_withheld_months,
+    "rake_missing_months": rake_missing_months,
+    "rank_unusual_rows": rank_unusual_rows,
+    "with_reasons": lambda spark, folder: with_reasons(
+        bronze := read_bronze(spark, folder, OIL), stage(repeated_keys(bronze)), standard_rules(2000, 2025)
+    ),
+}
+
+
+@pytest.mark.parametrize("name", HOT_JOINS)
+def test_a_join_key_with_a_third_of_all_rows_is_split_over_tasks(spark, hot_dir, settings, name):
+    settings(NO_BROADCASTS)
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "48",
+            "spark.sql.files.maxPartitionBytes": "100k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    tasks = HOT_JOINS[name](spark, hot_dir).selectExpr("spark_partition_id() AS task", "*").toArrow()["task"]
+    sizes = np.unique(tasks, return_counts=True)[1]
+    assert sizes.sum() >= 15_000 > 4 * sizes.max()
+
+
 def test_neighbouring_rows_equal_those_of_one_window(spark, settings):
     settings({"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(2)
