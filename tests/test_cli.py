@@ -4,11 +4,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import bronze_row, records, revision, write_inputs, write_table, xlsx
+from tests.builders import bronze_row, records, revision, workbook, write_inputs, write_table, xlsx
 from tests.compare import assert_same_rows, tuples
 from tidysheets.cli import main
 from tidysheets.jobs import all_jobs
-from tidysheets.model import DIESEL, HEADERS, OIL
+from tidysheets.model import DIESEL, HEADERS, OIL, SILVER_COLUMNS
 
 
 def test_a_folder_of_workbooks_can_be_refreshed_and_queried(spark, tmp_path):
@@ -47,7 +47,9 @@ def test_silver_and_gold_can_be_loaded_from_the_bronze_file_of_another_tool(lake
     cells = ["GÁS (m3)", 2020, "SUL", "ARUVÉ", "1.5", "n/d", *range(10), 46.50049]
     pq.write_table(pa.table({header: [cell] for header, cell in zip(HEADERS, cells)}), tmp_path / "diesel.parquet")
     main(["load", DIESEL.name, str(tmp_path / "diesel.parquet"), "--lake", lake.root])
-    assert tuples(lake.scan_silver(DIESEL)) == [(1.5, None, *range(10), 46.5, "GÁS", "m3", 2020, "ARUVÉ", "SUL")]
+    assert tuples(lake.scan_silver(DIESEL).select(*SILVER_COLUMNS)) == [
+        (1.5, None, *range(10), 46.5, "GÁS", "m3", 2020, "ARUVÉ", "SUL")
+    ]
     assert lake.scan_gold(DIESEL).count() == 12
 
 
@@ -66,6 +68,25 @@ def test_a_feed_can_be_followed_from_a_bronze_table(lake, tmp_path):
     )
 
 
+def test_followed_workbooks_are_visible_in_sql_and_can_be_compacted_and_revised(lake, tmp_path):
+    feed, in_lake = tmp_path / "feed", ["--lake", lake.root]
+    for number in (1, 2):
+        write_table(feed / f"{number}.parquet", "workbooks", [workbook(number, xlsx(records(3), records(2, 3)))])
+        main(["follow", "workbooks", str(feed), *in_lake])
+
+    def row_counts(name: str) -> list[tuple]:
+        counts = ", ".join(f"(SELECT count(*) FROM gold_{dataset.name}) AS {dataset.name}" for dataset in (OIL, DIESEL))
+        main(["sql", f"SELECT {counts}", *in_lake, "--save", str(tmp_path / name)])
+        return tuples(pq.read_table(tmp_path / name))
+
+    assert row_counts("followed") == [(72, 48)]
+    main(["compact", *in_lake])
+    assert len(lake.scan_gold(OIL).inputFiles()) == 1
+    write_table(tmp_path / "revisions.parquet", "oil_revisions", [revision(7)])
+    main(["merge", str(tmp_path / "revisions.parquet"), *in_lake])
+    assert row_counts("merged") == [(12, 48)]
+
+
 @pytest.mark.parametrize("name", all_jobs())
 def test_every_job_explains_itself(name, capsys):
     with pytest.raises(SystemExit, match="0"):

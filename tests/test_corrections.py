@@ -11,7 +11,6 @@ from tidysheets.plans.corrections import (
     StateReport,
     backfill_year,
     gold_upsert_revisions,
-    load_revisable_gold,
     state_report_incremental_update,
     upsert_gold,
 )
@@ -19,11 +18,12 @@ from tidysheets.plans.history import volume_versions
 from tidysheets.plans.loads import load_gold_directly
 from tidysheets.quality.rules import quarantine_bad_rows
 from tidysheets.sources.inputs import read_bronze, read_input
+from tidysheets.sources.lake import Lake
 
 
 def files_by_year(table_folder: Path) -> dict[str, set]:
     return {
-        year.name: {(file.name, file.stat().st_mtime_ns) for file in year.iterdir()}
+        year.name: {(file.name, file.stat().st_mtime_ns) for file in year.rglob("*.parquet")}
         for year in table_folder.glob("year=*")
     }
 
@@ -35,7 +35,8 @@ def in_two_parts(spark, data_dir):
 
 
 def test_revisions_can_be_merged_into_gold_in_any_parts(spark, awkward_dir, lake):
-    load_revisable_gold(read_bronze(spark, awkward_dir, OIL), lake)
+    lake = Lake(spark, lake.root, buckets=3)
+    load_gold_directly(read_bronze(spark, awkward_dir, OIL), lake, OIL)
     for part in in_two_parts(spark, awkward_dir):
         upsert_gold(part, lake)
     stored = lake.scan_gold(OIL).select(
@@ -46,7 +47,7 @@ def test_revisions_can_be_merged_into_gold_in_any_parts(spark, awkward_dir, lake
 
 def test_a_merge_rewrites_only_the_years_it_changes_and_a_repeat_none(spark, lake, tmp_path):
     folder = tmp_path / "lake" / "gold" / OIL.name
-    load_revisable_gold(frame(spark, "bronze_oil", [bronze_row(ano=2019.0), bronze_row(), bronze_row()]), lake)
+    load_gold_directly(frame(spark, "bronze_oil", [bronze_row(ano=2019.0), bronze_row(), bronze_row()]), lake, OIL)
     revisions = frame(
         spark, "oil_revisions", [revision(1, [None] * 12), revision(2, estado=None), revision(2, estado=None)]
     )
@@ -61,9 +62,26 @@ def test_a_merge_rewrites_only_the_years_it_changes_and_a_repeat_none(spark, lak
     assert tuples(lake.table("rejected", "unkeyed_revisions").read().select("revision_id")) == [(2,)]
 
 
-def test_a_table_without_versions_refuses_revisions(spark, lake):
+def test_merging_one_key_leaves_the_other_buckets_of_its_year_alone(spark, tmp_path):
+    lake, folder = Lake(spark, str(tmp_path), buckets=8), tmp_path / "gold" / OIL.name
+    load_gold_directly(frame(spark, "bronze_oil", [bronze_row(source_id=source) for source in range(80)]), lake, OIL)
+    before = set(folder.glob("year=2020/bucket=*/*.parquet"))
+    upsert_gold(frame(spark, "oil_revisions", [revision(1, [2.0] * 12)]), Lake(spark, str(tmp_path)))
+    after = set(folder.glob("year=2020/bucket=*/*.parquet"))
+    assert (len(before), len(after), len(before & after)) == (8, 8, 7)
+    assert tuples(lake.scan_gold(OIL).selectExpr("count(*)", "sum(volume)")) == [(960, 79 * 78.0 + 24)]
+
+
+def test_a_later_merge_keeps_the_revisions_that_an_earlier_one_rejected(spark, lake):
     load_gold_directly(frame(spark, "bronze_oil", [bronze_row()]), lake, OIL)
-    with pytest.raises(ValueError, match="lacks published_at, revision_id, source_id"):
+    for ids in ([1, 2], [2, 3], []):
+        upsert_gold(frame(spark, "oil_revisions", [revision(number, estado=None) for number in ids]), lake)
+    assert_same_rows(lake.table("rejected", "unkeyed_revisions").read().select("revision_id"), [(1,), (2,), (3,)])
+
+
+def test_a_table_whose_rows_name_no_source_refuses_revisions(spark, lake):
+    load_gold_directly(frame(spark, "bronze_oil", [bronze_row()]).drop("source_id"), lake, OIL)
+    with pytest.raises(ValueError, match="without a source_id"):
         upsert_gold(frame(spark, "oil_revisions", [revision(1)]), lake)
 
 

@@ -3,24 +3,34 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import bronze_row, frame
 from tests.compare import assert_same_rows, tuples
-from tidysheets.model import DIESEL, OIL
+from tidysheets.model import DIESEL, OIL, SILVER_COLUMNS
 from tidysheets.operators.layers import to_silver
 from tidysheets.plans.loads import load_gold, load_silver
 from tidysheets.plans.serving import volumes_in_period
 from tidysheets.session import new_folder, shared_folder
+from tidysheets.sources import files
 from tidysheets.sources.catalog import register_table
-from tidysheets.sources.lake import Lake, both_datasets
+from tidysheets.sources.compaction import compact, partition_files
+from tidysheets.sources.lake import BY_YEAR, Lake, both_datasets
 from tidysheets.sources.table import Table, UnfinishedTableError
-from tidysheets.streaming.feeds import write_batch
 
 
 def bronze(spark, *years):
     return frame(spark, "bronze_oil", [bronze_row(ano=year) for year in years])
 
 
+def silver_form(lake):
+    return lake.scan_silver(OIL).select(*SILVER_COLUMNS, "source_id")
+
+
+def broken_rows(spark):
+    return spark.range(2).selectExpr("if(id = 1, raise_error('broken'), 5) AS value", "2020 AS year")
+
+
 def values(spark, *pairs):
     return spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, pairs))} AS rows(value, year)")
 
@@ -32,7 +42,7 @@ def test_a_load_replaces_the_whole_table_even_in_a_dynamic_session(spark, tmp_pa
     for years in ([2019.0, 2020.0], [2020.0, 2020.0, None]):
         load_silver(bronze(spark, *years), lake, OIL)
         load_gold(lake, OIL)
-    assert_same_rows(lake.scan_silver(OIL), to_silver(bronze(spark, 2020.0, 2020.0, None)))
+    assert_same_rows(silver_form(lake), to_silver(bronze(spark, 2020.0, 2020.0, None)))
     assert_same_rows(lake.scan_gold(OIL).groupBy("year").count(), [(2020, 24), (None, 12)])
     for layer in ("silver", "gold"):
         folders = {path.name for path in (tmp_path / layer / OIL.name).iterdir() if path.is_dir()}
@@ -41,7 +51,7 @@ def test_a_load_replaces_the_whole_table_even_in_a_dynamic_session(spark, tmp_pa
 
 def test_an_empty_table_keeps_its_columns(spark, lake):
     load_silver(bronze(spark), lake, OIL)
-    assert lake.scan_silver(OIL).dtypes == to_silver(bronze(spark)).dtypes
+    assert silver_form(lake).dtypes == to_silver(bronze(spark)).dtypes
     assert lake.scan_silver(OIL).count() == 0
 
 
@@ -52,29 +62,97 @@ def test_bronze_headers_survive_in_a_case_sensitive_session(spark, lake, setting
     assert lake.scan_bronze(OIL).collect() == bronze(spark, 2020.0).collect()
 
 
-def test_a_failed_load_is_not_taken_for_a_table(spark, lake):
-    table = lake.silver(OIL)
-    table.replace(values(spark, (1, 2020)), run_id="first")
+def test_a_failed_first_load_is_not_taken_for_a_table(spark, lake):
+    table = lake.table("silver", "values", BY_YEAR)
     with pytest.raises(Exception, match="broken"):
-        table.replace(
-            spark.range(2).selectExpr("if(id = 1, raise_error('broken'), id) AS value", "2020 AS year"), run_id="first"
-        )
+        table.replace(broken_rows(spark), run_id="first")
     assert not table.loaded_by("first")
     with pytest.raises(UnfinishedTableError):
         table.read()
 
 
+@pytest.mark.parametrize("layer", ["silver", "gold"])
+def test_after_a_failed_reload_the_old_rows_can_be_read_and_queried(spark, lake, layer):
+    table, write = getattr(lake, layer)(OIL), getattr(lake, f"write_{layer}")
+    write(OIL, to_silver(bronze(spark, 2019.0)), "first")
+    register_table(table, "published")
+    before = tuples(table.read())
+    with pytest.raises(Exception, match="broken"):
+        write(OIL, to_silver(bronze(spark, 2020.0)).withColumn("jan", F.raise_error("broken").cast("double")), "second")
+    assert table.loaded_by("first") and not table.loaded_by("second")
+    assert tuples(table.read()) == tuples(spark.table("published").select(table.read().columns)) == before != []
+
+
+@pytest.mark.parametrize("renames", [1, 2])
+def test_a_swap_that_breaks_off_can_be_completed(spark, lake, monkeypatch, renames):
+    table, rename, allowed = lake.table("silver", "values", BY_YEAR), files._rename, iter(range(renames))
+    table.replace(values(spark, (1, 2020)))
+
+    def stop_early(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("stopped between two renames")
+        rename(*arguments)
+
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="stopped"):
+        broken.setattr(files, "_rename", stop_early)
+        table.replace(values(spark, (2, 2021)))
+    table.recover()
+    assert tuples(table.read()) == [(2, 2021)]
+    table.replace(values(spark, (3, 2022)))
+    assert tuples(table.read()) == [(3, 2022)]
+
+
+def test_a_batch_that_was_stored_in_part_is_completed_and_not_doubled(spark, lake):
+    table = lake.table("gold", "values", BY_YEAR)
+    table.add_batch(values(spark, (1, 2020)), 0, ["value"])
+    table.add_batch(values(spark, (2, 2020)), 1, ["value"])
+    for _ in range(2):
+        table.add_batch(values(spark, (2, 2020), (3, 2021)), 1, ["value"])
+    assert_same_rows(table.read(), [(1, 2020), (2, 2020), (3, 2021)])
+
+
+def scattered(spark, lake, partition_by):
+    table = lake.table("gold", "values", partition_by)
+    rows = spark.range(0, 60_000, numPartitions=20).selectExpr("xxhash64(id) AS value", "nullif(int(id % 2), 1) AS year")
+    table.replace(rows)
+    return table, rows
+
+
+@pytest.mark.parametrize("partition_by", [BY_YEAR, ()])
+def test_compaction_keeps_every_row_meets_its_target_and_then_rests(spark, lake, partition_by):
+    table, rows = scattered(spark, lake, partition_by)
+    compact(table, target_bytes=100_000)
+    assert_same_rows(table.read(), rows)
+    assert all(1 <= found.files <= 1 + found.bytes / 50_000 < 20 for found in partition_files(table).collect())
+    compacted = table.read().inputFiles()
+    compact(table, target_bytes=100_000)
+    assert table.read().inputFiles() == compacted
+
+
+def test_a_compaction_that_breaks_off_loses_and_doubles_nothing(spark, lake, monkeypatch):
+    table, rows = scattered(spark, lake, BY_YEAR)
+
+    def lose_a_year(self, staged):
+        staged.limit(0).drop("year").write.mode("overwrite").parquet(f"{self.path}/year=0")
+        raise OSError("stopped between removing and moving")
+
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="stopped"):
+        broken.setattr(Table, "overwrite_partitions", lose_a_year)
+        compact(table)
+    table.add_batch(rows.limit(5), 0, ["value"])
+    assert_same_rows(table.read(), rows)
+
+
 def test_a_failed_replacement_leaves_the_partition_as_it_was(spark, lake):
-    table = lake.silver(OIL)
+    table = lake.table("silver", "values", BY_YEAR)
     table.replace(values(spark, (1, 2020)))
-    broken = spark.range(2).selectExpr("if(id = 1, raise_error('broken'), 5) AS value", "2020 AS year")
     with pytest.raises(Exception, match="broken"):
-        table.replace_partition(broken, 2020)
+        table.replace_partition(broken_rows(spark), 2020)
     assert tuples(table.read()) == [(1, 2020)]
 
 
 def test_one_partition_can_be_replaced_even_by_nothing(spark, lake):
-    table = lake.silver(OIL)
+    table = lake.table("silver", "values", BY_YEAR)
     table.replace(values(spark, (1, 2020), (2, 2021)))
     table.replace_partition(values(spark, (3, 2019)), 2021)
     assert tuples(table.read()) == [(1, 2020)]
@@ -100,15 +178,15 @@ def test_a_rewrite_that_breaks_off_can_be_completed(spark, lake, monkeypatch, pa
 
 
 def test_partitions_with_other_columns_are_not_mixed_into_a_table(spark, lake):
-    table = lake.gold(OIL)
+    table = lake.table("gold", "values", BY_YEAR)
     table.replace(values(spark, (1, 2020)))
     with pytest.raises(ValueError, match="other columns"):
-        write_batch(table, values(spark, (2, 2020)), batch_id=0)
+        table.append(values(spark, (2, 2020)).selectExpr("*", "0 AS other"))
     assert tuples(table.read()) == [(1, 2020)]
 
 
 def test_a_full_load_cancels_a_rewrite_that_broke_off(spark, lake, monkeypatch):
-    table = lake.silver(OIL)
+    table = lake.table("silver", "values", BY_YEAR)
     with monkeypatch.context() as broken:
         broken.setattr(Table, "recover", lambda self: None)
         table.rewrite(values(spark, (1, 2020)))
@@ -137,9 +215,10 @@ def test_a_period_does_not_open_the_files_of_other_years(spark, lake, tmp_path:
     for dataset in (OIL, DIESEL):
         load_silver(bronze(spark, 2019.0, 2020.0, None), lake, dataset)
         load_gold(lake, dataset)
-    for file in tmp_path.glob("lake/gold/*/year=*/*.parquet"):
-        if file.parent.name != "year=2020":
-            file.write_bytes(b"spoilt on purpose")
+    others = [file for file in tmp_path.glob("lake/gold/*/year=*/*/*.parquet") if "year=2020" not in file.parts]
+    assert len(others) == 4
+    for file in others:
+        file.write_bytes(b"spoilt on purpose")
     period = volumes_in_period(both_datasets(lake.scan_gold), date(2020, 2, 15), date(2020, 3, 1))
     assert sorted(volume for (volume,) in tuples(period.select("volume"))) == [2.0, 2.0, 3.0, 3.0]
 

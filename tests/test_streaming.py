@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tests import by_hand
-from tests.builders import CLEAN, sheet, write_table
+from tests.builders import CLEAN, records, revision, sheet, workbook, write_inputs, write_table, xlsx
 from tests.compare import assert_matches_plain_sql, assert_same_rows, query_terms, tuples
 from tidysheets.jobs import Job
 from tidysheets.model import DIESEL, MARKET, MEASURES, OIL, POSITION
@@ -19,8 +19,8 @@ from tidysheets.plans.corrections import REVISED_SILVER_COLUMNS
 from tidysheets.plans.extract import stored_bronze
 from tidysheets.sources.inputs import read_bronze
 from tidysheets.sources.lake import Lake, both_datasets
-from tidysheets.streaming import downloads, monitoring, revisions, sheet_rows
-from tidysheets.streaming.feeds import read_feed
+from tidysheets.streaming import downloads, feeds, monitoring, revisions, sheet_rows
+from tidysheets.streaming.feeds import ChangedInputError, read_feed
 
 
 @dataclass
@@ -93,7 +93,7 @@ def feed_with_a_crash(
 def test_shuffled_repeated_and_interrupted_feeds_give_the_batch_result(
     spark, awkward_dir, lake, tmp_path, monkeypatch, name
 ):
-    case = CASES[name]
+    case, lake = CASES[name], Lake(spark, lake.root, buckets=2)
     case.prepare(read_bronze(spark, awkward_dir, OIL), lake)
     feed_with_a_crash(case.follow, case.table, awkward_dir, lake, tmp_path / "feed", monkeypatch)
     assert_matches_plain_sql(case.job, case.read(lake), awkward_dir)
@@ -118,8 +118,9 @@ def test_late_oil_rows_correct_only_the_stored_diesel_rows_of_their_workbook(spa
     seen = []
     for number, rows in enumerate(deliveries):
         write_table(feed / f"{number}.parquet", "sheet_rows", rows)
-        sheet_rows.follow_sheet_rows(read_feed(spark, str(feed), "sheet_rows"), lake).awaitTermination()
-        untouched = set(tmp_path.glob(f"lake/bronze/{DIESEL.name}/batch=0/*"))
+        arriving = read_feed(spark, str(feed), "sheet_rows")
+        sheet_rows.follow_sheet_rows(arriving, lake, segment_bytes=1).awaitTermination()
+        untouched = set(tmp_path.glob(f"lake/bronze/{DIESEL.name}/segment=0/*"))
         seen.append((untouched, set(tuples(lake.scan_bronze(DIESEL).select(*MEASURES))) == {tuple(CLEAN)}))
     assert [clean for _, clean in seen] == [True, False, True]
     assert seen[0][0] == seen[2][0] != set()
@@ -128,3 +129,27 @@ def test_late_oil_rows_correct_only_the_stored_diesel_rows_of_their_workbook(spa
 def test_replaying_into_the_same_lake_again_changes_nothing(spark, awkward_dir, lake):
     first = tuples(downloads.stream_workbooks_to_gold(spark, awkward_dir, out=lake.root, deliveries=2))
     assert_same_rows(downloads.stream_workbooks_to_gold(spark, awkward_dir, out=lake.root, deliveries=2), first)
+
+
+def test_a_used_lake_takes_the_new_rows_of_a_grown_input_and_refuses_a_smaller_one(spark, lake, tmp_path):
+    def counted(rows: int) -> list[tuple]:
+        data_dir = write_inputs(tmp_path / str(rows), oil_revisions=[revision(number) for number in range(rows)])
+        return tuples(monitoring.stream_daily_quality(spark, data_dir, out=lake.root, deliveries=1).select("revisions"))
+
+    assert [counted(2), counted(5)] == [[(2,)], [(5,)]]
+    with pytest.raises(ChangedInputError):
+        counted(3)
+
+
+@pytest.mark.parametrize("table", ["workbooks", "sheet_rows"])
+def test_files_and_folders_do_not_pile_up_with_the_batches(spark, lake, tmp_path, monkeypatch, table):
+    monkeypatch.setattr(feeds, "BATCHES_PER_COMPACTION", 2)
+    follow, stored = {
+        "workbooks": (downloads.follow_workbooks, lambda: lake.scan_gold(OIL).where("month = 1")),
+        "sheet_rows": (sheet_rows.follow_sheet_rows, lambda: lake.scan_bronze(OIL)),
+    }[table]
+    for number in range(4):
+        rows = [workbook(number, xlsx(records(2)))] if table == "workbooks" else sheet(OIL.sheet, 2, workbook_id=number)
+        write_table(tmp_path / "feed" / f"{number}.parquet", table, rows)
+        follow(read_feed(spark, str(tmp_path / "feed"), table), lake).awaitTermination()
+    assert (stored().count(), len(stored().inputFiles())) == (8, 1)

@@ -1,22 +1,28 @@
 """The jobs on workbooks, which SQL cannot state, against a reading of each file by hand."""
 
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from tests import by_hand
-from tests.builders import records, xlsx
-from tests.compare import assert_same_rows, tuples
-from tidysheets.model import DATASETS, HEADERS, OIL
+from tests.builders import cache_parts, records, workbook, write_inputs, xlsx, zipped
+from tests.compare import assert_same_rows, query_terms, records_of, tuples
+from tidysheets.model import DATASETS, HEADERS, MONTH_MEASURES, OIL
 from tidysheets.operators.combining import union_all
 from tidysheets.operators.repair import to_bronze
-from tidysheets.plans.extract import convert_workbooks_to_sheets, extract_workbooks_to_bronze, scan_pivot_caches
-from tidysheets.plans.refresh import refresh_all_layers
+from tidysheets.plans.extract import (
+    convert_workbooks_to_sheets,
+    extract_legacy_xls_to_bronze,
+    extract_workbooks_to_bronze,
+    scan_pivot_caches,
+)
+from tidysheets.plans.refresh import refresh_all_layers, refresh_then_merge_revisions
 from tidysheets.plans.steps import show_oil_cache
 from tidysheets.quality.inventory import cache_header_drift, workbook_inventory
 from tidysheets.sources.folders import read_workbook_files
 from tidysheets.sources.inputs import read_input
-from tidysheets.streaming.downloads import stream_workbooks_to_gold
+from tidysheets.streaming.downloads import compact_streamed_gold, stream_workbooks_to_gold
 
 
 def assert_unreadable_are_listed(lake, data_dir):
@@ -36,12 +42,63 @@ def test_scanning_exposes_every_record(spark, data_dir, lake):
     assert_unreadable_are_listed(lake, data_dir)
 
 
+def test_a_second_scan_into_one_lake_shows_only_its_own_input_with_cells_of_every_kind(spark, awkward_dir, lake, tmp_path):
+    scan_pivot_caches(spark, awkward_dir, out=lake.root)
+    parts = cache_parts(1, [["shared", "1", "2020-01-31T00:00:00", "#REF!"]], headers="abcd")
+    for kind, value in (("e", "shared"), ("b", "1"), ("d", "2020-01-31T00:00:00"), ("e", "#REF!")):
+        parts = {name: text.replace(f'<s v="{value}"', f'<{kind} v="{value}"') for name, text in parts.items()}
+    smaller = write_inputs(tmp_path / "smaller", workbooks=[workbook(1, zipped(parts))])
+    cells = ["shared", "1", "2020-01-31T00:00:00", "#REF!"]
+    assert tuples(scan_pivot_caches(spark, smaller, out=lake.root)) == [(1, 0, 0, list("abcd"), cells)]
+    assert extract_workbooks_to_bronze(spark, smaller).count() == 0
+
+
+def test_binary_workbooks_repair_to_rows_that_add_up(spark, sample_dir, lake):
+    rows = records_of(extract_legacy_xls_to_bronze(spark, sample_dir, out=lake.root))
+    balanced = [abs(sum(row[name] or 0 for name in MONTH_MEASURES) - (row["vol_total"] or 0)) < 0.01 for row in rows]
+    assert sum(balanced) > 0.7 * len(rows) > 0
+    unreadable = {row["workbook_id"] for row in records_of(lake.table("rejected", "unreadable_workbooks").read())}
+    assert len(unreadable) < 0.3 * read_input(spark, sample_dir, "legacy_workbooks").count()
+    assert not unreadable & {row["workbook_id"] for row in rows}
+
+
+def test_one_lake_takes_a_refresh_then_merges_and_answers_by_name(spark, data_dir, lake):
+    gold = refresh_then_merge_revisions(spark, data_dir, out=lake.root)
+    source_of = {row["workbook_id"]: row["source_id"] for row in by_hand.workbooks(data_dir)}
+    columns = "dataset, source_id, product, unit, uf, volume, year_month, year, revision_id"
+    revised = tuples(query_terms(data_dir, f"SELECT {columns} FROM monthly WHERE origin = 'current' AND revision_id NOTNULL"))
+    keys = {(*row[:5], row[7]) for row in revised}
+    loaded = [(row[1], source_of[row[0]], *row[4:], None) for row in by_hand.gold_rows(data_dir)]
+    assert_same_rows(gold.drop("created_at"), revised + [row for row in loaded if (*row[:5], row[7]) not in keys])
+
+    times = tuples(gold.selectExpr("dataset", "revision_id IS NOT NULL", "created_at").distinct())
+    refreshed = [time for _, is_revised, time in times if not is_revised]
+    assert len(refreshed) == len(DATASETS)
+    assert min(time for _, is_revised, time in times if is_revised) > max(refreshed)
+    rejected = lake.table("rejected", "unkeyed_revisions").read().select("revision_id")
+    assert_same_rows(rejected, query_terms(data_dir, "SELECT DISTINCT revision_id FROM revisions WHERE NOT keyed"))
+
+
+def test_compaction_leaves_one_file_a_year_and_all_streamed_rows(spark, sample_dir, lake):
+    years = defaultdict(list)
+    for row in by_hand.gold_rows(sample_dir):
+        years[row[1], row[-1]].append((row[0], row[7]))
+    expected = []
+    for year, rows in years.items():
+        volumes = [volume for _, volume in rows if volume is not None]
+        expected.append((*year, len(rows), len(dict(rows)), len(rows) - len(volumes), sum(volumes) if volumes else None))
+    report = compact_streamed_gold(spark, sample_dir, out=lake.root)
+    assert_same_rows(report.drop("files_before", "files_after", "bytes_after"), expected)
+    files = Counter(tuples(report.select("files_before", "files_after")))
+    assert {after for _, after in files} == {1} and max(files) > (1, 1)
+
+
 def test_extraction_stores_repaired_rows_under_the_workbook_headers(spark, data_dir, lake, tmp_path):
     assert_same_rows(extract_workbooks_to_bronze(spark, data_dir, out=lake.root), by_hand.bronze_rows(data_dir))
     assert_unreadable_are_listed(lake, data_dir)
     for dataset in DATASETS:
         assert pq.read_table(tmp_path / "lake" / "bronze" / dataset.name).column_names == [
-            "workbook_id", "row_idx", *HEADERS
+            "source_id", "workbook_id", "row_idx", *HEADERS
         ]
 
 
@@ -78,7 +135,9 @@ def test_the_inventory_describes_every_download(spark, data_dir):
         first_copy = next(other["workbook_id"] for other in workbooks if other["content"] == content)
         size, first_copy = (None, None) if content is None else (len(content), first_copy)
         expected.append((row["workbook_id"], row["file_name"], size, bool(sizes), *counts, first_copy))
-    assert_same_rows(workbook_inventory(spark, data_dir), expected)
+    inventory = workbook_inventory(spark, data_dir)
+    assert_same_rows(inventory, expected)
+    assert inventory.inputFiles() == [], "the contents are read once, before the first copies are sought"
 
 
 def test_drifting_headers_are_found(spark, data_dir):

@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.jobs import Job, all_jobs
 from tidysheets.model import DATASETS, OIL
+from tidysheets.plans.corrections import upsert_gold
 from tidysheets.plans.loads import load_gold, load_silver
 from tidysheets.plans.refresh import STAGES, ImplausibleBronzeError, run_pipeline
 from tidysheets.plans.serving import register_gold
 from tidysheets.session import build_session
+from tidysheets.sources.compaction import compact
 from tidysheets.sources.folders import read_workbook_files
-from tidysheets.sources.inputs import read_bronze, read_bronze_files
+from tidysheets.sources.inputs import SCHEMAS, read_bronze, read_bronze_files
 from tidysheets.sources.lake import Lake
 from tidysheets.sources.table import UnfinishedTableError
 from tidysheets.streaming.downloads import follow_workbooks
-from tidysheets.streaming.feeds import read_feed
+from tidysheets.streaming.feeds import ChangedInputError, read_feed
 from tidysheets.streaming.monitoring import follow_daily_quality, follow_restatements, prepare_baseline
 from tidysheets.streaming.revisions import follow_into_silver, follow_state_totals, prepare_silver
 from tidysheets.streaming.sheet_rows import follow_sheet_rows
@@ -58,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         arguments.action(SparkSession.getActiveSession() or build_session(), arguments)
-    except (FileNotFoundError, ImplausibleBronzeError, UnfinishedTableError) as problem:
+    except (ChangedInputError, FileNotFoundError, ImplausibleBronzeError, UnfinishedTableError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
 
 
@@ -71,6 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="root folder of the bronze, silver and gold layers")
     lake.add_argument("--format", default="parquet", help="Spark format of silver and gold (default: parquet)")
+    lake.add_argument("--buckets", type=int, help="buckets per year of a new table (default: by the size of its input)")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument(
         "--save", help="new folder for the whole result as Parquet; without it, the first rows are shown"
@@ -89,6 +92,13 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("bronze", help="Parquet file or folder with the workbook's headers as column names")
     load.set_defaults(action=_load)
 
+    merge = commands.add_parser("merge", parents=[lake], help="merge revisions into oil gold")
+    merge.add_argument("revisions", help="Parquet file or folder with the columns of oil_revisions")
+    merge.set_defaults(action=_merge)
+
+    compaction = commands.add_parser("compact", parents=[lake], help="fold the small files of gold into large ones")
+    compaction.set_defaults(action=_compact)
+
     sql = commands.add_parser("sql", parents=[lake, output], help="query gold_sales_oil_fuels and gold_sales_diesel")
     sql.add_argument("statement")
     sql.set_defaults(action=_sql)
@@ -122,10 +132,14 @@ def _options(job: Job) -> list[inspect.Parameter]:
     return [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
 
 
+def _lake(spark: SparkSession, arguments: argparse.Namespace) -> Lake:
+    return Lake(spark, arguments.lake, arguments.format, arguments.buckets)
+
+
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run_pipeline(
         read_workbook_files(spark, arguments.workbooks),
-        Lake(spark, arguments.lake, arguments.format),
+        _lake(spark, arguments),
         run_id=arguments.run_id,
         stop_after=arguments.stop_after,
         repair=not arguments.no_repair,
@@ -134,19 +148,29 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    lake, dataset = Lake(spark, arguments.lake, arguments.format), DATASETS_BY_NAME[arguments.dataset]
+    lake, dataset = _lake(spark, arguments), DATASETS_BY_NAME[arguments.dataset]
     load_silver(read_bronze_files(spark, arguments.bronze), lake, dataset)
     load_gold(lake, dataset)
 
 
+def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    upsert_gold(spark.read.schema(SCHEMAS["oil_revisions"]).parquet(arguments.revisions), _lake(spark, arguments))
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    lake = _lake(spark, arguments)
+    for dataset in DATASETS:
+        compact(lake.gold(dataset))
+
+
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    register_gold(Lake(spark, arguments.lake, arguments.format))
+    register_gold(_lake(spark, arguments))
     _deliver(spark.sql(arguments.statement), arguments.save)
 
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     follow, table = STREAMS[arguments.stream]
-    lake = Lake(spark, arguments.lake, arguments.format)
+    lake = _lake(spark, arguments)
     if arguments.data and arguments.stream in PREPARATIONS:
         PREPARATIONS[arguments.stream](read_bronze(spark, arguments.data, OIL), lake)
     follow(read_feed(spark, arguments.feed, table), lake, arguments.interval).awaitTermination()

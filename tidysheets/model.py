@@ -36,6 +36,15 @@ HEADERS = (*IDENTIFIER_HEADERS, *MEASURE_HEADERS)
 SILVER_COLUMNS = (*MONTHS, "total", "product", "unit", "year", "uf", "regiao")
 GOLD_COLUMNS = ("product", "unit", "uf", "volume", "year_month", "created_at", "year")
 
+# Where a stored silver or gold row comes from, with the types of these columns. Each is null where it is not known.
+LINEAGE = {
+    "source_id": "BIGINT",
+    "workbook_id": "BIGINT",
+    "row_idx": "BIGINT",
+    "revision_id": "BIGINT",
+    "published_at": "TIMESTAMP_NTZ",
+}
+
 # A market is one product in one state, a series one source's sales in a market, a key one year of a series.
 MARKET = ("product", "unit", "uf")
 SERIES = ("source_id", *MARKET)

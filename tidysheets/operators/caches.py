@@ -44,18 +44,19 @@ def to_sheet_rows(decoded: DataFrame, keep: Sequence[str]) -> DataFrame:
     return _named_cells(caches.selectExpr("*", sheet_name), [*keep, "sheet_name"])
 
 
-def select_cache(decoded: DataFrame, dataset: Dataset) -> DataFrame:
+def select_cache(decoded: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
     """One dataset's records as sheet columns of text, with their position and the workbook's `oil_rows`."""
     caches = decoded.selectExpr(
+        *keep,
         "workbook_id",
         f"{quote(dataset.name)} AS dataset",
         f"get(caches, {OIL.cache_idx}).record_count AS oil_rows",
         f"get(caches, {dataset.cache_idx}) AS cache",
     )
-    return _named_cells(caches, ["workbook_id", "dataset", "oil_rows"])
+    return _named_cells(caches, [*keep, "workbook_id", "dataset", "oil_rows"])
 
 
-def repair_cache(decoded: DataFrame, dataset: Dataset, repair: bool = True) -> DataFrame:
+def repair_cache(decoded: DataFrame, dataset: Dataset, repair: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """One dataset's records as bronze rows. Turn `repair` off for workbooks whose measures are not rotated."""
-    rows = read_cells(select_cache(decoded, dataset))
+    rows = read_cells(select_cache(decoded, dataset, keep))
     return (unshift(rows, ORDINAL) if repair else rows).drop("oil_rows")

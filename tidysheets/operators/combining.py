@@ -48,13 +48,3 @@ def cluster_by_year(rows: DataFrame) -> DataFrame:
     before they are unpivoted; rows read from a table that is partitioned by year do not need it.
     """
     return rows.hint("rebalance", "year")
-
-
-def distinct_values(rows: DataFrame, partition_column: str) -> list:
-    """The values of a partition column among `rows`: no more than the table has folders."""
-    return [value for (value,) in rows.select(partition_column).distinct().collect()]
-
-
-def in_partitions(partition_column: str, values: Sequence[int]) -> str:
-    """A filter that reads only the partitions with these values."""
-    return f"{partition_column} IN ({listed(map(str, values))})" if values else "false"

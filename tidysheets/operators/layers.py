@@ -10,7 +10,7 @@ from tidysheets.functions.cells import cast_measure, cast_year, round_total
 from tidysheets.functions.labels import extract_unit, strip_unit
 from tidysheets.functions.periods import month_start
 from tidysheets.functions.text import all_present, array_of
-from tidysheets.model import GOLD_COLUMNS, KEY, MARKET, MONTH_MEASURES, MONTHS, SHEET_COLUMNS
+from tidysheets.model import GOLD_COLUMNS, KEY, LINEAGE, MARKET, MONTH_MEASURES, MONTHS, SHEET_COLUMNS, SILVER_COLUMNS
 
 IS_KEYED = all_present(KEY)
 
@@ -67,3 +67,15 @@ def stamp_created_at(rows: DataFrame, as_of: datetime | None = None) -> DataFram
 def to_gold(silver: DataFrame, as_of: datetime | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """The monthly form: `keep`, then `product`, `unit`, `uf`, `volume`, `year_month`, `created_at` and `year`."""
     return stamp_created_at(monthly_rows(silver, keep), as_of).selectExpr(*keep, *GOLD_COLUMNS)
+
+
+def stored_silver(silver: DataFrame) -> DataFrame:
+    """The columns of every stored silver table: the silver form, then the lineage, as far as `silver` has it."""
+    lineage = (f"CAST({name if name in silver.columns else 'NULL'} AS {kind}) AS {name}" for name, kind in LINEAGE.items())
+    return silver.selectExpr(*SILVER_COLUMNS, *lineage)
+
+
+def stored_gold(silver: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The columns of every stored gold table, from stored silver rows and their `bucket`."""
+    months = stamp_created_at(monthly_rows(silver, [*LINEAGE, "bucket"]), as_of)
+    return months.selectExpr(*GOLD_COLUMNS, "month", *LINEAGE, "bucket")

@@ -8,21 +8,22 @@ from tidysheets.functions.measures import sum_known
 from tidysheets.functions.text import count_true
 from tidysheets.jobs import job
 from tidysheets.model import KEY, MARKET, MONTHS, OIL, SILVER_COLUMNS
-from tidysheets.operators.combining import aggregate, cluster_by_year, distinct_values, in_partitions, join_lookup
-from tidysheets.operators.layers import monthly_rows, to_silver
+from tidysheets.operators.combining import aggregate, join_lookup
+from tidysheets.operators.layers import stored_gold, stored_silver, to_silver
 from tidysheets.operators.revisions import (
     VERSION_COLUMNS,
     current_rows,
     newer_than_stored,
     unkeyed_revisions,
-    unrevised,
     winning_revisions,
     without_keys,
 )
-from tidysheets.session import stage
+from tidysheets.plans.loads import load_gold_directly, load_silver
+from tidysheets.session import side_by_side, stage
+from tidysheets.sources.buckets import BucketedTable
 from tidysheets.sources.inputs import read_bronze, read_input
-from tidysheets.sources.lake import BY_YEAR, Lake
-from tidysheets.sources.table import Table
+from tidysheets.sources.lake import Lake, lay_out
+from tidysheets.sources.table import NO_PARTITION
 
 REVISED_SILVER_COLUMNS = (*SILVER_COLUMNS, "source_id", "revision_id")
 REJECTED_REVISIONS = "unkeyed_revisions"
@@ -32,39 +33,44 @@ _CELLS = count_true(f"{month} IS NOT NULL" for month in MONTHS)
 
 
 def merge_winners(
-    table: Table, winners: DataFrame, to_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> None:
-    """Let each winner replace all rows of its key in a table stored by year, unless a newer one is there.
+    table: BucketedTable, winners: DataFrame, to_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> str:
+    """Let each winner replace all rows of its key, unless a newer one is there. Returns a filter for their partitions.
 
     `winners` has one row per key, and `to_rows` gives it the table's shape. The table remembers the version
-    of each key, so merges can be repeated or come in any order. Only years that change are rewritten.
+    of each key, so merges can be repeated or come in any order. Only the buckets of the winners are read, and only
+    those that change are rewritten.
     """
     table.recover()
+    if not table.facts().get("has_sources", True):
+        raise ValueError(f"{table.path} cannot take revisions, as it was loaded from rows without a source_id")
+    buckets = table.stored_buckets(winners)
+    winners = table.with_bucket(winners, buckets)
     if not table.exists():
-        table.replace(to_rows(cluster_by_year(winners)))
-        return
-    stored = table.read()
-    if missing := {*KEY, *VERSION_COLUMNS} - set(stored.columns):
-        raise ValueError(f"{table.path} cannot take revisions, as it lacks {', '.join(sorted(missing))}")
+        table.replace(to_rows(table.clustered(winners)), buckets=buckets)
+        return "true"
+    named = table.partitions_of(winners)
+    stored = table.read().where(named)
     newer = stage(newer_than_stored(winners, stored), f"{table.path}.incoming")
-    if years := distinct_values(newer, "year"):
-        merged = without_keys(stored.where(in_partitions("year", years)), newer).unionByName(to_rows(newer))
-        table.rewrite(cluster_by_year(merged))
-
+    if (changed := table.partitions_of(newer)) != NO_PARTITION:
+        table.rewrite(table.clustered(without_keys(stored.where(changed), newer).unionByName(to_rows(newer))))
+    return named
 
-def _versioned_gold(silver: DataFrame) -> DataFrame:
-    return monthly_rows(silver, ["source_id", *VERSION_COLUMNS]).drop("month")
 
-
-def load_revisable_gold(bronze: DataFrame, lake: Lake) -> None:
-    """Replace the oil gold table with one that keeps `source_id` and has room for a version."""
-    lake.write_gold(OIL, _versioned_gold(cluster_by_year(unrevised(bronze))))
+def upsert(
+    revisions: DataFrame, lake: Lake, table: BucketedTable, to_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Merge revisions into a silver or gold table, and add those without a key to the list under `rejected/`."""
+    side_by_side(
+        lake.spark,
+        lambda: merge_winners(table, stored_silver(winning_revisions(revisions)), to_rows),
+        lambda: lake.table("rejected", REJECTED_REVISIONS).add_unseen(unkeyed_revisions(revisions), ["revision_id"]),
+    )
 
 
 def upsert_gold(revisions: DataFrame, lake: Lake) -> None:
-    """Merge revisions into the stored oil gold table, and list those without a key under `rejected/`."""
-    lake.table("rejected", REJECTED_REVISIONS).replace(unkeyed_revisions(revisions))
-    merge_winners(lake.gold(OIL), winning_revisions(revisions), _versioned_gold)
+    """Merge revisions into the stored oil gold table. The rows that they bring get the time of the merge."""
+    upsert(revisions, lake, lake.gold(OIL), stored_gold)
 
 
 @job
@@ -75,7 +81,7 @@ def gold_upsert_revisions(spark: SparkSession, data_dir: str, *, out: str | None
     added if the key is new. `revision_id` is null for rows that were never revised.
     """
     lake = Lake(spark, out)
-    load_revisable_gold(read_bronze(spark, data_dir, OIL), lake)
+    load_gold_directly(read_bronze(spark, data_dir, OIL), lake, OIL)
     upsert_gold(read_input(spark, data_dir, "oil_revisions"), lake)
     return lake.scan_gold(OIL).select("source_id", *MARKET, "volume", "year_month", "year", "revision_id")
 
@@ -84,7 +90,8 @@ def backfill_year(bronze: DataFrame, revisions: DataFrame, lake: Lake, year: int
     """Rebuild one year of the stored oil silver table from bronze and its revisions; no other file is touched."""
     near = f"ano > {year - 1:d} AND ano < {year + 1:d}"
     rows = current_rows(bronze.where(near), revisions.where(near))
-    lake.silver(OIL).replace_partition(rows.hint("rebalance"), year)
+    silver = lake.silver(OIL)
+    silver.replace_partition(lay_out(silver, rows, silver.stored_buckets(rows))[0], year)
 
 
 @job
@@ -94,7 +101,7 @@ def silver_backfill_year(spark: SparkSession, data_dir: str, *, out: str | None
     All other years stay as bronze has them, whatever revisions exist for them.
     """
     lake, bronze = Lake(spark, out), read_bronze(spark, data_dir, OIL)
-    lake.write_silver(OIL, unrevised(bronze))
+    load_silver(bronze, lake, OIL)
     backfill_year(bronze, read_input(spark, data_dir, "oil_revisions"), lake, year)
     return lake.scan_silver(OIL).selectExpr(*REVISED_SILVER_COLUMNS)
 
@@ -110,12 +117,13 @@ class StateReport:
 
     def __init__(self, lake: Lake):
         self._report = lake.table("reports", "sales_by_uf_product")
-        self._ledger = lake.table("reports", "sales_by_uf_product_ledger", BY_YEAR)
+        self._ledger = lake.bucketed("reports", "sales_by_uf_product_ledger")
 
     def build(self, bronze: DataFrame) -> None:
         """Store the report from bronze alone, forgetting all revisions."""
         if self._ledger.exists():
-            self._ledger.replace(bronze.sparkSession.createDataFrame([], self._ledger.schema()))
+            nothing = bronze.sparkSession.createDataFrame([], self._ledger.schema())
+            self._ledger.replace(nothing, **self._ledger.facts())
         totals = aggregate(
             to_silver(bronze), MARKET, f"sum({_VOLUME}) AS volume_before", f"sum({_CELLS}) AS cells_before"
         )

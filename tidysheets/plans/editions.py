@@ -24,7 +24,7 @@ def load_gold_from_editions(sheet_rows: DataFrame, editions: DataFrame, lake: La
 
     def load(dataset: Dataset) -> None:
         rows = repair_workbooks(sheet_rows, editions.drop("published_at"), [dataset])
-        load_gold_directly(rows, lake, dataset, keep=["source_id", "workbook_id"])
+        load_gold_directly(rows, lake, dataset)
 
     for_each_dataset(lake.spark, load)
 

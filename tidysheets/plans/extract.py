@@ -1,6 +1,8 @@
 """From workbooks or converted sheets to the bronze layer."""
 
 import logging
+import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from tidysheets.sources.folders import read_workbook_files, write_workbook_files
 from tidysheets.sources.inputs import read_input
 from tidysheets.sources.lake import Lake, both_datasets
 from tidysheets.sources.workbooks import decode_workbooks
+from tidysheets.sources.xlsx import read_xlsx_caches
 
 log = logging.getLogger(__name__)
 
@@ -33,11 +36,15 @@ def report_unreadable(unreadable: DataFrame, lake: Lake) -> None:
 def load_bronze_from_workbooks(
     workbooks: DataFrame, lake: Lake, run_id: str | None = None, repair: bool = True
 ) -> None:
-    """Decode every workbook once, report the unreadable ones and replace both bronze tables."""
-    decoded = materialize(decode_workbooks(workbooks.select("workbook_id", "file_name", "content")))
+    """Decode every workbook once, report the unreadable ones and replace both bronze tables.
+
+    Rows keep their workbook's `source_id`, if there is such a column; revisions find their rows by it.
+    """
+    keep = ["source_id"] if "source_id" in workbooks.columns else []
+    decoded = materialize(decode_workbooks(workbooks.select(*keep, "workbook_id", "file_name", "content")))
     report_unreadable(unreadable_workbooks(decoded), lake)
     for_each_dataset(
-        lake.spark, lambda dataset: lake.write_bronze(dataset, repair_cache(decoded, dataset, repair), run_id)
+        lake.spark, lambda dataset: lake.write_bronze(dataset, repair_cache(decoded, dataset, repair, keep), run_id)
     )
 
 
@@ -75,16 +82,30 @@ def extract_workbooks_to_bronze(
     return extract_to_bronze(read_input(spark, data_dir, "workbooks"), out, repair)
 
 
+@job
+def extract_legacy_xls_to_bronze(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, repair: bool = True
+) -> DataFrame:
+    """Like `extract_workbooks_to_bronze`, for the downloads in the old binary format.
+
+    Boolean, date and error cells are text in the identifiers, and null as a year or a volume.
+    """
+    return extract_to_bronze(read_input(spark, data_dir, "legacy_workbooks"), out, repair)
+
+
 @job
 def scan_pivot_caches(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Lay the workbooks out as files, and expose every record of every cache in them, before any repair.
 
-    Cells are the delivered text, beside the cache's headers. The files stay in `files/` for a look with a
-    spreadsheet program, and unreadable ones are listed under their delivered names.
+    Cells are the delivered text, beside the cache's headers; here booleans, dates and errors count as cells too.
+    The files stay in a new folder under `files/` for a look with a spreadsheet program, and unreadable ones are
+    listed under their delivered names.
     """
     lake, workbooks = Lake(spark, out), read_input(spark, data_dir, "workbooks")
-    write_workbook_files(workbooks, f"{lake.root}/files")
-    decoded = materialize(decode_workbooks(read_workbook_files(spark, f"{lake.root}/files")))
+    folder = f"{lake.root}/files/{uuid.uuid4().hex}"
+    write_workbook_files(workbooks, folder)
+    decoder = partial(read_xlsx_caches, all_cell_kinds=True)
+    decoded = materialize(decode_workbooks(read_workbook_files(spark, folder), decoder=decoder))
     failures = unreadable_workbooks(decoded).drop("file_name")
     report_unreadable(workbooks.select("workbook_id", "file_name").join(failures, "workbook_id"), lake)
     return cache_records(decoded)

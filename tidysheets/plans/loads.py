@@ -1,15 +1,14 @@
 """From the bronze layer to silver and gold."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.functions.measures import sum_known
 from tidysheets.jobs import job
-from tidysheets.model import DIESEL, MONTH_MEASURES, MONTHS, OIL, Dataset
-from tidysheets.operators.combining import aggregate, cluster_by_year
-from tidysheets.operators.layers import to_gold, to_silver, with_key
+from tidysheets.model import DIESEL, GOLD_COLUMNS, MONTH_MEASURES, MONTHS, OIL, SILVER_COLUMNS, Dataset
+from tidysheets.operators.combining import aggregate
+from tidysheets.operators.layers import stored_gold, to_silver, with_key
 from tidysheets.session import for_each_dataset
 from tidysheets.sources.inputs import read_both_bronze, read_bronze
 from tidysheets.sources.lake import Lake, both_datasets
@@ -21,13 +20,14 @@ def load_silver(bronze: DataFrame, lake: Lake, dataset: Dataset, run_id: str | N
 
 
 def load_gold(lake: Lake, dataset: Dataset, run_id: str | None = None, as_of: datetime | None = None) -> None:
-    """Replace a dataset's gold table with the monthly rows of its stored silver table."""
-    lake.write_gold(dataset, to_gold(lake.scan_silver(dataset), as_of), run_id)
+    """Replace a dataset's gold table with the monthly rows of its stored silver table, without a shuffle."""
+    silver = lake.silver(dataset)
+    lake.gold(dataset).replace(stored_gold(silver.read(), as_of), run_id, **silver.facts())
 
 
-def load_gold_directly(bronze: DataFrame, lake: Lake, dataset: Dataset, keep: Sequence[str] = ()) -> None:
-    """Replace a dataset's gold table without storing silver. Only wide rows are shuffled."""
-    lake.write_gold(dataset, to_gold(cluster_by_year(to_silver(bronze)), keep=keep))
+def load_gold_directly(bronze: DataFrame, lake: Lake, dataset: Dataset) -> None:
+    """Replace a dataset's gold table without storing silver."""
+    lake.write_gold(dataset, to_silver(bronze))
 
 
 def _load_through_silver(data_dir: str, lake: Lake, dataset: Dataset) -> Lake:
@@ -46,13 +46,13 @@ def silver_oil_load(spark: SparkSession, data_dir: str, *, out: str | None = Non
 
     Nothing is filtered: repeats, blank rows and rows without a year stay. The last copy is replaced in full.
     """
-    return _load_through_silver(data_dir, Lake(spark, out), OIL).scan_silver(OIL)
+    return _load_through_silver(data_dir, Lake(spark, out), OIL).scan_silver(OIL).select(*SILVER_COLUMNS, "source_id")
 
 
 @job
 def silver_diesel_load(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Store the diesel bronze table in silver form, by year, as `silver_oil_load` does for oil."""
-    return _load_through_silver(data_dir, Lake(spark, out), DIESEL).scan_silver(DIESEL)
+    return _load_through_silver(data_dir, Lake(spark, out), DIESEL).scan_silver(DIESEL).select(*SILVER_COLUMNS, "source_id")
 
 
 @job
@@ -61,13 +61,13 @@ def gold_oil_load(spark: SparkSession, data_dir: str, *, out: str | None = None)
 
     Every silver row gives exactly twelve rows, so an empty month is a row with a null volume.
     """
-    return _load_through_gold(data_dir, Lake(spark, out), OIL).scan_gold(OIL)
+    return _load_through_gold(data_dir, Lake(spark, out), OIL).scan_gold(OIL).select(*GOLD_COLUMNS)
 
 
 @job
 def gold_diesel_load(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Load diesel silver, then store its monthly volumes as the gold table, as `gold_oil_load` does for oil."""
-    return _load_through_gold(data_dir, Lake(spark, out), DIESEL).scan_gold(DIESEL)
+    return _load_through_gold(data_dir, Lake(spark, out), DIESEL).scan_gold(DIESEL).select(*GOLD_COLUMNS)
 
 
 def audit_layers(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.functions.measures import is_balanced
 from tidysheets.jobs import job
-from tidysheets.model import DATASETS, SHEET_COLUMNS, Dataset
+from tidysheets.model import DATASETS, GOLD_COLUMNS, SHEET_COLUMNS, Dataset
 from tidysheets.operators.combining import aggregate, join_lookup
+from tidysheets.plans.corrections import upsert_gold
 from tidysheets.plans.extract import load_bronze_from_sheets, load_bronze_from_workbooks, stored_bronze
 from tidysheets.plans.loads import load_gold, load_gold_directly, load_silver
+from tidysheets.plans.serving import register_gold, registered_gold
 from tidysheets.session import for_each_dataset, stage
 from tidysheets.sources.inputs import read_input
 from tidysheets.sources.lake import Lake, both_datasets
@@ -93,7 +95,24 @@ def refresh_all_layers(
     """
     lake = Lake(spark, out)
     run_pipeline(read_input(spark, data_dir, "workbooks"), lake, run_id=run_id, max_unbalanced=None)
-    return both_datasets(lake.scan_gold)
+    return both_datasets(lake.scan_gold).select("dataset", *GOLD_COLUMNS)
+
+
+@job
+def refresh_then_merge_revisions(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, parts: int = 2
+) -> DataFrame:
+    """Refresh a lake from the workbooks, merge the revisions into its oil gold in `parts`, and query both by name.
+
+    The newest revision of a key replaces all its rows, however new the workbooks are. `created_at` is the time of the
+    refresh for untouched rows, and that of its merge for a row with a `revision_id`.
+    """
+    lake, revisions = Lake(spark, out), read_input(spark, data_dir, "oil_revisions")
+    run_pipeline(read_input(spark, data_dir, "workbooks"), lake, max_unbalanced=None)
+    register_gold(lake)
+    for part in range(parts):
+        upsert_gold(revisions.where(f"pmod(revision_id, {parts:d}) = {part}"), lake)
+    return registered_gold(lake).select("dataset", "source_id", *GOLD_COLUMNS, "revision_id")
 
 
 @job
@@ -108,7 +127,7 @@ def refresh_restart_after_stop(
     lake, sheet_rows, run_id = Lake(spark, out), read_input(spark, data_dir, "sheet_rows"), uuid.uuid4().hex
     run_pipeline(sheet_rows, lake, run_id=run_id, stop_after=stop_after, max_unbalanced=None)
     run_pipeline(sheet_rows, lake, run_id=run_id, max_unbalanced=None)
-    return both_datasets(lake.scan_gold)
+    return both_datasets(lake.scan_gold).select("dataset", *GOLD_COLUMNS)
 
 
 def publish_balanced(lake: Lake) -> DataFrame:
@@ -125,7 +144,7 @@ def publish_balanced(lake: Lake) -> DataFrame:
     def publish(dataset: Dataset) -> None:
         rows = lake.scan_bronze(dataset).selectExpr("workbook_id", *SHEET_COLUMNS)
         accepted = join_lookup(rows, verdicts.where("published").select("workbook_id"), ["workbook_id"])
-        load_gold_directly(accepted, lake, dataset, keep=["workbook_id"])
+        load_gold_directly(accepted, lake, dataset)
 
     for_each_dataset(lake.spark, publish)
     found = aggregate(both_datasets(lake.scan_gold), ["workbook_id"], "count(*) AS found", "sum(volume) AS gold_volume")

@@ -33,6 +33,12 @@ def register_gold(lake: Lake, prefix: str = "gold_") -> dict[Dataset, str]:
     return names
 
 
+def registered_gold(lake: Lake, prefix: str = "gold_") -> DataFrame:
+    """Register both gold tables afresh, and read them through SQL, told apart by `dataset`."""
+    names = register_gold(lake, prefix)
+    return both_datasets(lambda dataset: lake.spark.sql("SELECT * FROM IDENTIFIER(:name)", {"name": names[dataset]}))
+
+
 @job
 def register_gold_tables(
     spark: SparkSession, data_dir: str, *, out: str | None = None, prefix: str = "gold_"

@@ -1 +1 @@
-SELECT year, 12 * count(*) AS row_count FROM diesel GROUP BY year
+SELECT dataset, year, 12 * count(*) AS row_count FROM bronze GROUP BY ALL

@@ -1 +1 @@
-SELECT uf, product, unit, sum(months_sum) AS volume FROM diesel GROUP BY ALL
+SELECT dataset, uf, product, unit, sum(months_sum) AS volume FROM bronze GROUP BY ALL

@@ -1 +1 @@
-SELECT year, count(*) AS row_count FROM diesel GROUP BY year
+SELECT dataset, year, count(*) AS row_count FROM bronze GROUP BY ALL

@@ -3,6 +3,7 @@
 Each job applies a single step to a whole input table and shows what the step made of it.
 """
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,6 @@ from tidysheets.jobs import job
 from tidysheets.model import (
     CUBIC_METRES,
     DATASETS,
-    DIESEL,
     HEADERS,
     KEY,
     MEASURES,
@@ -24,6 +24,8 @@ from tidysheets.model import (
     OIL,
     POSITION,
     SHEET_COLUMNS,
+    SILVER_COLUMNS,
+    Dataset,
 )
 from tidysheets.operators.caches import repair_cache
 from tidysheets.operators.combining import aggregate, union_all
@@ -40,8 +42,8 @@ from tidysheets.operators.repair import (
 )
 from tidysheets.plans.loads import load_gold_directly, load_silver
 from tidysheets.plans.refresh import run_pipeline
+from tidysheets.plans.serving import registered_gold
 from tidysheets.session import for_each_dataset
-from tidysheets.sources.catalog import register_table
 from tidysheets.sources.inputs import read_both_bronze, read_bronze, read_input
 from tidysheets.sources.lake import Lake, both_datasets
 from tidysheets.sources.workbooks import decode_workbooks
@@ -213,47 +215,44 @@ def show_gold(spark: SparkSession, data_dir: str, *, as_of: datetime = LOAD_TIME
 
 @job
 def show_bronze_files(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Store the oil bronze table in the lake, and return it the way other tools see it, with accented headers."""
-    lake = Lake(spark, out)
-    lake.write_bronze(OIL, read_bronze(spark, data_dir, OIL))
-    return lake.bronze(OIL).read()
+    """Store both bronze tables in the lake, and return them the way other tools see them, with accented headers."""
+    lake = _loaded(Lake(spark, out), data_dir, lambda bronze, lake, dataset: lake.write_bronze(dataset, bronze))
+    return both_datasets(lambda dataset: lake.bronze(dataset).read())
+
+
+def _loaded(lake: Lake, data_dir: str, load: Callable[[DataFrame, Lake, Dataset], None]) -> Lake:
+    for_each_dataset(lake.spark, lambda dataset: load(read_bronze(lake.spark, data_dir, dataset), lake, dataset))
+    return lake
 
 
 @job
 def show_silver_partitions(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Store diesel silver, and count the rows of each stored year."""
-    lake = Lake(spark, out)
-    load_silver(read_bronze(spark, data_dir, DIESEL), lake, DIESEL)
-    return aggregate(lake.scan_silver(DIESEL), ["year"], "count(*) AS row_count")
+    """Store both silver tables, and count the rows of each stored year."""
+    silver = both_datasets(_loaded(Lake(spark, out), data_dir, load_silver).scan_silver)
+    return aggregate(silver, ["dataset", "year"], "count(*) AS row_count")
 
 
 @job
 def show_stored_silver(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Store both silver tables, and read them back with the year that their folders carry."""
-    lake = Lake(spark, out)
-    for_each_dataset(spark, lambda dataset: load_silver(read_bronze(spark, data_dir, dataset), lake, dataset))
-    return both_datasets(lake.scan_silver)
+    silver = both_datasets(_loaded(Lake(spark, out), data_dir, load_silver).scan_silver)
+    return silver.select("dataset", *SILVER_COLUMNS, "source_id")
 
 
 @job
 def show_gold_partitions(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Store diesel gold, and count the rows of each stored year."""
-    lake = Lake(spark, out)
-    load_gold_directly(read_bronze(spark, data_dir, DIESEL), lake, DIESEL)
-    return aggregate(lake.scan_gold(DIESEL), ["year"], "count(*) AS row_count")
+    """Store both gold tables, and count the rows of each stored year."""
+    gold = both_datasets(_loaded(Lake(spark, out), data_dir, load_gold_directly).scan_gold)
+    return aggregate(gold, ["dataset", "year"], "count(*) AS row_count")
 
 
 @job
 def show_registered_table(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, name: str = "diesel_sales"
+    spark: SparkSession, data_dir: str, *, out: str | None = None, prefix: str = "shown_"
 ) -> DataFrame:
-    """Store diesel gold, register it as `name`, and ask SQL for the volume per state and type."""
-    lake = Lake(spark, out)
-    load_gold_directly(read_bronze(spark, data_dir, DIESEL), lake, DIESEL)
-    register_table(lake.gold(DIESEL), name)
-    return spark.sql(
-        "SELECT uf, product, unit, sum(volume) AS volume FROM IDENTIFIER(:name) GROUP BY ALL", {"name": name}
-    )
+    """Store both gold tables, register them under `prefix`, and ask SQL for the volume per state and product."""
+    gold = registered_gold(_loaded(Lake(spark, out), data_dir, load_gold_directly), prefix)
+    return aggregate(gold, ["dataset", "uf", "product", "unit"], "sum(volume) AS volume")
 
 
 @job

@@ -1,4 +1,4 @@
-"""Small marker files on any file system that Spark can reach."""
+"""Small marker files and whole folders, on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -34,3 +34,37 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below a folder; 0 if there is no such folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
+def exchange(spark: SparkSession, live: str, spare: str) -> None:
+    """Let two folders trade names, or move `spare` into place if there is no `live` one yet."""
+    if _exists(spark, live):
+        _rename(spark, live, f"{spare}.parked")
+        finish_exchange(spark, live, spare)
+    else:
+        _rename(spark, spare, live)
+
+
+def finish_exchange(spark: SparkSession, live: str, spare: str) -> None:
+    """Complete an `exchange` that has begun, if there is one."""
+    if _exists(spark, f"{spare}.parked"):
+        if not _exists(spark, live):
+            _rename(spark, spare, live)
+        _rename(spark, f"{spare}.parked", spare)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    file_system, location = _locate(spark, old)
+    if not file_system.rename(location, _locate(spark, new)[1]):
+        raise OSError(f"Could not rename {old} to {new}")

@@ -8,11 +8,13 @@ from tidysheets.operators.combining import union_all
 from tidysheets.operators.layers import rename_columns
 
 _TIMES = "published_at timestamp_ntz, received_at timestamp_ntz"
+_DOWNLOADS = f"workbook_id bigint, source_id bigint, file_name string, {_TIMES}, content binary"
 _TEXT_CELLS = listed(f"{column} string" for column in SHEET_COLUMNS)
 _TYPED_CELLS = listed(f"{column} {'double' if column in NUMBER_COLUMNS else 'string'}" for column in SHEET_COLUMNS)
 
 SCHEMAS = {
-    "workbooks": f"workbook_id bigint, source_id bigint, file_name string, {_TIMES}, content binary",
+    "workbooks": _DOWNLOADS,
+    "legacy_workbooks": _DOWNLOADS,
     "sheet_rows": f"workbook_id bigint, source_id bigint, {_TIMES}, sheet_name string, row_idx bigint, {_TEXT_CELLS}",
     "bronze_oil": f"source_id bigint, {_TYPED_CELLS}",
     "bronze_diesel": f"source_id bigint, {_TYPED_CELLS}",

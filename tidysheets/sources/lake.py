@@ -2,14 +2,16 @@
 
 import logging
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.functions.text import quote
-from tidysheets.model import DATASETS, HEADERS, SHEET_COLUMNS, Dataset
-from tidysheets.operators.combining import cluster_by_year, union_all
-from tidysheets.operators.layers import rename_columns
+from tidysheets.model import DATASETS, HEADERS, SERIES, SHEET_COLUMNS, Dataset
+from tidysheets.operators.combining import union_all
+from tidysheets.operators.layers import rename_columns, stored_gold, stored_silver
 from tidysheets.session import new_folder
+from tidysheets.sources.buckets import BucketedTable
 from tidysheets.sources.files import qualified
 from tidysheets.sources.table import Table
 
@@ -21,27 +23,34 @@ BY_YEAR = ("year",)
 class Lake:
     """Bronze, silver and gold tables under one root. Without a root, a new one is taken in the shared folder.
 
-    Bronze is always unpartitioned Parquet; `fmt` is the Spark format of the other layers.
+    Bronze is always Parquet; `fmt` is the Spark format of the other layers. Silver and gold have one layout each,
+    whichever job writes them, so a table that was loaded in full can take merges and streams, and the other way round.
+    `buckets` fixes how many buckets a year of a new table gets; set it for tables that start small and grow.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str | None = None, fmt: str = "parquet", buckets: int | None = None):
         self.spark = spark
         self.root = qualified(spark, root or new_folder(spark, "lake"))
         self.fmt = fmt
+        self.buckets = buckets
         log.info("Tables lie under %s", self.root)
 
     def table(self, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> Table:
         """Any table of the lake, whether or not it has been written yet."""
         return Table(self.spark, f"{self.root}/{layer}/{name}", self.fmt, partition_by)
 
+    def bucketed(self, layer: str, name: str, by: tuple[str, ...] = SERIES) -> BucketedTable:
+        """A table that takes merges."""
+        return BucketedTable(self.spark, f"{self.root}/{layer}/{name}", self.fmt, bucket_by=by, buckets=self.buckets)
+
     def bronze(self, dataset: Dataset) -> Table:
         return Table(self.spark, f"{self.root}/bronze/{dataset.name}")
 
-    def silver(self, dataset: Dataset) -> Table:
-        return self.table("silver", dataset.name, BY_YEAR)
+    def silver(self, dataset: Dataset) -> BucketedTable:
+        return self.bucketed("silver", dataset.name)
 
-    def gold(self, dataset: Dataset) -> Table:
-        return self.table("gold", dataset.name, BY_YEAR)
+    def gold(self, dataset: Dataset) -> BucketedTable:
+        return self.bucketed("gold", dataset.name)
 
     def write_bronze(self, dataset: Dataset, rows: DataFrame, run_id: str | None = None) -> None:
         """Replace a bronze table with repaired rows, stored under the workbook's own accented headers."""
@@ -53,19 +62,29 @@ class Lake:
 
     def write_silver(self, dataset: Dataset, rows: DataFrame, run_id: str | None = None) -> None:
         """Replace a silver table; years that `rows` lacks vanish."""
-        self.silver(dataset).replace(cluster_by_year(rows), run_id)
+        table = self.silver(dataset)
+        laid_out, facts = lay_out(table, rows, table.buckets_for(rows))
+        table.replace(laid_out, run_id, **facts)
 
     def scan_silver(self, dataset: Dataset) -> DataFrame:
-        """A stored silver table, with the year that its folders carry."""
-        return self.silver(dataset).read()
+        """A stored silver table, with the year that its folders carry and each row's lineage."""
+        return self.silver(dataset).read().drop("bucket")
 
-    def write_gold(self, dataset: Dataset, rows: DataFrame, run_id: str | None = None) -> None:
-        """Replace a gold table, without a shuffle: derive `rows` from stored or clustered silver rows."""
-        self.gold(dataset).replace(rows, run_id)
+    def write_gold(self, dataset: Dataset, silver: DataFrame, run_id: str | None = None, as_of: datetime | None = None) -> None:
+        """Replace a gold table with the months of these silver rows, which are shuffled while they are still wide."""
+        table = self.gold(dataset)
+        laid_out, facts = lay_out(table, silver, table.buckets_for(silver))
+        table.replace(stored_gold(laid_out, as_of), run_id, **facts)
 
     def scan_gold(self, dataset: Dataset) -> DataFrame:
-        """A stored gold table; filter on `year` to skip the other years' files."""
-        return self.gold(dataset).read()
+        """A stored gold table with each row's lineage; filter on `year` to skip the other years' files."""
+        return self.gold(dataset).read().drop("bucket")
+
+
+def lay_out(table: BucketedTable, silver: DataFrame, buckets: int) -> tuple[DataFrame, dict]:
+    """Silver rows with the stored columns, clustered for a write to `table`, and the facts to record with them."""
+    rows = table.clustered(table.with_bucket(stored_silver(silver), buckets))
+    return rows, {"buckets": buckets, "has_sources": "source_id" in silver.columns}
 
 
 def both_datasets(scan: Callable[[Dataset], DataFrame]) -> DataFrame:

@@ -1,20 +1,27 @@
 """A stored table, and the ways of writing it that are safe to repeat after a failure."""
 
 import json
+import posixpath
+import random
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tidysheets.sources.files import read_text, write_text
+from tidysheets.functions.text import listed
+from tidysheets.operators.combining import join_lookup
+from tidysheets.sources.files import exchange, finish_exchange, read_text, write_text
 
 # Formats that keep their own schema and replace data in a transaction. They need their jars on the cluster.
 TRANSACTIONAL_FORMATS = {"delta"}
 
+NO_PARTITION = "false"
+
 
 class UnfinishedTableError(RuntimeError):
-    """The table does not exist, or its last load did not finish."""
+    """The table does not exist, or its first load did not finish."""
 
 
 @dataclass(frozen=True)
@@ -22,7 +29,7 @@ class Table:
     """A folder written by Spark, plus a receipt that is added once a load has finished.
 
     The receipt holds the schema, so that empty and partitioned tables read back with their columns in
-    order, and the id of the run that loaded the table, so that a restarted run knows what it can skip.
+    order, and a few facts about the load, such as the id of its run. Partition columns hold integers.
     One job at a time may write a table.
     """
 
@@ -36,9 +43,13 @@ class Table:
         return bool(self._receipt())
 
     def loaded_by(self, run_id: str) -> bool:
-        """True if that run finished loading the table and no load has begun since."""
+        """True if that run was the last to finish loading the table."""
         return self._receipt().get("run_id") == run_id
 
+    def facts(self) -> dict:
+        """What the last load has recorded."""
+        return self._receipt().get("facts", {})
+
     def schema(self) -> StructType:
         """The columns as they were written."""
         receipt = self._receipt()
@@ -54,36 +65,85 @@ class Table:
             reader = reader.schema(schema)
         return reader.load(self.path).selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def replace(self, rows: DataFrame, run_id: str | None = None) -> None:
-        """Replace the whole table; partitions that `rows` lacks vanish. `rows` must not read this table."""
-        self._staged()._withdraw_receipt()
-        self._withdraw_receipt()
-        self._writer(rows, "static").save(self.path)
-        self._write_receipt(rows.schema, run_id)
+    def partitions_of(self, rows: DataFrame) -> str:
+        """A filter for the partitions in which `rows` lie. It names no more values than the table has folders."""
+        return self.partition_filter(rows.select(*self.partition_by).distinct().collect())
+
+    def partition_filter(self, partitions: Iterable[Sequence[int | None]]) -> str:
+        """A filter that reads only the partitions with these values; `NO_PARTITION` if there are none."""
+        siblings = defaultdict(list)
+        for values in partitions:
+            tests = [f"{name} <=> {'NULL' if value is None else value}" for name, value in zip(self.partition_by, values)]
+            if not tests or values[-1] is None:
+                siblings[" AND ".join(["true", *tests])] = []
+            else:
+                siblings[" AND ".join(["true", *tests[:-1]])].append(str(values[-1]))
+        return " OR ".join(
+            f"{parent} AND {self.partition_by[-1]} IN ({listed(last)})" if last else parent
+            for parent, last in siblings.items()
+        ) or NO_PARTITION
+
+    def replace(self, rows: DataFrame, run_id: str | None = None, **facts) -> None:
+        """Replace the whole table; partitions that `rows` lacks vanish.
+
+        A table that exists stays readable until the new one is complete. That is written under `_spare/` beside it,
+        and then the two trade places, so the spare holds the previous version until the next load.
+        """
+        self.recover()
+        in_place = self.fmt in TRANSACTIONAL_FORMATS or not self.exists()
+        target = self if in_place else Table(self.spark, self._spare_path, self.fmt, self.partition_by)
+        target._overwrite(rows, run_id, facts)
+        if not in_place:
+            exchange(self.spark, self.path, target.path)
 
     def replace_partition(self, rows: DataFrame, value: int) -> None:
-        """Replace one partition with `rows`, even if there are none. `rows` must not read this table."""
-        (column,) = self.partition_by
-        condition, written = f"{column} = {value:d}", Observation()
-        rows = rows.where(condition).to(self.schema())
+        """Like `replace`, for one value of the first partition column, even if `rows` has none with it."""
+        self.recover()
+        column, *inner = self.partition_by
+        rows = rows.where(f"{column} = {value:d}").to(self.schema())
         if self.fmt in TRANSACTIONAL_FORMATS:
-            self._writer(rows, "static").option("replaceWhere", condition).save(self.path)
+            self._writer(rows, "static").option("replaceWhere", f"{column} = {value:d}").save(self.path)
             return
-        self.overwrite_partitions(rows.observe(written, F.expr("count(*) AS row_count")))
-        if not written.get.get("row_count") and rows.isEmpty():
-            nothing = rows.limit(0).drop(column)
-            nothing.write.format(self.fmt).mode("overwrite").save(f"{self.path}/{column}={value:d}")
+        live, spare = f"{self.path}/{column}={value:d}", f"{self._spare_path}-{value:d}"
+        finish_exchange(self.spark, live, spare)
+        Table(self.spark, spare, self.fmt, tuple(inner))._writer(rows.drop(column), "static").save(spare)
+        exchange(self.spark, live, spare)
+
+    def append(self, rows: DataFrame, **facts) -> None:
+        """Add rows. If that makes the table, `facts` are recorded. An append that breaks off may leave some rows."""
+        if not self.exists():
+            self.replace(rows, **facts)
+            return
+        self._check_columns(rows)
+        # Under the default attempt id, the commit would also pick up what a crashed job has left behind.
+        writer = self._writer(rows, "static").option("mapreduce.job.application.attempt.id", random.randrange(1, 2**31))
+        writer.mode("append").save(self.path)
+
+    def add_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Append the rows whose `key` is not stored yet, which is safe to repeat. It reads all stored keys."""
+        self.recover()
+        self.append((self._unseen(rows, key) if self.exists() else rows).hint("rebalance", *self.partition_by))
+
+    def add_batch(self, rows: DataFrame, batch_id: int, key: Sequence[str], **facts) -> None:
+        """Append a stream's batch exactly once. Stored keys are read only if it does not follow the last one begun."""
+        self.recover()
+        marker = f"{self.path}.batch"
+        if self.exists() and read_text(self.spark, marker) != str(batch_id - 1):
+            rows = self._unseen(rows, key)
+        write_text(self.spark, marker, str(batch_id))
+        self.append(rows, **facts)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and keep the others. `rows` must not read them.
 
         A table without partition columns is one partition.
         """
-        if self.exists() and self.schema().names != rows.columns:
-            raise ValueError(f"{self.path} holds a table with other columns: {', '.join(self.schema().names)}")
+        receipt = self._receipt()
+        if receipt:
+            self._check_columns(rows)
         self._writer(rows, "dynamic").save(self.path)
         if not self.exists():
-            self._write_receipt(rows.schema, None)
+            self._write_receipt(rows.schema, receipt.get("run_id"), receipt.get("facts", {}))
 
     def rewrite(self, rows: DataFrame) -> None:
         """Like `overwrite_partitions`, for rows that are computed from the partitions they replace.
@@ -94,23 +154,40 @@ class Table:
         if self.fmt in TRANSACTIONAL_FORMATS:
             self.overwrite_partitions(rows)
             return
-        self._staged().replace(rows)
+        self._staged()._overwrite(rows, None, {})
         self.recover()
 
     def recover(self) -> None:
-        """Complete the last `rewrite` if it broke off. Call it before reading in order to rewrite."""
+        """Complete the last `replace` or `rewrite` if it broke off. Call it before reading in order to write."""
+        finish_exchange(self.spark, self.path, self._spare_path)
         staged = self._staged()
         if staged.exists():
             self.overwrite_partitions(staged.read())
-            staged._withdraw_receipt()
+            write_text(self.spark, staged._receipt_path, "")
+
+    def _unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return join_lookup(rows, self.read().select(*key), key, "left_anti")
 
     def _staged(self) -> "Table":
         return Table(self.spark, f"{self.path}.staged")
 
+    def _overwrite(self, rows: DataFrame, run_id: str | None, facts: dict) -> None:
+        self._writer(rows, "static").save(self.path)
+        self._write_receipt(rows.schema, run_id, facts)
+
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         writer = rows.write.format(self.fmt).mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
+    def _check_columns(self, rows: DataFrame) -> None:
+        if (stored := self.schema().names) != rows.columns:
+            raise ValueError(f"{self.path} holds a table with other columns: {', '.join(stored)}")
+
+    @property
+    def _spare_path(self) -> str:
+        folder, name = posixpath.split(self.path.rstrip("/"))
+        return posixpath.join(folder, "_spare", name)
+
     @property
     def _receipt_path(self) -> str:
         return f"{self.path}/_receipt.json"
@@ -121,10 +198,6 @@ class Table:
         except json.JSONDecodeError:
             return {}
 
-    def _write_receipt(self, schema: StructType, run_id: str | None) -> None:
-        receipt = {"run_id": run_id, "schema": schema.toNullable().jsonValue()}
+    def _write_receipt(self, schema: StructType, run_id: str | None, facts: dict) -> None:
+        receipt = {"run_id": run_id, "facts": facts, "schema": schema.toNullable().jsonValue()}
         write_text(self.spark, self._receipt_path, json.dumps(receipt))
-
-    def _withdraw_receipt(self) -> None:
-        if self.exists():
-            write_text(self.spark, self._receipt_path, "")

@@ -4,34 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidysheets.jobs import job
-from tidysheets.model import MARKET, POSITION, Dataset
+from tidysheets.model import DATASETS, MARKET, POSITION, Dataset
 from tidysheets.operators.caches import repair_cache, unreadable_workbooks
-from tidysheets.operators.combining import cluster_by_year
-from tidysheets.operators.layers import monthly_rows, to_silver
+from tidysheets.operators.combining import aggregate, join_lookup
+from tidysheets.operators.layers import stored_gold, to_silver
 from tidysheets.plans.extract import UNREADABLE
+from tidysheets.plans.serving import registered_gold
 from tidysheets.session import for_each_dataset, materialize, side_by_side
-from tidysheets.sources.lake import Lake, both_datasets
+from tidysheets.sources.compaction import TARGET_FILE_BYTES, compact, partition_files
+from tidysheets.sources.lake import Lake, both_datasets, lay_out
 from tidysheets.sources.workbooks import decode_workbooks
-from tidysheets.streaming.feeds import replay, start_query, write_batch
+from tidysheets.streaming.feeds import compact_now_and_then, replay, start_query
 
 
 def follow_workbooks(workbooks: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Add each arriving workbook's monthly rows to gold. Unreadable ones are listed and do not stop the query."""
+    unreadable = lake.table("rejected", UNREADABLE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = materialize(decode_workbooks(batch))
 
         def add_to_gold(dataset: Dataset) -> None:
-            silver = cluster_by_year(to_silver(repair_cache(decoded, dataset)))
-            write_batch(lake.gold(dataset), monthly_rows(silver, ["workbook_id", "row_idx"]), batch_id)
+            gold, silver = lake.gold(dataset), to_silver(repair_cache(decoded, dataset, keep=["source_id"]))
+            gold.recover()
+            rows, facts = lay_out(gold, silver, gold.stored_buckets(silver))
+            gold.add_batch(stored_gold(rows), batch_id, ["workbook_id", "row_idx", "month"], **facts)
 
         side_by_side(
             lake.spark,
-            lambda: write_batch(lake.table("rejected", UNREADABLE), unreadable_workbooks(decoded), batch_id),
+            lambda: unreadable.add_batch(unreadable_workbooks(decoded), batch_id, ["workbook_id"]),
             lambda: for_each_dataset(lake.spark, add_to_gold),
         )
+        compact_now_and_then(batch_id, unreadable, *map(lake.gold, DATASETS))
 
-    return start_query(workbooks.select("workbook_id", "file_name", "content"), handle, lake, "workbooks", interval)
+    downloads = workbooks.select("workbook_id", "source_id", "file_name", "content")
+    return start_query(downloads, handle, lake, "workbooks", interval)
 
 
 @job
@@ -45,3 +52,37 @@ def stream_workbooks_to_gold(
     lake = Lake(spark, out)
     replay(data_dir, "workbooks", lake, lambda feed: follow_workbooks(feed, lake), deliveries)
     return both_datasets(lake.scan_gold).select(*POSITION, "month", *MARKET, "volume", "year_month", "year")
+
+
+@job
+def compact_streamed_gold(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    deliveries: int = 3,
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Stream the workbooks to gold, then fold its small files into few large ones. Returns what each year holds.
+
+    Rows and volumes are counted through SQL afterwards, beside the year's files before and after. No row changes,
+    compacting again rewrites nothing, and the stream can go on from where it was.
+    """
+    lake, year = Lake(spark, out), ["dataset", "year"]
+    replay(data_dir, "workbooks", lake, lambda feed: follow_workbooks(feed, lake), deliveries)
+
+    def files() -> DataFrame:
+        return both_datasets(lambda dataset: partition_files(lake.gold(dataset)))
+
+    before = materialize(aggregate(files(), year, "sum(files) AS files_before"))
+    for_each_dataset(spark, lambda dataset: compact(lake.gold(dataset), target_bytes))
+    after = aggregate(files(), year, "sum(files) AS files_after", "sum(bytes) AS bytes_after")
+    contents = aggregate(
+        registered_gold(lake),
+        year,
+        "count(*) AS row_count",
+        "count(DISTINCT workbook_id) AS workbook_count",
+        "count_if(volume IS NULL) AS null_volumes",
+        "sum(volume) AS volume",
+    )
+    return join_lookup(join_lookup(contents, before, year), after, year)

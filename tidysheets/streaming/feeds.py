@@ -1,12 +1,15 @@
 """Reading feeds, running queries on them, and replaying a stored table as a feed."""
 
-from collections.abc import Callable, Sequence
-from itertools import pairwise
+from collections.abc import Callable
+from itertools import count, pairwise, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidysheets.functions.text import array_of
+from tidysheets.operators.combining import union_all
+from tidysheets.session import stage
+from tidysheets.sources.compaction import compact
 from tidysheets.sources.inputs import SCHEMAS, read_input
 from tidysheets.sources.lake import Lake
 from tidysheets.sources.table import Table
@@ -14,6 +17,11 @@ from tidysheets.sources.table import Table
 BatchHandler = Callable[[DataFrame, int], None]
 
 MAX_BATCH_BYTES = 256 * 2**30
+BATCHES_PER_COMPACTION = 16
+
+
+class ChangedInputError(RuntimeError):
+    """A lake has been fed rows that the input no longer holds."""
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,21 +39,11 @@ def start_query(stream: DataFrame, handle: BatchHandler, lake: Lake, name: str,
     return writer.option("checkpointLocation", f"{lake.root}/checkpoints/{name}").start()
 
 
-def by_batch(table: Table) -> Table:
-    """The same table with one more level of partitions, so that a batch that is run again replaces its own rows."""
-    return Table(table.spark, table.path, table.fmt, (*table.partition_by, "batch"))
-
-
-def write_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Add a batch's rows to a table exactly once."""
-    by_batch(table).overwrite_partitions(rows.selectExpr("*", f"{batch_id:d}L AS batch"))
-
-
-def write_unseen(table: Table, rows: DataFrame, batch_id: int, key: Sequence[str]) -> None:
-    """Add the rows whose `key` no earlier batch has stored. Meant for tables of rare findings."""
-    if table.exists():
-        rows = rows.join(table.read().where(f"batch < {batch_id:d}"), list(key), "left_anti")
-    write_batch(table, rows.hint("rebalance"), batch_id)
+def compact_now_and_then(batch_id: int, *tables: Table) -> None:
+    """Keep the number of files in tables that a stream appends to from growing with its age."""
+    if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+        for table in tables:
+            compact(table)
 
 
 def replay(
@@ -54,23 +52,31 @@ def replay(
     """Feed input table `name` to a query in order of arrival, in `deliveries` parts of about equal size.
 
     The query is started after each delivery and stops when it has caught up, as it would under a scheduler. So
-    every delivery after the first is a restart from the checkpoint. Deliveries already made are not repeated.
+    every delivery after the first is a restart from the checkpoint. A lake that has been fed before gets only the
+    rows that it has not had; a stream cannot take rows back, so an input that has lost some is refused.
     """
     if deliveries < 1:
         raise ValueError("deliveries must be at least 1")
     spark, folder = lake.spark, f"{lake.root}/feeds/{name}"
     rows = read_input(spark, data_dir, name)
-    for number, arrived in enumerate(_arrival_spans(rows, deliveries)):
-        delivery = Table(spark, f"{folder}/delivery_{number}")
-        if not delivery.exists():
-            delivery.replace(rows.where(arrived))
+    made = list(takewhile(Table.exists, (Table(spark, f"{folder}/delivery_{number}") for number in count())))
+    if made:
+        delivered = union_all(delivery.read() for delivery in made)
+        if not delivered.exceptAll(rows).isEmpty():
+            raise ChangedInputError(f"{folder} holds rows that {data_dir} lacks. Replay into a new lake.")
+        rows = stage(rows.exceptAll(delivered))
+        if rows.isEmpty():
+            follow(read_feed(spark, folder, name)).awaitTermination()
+            return
+    for number, arrived in enumerate(_arrival_spans(rows, deliveries), start=len(made)):
+        Table(spark, f"{folder}/delivery_{number}").replace(rows.where(arrived))
         follow(read_feed(spark, folder, name)).awaitTermination()
 
 
-def _arrival_spans(rows: DataFrame, count: int) -> list[str]:
+def _arrival_spans(rows: DataFrame, parts: int) -> list[str]:
     """Conditions that split rows by day of arrival. Exact quantiles of days are cheap, and the same each time."""
     day = "unix_date(CAST(received_at AS DATE))"
-    fractions = array_of(f"{part / count}D" for part in range(count + 1))
+    fractions = array_of(f"{part / parts}D" for part in range(parts + 1))
     (cuts,) = rows.selectExpr(f"percentile({day}, {fractions})").first()
-    days = [round(cut) for cut in cuts or [0] * (count + 1)]
+    days = [round(cut) for cut in cuts or [0] * (parts + 1)]
     return [f"{day} >= {first} AND {day} < {end}" for first, end in pairwise([*days[:-1], days[-1] + 1])]

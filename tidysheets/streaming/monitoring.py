@@ -13,7 +13,7 @@ from tidysheets.operators.series import by_month, yearly_values
 from tidysheets.sources.inputs import read_bronze
 from tidysheets.sources.lake import BY_YEAR, Lake
 from tidysheets.sources.table import Table
-from tidysheets.streaming.feeds import replay, start_query, write_unseen
+from tidysheets.streaming.feeds import compact_now_and_then, replay, start_query
 
 LATE_AFTER_HOURS = 48
 
@@ -129,14 +129,15 @@ def follow_restatements(revisions: DataFrame, lake: Lake, interval: str | None =
     baseline = _baseline_table(lake).read()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_unseen(_alerts_table(lake), restatements(batch, baseline), batch_id, ["revision_id"])
+        _alerts_table(lake).add_unseen(restatements(batch, baseline), ["revision_id", "year_month"])
+        compact_now_and_then(batch_id, _alerts_table(lake))
 
     return start_query(revisions, handle, lake, "restatements", interval)
 
 
 def read_alerts(lake: Lake) -> DataFrame:
     """The alerts so far."""
-    return _alerts_table(lake).read().drop("batch")
+    return _alerts_table(lake).read()
 
 
 @job

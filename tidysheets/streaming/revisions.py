@@ -6,34 +6,29 @@ from pyspark.sql.streaming import StreamingQuery
 from tidysheets.functions.periods import is_dated
 from tidysheets.jobs import job
 from tidysheets.model import MARKET, OIL
-from tidysheets.operators.combining import distinct_values, in_partitions
-from tidysheets.operators.revisions import unkeyed_revisions, unrevised, winning_revisions
+from tidysheets.operators.revisions import winning_revisions
 from tidysheets.operators.series import monthly_totals
-from tidysheets.plans.corrections import REJECTED_REVISIONS, REVISED_SILVER_COLUMNS, merge_winners
-from tidysheets.session import side_by_side
+from tidysheets.plans.corrections import REJECTED_REVISIONS, REVISED_SILVER_COLUMNS, merge_winners, upsert
+from tidysheets.plans.loads import load_silver
 from tidysheets.sources.inputs import read_bronze
-from tidysheets.sources.lake import BY_YEAR, Lake
+from tidysheets.sources.lake import Lake
 from tidysheets.sources.table import Table
-from tidysheets.streaming.feeds import replay, start_query, write_unseen
+from tidysheets.streaming.feeds import compact_now_and_then, replay, start_query
 
 
 def prepare_silver(bronze: DataFrame, lake: Lake) -> None:
-    """Store oil silver from bronze, with room for revisions, unless an earlier start has done so."""
+    """Store oil silver from bronze, unless an earlier start has done so."""
     lake.silver(OIL).recover()
     if not lake.silver(OIL).exists():
-        lake.write_silver(OIL, unrevised(bronze))
+        load_silver(bronze, lake, OIL)
 
 
 def follow_into_silver(revisions: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Merge each batch into the stored oil silver table, and list revisions without a key under `rejected/`."""
-    rejected = lake.table("rejected", REJECTED_REVISIONS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        side_by_side(
-            lake.spark,
-            lambda: merge_winners(lake.silver(OIL), winning_revisions(batch)),
-            lambda: write_unseen(rejected, unkeyed_revisions(batch), batch_id, ["revision_id"]),
-        )
+        upsert(batch, lake, lake.silver(OIL))
+        compact_now_and_then(batch_id, lake.table("rejected", REJECTED_REVISIONS))
 
     return start_query(revisions, handle, lake, "silver_revisions", interval)
 
@@ -53,22 +48,21 @@ def stream_upsert_revisions(
 
 
 def _totals_table(lake: Lake) -> Table:
-    return lake.table("reports", "revised_monthly_totals", BY_YEAR)
+    return lake.bucketed("reports", "revised_monthly_totals", MARKET)
 
 
 def follow_state_totals(revisions: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep the newest revision of each key, and the monthly totals of those per market.
 
-    The totals of the years in a batch are added up afresh from the winners, so that superseded figures leave no
-    float residue behind. Months without any volume are stored with 0 sources, which lets a year become empty.
+    Both tables are bucketed by market. The totals of a batch's buckets are added up afresh from the winners, so that
+    superseded figures leave no float residue behind. Months without any volume are stored with 0 sources, which lets a
+    bucket become empty.
     """
-    winners, totals = lake.table("state", "winning_revisions", BY_YEAR), _totals_table(lake)
+    winners, totals = lake.bucketed("state", "winning_revisions", MARKET), _totals_table(lake)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = winning_revisions(batch).where(is_dated("year"))
-        merge_winners(winners, arrived)
-        current = winners.read().where(in_partitions("year", distinct_values(arrived, "year")))
-        totals.overwrite_partitions(monthly_totals(current, MARKET))
+        touched = merge_winners(winners, winning_revisions(batch).where(is_dated("year")))
+        totals.overwrite_partitions(monthly_totals(winners.read().where(touched), [*MARKET, "bucket"]))
 
     return start_query(revisions, handle, lake, "state_totals", interval)
 

@@ -2,78 +2,86 @@
 
 A diesel row's shift depends on how many oil rows its workbook has, and those may still be on their way. So each
 row is stored with the `shift` it was given, and is turned by the difference when the count changes.
-Bronze is partitioned by batch of arrival, and a small index tells how many rows each batch added to each sheet.
-A batch thus reads only the partitions that hold its own workbooks, and rewrites only those that it makes stale.
+Rows are appended to a `segment` until that is full, and a small index tells which segments hold each workbook.
+A batch thus reads only the segments of its own workbooks, and rewrites only those that it makes stale.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidysheets.functions.measures import WIDTH, cyclic_shift
+from tidysheets.functions.measures import cyclic_shift
 from tidysheets.jobs import job
-from tidysheets.model import DIESEL, HEADERS, OIL, POSITION, SHEET_COLUMNS
-from tidysheets.operators.combining import aggregate, distinct_values, in_partitions, join_lookup
+from tidysheets.model import DATASETS, DIESEL, HEADERS, OIL, SHEET_COLUMNS, Dataset
+from tidysheets.operators.combining import aggregate, join_lookup
 from tidysheets.operators.layers import rename_columns
 from tidysheets.operators.repair import IS_DIESEL, read_cells, rotate_measures, running_ordinal, select_sheets, unshift
 from tidysheets.plans.extract import stored_bronze
-from tidysheets.session import materialize, side_by_side
-from tidysheets.sources.lake import Lake, both_datasets
-from tidysheets.streaming.feeds import by_batch, replay, start_query, write_batch
+from tidysheets.session import materialize
+from tidysheets.sources.files import folder_bytes
+from tidysheets.sources.lake import Lake
+from tidysheets.sources.table import NO_PARTITION, Table
+from tidysheets.streaming.feeds import compact_now_and_then, replay, start_query
 
+SEGMENT_BYTES = 256 * 2**20
 
-def follow_sheet_rows(sheet_rows: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+
+def follow_sheet_rows(
+    sheet_rows: DataFrame, lake: Lake, interval: str | None = None, segment_bytes: int = SEGMENT_BYTES
+) -> StreamingQuery:
     """Add arriving rows to both bronze tables, so that after every batch they equal one repair of all rows so far."""
-    return start_query(select_sheets(sheet_rows), partial(add_sheet_rows, lake), lake, "sheet_rows", interval)
-
-
-def add_sheet_rows(lake: Lake, delivered: DataFrame, batch_id: int) -> None:
-    """Apply one batch. Everything is derived from the batch and from earlier ones, so it can be applied again."""
-    index = lake.table("state", "sheet_row_counts")
-    by_batch(lake.bronze(DIESEL)).recover()
-
-    fresh, earlier = read_cells(delivered).distinct(), None
-    if batch_id > 0:
-        workbooks = delivered.select("workbook_id").distinct()
-        earlier = materialize(index.read().where(f"batch < {batch_id:d}").join(workbooks, "workbook_id", "left_semi"))
-        stored = both_datasets(lake.scan_bronze).where(in_partitions("batch", distinct_values(earlier, "batch")))
-        fresh = fresh.join(stored, list(POSITION), "left_anti")
-    fresh = materialize(fresh)
-
-    added = aggregate(fresh, ["workbook_id", "dataset"], "count(*) AS row_count")
-    sheets = added if earlier is None else added.unionByName(earlier.drop("batch"))
-    oil_counts = aggregate(sheets.where(f"NOT {IS_DIESEL}"), ["workbook_id"], "sum(row_count) AS oil_rows")
-    oil = fresh.where(f"NOT {IS_DIESEL}").selectExpr("*", "row_idx AS ordinal")
-    diesel = running_ordinal(fresh.where(IS_DIESEL), oil_counts)
-
-    side_by_side(
-        lake.spark,
-        lambda: write_batch(index, added, batch_id),
-        lambda: write_batch(lake.bronze(OIL), _repaired(oil), batch_id),
-        lambda: write_batch(lake.bronze(DIESEL), _repaired(diesel), batch_id),
-    )
-    if earlier is not None:
-        moved = added.where(f"NOT {IS_DIESEL} AND row_count % {WIDTH} != 0")
-        stale = earlier.where(IS_DIESEL).join(moved, "workbook_id", "left_semi")
-        _correct_diesel(lake, distinct_values(stale, "batch"), oil_counts)
+    handle = partial(add_sheet_rows, lake, segment_bytes=segment_bytes)
+    return start_query(select_sheets(sheet_rows), handle, lake, "sheet_rows", interval)
+
+
+def add_sheet_rows(lake: Lake, delivered: DataFrame, batch_id: int, segment_bytes: int = SEGMENT_BYTES) -> None:
+    """Apply one batch. Each step does only what the stored rows still lack, so it can be applied again."""
+    index = lake.table("state", "workbook_segments")
+    tables = {dataset: replace(lake.bronze(dataset), partition_by=("segment",)) for dataset in DATASETS}
+    for table in (index, *tables.values()):
+        table.recover()
+
+    rows = materialize(read_cells(delivered).distinct())
+    workbooks, segment = rows.select("workbook_id").distinct(), _open_segment(index, tables, segment_bytes)
+    index.add_unseen(workbooks.selectExpr("*", f"{segment:d} AS segment"), ["workbook_id", "segment"])
+    related = tables[OIL].partitions_of(index.read().join(workbooks, "workbook_id", "left_semi"))
+
+    def stored(dataset: Dataset) -> DataFrame:
+        return lake.scan_bronze(dataset).where(related)
+
+    def add(dataset: Dataset, numbered: DataFrame) -> None:
+        if tables[dataset].exists():
+            numbered = numbered.join(stored(dataset), ["workbook_id", "row_idx"], "left_anti").select(numbered.columns)
+        repaired = unshift(numbered).selectExpr("*", f"{cyclic_shift('ordinal')} AS shift", f"{segment:d} AS segment")
+        tables[dataset].append(_with_headers(repaired.drop("ordinal")))
 
+    add(OIL, rows.where(f"NOT {IS_DIESEL}").selectExpr("*", "row_idx AS ordinal"))
+    oil_counts = aggregate(stored(OIL), ["workbook_id"], "count(*) AS oil_rows").join(workbooks, "workbook_id", "left_semi")
+    oil_counts = materialize(oil_counts)
+    add(DIESEL, running_ordinal(rows.where(IS_DIESEL), oil_counts))
+    _correct_diesel(tables[DIESEL], stored(DIESEL), oil_counts)
+    compact_now_and_then(batch_id, index, *tables.values())
 
-def _correct_diesel(lake: Lake, batches: list[int], oil_counts: DataFrame) -> None:
-    if not batches:
-        return
-    stored = lake.scan_bronze(DIESEL).where(in_partitions("batch", batches))
+
+def _open_segment(index: Table, tables: dict[Dataset, Table], segment_bytes: int) -> int:
+    """The newest segment, or the next if that is full."""
+    (newest,) = index.read().selectExpr("coalesce(max(segment), 0)").first() if index.exists() else (0,)
+    size = sum(folder_bytes(index.spark, f"{table.path}/segment={newest}") for table in tables.values())
+    return newest + (size >= segment_bytes)
+
+
+def _correct_diesel(table: Table, stored: DataFrame, oil_counts: DataFrame) -> None:
     counted = join_lookup(stored, oil_counts, ["workbook_id"], "left").selectExpr(
         "*", f"coalesce({cyclic_shift('row_idx + oil_rows')}, shift) AS new_shift"
     )
-    corrected = rotate_measures(counted, "new_shift - shift").selectExpr(
-        *("new_shift AS shift" if name == "shift" else name for name in stored.columns)
-    )
-    by_batch(lake.bronze(DIESEL)).rewrite(_with_headers(corrected).hint("rebalance", "batch"))
-
-
-def _repaired(rows: DataFrame) -> DataFrame:
-    return _with_headers(unshift(rows).selectExpr("*", f"{cyclic_shift('ordinal')} AS shift").drop("ordinal"))
+    stale = table.partitions_of(counted.where("new_shift != shift"))
+    if stale != NO_PARTITION:
+        corrected = rotate_measures(counted.where(stale), "new_shift - shift").selectExpr(
+            *("new_shift AS shift" if name == "shift" else name for name in stored.columns)
+        )
+        table.rewrite(_with_headers(corrected).hint("rebalance", "segment"))
 
 
 def _with_headers(rows: DataFrame) -> DataFrame:
