@@ -43,7 +43,8 @@ class PlainModel:
 
 
 def test_counts_are_exact_and_held_out_texts_beat_the_baseline(spark, sample_dir):
-    rows = [(row["doc_id"], zlib.crc32(b"%d" % row["doc_id"]) % 10 == 0, row["text"]) for row in stored_documents(sample_dir)]
+    texts = {row["doc_id"]: row["text"] for row in stored_documents(sample_dir)}
+    rows = [(doc_id, zlib.crc32(b"%d" % doc_id) % 10 == 0, text) for doc_id, text in texts.items()]
     model = PlainModel([text for _, held_out, text in rows if not held_out])
     found = records_of(language_model_scores(spark, sample_dir))
     assert_same_rows([tuple(row.values())[:6] for row in found], [(*row[:2], *model.base(row[2])) for row in rows])
@@ -74,10 +75,9 @@ def test_the_weights_follow_the_order_of_the_source_and_ignore_held_out_texts(sp
         return " ".join(map(str, words))
 
     rows = [(doc_id, chain()) for doc_id in range(60)] + [(-1, chain())]
-    scores = [
-        dict(tuples(score_documents(documents(spark, rows + more), F.expr("doc_id >= 0")).select("doc_id", "perplexity")))
-        for more in ([], [(-2, "0 0 0 0 " * 500)])
-    ]
+    corpora = (documents(spark, rows + more) for more in ([], [(-2, "0 0 0 0 " * 500)]))
+    scored = (score_documents(corpus, training=F.expr("doc_id >= 0")) for corpus in corpora)
+    scores = [dict(tuples(result.select("doc_id", "perplexity"))) for result in scored]
     assert scores[0][-1] == pytest.approx(scores[1][-1]) and 2 < scores[0][-1] < 2.3
 
 

@@ -28,7 +28,9 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
 
 def test_the_family_is_chosen_first_and_then_the_language(model):
     assert model.between.rivals == ["germanic", "romance"]
-    assert {name: contest.rivals for name, contest in model.within.items()} == {"germanic": ["de", "en"], "romance": ["es", "fr"]}
+    assert {name: contest.rivals for name, contest in model.within.items()} == {
+        "germanic": ["de", "en"], "romance": ["es", "fr"]
+    }
 
 
 def test_short_texts_are_told_by_their_text_alone(spark, model):
@@ -42,7 +44,10 @@ def test_odd_rows_get_an_answer_and_only_those_without_a_letter_are_undetermined
     rows = tuples(identify_language(given, model).select("text", "lang_pred", "score"))
     assert len(rows) == len(odd_rows())
     for text, lang, score in rows:
-        assert (lang in SYLLABLES and 0 < score <= 1) if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
+        if any(map(str.isalpha, text or "")):
+            assert lang in SYLLABLES and 0 < score <= 1
+        else:
+            assert (lang, score) == ("und", 0)
 
 
 def test_the_filter_drops_texts_in_no_learned_language(spark, model):

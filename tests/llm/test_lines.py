@@ -13,7 +13,8 @@ RESULT = ["doc_id", "text", "n_lines", "n_dropped"]
 def plain_report(data_dir: str):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        return connection.sql(files("tidysheets.llm").joinpath("sql/line_dedup_report.sql").read_text()).to_arrow_table()
+        statement = files("tidysheets.llm").joinpath("sql/line_dedup_report.sql").read_text(encoding="utf-8")
+        return connection.sql(statement).to_arrow_table()
 
 
 def test_the_report_equals_its_sql_and_runs_no_python(spark, sample_dir):

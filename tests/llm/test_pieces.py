@@ -42,7 +42,9 @@ def plain_agenda(text: str, dropout: float, key: int = 5) -> list[int]:
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text(st.sampled_from("the ring  \n.,'é日🛢1\x00") | st.characters(codec="utf-8")), min_size=1, max_size=4))
+@given(
+    st.lists(st.text(st.sampled_from("the ring  \n.,'é日🛢1\x00") | st.characters(codec="utf-8")), min_size=1, max_size=4)
+)
 def test_no_dropout_gives_the_ids_of_the_library_and_any_dropout_decodes_in_it(texts):
     texts = [text.replace("▁", "") for text in texts]
     assert segment(texts, 0.0) == loaded()[0].encode(texts)
@@ -77,7 +79,8 @@ def test_odd_rows_make_a_round_trip_that_depends_only_on_seed_and_id(spark):
     encoded = encode_pieces(given, seed=1)
     decoded = decode_pieces(encoded.drop("text")).select("doc_id", "text", "lossless")
     assert_same_rows(decoded, [(doc_id, text or "", True) for doc_id, text in odd_rows()])
-    ids = [sorted(tuples(rows.select("piece_ids"))) for rows in (encoded, *(encode_pieces(given.coalesce(1), seed=n) for n in (1, 2)))]
+    again = [encode_pieces(given.coalesce(1), seed=seed) for seed in (1, 2)]
+    ids = [sorted(tuples(rows.select("piece_ids"))) for rows in (encoded, *again)]
     assert ids[0] == ids[1] != ids[2]
 
 

@@ -28,7 +28,8 @@ def test_measures_are_exact_and_verdicts_agree_with_the_labels(spark, sample_dir
     assert_same_rows([tuple(row[name] for name in BASE) for row in verdicts], expected)
     assert not any(row["kept"] for row in verdicts if row["base_failed"])
     labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()}
-    kept = [[row["kept"] for row in verdicts if labels.get(row["doc_id"]) == label and not row["base_failed"]] for label in (0, 1)]
+    passed = [row for row in verdicts if not row["base_failed"]]
+    kept = [[row["kept"] for row in passed if labels.get(row["doc_id"]) == label] for label in (0, 1)]
     assert np.mean(kept[0]) < 0.25 and np.mean(kept[1]) > 0.99
 
 

@@ -97,10 +97,14 @@ def test_odd_rows_can_be_read_counted_and_found_across_shards(spark, tmp_path, s
     assert len(list(tmp_path.glob("tokens/shards/*.parquet"))) > 8
     shards = TokenShards(spark, path)
     stored = tuples(shards.documents().orderBy("start"))
-    assert Counter((row[0], row[3]) for row in stored) == Counter((key, packed(plain_ids(text, 7))) for key, text in odd_rows())
+    assert Counter((row[0], row[3]) for row in stored) == Counter(
+        (key, packed(plain_ids(text, 7))) for key, text in odd_rows()
+    )
     assert [row[0] for row in stored] == sorted((key for key, _ in odd_rows()), key=lambda key: (key is None, key))
 
-    stream = [(row[0], offset, token) for row in stored for offset, token in enumerate(np.frombuffer(row[3], "<u4").tolist())]
+    stream = [
+        (row[0], offset, token) for row in stored for offset, token in enumerate(np.frombuffer(row[3], "<u4").tolist())
+    ]
     stream = [(position, *place) for position, place in enumerate(stream)]
     assert_same_rows(shards.tokens(len(stream) - 3000, len(stream) + 5), stream[-3000:])
     assert_same_rows(shards.occurrences(7), [place[:3] for place in stream if place[3] == 7])

@@ -46,7 +46,9 @@ def refers(call_id):
 CHATS = {
     "": one_call('{"city": "x", "days": 7, "unit": "°C", "hourly": null}'),
     " by reference": [*one_call(GOOD), calls(2, ("b", "weather", '{"city": {"$ref": "a"}}')), result(3, "b")],
-    " with nulls": [(None, None, None, None, None), (0, "user", "", [], None), (1, "assistant", "x" * 10**6, [None], None)],
+    " with nulls": [
+        (None, None, None, None, None), (0, "user", "", [], None), (1, "assistant", "x" * 10**6, [None], None)
+    ],
     "unknown_tool": one_call("{}", "horoscope"),
     "unknown_tool without a name": one_call("{}", None),
     "malformed_arguments": one_call('{"city": '),
@@ -67,7 +69,9 @@ CHATS = {
     "orphan_result": [result(0, "a")],
     "unresolved_reference": one_call(refers("nothing"), "note"),
     "unresolved_reference ahead": [*one_call(refers("b"), "note"), calls(2, ("b", "note", "{}")), result(3, "b")],
-    "circular_reference": [calls(0, ("a", "note", refers("b")), ("b", "note", refers("a"))), result(1, "a"), result(2, "b")],
+    "circular_reference": [
+        calls(0, ("a", "note", refers("b")), ("b", "note", refers("a"))), result(1, "a"), result(2, "b")
+    ],
 }
 
 
@@ -96,7 +100,9 @@ def test_calls_and_results_come_in_the_order_of_their_references(spark):
     chat = [
         (9, "assistant", 'Take a "coat".', None, None),
         result(2, "c", "third"),
-        calls(1, ("c", "note", refers("b")), ("b", "note", refers("a")), ("a", "weather", '{ "days": 2.0, "city": "é" }')),
+        calls(
+            1, ("c", "note", refers("b")), ("b", "note", refers("a")), ("a", "weather", '{ "days": 2.0, "city": "é" }')
+        ),
         result(4, "a", "first"),
         result(3, "b", "second"),
         (0, "user", "Weather?", None, None),
@@ -119,7 +125,8 @@ def test_calls_and_results_come_in_the_order_of_their_references(spark):
 
 
 def test_a_long_conversation_continues_in_parts_and_tied_turns_all_stay(spark):
-    chat = [(turn // 2, "user", str(turn), None, None) for turn in range(18)] + [calls(9, ("a", "note", "{}")), result(10, "a")]
+    chat = [(turn // 2, "user", str(turn), None, None) for turn in range(18)]
+    chat += [calls(9, ("a", "note", "{}")), result(10, "a")]
     rows = records_of(format_conversations(messages(spark, [(1, chat)]), TOOLS, turns_per_record=5))
     assert sorted((row["part"], row["n_messages"], row["valid"]) for row in rows) == [(0, 10, True), (1, 10, True)]
 

@@ -45,7 +45,9 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.93, tile_va
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    rows = embeddings.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", "label", "CAST(embedding AS ARRAY<DOUBLE>) AS vector")
+    rows = embeddings.selectExpr(
+        "CAST(vec_id AS BIGINT) AS vec_id", "label", "CAST(embedding AS ARRAY<DOUBLE>) AS vector"
+    )
     finite = "forall(vector, value -> coalesce(abs(value) < double('inf'), false))"
     usable = rows.where(f"label IS NOT NULL AND {finite} AND exists(vector, value -> value != 0)")
     distinct = aggregate(usable, ["label", "vector"], "min(vec_id) AS first", "count(*) AS copies")
@@ -57,7 +59,8 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.93, tile_va
     found = store(_tile_pairs(tiles, threshold).mapInArrow(compare, "node bigint, links bigint, root bigint"))
 
     groups = with_group_minimum(distinct, found.selectExpr("node AS a", "root AS b"))
-    results = distinct.drop("first").join(groups, "node").join(aggregate(found, ["node"], "sum(links) AS links"), "node", "left")
+    links = aggregate(found, ["node"], "sum(links) AS links")
+    results = distinct.drop("first").join(groups, "node").join(links, "node", "left")
     return join_lookup(rows, results, ["label", "vector"], "left").selectExpr(
         "vec_id",
         "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
@@ -125,7 +128,7 @@ def _tiles(distinct: DataFrame, axes: np.ndarray, tile_values: int) -> DataFrame
 
     sized = distinct.withColumn("size", F.size("vector"))
     placed = join_lookup(sized, aggregate(sized, ["label", "size"], "min(node) AS group_id"), ["label", "size"])
-    placed = placed.select("group_id", "size", "node", "copies", "vector", F.arrow_udf(leading, "double")("vector").alias("leading"))
+    placed = placed.drop("label", "first").withColumn("leading", F.arrow_udf(leading, "double")("vector"))
     order = ["group_id", "leading", "node"]
     return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(cut, TILE)
 
@@ -135,7 +138,8 @@ def _tile_pairs(tiles: DataFrame, threshold: float) -> DataFrame:
     reach = math.sqrt(2 - 2 * threshold + 2 * SLACK)
     ranges = tiles.select("group_id", "tile", "low", "high")
     near = f"a.group_id = b.group_id AND a.tile <= b.tile AND greatest(a.low - b.high, b.low - a.high) <= {reach}D"
-    pairs = ranges.alias("a").join(ranges.alias("b"), F.expr(near)).selectExpr("a.tile AS left_tile", "b.tile AS right_tile")
+    pairs = ranges.alias("a").join(ranges.alias("b"), F.expr(near))
+    pairs = pairs.selectExpr("a.tile AS left_tile", "b.tile AS right_tile")
     for side in ("left", "right"):
         contents = tiles.selectExpr(f"tile AS {side}_tile", f"struct(tile, nodes, copies, vectors) AS {side}")
         pairs = join_lookup(pairs, contents, [f"{side}_tile"])

@@ -49,7 +49,9 @@ def score_documents(
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
     corpus = count_ngrams(documents, training, order, block_bytes)
     scores = corpus.map_blocks(partial(_score, totals=corpus.totals, weights=learn_weights(corpus)), SCORES)
-    return scores.selectExpr("*", f"{corpus.totals.tokens}L AS train_tokens", "pow(10, -score / n_tokens) AS perplexity")
+    return scores.selectExpr(
+        "*", f"{corpus.totals.tokens}L AS train_tokens", "pow(10, -score / n_tokens) AS perplexity"
+    )
 
 
 def learn_weights(corpus: CountedCorpus) -> np.ndarray:

@@ -40,6 +40,7 @@ MAX_EXAMPLES = 1000
 MAX_LANGUAGES = 64
 
 FEATURE_BITS = 15
+GOLDEN_RATIO_HASH = np.uint32(0x9E3779B1)
 LONGEST_NGRAM = 4
 BYTES_AT_ONCE = 2**20
 
@@ -80,7 +81,8 @@ def fit_language_model(
     """Learn from `text` and `lang`, leaving out rows without a language or a letter.
 
     Training is bounded by `max_examples` distinct texts, drawn by hash, of each of the `max_languages` largest
-    languages; a family takes as many from all of its languages together. A machine takes 128 kB, which bounds the model.
+    languages; a family takes as many from all of its languages together. The model is bounded too, by 128 kB for
+    each pair of rivals.
     """
     spark = labelled.sparkSession
     examples = labelled.selectExpr("CAST(lang AS STRING) AS lang", f"{TEXT} AS text")
@@ -109,7 +111,9 @@ def fit_language_model(
         sample = examples.join(F.broadcast(entries), "lang").where("draw <= last_draw")
         sample = sample.dropDuplicates(["contest", "pair", "sign", "draw"])
         sample = top_per_group(sample, ["contest", "pair", "sign"], "draw", max_examples)
-        fitted = sample.groupBy("contest", "pair").applyInArrow(_fit_machine, "contest string, pair int, weights binary")
+        fitted = sample.groupBy("contest", "pair").applyInArrow(
+            _fit_machine, "contest string, pair int, weights binary"
+        )
         machines = {(row.contest, row.pair): np.frombuffer(row.weights, np.float32) for row in fitted.collect()}
 
     def contest(name: str) -> Contest:
@@ -157,8 +161,8 @@ def features(text: str) -> Features:
         ngrams = [part]
         for length in range(1, LONGEST_NGRAM):
             ngrams.append(ngrams[-1][:-1] << 8 | part[length:])
-        hashed = np.concatenate([some[:BYTES_AT_ONCE] for some in ngrams]) * np.uint32(0x9E3779B1) >> (32 - FEATURE_BITS)
-        np.add.at(counts, hashed, 1)
+        hashed = np.concatenate([some[:BYTES_AT_ONCE] for some in ngrams]) * GOLDEN_RATIO_HASH
+        np.add.at(counts, hashed >> (32 - FEATURE_BITS), 1)
     present = np.flatnonzero(counts > 0)
     counts = counts[present]
     return present, np.sqrt(counts / counts.sum()).astype(np.float32)

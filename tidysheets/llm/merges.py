@@ -50,7 +50,9 @@ def merge_table(model: SentencePieceProcessor) -> MergeTable:
     """Read the ordinary pieces of a model. They spell spaces as such, so a space mark in a text has no piece."""
     size = model.get_piece_size()
     special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
-    ids = {model.id_to_piece(n).replace(SPACE_MARK, " "): n for n in range(size) if not any(is_a(n) for is_a in special)}
+    ids = {
+        model.id_to_piece(n).replace(SPACE_MARK, " "): n for n in range(size) if not any(is_a(n) for is_a in special)
+    }
     characters, pairs = np.zeros(0x110000, np.int32), [{} for _ in range(size)]
     for piece, number in ids.items():
         if len(piece) == 1:
@@ -74,7 +76,8 @@ def merge_table(model: SentencePieceProcessor) -> MergeTable:
         places = slots[left] + np.array(list(followers), np.int32) % widths[left]
         rights[places], merged[places] = list(followers), list(followers.values())
 
-    ranks = np.unique([-model.get_score(n) for n in range(size)], return_inverse=True)[1].astype(np.int32) << POSITION_BITS
+    _, places = np.unique([-model.get_score(n) for n in range(size)], return_inverse=True)
+    ranks = places.astype(np.int32) << POSITION_BITS
     ranks[NO_PIECE] = NO_CANDIDATE
     return MergeTable(characters, joinable, alphabet, ranks, slots, widths, rights, merged)
 

@@ -113,7 +113,9 @@ def count_ngrams(documents: DataFrame, training: Column, order: int, block_bytes
     for level in range(1, order + 1):
         ask = partial(_ask, order=level, buckets=all_tokens // BUCKET_KEYS + 1)
         questions = blocks.mapInArrow(ask, "bucket bigint, block bigint, keys binary, counts binary")
-        counted = questions.groupBy("bucket").applyInArrow(_answer, "bucket bigint, block bigint, counts binary, seen bigint")
+        counted = questions.groupBy("bucket").applyInArrow(
+            _answer, "bucket bigint, block bigint, counts binary, seen bigint"
+        )
         answers.append(store(counted).withColumn("level", F.lit(level)))
     (distinct,) = answers[0].selectExpr("coalesce(sum(seen), 0)").first()
     return CountedCorpus(blocks, union_all(answers), order, Totals(train_documents, train_tokens, distinct))

@@ -111,7 +111,9 @@ def learn_references(documents: DataFrame, rules: QualityRules = QualityRules())
     counts = texts.mapInArrow(partial(_count, rules=rules), "lang string, word string, class int, step int, n bigint")
     counts = store(aggregate(counts, ["lang", "word", "class", "step"], "sum(n) AS n"))
 
-    sizes = aggregate(counts, ["lang"], f"sum(if(class = {SPACE}, n, 0)) AS size", "sum(if(class IS NULL, n, 0)) AS words")
+    sizes = aggregate(
+        counts, ["lang"], f"sum(if(class = {SPACE}, n, 0)) AS size", "sum(if(class IS NULL, n, 0)) AS words"
+    )
     largest = sizes.where(F.col("size") >= rules.min_reference_documents).orderBy(F.desc("size"), "lang")
     word_totals = {row.lang: row.words for row in largest.limit(rules.max_languages).collect()}
     counts = counts.where(F.col("lang").isin(list(word_totals)))
@@ -125,7 +127,8 @@ def learn_references(documents: DataFrame, rules: QualityRules = QualityRules())
         steps = np.array([row.step for row in medians if row.lang == lang])
         words = [row for row in common if row.lang == lang]
         bands = np.bincount(_band(np.arange(len(words))), [row.n for row in words], len(RANK_BANDS)) / total
-        references[lang] = Reference(steps / steps.sum(), [row.word for row in words], np.append(bands, 1 - bands.sum()))
+        word_shares = np.append(bands, max(1 - bands.sum(), 0))
+        references[lang] = Reference(steps / max(steps.sum(), 1), [row.word for row in words], word_shares)
     return references
 
 

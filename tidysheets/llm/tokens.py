@@ -77,8 +77,9 @@ class Encoder:
         # With the known words in front, these keep their numbers and new words get the next ones.
         known = len(self.known_words)
         words = pa.concat_arrays([self.known_words, pack(content, cuts)]).dictionary_encode()
-        new = (words.dictionary.slice(first, WORDS_PER_CALL) for first in range(known, len(words.dictionary), WORDS_PER_CALL))
-        self.known_words, self.known_ids = words.dictionary, pa.concat_arrays([self.known_ids, *map(self._word_ids, new)])
+        new = words.dictionary[known:]
+        new_ids = (self._word_ids(new.slice(first, WORDS_PER_CALL)) for first in range(0, len(new), WORDS_PER_CALL))
+        self.known_words, self.known_ids = words.dictionary, pa.concat_arrays([self.known_ids, *new_ids])
         ids, id_offsets = unpack(self.known_ids.take(words.indices[known:]), np.uint32)
         if self.known_words.nbytes + self.known_ids.nbytes > REMEMBERED_BYTES:
             recent = words.indices[known:].unique()
@@ -86,8 +87,10 @@ class Encoder:
         return ids, np.diff(id_offsets[np.searchsorted(cuts, text_offsets)])
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
-        """The packed ids of each word. Words go in strung together, where that keeps them apart, and are found again
-        by their lengths in bytes."""
+        """The packed ids of each word.
+
+        Words go in strung together, where that keeps them apart, and are found again by their lengths in bytes.
+        """
         content, offsets = unpack(words)
         strings = pack(content, offsets[~_word_ends(content)[offsets]]).cast(pa.string())
         ids = self._ids(strings.to_pylist())

@@ -54,8 +54,9 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, dict]) -> DataFrame
     - `missing_result`, `conflicting_results` (the earliest is used), `result_before_call`, `orphan_result`;
     - `unresolved_reference` to no call or a later message, and `circular_reference`, whose calls come last.
 
-    Rows that repeat in full count once. A null role or text stays null. Null conversation ids or turns are a value like
-    any other, and sort first. Different messages on one turn all stay, in order of their hash. Other columns are ignored.
+    Rows that repeat in full count once. A null role or text stays null. Null conversation ids or turns are a value
+    like any other, and sort first. Different messages on one turn all stay, in order of their hash. Other columns are
+    ignored.
     """
     fields = "conv_id", "turn", "role", "text", "tool_calls", "tool_call_id"
     hashed = "xxhash64(to_json(struct(role, text, tool_calls, tool_call_id))) AS message_hash"
@@ -66,16 +67,24 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, dict]) -> DataFrame
     calls = spoken.selectExpr(*MESSAGE, "posexplode(calls) AS (position, call)").withColumn("call_id", F.col("call.id"))
     place = "struct(turn, message_hash, position)"
     firsts = aggregate(calls.where("call_id IS NOT NULL"), CALL, f"min({place}) AS first")
+    answers = answers.withColumnsRenamed({"conv_id": "answer_conv_id", "tool_call_id": "answer_id"})
     results = aggregate(
-        answers.withColumnRenamed("tool_call_id", "call_id"), CALL, "min(struct(turn, text)) AS result", "count(*) AS results"
+        answers, ["answer_conv_id", "answer_id"], "min(struct(turn, text)) AS result", "count(*) AS results"
+    )
+    # Both sides have one row per call id, so no key is hot and a partition's hash table is as small as the partition.
+    same_call = F.expr("conv_id <=> answer_conv_id AND call_id = answer_id")
+    linked = firsts.join(results.hint("shuffle_hash"), same_call, "full").selectExpr(
+        "coalesce(conv_id, answer_conv_id) AS conv_id",
+        "coalesce(call_id, answer_id) AS call_id",
+        "first",
+        "result",
+        "results",
     )
-    # Both have one row per call id, so the hash table of a partition is as small as the partition.
-    linked = firsts.join(results.hint("shuffle_hash").withColumnsRenamed({"conv_id": "c", "call_id": "i"}),
-                         F.expr("conv_id <=> c AND call_id = i"), "full")
-    linked = linked.selectExpr("coalesce(conv_id, c) AS conv_id", "coalesce(call_id, i) AS call_id", "first", "result", "results")
 
     references = calls.selectExpr(*MESSAGE, "position", "explode(call.needs) AS call_id")
-    unresolved = join_lookup(references, firsts, CALL, "left").where("first IS NULL OR struct(first.turn) > struct(turn)")
+    unresolved = join_lookup(references, firsts, CALL, "left").where(
+        "first IS NULL OR struct(first.turn) > struct(turn)"
+    )
     unresolved = unresolved.select(*MESSAGE, "position").distinct().withColumn("unresolved", F.lit(True))
     calls = join_lookup(join_lookup(calls, linked, CALL, "left"), unresolved, [*MESSAGE, "position"], "left")
     owns = f"first <=> {place}"
@@ -102,8 +111,12 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, dict]) -> DataFrame
         f"concat(call.problems, {link_problems}) AS problems",
     )
     orphan_rows = linked.where("first IS NULL").selectExpr(
-        "conv_id", "result.turn", "xxhash64(call_id) AS message_hash", "0 AS step",
-        f"{_result_json('string(NULL)')} AS message", "array('orphan_result') AS problems",
+        "conv_id",
+        "result.turn",
+        "xxhash64(call_id) AS message_hash",
+        "0 AS step",
+        f"{_result_json('string(NULL)')} AS message",
+        "array('orphan_result') AS problems",
     )
     return spoken_rows.unionByName(result_rows).unionByName(orphan_rows)
 
@@ -126,7 +139,9 @@ def format_conversations(
         "array_sort(array_distinct(flatten(collect_set(problems)))) AS problems",
     )
     record = """concat('{"messages":[', array_join(messages, ','), ']}') AS record"""
-    return parts.selectExpr("conv_id", "part", record, "n_messages", "n_calls", "problems", "size(problems) = 0 AS valid")
+    return parts.selectExpr(
+        "conv_id", "part", record, "n_messages", "n_calls", "problems", "size(problems) = 0 AS valid"
+    )
 
 
 def _problems(**conditions: str) -> str:
@@ -182,7 +197,8 @@ def _breaks(value: Column, rule: Column) -> Column:
     number = F.when(F.schema_of_variant(value).rlike(f"^({JSON_TYPES['number']})$"), value.try_cast("double"))
     wrong_type = ~F.regexp_like(F.coalesce(F.schema_of_variant(value), F.lit(JSON_TYPES["null"])), rule["types"])
     not_listed = ~F.array_contains(rule["enum"], F.coalesce(F.to_json(value), F.lit("null")))
-    return _reference(value).isNull() & (wrong_type | not_listed | (number < rule["minimum"]) | (number > rule["maximum"]))
+    out_of_range = (number < rule["minimum"]) | (number > rule["maximum"])
+    return _reference(value).isNull() & (wrong_type | not_listed | out_of_range)
 
 
 def _parameter_rules(tools: Mapping[str, dict]) -> dict:
@@ -208,19 +224,18 @@ def _parameter_rules(tools: Mapping[str, dict]) -> dict:
 def _ordered(calls: Column) -> Column:
     """Kahn's algorithm within one message: each pass moves on the calls that need none of those still waiting."""
 
-    def sort(state: Column) -> Column:
-        waiting = state["waiting"]
-        is_ready = lambda call: ~F.arrays_overlap(call["needs"], F.array_compact(waiting["id"]))
-        done = F.concat(state["done"], F.filter(waiting, is_ready))
-        return F.struct(done.alias("done"), F.filter(waiting, lambda call: ~is_ready(call)).alias("waiting"))
+    def sort(state: Column, _: Column) -> Column:
+        waiting, ids = state["waiting"], F.array_compact(state["waiting"]["id"])
+        ready = F.filter(waiting, lambda call: ~F.arrays_overlap(call["needs"], ids))
+        blocked = F.filter(waiting, lambda call: F.arrays_overlap(call["needs"], ids))
+        return F.struct(F.concat(state["done"], ready).alias("done"), blocked.alias("waiting"))
 
     def flag(call: Column) -> Column:
         return call.withField("problems", F.array_append(call["problems"], "circular_reference"))
 
     def run(checked: Column) -> Column:
         start = F.struct(F.slice(checked, 1, 0).alias("done"), checked.alias("waiting"))
-        finish = lambda state: F.concat(state["done"], F.transform(state["waiting"], flag))
-        return F.aggregate(checked, start, lambda state, _: sort(state), finish)
+        return F.aggregate(checked, start, sort, lambda end: F.concat(end["done"], F.transform(end["waiting"], flag)))
 
     # Passing the calls through a lambda has them computed once, however often `run` names them.
     return F.transform(F.array(calls), run)[0]

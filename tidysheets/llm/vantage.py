@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidysheets.llm.links import Pairs, spanning_links
 from tidysheets.operators.combining import aggregate, join_lookup, union_all
@@ -75,8 +76,7 @@ def _route(fingerprints: DataFrame, trees: list[Tree], shard_size: int) -> DataF
     """Each fingerprint once for every shard that it belongs to. The nodes of one level share a vantage point."""
     count = fingerprints.count()
     depths = [_depth(count, tree, shard_size) for tree in trees]
-    vantages = [node for (node,) in fingerprints.selectExpr("node", "xxhash64(node) AS draw")
-                .orderBy("draw").limit(max(depths)).select("node").collect()]
+    vantages = [node for (node,) in fingerprints.orderBy(F.xxhash64("node")).take(max(depths))]
     distances = [
         [f"bit_count((node ^ {vantage}L) & {tree.mask}L)" for vantage in vantages[:depth]]
         for tree, depth in zip(trees, depths)
@@ -90,7 +90,8 @@ def _route(fingerprints: DataFrame, trees: list[Tree], shard_size: int) -> DataF
         for distance in levels:
             inner_end = int(next(splits)) + tree.radius // 2
             sides = f"sequence(int({distance} > {inner_end}), int({distance} > {inner_end - tree.radius}))"
-            rows = rows.selectExpr("*", f"explode({sides}) AS side").selectExpr("tree", "2 * shard + side AS shard", "node")
+            rows = rows.selectExpr("*", f"explode({sides}) AS side")
+            rows = rows.selectExpr("tree", "2 * shard + side AS shard", "node")
         routed.append(rows)
     return union_all(routed)
 
@@ -106,7 +107,9 @@ def _tile_crowded(routed: DataFrame, shard_size: int) -> DataFrame:
     tiles = aggregate(routed, ["tree", "shard"], f"ceil(count(*) / {shard_size:d}) AS tiles").where("tiles > 1")
     rows = join_lookup(routed, tiles, ["tree", "shard"], "left").fillna({"tiles": 1})
     rows = rows.selectExpr("*", "pmod(xxhash64(node), tiles) AS own", "explode(sequence(0, tiles - 1)) AS other")
-    return rows.selectExpr("tree", "shard", "least(own, other) AS low_tile", "greatest(own, other) AS high_tile", "node")
+    return rows.selectExpr(
+        "tree", "shard", "least(own, other) AS low_tile", "greatest(own, other) AS high_tile", "node"
+    )
 
 
 def _pairs_in_shard(fingerprints: np.ndarray, tree: Tree, max_distance: int) -> Iterator[Pairs]:
