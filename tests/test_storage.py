@@ -113,7 +113,9 @@ def test_a_batch_that_was_stored_in_part_is_completed_and_not_doubled(spark, lak
 
 def scattered(spark, lake, partition_by):
     table = lake.table("gold", "values", partition_by)
-    rows = spark.range(0, 60_000, numPartitions=20).selectExpr("xxhash64(id) AS value", "nullif(int(id % 2), 1) AS year")
+    rows = spark.range(0, 60_000, numPartitions=20).selectExpr(
+        "xxhash64(id) AS value", "nullif(int(id % 2), 1) AS year"
+    )
     table.replace(rows)
     return table, rows
 

@@ -42,7 +42,9 @@ def test_scanning_exposes_every_record(spark, data_dir, lake):
     assert_unreadable_are_listed(lake, data_dir)
 
 
-def test_a_second_scan_into_one_lake_shows_only_its_own_input_with_cells_of_every_kind(spark, awkward_dir, lake, tmp_path):
+def test_a_second_scan_into_one_lake_shows_only_its_own_input_with_cells_of_every_kind(
+    spark, awkward_dir, lake, tmp_path
+):
     scan_pivot_caches(spark, awkward_dir, out=lake.root)
     parts = cache_parts(1, [["shared", "1", "2020-01-31T00:00:00", "#REF!"]], headers="abcd")
     for kind, value in (("e", "shared"), ("b", "1"), ("d", "2020-01-31T00:00:00"), ("e", "#REF!")):
@@ -66,7 +68,9 @@ def test_one_lake_takes_a_refresh_then_merges_and_answers_by_name(spark, data_di
     gold = refresh_then_merge_revisions(spark, data_dir, out=lake.root)
     source_of = {row["workbook_id"]: row["source_id"] for row in by_hand.workbooks(data_dir)}
     columns = "dataset, source_id, product, unit, uf, volume, year_month, year, revision_id"
-    revised = tuples(query_terms(data_dir, f"SELECT {columns} FROM monthly WHERE origin = 'current' AND revision_id NOTNULL"))
+    revised = tuples(
+        query_terms(data_dir, f"SELECT {columns} FROM monthly WHERE origin = 'current' AND revision_id NOTNULL")
+    )
     keys = {(*row[:5], row[7]) for row in revised}
     loaded = [(row[1], source_of[row[0]], *row[4:], None) for row in by_hand.gold_rows(data_dir)]
     assert_same_rows(gold.drop("created_at"), revised + [row for row in loaded if (*row[:5], row[7]) not in keys])
@@ -86,7 +90,9 @@ def test_compaction_leaves_one_file_a_year_and_all_streamed_rows(spark, sample_d
     expected = []
     for year, rows in years.items():
         volumes = [volume for _, volume in rows if volume is not None]
-        expected.append((*year, len(rows), len(dict(rows)), len(rows) - len(volumes), sum(volumes) if volumes else None))
+        expected.append(
+            (*year, len(rows), len(dict(rows)), len(rows) - len(volumes), sum(volumes) if volumes else None)
+        )
     report = compact_streamed_gold(spark, sample_dir, out=lake.root)
     assert_same_rows(report.drop("files_before", "files_after", "bytes_after"), expected)
     files = Counter(tuples(report.select("files_before", "files_after")))

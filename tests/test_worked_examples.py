@@ -20,7 +20,9 @@ def row(*volumes: float | None, year: int = 2020, **columns) -> dict:
 
 
 def years(*volumes: float, first: int = 2020, **columns) -> list[dict]:
-    return [row(*volumes[start : start + 12], year=first + start // 12, **columns) for start in range(0, len(volumes), 12)]
+    return [
+        row(*volumes[start : start + 12], year=first + start // 12, **columns) for start in range(0, len(volumes), 12)
+    ]
 
 
 def month(number: int, year: int = 2020) -> date:
@@ -43,7 +45,8 @@ def test_validation_counts_each_rule_on_its_own_rows(run):
         "volumes_not_negative": (6, 1),
         "total_balanced": (6, 1),
     }
-    expected = [(OIL.name, rule, *both) for rule, both in counts.items()] + [(DIESEL.name, rule, 0, 0) for rule in counts]
+    expected = [(OIL.name, rule, *both) for rule, both in counts.items()]
+    expected += [(DIESEL.name, rule, 0, 0) for rule in counts]
     assert_same_rows(run("validate_source", bronze_oil=rows), expected)
 
 
@@ -63,7 +66,9 @@ def test_totals_reconcile_up_to_the_tolerance_and_the_count_runs_on_into_diesel(
 
 def test_diesel_types_are_checked_against_the_aggregate_and_zero_is_a_volume(run):
     oil = [row(5, 5, 0, None, combustivel="DIESEL AGREGADO (m3)"), row(9)]
-    diesel = [row(2, 2, None, 0, combustivel="A (m3)"), row(3.001, 3.002, combustivel="B (m3)"), row(7, combustivel="C (kg)")]
+    diesel = [
+        row(2, 2, None, 0, combustivel="A (m3)"), row(3.001, 3.002, combustivel="B (m3)"), row(7, combustivel="C (kg)")
+    ]
     assert_same_rows(
         run("diesel_cross_check", bronze_oil=oil, bronze_diesel=diesel),
         [
@@ -104,7 +109,9 @@ def test_the_least_id_leads_a_tied_market_and_sources_without_sales_do_not_count
 
 def test_opposite_growth_correlates_at_minus_one_and_constant_growth_not_at_all(run):
     rising = [1.0] * 12 + [2.0] * 12 + [8.0] * 12
-    products = {"A": rising, "B": [1 / volume for volume in rising], "C": [3.0] * 36, "D": rising[:-1], "unlisted": rising}
+    products = {
+        "A": rising, "B": [1 / volume for volume in rising], "C": [3.0] * 36, "D": rising[:-1], "unlisted": rising
+    }
     rows = [part for name, volumes in products.items() for part in years(*volumes, combustivel=f"{name} (m3)")]
     fuels = [{"product": name, "dataset": OIL.name} for name in "ABCD"]
     assert_same_rows(
@@ -160,7 +167,9 @@ def test_revision_size_compares_the_first_figure_with_the_last_and_ties_go_by_id
 
 def test_each_year_is_stitched_from_the_newest_workbook_that_has_it(run):
     def edition(workbook_id: int, *cells: str) -> list[dict]:
-        return [part | {"ano": year} for part, year in zip(sheet(OIL.sheet, len(cells), workbook_id=workbook_id), cells)]
+        return [
+            part | {"ano": year} for part, year in zip(sheet(OIL.sheet, len(cells), workbook_id=workbook_id), cells)
+        ]
 
     rows = edition(1, "2019", "2020", "2020") + edition(2, "2020", "n/d", "2021")
     assert_same_rows(
@@ -193,7 +202,9 @@ def test_a_remainder_follows_the_season_or_is_shared_equally_without_one(run):
         bronze_row(withheld, vol_total=13.0, combustivel="NOVO (m3)"),
     ]
     assert_same_rows(
-        run("allocate_withheld_months", bronze_oil=rows).select("source_id", "product", "month", "remainder", "estimate"),
+        run("allocate_withheld_months", bronze_oil=rows).select(
+            "source_id", "product", "month", "remainder", "estimate"
+        ),
         [(1, "GÁS", 1, 8.0, 2.0), (1, "GÁS", 2, 8.0, 6.0), (1, "NOVO", 1, 3.0, 1.5), (1, "NOVO", 2, 3.0, 1.5)],
     )
 
@@ -209,10 +220,12 @@ def test_a_level_shift_ignores_gaps_and_the_earliest_of_tied_splits_wins(run):
 def test_a_pure_season_adjusts_to_a_flat_series(run):
     season = [5.0, 15.0] * 12
     expected = [
-        (*SERIES, month(place % 12 + 1, 2020 + place // 12), volume, 10.0 if 6 <= place < 18 else None, volume / 10, 10.0)
-        for place, volume in enumerate(season)
+        (*SERIES, month(place % 12 + 1, 2020 + place // 12), volume, trend, volume / 10, 10.0)
+        for place, (volume, trend) in enumerate(zip(season, [None] * 6 + [10.0] * 12 + [None] * 6))
     ]
-    assert_same_rows(run("seasonally_adjusted_series", bronze_oil=years(*season) + years(*season[:23], source_id=2)), expected)
+    assert_same_rows(
+        run("seasonally_adjusted_series", bronze_oil=years(*season) + years(*season[:23], source_id=2)), expected
+    )
 
 
 def test_smoothing_steps_through_a_missing_month(run):

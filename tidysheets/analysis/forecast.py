@@ -71,8 +71,8 @@ def _forecast_year(series: DataFrame, year: int) -> DataFrame:
     """Twelve rows for each series whose two years before `year` are above 0 throughout, from earlier years only."""
     recent = f"concat({_values_in(year - 2)}, {_values_in(year - 1)})"
     positive = "volume -> coalesce(volume > 0, false)"
-    complete = f"filter(array_sort(map_entries(years)), entry -> entry.key < {year} AND forall(entry.value, {positive}))"
-    past = f"flatten({complete}.value)"
+    complete = f"entry -> entry.key < {year} AND forall(entry.value, {positive})"
+    past = f"flatten(filter(array_sort(map_entries(years)), {complete}).value)"
     ready = series.where(f"forall({recent}, {positive})").selectExpr(
         *SERIES,
         f"transform({past}, volume -> ln(volume)) AS logs",

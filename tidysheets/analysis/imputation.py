@@ -20,7 +20,7 @@ from tidysheets.sources.inputs import read_both_bronze, read_bronze
 
 ALL_MONTHS = (1 << len(MONTHS)) - 1
 
-# Raking has converged when every month's fits add up to its values within this share. It fails rather than go on for ever.
+# Raking has converged when every month's fits add up to its values within this share; else it fails after these steps.
 RAKING_TOLERANCE = 1e-9
 MAX_NEWTON_STEPS = 500
 

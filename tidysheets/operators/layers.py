@@ -71,7 +71,9 @@ def to_gold(silver: DataFrame, as_of: datetime | None = None, keep: Sequence[str
 
 def stored_silver(silver: DataFrame) -> DataFrame:
     """The columns of every stored silver table: the silver form, then the lineage, as far as `silver` has it."""
-    lineage = (f"CAST({name if name in silver.columns else 'NULL'} AS {kind}) AS {name}" for name, kind in LINEAGE.items())
+    lineage = (
+        f"CAST({name if name in silver.columns else 'NULL'} AS {kind}) AS {name}" for name, kind in LINEAGE.items()
+    )
     return silver.selectExpr(*SILVER_COLUMNS, *lineage)
 
 

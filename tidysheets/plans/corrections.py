@@ -25,6 +25,8 @@ from tidysheets.sources.inputs import read_bronze, read_input
 from tidysheets.sources.lake import Lake, lay_out
 from tidysheets.sources.table import NO_PARTITION
 
+Reshape = Callable[[DataFrame], DataFrame]
+
 REVISED_SILVER_COLUMNS = (*SILVER_COLUMNS, "source_id", "revision_id")
 REJECTED_REVISIONS = "unkeyed_revisions"
 
@@ -32,9 +34,7 @@ _VOLUME = sum_known(MONTHS)
 _CELLS = count_true(f"{month} IS NOT NULL" for month in MONTHS)
 
 
-def merge_winners(
-    table: BucketedTable, winners: DataFrame, to_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> str:
+def merge_winners(table: BucketedTable, winners: DataFrame, to_rows: Reshape = lambda rows: rows) -> str:
     """Let each winner replace all rows of its key, unless a newer one is there. Returns a filter for their partitions.
 
     `winners` has one row per key, and `to_rows` gives it the table's shape. The table remembers the version
@@ -57,9 +57,7 @@ def merge_winners(
     return named
 
 
-def upsert(
-    revisions: DataFrame, lake: Lake, table: BucketedTable, to_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> None:
+def upsert(revisions: DataFrame, lake: Lake, table: BucketedTable, to_rows: Reshape = lambda rows: rows) -> None:
     """Merge revisions into a silver or gold table, and add those without a key to the list under `rejected/`."""
     side_by_side(
         lake.spark,

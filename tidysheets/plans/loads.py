@@ -46,13 +46,15 @@ def silver_oil_load(spark: SparkSession, data_dir: str, *, out: str | None = Non
 
     Nothing is filtered: repeats, blank rows and rows without a year stay. The last copy is replaced in full.
     """
-    return _load_through_silver(data_dir, Lake(spark, out), OIL).scan_silver(OIL).select(*SILVER_COLUMNS, "source_id")
+    lake = _load_through_silver(data_dir, Lake(spark, out), OIL)
+    return lake.scan_silver(OIL).select(*SILVER_COLUMNS, "source_id")
 
 
 @job
 def silver_diesel_load(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Store the diesel bronze table in silver form, by year, as `silver_oil_load` does for oil."""
-    return _load_through_silver(data_dir, Lake(spark, out), DIESEL).scan_silver(DIESEL).select(*SILVER_COLUMNS, "source_id")
+    lake = _load_through_silver(data_dir, Lake(spark, out), DIESEL)
+    return lake.scan_silver(DIESEL).select(*SILVER_COLUMNS, "source_id")
 
 
 @job

@@ -70,7 +70,9 @@ class Lake:
         """A stored silver table, with the year that its folders carry and each row's lineage."""
         return self.silver(dataset).read().drop("bucket")
 
-    def write_gold(self, dataset: Dataset, silver: DataFrame, run_id: str | None = None, as_of: datetime | None = None) -> None:
+    def write_gold(
+        self, dataset: Dataset, silver: DataFrame, run_id: str | None = None, as_of: datetime | None = None
+    ) -> None:
         """Replace a gold table with the months of these silver rows, which are shuffled while they are still wide."""
         table = self.gold(dataset)
         laid_out, facts = lay_out(table, silver, table.buckets_for(silver))

@@ -71,17 +71,17 @@ class Table:
 
     def partition_filter(self, partitions: Iterable[Sequence[int | None]]) -> str:
         """A filter that reads only the partitions with these values; `NO_PARTITION` if there are none."""
+        if not self.partition_by:
+            return "true" if list(partitions) else NO_PARTITION
+        *outer, inner = self.partition_by
         siblings = defaultdict(list)
-        for values in partitions:
-            tests = [f"{name} <=> {'NULL' if value is None else value}" for name, value in zip(self.partition_by, values)]
-            if not tests or values[-1] is None:
-                siblings[" AND ".join(["true", *tests])] = []
-            else:
-                siblings[" AND ".join(["true", *tests[:-1]])].append(str(values[-1]))
-        return " OR ".join(
-            f"{parent} AND {self.partition_by[-1]} IN ({listed(last)})" if last else parent
-            for parent, last in siblings.items()
-        ) or NO_PARTITION
+        for *parent, value in partitions:
+            siblings[tuple(parent)].append(value)
+        tests = (
+            " AND ".join([*(_one_of(name, [value]) for name, value in zip(outer, parent)), _one_of(inner, values)])
+            for parent, values in siblings.items()
+        )
+        return " OR ".join(tests) or NO_PARTITION
 
     def replace(self, rows: DataFrame, run_id: str | None = None, **facts) -> None:
         """Replace the whole table; partitions that `rows` lacks vanish.
@@ -201,3 +201,8 @@ class Table:
     def _write_receipt(self, schema: StructType, run_id: str | None, facts: dict) -> None:
         receipt = {"run_id": run_id, "facts": facts, "schema": schema.toNullable().jsonValue()}
         write_text(self.spark, self._receipt_path, json.dumps(receipt))
+
+
+def _one_of(column: str, values: Sequence[int | None]) -> str:
+    numbers = listed("NULL" if value is None else str(value) for value in values)
+    return f"({column} IN ({numbers}) OR {column} IS NULL)" if None in values else f"{column} IN ({numbers})"

@@ -58,8 +58,8 @@ def add_sheet_rows(lake: Lake, delivered: DataFrame, batch_id: int, segment_byte
         tables[dataset].append(_with_headers(repaired.drop("ordinal")))
 
     add(OIL, rows.where(f"NOT {IS_DIESEL}").selectExpr("*", "row_idx AS ordinal"))
-    oil_counts = aggregate(stored(OIL), ["workbook_id"], "count(*) AS oil_rows").join(workbooks, "workbook_id", "left_semi")
-    oil_counts = materialize(oil_counts)
+    oil_counts = aggregate(stored(OIL), ["workbook_id"], "count(*) AS oil_rows")
+    oil_counts = materialize(oil_counts.join(workbooks, "workbook_id", "left_semi"))
     add(DIESEL, running_ordinal(rows.where(IS_DIESEL), oil_counts))
     _correct_diesel(tables[DIESEL], stored(DIESEL), oil_counts)
     compact_now_and_then(batch_id, index, *tables.values())
