@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidysheets.jobs import Job, plain_sql, with_terms
-from tidysheets.sources.inputs import SCHEMAS
 
 RELATIVE_TOLERANCE = 1e-7
 ABSOLUTE_TOLERANCE = 2e-6
@@ -18,9 +17,8 @@ def query(data_dir: str | Path, sql: str) -> pa.Table:
     """Run DuckDB SQL over the input tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -152,7 +152,7 @@ def test_a_join_key_with_a_third_of_all_rows_is_split_over_tasks(spark, hot_dir,
     )
     tasks = HOT_JOINS[name](spark, hot_dir).selectExpr("spark_partition_id() AS task", "*").toArrow()["task"]
     sizes = np.unique(tasks, return_counts=True)[1]
-    assert sizes.sum() >= 15_000 > 4 * sizes.max()
+    assert sizes.sum() >= 13_000 > 4 * sizes.max()
 
 
 def test_neighbouring_rows_equal_those_of_one_window(spark, settings):
