@@ -52,6 +52,8 @@ CHATS = {
     "unknown_tool": one_call("{}", "horoscope"),
     "unknown_tool without a name": one_call("{}", None),
     "malformed_arguments": one_call('{"city": '),
+    "malformed_arguments with a tail": one_call(GOOD + ","),
+    "malformed_arguments with a second value": one_call(GOOD + ', "x"]'),
     "malformed_arguments as a list": one_call("[1]"),
     "malformed_arguments as null": one_call(None),
     "missing_argument": one_call("{}"),

@@ -157,7 +157,7 @@ def _checked(calls: Column, tools: Mapping[str, dict]) -> Column:
     schemas = F.from_json(F.lit(json.dumps(_parameter_rules(tools))), f"map<string, {PARAMETERS}>")
 
     def parse(call: Column, position: Column) -> Column:
-        parsed = F.try_parse_json(call["arguments"])
+        parsed = _parse_whole(call["arguments"])
         return F.struct(
             position.alias("position"),
             call["id"].alias("id"),
@@ -188,6 +188,16 @@ def _checked(calls: Column, tools: Mapping[str, dict]) -> Column:
     return F.transform(F.transform(F.coalesce(F.array_compact(calls), F.array()), parse), check)
 
 
+def _parse_whole(text: Column) -> Column:
+    """The value of a JSON text, or null. Spark's parser would stop after the first value and ignore what follows.
+
+    So the text is parsed as the first of two items. The second is its own hash, which the text cannot hold itself.
+    """
+    seal = F.sha2(text, 256)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == seal, F.try_parse_json(text))
+
+
 def _reference(value: Column) -> Column:
     return F.try_variant_get(value, "$['$ref']", "string")
 
