@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of `(spark, docs, sf_dir)`. Its result is written as Parquet and read again as the next one's
-documents, so a lost executor costs at most a part of one stage. All but the last return the columns they were given.
+documents, so a lost executor costs at most a part of one stage. All but the last return the columns they were given,
+extra ones included, whatever their names. Texts of any length are read whole, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,28 +17,46 @@ from tidysheets.llm.simhash import drop_near_duplicates
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves, or look like no language of the corpus."""
+    """Drop documents that are too short, repeat themselves, or look like no language of the corpus.
+
+    Null and empty texts are too short. A null id or language is no reason to go, and repeated rows share one verdict.
+    """
     return drop_low_quality(docs)
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which none of the corpus's languages is found with a score of 0.5."""
+    """Drop documents in which none of the corpus's languages is found with a score of 0.5.
+
+    Texts that are null or have no letter go. Rows with a null `lang` teach nothing but are judged like the others; if
+    no row has a language, all texts with a letter stay. `lang` is never changed, and repeated rows share one verdict.
+    """
     return keep_identified(docs, fit_language_model(docs), min_score=0.5)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line that two documents share only in the first, and bring `n_chars` up to date."""
+    """Leave each line that two documents share only in the first, and bring `n_chars` up to date.
+
+    Every row stays, even with nothing left. A null text becomes empty, rows that share an id are one document, and a
+    row without an id is never the first.
+    """
     cleaned = without_repeated_lines(docs, min_documents=2, min_length=10)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints are linked within four bits."""
+    """Keep the first document of each group whose fingerprints are linked within four bits.
+
+    Null and blank texts are one group, and of repeated rows one stays. Rows without an id come last in their group,
+    and a tie of ids goes to the least hash of the text.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the training sequences, with their ids and a checksum of these."""
+    """The pieces of the training sequences, with their ids and a checksum of these.
+
+    Every row is packed, with or without an id and as often as it occurs. A null or empty text is its end id alone.
+    """
     return pack_documents(docs, end_id=1).withColumn("ids_crc32", F.crc32("ids"))
 
 
