@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidysheets.llm.frames import TEXT, with_text_fields
+from tidysheets.llm.frames import TEXT, store, with_text_fields
 from tidysheets.operators.combining import aggregate, top_per_group
 
 UNDETERMINED = "und"
@@ -38,6 +38,7 @@ FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in code
 
 MAX_EXAMPLES = 1000
 MAX_LANGUAGES = 64
+SLOTS_PER_EXAMPLE = 4
 
 FEATURE_BITS = 15
 GOLDEN_RATIO_HASH = np.uint32(0x9E3779B1)
@@ -87,19 +88,15 @@ def fit_language_model(
     spark = labelled.sparkSession
     examples = labelled.selectExpr("CAST(lang AS STRING) AS lang", f"{TEXT} AS text")
     examples = examples.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").selectExpr("*", "xxhash64(text) AS draw")
-    drawn = top_per_group(examples.select("lang", "draw").distinct(), ["lang"], "draw", max_examples)
-    limits = aggregate(drawn, ["lang"], "max(draw) AS last_draw", "count(*) AS size")
-    # Among languages that fill their quota, a larger one fills it with lower draws.
-    limits = limits.orderBy(F.desc("size"), "last_draw", "lang").limit(max_languages).collect()
+    drawn = store(_draw(examples, max_examples, max_languages))
 
     members: dict[str, list[str]] = {}
-    for lang in sorted(row.lang for row in limits):
+    for lang in sorted(lang for (lang,) in drawn.select("lang").distinct().collect()):
         members.setdefault(family_of.get(lang, f"={lang}"), []).append(lang)
     rivals = {"": {family: members[family] for family in sorted(members)}}
     rivals |= {family: {lang: [lang] for lang in langs} for family, langs in members.items()}
-    last_draw = {row.lang: row.last_draw for row in limits}
     entries = [
-        (lang, last_draw[lang], contest, pair, sign)
+        (lang, contest, pair, sign)
         for contest, sides in rivals.items()
         for pair, names in enumerate(combinations(sides, 2))
         for sign, name in zip((1, -1), names)
@@ -107,10 +104,12 @@ def fit_language_model(
     ]
     machines = {}
     if entries:
-        entries = spark.createDataFrame(entries, "lang string, last_draw bigint, contest string, pair int, sign int")
-        sample = examples.join(F.broadcast(entries), "lang").where("draw <= last_draw")
-        sample = sample.dropDuplicates(["contest", "pair", "sign", "draw"])
-        sample = top_per_group(sample, ["contest", "pair", "sign"], "draw", max_examples)
+        entries = spark.createDataFrame(entries, "lang string, contest string, pair int, sign int")
+        # At most `max_examples` times `max_languages` keys, and a few entries for each language.
+        sample = examples.join(F.broadcast(drawn), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
+        sample = top_per_group(
+            sample.join(F.broadcast(entries), "lang"), ["contest", "pair", "sign"], "draw", max_examples
+        )
         fitted = sample.groupBy("contest", "pair").applyInArrow(
             _fit_machine, "contest string, pair int, weights binary"
         )
@@ -183,6 +182,20 @@ def fit_svm(examples: list[Features], signs: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _draw(examples: DataFrame, max_examples: int, max_languages: int) -> DataFrame:
+    """The `lang` and `draw` of the texts to learn from.
+
+    Each text falls into one of a fixed number of slots, of which only the least draw goes on. So no task gathers a
+    whole language, however large it is.
+    """
+    slotted = examples.selectExpr("lang", "draw", f"pmod(draw, {SLOTS_PER_EXAMPLE * max_examples:d}) AS slot")
+    slots = store(aggregate(slotted, ["lang", "slot"], "min(draw) AS draw", "count(*) AS texts"))
+    largest = aggregate(slots, ["lang"], "sum(texts) AS texts").orderBy(F.desc("texts"), "lang").limit(max_languages)
+    return top_per_group(
+        slots.join(largest, "lang", "left_semi"), ["lang"], "draw", max_examples
+    ).select("lang", "draw")
+
+
 def _fit_machine(sample: pa.Table) -> pa.Table:
     sample, examples, signs = sample.sort_by([("draw", "ascending"), ("sign", "ascending")]), [], []
     for text, draw, sign in zip(*(sample[name].to_pylist() for name in ("text", "draw", "sign"))):
