@@ -13,8 +13,11 @@ from tokenizers import Tokenizer
 from tidysheets.llm.texts import offsets_of, pack, runs, unpack
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+
+# Arrow's hash table quadruples at about a million words, so the known ones and a run's new ones should stay below that.
+REMEMBERED_WORDS = 850_000
 REMEMBERED_BYTES = 48 * 2**20
-TEXT_BYTES_AT_ONCE = 12 * 2**20
+TEXT_BYTES_AT_ONCE = 10 * 2**20
 WORDS_PER_CALL = 4_000
 
 # In UTF-8, all white space beyond ASCII is two bytes from the first of these, or three bytes from one of the others.
@@ -43,6 +46,7 @@ class SharedEncoder:
         if "encoder" not in state:
             state["encoder"] = Encoder(state["definition"])
         encoded = [state["encoder"].encode(texts[run]) for run in runs(texts, TEXT_BYTES_AT_ONCE)]
+        pa.default_memory_pool().release_unused()
         ids, lengths = map(np.concatenate, zip(*encoded))
         return np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
 
@@ -81,11 +85,16 @@ class Encoder:
         new_ids = (self._word_ids(new.slice(first, WORDS_PER_CALL)) for first in range(0, len(new), WORDS_PER_CALL))
         self.known_words, self.known_ids = words.dictionary, pa.concat_arrays([self.known_ids, *new_ids])
         ids, id_offsets = unpack(self.known_ids.take(words.indices[known:]), np.uint32)
-        if self.known_words.nbytes + self.known_ids.nbytes > REMEMBERED_BYTES:
-            recent = words.indices[known:].unique()
-            self.known_words, self.known_ids = self.known_words.take(recent), self.known_ids.take(recent)
+        self._forget_newest()
         return ids, np.diff(id_offsets[np.searchsorted(cuts, text_offsets)])
 
+    def _forget_newest(self) -> None:
+        """Make room for the next run. Frequent words tend to be met early, so the oldest are the ones to keep."""
+        words, ids = self.known_words, self.known_ids
+        while len(words) > REMEMBERED_WORDS or words.nbytes + ids.nbytes > REMEMBERED_BYTES:
+            words, ids = words[: len(words) * 7 // 8], ids[: len(ids) * 7 // 8]
+        self.known_words, self.known_ids = words, ids
+
     def _word_ids(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word.
 
