@@ -16,6 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidysheets.llm.frames import store
 from tidysheets.operators.combining import aggregate, join_lookup
 
 TURNS_PER_RECORD = 1024
@@ -37,6 +38,7 @@ PARAMETERS = (
 
 CALL = ["conv_id", "call_id"]
 MESSAGE = ["conv_id", "turn", "message_hash"]
+PLACE = "struct(turn, message_hash, position)"
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, dict]) -> DataFrame:
@@ -47,7 +49,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, dict]) -> DataFrame
 
     Rows sort by `conv_id`, `turn`, `message_hash` and `step`. A message is step 0. Its calls are listed, and their
     results follow, in topological order: by the length of their chain of references, then as given. `problems` lists
-    what is wrong, and `message` is written all the same:
+    what is wrong; `message` is written all the same, and is null only in the row of a call without a result:
 
     - `unknown_tool`, `malformed_arguments`, `missing_argument`, `unexpected_argument`, `invalid_argument`;
     - `missing_id` or `duplicate_id`; of calls with one id, the first in the conversation gets the result;
@@ -55,70 +57,51 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, dict]) -> DataFrame
     - `unresolved_reference` to no call or a later message, and `circular_reference`, whose calls come last.
 
     Rows that repeat in full count once. A null role or text stays null. Null conversation ids or turns are a value
-    like any other, and sort first. Different messages on one turn all stay, in order of their hash. Other columns are
-    ignored.
+    like any other, and sort first. Different messages on one turn all stay, in order of their hash. Calls on a message
+    that is itself a result are ignored, as are other columns.
     """
-    fields = "conv_id", "turn", "role", "text", "tool_calls", "tool_call_id"
-    hashed = "xxhash64(to_json(struct(role, text, tool_calls, tool_call_id))) AS message_hash"
-    messages = messages.select(*fields).distinct().selectExpr("*", hashed)
-    spoken, answers = messages.where("tool_call_id IS NULL"), messages.where("tool_call_id IS NOT NULL")
-    spoken = spoken.withColumn("calls", _ordered(_checked(F.col("tool_calls"), tools))).drop("tool_calls")
-
-    calls = spoken.selectExpr(*MESSAGE, "posexplode(calls) AS (position, call)").withColumn("call_id", F.col("call.id"))
-    place = "struct(turn, message_hash, position)"
-    firsts = aggregate(calls.where("call_id IS NOT NULL"), CALL, f"min({place}) AS first")
-    answers = answers.withColumnsRenamed({"conv_id": "answer_conv_id", "tool_call_id": "answer_id"})
-    results = aggregate(
-        answers, ["answer_conv_id", "answer_id"], "min(struct(turn, text)) AS result", "count(*) AS results"
-    )
-    # Both sides have one row per call id, so no key is hot and a partition's hash table is as small as the partition.
-    same_call = F.expr("conv_id <=> answer_conv_id AND call_id = answer_id")
-    linked = firsts.join(results.hint("shuffle_hash"), same_call, "full").selectExpr(
-        "coalesce(conv_id, answer_conv_id) AS conv_id",
-        "coalesce(call_id, answer_id) AS call_id",
-        "first",
-        "result",
-        "results",
-    )
+    prepared = store(_prepare(messages, tools))
+    calls = prepared.selectExpr(*MESSAGE, "posexplode(calls) AS (position, call)")
+    calls = calls.withColumn("call_id", F.col("call.id"))
+    firsts = aggregate(calls.where("call_id IS NOT NULL"), CALL, f"min({PLACE}) AS first")
 
     references = calls.selectExpr(*MESSAGE, "position", "explode(call.needs) AS call_id")
-    unresolved = join_lookup(references, firsts, CALL, "left").where(
-        "first IS NULL OR struct(first.turn) > struct(turn)"
+    unresolved = join_lookup(references, firsts, CALL, "left")
+    unresolved = unresolved.where("first IS NULL OR struct(first.turn) > struct(turn)").select(*MESSAGE, "position")
+    unresolved = unresolved.distinct().withColumn("unresolved", F.lit(True))
+    calls = join_lookup(join_lookup(calls, firsts, CALL, "left"), unresolved, [*MESSAGE, "position"], "left")
+
+    # A call that may not take the result gets a key of its own. So both sides have one row per key, no key is hot, and
+    # the hash table of a partition is as small as the partition.
+    calls = calls.selectExpr("*", f"first <=> {PLACE} AS owns").selectExpr(
+        "*", f"struct(conv_id, call_id, if(owns, NULL, {PLACE}) AS apart) AS key"
     )
-    unresolved = unresolved.select(*MESSAGE, "position").distinct().withColumn("unresolved", F.lit(True))
-    calls = join_lookup(join_lookup(calls, linked, CALL, "left"), unresolved, [*MESSAGE, "position"], "left")
-    owns = f"first <=> {place}"
+    key = F.expr("struct(conv_id, tool_call_id, NULL)").cast(calls.schema["key"].dataType)
+    answers = prepared.where("tool_call_id IS NOT NULL").withColumn("key", key)
+    results = aggregate(answers, ["key"], "min(struct(turn, result_text AS text)) AS result", "count(*) AS results")
+    linked = calls.join(results.hint("shuffle_hash"), "key", "full")
+
     link_problems = _problems(
-        missing_id="call_id IS NULL",
-        duplicate_id=f"call_id IS NOT NULL AND NOT {owns}",
-        missing_result=f"{owns} AND result IS NULL",
-        conflicting_results=f"{owns} AND results > 1",
-        result_before_call=f"{owns} AND result.turn < turn",
+        missing_id="key.call_id IS NULL",
+        duplicate_id="call_id IS NOT NULL AND NOT owns",
+        missing_result="owns AND result IS NULL",
+        conflicting_results="owns AND results > 1",
+        result_before_call="owns AND result.turn < turn",
         unresolved_reference="unresolved",
     )
-
-    requests = "transform(calls, call -> struct(call.arguments, call.id, call.name))"
-    spoken_rows = spoken.selectExpr(
-        *MESSAGE,
-        "0 AS step",
-        f"to_json(struct(text AS content, role, if(size(calls) > 0, {requests}, NULL) AS tool_calls)) AS message",
-        "CAST(array() AS ARRAY<STRING>) AS problems",
-    )
-    result_rows = calls.selectExpr(
-        *MESSAGE,
-        "position + 1 AS step",
-        f"if({owns} AND result IS NOT NULL, {_result_json('call.name')}, NULL) AS message",
-        f"concat(call.problems, {link_problems}) AS problems",
+    result_json = "to_json(struct(result.text AS content, call.name, 'tool' AS role, key.call_id AS tool_call_id))"
+    result_rows = linked.selectExpr(
+        "key.conv_id",
+        "if(call IS NULL, result.turn, turn) AS turn",
+        "coalesce(message_hash, xxhash64(key.call_id)) AS message_hash",
+        "coalesce(position + 1, 0) AS step",
+        f"if(result IS NULL, NULL, {result_json}) AS message",
+        f"if(call IS NULL, array('orphan_result'), concat(call.problems, {link_problems})) AS problems",
     )
-    orphan_rows = linked.where("first IS NULL").selectExpr(
-        "conv_id",
-        "result.turn",
-        "xxhash64(call_id) AS message_hash",
-        "0 AS step",
-        f"{_result_json('string(NULL)')} AS message",
-        "array('orphan_result') AS problems",
+    spoken_rows = prepared.where("tool_call_id IS NULL").selectExpr(
+        *MESSAGE, "0 AS step", "message", "CAST(array() AS ARRAY<STRING>) AS problems"
     )
-    return spoken_rows.unionByName(result_rows).unionByName(orphan_rows)
+    return spoken_rows.unionByName(result_rows)
 
 
 def format_conversations(
@@ -148,8 +131,23 @@ def _problems(**conditions: str) -> str:
     return f"array_compact(array({', '.join(f'if({when}, {name!r}, NULL)' for name, when in conditions.items())}))"
 
 
-def _result_json(name: str) -> str:
-    return f"to_json(struct(result.text AS content, {name} AS name, 'tool' AS role, call_id AS tool_call_id))"
+def _prepare(messages: DataFrame, tools: Mapping[str, dict]) -> DataFrame:
+    """All that a message tells by itself: its JSON and its checked `calls` in order, or else its `result_text`.
+
+    This is stored once, and linking then reads only the narrow columns that it needs.
+    """
+    distinct = messages.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id").distinct()
+    made = F.when(F.col("tool_call_id").isNull(), F.col("tool_calls"))
+    requests = "if(size(calls) > 0, transform(calls, call -> struct(call.arguments, call.id, call.name)), NULL)"
+    return distinct.withColumn("calls", _ordered(_checked(made, tools))).selectExpr(
+        "conv_id",
+        "turn",
+        "xxhash64(to_json(struct(role, text, tool_calls, tool_call_id))) AS message_hash",
+        "tool_call_id",
+        "if(tool_call_id IS NULL, NULL, text) AS result_text",
+        f"if(tool_call_id IS NULL, to_json(struct(text AS content, role, {requests} AS tool_calls)), NULL) AS message",
+        "transform(calls, call -> struct(call.id, call.name, call.needs, call.problems)) AS calls",
+    )
 
 
 def _checked(calls: Column, tools: Mapping[str, dict]) -> Column:
