@@ -63,8 +63,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: that with the least id, and on a tie the least text hash."""
     firsts = _groups(documents, shingle_words, max_distance, shard_size).where("row = first").select("row")
-    keyed = documents.select(F.expr(ROW_KEY).alias("row"), F.struct("*").alias("document"))
-    return keyed.join(firsts, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
+    # With keys of one type, the shuffle that removes repeated rows serves the join too, and the texts move only once.
+    key = F.expr(ROW_KEY).cast(firsts.schema["row"].dataType)
+    keyed = documents.select(key.alias("row"), F.struct("*").alias("document"))
+    return keyed.dropDuplicates(["row"]).join(firsts, "row", "left_semi").select("document.*")
 
 
 def _groups(documents: DataFrame, shingle_words: int, max_distance: int, shard_size: int) -> DataFrame:
