@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidysheets.llm.frames import ROW_KEY
+from tidysheets.llm.frames import ROW_KEY, store
 from tidysheets.operators.combining import aggregate, join_lookup
 
 ASCII_SPACE = " \t\n\x0b\x0c\r"
@@ -23,8 +23,8 @@ def drop_repeated_lines(
     Every row stays, even if no line does. A null text is one empty line and comes back empty. Rows that share an id
     are one document. A row without an id counts as no document, but loses repeated lines like any other.
 
-    Only 128-bit hashes of lines are shuffled, and each is counted before the shuffle, so a line may be in any share of
-    the corpus. The texts move once, to meet the positions that they lose.
+    Lines are hashed once, to 128 bits. The hashes are counted before they are shuffled, so a line may be in any share
+    of the corpus. The texts move once, to meet the positions that they lose.
     """
     lines = F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), "\n", -1)
     # In one projection with the generator, the key would be computed again for every line.
@@ -32,7 +32,7 @@ def drop_repeated_lines(
     exploded = split.select("row", F.posexplode(lines).alias("position", "line"))
     trimmed = exploded.withColumn("line", F.btrim("line", F.lit(ASCII_SPACE))).where(F.length("line") >= min_length)
     keyed = trimmed.withColumn("line", F.translate("line", ascii_uppercase, ascii_lowercase))
-    hashed = keyed.selectExpr("row", "position", "xxhash64(line) AS high", "xxhash64(1, line) AS low")
+    hashed = store(keyed.selectExpr("row", "position", "xxhash64(line) AS high", "xxhash64(1, line) AS low"))
 
     holders = aggregate(hashed, ["high", "low"], "count(DISTINCT row.doc_id) AS holders", "min(row.doc_id) AS first")
     repeated = join_lookup(hashed, holders.where(f"holders >= {min_documents:d}"), ["high", "low"])
