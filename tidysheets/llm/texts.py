@@ -23,10 +23,14 @@ class Words(NamedTuple):
 
 
 def runs(texts: pa.Array | pa.ChunkedArray, limit: int = RUN_BYTES) -> Iterator[slice]:
-    """Cut rows into consecutive runs of about `limit` bytes. A longer text is never split."""
+    """Cut rows into consecutive runs of about `limit` bytes. A longer text is never split.
+
+    Afterwards Arrow hands back the memory that the work has freed, which a worker would otherwise keep between tasks.
+    """
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit)) + 1
-    return (slice(first, end) for first, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    yield from (slice(first, end) for first, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def rebatch(batches: Iterable[pa.RecordBatch], limit: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:

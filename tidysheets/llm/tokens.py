@@ -46,7 +46,6 @@ class SharedEncoder:
         if "encoder" not in state:
             state["encoder"] = Encoder(state["definition"])
         encoded = [state["encoder"].encode(texts[run]) for run in runs(texts, TEXT_BYTES_AT_ONCE)]
-        pa.default_memory_pool().release_unused()
         ids, lengths = map(np.concatenate, zip(*encoded))
         return np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
 
