@@ -11,6 +11,7 @@ MESSAGES = (
     "conv_id bigint, turn bigint, role string, text string, "
     "tool_calls array<struct<id string, name string, arguments string>>, tool_call_id string"
 )
+STOP = {"properties": {"city": {"type": "string"}}, "required": ["city"], "additionalProperties": False}
 TOOLS = {
     "weather": {
         "properties": {
@@ -22,6 +23,7 @@ TOOLS = {
         "required": ["city"],
         "additionalProperties": False,
     },
+    "route": {"properties": {"stops": {"items": STOP}}},
     "note": {},
 }
 GOOD = '{"city": "Aruvé"}'
@@ -63,6 +65,13 @@ CHATS = {
     "invalid_argument as a fraction": one_call('{"city": "x", "days": 1.5}'),
     "invalid_argument by range": one_call('{"city": "x", "days": 8}'),
     "invalid_argument by list": one_call('{"city": "x", "unit": "K"}'),
+    " with a nested reference": [
+        *one_call(GOOD), calls(2, ("b", "route", '{"stops": [{"city": {"$ref": "a"}}]}')), result(3, "b")
+    ],
+    "missing_argument when nested": one_call('{"stops": [{"city": "x"}, {}]}', "route"),
+    "unexpected_argument when nested": one_call('{"stops": [{"city": "x", "mood": 1}]}', "route"),
+    "invalid_argument when nested": one_call('{"stops": [{"city": "x"}, {"city": 5}]}', "route"),
+    "unresolved_reference when nested": one_call('{"stops": [{"$ref": "nothing"}]}', "route"),
     "missing_id": [calls(0, (None, "note", "{}"))],
     "duplicate_id": [*one_call(GOOD), calls(2, ("a", "note", "{}"))],
     "missing_result": one_call(GOOD)[:1],

@@ -6,36 +6,21 @@ Everything runs in the JVM. The input has one row per message:
     tool_calls      array<struct<id, name, arguments>>, with the arguments as JSON text
     tool_call_id    on a message that holds the result of that call in its text
 
-An argument `{"$ref": "<id>"}` stands for the result of another call of the conversation, which has to come first.
+A value `{"$ref": "<id>"}` anywhere in the arguments stands for the result of another call, which has to come first.
 Canonical JSON has sorted keys and no spaces, so equal chats give equal bytes.
 """
 
-import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidysheets.llm.frames import store
+from tidysheets.llm.json_schemas import references, violations
 from tidysheets.operators.combining import aggregate, join_lookup
 
 TURNS_PER_RECORD = 1024
 
-# The types of JSON Schema, as patterns over the names that Spark gives to the types of parsed values.
-JSON_TYPES = {
-    "string": "STRING",
-    "integer": r"BIGINT|DECIMAL\([0-9]+,0\)",
-    "number": "BIGINT|DECIMAL.*|DOUBLE",
-    "boolean": "BOOLEAN",
-    "array": "ARRAY.*",
-    "object": "OBJECT.*",
-    "null": "VOID",
-}
-PARAMETERS = (
-    "struct<required array<string>, additionalProperties boolean, "
-    "properties map<string, struct<types string, enum array<string>, minimum double, maximum double>>>"
-)
-
 CALL = ["conv_id", "call_id"]
 MESSAGE = ["conv_id", "turn", "message_hash"]
 PLACE = "struct(turn, message_hash, position)"
@@ -44,8 +29,8 @@ PLACE = "struct(turn, message_hash, position)"
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, dict]) -> DataFrame:
     """One row per message, in canonical JSON, with each result placed after the message that called for it.
 
-    `tools` maps each name to the JSON Schema of its arguments. `required`, `additionalProperties` and each property's
-    `type`, `enum`, `minimum` and `maximum` are checked; nested schemas are not.
+    `tools` maps each name to the JSON Schema of its arguments, which is checked at every depth; `violations` in
+    `json_schemas` lists the keywords.
 
     Rows sort by `conv_id`, `turn`, `message_hash` and `step`. A message is step 0. Its calls are listed, and their
     results follow, in topological order: by the length of their chain of references, then as given. `problems` lists
@@ -65,8 +50,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, dict]) -> DataFrame
     calls = calls.withColumn("call_id", F.col("call.id"))
     firsts = aggregate(calls.where("call_id IS NOT NULL"), CALL, f"min({PLACE}) AS first")
 
-    references = calls.selectExpr(*MESSAGE, "position", "explode(call.needs) AS call_id")
-    unresolved = join_lookup(references, firsts, CALL, "left")
+    needs = calls.selectExpr(*MESSAGE, "position", "explode(call.needs) AS call_id")
+    unresolved = join_lookup(needs, firsts, CALL, "left")
     unresolved = unresolved.where("first IS NULL OR struct(first.turn) > struct(turn)").select(*MESSAGE, "position")
     unresolved = unresolved.distinct().withColumn("unresolved", F.lit(True))
     calls = join_lookup(join_lookup(calls, firsts, CALL, "left"), unresolved, [*MESSAGE, "position"], "left")
@@ -152,38 +137,36 @@ def _prepare(messages: DataFrame, tools: Mapping[str, dict]) -> DataFrame:
 
 def _checked(calls: Column, tools: Mapping[str, dict]) -> Column:
     """Each call with parsed `arguments`, the ids that it `needs`, and the `problems` of its arguments."""
-    schemas = F.from_json(F.lit(json.dumps(_parameter_rules(tools))), f"map<string, {PARAMETERS}>")
 
     def parse(call: Column, position: Column) -> Column:
-        parsed = _parse_whole(call["arguments"])
+        return F.struct(position.alias("position"), call.alias("call"), _parse_whole(call["arguments"]).alias("parsed"))
+
+    def validate(given: Column) -> Column:
+        call, parsed = given["call"], given["parsed"]
+        is_object = parsed.try_cast("map<string, variant>").isNotNull()
         return F.struct(
-            position.alias("position"),
+            given["position"].alias("position"),
             call["id"].alias("id"),
             call["name"].alias("name"),
             # Text that is not JSON is kept, as a JSON string.
             F.coalesce(parsed, call["arguments"].cast("variant")).alias("arguments"),
-            F.map_entries(parsed.try_cast("map<string, variant>")).alias("given"),
-            F.try_element_at(schemas, call["name"]).alias("schema"),
+            references(parsed).alias("needs"),
+            is_object.alias("is_object"),
+            violations(F.when(is_object, parsed), call["name"], tools).alias("broken"),
         )
 
     def check(call: Column) -> Column:
-        given, schema = call["given"], call["schema"]
-        undeclared = F.array_except(given["key"], F.map_keys(schema["properties"]))
         problems = {
-            "unknown_tool": schema.isNull(),
-            "malformed_arguments": given.isNull(),
-            "missing_argument": F.size(F.array_except(schema["required"], given["key"])) > 0,
-            "unexpected_argument": ~schema["additionalProperties"] & (F.size(undeclared) > 0),
-            "invalid_argument": F.exists(given, lambda it: _breaks(it["value"], schema["properties"][it["key"]])),
+            "unknown_tool": ~call["name"].isin(list(tools)).eqNullSafe(True),
+            "malformed_arguments": ~call["is_object"],
+            **{f"{flag}_argument": call["broken"][flag] for flag in ("missing", "unexpected", "invalid")},
         }
-        needs = F.array_compact(F.transform(given, lambda it: _reference(it["value"])))
         return F.struct(
-            *(call[name].alias(name) for name in ("position", "id", "name", "arguments")),
-            F.coalesce(needs, F.array()).alias("needs"),
+            *(call[name].alias(name) for name in ("position", "id", "name", "arguments", "needs")),
             F.array_compact(F.array(*(F.when(found, name) for name, found in problems.items()))).alias("problems"),
         )
 
-    return F.transform(F.transform(F.coalesce(F.array_compact(calls), F.array()), parse), check)
+    return F.transform(F.transform(F.transform(F.coalesce(F.array_compact(calls), F.array()), parse), validate), check)
 
 
 def _parse_whole(text: Column) -> Column:
@@ -196,39 +179,6 @@ def _parse_whole(text: Column) -> Column:
     return F.when(F.try_variant_get(both, "$[1]", "string") == seal, F.try_parse_json(text))
 
 
-def _reference(value: Column) -> Column:
-    return F.try_variant_get(value, "$['$ref']", "string")
-
-
-def _breaks(value: Column, rule: Column) -> Column:
-    """Whether a value breaks the rule of its property. What a reference stands for is not known yet, so it passes."""
-    number = F.when(F.schema_of_variant(value).rlike(f"^({JSON_TYPES['number']})$"), value.try_cast("double"))
-    wrong_type = ~F.regexp_like(F.coalesce(F.schema_of_variant(value), F.lit(JSON_TYPES["null"])), rule["types"])
-    not_listed = ~F.array_contains(rule["enum"], F.coalesce(F.to_json(value), F.lit("null")))
-    out_of_range = (number < rule["minimum"]) | (number > rule["maximum"])
-    return _reference(value).isNull() & (wrong_type | not_listed | out_of_range)
-
-
-def _parameter_rules(tools: Mapping[str, dict]) -> dict:
-    """The schemas in the shape of `PARAMETERS`."""
-
-    def rule(schema: dict) -> dict:
-        types = schema.get("type", list(JSON_TYPES))
-        patterns = [JSON_TYPES[name] for name in ([types] if isinstance(types, str) else types)]
-        canonical = {"separators": (",", ":"), "sort_keys": True, "ensure_ascii": False}
-        listed = [json.dumps(value, **canonical) for value in schema["enum"]] if "enum" in schema else None
-        return schema | {"types": f"^({'|'.join(patterns)})$", "enum": listed}
-
-    return {
-        name: {
-            "required": schema.get("required", []),
-            "additionalProperties": schema.get("additionalProperties") is not False,
-            "properties": {key: rule(value) for key, value in schema.get("properties", {}).items()},
-        }
-        for name, schema in tools.items()
-    }
-
-
 def _ordered(calls: Column) -> Column:
     """Kahn's algorithm within one message: each pass moves on the calls that need none of those still waiting."""
 
