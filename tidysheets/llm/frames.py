@@ -46,10 +46,13 @@ def with_text_fields(documents: DataFrame, measure: Callable[..., dict], fields:
     return documents.drop(*schema.names).select("*", F.inline(F.array(measured)))
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a compressed table in the shared folder, and free the shuffle files that it took."""
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute `rows` once into a new compressed table, and free the shuffle files that it took.
+
+    Without a `path`, the table goes into the shared folder.
+    """
     spark = rows.sparkSession
-    path = new_folder(spark, "corpus")
+    path = path or new_folder(spark, "corpus")
     with releasing_shuffles(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
