@@ -3,8 +3,15 @@
 Each stage is a function of `(spark, docs, sf_dir)`. Its result is written as Parquet and read again as the next one's
 documents, so a lost executor costs at most a part of one stage. All but the last return the columns they were given,
 extra ones included, whatever their names. Texts of any length are read whole, and no documents give no rows.
+
+    spark-submit corpus_pipeline.py CORPUS OUT
+
+keeps every stage's result under OUT. Run again after a crash, it goes on with the first stage that has not finished.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +21,8 @@ from tidysheets.llm.lines import without_repeated_lines
 from tidysheets.llm.packing import pack_documents
 from tidysheets.llm.quality import drop_low_quality
 from tidysheets.llm.simhash import drop_near_duplicates
+from tidysheets.llm.stages import resume_stages
+from tidysheets.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +84,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage has left and where they lie."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("out", help="a folder for the results, which every executor can reach")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    for stage in resume_stages(spark, STAGES, options.corpus, options.out):
+        print(stage.name, stage.n_rows, "reused" if stage.reused else "computed", stage.path, sep="\t", flush=True)
+
+
+if __name__ == "__main__":
+    main()
