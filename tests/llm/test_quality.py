@@ -6,7 +6,14 @@ import pytest
 
 from tests.compare import assert_same_rows, records_of, tuples
 from tests.llm.corpus import documents, odd_rows, prose, stored_documents, words_of
-from tidysheets.llm.quality import drop_low_quality, jensen_shannon_distance, judge_quality, learn_references
+from tidysheets.llm.quality import (
+    OTHER_LANGUAGES,
+    QualityRules,
+    drop_low_quality,
+    jensen_shannon_distance,
+    judge_quality,
+    learn_references,
+)
 from tidysheets.llm.queries import quality_verdicts
 
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -58,6 +65,36 @@ def test_a_reference_is_not_moved_by_a_third_of_junk(spark):
     assert reference.char_shares[1] == 0 and reference.word_shares.sum() == pytest.approx(1)
 
 
+def test_junk_goes_from_a_language_of_any_size(spark):
+    sizes = [4, 19, 20]
+    rows = [(100 * size + seed, prose(seed, lang="fr"), f"size {size}") for size in sizes for seed in range(size)]
+    # Made-up junk, once under each label.
+    junk = [(-size, prose(size, lang="fr").replace(" ", "$$$ "), f"size {size}") for size in sizes]
+    assert_same_rows(drop_low_quality(documents(spark, rows + junk)).select("doc_id"), [row[:1] for row in rows])
+
+
+def test_languages_beyond_the_largest_share_a_reference(spark):
+    rules = QualityRules(max_languages=1)
+    rows = [(seed, prose(seed), "en") for seed in range(30)]
+    rows += [(100 + seed, prose(seed, lang="fr"), f"dialect {seed}") for seed in range(25)]
+    # Made-up junk, under a label of its own.
+    given = documents(spark, [*rows, (-1, prose(5).replace(" ", "$$$ "), "odd")])
+    references = learn_references(given, rules)
+    assert {lang: reference.n_documents for lang, reference in references.items()} == {"en": 30, OTHER_LANGUAGES: 26}
+    kept = judge_quality(given, rules, references).where("kept")
+    assert_same_rows(kept.select("doc_id"), [row[:1] for row in rows])
+
+
+def test_a_short_text_gets_the_distances_of_its_best_fit(spark):
+    references = learn_references(documents(spark, CLEAN))
+    short = documents(spark, [(1, " ".join(words_of(prose(300, lang="fr"))[:25])[:190], None)])
+    among_all, french, english = (
+        judge_quality(short, references={lang: references[lang] for lang in langs}).first().word_distance
+        for langs in (["en", "fr"], ["fr"], ["en"])
+    )
+    assert among_all == french < english
+
+
 def test_the_distance_runs_from_equal_to_disjoint_histograms():
     distances = jensen_shannon_distance(np.array([[1.0, 0.0], [0.5, 0.5], [0.0, 1.0]]), np.array([1.0, 0.0]))
     assert distances == pytest.approx([0, 0.557923, 1], abs=1e-6)

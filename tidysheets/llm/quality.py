@@ -42,6 +42,9 @@ OUTER_PUNCTUATION = ".,;:!?'\"()¿¡«»“”‘’"
 # The word histogram has a bin for each band of ranks that ends here, and one for all other words.
 RANK_BANDS = (1, 3, 7, 15, 31, 63)
 
+# The key of the reference that the languages beyond the largest `max_languages` share.
+OTHER_LANGUAGES = "*"
+
 REPEAT_WINDOW = 5
 SHARE_STEPS = 1000
 
@@ -57,6 +60,9 @@ class QualityRules:
 
     Histograms of short texts are mostly noise. So each distance decides only from a minimum length on, and each
     histogram starts with a prior of that many characters or words drawn from the reference.
+
+    A reference from few documents says little about those with another label. For them, both limits shrink by a share
+    of `guard_documents` over its number of documents, less that share for the largest reference.
     """
 
     min_words: int = 10
@@ -65,13 +71,14 @@ class QualityRules:
     max_word_distance: float = 0.2
     guard_chars: int = 200
     guard_words: int = 40
-    min_reference_documents: int = 20
+    guard_documents: int = 10
     max_languages: int = 256
 
 
 class Reference(NamedTuple):
     """A language: the `char_shares` of the classes, its `common_words` by rank, and the `word_shares` of the bands."""
 
+    n_documents: int
     char_shares: np.ndarray
     common_words: list[str]
     word_shares: np.ndarray
@@ -87,9 +94,10 @@ def judge_quality(
     - `n_repeat_words`, the words in a five-word window that occurs twice or more in the text;
     - `base_failed`, and `char_distance` and `word_distance` to the reference that fits best.
 
-    The best fit is used rather than the stated `lang`, so a wrong or null label rejects nothing. A document in a
-    language without a reference is judged by the base rules alone, and has null distances. A null text has no
-    words, and so fails. Each row is judged on its own, with or without an id, and texts are never shuffled.
+    Any reference may accept a document, not only that of its `lang`, so a wrong or null label does not reject prose in
+    a well-known language. A document in a language without a reference is judged by the base rules alone, and has null
+    distances. A null text has no words, and so fails. Each row is judged on its own, with or without an id, and texts
+    are never shuffled.
     """
     references = learn_references(documents, rules) if references is None else references
     judge = partial(_judge, rules=rules, references=references)
@@ -103,32 +111,33 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
 
 
 def learn_references(documents: DataFrame, rules: QualityRules = QualityRules()) -> dict[str, Reference]:
-    """A reference for each of the largest languages, from all its documents that pass the base rules.
+    """A reference for each language, from all its documents that pass the base rules, however few they are.
 
-    A class's share is its median over the documents, so junk in the corpus does not move it.
+    A class's share is its median over the documents, so junk in the corpus does not move it. Languages beyond the
+    largest `max_languages` are learned together, as `OTHER_LANGUAGES`, which bounds the size of the result.
     """
     texts = documents.where("lang IS NOT NULL").selectExpr("CAST(lang AS STRING) AS lang", f"{TEXT} AS text")
     counts = texts.mapInArrow(partial(_count, rules=rules), "lang string, word string, class int, step int, n bigint")
     counts = store(aggregate(counts, ["lang", "word", "class", "step"], "sum(n) AS n"))
 
-    sizes = aggregate(
-        counts, ["lang"], f"sum(if(class = {SPACE}, n, 0)) AS size", "sum(if(class IS NULL, n, 0)) AS words"
-    )
-    largest = sizes.where(F.col("size") >= rules.min_reference_documents).orderBy(F.desc("size"), "lang")
-    word_totals = {row.lang: row.words for row in largest.limit(rules.max_languages).collect()}
-    counts = counts.where(F.col("lang").isin(list(word_totals)))
+    def sizes_of(counts: DataFrame) -> DataFrame:
+        sums = f"sum(if(class = {SPACE}, n, 0)) AS size", "sum(if(class IS NULL, n, 0)) AS words"
+        return aggregate(counts, ["lang"], *sums).orderBy(F.desc("size"), "lang")
+
+    largest = [row.lang for row in sizes_of(counts).take(rules.max_languages)]
+    counts = counts.withColumn("lang", F.when(F.col("lang").isin(largest), F.col("lang")).otherwise(OTHER_LANGUAGES))
     medians = aggregate(counts.where("class IS NOT NULL"), ["lang", "class"], "percentile(step, 0.5, n) AS step")
     medians = medians.orderBy("class").collect()
-    common = top_per_group(counts.where("word != ''"), ["lang"], "n DESC, word", RANK_BANDS[-1])
-    common = common.orderBy("position").collect()
+    common = aggregate(counts.where("word != ''"), ["lang", "word"], "sum(n) AS n")
+    common = top_per_group(common, ["lang"], "n DESC, word", RANK_BANDS[-1]).orderBy("position").collect()
 
     references = {}
-    for lang, total in word_totals.items():
+    for lang, size, total in sizes_of(counts).collect():
         steps = np.array([row.step for row in medians if row.lang == lang])
         words = [row for row in common if row.lang == lang]
         bands = np.bincount(_band(np.arange(len(words))), [row.n for row in words], len(RANK_BANDS)) / total
         word_shares = np.append(bands, max(1 - bands.sum(), 0))
-        references[lang] = Reference(steps / max(steps.sum(), 1), [row.word for row in words], word_shares)
+        references[lang] = Reference(size, steps / max(steps.sum(), 1), [row.word for row in words], word_shares)
     return references
 
 
@@ -147,19 +156,28 @@ def _judge(texts: pa.Array, langs: pa.Array, rules: QualityRules, references: di
     failed = _fails_base_rules(words.counts, repeats, rules)
 
     plain, owner = _plain(words.vocabulary), owners(words.counts)
-    best, distances = np.full(len(texts), np.inf), np.zeros((2, len(texts)))
-    for reference in references.values():
+    labels = [lang if lang is None or lang in references else OTHER_LANGUAGES for lang in langs.to_pylist()]
+    judged = np.array([bool(references) and (label is None or label in references) for label in labels], bool)
+    limits = np.array([[rules.max_char_distance], [rules.max_word_distance]])
+    long_enough = np.array([chars >= rules.guard_chars, words.counts >= rules.guard_words])
+    most_documents = max((reference.n_documents for reference in references.values()), default=1)
+
+    accepted, best, closest = np.zeros(len(texts), bool), np.full(len(texts), np.inf), np.zeros((2, len(texts)))
+    for lang, reference in references.items():
+        doubt = rules.guard_documents * (1 / reference.n_documents - 1 / most_documents)
+        handicap = np.array([0 if label == lang else doubt for label in labels])
+        if (handicap > 1).all():
+            continue
         ranks = pc.index_in(plain, pa.array(reference.common_words, pa.string())).fill_null(RANK_BANDS[-1])
         bands = _histograms(owner, _band(ranks.to_numpy())[words.codes], len(texts), len(RANK_BANDS) + 1)
         char_distance = _guarded_distance(classes, reference.char_shares, rules.guard_chars)
         word_distance = _guarded_distance(bands, reference.word_shares, rules.guard_words)
-        excess = np.maximum(
-            char_distance / rules.max_char_distance * (chars >= rules.guard_chars),
-            word_distance / rules.max_word_distance * (words.counts >= rules.guard_words),
-        )
-        distances = np.where(excess < best, [char_distance, word_distance], distances)
-        best = np.minimum(best, excess)
-    judged = np.array([bool(references) and lang in (None, *references) for lang in langs.to_pylist()], bool)
+        distances = np.array([char_distance, word_distance])
+        accepts = (distances / limits * long_enough).max(axis=0) + handicap <= 1
+        misfit = np.where(handicap > 1, np.inf, (distances / limits).max(axis=0) + handicap)
+        fits_better = np.where(accepts == accepted, misfit < best, accepts)
+        closest, best = np.where(fits_better, distances, closest), np.where(fits_better, misfit, best)
+        accepted |= accepts
     return {
         "n_words": words.counts,
         "word_chars": chars - classes[:, SPACE],
@@ -167,9 +185,9 @@ def _judge(texts: pa.Array, langs: pa.Array, rules: QualityRules, references: di
         "n_dup_lines": np.array(list(map(_duplicate_lines, texts.cast(pa.large_binary()).to_pylist())), np.int64),
         "n_repeat_words": repeats,
         "base_failed": failed,
-        "char_distance": pa.array(distances[0], mask=~judged),
-        "word_distance": pa.array(distances[1], mask=~judged),
-        "kept": ~failed & (~judged | (best <= 1)),
+        "char_distance": pa.array(closest[0], mask=~judged),
+        "word_distance": pa.array(closest[1], mask=~judged),
+        "kept": ~failed & (~judged | accepted),
     }
 
 
