@@ -1,12 +1,13 @@
 """Checking JSON values against JSON Schemas at any depth, wholly in the JVM.
 
 The schemas are flattened into one list of rules, which point at the rules of their members and items by position. A
-value is taken apart level by level, each part beside its rule. So the expression has one size, however many schemas
-there are and however deep they go.
+value is taken apart level by level, each part beside its rule, and what is broken is then handed back up. So the
+expression has one size, however many schemas there are and however deep they go.
 """
 
 import json
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,11 +36,16 @@ PLAIN_KEYWORDS = {
     "maxItems": "bigint",
     "required": "array<string>",
 }
+
+# `also` lists more rules for the same value. In a choice, from `least_broken` to `most_broken` of them must fail.
 RULE = (
     "struct<types array<string>, enum array<string>, closed boolean, properties map<string, int>, others int, "
-    f"items int, {', '.join(f'{keyword} {kind}' for keyword, kind in PLAIN_KEYWORDS.items())}>"
+    "items int, also array<int>, least_broken int, most_broken int, "
+    f"{', '.join(f'{keyword} {kind}' for keyword, kind in PLAIN_KEYWORDS.items())}>"
 )
 
+FLAGS = ("missing", "unexpected", "invalid")
+
 # A member `$ref` and its string, in JSON without spaces. Quotes within a string are escaped, so none matches there.
 REFERENCE = r'[{,]"\$ref":("[^"\\]*+(?:\\.[^"\\]*+)*+")'
 
@@ -48,20 +54,22 @@ def violations(value: Column, name: Column, schemas: Mapping[str, dict]) -> Colu
     """How a variant breaks the schema of that `name`, as the flags `missing`, `unexpected` and `invalid`.
 
     `required` sets the first and `additionalProperties: false` the second. The third is for `type`, `enum`, `const`,
-    `pattern` and the bounds on numbers, lengths and item counts. `properties`, `items` and a schema under
-    `additionalProperties` lead further down. Other keywords, such as `anyOf` and `format`, are not checked.
+    `pattern`, the bounds on numbers, lengths and item counts, and the choices `anyOf`, `oneOf` and `not`. `properties`,
+    `items`, `allOf`, a schema under `additionalProperties` and a `$ref` to a part of the same schema lead further.
+    A schema that refers to itself or to another file is refused. Other keywords, such as `format`, are not checked.
 
-    A reference within the value stands for something that is not known yet, and passes. A null value or an unknown
-    name breaks nothing.
+    A reference within the value stands for something that is not known yet, and passes; nor does a value that holds
+    one fail a choice by fitting too much. A null value or an unknown name breaks nothing.
     """
     rules: list[dict] = []
-    roots = {schema_name: _add_rule(rules, schema) for schema_name, schema in schemas.items()}
+    roots = {schema_name: _add_rule(rules, schema, schema) for schema_name, schema in schemas.items()}
     table = F.from_json(F.lit(json.dumps(rules)), f"array<{RULE}>")
     root = F.try_element_at(F.from_json(F.lit(json.dumps(roots)), "map<string, int>"), name)
 
     def describe(part: Column) -> Column:
         return F.struct(
             part["value"].alias("value"),
+            part["parent"].alias("parent"),
             F.get(table, part["rule"]).alias("rule"),
             _type_name(part["value"]).alias("type"),
             F.map_entries(part["value"].try_cast("map<string, variant>")).alias("members"),
@@ -70,15 +78,17 @@ def violations(value: Column, name: Column, schemas: Mapping[str, dict]) -> Colu
 
     def descend(levels: Column, _: Column) -> Column:
         inner = F.flatten(F.transform(F.element_at(levels, -1), _inner_parts))
-        ruled = F.filter(inner, lambda part: part["rule"].isNotNull() & ~_is_reference(part["value"]))
-        return F.concat(levels, F.array(F.transform(ruled, describe)))
+        return F.concat(levels, F.array(F.transform(inner, describe)))
+
+    def summarise(failures: Column) -> Column:
+        return F.struct(*(F.array_contains(failures[flag], True).alias(flag) for flag in FLAGS))
 
     def flags(levels: Column) -> Column:
-        tests = {"missing": _lacks_member, "unexpected": _has_extra_member, "invalid": _is_invalid}
-        found = {flag: F.exists(F.flatten(levels), test).eqNullSafe(True) for flag, test in tests.items()}
-        return F.struct(*(column.alias(flag) for flag, column in found.items()))
+        nothing = F.transform(F.slice(levels[0], 1, 0), _findings)
+        return F.aggregate(F.reverse(levels), nothing, _hand_up, summarise)
 
-    whole = F.filter(F.array(_part(value, root)), lambda part: part["value"].isNotNull() & part["rule"].isNotNull())
+    whole = F.array(_part(value, root, F.lit(0)))
+    whole = F.filter(whole, lambda part: part["value"].isNotNull() & part["rule"].isNotNull())
     depth = max((rule["depth"] for rule in rules), default=0)
     return F.aggregate(F.array_repeat(F.lit(0), depth), F.array(F.transform(whole, describe)), descend, flags)
 
@@ -89,10 +99,29 @@ def references(value: Column) -> Column:
     return F.transform(F.array_distinct(quoted), lambda text: F.parse_json(text).cast("string"))
 
 
-def _add_rule(rules: list[dict], schema: dict | bool, depth: int = 0) -> int:
-    """Append the rules of a schema and of its parts, and return the position of its own."""
+def _add_rule(rules: list[dict], schema: dict | bool, whole: dict, depth: int = 0, within: tuple = ()) -> int:
+    """Append the rules of a schema and of its parts, and return the position of its own.
+
+    The schema is a part of `whole`, and was reached by way of the definitions `within`.
+    """
+
+    def add(part: dict | bool, levels: int = 1) -> int:
+        return _add_rule(rules, part, whole, depth + levels, within)
+
     if isinstance(schema, bool):
         schema = {} if schema else {"type": []}
+    also = [add(part) for part in schema.get("allOf", [])]
+    if (pointer := schema.get("$ref")) is not None:
+        if pointer in within or not pointer.startswith("#/"):
+            raise ValueError(f"$ref {pointer!r} leads back to itself or out of its schema")
+        also.append(_add_rule(rules, _pointed_at(whole, pointer), whole, depth + 1, (*within, pointer)))
+    for keyword in filter(schema.__contains__, ("anyOf", "oneOf", "not")):
+        branches = [add(branch, 2) for branch in ([schema["not"]] if keyword == "not" else schema[keyword])]
+        most = 1 if keyword == "not" else len(branches) - 1
+        least = 0 if keyword == "anyOf" else most
+        rules.append({"depth": depth + 1, "also": branches, "least_broken": least, "most_broken": most})
+        also.append(len(rules) - 1)
+
     types, others = schema.get("type", list(JSON_TYPES)), schema.get("additionalProperties", True)
     listed = [schema["const"]] if "const" in schema else schema.get("enum")
     canonical = {"separators": (",", ":"), "sort_keys": True, "ensure_ascii": False}
@@ -101,27 +130,84 @@ def _add_rule(rules: list[dict], schema: dict | bool, depth: int = 0) -> int:
         "types": [name for kind in ([types] if isinstance(types, str) else types) for name in JSON_TYPES[kind]],
         "enum": None if listed is None else [json.dumps(choice, **canonical) for choice in listed],
         "closed": others is False,
-        "properties": {key: _add_rule(rules, part, depth + 1) for key, part in schema.get("properties", {}).items()},
-        "others": _add_rule(rules, others, depth + 1) if isinstance(others, dict) else None,
-        "items": _add_rule(rules, schema["items"], depth + 1) if "items" in schema else None,
+        "properties": {key: add(part) for key, part in schema.get("properties", {}).items()},
+        "others": add(others) if isinstance(others, dict) else None,
+        "items": add(schema["items"]) if "items" in schema else None,
+        "also": also,
     }
     rules.append(rule)
     return len(rules) - 1
 
 
-def _part(value: Column, rule: Column) -> Column:
-    return F.struct(value.alias("value"), rule.alias("rule"))
+def _pointed_at(schema: dict, pointer: str) -> dict | bool:
+    """The part of a schema that a JSON Pointer such as `#/$defs/Address` names."""
+    for step in unquote(pointer).split("/")[1:]:
+        schema = schema[int(step) if isinstance(schema, list) else step.replace("~1", "/").replace("~0", "~")]
+    return schema
+
 
+def _part(value: Column, rule: Column, parent: Column) -> Column:
+    return F.struct(value.alias("value"), rule.alias("rule"), parent.alias("parent"))
 
-def _inner_parts(part: Column) -> Column:
-    """The members of an object or the items of an array, each with the position of its rule, if it has one."""
+
+def _inner_parts(part: Column, position: Column) -> Column:
+    """The members or items that have a rule, and the value itself once for each rule that `also` applies to it."""
     rule = part["rule"]
 
     def member(entry: Column) -> Column:
-        return _part(entry["value"], F.coalesce(F.try_element_at(rule["properties"], entry["key"]), rule["others"]))
+        own_rule = F.coalesce(F.try_element_at(rule["properties"], entry["key"]), rule["others"])
+        return _part(entry["value"], own_rule, position)
+
+    items = F.transform(part["items"], lambda item: _part(item, rule["items"], position))
+    inner = F.coalesce(F.transform(part["members"], member), items, F.array())
+    ruled = F.filter(inner, lambda each: each["rule"].isNotNull() & ~_is_reference(each["value"]))
+    return F.concat(ruled, F.transform(rule["also"], lambda more: _part(part["value"], more, position)))
+
+
+def _findings(part: Column, position: Column) -> Column:
+    """What a part breaks by itself, and how to count the at most `n_inner` parts that lie in it."""
+    rule = part["rule"]
+    n_inner = F.coalesce(F.array_size(part["members"]), F.array_size(part["items"]), F.lit(0))
+    found = dict(zip(FLAGS, (_lacks_member(part), _has_extra_member(part), _is_invalid(part))))
+    is_known = (rule["least_broken"] > 0) & (F.array_size(references(part["value"])) == 0)
+    return F.struct(
+        position.alias("owner"),
+        F.lit(False).alias("is_inner"),
+        part["parent"].alias("parent"),
+        (n_inner + F.array_size(rule["also"])).alias("n_inner"),
+        F.when(rule["most_broken"].isNotNull(), F.when(is_known, rule["least_broken"]).otherwise(0)).alias("least"),
+        rule["most_broken"].alias("most"),
+        *(column.eqNullSafe(True).alias(flag) for flag, column in found.items()),
+    )
+
+
+def _hand_up(failures: Column, level: Column) -> Column:
+    """The parts of a level that fail, given those of the level below, each with its parent as `owner`.
+
+    Sorting puts every part right before its own failures, so that a long array is not searched once per item.
+    """
+
+    def settle(entries: Column) -> Column:
+        def with_failures(entry: Column, position: Column) -> Column:
+            following = F.slice(entries, position + 2, entry["n_inner"])
+            own = F.filter(following, lambda other: other["owner"] == entry["owner"])
+            return F.when(~entry["is_inner"], entry.withField("failures", own))
+
+        settled = F.transform(F.array_compact(F.transform(entries, with_failures)), _outcome)
+        return F.filter(settled, lambda entry: entry["missing"] | entry["unexpected"] | entry["invalid"])
+
+    # Passing the entries through a lambda has them sorted once.
+    return F.transform(F.array(F.sort_array(F.concat(F.transform(level, _findings), failures))), settle)[0]
+
 
-    items = F.transform(part["items"], lambda item: _part(item, rule["items"]))
-    return F.coalesce(F.transform(part["members"], member), items, F.array())
+def _outcome(entry: Column) -> Column:
+    """A part takes on the flags of its `failures`, unless it is a choice, which only counts them."""
+    failures, is_choice = entry["failures"], entry["most"].isNotNull()
+    found = {flag: entry[flag] | (~is_choice & F.array_contains(failures[flag], True)) for flag in FLAGS}
+    found["invalid"] |= is_choice & ~F.array_size(failures).between(entry["least"], entry["most"])
+    for field, column in ({"owner": entry["parent"], "is_inner": F.lit(True)} | found).items():
+        entry = entry.withField(field, column)
+    return entry.dropFields("failures")
 
 
 def _type_name(value: Column) -> Column:

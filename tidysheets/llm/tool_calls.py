@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidysheets.llm.frames import store
-from tidysheets.llm.json_schemas import references, violations
+from tidysheets.llm.json_schemas import FLAGS, references, violations
 from tidysheets.operators.combining import aggregate, join_lookup
 
 TURNS_PER_RECORD = 1024
@@ -159,7 +159,7 @@ def _checked(calls: Column, tools: Mapping[str, dict]) -> Column:
         problems = {
             "unknown_tool": ~call["name"].isin(list(tools)).eqNullSafe(True),
             "malformed_arguments": ~call["is_object"],
-            **{f"{flag}_argument": call["broken"][flag] for flag in ("missing", "unexpected", "invalid")},
+            **{f"{flag}_argument": call["broken"][flag] for flag in FLAGS},
         }
         return F.struct(
             *(call[name].alias(name) for name in ("position", "id", "name", "arguments", "needs")),
