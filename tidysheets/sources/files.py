@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+PIECE_BYTES = 4 * 2**20
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -28,10 +30,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or overwrite a small file."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or overwrite a file. The bytes go to the JVM in pieces, as it holds several copies of each."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode("utf-8"))
+        for start in range(0, len(content), PIECE_BYTES):
+            stream.write(content[start : start + PIECE_BYTES])
     finally:
         stream.close()
 
