@@ -4,7 +4,9 @@ Where an operator returns bulky texts or ids, these return a checksum in their p
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidysheets.llm.collocations import mine_collocations
 from tidysheets.llm.embeddings import embedding_duplicates
 from tidysheets.llm.frames import is_held_out, read_table
 from tidysheets.llm.interpolation import score_documents
@@ -12,11 +14,21 @@ from tidysheets.llm.language import fit_language_model, identify_language
 from tidysheets.llm.lines import drop_repeated_lines
 from tidysheets.llm.packing import pack_documents
 from tidysheets.llm.pieces import encode_pieces
+from tidysheets.llm.prefix_trie import build_prefix_trie
 from tidysheets.llm.quality import judge_quality
 from tidysheets.llm.simhash import near_duplicate_groups
 from tidysheets.llm.token_shards import write_token_shards
+from tidysheets.llm.urls import ALLOW, BLOCK, UrlFilter, rule_table
 from tidysheets.session import new_folder
 
+# The crawl's rules, each as verdict, host and path.
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
+
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint over four-word shingles, and its group of near duplicates within four bits."""
@@ -77,3 +89,21 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").withColumn("held_out", is_held_out(5))
     model = fit_language_model(documents.where("NOT held_out"))
     return identify_language(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words, among those that occur ten times."""
+    documents = read_table(spark, data_dir, "documents")
+    return mine_collocations(documents, min_count=10, max_words=3, covered_percent=50, top=2000)
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of the prefix trie, where each conversation takes up to eight turns from the first of its five."""
+    base, head = F.expr("conv_id - conv_id % 5"), F.expr("crc32(CAST(CAST(conv_id AS STRING) AS BINARY)) % 9")
+    return build_prefix_trie(read_table(spark, data_dir, "conversations"), base, head).nodes()
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, the longest of the `URL_RULES` that fits, and its verdict; without one, `allow`."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return UrlFilter(rule_table(spark, URL_RULES)).judge(pages).drop("url")
