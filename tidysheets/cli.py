@@ -2,24 +2,31 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.jobs import Job, all_jobs
-from tidysheets.model import DATASETS, OIL
+from tidysheets.model import DATASETS, OIL, SERIES, Layout
 from tidysheets.plans.corrections import upsert_gold
+from tidysheets.plans.intake import add_folder, withdraw_workbooks
 from tidysheets.plans.loads import load_gold, load_silver
-from tidysheets.plans.refresh import STAGES, ImplausibleBronzeError, run_pipeline
-from tidysheets.plans.serving import register_gold
+from tidysheets.plans.periods import load_periods
+from tidysheets.plans.refresh import STAGES, ImplausibleBronzeError, refresh_folder
+from tidysheets.plans.serving import export_gold
+from tidysheets.plans.upkeep import series_histories, workbook_list
 from tidysheets.session import build_session
+from tidysheets.sources.buckets import BUCKET_BYTES
 from tidysheets.sources.compaction import compact
 from tidysheets.sources.folders import read_workbook_files
 from tidysheets.sources.inputs import SCHEMAS, read_bronze, read_bronze_files
-from tidysheets.sources.lake import Lake
-from tidysheets.sources.table import UnfinishedTableError
+from tidysheets.sources.lake import FILE_FORMATS, Lake
+from tidysheets.sources.table import Table, UnfinishedTableError
 from tidysheets.streaming.downloads import follow_workbooks
 from tidysheets.streaming.feeds import ChangedInputError, read_feed
 from tidysheets.streaming.monitoring import follow_daily_quality, follow_restatements, prepare_baseline
@@ -27,10 +34,11 @@ from tidysheets.streaming.revisions import follow_into_silver, follow_state_tota
 from tidysheets.streaming.sheet_rows import follow_sheet_rows
 
 DATASETS_BY_NAME = {dataset.name: dataset for dataset in DATASETS}
+SQL_LAYERS = ("silver", "gold", "periods")
 
 # Each streaming query, with the input table whose schema its feed has.
 STREAMS = {
-    "workbooks": (follow_workbooks, "workbooks"),
+    "workbooks": (partial(follow_workbooks, all_cell_kinds=True), "workbooks"),
     "sheet-rows": (follow_sheet_rows, "sheet_rows"),
     "silver-revisions": (follow_into_silver, "oil_revisions"),
     "state-totals": (follow_state_totals, "oil_revisions"),
@@ -49,6 +57,7 @@ OPTION_READERS = {
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     Sequence[date]: {"type": date.fromisoformat, "nargs": "+"},
+    Sequence[int] | None: {"type": int, "nargs": "+"},
 }
 
 
@@ -72,21 +81,39 @@ def build_parser() -> argparse.ArgumentParser:
 
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="root folder of the bronze, silver and gold layers")
-    lake.add_argument("--format", default="parquet", help="Spark format of silver and gold (default: parquet)")
+    lake.add_argument("--format", default="parquet", choices=FILE_FORMATS, help="of silver and gold (default: parquet)")
     lake.add_argument("--buckets", type=int, help="buckets per year of a new table (default: by the size of its input)")
+    lake.add_argument("--bucket-bytes", type=int, default=BUCKET_BYTES, help="size at which a year's bucket splits")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument(
         "--save", help="new folder for the whole result as Parquet; without it, the first rows are shown"
     )
+    _add_loading_commands(commands, lake)
+    _add_upkeep_commands(commands, lake)
+    _add_reading_commands(commands, lake, output)
+    _add_jobs(commands, output)
+    return parser
+
+
+def _add_loading_commands(commands, lake: argparse.ArgumentParser) -> None:
+    files = argparse.ArgumentParser(add_help=False, parents=[lake])
+    files.add_argument("workbooks", help="folder of .xls or .xlsx files, at any depth")
+    repair = argparse.ArgumentParser(add_help=False, parents=[files])
+    repair.add_argument("--no-repair", action="store_true", help="the measures of these workbooks are not rotated")
 
-    refresh = commands.add_parser("refresh", parents=[lake], help="load a folder of workbooks into all layers")
-    refresh.add_argument("workbooks", help="folder of .xls or .xlsx files")
+    refresh = commands.add_parser("refresh", parents=[repair], help="load a folder of workbooks into all layers")
     refresh.add_argument("--run-id", help="continue the run with this id instead of starting over")
     refresh.add_argument("--stop-after", choices=STAGES)
-    refresh.add_argument("--no-repair", action="store_true", help="the measures of these workbooks are not rotated")
     refresh.add_argument("--max-unbalanced", type=float, default=0.5, help="share of rows that may fail to add up")
     refresh.set_defaults(action=_refresh)
 
+    add = commands.add_parser("add", parents=[repair], help="add to gold the files of a folder that it lacks")
+    add.set_defaults(action=_add)
+
+    periods = commands.add_parser("periods", parents=[files], help="load workbooks of another layout, such as quarters")
+    periods.add_argument("--layout", required=True, type=_layout, help="JSON file with the fields of a Layout")
+    periods.set_defaults(action=_periods)
+
     load = commands.add_parser("load", parents=[lake], help="load silver and gold from rows that are already repaired")
     load.add_argument("dataset", choices=DATASETS_BY_NAME)
     load.add_argument("bronze", help="Parquet file or folder with the workbook's headers as column names")
@@ -96,13 +123,6 @@ def build_parser() -> argparse.ArgumentParser:
     merge.add_argument("revisions", help="Parquet file or folder with the columns of oil_revisions")
     merge.set_defaults(action=_merge)
 
-    compaction = commands.add_parser("compact", parents=[lake], help="fold the small files of gold into large ones")
-    compaction.set_defaults(action=_compact)
-
-    sql = commands.add_parser("sql", parents=[lake, output], help="query gold_sales_oil_fuels and gold_sales_diesel")
-    sql.add_argument("statement")
-    sql.set_defaults(action=_sql)
-
     follow = commands.add_parser("follow", parents=[lake], help="keep tables up to date from a feed of Parquet files")
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("feed", help="folder in which the files arrive")
@@ -110,6 +130,43 @@ def build_parser() -> argparse.ArgumentParser:
     follow.add_argument("--interval", help="keep running, with a batch every '5 minutes', say")
     follow.set_defaults(action=_follow)
 
+
+def _add_upkeep_commands(commands, lake: argparse.ArgumentParser) -> None:
+    tables = argparse.ArgumentParser(add_help=False, parents=[lake])
+    tables.add_argument("tables", nargs="+", metavar="table", help=f"path in the lake, such as gold/{OIL.name}")
+
+    compaction = commands.add_parser("compact", parents=[lake], help="fold the small files of gold into large ones")
+    compaction.set_defaults(action=_compact)
+
+    withdraw = commands.add_parser("withdraw", parents=[lake], help="take workbooks out of bronze, silver and gold")
+    withdraw.add_argument("workbook_ids", type=int, nargs="+", metavar="workbook_id")
+    withdraw.set_defaults(action=_withdraw)
+
+    rollback = commands.add_parser("rollback", parents=[tables], help="take back the last write to these tables")
+    rollback.set_defaults(action=_roll_back)
+
+    unused = commands.add_parser("unused", parents=[tables], help="print the folders that these tables no longer need")
+    unused.set_defaults(action=_print_unused)
+
+
+def _add_reading_commands(commands, lake: argparse.ArgumentParser, output: argparse.ArgumentParser) -> None:
+    sql = commands.add_parser("sql", parents=[lake, output], help=f"query tables such as gold_{OIL.name}")
+    sql.add_argument("statement", help=f"may name <layer>_<dataset> for the layers {', '.join(SQL_LAYERS)}")
+    sql.set_defaults(action=_sql)
+
+    lookup = commands.add_parser("lookup", parents=[lake, output], help="fetch all years of one series from silver")
+    lookup.add_argument("dataset", choices=DATASETS_BY_NAME)
+    for name in SERIES:
+        lookup.add_argument(name, type=int if name == "source_id" else str)
+    lookup.set_defaults(action=_look_up)
+
+    export = commands.add_parser("export", parents=[lake], help="copy gold to plain tables for other tools")
+    export.add_argument("folder", help="where the new tables go")
+    export.add_argument("--as", dest="export_format", default="parquet", help="any Spark format, such as delta")
+    export.set_defaults(action=_export)
+
+
+def _add_jobs(commands, output: argparse.ArgumentParser) -> None:
     jobs = commands.add_parser("run", help="run a job on a folder of input tables").add_subparsers(
         required=True, metavar="job"
     )
@@ -125,20 +182,26 @@ def build_parser() -> argparse.ArgumentParser:
                 f"--{option.name.replace('_', '-')}", default=option.default, help="default: %(default)s", **reader
             )
         command.set_defaults(action=_run, job=job)
-    return parser
 
 
 def _options(job: Job) -> list[inspect.Parameter]:
     return [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
 
 
+def _layout(path: str) -> Layout:
+    try:
+        return Layout(**json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as problem:
+        raise argparse.ArgumentTypeError(str(problem)) from problem
+
+
 def _lake(spark: SparkSession, arguments: argparse.Namespace) -> Lake:
-    return Lake(spark, arguments.lake, arguments.format, arguments.buckets)
+    return Lake(spark, arguments.lake, arguments.format, arguments.buckets, arguments.bucket_bytes)
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    run_pipeline(
-        read_workbook_files(spark, arguments.workbooks),
+    refresh_folder(
+        arguments.workbooks,
         _lake(spark, arguments),
         run_id=arguments.run_id,
         stop_after=arguments.stop_after,
@@ -147,6 +210,15 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     )
 
 
+def _add(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    print(add_folder(arguments.workbooks, _lake(spark, arguments), repair=not arguments.no_repair), "new workbooks")
+
+
+def _periods(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    workbooks = read_workbook_files(spark, arguments.workbooks)
+    load_periods(workbooks, _lake(spark, arguments), arguments.layout, all_cell_kinds=True)
+
+
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     lake, dataset = _lake(spark, arguments), DATASETS_BY_NAME[arguments.dataset]
     load_silver(read_bronze_files(spark, arguments.bronze), lake, dataset)
@@ -164,10 +236,43 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    register_gold(_lake(spark, arguments))
+    lake = _lake(spark, arguments)
+    tables = {f"{layer}_{name}": lake.table(layer, name) for layer in SQL_LAYERS for name in DATASETS_BY_NAME}
+    for name, table in tables.items():
+        if name in arguments.statement.lower():
+            table.register(name)
     _deliver(spark.sql(arguments.statement), arguments.save)
 
 
+def _withdraw(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    withdraw_workbooks(workbook_list(spark, arguments.workbook_ids), _lake(spark, arguments))
+
+
+def _tables(spark: SparkSession, arguments: argparse.Namespace) -> list[Table]:
+    root = _lake(spark, arguments).root
+    return [Table(spark, f"{root}/{path.strip('/')}") for path in arguments.tables]
+
+
+def _roll_back(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for table in _tables(spark, arguments):
+        print(table.path, "rolled back" if table.roll_back() else "has no write to take back")
+
+
+def _print_unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for table in _tables(spark, arguments):
+        for folder in table.unused_folders():
+            print(folder)
+
+
+def _look_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    series = spark.createDataFrame([[getattr(arguments, name) for name in SERIES]], SERIES)
+    _deliver(series_histories(_lake(spark, arguments), series, DATASETS_BY_NAME[arguments.dataset]), arguments.save)
+
+
+def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    export_gold(_lake(spark, arguments), arguments.folder, arguments.export_format)
+
+
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     follow, table = STREAMS[arguments.stream]
     lake = _lake(spark, arguments)

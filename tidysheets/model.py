@@ -1,5 +1,6 @@
-"""The two datasets, and the column names that every layer shares."""
+"""The two datasets, the layout of their sheets, and the column names that every layer shares."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 
@@ -33,6 +34,58 @@ IDENTIFIER_HEADERS = ("COMBUSTÍVEL", "ANO", "REGIÃO", "ESTADO")
 MEASURE_HEADERS = ("Jan", "Fev", "Mar", "Abr", "Mai", "Jun", "Jul", "Ago", "Set", "Out", "Nov", "Dez", "TOTAL")
 HEADERS = (*IDENTIFIER_HEADERS, *MEASURE_HEADERS)
 
+
+@dataclass(frozen=True)
+class Layout:
+    """The shape of a sheet: columns that identify a row, then any number of periods of a year, then their total.
+
+    `label`, `year` and `state` say which identifier plays which part. `headers` are the names of all columns in a
+    workbook, if they differ. `first_months` are the months in which the periods begin; by default they divide the year
+    evenly, and have no date if twelve is no multiple of their number.
+    """
+
+    identifiers: Sequence[str]
+    periods: Sequence[str]
+    total: str
+    label: str = "combustivel"
+    year: str = "ano"
+    state: str = "estado"
+    headers: Sequence[str] = ()
+    first_months: Sequence[int] = ()
+
+    def __post_init__(self):
+        if not self.periods or len({name.lower() for name in self.columns}) < len(self.columns):
+            raise ValueError("A layout needs at least one period, and columns with different names")
+        if not all(name.isascii() and name.isidentifier() for name in self.columns):
+            raise ValueError("Column names must be plain words; give the sheet's own as headers")
+        if not {self.label, self.year, self.state} <= set(self.identifiers):
+            raise ValueError("label, year and state must be among the identifiers")
+        if len(self.headers) not in (0, len(self.columns)) or len(self.first_months) not in (0, len(self.periods)):
+            raise ValueError("There must be one header for each column, and one first month for each period")
+        evenly = range(1, 13, 12 // len(self.periods)) if 12 % len(self.periods) == 0 else ()
+        object.__setattr__(self, "headers", tuple(self.headers or self.columns))
+        object.__setattr__(self, "first_months", tuple(self.first_months or evenly))
+
+    @property
+    def measures(self) -> tuple[str, ...]:
+        """The columns that the conversion rotates."""
+        return (*self.periods, self.total)
+
+    @property
+    def numbers(self) -> tuple[str, ...]:
+        return (self.year, *self.measures)
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (*self.identifiers, *self.measures)
+
+    @property
+    def text_headers(self) -> frozenset[str]:
+        return frozenset(header for name, header in zip(self.columns, self.headers) if name not in self.numbers)
+
+
+MONTHLY = Layout(IDENTIFIERS, MONTH_MEASURES, "vol_total", headers=HEADERS)
+
 SILVER_COLUMNS = (*MONTHS, "total", "product", "unit", "year", "uf", "regiao")
 GOLD_COLUMNS = ("product", "unit", "uf", "volume", "year_month", "created_at", "year")
 
@@ -40,6 +93,7 @@ GOLD_COLUMNS = ("product", "unit", "uf", "volume", "year_month", "created_at", "
 LINEAGE = {
     "source_id": "BIGINT",
     "workbook_id": "BIGINT",
+    "file_format": "STRING",
     "row_idx": "BIGINT",
     "revision_id": "BIGINT",
     "published_at": "TIMESTAMP_NTZ",

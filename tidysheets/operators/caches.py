@@ -1,62 +1,66 @@
-"""From decoded workbooks to records and repaired rows, without a shuffle."""
+"""From decoded workbooks to verdicts, records and repaired rows, without a shuffle."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tidysheets.functions.text import array_of, quote
-from tidysheets.model import HEADERS, OIL, SHEET_COLUMNS, Dataset
+from tidysheets.model import MONTHLY, OIL, Dataset, Layout
 from tidysheets.operators.repair import ORDINAL, read_cells, unshift
 
+_HEADERS = "get(caches, cache_idx).headers"
+
+
+def workbook_verdicts(decoded: DataFrame) -> DataFrame:
+    """One row per workbook: `workbook_id`, `file_name`, and either its `file_format` or an `error`."""
+    return decoded.where("cache_idx IS NULL").select("workbook_id", "file_name", "file_format", "error")
+
 
 def unreadable_workbooks(decoded: DataFrame) -> DataFrame:
     """`workbook_id`, `file_name` and `error` of the workbooks that could not be decoded."""
     return decoded.where("error IS NOT NULL").select("workbook_id", "file_name", "error")
 
 
+def _records(chunks: DataFrame, keep: Sequence[str]) -> DataFrame:
+    records = chunks.selectExpr(*keep, "first_row", "posexplode(records) AS (place, cells)")
+    return records.selectExpr(*keep, "first_row + place AS row_idx", "cells")
+
+
 def cache_records(decoded: DataFrame) -> DataFrame:
     """Every record of every cache as delivered: `workbook_id`, `cache_idx`, `row_idx`, `headers` and `cells`."""
-    caches = decoded.selectExpr("workbook_id", "posexplode(caches) AS (cache_idx, cache)")
-    records = caches.selectExpr(
-        "workbook_id", "cache_idx", "cache.headers", "posexplode(cache.records) AS (row_idx, cells)"
-    )
-    return records.selectExpr("workbook_id", "cache_idx", "CAST(row_idx AS BIGINT) AS row_idx", "headers", "cells")
+    records = _records(decoded.selectExpr("*", f"{_HEADERS} AS headers"), ["workbook_id", "cache_idx", "headers"])
+    return records.select("workbook_id", "cache_idx", "row_idx", "headers", "cells")
 
 
-def _named_cells(caches: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The records of each row's `cache` as `keep`, `row_idx` and the sheet columns, in text.
+def _named_cells(chunks: DataFrame, keep: Sequence[str], layout: Layout = MONTHLY) -> DataFrame:
+    """The records of each chunk as `keep`, `row_idx` and the layout's columns, in text.
 
-    Fields are found by their exact header, once per cache; an absent field is null in every record.
+    Fields are found by their exact header, once per chunk; an absent field is null in every record.
     """
-    places = array_of(f"CAST(array_position(cache.headers, {quote(header)}) AS INT) - 1" for header in HEADERS)
-    located = caches.selectExpr(*keep, f"{places} AS places", "cache.records")
-    return located.selectExpr(*keep, "places", "posexplode(records) AS (row_idx, cells)").selectExpr(
-        *keep,
-        "CAST(row_idx AS BIGINT) AS row_idx",
-        *(f"get(cells, places[{place}]) AS {column}" for place, column in enumerate(SHEET_COLUMNS)),
+    places = array_of(f"CAST(array_position({_HEADERS}, {quote(header)}) AS INT) - 1" for header in layout.headers)
+    return _records(chunks.selectExpr("*", f"{places} AS places"), [*keep, "places"]).selectExpr(
+        *keep, "row_idx", *(f"get(cells, places[{place}]) AS {column}" for place, column in enumerate(layout.columns))
     )
 
 
 def to_sheet_rows(decoded: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Every cache as a sheet, named the way a spreadsheet program names it on conversion. Nothing is repaired."""
-    caches = decoded.selectExpr(*keep, "posexplode(caches) AS (cache_idx, cache)")
     sheet_name = f"concat({quote(OIL.sheet)}, if(cache_idx = 0, '', concat('_', cache_idx + 1))) AS sheet_name"
-    return _named_cells(caches.selectExpr("*", sheet_name), [*keep, "sheet_name"])
+    return _named_cells(decoded.selectExpr("*", sheet_name), [*keep, "sheet_name"])
 
 
-def select_cache(decoded: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
-    """One dataset's records as sheet columns of text, with their position and the workbook's `oil_rows`."""
-    caches = decoded.selectExpr(
-        *keep,
-        "workbook_id",
-        f"{quote(dataset.name)} AS dataset",
-        f"get(caches, {OIL.cache_idx}).record_count AS oil_rows",
-        f"get(caches, {dataset.cache_idx}) AS cache",
+def numbered_cache(
+    decoded: DataFrame, dataset: Dataset, keep: Sequence[str] = (), layout: Layout = MONTHLY
+) -> DataFrame:
+    """One dataset's records as the layout's columns with numbers read, beside their position and `ordinal`."""
+    chunks = decoded.where(f"cache_idx = {dataset.cache_idx}").selectExpr(
+        "*", f"{quote(dataset.name)} AS dataset", f"get(caches, {OIL.cache_idx}).record_count AS oil_rows"
     )
-    return _named_cells(caches, [*keep, "workbook_id", "dataset", "oil_rows"])
+    rows = read_cells(_named_cells(chunks, [*keep, "workbook_id", "dataset", "oil_rows"], layout), layout)
+    return rows.selectExpr("*", f"{ORDINAL} AS ordinal").drop("oil_rows")
 
 
 def repair_cache(decoded: DataFrame, dataset: Dataset, repair: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """One dataset's records as bronze rows. Turn `repair` off for workbooks whose measures are not rotated."""
-    rows = read_cells(select_cache(decoded, dataset, keep))
-    return (unshift(rows, ORDINAL) if repair else rows).drop("oil_rows")
+    rows = numbered_cache(decoded, dataset, keep)
+    return (unshift(rows) if repair else rows).drop("ordinal")

@@ -10,16 +10,30 @@ from tidysheets.functions.cells import cast_measure, cast_year, round_total
 from tidysheets.functions.labels import extract_unit, strip_unit
 from tidysheets.functions.periods import month_start
 from tidysheets.functions.text import all_present, array_of
-from tidysheets.model import GOLD_COLUMNS, KEY, LINEAGE, MARKET, MONTH_MEASURES, MONTHS, SHEET_COLUMNS, SILVER_COLUMNS
+from tidysheets.model import (
+    GOLD_COLUMNS,
+    KEY,
+    LINEAGE,
+    MARKET,
+    MONTH_MEASURES,
+    MONTHLY,
+    MONTHS,
+    SHEET_COLUMNS,
+    SILVER_COLUMNS,
+    Layout,
+)
 
 IS_KEYED = all_present(KEY)
 
-_KEY_PARTS = (
-    f"{strip_unit('combustivel')} AS product",
-    f"{extract_unit('combustivel')} AS unit",
-    f"{cast_year('ano')} AS year",
-    "estado AS uf",
-)
+
+def key_parts(layout: Layout = MONTHLY) -> tuple[str, ...]:
+    """`product`, `unit`, `year` and `uf`, from the identifiers of a sheet."""
+    return (
+        f"{strip_unit(layout.label)} AS product",
+        f"{extract_unit(layout.label)} AS unit",
+        f"{cast_year(layout.year)} AS year",
+        f"{layout.state} AS uf",
+    )
 
 
 def rename_columns(rows: DataFrame, old_names: Sequence[str], new_names: Sequence[str]) -> DataFrame:
@@ -30,7 +44,7 @@ def rename_columns(rows: DataFrame, old_names: Sequence[str], new_names: Sequenc
 
 def with_key(bronze: DataFrame) -> DataFrame:
     """Bronze rows as they are, plus `product`, `unit`, `year` and `uf`."""
-    return bronze.selectExpr("*", *_KEY_PARTS)
+    return bronze.selectExpr("*", *key_parts())
 
 
 def to_silver(bronze: DataFrame) -> DataFrame:
@@ -41,16 +55,21 @@ def to_silver(bronze: DataFrame) -> DataFrame:
     return bronze.selectExpr(
         *(f"{cast_measure(measure)} AS {month}" for measure, month in zip(MONTH_MEASURES, MONTHS, strict=True)),
         f"{round_total(cast_measure('vol_total'))} AS total",
-        *_KEY_PARTS,
+        *key_parts(),
         "regiao",
         *(f"`{name}`" for name in bronze.columns if name not in SHEET_COLUMNS),
     )
 
 
+def unpivot_periods(wide: DataFrame, keep: Sequence[str], periods: Sequence[str], number: str = "period") -> DataFrame:
+    """One row for each of the `periods` columns: `keep`, the period's `number` from 1, and its `volume`, even null."""
+    exploded = wide.selectExpr(*keep, f"posexplode({array_of(periods)}) AS ({number}, volume)")
+    return exploded.selectExpr(*keep, f"{number} + 1 AS {number}", "volume")
+
+
 def unpivot_months(silver: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Twelve rows per row, with the `keep` columns, `month` from 1 to 12 and `volume`. Empty months stay."""
-    exploded = silver.selectExpr(*keep, f"posexplode({array_of(MONTHS)}) AS (month, volume)")
-    return exploded.selectExpr(*keep, "month + 1 AS month", "volume")
+    return unpivot_periods(silver, keep, MONTHS, "month")
 
 
 def monthly_rows(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

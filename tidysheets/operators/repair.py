@@ -3,7 +3,7 @@
 Converting a workbook rotates the thirteen measures of each row by one place more than the row before. The
 count runs through the oil sheet and on into the diesel sheet, so the measures of the row with ordinal `n`
 must move `n mod 13 + 1` places to the left. The repair is not idempotent: apply it once, and count the oil
-rows before filtering any.
+rows before filtering any. A sheet of another `Layout` rotates in the same way, over its own measures.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,54 +13,54 @@ from pyspark.sql import DataFrame
 from tidysheets.functions.cells import read_number
 from tidysheets.functions.measures import cyclic_shift, rotate_left
 from tidysheets.functions.text import array_of, listed, quote
-from tidysheets.model import DATASETS, DIESEL, MEASURES, NUMBER_COLUMNS, OIL, SHEET_COLUMNS, Dataset
+from tidysheets.model import DATASETS, DIESEL, MONTHLY, OIL, Dataset, Layout
 from tidysheets.operators.combining import aggregate, join_lookup, union_all
 
 IS_DIESEL = f"dataset = {quote(DIESEL.name)}"
 ORDINAL = f"row_idx + if({IS_DIESEL}, coalesce(oil_rows, 0), 0)"
 
 
-def select_sheets(sheet_rows: DataFrame, datasets: Sequence[Dataset] = DATASETS, keep: Sequence[str] = ()) -> DataFrame:
+def select_sheets(
+    sheet_rows: DataFrame, datasets: Sequence[Dataset] = DATASETS, keep: Sequence[str] = (), layout: Layout = MONTHLY
+) -> DataFrame:
     """The position, text cells and `keep` columns of the rows that belong to `datasets`. Copies are still there."""
     names = " ".join(f"WHEN {quote(dataset.sheet)} THEN {quote(dataset.name)}" for dataset in datasets)
     chosen = sheet_rows.where(f"sheet_name IN ({listed(quote(dataset.sheet) for dataset in datasets)})")
-    return chosen.selectExpr("workbook_id", f"CASE sheet_name {names} END AS dataset", "row_idx", *SHEET_COLUMNS, *keep)
+    return chosen.selectExpr("workbook_id", f"CASE sheet_name {names} END AS dataset", "row_idx", *layout.columns, *keep)
 
 
-def read_cells(rows: DataFrame) -> DataFrame:
+def read_cells(rows: DataFrame, layout: Layout = MONTHLY) -> DataFrame:
     """Read the year and the measures as numbers; any other text in them becomes null."""
     return rows.selectExpr(
-        *(f"{read_number(name)} AS {name}" if name in NUMBER_COLUMNS else name for name in rows.columns)
+        *(f"{read_number(name)} AS {name}" if name in layout.numbers else name for name in rows.columns)
     )
 
 
-def distinct_rows(sheet_rows: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+def distinct_rows(sheet_rows: DataFrame, datasets: Sequence[Dataset] = DATASETS, layout: Layout = MONTHLY) -> DataFrame:
     """The rows of `datasets` with numbers read and copies removed, still rotated."""
-    return read_cells(select_sheets(sheet_rows, datasets)).distinct()
+    return read_cells(select_sheets(sheet_rows, datasets, layout=layout), layout).distinct()
 
 
-def summarize_workbooks(sheet_rows: DataFrame) -> DataFrame:
-    """Per workbook: its `source_id`, its `published_at` and `oil_rows`, the number of distinct oil rows.
+def summarize_workbooks(sheet_rows: DataFrame, describe: Sequence[str] = ("source_id", "published_at")) -> DataFrame:
+    """Per workbook: the greatest value of each column in `describe`, and its number of distinct `oil_rows`.
 
     Positions are counted as bits in words of 64. That is exact, ignores copies and is combined before the
     shuffle, which thus carries a small fraction of the rows however large a workbook is.
     """
     bits = sheet_rows.selectExpr(
         "workbook_id",
-        "source_id",
-        "published_at",
+        *describe,
         "row_idx DIV 64 AS word",
         f"if(sheet_name = {quote(OIL.sheet)}, shiftleft(1L, CAST(row_idx % 64 AS INT)), 0L) AS bits",
     )
-    newest = ("max(source_id) AS source_id", "max(published_at) AS published_at")
+    newest = [f"max({name}) AS {name}" for name in describe]
     words = aggregate(bits, ["workbook_id", "word"], *newest, "bit_or(bits) AS bits")
     return aggregate(words, ["workbook_id"], *newest, "sum(bit_count(bits)) AS oil_rows")
 
 
 def count_oil_rows(sheet_rows: DataFrame) -> DataFrame:
     """`workbook_id` and `oil_rows` for the workbooks that have oil rows."""
-    oil_rows = sheet_rows.where(f"sheet_name = {quote(OIL.sheet)}")
-    return summarize_workbooks(oil_rows).select("workbook_id", "oil_rows")
+    return summarize_workbooks(sheet_rows.where(f"sheet_name = {quote(OIL.sheet)}"), describe=())
 
 
 def running_ordinal(rows: DataFrame, oil_counts: DataFrame) -> DataFrame:
@@ -69,30 +69,31 @@ def running_ordinal(rows: DataFrame, oil_counts: DataFrame) -> DataFrame:
     return counted.selectExpr(*rows.columns, f"{ORDINAL} AS ordinal")
 
 
-def map_measures(rows: DataFrame, change: Callable[[str], str]) -> DataFrame:
+def map_measures(rows: DataFrame, change: Callable[[str], str], layout: Layout = MONTHLY) -> DataFrame:
     """Pack the measures into an array, apply `change` to it and unpack the result under the same names."""
-    packed = rows.selectExpr("*", f"{change(array_of(MEASURES))} AS _measures")
+    measures = layout.measures
+    packed = rows.selectExpr("*", f"{change(array_of(measures))} AS _measures")
     return packed.selectExpr(
-        *(f"_measures[{MEASURES.index(name)}] AS {name}" if name in MEASURES else name for name in rows.columns)
+        *(f"_measures[{measures.index(name)}] AS {name}" if name in measures else name for name in rows.columns)
     )
 
 
-def rotate_measures(rows: DataFrame, shift: str) -> DataFrame:
-    """Move each row's measures `shift` places to the left; 0 and 13 change nothing."""
-    return map_measures(rows, lambda measures: rotate_left(measures, shift))
+def rotate_measures(rows: DataFrame, shift: str, layout: Layout = MONTHLY) -> DataFrame:
+    """Move each row's measures `shift` places to the left; a multiple of their number changes nothing."""
+    return map_measures(rows, lambda measures: rotate_left(measures, shift, len(layout.measures)), layout)
 
 
-def unshift(rows: DataFrame, ordinal: str = "ordinal") -> DataFrame:
+def unshift(rows: DataFrame, ordinal: str = "ordinal", layout: Layout = MONTHLY) -> DataFrame:
     """Repair rows whose ordinal is known. Every row is rotated, whatever it holds."""
-    return rotate_measures(rows, cyclic_shift(ordinal))
+    return rotate_measures(rows, cyclic_shift(ordinal, len(layout.measures)), layout)
 
 
-def numbered_sheet(sheet_rows: DataFrame, dataset: Dataset, carry: bool = True) -> DataFrame:
+def numbered_sheet(sheet_rows: DataFrame, dataset: Dataset, carry: bool = True, layout: Layout = MONTHLY) -> DataFrame:
     """One dataset's distinct rows with numbers read and `ordinal` added, still rotated.
 
     Without `carry`, the count restarts at the top of the diesel sheet. Oil rows never need the join.
     """
-    rows = distinct_rows(sheet_rows, [dataset])
+    rows = distinct_rows(sheet_rows, [dataset], layout)
     if carry and dataset == DIESEL:
         return running_ordinal(rows, count_oil_rows(sheet_rows))
     return rows.selectExpr("*", "row_idx AS ordinal")

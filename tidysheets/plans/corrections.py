@@ -19,11 +19,11 @@ from tidysheets.operators.revisions import (
     without_keys,
 )
 from tidysheets.plans.loads import load_gold_directly, load_silver
-from tidysheets.session import side_by_side, stage
+from tidysheets.session import side_by_side, stage, staged
 from tidysheets.sources.buckets import BucketedTable
 from tidysheets.sources.inputs import read_bronze, read_input
 from tidysheets.sources.lake import Lake, lay_out
-from tidysheets.sources.table import NO_PARTITION
+from tidysheets.sources.versions import Partition
 
 Reshape = Callable[[DataFrame], DataFrame]
 
@@ -34,26 +34,24 @@ _VOLUME = sum_known(MONTHS)
 _CELLS = count_true(f"{month} IS NOT NULL" for month in MONTHS)
 
 
-def merge_winners(table: BucketedTable, winners: DataFrame, to_rows: Reshape = lambda rows: rows) -> str:
-    """Let each winner replace all rows of its key, unless a newer one is there. Returns a filter for their partitions.
+def merge_winners(table: BucketedTable, winners: DataFrame, to_rows: Reshape = lambda rows: rows) -> set[Partition]:
+    """Let each winner replace all rows of its key, unless a newer one is there. Returns the partitions that they named.
 
     `winners` has one row per key, and `to_rows` gives it the table's shape. The table remembers the version
     of each key, so merges can be repeated or come in any order. Only the buckets of the winners are read, and only
     those that change are rewritten.
     """
-    table.recover()
     if not table.facts().get("has_sources", True):
         raise ValueError(f"{table.path} cannot take revisions, as it was loaded from rows without a source_id")
-    buckets = table.stored_buckets(winners)
-    winners = table.with_bucket(winners, buckets)
+    winners = table.with_bucket(winners)
     if not table.exists():
-        table.replace(to_rows(table.clustered(winners)), buckets=buckets)
-        return "true"
+        table.replace(to_rows(table.clustered(winners)))
+        return set(table.sizes())
     named = table.partitions_of(winners)
-    stored = table.read().where(named)
-    newer = stage(newer_than_stored(winners, stored), f"{table.path}.incoming")
-    if (changed := table.partitions_of(newer)) != NO_PARTITION:
-        table.rewrite(table.clustered(without_keys(stored.where(changed), newer).unionByName(to_rows(newer))))
+    with staged(newer_than_stored(winners, table.read(named))) as newer:
+        if changed := table.partitions_of(newer):
+            merged = without_keys(table.read(changed), newer).unionByName(to_rows(newer))
+            table.overwrite(table.clustered(merged), changed)
     return named
 
 
@@ -87,9 +85,9 @@ def gold_upsert_revisions(spark: SparkSession, data_dir: str, *, out: str | None
 def backfill_year(bronze: DataFrame, revisions: DataFrame, lake: Lake, year: int) -> None:
     """Rebuild one year of the stored oil silver table from bronze and its revisions; no other file is touched."""
     near = f"ano > {year - 1:d} AND ano < {year + 1:d}"
-    rows = current_rows(bronze.where(near), revisions.where(near))
+    rows = current_rows(bronze.where(near), revisions.where(near)).where(f"year = {year:d}")
     silver = lake.silver(OIL)
-    silver.replace_partition(lay_out(silver, rows, silver.stored_buckets(rows))[0], year)
+    silver.overwrite(lay_out(silver, rows), {partition for partition in silver.sizes() if partition[0] == year})
 
 
 @job
@@ -120,8 +118,7 @@ class StateReport:
     def build(self, bronze: DataFrame) -> None:
         """Store the report from bronze alone, forgetting all revisions."""
         if self._ledger.exists():
-            nothing = bronze.sparkSession.createDataFrame([], self._ledger.schema())
-            self._ledger.replace(nothing, **self._ledger.facts())
+            self._ledger.replace(self._ledger.read(partitions=()))
         totals = aggregate(
             to_silver(bronze), MARKET, f"sum({_VOLUME}) AS volume_before", f"sum({_CELLS}) AS cells_before"
         )
@@ -151,10 +148,9 @@ class StateReport:
             "count(*) AS revised_keys",
             "count_if(replaced_cells IS NULL) AS new_keys",
         )
-        self._report.recover()
         before = self._report.read().select(*MARKET, "volume_before", "cells_before")
         kept = "if(cells_before > coalesce(replaced_cells, 0), volume_before - coalesce(replaced_volume, 0D), NULL)"
-        self._report.rewrite(
+        self._report.replace(
             before.join(changes, list(MARKET), "full").selectExpr(
                 *before.columns,
                 f"{sum_known([kept, 'volume'])} AS volume_after",

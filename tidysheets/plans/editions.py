@@ -16,7 +16,6 @@ from tidysheets.plans.loads import load_gold_directly
 from tidysheets.session import for_each_dataset, new_folder, stage
 from tidysheets.sources.inputs import input_path, read_both_bronze, read_input
 from tidysheets.sources.lake import Lake, both_datasets
-from tidysheets.sources.table import Table
 
 
 def load_gold_from_editions(sheet_rows: DataFrame, editions: DataFrame, lake: Lake) -> None:
@@ -66,14 +65,14 @@ def bronze_from_newest_editions(spark: SparkSession, data_dir: str, *, out: str
     """Store the repaired rows of each source's newest workbook as `bronze_oil` and `bronze_diesel` in `out`.
 
     These are the tables that the checks, reports and models read, with one delivery per source, so `out` can then
-    serve as their data folder. Returns both tables as stored.
+    serve as their data folder. It must not hold them yet. Returns both tables as stored.
     """
     folder, sheet_rows = out or new_folder(spark, "inputs"), read_input(spark, data_dir, "sheet_rows")
     newest = stage(newest_editions(summarize_workbooks(sheet_rows)).drop("published_at"))
 
     def store(dataset: Dataset) -> None:
         rows = repair_workbooks(sheet_rows, newest, [dataset]).selectExpr("source_id", *SHEET_COLUMNS)
-        Table(spark, input_path(folder, dataset.bronze_table)).replace(rows)
+        rows.write.parquet(input_path(folder, dataset.bronze_table))
 
     for_each_dataset(spark, store)
     return read_both_bronze(spark, folder)

@@ -9,15 +9,23 @@ from pyspark.sql import functions as F
 
 from tidysheets.functions.measures import cyclic_shift, is_balanced
 from tidysheets.jobs import job
-from tidysheets.model import POSITION, SHEET_COLUMNS, Dataset
-from tidysheets.operators.caches import cache_records, repair_cache, to_sheet_rows, unreadable_workbooks
+from tidysheets.model import MONTHLY, POSITION, SHEET_COLUMNS, Dataset, Layout
+from tidysheets.operators.caches import (
+    cache_records,
+    repair_cache,
+    to_sheet_rows,
+    unreadable_workbooks,
+    workbook_verdicts,
+)
 from tidysheets.operators.phases import detect_phases, unshift_by_phase
 from tidysheets.operators.repair import distinct_rows, numbered_rows, read_cells, select_sheets, to_bronze, unshift
-from tidysheets.session import for_each_dataset, materialize, stage
+from tidysheets.session import for_each_dataset, materialize, side_by_side, stage
+from tidysheets.sources.caches import OtherCells
 from tidysheets.sources.folders import read_workbook_files, write_workbook_files
 from tidysheets.sources.inputs import read_input
 from tidysheets.sources.lake import Lake, both_datasets
-from tidysheets.sources.workbooks import decode_workbooks
+from tidysheets.sources.table import Table
+from tidysheets.sources.workbooks import decode_workbooks, read_caches
 from tidysheets.sources.xlsx import read_xlsx_caches
 
 log = logging.getLogger(__name__)
@@ -33,19 +41,42 @@ def report_unreadable(unreadable: DataFrame, lake: Lake) -> None:
         log.warning("%d workbooks could not be read; they are listed in %s", count, table.path)
 
 
+def decode_downloads(workbooks: DataFrame, all_cell_kinds: bool = False, layout: Layout = MONTHLY) -> DataFrame:
+    """Decode workbooks once, for loading. With `all_cell_kinds`, booleans, dates and errors are null and no damage."""
+    other_cells = OtherCells.EMPTY if all_cell_kinds else OtherCells.REFUSED
+    decoder = partial(read_caches, other_cells=other_cells, text_headers=layout.text_headers)
+    downloads = workbooks.select(*_source_column(workbooks), "workbook_id", "file_name", "content")
+    return materialize(decode_workbooks(downloads, decoder=decoder))
+
+
+def bronze_rows(decoded: DataFrame, dataset: Dataset, repair: bool = True) -> DataFrame:
+    """One dataset's rows with their `file_format`, and with the `source_id` by which revisions find them, if known."""
+    return repair_cache(decoded, dataset, repair, [*_source_column(decoded), "file_format"])
+
+
+def _source_column(workbooks: DataFrame) -> list[str]:
+    return ["source_id"] if "source_id" in workbooks.columns else []
+
+
+def bronze_verdicts(lake: Lake) -> Table:
+    """The verdict on each workbook from which bronze was last loaded, also on those that gave no row."""
+    return lake.table("state", "bronze_workbooks")
+
+
 def load_bronze_from_workbooks(
-    workbooks: DataFrame, lake: Lake, run_id: str | None = None, repair: bool = True
+    workbooks: DataFrame, lake: Lake, run_id: str | None = None, repair: bool = True, all_cell_kinds: bool = False
 ) -> None:
-    """Decode every workbook once, report the unreadable ones and replace both bronze tables.
+    """Decode every workbook once, report the unreadable ones and replace both bronze tables."""
+    decoded = decode_downloads(workbooks, all_cell_kinds)
 
-    Rows keep their workbook's `source_id`, if there is such a column; revisions find their rows by it.
-    """
-    keep = ["source_id"] if "source_id" in workbooks.columns else []
-    decoded = materialize(decode_workbooks(workbooks.select(*keep, "workbook_id", "file_name", "content")))
-    report_unreadable(unreadable_workbooks(decoded), lake)
-    for_each_dataset(
-        lake.spark, lambda dataset: lake.write_bronze(dataset, repair_cache(decoded, dataset, repair, keep), run_id)
-    )
+    def load(dataset: Dataset) -> None:
+        lake.write_bronze(dataset, bronze_rows(decoded, dataset, repair), run_id)
+
+    def report() -> None:
+        report_unreadable(unreadable_workbooks(decoded), lake)
+        bronze_verdicts(lake).replace(workbook_verdicts(decoded).hint("rebalance"), run_id)
+
+    side_by_side(lake.spark, lambda: for_each_dataset(lake.spark, load), report)
 
 
 def load_bronze_from_sheets(sheet_rows: DataFrame, lake: Lake, run_id: str | None = None, repair: bool = True) -> None:
@@ -88,7 +119,7 @@ def extract_legacy_xls_to_bronze(
 ) -> DataFrame:
     """Like `extract_workbooks_to_bronze`, for the downloads in the old binary format.
 
-    Boolean, date and error cells are text in the identifiers, and null as a year or a volume.
+    Boolean, date and error cells are null, and so is a number in place of a label, region or state.
     """
     return extract_to_bronze(read_input(spark, data_dir, "legacy_workbooks"), out, repair)
 
@@ -104,7 +135,7 @@ def scan_pivot_caches(spark: SparkSession, data_dir: str, *, out: str | None = N
     lake, workbooks = Lake(spark, out), read_input(spark, data_dir, "workbooks")
     folder = f"{lake.root}/files/{uuid.uuid4().hex}"
     write_workbook_files(workbooks, folder)
-    decoder = partial(read_xlsx_caches, all_cell_kinds=True)
+    decoder = partial(read_xlsx_caches, other_cells=OtherCells.TEXT)
     decoded = materialize(decode_workbooks(read_workbook_files(spark, folder), decoder=decoder))
     failures = unreadable_workbooks(decoded).drop("file_name")
     report_unreadable(workbooks.select("workbook_id", "file_name").join(failures, "workbook_id"), lake)

@@ -12,10 +12,12 @@ from tidysheets.jobs import job
 from tidysheets.model import DATASETS, GOLD_COLUMNS, SHEET_COLUMNS, Dataset
 from tidysheets.operators.combining import aggregate, join_lookup
 from tidysheets.plans.corrections import upsert_gold
-from tidysheets.plans.extract import load_bronze_from_sheets, load_bronze_from_workbooks, stored_bronze
+from tidysheets.plans.extract import bronze_verdicts, load_bronze_from_sheets, load_bronze_from_workbooks, stored_bronze
+from tidysheets.plans.intake import handled_workbooks, record_refresh
 from tidysheets.plans.loads import load_gold, load_gold_directly, load_silver
-from tidysheets.plans.serving import register_gold, registered_gold
+from tidysheets.plans.serving import read_by_name, register_gold
 from tidysheets.session import for_each_dataset, stage
+from tidysheets.sources.folders import read_workbook_files, write_workbook_files
 from tidysheets.sources.inputs import read_input
 from tidysheets.sources.lake import Lake, both_datasets
 
@@ -46,6 +48,7 @@ def run_pipeline(
     stop_after: str | None = None,
     as_of: datetime | None = None,
     repair: bool = True,
+    all_cell_kinds: bool = False,
     max_unbalanced: float | None = 0.5,
 ) -> list[str]:
     """Take `source`, a table of workbooks or of converted sheet rows, through all `STAGES`. Returns those run.
@@ -53,7 +56,8 @@ def run_pipeline(
     Each layer reads the stored layer before it, and each table replaces its last copy in full. The first
     failure ends the run. Starting again with the same `run_id` skips the stages whose tables that run had
     finished, up to the first it had not. Bronze is only ever built from the source, so no row can be rotated
-    twice.
+    twice. At the end, the workbooks go on record, so that `add_workbooks` and the stream do not load them again.
+    With `all_cell_kinds`, a boolean, date or error cell is null; otherwise it makes an `.xlsx` workbook unreadable.
 
     Repairing a source that is not rotated would damage it. So silver and gold are left alone if more than the
     share `max_unbalanced` of bronze does not add up, or if there are no rows; None turns that check off. A source
@@ -62,14 +66,18 @@ def run_pipeline(
     if stop_after not in (None, *STAGES):
         raise ValueError(f"stop_after must be one of {', '.join(STAGES)}")
     run_id = run_id or uuid.uuid4().hex
-    load_bronze = load_bronze_from_workbooks if "content" in source.columns else load_bronze_from_sheets
+    has_files, bronze_tables = "content" in source.columns, [lake.bronze(dataset) for dataset in DATASETS]
 
     def silver(dataset: Dataset) -> None:
         if dataset == DATASETS[0] and max_unbalanced is not None:
             check_bronze(lake, max_unbalanced)
         load_silver(lake.scan_bronze(dataset), lake, dataset, run_id)
 
-    work = [(partial(load_bronze, source, lake, run_id, repair), [lake.bronze(dataset) for dataset in DATASETS])]
+    if has_files:
+        load_bronze = partial(load_bronze_from_workbooks, source, lake, run_id, repair, all_cell_kinds)
+        work = [(load_bronze, [*bronze_tables, bronze_verdicts(lake)])]
+    else:
+        work = [(partial(load_bronze_from_sheets, source, lake, run_id, repair), bronze_tables)]
     work += [(partial(silver, dataset), [lake.silver(dataset)]) for dataset in DATASETS]
     work += [(partial(load_gold, lake, dataset, run_id, as_of), [lake.gold(dataset)]) for dataset in DATASETS]
 
@@ -81,9 +89,16 @@ def run_pipeline(
             ran.append(name)
         if name == stop_after:
             break
+    if has_files and name == STAGES[-1] and (ran or not handled_workbooks(lake).loaded_by(run_id)):
+        record_refresh(bronze_verdicts(lake).read(), lake, run_id)
     return ran
 
 
+def refresh_folder(folder: str, lake: Lake, **options) -> list[str]:
+    """`run_pipeline` for all files below a folder, `.xls` and `.xlsx` alike, with cells of any kind."""
+    return run_pipeline(read_workbook_files(lake.spark, folder), lake, **{"all_cell_kinds": True} | options)
+
+
 @job
 def refresh_all_layers(
     spark: SparkSession, data_dir: str, *, out: str | None = None, run_id: str | None = None
@@ -98,6 +113,21 @@ def refresh_all_layers(
     return both_datasets(lake.scan_gold).select("dataset", *GOLD_COLUMNS)
 
 
+@job
+def refresh_from_mixed_downloads(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Lay out new and legacy downloads as one folder of files, and refresh all layers from it. Returns gold as stored.
+
+    The bytes of a file decide its `file_format`, never its name, and every file counts, even under the id of another.
+    Booleans, dates and errors are null. Unreadable files are listed under their names in the folder.
+    """
+    lake = Lake(spark, out)
+    folder = f"{lake.root}/files/{uuid.uuid4().hex}"
+    for table, suffix in (("workbooks", "xlsx"), ("legacy_workbooks", "xls")):
+        write_workbook_files(read_input(spark, data_dir, table), folder, suffix)
+    refresh_folder(folder, lake, max_unbalanced=None)
+    return both_datasets(lake.scan_gold).select("file_format", "workbook_id", "dataset", *GOLD_COLUMNS)
+
+
 @job
 def refresh_then_merge_revisions(
     spark: SparkSession, data_dir: str, *, out: str | None = None, parts: int = 2
@@ -109,10 +139,10 @@ def refresh_then_merge_revisions(
     """
     lake, revisions = Lake(spark, out), read_input(spark, data_dir, "oil_revisions")
     run_pipeline(read_input(spark, data_dir, "workbooks"), lake, max_unbalanced=None)
-    register_gold(lake)
+    names = register_gold(lake)
     for part in range(parts):
         upsert_gold(revisions.where(f"pmod(revision_id, {parts:d}) = {part}"), lake)
-    return registered_gold(lake).select("dataset", "source_id", *GOLD_COLUMNS, "revision_id")
+    return read_by_name(spark, names).select("dataset", "source_id", *GOLD_COLUMNS, "revision_id")
 
 
 @job

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.functions.text import quote
 from tidysheets.jobs import job
-from tidysheets.model import DATASETS, DIESEL, DIESEL_AGGREGATE, MARKET, MONTHS, OIL, SERIES, Dataset
+from tidysheets.model import DATASETS, DIESEL, DIESEL_AGGREGATE, GOLD_COLUMNS, MARKET, MONTHS, OIL, SERIES, Dataset
 from tidysheets.operators.combining import aggregate, join_lookup
 from tidysheets.operators.layers import to_silver
 from tidysheets.operators.series import monthly_totals, yearly_values
 from tidysheets.plans.loads import load_gold_directly
 from tidysheets.session import for_each_dataset
-from tidysheets.sources.catalog import register_table
 from tidysheets.sources.inputs import read_bronze
 from tidysheets.sources.lake import BY_YEAR, Lake, both_datasets
 
@@ -26,17 +25,27 @@ def _load_both_gold(data_dir: str, lake: Lake) -> Lake:
 
 
 def register_gold(lake: Lake, prefix: str = "gold_") -> dict[Dataset, str]:
-    """Register both stored gold tables as `<prefix><dataset>`, and return their names."""
+    """Register both stored gold tables as `<prefix><dataset>`, and return their names. They follow all later writes."""
     names = {dataset: f"{prefix}{dataset.name}" for dataset in DATASETS}
-    for dataset, name in names.items():
-        register_table(lake.gold(dataset), name)
+    for_each_dataset(lake.spark, lambda dataset: lake.gold(dataset).register(names[dataset]))
     return names
 
 
-def registered_gold(lake: Lake, prefix: str = "gold_") -> DataFrame:
-    """Register both gold tables afresh, and read them through SQL, told apart by `dataset`."""
-    names = register_gold(lake, prefix)
-    return both_datasets(lambda dataset: lake.spark.sql("SELECT * FROM IDENTIFIER(:name)", {"name": names[dataset]}))
+def read_by_name(spark: SparkSession, names: dict[Dataset, str]) -> DataFrame:
+    """Both registered tables as SQL sees them now, told apart by `dataset`."""
+    return both_datasets(lambda dataset: spark.sql("SELECT * FROM IDENTIFIER(:name)", {"name": names[dataset]}))
+
+
+def export_gold(lake: Lake, folder: str, fmt: str = "parquet") -> None:
+    """Copy the published gold rows to new tables `<folder>/<dataset>`, by year, for tools that go by folders alone.
+
+    `fmt` may be any format for which Spark has a writer, such as `delta` where its jars are installed.
+    """
+
+    def export(dataset: Dataset) -> None:
+        lake.scan_gold(dataset).select(*GOLD_COLUMNS).write.save(f"{folder}/{dataset.name}", fmt, partitionBy="year")
+
+    for_each_dataset(lake.spark, export)
 
 
 @job

@@ -42,7 +42,7 @@ from tidysheets.operators.repair import (
 )
 from tidysheets.plans.loads import load_gold_directly, load_silver
 from tidysheets.plans.refresh import run_pipeline
-from tidysheets.plans.serving import registered_gold
+from tidysheets.plans.serving import read_by_name, register_gold
 from tidysheets.session import for_each_dataset
 from tidysheets.sources.inputs import read_both_bronze, read_bronze, read_input
 from tidysheets.sources.lake import Lake, both_datasets
@@ -251,7 +251,7 @@ def show_registered_table(
     spark: SparkSession, data_dir: str, *, out: str | None = None, prefix: str = "shown_"
 ) -> DataFrame:
     """Store both gold tables, register them under `prefix`, and ask SQL for the volume per state and product."""
-    gold = registered_gold(_loaded(Lake(spark, out), data_dir, load_gold_directly), prefix)
+    gold = read_by_name(spark, register_gold(_loaded(Lake(spark, out), data_dir, load_gold_directly), prefix))
     return aggregate(gold, ["dataset", "uf", "product", "unit"], "sum(volume) AS volume")
 
 

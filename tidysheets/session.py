@@ -2,14 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.model import DATASETS, Dataset
+from tidysheets.sources.files import remove_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -74,16 +76,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Like `materialize`, as a Parquet table: for rows that will be joined to a much larger table.
 
     Spark knows the true size of a written table while it plans. If that is small it broadcasts it, and the large
-    side is not shuffled at all; otherwise both are. A job that runs again and again passes a `path` to reuse.
+    side is not shuffled at all; otherwise both are.
     """
-    spark = rows.sparkSession
-    path = path or new_folder(spark, "stage")
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `stage`, for work that runs again and again: the new folder is removed when the block ends."""
+    path = new_folder(rows.sparkSession, "stage")
+    written = _written(rows, path)
+    try:
+        yield written
+    finally:
+        remove_folder(rows.sparkSession, path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], None]) -> None:

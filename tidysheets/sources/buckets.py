@@ -1,46 +1,139 @@
-"""Tables that take merges: partitioned by year, and within a year by a hash of the key.
+"""Tables that take merges and lookups: partitioned by year, and within a year by a hash of the key.
 
-A merge then reads and rewrites only the buckets of the keys that it names. The number of buckets is set by the load
-that makes the table, and is recorded with it.
+Buckets are the leaves of a binary tree over the bits of the hash, as in extendible hashing (Fagin and others, 1979).
+Bucket 1 holds all keys, and bucket `n` splits into `2n` and `2n + 1` when it grows too large. So the folder names
+tell where every key belongs, and a merge or a lookup reads a bounded amount for each key, however large the table is.
 """
 
 import math
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidysheets.functions.text import listed
 from tidysheets.model import SERIES
+from tidysheets.operators.combining import aggregate, join_lookup
+from tidysheets.session import staged
 from tidysheets.sources.table import Table
+from tidysheets.sources.versions import Partition, Size, Version
 
-# With a dozen years, a bucket for this much input gives partitions of about one good-sized file.
-INPUT_BYTES_PER_BUCKET = 2**30
-MAX_BUCKETS = 4096
+BUCKET_BYTES = 512 * 2**20
+MAX_DEPTH = 16
+
+# How full a split may leave a bucket.
+MAX_FILL = 0.75
+
+# A full load guesses its number of buckets from its input, of which it expects a quarter in the largest year.
+LARGEST_YEAR_SHARE = 0.25
+
+# A lookup of up to so many keys names them in a filter, which Parquet holds against statistics and Bloom filters.
+MAX_PUSHED_KEYS = 200
+
+# Parquet tries Bloom filters of several sizes, each half the one before, and keeps the smallest that will do.
+BLOOM_FILTER_BYTES = 2**18
+BLOOM_FILTER_SIZES = 9
 
 
 @dataclass(frozen=True)
 class BucketedTable(Table):
-    """`buckets` fixes the number that a full load makes; without it, that follows the size of the load's input."""
+    """A bucket is split, in all years, after any write that takes one of its years beyond `bucket_bytes`.
+
+    A full load starts with `buckets`, rounded up to a power of two; without it, their number follows the load's input.
+    The columns in `bloom_by` get Bloom filters.
+    """
 
     partition_by: tuple[str, ...] = ("year", "bucket")
     bucket_by: tuple[str, ...] = SERIES
     buckets: int | None = None
+    bucket_bytes: int = BUCKET_BYTES
+    bloom_by: tuple[str, ...] = ()
+
+    def with_new_buckets(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `bucket` for a full load."""
+        buckets = self.buckets or max(_input_bytes(rows) * LARGEST_YEAR_SHARE / self.bucket_bytes, 1)
+        return rows.selectExpr("*", f"{self._node(min(math.ceil(math.log2(buckets)), MAX_DEPTH))} AS bucket")
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add the `bucket` in which the stored table keeps each row's key."""
+        return self._in_leaves(rows, _split_nodes(sizes)) if (sizes := self.sizes()) else self.with_new_buckets(rows)
+
+    def in_file_order(self, rows: DataFrame) -> DataFrame:
+        """Files are sorted by key, so that the statistics of their pages rule out nearly all for any one key."""
+        return rows.sortWithinPartitions(*self.partition_by, *self.bucket_by)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The stored rows, of all years, whose `bucket_by` columns are among `keys`. Only their buckets are read."""
+        keys = keys.select(*self.bucket_by)
+        buckets = {bucket for (bucket,) in self.with_bucket(keys).select("bucket").distinct().collect()}
+        rows = self.read({partition for partition in self.sizes() if partition[-1] in buckets})
+        if len(few := keys.take(MAX_PUSHED_KEYS + 1)) <= MAX_PUSHED_KEYS:
+            for name, values in zip(self.bucket_by, map(set, zip(*few))):
+                named = F.col(name).isin(values - {None})
+                rows = rows.where(named | F.isnull(name) if None in values else named)
+        return join_lookup(rows, keys, self.bucket_by, "left_semi")
+
+    def add_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Like `Table.add_unseen`, for a `key` that decides the year and the bucket. Only those of `rows` are read."""
+        if not self.exists():
+            self.append(self.clustered(self.with_bucket(rows)))
+            return
+        with staged(self.with_bucket(rows)) as placed:
+            stored = self.read(self.partitions_of(placed)).select(*key)
+            self.append(self.clustered(join_lookup(placed, stored, key, "left_anti")))
+
+    def publish(self, draft: Version) -> None:
+        super().publish(draft)
+        sizes = draft.sizes()
+        while large := {at for at, size in sizes.items() if size.bytes > self.bucket_bytes and at[-1] < 2**MAX_DEPTH}:
+            split = _split_nodes(sizes) | self._overfull_nodes(large, sizes)
+            moving = {partition for partition in sizes if partition[-1] in split}
+            self.rearrange(self.clustered(self._in_leaves(self.read(moving), split)), moving)
+            sizes = self.sizes()
+
+    def _overfull_nodes(self, large: set[Partition], sizes: dict[Partition, Size]) -> set[int]:
+        """These buckets, and all nodes below them that would still be too large, going by their share of the rows.
+
+        So one rewrite mostly does, however much was added. A key that alone is too large ends up at the greatest depth,
+        where it is left in peace, and its neighbours in buckets of ordinary size.
+        """
+        years = self.partition_by[:-1]
+        finest = self.read(large).selectExpr(*self.partition_by, f"{self._node(MAX_DEPTH)} AS finest")
+        with staged(aggregate(finest, finest.columns, "count(*) AS row_count")) as counts:
+            row_bytes = sum(sizes[place].bytes for place in large) / counts.selectExpr("sum(row_count)").first()[0]
+            above = counts.selectExpr("*", f"explode(sequence(1, {MAX_DEPTH})) AS levels")
+            nodes = above.selectExpr("*", "shiftright(finest, levels) AS node").where("node >= bucket")
+            estimates = aggregate(nodes, [*years, "node"], f"sum(row_count) * {row_bytes}D AS bytes")
+            overfull = estimates.where(f"bytes > {self.bucket_bytes * MAX_FILL}D").select("node").distinct().collect()
+        return {place[-1] for place in large} | {node for (node,) in overfull}
+
+    def _node(self, depth: int) -> str:
+        hashed = f"CAST(shiftrightunsigned(xxhash64({listed(self.bucket_by)}), {64 - depth}) AS INT)"
+        return f"({2**depth} + {hashed})" if depth else "1"
 
-    def buckets_for(self, rows: DataFrame) -> int:
-        """The number of buckets for a full load of `rows`."""
-        return self.buckets or min(max(math.ceil(_input_bytes(rows) / INPUT_BYTES_PER_BUCKET), 1), MAX_BUCKETS)
+    def _in_leaves(self, rows: DataFrame, split: Collection[int]) -> DataFrame:
+        """Set `bucket` to the first node on each key's way down that is not `split`."""
+        deepest = max(split, default=0).bit_length()
+        leaf = self._node(deepest)
+        for depth in reversed(range(deepest)):
+            level = sorted(node for node in split if node.bit_length() == depth + 1)
+            if len(level) < 2**depth:
+                leaf = f"if({self._node(depth)} IN ({listed(map(str, level))}), {leaf}, {self._node(depth)})"
+        return rows.withColumn("bucket", F.expr(leaf))
 
-    def stored_buckets(self, rows: DataFrame) -> int:
-        """The number that the table has, or will have if `rows` are its first."""
-        return self.facts().get("buckets") or self.buckets_for(rows)
+    def _write_options(self) -> dict[str, object]:
+        """Parquet adds a Bloom filter where a column has outgrown its dictionary, which otherwise serves as one."""
+        settings = {"adaptive.enabled": True, "max.bytes": BLOOM_FILTER_BYTES}
+        for name in self.bloom_by:
+            settings |= {f"enabled#{name}": True, f"candidates.number#{name}": BLOOM_FILTER_SIZES}
+        return {f"parquet.bloom.filter.{key}": value for key, value in settings.items()}
 
-    def with_bucket(self, rows: DataFrame, buckets: int) -> DataFrame:
-        """Add each row's `bucket`."""
-        return rows.selectExpr("*", f"CAST(pmod(xxhash64({listed(self.bucket_by)}), {buckets:d}) AS INT) AS bucket")
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together for a write, splitting one that is too large for a task."""
-        return rows.hint("rebalance", *self.partition_by)
+def _split_nodes(partitions: Iterable[Partition]) -> set[int]:
+    """All nodes above the stored buckets."""
+    buckets = {partition[-1] for partition in partitions}
+    return {bucket >> levels for bucket in buckets for levels in range(1, bucket.bit_length())}
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -1,27 +1,74 @@
-"""Making stored tables available to SQL."""
+"""SQL names that always show a whole version of a stored table.
+
+Spark's catalog cannot change several partitions in one step, but it can point a view elsewhere. So a table is entered
+twice, and a view shows one of the two. A writer adds and drops the partitions of the other, and then turns the view.
+The names that users choose are views of that view, so there can be any number of them, and no writer needs to know any.
+"""
+
+import hashlib
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
+from pyspark.sql import SparkSession
 
 from tidysheets.functions.text import listed, quote
-from tidysheets.sources.table import TRANSACTIONAL_FORMATS, Table
-
-
-def register_table(table: Table, name: str) -> None:
-    """Point `name` in the session's catalog at a stored table, with all of its partitions.
-
-    The entry is external, so replacing it never touches data. Register again after a load: the catalog
-    does not notice new or vanished years by itself.
-    """
-    spark = table.spark
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is already taken by a view or by a table that owns its data")
-        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-
-    self_describing = table.fmt in TRANSACTIONAL_FORMATS
-    columns = "" if self_describing else f"({table.schema().toDDL()})"
-    partitioning = f"PARTITIONED BY ({listed(table.partition_by)})" if table.partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) {columns} USING {table.fmt} {partitioning} LOCATION {quote(table.path)}",
-        {"name": name},
-    )
-    if table.partition_by and not self_describing:
-        spark.catalog.recoverPartitions(name)
+from tidysheets.sources.versions import LOAD, Version, folder_values
+
+PARTITIONS_PER_STATEMENT = 1000
+
+# Tells the names that may be registered again from other people's views.
+MARK = "A table of a tidysheets lake"
+
+
+class CatalogEntry:
+    """The view and the two external tables for the table at `path`. None of them owns any data."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self.view = f"default.tidysheets_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.view)
+
+    def prepare(self, version: Version) -> str:
+        """Bring the idle table to this version. Returns the one statement that shows it."""
+        shown = self.spark.sql(f"SHOW CREATE TABLE {self.view}").collect()[0][0] if self.exists() else ""
+        idle = f"{self.view}_b" if f"{self.view}_a" in shown else f"{self.view}_a"
+        self._define(idle, version)
+        self._set_partitions(idle, version)
+        columns = listed(f"`{name}`" for name in version.schema.names)
+        return f"{'ALTER' if shown else 'CREATE'} VIEW {self.view} AS SELECT {columns} FROM {idle}"
+
+    def add_name(self, name: str, version: Version) -> None:
+        """Let `name` show this version and all later ones. It may have stood for any table of a lake before."""
+        is_taken = self.spark.catalog.tableExists(name)
+        if is_taken and self.spark.catalog.getTable(name).description != MARK:
+            raise ValueError(f"{name} is already taken by another table or view")
+        self.spark.sql(self.prepare(version))
+        verb, options = ("ALTER", "") if is_taken else ("CREATE", f"COMMENT {quote(MARK)} WITH SCHEMA EVOLUTION")
+        self.spark.sql(f"{verb} VIEW IDENTIFIER({quote(name)}) {options} AS SELECT * FROM {self.view}")
+
+    def _define(self, table: str, version: Version) -> None:
+        partitioning = f"PARTITIONED BY ({listed((LOAD, *version.partition_by))})"
+        definition = f"({version.schema.toDDL()}, {LOAD} INT) USING {version.fmt} {partitioning}"
+        checksum = hashlib.sha256(definition.encode()).hexdigest()
+        if self.spark.catalog.tableExists(table):
+            if self.spark.catalog.getTable(table).description == checksum:
+                return
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.sql(f"CREATE TABLE {table} {definition} COMMENT '{checksum}' LOCATION {quote(self.path)}")
+
+    def _set_partitions(self, table: str, version: Version) -> None:
+        """Change only what differs, so that a small write takes few calls to the metastore."""
+
+        def clauses(partitions: Iterable[tuple]) -> Iterator[str]:
+            for values in partitions:
+                named = zip((LOAD, *version.partition_by), ("NULL" if value is None else value for value in values))
+                yield f"PARTITION ({listed(f'{name} = {value}' for name, value in named)})"
+
+        wanted = {(folder.load, *folder.partition) for folder in version.folders}
+        entered = {folder_values(path.split("/")) for (path,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        for some in batched(entered - wanted, PARTITIONS_PER_STATEMENT):
+            self.spark.sql(f"ALTER TABLE {table} DROP {listed(clauses(some))}")
+        for some in batched(wanted - entered, PARTITIONS_PER_STATEMENT):
+            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(clauses(some))}")

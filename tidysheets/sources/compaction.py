@@ -2,49 +2,48 @@
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidysheets.operators.combining import aggregate
-from tidysheets.sources.table import TRANSACTIONAL_FORMATS, Table
+from tidysheets.functions.text import array_of
+from tidysheets.operators.combining import join_lookup
+from tidysheets.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+_SIZES = pa.schema({"_partition": pa.list_(pa.int32()), "files": pa.int64(), "bytes": pa.int64()})
+
 
 def partition_files(table: Table) -> DataFrame:
-    """The number of `files` and their `bytes` in each partition, from the listing alone."""
-    files = table.spark.read.format("binaryFile").load(table.path)
-    # A table without rows has no folders to take its partition columns from.
-    values = (f"CAST({name if name in files.columns else 'NULL'} AS INT) AS {name}" for name in table.partition_by)
-    files = files.selectExpr(*values, "length")
-    return aggregate(files, table.partition_by, "count(*) AS files", "sum(length) AS bytes")
+    """The number of `files` and their `bytes` in each partition, as they are now."""
+    values = (f"_partition[{place}] AS {name}" for place, name in enumerate(table.partition_by))
+    return _sizes(table).selectExpr(*values, "files", "bytes")
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite each partition that has more than one file, plus one for every half of `target_bytes` in it.
 
-    No row changes, and other partitions keep their files, so compacting again rewrites nothing. If it breaks off, the
-    next write or `Table.recover` completes it. Transactional formats have their own compaction and are left alone.
+    No row changes, and other partitions keep their files, so compacting again rewrites nothing. Readers see all rows
+    throughout, even if it breaks off. `Table.expire` or the next write removes the files that were replaced.
     """
-    table.recover()
-    if not table.exists() or table.fmt in TRANSACTIONAL_FORMATS:
-        return
     # Small files shrink when they are joined, so one pass can leave more files than the new size calls for.
     remaining = math.inf
     while True:
-        crowded = partition_files(table).where(f"files > 1 + 2 * bytes / {target_bytes:d}").collect()
-        before, remaining = remaining, sum(partition.files for partition in crowded)
+        sizes = table.sizes()
+        crowded = {place: size for place, size in sizes.items() if size.files > 1 + 2 * size.bytes / target_bytes}
+        before, remaining = remaining, sum(size.files for size in crowded.values())
         if not 0 < remaining < before:
             return
-        pieces = {tuple(partition[:-2]): max(partition.bytes // target_bytes, 1) for partition in crowded}
-        rows = table.read().where(table.partition_filter(pieces))
-        large = (f"WHEN {table.partition_filter(some)} THEN {count}" for count, some in _by_count(pieces).items())
-        piece = F.pmod(F.xxhash64(*(f"`{name}`" for name in rows.columns)), F.expr(f"CASE {' '.join(large)} END"))
-        table.rewrite(rows.repartition(sum(pieces.values()), *table.partition_by, piece))
-
-
-def _by_count(pieces: dict[tuple, int]) -> dict[int, list[tuple]]:
-    grouped = {}
-    for partition, count in pieces.items():
-        grouped.setdefault(count, []).append(partition)
-    return grouped
+        rows = table.read(crowded)
+        placed = rows.selectExpr("*", f"CAST({array_of(table.partition_by)} AS ARRAY<INT>) AS _partition")
+        pieces = _sizes(table).selectExpr("_partition", f"greatest(bytes DIV {target_bytes:d}, 1) AS _pieces")
+        piece = F.pmod(F.xxhash64(*(f"`{name}`" for name in rows.columns)), "_pieces")
+        tasks = sum(max(size.bytes // target_bytes, 1) for size in crowded.values())
+        dealt = join_lookup(placed, pieces, ["_partition"]).repartition(tasks, "_partition", piece)
+        table.rearrange(table.in_file_order(dealt.drop("_partition", "_pieces")), crowded)
+
+
+def _sizes(table: Table) -> DataFrame:
+    records = [{"_partition": partition} | size._asdict() for partition, size in table.sizes().items()]
+    return table.spark.createDataFrame(pa.Table.from_pylist(records, _SIZES))

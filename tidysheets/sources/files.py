@@ -1,12 +1,20 @@
-"""Small marker files and whole folders, on any file system that Spark can reach."""
+"""Small files and folder listings, on any file system that Spark can reach."""
+
+import posixpath
+import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 PIECE_BYTES = 4 * 2**20
 
 
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.{name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -16,6 +24,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file; empty if there is no such file."""
     file_system, location = _locate(spark, path)
@@ -44,35 +57,39 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all files below a folder; 0 if there is no such folder."""
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a new file that appears whole or not at all."""
+    write_text(spark, f"{path}.unfinished", text)
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+    if not file_system.rename(location.suffix(".unfinished"), location):
+        raise OSError(f"Could not create {path}")
 
 
-def exchange(spark: SparkSession, live: str, spare: str) -> None:
-    """Let two folders trade names, or move `spare` into place if there is no `live` one yet."""
-    if _exists(spark, live):
-        _rename(spark, live, f"{spare}.parked")
-        finish_exchange(spark, live, spare)
-    else:
-        _rename(spark, spare, live)
+def folder_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The ascending numbers of a folder's entries `<prefix><number>`. The listing leaves the JVM as a single text."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    paths = _java(spark, "hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = _java(spark, "commons.lang3.ArrayUtils").toString(paths)
+    return sorted(map(int, re.findall(rf"/{re.escape(prefix)}([0-9]+)[,}}]", listing)))
 
 
-def finish_exchange(spark: SparkSession, live: str, spare: str) -> None:
-    """Complete an `exchange` that has begun, if there is one."""
-    if _exists(spark, f"{spare}.parked"):
-        if not _exists(spark, live):
-            _rename(spark, spare, live)
-        _rename(spark, f"{spare}.parked", spare)
+def data_files(spark: SparkSession, folder: str, depth: int) -> Iterator[tuple[str, int]]:
+    """The path and size of each file that Spark has written `depth` folders below this one."""
+    file_system, pattern = _locate(spark, posixpath.join(literal_pattern(folder), *"*" * depth, "part-*"))
+    for status in file_system.globStatus(pattern) or ():
+        yield status.getPath().toString(), status.getLen()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that must not exist yet."""
     file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    if file_system.exists(location) or not file_system.mkdirs(location):
+        raise FileExistsError(f"Could not create {path} as a new folder")
 
 
-def _rename(spark: SparkSession, old: str, new: str) -> None:
-    file_system, location = _locate(spark, old)
-    if not file_system.rename(location, _locate(spark, new)[1]):
-        raise OSError(f"Could not rename {old} to {new}")
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all that is in it. Only for folders that the caller has made itself in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

@@ -1,30 +1,42 @@
-"""Workbooks as files in a folder.
+"""Workbooks as files in a folder, which is how they are downloaded.
 
-A folder is how workbooks are downloaded. Beyond a few million of them, keep them as rows of a table
-instead, since Spark lists every file before it reads any.
+The executors list the folder into a manifest, and read the files that it names. So the driver holds nothing for each
+file, files without bytes are not passed over, and a manifest can be filtered before any workbook is opened.
 """
 
+import os
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tidysheets.operators.combining import union_all
+from tidysheets.session import stage
 from tidysheets.sources.files import qualified
-from tidysheets.sources.workbooks import spread_if_small
+from tidysheets.sources.workbooks import BATCH_BYTES, spread_if_small
 
-# Spark would start a task for every few dozen files, however small they are.
 BYTES_PER_TASK = 32 * 2**20
+NAMES_PER_BATCH = 10_000
 
+# A file that `write_workbook_files` has named keeps its id; any other goes by a hash of its path below the folder.
+_NAMED_ID = "try_cast(regexp_extract(file_name, '^workbook_(-?[0-9]+)[.]xlsx?$', 1) AS BIGINT)"
 
-def write_workbook_files(workbooks: DataFrame, folder: str) -> None:
-    """Write each workbook's content to `workbook_<id>.xlsx` in the folder, from the executors.
+# One entry of a listing; a folder has no size.
+_ENTRIES = pa.schema({"file_name": pa.string(), "size": pa.int64()})
+
+
+def write_workbook_files(workbooks: DataFrame, folder: str, suffix: str = "xlsx") -> None:
+    """Write each workbook's content to `workbook_<id>.<suffix>` in the folder, from the executors.
 
     The delivered names are not used, as they repeat and cannot be trusted as paths. Each file is written under a
-    hidden name first, so a task that is lost or run twice never leaves half of one in view.
+    hidden name first, so a task that is lost or run twice never leaves half of one in view. Only the driver creates
+    the folder, so the tasks fail if they do not share it.
     """
     folder = qualified(workbooks.sparkSession, folder)
     file_system, path = _open_folder(folder)
@@ -37,41 +49,82 @@ def write_workbook_files(workbooks: DataFrame, folder: str) -> None:
                 unfinished = f"{target_path}/.{uuid.uuid4().hex}"
                 with target.open_output_stream(unfinished) as file:
                     file.write(content.as_py() or b"")
-                target.move(unfinished, f"{target_path}/workbook_{workbook_id.as_py()}.xlsx")
+                target.move(unfinished, f"{target_path}/workbook_{workbook_id.as_py()}.{suffix}")
             yield batch.select(["workbook_id"])
 
     written = spread_if_small(workbooks.select("workbook_id", "content")).mapInArrow(write, "workbook_id bigint")
-    if written.distinct().count() > sum(1 for _ in _files(folder)):
-        raise RuntimeError(f"Files are missing from {folder}. Is it a folder that every executor shares?")
+    written.write.format("noop").mode("append").save()
 
 
-def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`workbook_id`, `file_name` and `content` of every file directly in the folder.
+def list_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest: `workbook_id`, `file_name` and `size` of every file at any depth below the folder.
 
-    A file named by `write_workbook_files` keeps its id; any other gets a hash of its name. Spark passes over
-    files without bytes, so they are added from the listing: a download that came out empty must be reported.
+    Each level of subfolders is listed in parallel. Names that start with `.` or `_` are hidden, as they are from Spark.
     """
     folder = qualified(spark, folder)
-    total_bytes, empty_names = 0, []
-    for file in _files(folder):
-        total_bytes += file.size
-        if not file.size:
-            empty_names.append(file.base_name)
-    empty = spark.createDataFrame(pa.table({"file_name": pa.array(empty_names, pa.string())}))
-    empty = empty.withColumn("content", F.lit(b""))
-    scanned = spark.read.format("binaryFile").load(folder)
-    files = scanned.selectExpr("substring_index(path, '/', -1) AS file_name", "content").unionByName(empty)
-
+    file_system, path = _open_folder(folder)
+    if file_system.get_file_info(path).type != fs.FileType.Directory:
+        raise FileNotFoundError(f"{folder} is not a folder")
+    level, subfolders, found = spark.sql("SELECT '' AS file_name"), 1, []
+    while subfolders:
+        spread = level.repartition(min(subfolders, 4 * spark.sparkContext.defaultParallelism))
+        entries = stage(spread.mapInArrow(partial(_list_level, folder), "file_name string, size bigint"))
+        found.append(entries.where("size IS NOT NULL"))
+        level = entries.where("size IS NULL").select("file_name")
+        subfolders = level.count()
+    return union_all(found).selectExpr(f"coalesce({_NAMED_ID}, xxhash64(file_name)) AS workbook_id", "*")
+
+
+def with_contents(manifest: DataFrame, folder: str) -> DataFrame:
+    """`workbook_id`, `file_name` and `content` of the files in a manifest, dealt out to tasks by their total size."""
+    spark = manifest.sparkSession
+    (total_bytes,) = manifest.selectExpr("coalesce(sum(size), 0)").first()
     tasks = max(2 * spark.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
-    named_id = "try_cast(regexp_extract(file_name, '^workbook_(-?[0-9]+)[.]xlsx$', 1) AS BIGINT)"
-    return files.coalesce(tasks).selectExpr(f"coalesce({named_id}, xxhash64(file_name)) AS workbook_id", "*")
+    read = partial(_read_files, qualified(spark, folder))
+    named = manifest.select("workbook_id", "file_name").repartition(tasks, "file_name")
+    return named.mapInArrow(read, "workbook_id bigint, file_name string, content binary")
 
 
-def _files(folder: str) -> Iterator[fs.FileInfo]:
-    """The files that Spark does not take for hidden."""
-    file_system, path = _open_folder(folder)
-    listing = file_system.get_file_info(fs.FileSelector(path))
-    return (file for file in listing if file.is_file and file.base_name[0] not in "._")
+def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`workbook_id`, `file_name` and `content` of every file below the folder, even of one that came out empty."""
+    return with_contents(list_workbook_files(spark, folder), folder)
+
+
+def _list_level(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = _open_folder(folder)
+    entries = (
+        (posixpath.join(parent, name), size)
+        for batch in batches
+        for parent in batch["file_name"].to_pylist()
+        for name, size in _children(file_system, posixpath.join(root, parent))
+        if name[0] not in "._"
+    )
+    for some in batched(entries, NAMES_PER_BATCH):
+        yield pa.record_batch(list(zip(*some)), _ENTRIES)
+
+
+def _children(file_system: fs.FileSystem, path: str) -> Iterator[tuple[str, int | None]]:
+    """A mounted folder is streamed. Of any other, Arrow returns the entries all at once."""
+    if isinstance(file_system, fs.LocalFileSystem):
+        with os.scandir(path) as entries:
+            for entry in entries:
+                if entry.is_file() or entry.is_dir(follow_symlinks=False):
+                    yield entry.name, entry.stat().st_size if entry.is_file() else None
+    else:
+        yield from ((entry.base_name, entry.size) for entry in file_system.get_file_info(fs.FileSelector(path)))
+
+
+def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = _open_folder(folder)
+    for batch in batches:
+        contents, size = [], 0
+        for end, name in enumerate(batch["file_name"].to_pylist(), start=1):
+            with file_system.open_input_file(f"{root}/{name}") as file:
+                contents.append(file.read())
+            size += len(contents[-1])
+            if size >= BATCH_BYTES or end == batch.num_rows:
+                yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+                contents, size = [], 0
 
 
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,43 +12,58 @@ from tidysheets.model import DATASETS, HEADERS, SERIES, SHEET_COLUMNS, Dataset
 from tidysheets.operators.combining import union_all
 from tidysheets.operators.layers import rename_columns, stored_gold, stored_silver
 from tidysheets.session import new_folder
-from tidysheets.sources.buckets import BucketedTable
+from tidysheets.sources.buckets import BUCKET_BYTES, BucketedTable
 from tidysheets.sources.files import qualified
 from tidysheets.sources.table import Table
+from tidysheets.sources.versions import Version
 
 log = logging.getLogger(__name__)
 
 BY_YEAR = ("year",)
+FILE_FORMATS = ("parquet", "orc", "json", "avro")
 
 
 class Lake:
     """Bronze, silver and gold tables under one root. Without a root, a new one is taken in the shared folder.
 
-    Bronze is always Parquet; `fmt` is the Spark format of the other layers. Silver and gold have one layout each,
+    Bronze is always Parquet; `fmt` is the file format of the other layers. Silver and gold have one layout each,
     whichever job writes them, so a table that was loaded in full can take merges and streams, and the other way round.
-    `buckets` fixes how many buckets a year of a new table gets; set it for tables that start small and grow.
+    `buckets` and `bucket_bytes` are those of `BucketedTable`.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, fmt: str = "parquet", buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        fmt: str = "parquet",
+        buckets: int | None = None,
+        bucket_bytes: int = BUCKET_BYTES,
+    ):
+        if fmt not in FILE_FORMATS:
+            raise ValueError(f"fmt must be one of {', '.join(FILE_FORMATS)}; `export_gold` writes other formats")
         self.spark = spark
         self.root = qualified(spark, root or new_folder(spark, "lake"))
         self.fmt = fmt
         self.buckets = buckets
+        self.bucket_bytes = bucket_bytes
         log.info("Tables lie under %s", self.root)
 
     def table(self, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> Table:
         """Any table of the lake, whether or not it has been written yet."""
         return Table(self.spark, f"{self.root}/{layer}/{name}", self.fmt, partition_by)
 
-    def bucketed(self, layer: str, name: str, by: tuple[str, ...] = SERIES) -> BucketedTable:
-        """A table that takes merges."""
-        return BucketedTable(self.spark, f"{self.root}/{layer}/{name}", self.fmt, bucket_by=by, buckets=self.buckets)
+    def bucketed(
+        self, layer: str, name: str, by: tuple[str, ...] = SERIES, within: tuple[str, ...] = BY_YEAR
+    ) -> BucketedTable:
+        """A table that takes merges and lookups `by` a key."""
+        path = f"{self.root}/{layer}/{name}"
+        return BucketedTable(self.spark, path, self.fmt, (*within, "bucket"), by, self.buckets, self.bucket_bytes)
 
     def bronze(self, dataset: Dataset) -> Table:
         return Table(self.spark, f"{self.root}/bronze/{dataset.name}")
 
     def silver(self, dataset: Dataset) -> BucketedTable:
-        return self.bucketed("silver", dataset.name)
+        return replace(self.bucketed("silver", dataset.name), bloom_by=("source_id", "product"))
 
     def gold(self, dataset: Dataset) -> BucketedTable:
         return self.bucketed("gold", dataset.name)
@@ -63,30 +79,49 @@ class Lake:
     def write_silver(self, dataset: Dataset, rows: DataFrame, run_id: str | None = None) -> None:
         """Replace a silver table; years that `rows` lacks vanish."""
         table = self.silver(dataset)
-        laid_out, facts = lay_out(table, rows, table.buckets_for(rows))
-        table.replace(laid_out, run_id, **facts)
+        table.replace(table.clustered(table.with_new_buckets(stored_silver(rows))), run_id, **_sources_fact(rows))
+
+    def add_silver(self, dataset: Dataset, rows: DataFrame) -> None:
+        """Add rows to a silver table, which need not exist yet."""
+        table = self.silver(dataset)
+        table.append(lay_out(table, rows), **_sources_fact(rows))
 
     def scan_silver(self, dataset: Dataset) -> DataFrame:
         """A stored silver table, with the year that its folders carry and each row's lineage."""
         return self.silver(dataset).read().drop("bucket")
 
+    def draft_gold(
+        self, dataset: Dataset, silver: DataFrame, run_id: str | None = None, as_of: datetime | None = None
+    ) -> Version:
+        """Write the months of these silver rows, shuffled while they are still wide, for `Table.publish`."""
+        table = self.gold(dataset)
+        wide = table.clustered(table.with_new_buckets(stored_silver(silver)))
+        return table.draft(stored_gold(wide, as_of), run_id, **_sources_fact(silver))
+
     def write_gold(
         self, dataset: Dataset, silver: DataFrame, run_id: str | None = None, as_of: datetime | None = None
     ) -> None:
-        """Replace a gold table with the months of these silver rows, which are shuffled while they are still wide."""
+        """Replace a gold table with the months of these silver rows."""
+        self.gold(dataset).publish(self.draft_gold(dataset, silver, run_id, as_of))
+
+    def add_gold(self, dataset: Dataset, silver: DataFrame, **facts) -> None:
+        """Add the months of these silver rows to a gold table, which need not exist yet."""
         table = self.gold(dataset)
-        laid_out, facts = lay_out(table, silver, table.buckets_for(silver))
-        table.replace(stored_gold(laid_out, as_of), run_id, **facts)
+        table.append(stored_gold(lay_out(table, silver)), **_sources_fact(silver), **facts)
 
     def scan_gold(self, dataset: Dataset) -> DataFrame:
         """A stored gold table with each row's lineage; filter on `year` to skip the other years' files."""
         return self.gold(dataset).read().drop("bucket")
 
 
-def lay_out(table: BucketedTable, silver: DataFrame, buckets: int) -> tuple[DataFrame, dict]:
-    """Silver rows with the stored columns, clustered for a write to `table`, and the facts to record with them."""
-    rows = table.clustered(table.with_bucket(stored_silver(silver), buckets))
-    return rows, {"buckets": buckets, "has_sources": "source_id" in silver.columns}
+def lay_out(table: BucketedTable, silver: DataFrame) -> DataFrame:
+    """Silver rows with the stored columns, in the buckets that `table` has, and clustered for a write."""
+    return table.clustered(table.with_bucket(stored_silver(silver)))
+
+
+def _sources_fact(silver: DataFrame) -> dict:
+    """Revisions find their rows by `source_id`, so a table remembers if it has taken rows without one."""
+    return {} if "source_id" in silver.columns else {"has_sources": False}
 
 
 def both_datasets(scan: Callable[[Dataset], DataFrame]) -> DataFrame:

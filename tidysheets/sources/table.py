@@ -1,23 +1,28 @@
-"""A stored table, and the ways of writing it that are safe to repeat after a failure."""
+"""A stored table whose readers see all of a write or none of it.
+
+    <table>/load=7/year=2020/part-….parquet
+    <table>/load=7/_receipt.json
+
+Every write goes to a fresh folder, and nothing that is published is ever changed or moved. The receipt comes last and
+lists the folders that now make up the table. The newest receipt counts, so a write that stops leaves nothing to repair.
+"""
 
 import json
-import posixpath
-import random
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidysheets.functions.text import listed
 from tidysheets.operators.combining import join_lookup
-from tidysheets.sources.files import exchange, finish_exchange, read_text, write_text
+from tidysheets.sources import files
+from tidysheets.sources.catalog import CatalogEntry
+from tidysheets.sources.versions import LOAD, Folder, Partition, Size, Version, add_sizes, folder_values
 
-# Formats that keep their own schema and replace data in a transaction. They need their jars on the cluster.
-TRANSACTIONAL_FORMATS = {"delta"}
-
-NO_PARTITION = "false"
+# For each table, the folders that this process has made. No others are ever removed.
+_made_here: dict[str, set[str]] = defaultdict(set)
 
 
 class UnfinishedTableError(RuntimeError):
@@ -26,11 +31,9 @@ class UnfinishedTableError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A folder written by Spark, plus a receipt that is added once a load has finished.
+    """A table in any of Spark's file formats, partitioned by integer columns. One job at a time may write it.
 
-    The receipt holds the schema, so that empty and partitioned tables read back with their columns in
-    order, and a few facts about the load, such as the id of its run. Partition columns hold integers.
-    One job at a time may write a table.
+    The rows of any write may be computed from the table itself.
     """
 
     spark: SparkSession
@@ -38,171 +41,176 @@ class Table:
     fmt: str = "parquet"
     partition_by: tuple[str, ...] = ()
 
+    def version(self) -> Version | None:
+        """What is published, if anything."""
+        return self._receipt()[0]
+
     def exists(self) -> bool:
         """True if a load of this table has finished."""
-        return bool(self._receipt())
+        return self.version() is not None
 
     def loaded_by(self, run_id: str) -> bool:
-        """True if that run was the last to finish loading the table."""
-        return self._receipt().get("run_id") == run_id
+        """True if that run was the last to load the table in full."""
+        return (version := self.version()) is not None and version.run_id == run_id
 
     def facts(self) -> dict:
-        """What the last load has recorded."""
-        return self._receipt().get("facts", {})
+        """What the writes since the last full load have recorded."""
+        return version.facts if (version := self.version()) else {}
 
     def schema(self) -> StructType:
         """The columns as they were written."""
-        receipt = self._receipt()
-        if not receipt:
-            raise UnfinishedTableError(f"No finished table at {self.path}")
-        return StructType.fromJson(receipt["schema"])
-
-    def read(self) -> DataFrame:
-        """The stored rows. A filter on a partition column skips the other partitions' files."""
-        schema = self.schema()
-        reader = self.spark.read.format(self.fmt)
-        if self.fmt not in TRANSACTIONAL_FORMATS:
-            reader = reader.schema(schema)
-        return reader.load(self.path).selectExpr(*(f"`{name}`" for name in schema.names))
-
-    def partitions_of(self, rows: DataFrame) -> str:
-        """A filter for the partitions in which `rows` lie. It names no more values than the table has folders."""
-        return self.partition_filter(rows.select(*self.partition_by).distinct().collect())
-
-    def partition_filter(self, partitions: Iterable[Sequence[int | None]]) -> str:
-        """A filter that reads only the partitions with these values; `NO_PARTITION` if there are none."""
-        if not self.partition_by:
-            return "true" if list(partitions) else NO_PARTITION
-        *outer, inner = self.partition_by
-        siblings = defaultdict(list)
-        for *parent, value in partitions:
-            siblings[tuple(parent)].append(value)
-        tests = (
-            " AND ".join([*(_one_of(name, [value]) for name, value in zip(outer, parent)), _one_of(inner, values)])
-            for parent, values in siblings.items()
-        )
-        return " OR ".join(tests) or NO_PARTITION
+        return self._published().schema
+
+    def sizes(self) -> dict[Partition, Size]:
+        """The stored partitions, each with the number and the bytes of its files."""
+        return version.sizes() if (version := self.version()) else {}
+
+    def read(self, partitions: Collection[Partition] | None = None, version: Version | None = None) -> DataFrame:
+        """The published rows, or those of a draft. The files of other `partitions` than these are not even listed."""
+        version = version or self._published()
+        chosen = (folder for folder in version.folders if partitions is None or folder.partition in partitions)
+        paths = [files.literal_pattern(f"{self.path}/{version.path_of(folder)}") for folder in chosen]
+        rows = self.spark.read.load(paths, version.fmt, version.schema, basePath=self.path)
+        return rows.selectExpr(*(f"`{name}`" for name in version.schema.names))
+
+    def as_stored(self) -> Self:
+        """This table with the format and partitioning of what is stored, for changing a table that another job made."""
+        version = self.version()
+        return replace(self, fmt=version.fmt, partition_by=version.partition_by) if version else self
+
+    def register(self, name: str) -> None:
+        """Make the table available to SQL. From then on, every writer that shares the catalog keeps `name` current."""
+        CatalogEntry(self.spark, self.path).add_name(name, self._published())
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions in which `rows` lie, or would lie."""
+        return set(map(tuple, rows.select(*self.partition_by).distinct().collect()))
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together for a write, splitting one that is too large for a task."""
+        return self.in_file_order(rows.hint("rebalance", *self.partition_by))
+
+    def in_file_order(self, rows: DataFrame) -> DataFrame:
+        """Put each task's rows into the order in which the table keeps them, if it has one."""
+        return rows
+
+    def draft(self, rows: DataFrame, run_id: str | None = None, **facts) -> Version:
+        """Write a full load without publishing it, so that it can be read and checked first."""
+        number, depth = self._new_load(), len(self.partition_by)
+        writer = rows.write.format(self.fmt).options(**self._write_options()).mode("append")
+        (writer.partitionBy(*self.partition_by) if depth else writer).save(self._load_path(number))
+        written = files.data_files(self.spark, self._load_path(number), depth)
+        sizes = add_sizes((folder_values(path.split("/")[-1 - depth : -1]), Size(1, size)) for path, size in written)
+        folders = tuple(Folder(number, *item) for item in sizes.items())
+        draft = Version(number, number, run_id, facts, self.fmt, rows.schema.toNullable(), self.partition_by, folders)
+        _made_here[self.path] |= self._paths(draft)
+        return draft
+
+    def publish(self, draft: Version) -> None:
+        """Switch readers over in one step. What they saw before is kept for `roll_back`."""
+        current = self.version()
+        self._switch(current, draft, previous=current)
 
     def replace(self, rows: DataFrame, run_id: str | None = None, **facts) -> None:
-        """Replace the whole table; partitions that `rows` lacks vanish.
-
-        A table that exists stays readable until the new one is complete. That is written under `_spare/` beside it,
-        and then the two trade places, so the spare holds the previous version until the next load.
-        """
-        self.recover()
-        in_place = self.fmt in TRANSACTIONAL_FORMATS or not self.exists()
-        target = self if in_place else Table(self.spark, self._spare_path, self.fmt, self.partition_by)
-        target._overwrite(rows, run_id, facts)
-        if not in_place:
-            exchange(self.spark, self.path, target.path)
-
-    def replace_partition(self, rows: DataFrame, value: int) -> None:
-        """Like `replace`, for one value of the first partition column, even if `rows` has none with it."""
-        self.recover()
-        column, *inner = self.partition_by
-        rows = rows.where(f"{column} = {value:d}").to(self.schema())
-        if self.fmt in TRANSACTIONAL_FORMATS:
-            self._writer(rows, "static").option("replaceWhere", f"{column} = {value:d}").save(self.path)
-            return
-        live, spare = f"{self.path}/{column}={value:d}", f"{self._spare_path}-{value:d}"
-        finish_exchange(self.spark, live, spare)
-        Table(self.spark, spare, self.fmt, tuple(inner))._writer(rows.drop(column), "static").save(spare)
-        exchange(self.spark, live, spare)
+        """Replace the whole table; partitions that `rows` lacks vanish."""
+        self.publish(self.draft(rows, run_id, **facts))
+
+    def overwrite(self, rows: DataFrame, partitions: Collection[Partition], **facts) -> None:
+        """Let `rows` take the place of these partitions, and keep all others. It makes the table if need be."""
+        self.publish(self._changed(self.version(), rows, partitions, facts))
 
     def append(self, rows: DataFrame, **facts) -> None:
-        """Add rows. If that makes the table, `facts` are recorded. An append that breaks off may leave some rows."""
-        if not self.exists():
-            self.replace(rows, **facts)
-            return
-        self._check_columns(rows)
-        # Under the default attempt id, the commit would also pick up what a crashed job has left behind.
-        writer = self._writer(rows, "static").option("mapreduce.job.application.attempt.id", random.randrange(1, 2**31))
-        writer.mode("append").save(self.path)
+        """Add rows, and make the table if need be."""
+        self.overwrite(rows, (), **facts)
 
     def add_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose `key` is not stored yet, which is safe to repeat. It reads all stored keys."""
-        self.recover()
-        self.append((self._unseen(rows, key) if self.exists() else rows).hint("rebalance", *self.partition_by))
-
-    def add_batch(self, rows: DataFrame, batch_id: int, key: Sequence[str], **facts) -> None:
-        """Append a stream's batch exactly once. Stored keys are read only if it does not follow the last one begun."""
-        self.recover()
-        marker = f"{self.path}.batch"
-        if self.exists() and read_text(self.spark, marker) != str(batch_id - 1):
-            rows = self._unseen(rows, key)
-        write_text(self.spark, marker, str(batch_id))
-        self.append(rows, **facts)
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows` and keep the others. `rows` must not read them.
-
-        A table without partition columns is one partition.
-        """
-        receipt = self._receipt()
-        if receipt:
-            self._check_columns(rows)
-        self._writer(rows, "dynamic").save(self.path)
-        if not self.exists():
-            self._write_receipt(rows.schema, receipt.get("run_id"), receipt.get("facts", {}))
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Like `overwrite_partitions`, for rows that are computed from the partitions they replace.
-
-        Swapping partitions is not atomic, and such rows could not be computed again after a swap that
-        broke off. So they are staged first, and `recover` can always complete the swap from that copy.
-        """
-        if self.fmt in TRANSACTIONAL_FORMATS:
-            self.overwrite_partitions(rows)
-            return
-        self._staged()._overwrite(rows, None, {})
-        self.recover()
-
-    def recover(self) -> None:
-        """Complete the last `replace` or `rewrite` if it broke off. Call it before reading in order to write."""
-        finish_exchange(self.spark, self.path, self._spare_path)
-        staged = self._staged()
-        if staged.exists():
-            self.overwrite_partitions(staged.read())
-            write_text(self.spark, staged._receipt_path, "")
-
-    def _unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        return join_lookup(rows, self.read().select(*key), key, "left_anti")
-
-    def _staged(self) -> "Table":
-        return Table(self.spark, f"{self.path}.staged")
-
-    def _overwrite(self, rows: DataFrame, run_id: str | None, facts: dict) -> None:
-        self._writer(rows, "static").save(self.path)
-        self._write_receipt(rows.schema, run_id, facts)
-
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        writer = rows.write.format(self.fmt).mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
-
-    def _check_columns(self, rows: DataFrame) -> None:
-        if (stored := self.schema().names) != rows.columns:
-            raise ValueError(f"{self.path} holds a table with other columns: {', '.join(stored)}")
-
-    @property
-    def _spare_path(self) -> str:
-        folder, name = posixpath.split(self.path.rstrip("/"))
-        return posixpath.join(folder, "_spare", name)
-
-    @property
-    def _receipt_path(self) -> str:
-        return f"{self.path}/_receipt.json"
-
-    def _receipt(self) -> dict:
-        try:
-            return json.loads(read_text(self.spark, self._receipt_path))
-        except json.JSONDecodeError:
-            return {}
-
-    def _write_receipt(self, schema: StructType, run_id: str | None, facts: dict) -> None:
-        receipt = {"run_id": run_id, "facts": facts, "schema": schema.toNullable().jsonValue()}
-        write_text(self.spark, self._receipt_path, json.dumps(receipt))
-
-
-def _one_of(column: str, values: Sequence[int | None]) -> str:
-    numbers = listed("NULL" if value is None else str(value) for value in values)
-    return f"({column} IN ({numbers}) OR {column} IS NULL)" if None in values else f"{column} IN ({numbers})"
+        if self.exists():
+            rows = join_lookup(rows, self.read().select(*key), key, "left_anti")
+        self.append(self.clustered(rows))
+
+    def rearrange(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        """Like `overwrite`, for the same rows in other files. `roll_back` still takes back the write before."""
+        current, previous = self._receipt()
+        self._switch(current, self._changed(current, rows, partitions, {}), previous)
+
+    def roll_back(self) -> bool:
+        """Take back the last write, without writing a row. False if there is none to take back, as after a rollback."""
+        current, previous = self._receipt()
+        restored = previous or self._published()
+        self._switch(current, replace(restored, number=self._new_load()), previous=None)
+        return previous is not None
+
+    def expire(self) -> None:
+        """Give up `roll_back`, and remove replaced files now rather than at a later write. Their readers may fail."""
+        self._switch(None, replace(self._published(), number=self._new_load()), previous=None)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that neither readers nor `roll_back` need. Those of earlier runs are left to the operator."""
+        current, previous = self._receipt()
+        used, unused = self._paths(current, previous), set()
+        for path in (self._load_path(number) for number in self._loads() if current and number < current.number):
+            written = files.data_files(self.spark, path, len(current.partition_by))
+            unused |= {file.rpartition("/")[0] for file, _ in written} - used if path in used else {path}
+        return sorted(unused)
+
+    def _write_options(self) -> dict[str, object]:
+        return {}
+
+    def _changed(
+        self, current: Version | None, rows: DataFrame, partitions: Collection[Partition], facts: dict
+    ) -> Version:
+        if current is None:
+            return self.draft(rows, **facts)
+        if (current.schema.names, current.partition_by, current.fmt) != (rows.columns, self.partition_by, self.fmt):
+            raise ValueError(f"{self.path} holds a table with other columns, partitions or format")
+        added = self.draft(rows)
+        kept = (folder for folder in current.folders if folder.partition not in partitions)
+        return replace(current, number=added.number, facts=current.facts | facts, folders=(*kept, *added.folders))
+
+    def _switch(self, old: Version | None, new: Version, previous: Version | None) -> None:
+        """The files of `old` stay for now, as queries may still be reading them."""
+        if old and old.number >= new.number:
+            raise ValueError(f"{self.path} has been written since this draft was")
+        entry, receipt = CatalogEntry(self.spark, self.path), [kept and kept.to_json() for kept in (new, previous)]
+        turn_names = entry.exists() and entry.prepare(new)
+        files.publish_text(self.spark, f"{self._load_path(new.number)}/_receipt.json", json.dumps(receipt))
+        if turn_names:
+            self.spark.sql(turn_names)
+        for path in sorted(_made_here[self.path] - self._paths(old, new, previous)):
+            _made_here[self.path].remove(path)
+            files.remove_folder(self.spark, path)
+
+    def _receipt(self) -> tuple[Version | None, Version | None]:
+        """The published version, and the one to which a rollback would return."""
+        for number in self._loads():
+            if text := files.read_text(self.spark, f"{self._load_path(number)}/_receipt.json"):
+                return tuple(stored and Version.from_json(stored) for stored in json.loads(text))
+        return None, None
+
+    def _published(self) -> Version:
+        if not (version := self.version()):
+            raise UnfinishedTableError(f"No finished table at {self.path}")
+        return version
+
+    def _loads(self) -> list[int]:
+        """The numbers of all loads, finished or not, from the newest down."""
+        return files.folder_numbers(self.spark, self.path, f"{LOAD}=")[::-1]
+
+    def _new_load(self) -> int:
+        number = max(self._loads(), default=0) + 1
+        files.make_folder(self.spark, self._load_path(number))
+        _made_here[self.path].add(self._load_path(number))
+        return number
+
+    def _load_path(self, number: int) -> str:
+        return f"{self.path}/{LOAD}={number}"
+
+    def _paths(self, *versions: Version | None) -> set[str]:
+        """The folders with the files and receipts of these versions, and the loads in which they lie."""
+        paths = set()
+        for version in filter(None, versions):
+            paths.add(self._load_path(version.number))
+            for folder in version.folders:
+                paths |= {self._load_path(folder.load), f"{self.path}/{version.path_of(folder)}"}
+        return paths

@@ -1,31 +1,47 @@
 """Decoding many workbooks in parallel.
 
-Python only turns one file's bytes into lists of text. Finding fields, numbering records, reading numbers
-and repairing all happen in Spark. One workbook must fit in the memory of a task.
+Python only turns one file's bytes into chunks of text. Finding fields, numbering records, reading numbers and repairing
+all happen in Spark. A file's own bytes must fit in the memory of a task, but not its records, which may be far larger.
 """
 
 import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
+from typing import NamedTuple
 from xml.etree.ElementTree import ParseError
 from xml.parsers.expat import ExpatError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
+from tidysheets.model import MONTHLY
+from tidysheets.sources.caches import Cache, Cells, OtherCells
 from tidysheets.sources.compound import SIGNATURE
 from tidysheets.sources.xls import read_xls_caches
-from tidysheets.sources.xlsx import Cache, read_xlsx_caches
+from tidysheets.sources.xlsx import read_xlsx_caches
 
-Decoder = Callable[[bytes], list[Cache]]
+Decoder = Callable[[bytes], Iterable[Cache]]
 
-CELLS_PER_BATCH = 500_000
+# About how much text one row of the result holds, and one batch of them; a cell counts for some bytes of its own.
+CHUNK_BYTES = 2**20
+BATCH_BYTES = 8 * 2**20
+CELL_BYTES = 8
 
 _TEXTS = pa.list_(pa.string())
-_CACHES = pa.list_(pa.struct([("headers", _TEXTS), ("record_count", pa.int64()), ("records", pa.list_(_TEXTS))]))
+_DECODED = pa.schema(
+    {
+        "file_format": pa.string(),
+        "error": pa.string(),
+        "caches": pa.list_(pa.struct({"headers": _TEXTS, "record_count": pa.int64()})),
+        "cache_idx": pa.int32(),
+        "first_row": pa.int64(),
+        "records": pa.list_(_TEXTS),
+    }
+)
 
 # What the standard library raises on damaged archives, XML and binary records.
 _DAMAGE = (
@@ -44,50 +60,97 @@ _DAMAGE = (
 )
 
 
-def read_caches(content: bytes) -> list[Cache]:
+class _Chunk(NamedTuple):
+    cache_idx: int
+    headers: list[str]
+    first_row: int
+    records: list[Cells]
+    size: int
+
+
+def read_caches(
+    content: bytes, other_cells: OtherCells = OtherCells.REFUSED, text_headers: Collection[str] = MONTHLY.text_headers
+) -> Iterator[Cache]:
     """The pivot caches of an `.xls` or `.xlsx` workbook, going by its content and not by its name."""
-    return read_xls_caches(content) if content.startswith(SIGNATURE) else read_xlsx_caches(content)
+    if _file_format(content) == "xls":
+        return read_xls_caches(content, other_cells, text_headers)
+    return read_xlsx_caches(content, other_cells)
 
 
 def decode_workbooks(workbooks: DataFrame, with_records: bool = True, decoder: Decoder = read_caches) -> DataFrame:
-    """Replace each workbook's `content` by `caches` and `error`, and keep its other columns.
+    """Replace each workbook by a verdict row and by rows with chunks of its records. All keep its other columns.
 
-    `caches` lists the `headers`, `record_count` and `records` of every pivot cache. A workbook is readable
-    only as a whole: if any part is damaged, or it has no cache, `caches` is null and `error` says why.
-    Without `with_records`, records are checked and counted but not sent back to the JVM.
+    A workbook is readable only as a whole. If any part is damaged, however late, or if it has no cache, it gives just
+    its verdict, with an `error`. Otherwise all its rows have the `file_format`, and in `caches` the `headers` and
+    `record_count` of every cache. A chunk has the `records` of cache `cache_idx` from `first_row` on; in the verdict
+    these are null. Without `with_records`, records are checked and counted, and only verdicts come back.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, start, cells, results = batch.drop_columns("content"), 0, 0, []
-            for end, content in enumerate(batch["content"], start=1):
-                caches, error = _decode_one(content.as_py(), decoder, with_records)
-                results.append((caches, error))
-                cells += sum(len(headers) * count for headers, count, _ in caches or ())
-                if cells >= CELLS_PER_BATCH or end == batch.num_rows:
-                    all_caches, errors = zip(*results)
-                    decoded = kept.slice(start, end - start).append_column("caches", pa.array(all_caches, _CACHES))
-                    yield decoded.append_column("error", pa.array(errors, pa.string()))
-                    start, cells, results = end, 0, []
-
-    kept_columns = workbooks.drop("content").schema.toNullable()
-    schema = kept_columns.add("caches", from_arrow_type(_CACHES)).add("error", "string")
+            kept, waiting, size = batch.drop_columns("content"), [], 0
+            for place, content in enumerate(batch["content"]):
+                for row in decoded_rows(content.as_py(), decoder, with_records):
+                    waiting.append(row | {"place": place})
+                    size += row.get("size", 0)
+                    if size >= BATCH_BYTES:
+                        yield _beside(kept, waiting)
+                        waiting, size = [], 0
+            yield _beside(kept, waiting)
+
+    schema = StructType([*workbooks.drop("content").schema.toNullable(), *from_arrow_schema(_DECODED)])
     return spread_if_small(workbooks).mapInArrow(decode, schema)
 
 
+def decoded_rows(content: bytes | None, decoder: Decoder = read_caches, with_records: bool = True) -> Iterator[dict]:
+    """One workbook's verdict, and then its chunks.
+
+    The verdict needs a pass over all records. Those of an ordinary workbook are held meanwhile; one with more than a
+    batch of them is parsed a second time instead, so that no record leaves before the whole file is known to be sound.
+    """
+    caches, held, size = {}, [], 0
+    try:
+        for chunk in _chunks(decoder(content) if content else ()):
+            caches[chunk.cache_idx] = (chunk.headers, chunk.first_row + len(chunk.records))
+            size += chunk.size
+            held = [*held, chunk] if with_records and size <= BATCH_BYTES else []
+    except _DAMAGE as damage:
+        yield {"error": f"{type(damage).__name__}: {damage}"}
+        return
+    if not caches:
+        yield {"error": "no pivot cache" if content else "no content"}
+        return
+    verdict = {"file_format": _file_format(content), "caches": list(caches.values())}
+    yield verdict
+    if with_records:
+        yield from (verdict | chunk._asdict() for chunk in held or _chunks(decoder(content)))
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input that is at most one wave of tasks; larger ones are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, "workbook_id")
 
 
-def _decode_one(content: bytes | None, decoder: Decoder, with_records: bool) -> tuple[list | None, str | None]:
-    if not content:
-        return None, "no content"
-    try:
-        caches = decoder(content)
-    except _DAMAGE as damage:
-        return None, f"{type(damage).__name__}: {damage}"
-    if not caches:
-        return None, "no pivot cache"
-    return [(headers, len(records), records if with_records else None) for headers, records in caches], None
+def _file_format(content: bytes) -> str:
+    return "xls" if content.startswith(SIGNATURE) else "xlsx"
+
+
+def _chunks(caches: Iterable[Cache]) -> Iterator[_Chunk]:
+    """At least one chunk of every cache, even of an empty one."""
+    for cache_idx, (headers, records) in enumerate(caches):
+        first_row, some, size = 0, [], 0
+        for record in records:
+            if size >= CHUNK_BYTES:
+                yield _Chunk(cache_idx, headers, first_row, some, size)
+                first_row, some, size = first_row + len(some), [], 0
+            some.append(record)
+            size += CELL_BYTES * (len(record) + 1) + sum(map(len, filter(None, record)))
+        yield _Chunk(cache_idx, headers, first_row, some, size)
+
+
+def _beside(kept: pa.RecordBatch, rows: list[dict]) -> pa.RecordBatch:
+    """Decoded rows, each after the kept columns of the workbook in its `place`."""
+    own = kept.take(pa.array([row["place"] for row in rows], pa.int64()))
+    decoded = pa.RecordBatch.from_pylist(rows, _DECODED)
+    return pa.record_batch(own.columns + decoded.columns, own.schema.names + _DECODED.names)

@@ -1,10 +1,10 @@
 """The pivot caches of one binary `.xls` workbook ([MS-XLS]). Each is a stream of its own, so no worksheet is read."""
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
+from tidysheets.sources.caches import Cache, Cells, OtherCells
 from tidysheets.sources.compound import folder_streams
-from tidysheets.sources.xlsx import Cache
 
 CACHE_FOLDER = "_SX_DB_CUR"
 
@@ -19,13 +19,19 @@ SHARED, RANGE_GROUPED, WIDE_INDEXES = 0x0001, 0x0010, 0x0200
 ERRORS = {0x00: "#NULL!", 0x07: "#DIV/0!", 0x0F: "#VALUE!", 0x17: "#REF!", 0x1D: "#NAME?", 0x24: "#NUM!", 0x2A: "#N/A"}
 
 
-def read_xls_caches(content: bytes) -> list[Cache]:
-    """The headers and records of every cache, in the order of their streams. Raises if one is damaged."""
+def read_xls_caches(
+    content: bytes, other_cells: OtherCells = OtherCells.EMPTY, text_headers: Collection[str] = ()
+) -> Iterator[Cache]:
+    """Every cache, in the order of their streams. Raises on reaching one that is damaged.
+
+    Cells here are typed and not text. Unless all are asked for as text, a number under one of `text_headers` is empty.
+    """
     streams = folder_streams(content, CACHE_FOLDER)
-    return [_read_cache(streams[name]) for name in sorted(streams, key=lambda name: int(name, 16))]
+    for name in sorted(streams, key=lambda name: int(name, 16)):
+        yield _read_cache(streams[name], other_cells, text_headers)
 
 
-def _read_cache(stream: bytes) -> Cache:
+def _read_cache(stream: bytes, other_cells: OtherCells, text_headers: Collection[str]) -> Cache:
     """A record lists the indexes of its shared fields first; the values of the other fields follow."""
     records = _records(stream)
 
@@ -35,6 +41,11 @@ def _read_cache(stream: bytes) -> Cache:
             raise ValueError(f"found record {kind:#x} in place of {expected:#x}")
         return body
 
+    def cell(header: str) -> str | None:
+        kind, body = next(records)
+        is_unwanted = kind in (BOOLEAN, DATE, ERROR) or (kind in (NUMBER, INTEGER) and header in text_headers)
+        return None if is_unwanted and other_cells is not OtherCells.TEXT else _value(kind, body)
+
     record_count, source_fields, all_fields = struct.unpack_from("<I6xHH", take(CACHE))
     headers, shared, index_layout = [], [], "<"
     for position in range(all_fields):
@@ -42,21 +53,23 @@ def _read_cache(stream: bytes) -> Cache:
         flags, group_items, own_items = struct.unpack_from("<H6xH2xH", body)
         # A grouped field lists its groups first, and then the three limits of its ranges.
         skipped = group_items + (3 if flags & RANGE_GROUPED else 0)
-        items = [_value(*next(records)) for _ in range(skipped + own_items)][skipped:]
+        header = _text(body[14:])
+        items = [cell(header) for _ in range(skipped + own_items)][skipped:]
         if position < source_fields:
-            headers.append(_text(body[14:]))
+            headers.append(header)
             shared.append(items if flags & SHARED else None)
             if flags & SHARED:
                 index_layout += "H" if flags & WIDE_INDEXES else "B"
     if not headers:
         raise ValueError("a cache has no fields")
 
-    rows = []
-    for _ in range(record_count):
-        indexes = iter(struct.unpack(index_layout, take(INDEXES)) if index_layout != "<" else ())
-        rows.append([_value(*next(records)) if items is None else items[next(indexes)] for items in shared])
-    take(END)
-    return headers, rows
+    def rows() -> Iterator[Cells]:
+        for _ in range(record_count):
+            indexes = iter(struct.unpack(index_layout, take(INDEXES)) if index_layout != "<" else ())
+            yield [cell(name) if items is None else items[next(indexes)] for name, items in zip(headers, shared)]
+        take(END)
+
+    return Cache(headers, rows())
 
 
 def _records(stream: bytes) -> Iterator[tuple[int, bytes]]:

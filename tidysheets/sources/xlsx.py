@@ -4,34 +4,32 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from xml.etree.ElementTree import Element, fromstring
 from xml.parsers import expat
 
-Cells = list[str | None]
-Cache = tuple[list[str], list[Cells]]
+from tidysheets.sources.caches import Cache, Cells, OtherCells
 
 CACHE_FOLDER = "xl/pivotCache"
 DEFINITION = re.compile(rf"{CACHE_FOLDER}/pivotCacheDefinition([0-9]+)\.xml")
 
-# The kinds of cell that carry their text: numbers and strings, and if asked for, booleans, dates and errors.
-PLAIN_KINDS, ALL_KINDS = frozenset("ns"), frozenset("nsbde")
+# The kinds of cell: numbers and strings; booleans, dates and errors.
+PLAIN_KINDS, OTHER_KINDS = frozenset("ns"), frozenset("bde")
 
-CHUNK_BYTES = 2**20
+PIECE_BYTES = 2**17
 
 
-def read_xlsx_caches(content: bytes, all_cell_kinds: bool = False) -> list[Cache]:
-    """The headers and records of every cache, in numeric order. Raises if any part is damaged.
+def read_xlsx_caches(content: bytes, other_cells: OtherCells = OtherCells.REFUSED) -> Iterator[Cache]:
+    """Every cache, in numeric order. Raises on reaching a part that is damaged.
 
-    A boolean, date or error cell counts as damage, unless `all_cell_kinds` is set. Parts outside the caches, such as
-    worksheets and images, are checked in chunks and never held whole.
+    Records are unpacked and parsed piece by piece. So are the parts outside the caches, such as worksheets and images,
+    which are only checked. Of a cache, just the definition with its shared items is held whole.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         parts = _Parts(archive)
-        definitions = sorted((int(match[1]), name) for name in parts.names if (match := DEFINITION.fullmatch(name)))
-        caches = [_read_cache(parts, name, ALL_KINDS if all_cell_kinds else PLAIN_KINDS) for _, name in definitions]
+        for _, name in sorted((int(match[1]), name) for name in parts.names if (match := DEFINITION.fullmatch(name))):
+            yield _read_cache(parts, name, other_cells)
         parts.check_unread()
-    return caches
 
 
 class _Parts:
@@ -41,54 +39,66 @@ class _Parts:
         self.archive, self.names = archive, frozenset(archive.namelist())
         self.unread = set(self.names)
 
-    def read(self, name: str) -> bytes:
+    def pieces(self, name: str) -> Iterator[bytes]:
         if name not in self.names:
             raise ValueError(f"{name} is missing")
         self.unread.discard(name)
-        return self.archive.read(name)
+        with self.archive.open(name) as member:
+            while piece := member.read(PIECE_BYTES):
+                yield piece
+
+    def read(self, name: str) -> bytes:
+        return b"".join(self.pieces(name))
 
     def check_unread(self) -> None:
         for name in sorted(self.unread):
-            with self.archive.open(name) as member:
-                while member.read(CHUNK_BYTES):
-                    pass
+            for _ in self.pieces(name):
+                pass
 
 
-def _read_cache(parts: _Parts, definition: str, kinds: frozenset[str]) -> Cache:
+def _read_cache(parts: _Parts, definition: str, other_cells: OtherCells) -> Cache:
     fields = _find(fromstring(parts.read(definition)), "cacheField")
     shared = [
         [
-            _value(item.tag.rpartition("}")[2], item.attrib, kinds)
+            _value(item.tag.rpartition("}")[2], item.attrib, other_cells)
             for items in _find(field, "sharedItems")
             for item in items
         ]
         for field in fields
     ]
-    records = _read_records(parts.read(_records_part(parts, definition)), shared, kinds)
-    if any(len(record) != len(fields) for record in records):
-        raise ValueError(f"a record of {definition} does not have one cell per field")
-    return [field.attrib["name"] for field in fields], records
+    records = _read_records(parts.pieces(_records_part(parts, definition)), shared, other_cells)
+    return Cache([field.attrib["name"] for field in fields], records)
 
 
-def _read_records(xml: bytes, shared: list[Cells], kinds: frozenset[str]) -> list[Cells]:
+def _read_records(xml: Iterator[bytes], shared: list[Cells], other_cells: OtherCells) -> Iterator[Cells]:
     """Records are nearly all of a workbook, so they are taken from the parser's events without building a tree."""
     records, open_tags, record = [], [], None
 
-    def start(tag: str, attributes: dict[str, str]) -> None:
+    def start(tag: str, cell: dict[str, str]) -> None:
         nonlocal record
         depth, kind = len(open_tags), tag if len(tag) == 1 else tag.rpartition(":")[2]
         open_tags.append(tag)
         if depth == 2 and record is not None:
-            record.append(attributes["v"] if kind == "n" else _value(kind, attributes, kinds, shared[len(record)]))
+            record.append(cell["v"] if kind == "n" else _value(kind, cell, other_cells, shared[len(record)]))
         elif depth == 1:
             record = [] if kind == "r" else None
             if record is not None:
                 records.append(record)
 
+    def checked(finished: list[Cells]) -> list[Cells]:
+        if any(len(cells) != len(shared) for cells in finished):
+            raise ValueError("a record does not have one cell per field")
+        return finished
+
     parser = expat.ParserCreate()
     parser.StartElementHandler, parser.EndElementHandler = start, open_tags.remove
-    parser.Parse(xml, True)
-    return records
+    for piece in xml:
+        parser.Parse(piece, False)
+        # The last record may go on in the next piece.
+        yield from checked(records[:-1])
+        del records[:-1]
+    parser.Parse(b"", True)
+    yield from checked(records)
 
 
 def _records_part(parts: _Parts, definition: str) -> str:
@@ -102,15 +112,17 @@ def _records_part(parts: _Parts, definition: str) -> str:
     return resolved if resolved in parts.names else target
 
 
-def _value(kind: str, attributes: dict[str, str], kinds: frozenset[str], shared: Sequence = ()) -> str | None:
+def _value(kind: str, attributes: dict[str, str], other_cells: OtherCells, shared: Sequence = ()) -> str | None:
     if kind == "x":
         index = int(attributes["v"])
         if not 0 <= index < len(shared):
             raise ValueError(f"shared item {index} does not exist")
         return shared[index]
-    if kind != "m" and kind not in kinds:
-        raise ValueError(f"unknown kind of cell: {kind}")
-    return None if kind == "m" else attributes["v"]
+    if kind in PLAIN_KINDS or (kind in OTHER_KINDS and other_cells is OtherCells.TEXT):
+        return attributes["v"]
+    if kind == "m" or (kind in OTHER_KINDS and other_cells is OtherCells.EMPTY):
+        return None
+    raise ValueError(f"unknown kind of cell: {kind}")
 
 
 def _find(parent: Element, local_name: str) -> list[Element]:

@@ -1,41 +1,34 @@
 """Taking workbooks to gold as they are downloaded."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidysheets.jobs import job
 from tidysheets.model import DATASETS, MARKET, POSITION, Dataset
-from tidysheets.operators.caches import repair_cache, unreadable_workbooks
 from tidysheets.operators.combining import aggregate, join_lookup
-from tidysheets.operators.layers import stored_gold, to_silver
+from tidysheets.operators.repair import IS_DIESEL
 from tidysheets.plans.extract import UNREADABLE
-from tidysheets.plans.serving import registered_gold
-from tidysheets.session import for_each_dataset, materialize, side_by_side
+from tidysheets.plans.intake import add_workbooks, handled_workbooks
+from tidysheets.plans.refresh import run_pipeline
+from tidysheets.plans.serving import read_by_name, register_gold
+from tidysheets.session import for_each_dataset
 from tidysheets.sources.compaction import TARGET_FILE_BYTES, compact, partition_files
-from tidysheets.sources.lake import Lake, both_datasets, lay_out
-from tidysheets.sources.workbooks import decode_workbooks
+from tidysheets.sources.inputs import read_input
+from tidysheets.sources.lake import Lake, both_datasets
 from tidysheets.streaming.feeds import compact_now_and_then, replay, start_query
 
 
-def follow_workbooks(workbooks: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Add each arriving workbook's monthly rows to gold. Unreadable ones are listed and do not stop the query."""
-    unreadable = lake.table("rejected", UNREADABLE)
+def follow_workbooks(
+    workbooks: DataFrame, lake: Lake, interval: str | None = None, all_cell_kinds: bool = False
+) -> StreamingQuery:
+    """Add to gold each arriving workbook that the lake lacks. Unreadable ones are listed and do not stop the query."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = materialize(decode_workbooks(batch))
-
-        def add_to_gold(dataset: Dataset) -> None:
-            gold, silver = lake.gold(dataset), to_silver(repair_cache(decoded, dataset, keep=["source_id"]))
-            gold.recover()
-            rows, facts = lay_out(gold, silver, gold.stored_buckets(silver))
-            gold.add_batch(stored_gold(rows), batch_id, ["workbook_id", "row_idx", "month"], **facts)
-
-        side_by_side(
-            lake.spark,
-            lambda: unreadable.add_batch(unreadable_workbooks(decoded), batch_id, ["workbook_id"]),
-            lambda: for_each_dataset(lake.spark, add_to_gold),
-        )
-        compact_now_and_then(batch_id, unreadable, *map(lake.gold, DATASETS))
+        add_workbooks(batch, lake, "stream", all_cell_kinds=all_cell_kinds)
+        lists = (handled_workbooks(lake), lake.table("rejected", UNREADABLE))
+        compact_now_and_then(batch_id, *lists, *map(lake.gold, DATASETS))
 
     downloads = workbooks.select("workbook_id", "source_id", "file_name", "content")
     return start_query(downloads, handle, lake, "workbooks", interval)
@@ -47,13 +40,43 @@ def stream_workbooks_to_gold(
 ) -> DataFrame:
     """Stream the workbooks to gold in order of download, with restarts in between. Returns gold as stored.
 
-    A workbook is repaired from its own content alone, so nothing that is already stored is read or rewritten.
+    A workbook is repaired from its own content alone, so no stored row is rewritten. One that the lake already
+    holds is passed over.
     """
     lake = Lake(spark, out)
     replay(data_dir, "workbooks", lake, lambda feed: follow_workbooks(feed, lake), deliveries)
     return both_datasets(lake.scan_gold).select(*POSITION, "month", *MARKET, "volume", "year_month", "year")
 
 
+@job
+def refresh_then_follow_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    cut_off: datetime = datetime(2025, 4, 1),
+    deliveries: int = 3,
+) -> DataFrame:
+    """Refresh a lake from the workbooks received before `cut_off`, in UTC, and then stream all workbooks into it.
+
+    Every batch mixes old and new ones, and only the new ones are decoded. Returns the lake's record of handled
+    workbooks, each with the rows and the volume that SQL finds for it under names registered before the stream began.
+    """
+    lake, workbooks = Lake(spark, out), read_input(spark, data_dir, "workbooks")
+    run_pipeline(workbooks.where(f"received_at < TIMESTAMP_NTZ '{cut_off.isoformat()}'"), lake, max_unbalanced=None)
+    names = register_gold(lake)
+    replay(data_dir, "workbooks", lake, lambda feed: follow_workbooks(feed, lake), deliveries, mixed_by="workbook_id")
+    held = aggregate(
+        read_by_name(spark, names),
+        ["workbook_id"],
+        f"count_if(NOT {IS_DIESEL}) AS oil_rows",
+        f"count_if({IS_DIESEL}) AS diesel_rows",
+        "sum(volume) AS volume",
+    )
+    handled = handled_workbooks(lake).read().select("workbook_id", "loaded_by", "readable")
+    return handled.join(held, "workbook_id", "left").fillna(0, ["oil_rows", "diesel_rows"])
+
+
 @job
 def compact_streamed_gold(
     spark: SparkSession,
@@ -74,11 +97,15 @@ def compact_streamed_gold(
     def files() -> DataFrame:
         return both_datasets(lambda dataset: partition_files(lake.gold(dataset)))
 
-    before = materialize(aggregate(files(), year, "sum(files) AS files_before"))
-    for_each_dataset(spark, lambda dataset: compact(lake.gold(dataset), target_bytes))
+    def fold(dataset: Dataset) -> None:
+        compact(lake.gold(dataset), target_bytes)
+        lake.gold(dataset).expire()
+
+    names, before = register_gold(lake), aggregate(files(), year, "sum(files) AS files_before")
+    for_each_dataset(spark, fold)
     after = aggregate(files(), year, "sum(files) AS files_after", "sum(bytes) AS bytes_after")
     contents = aggregate(
-        registered_gold(lake),
+        read_by_name(spark, names),
         year,
         "count(*) AS row_count",
         "count(DISTINCT workbook_id) AS workbook_count",

@@ -1,15 +1,15 @@
 """Reading feeds, running queries on them, and replaying a stored table as a feed."""
 
 from collections.abc import Callable
-from itertools import count, pairwise, takewhile
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidysheets.functions.text import array_of
-from tidysheets.operators.combining import union_all
 from tidysheets.session import stage
 from tidysheets.sources.compaction import compact
+from tidysheets.sources.files import folder_numbers
 from tidysheets.sources.inputs import SCHEMAS, read_input
 from tidysheets.sources.lake import Lake
 from tidysheets.sources.table import Table
@@ -47,9 +47,14 @@ def compact_now_and_then(batch_id: int, *tables: Table) -> None:
 
 
 def replay(
-    data_dir: str, name: str, lake: Lake, follow: Callable[[DataFrame], StreamingQuery], deliveries: int
+    data_dir: str,
+    name: str,
+    lake: Lake,
+    follow: Callable[[DataFrame], StreamingQuery],
+    deliveries: int,
+    mixed_by: str | None = None,
 ) -> None:
-    """Feed input table `name` to a query in order of arrival, in `deliveries` parts of about equal size.
+    """Feed input table `name` to a query in `deliveries` parts: in order of arrival, or by a hash of `mixed_by`.
 
     The query is started after each delivery and stops when it has caught up, as it would under a scheduler. So
     every delivery after the first is a restart from the checkpoint. A lake that has been fed before gets only the
@@ -59,17 +64,18 @@ def replay(
         raise ValueError("deliveries must be at least 1")
     spark, folder = lake.spark, f"{lake.root}/feeds/{name}"
     rows = read_input(spark, data_dir, name)
-    made = list(takewhile(Table.exists, (Table(spark, f"{folder}/delivery_{number}") for number in count())))
+    made = [f"{folder}/delivery_{number}" for number in folder_numbers(spark, folder, "delivery_")]
     if made:
-        delivered = union_all(delivery.read() for delivery in made)
+        delivered = spark.read.schema(rows.schema).parquet(*made)
         if not delivered.exceptAll(rows).isEmpty():
             raise ChangedInputError(f"{folder} holds rows that {data_dir} lacks. Replay into a new lake.")
         rows = stage(rows.exceptAll(delivered))
         if rows.isEmpty():
             follow(read_feed(spark, folder, name)).awaitTermination()
             return
-    for number, arrived in enumerate(_arrival_spans(rows, deliveries), start=len(made)):
-        Table(spark, f"{folder}/delivery_{number}").replace(rows.where(arrived))
+    mixed = [f"pmod(xxhash64({mixed_by}), {deliveries:d}) = {part}" for part in range(deliveries)]
+    for number, arrived in enumerate(mixed if mixed_by else _arrival_spans(rows, deliveries), start=len(made)):
+        rows.where(arrived).write.parquet(f"{folder}/delivery_{number}")
         follow(read_feed(spark, folder, name)).awaitTermination()
 
 

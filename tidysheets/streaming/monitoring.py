@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tidysheets.functions.measures import any_negative, differ, is_balanced
 from tidysheets.jobs import job
 from tidysheets.model import KEY, MEASURES, MONTHS, OIL, SERIES
-from tidysheets.operators.combining import aggregate, cluster_by_year
+from tidysheets.operators.combining import aggregate
 from tidysheets.operators.layers import IS_KEYED, to_silver, with_key
 from tidysheets.operators.revisions import keyed_revisions
 from tidysheets.operators.series import by_month, yearly_values
+from tidysheets.sources.buckets import BucketedTable
 from tidysheets.sources.inputs import read_bronze
-from tidysheets.sources.lake import BY_YEAR, Lake
-from tidysheets.sources.table import Table
+from tidysheets.sources.lake import Lake
+from tidysheets.sources.table import Table, UnfinishedTableError
 from tidysheets.streaming.feeds import compact_now_and_then, replay, start_query
 
 LATE_AFTER_HOURS = 48
@@ -64,7 +65,6 @@ def follow_daily_quality(revisions: DataFrame, lake: Lake, interval: str | None
             *(f"sum(bit_get(problems, {place})) AS {name}" for place, name in enumerate(PROBLEMS)),
             f"{batch_id:d}L AS batch",
         )
-        table.recover()
         if not table.exists():
             table.replace(days.hint("rebalance"))
             return
@@ -74,7 +74,7 @@ def follow_daily_quality(revisions: DataFrame, lake: Lake, interval: str | None
             *(f"coalesce(stored.{name}, 0) + if({uncounted}, new.{name}, 0) AS {name}" for name in DAILY_COUNTS),
             "greatest(stored.batch, new.batch) AS batch",
         )
-        table.rewrite(updated.hint("rebalance"))
+        table.replace(updated.hint("rebalance"))
 
     return start_query(first_sightings(facts), handle, lake, "daily_quality", interval)
 
@@ -98,18 +98,19 @@ def stream_daily_quality(
     return read_daily_quality(lake)
 
 
-def _baseline_table(lake: Lake) -> Table:
-    return lake.table("state", "published_values", BY_YEAR)
+def _baseline_table(lake: Lake) -> BucketedTable:
+    return lake.bucketed("state", "published_values")
 
 
-def _alerts_table(lake: Lake) -> Table:
-    return lake.table("reports", "restatement_alerts")
+def _alerts_table(lake: Lake) -> BucketedTable:
+    return lake.bucketed("reports", "restatement_alerts", within=())
 
 
 def prepare_baseline(bronze: DataFrame, lake: Lake) -> None:
     """Store the values that bronze holds per key, unless an earlier start has, so that no batch adds them up again."""
-    if not _baseline_table(lake).exists():
-        _baseline_table(lake).replace(cluster_by_year(yearly_values(to_silver(bronze), SERIES)))
+    baseline = _baseline_table(lake)
+    if not baseline.exists():
+        baseline.replace(baseline.clustered(baseline.with_new_buckets(yearly_values(to_silver(bronze), SERIES))))
 
 
 def restatements(revisions: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -125,19 +126,25 @@ def restatements(revisions: DataFrame, baseline: DataFrame) -> DataFrame:
 
 
 def follow_restatements(revisions: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Add the alerts of each arriving revision to a stored table, once. Needs `prepare_baseline` first."""
-    baseline = _baseline_table(lake).read()
+    """Add the alerts of each arriving revision to a stored table, once. Needs `prepare_baseline` first.
+
+    The baseline and the alerts are bucketed by series, and a batch reads only the buckets of its own.
+    """
+    baseline, alerts = _baseline_table(lake), _alerts_table(lake)
+    if not baseline.exists():
+        raise UnfinishedTableError(f"No baseline has been prepared at {baseline.path}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _alerts_table(lake).add_unseen(restatements(batch, baseline), ["revision_id", "year_month"])
-        compact_now_and_then(batch_id, _alerts_table(lake))
+        named = baseline.partitions_of(baseline.with_bucket(keyed_revisions(batch)))
+        alerts.add_unseen(restatements(batch, baseline.read(named)), ["revision_id", "year_month"])
+        compact_now_and_then(batch_id, alerts)
 
     return start_query(revisions, handle, lake, "restatements", interval)
 
 
 def read_alerts(lake: Lake) -> DataFrame:
     """The alerts so far."""
-    return _alerts_table(lake).read()
+    return _alerts_table(lake).read().drop("bucket")
 
 
 @job

@@ -18,7 +18,6 @@ from tidysheets.streaming.feeds import compact_now_and_then, replay, start_query
 
 def prepare_silver(bronze: DataFrame, lake: Lake) -> None:
     """Store oil silver from bronze, unless an earlier start has done so."""
-    lake.silver(OIL).recover()
     if not lake.silver(OIL).exists():
         load_silver(bronze, lake, OIL)
 
@@ -48,21 +47,22 @@ def stream_upsert_revisions(
 
 
 def _totals_table(lake: Lake) -> Table:
-    return lake.bucketed("reports", "revised_monthly_totals", MARKET)
+    return lake.table("reports", "revised_monthly_totals", ("year", "bucket"))
 
 
 def follow_state_totals(revisions: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep the newest revision of each key, and the monthly totals of those per market.
 
-    Both tables are bucketed by market. The totals of a batch's buckets are added up afresh from the winners, so that
-    superseded figures leave no float residue behind. Months without any volume are stored with 0 sources, which lets a
-    bucket become empty.
+    The winners are bucketed by market, and the totals follow their buckets as these split. The totals of a batch's
+    buckets are added up afresh from the winners, so that superseded figures leave no float residue behind. Months
+    without any volume are stored with 0 sources.
     """
     winners, totals = lake.bucketed("state", "winning_revisions", MARKET), _totals_table(lake)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = merge_winners(winners, winning_revisions(batch).where(is_dated("year")))
-        totals.overwrite_partitions(monthly_totals(winners.read().where(touched), [*MARKET, "bucket"]))
+        stale = touched | (winners.sizes().keys() ^ totals.sizes().keys())
+        totals.overwrite(monthly_totals(winners.read(stale), [*MARKET, "bucket"]), stale)
 
     return start_query(revisions, handle, lake, "state_totals", interval)
 

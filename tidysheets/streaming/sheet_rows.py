@@ -20,9 +20,8 @@ from tidysheets.operators.layers import rename_columns
 from tidysheets.operators.repair import IS_DIESEL, read_cells, rotate_measures, running_ordinal, select_sheets, unshift
 from tidysheets.plans.extract import stored_bronze
 from tidysheets.session import materialize
-from tidysheets.sources.files import folder_bytes
 from tidysheets.sources.lake import Lake
-from tidysheets.sources.table import NO_PARTITION, Table
+from tidysheets.sources.table import Table
 from tidysheets.streaming.feeds import compact_now_and_then, replay, start_query
 
 SEGMENT_BYTES = 256 * 2**20
@@ -40,8 +39,6 @@ def add_sheet_rows(lake: Lake, delivered: DataFrame, batch_id: int, segment_byte
     """Apply one batch. Each step does only what the stored rows still lack, so it can be applied again."""
     index = lake.table("state", "workbook_segments")
     tables = {dataset: replace(lake.bronze(dataset), partition_by=("segment",)) for dataset in DATASETS}
-    for table in (index, *tables.values()):
-        table.recover()
 
     rows = materialize(read_cells(delivered).distinct())
     workbooks, segment = rows.select("workbook_id").distinct(), _open_segment(index, tables, segment_bytes)
@@ -49,7 +46,7 @@ def add_sheet_rows(lake: Lake, delivered: DataFrame, batch_id: int, segment_byte
     related = tables[OIL].partitions_of(index.read().join(workbooks, "workbook_id", "left_semi"))
 
     def stored(dataset: Dataset) -> DataFrame:
-        return lake.scan_bronze(dataset).where(related)
+        return rename_columns(tables[dataset].read(related), HEADERS, SHEET_COLUMNS)
 
     def add(dataset: Dataset, numbered: DataFrame) -> None:
         if tables[dataset].exists():
@@ -68,20 +65,20 @@ def add_sheet_rows(lake: Lake, delivered: DataFrame, batch_id: int, segment_byte
 def _open_segment(index: Table, tables: dict[Dataset, Table], segment_bytes: int) -> int:
     """The newest segment, or the next if that is full."""
     (newest,) = index.read().selectExpr("coalesce(max(segment), 0)").first() if index.exists() else (0,)
-    size = sum(folder_bytes(index.spark, f"{table.path}/segment={newest}") for table in tables.values())
-    return newest + (size >= segment_bytes)
+    sizes = (size for table in tables.values() for partition, size in table.sizes().items() if partition == (newest,))
+    return newest + (sum(size.bytes for size in sizes) >= segment_bytes)
 
 
 def _correct_diesel(table: Table, stored: DataFrame, oil_counts: DataFrame) -> None:
     counted = join_lookup(stored, oil_counts, ["workbook_id"], "left").selectExpr(
         "*", f"coalesce({cyclic_shift('row_idx + oil_rows')}, shift) AS new_shift"
     )
-    stale = table.partitions_of(counted.where("new_shift != shift"))
-    if stale != NO_PARTITION:
-        corrected = rotate_measures(counted.where(stale), "new_shift - shift").selectExpr(
+    if stale := table.partitions_of(counted.where("new_shift != shift")):
+        rows = counted.where(counted["segment"].isin([segment for (segment,) in stale]))
+        corrected = rotate_measures(rows, "new_shift - shift").selectExpr(
             *("new_shift AS shift" if name == "shift" else name for name in stored.columns)
         )
-        table.rewrite(_with_headers(corrected).hint("rebalance", "segment"))
+        table.overwrite(table.clustered(_with_headers(corrected)), stale)
 
 
 def _with_headers(rows: DataFrame) -> DataFrame:
