@@ -1,8 +1,9 @@
-"""What the workbook jobs should return, worked out one file at a time with another XML parser."""
+"""What the workbook jobs should return, worked out one file at a time with readers of their own."""
 
 import io
 import math
 import re
+import struct
 import zipfile
 from datetime import date
 from functools import cache
@@ -16,7 +17,9 @@ from tidysheets.model import DATASETS, HEADERS
 DECIMAL = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
 
 
-def number(text: str | None) -> float | None:
+def number(text: str | float | None) -> float | None:
+    if isinstance(text, float):
+        return text
     return float(text) if text and DECIMAL.fullmatch(text) and math.isfinite(float(text)) else None
 
 
@@ -45,30 +48,84 @@ def _caches(content: bytes) -> list[tuple[list, list]]:
     return caches
 
 
+def _legacy_caches(content: bytes) -> list[tuple[list, list]]:
+    """Goes through the whole directory instead of its tree, which will do for files that hold little but caches."""
+
+    def ints(data: bytes) -> tuple[int, ...]:
+        return struct.unpack(f"<{len(data) // 4}i", data)
+
+    def follow(sectors: list[bytes], table: tuple[int, ...], at: int) -> bytes:
+        data = b""
+        while at >= 0:
+            data, at = data + sectors[at], table[at]
+        return data
+
+    def cut(data: bytes, size: int) -> list[bytes]:
+        return [data[start : start + size] for start in range(0, len(data) - size + 1, size)]
+
+    header = ints(content[:512])
+    sectors = cut(content, 2 ** content[30])[1:]
+    table = ints(b"".join(sectors[at] for at in header[19:] if at >= 0))
+    entries = cut(follow(sectors, table, header[12]), 128)
+    small = cut(follow(sectors, table, ints(entries[0])[29]), 64), ints(follow(sectors, table, header[15]))
+    streams = {}
+    for entry in entries:
+        if re.fullmatch("[0-9A-Fa-f]{4}\0", name := entry[: entry[64]].decode("utf-16-le")):
+            first, size = ints(entry)[29:31]
+            streams[int(name[:4], 16)] = follow(*(small if size < 4096 else (sectors, table)), first)[:size]
+    return [_legacy_cache(streams[n]) for n in sorted(streams)]
+
+
+def _legacy_cache(stream: bytes) -> tuple[list, list]:
+    def text(body: bytes) -> str:
+        return body[3:].decode("utf-16-le" if body[2:3] == b"\1" else "latin-1")
+
+    def cell() -> str | float | None:
+        kind, body = blocks.pop(0)
+        return struct.unpack("<d", body)[0] if kind == 0xC9 else text(body) if kind == 0xCD else None
+
+    blocks, at, kind = [], 0, None
+    while kind != 0x0A:
+        kind, size = struct.unpack_from("<HH", stream, at)
+        blocks += [(kind, stream[at + 4 : at + 4 + size])] if 0xC6 <= kind <= 0xCF else []
+        at += 4 + size
+    (count,), headers, fields, rows = struct.unpack_from("<I", blocks.pop(0)[1]), [], [], []
+    while blocks and blocks[0][0] == 0xC7:
+        body = blocks.pop(0)[1]
+        flags, items = struct.unpack_from("<H10xH", body)
+        headers.append(text(body[14:]))
+        fields.append(((flags & 1) * (2 if flags & 0x200 else 1), [cell() for _ in range(items)]))
+    for _ in range(count):
+        indexes = io.BytesIO(blocks.pop(0)[1] if any(width for width, _ in fields) else b"")
+        rows.append([items[int.from_bytes(indexes.read(n), "little")] if n else cell() for n, items in fields])
+    return headers, rows
+
+
 @cache
-def workbooks(data_dir: str) -> list[dict]:
-    """The rows of the workbooks table, each with its `caches`, which is empty if it cannot be read."""
-    rows = pq.read_table(f"{data_dir}/workbooks.parquet").to_pylist()
+def workbooks(data_dir: str, table: str = "workbooks") -> list[dict]:
+    """The rows of a table of workbooks, each with its `caches`, which is empty if it cannot be read."""
+    rows = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
     for row in rows:
         try:
-            row["caches"] = _caches(row["content"] or b"")
-        except (zipfile.BadZipFile, ExpatError, LookupError, ValueError):
+            row["caches"] = (_caches if table == "workbooks" else _legacy_caches)(row["content"] or b"")
+        except (zipfile.BadZipFile, ExpatError, LookupError, ValueError, struct.error):
             row["caches"] = []
     return rows
 
 
-def unreadable(data_dir: str) -> list[tuple]:
-    return [(row["workbook_id"], row["file_name"]) for row in workbooks(data_dir) if not row["caches"]]
+def unreadable(data_dir: str, table: str = "workbooks") -> list[tuple]:
+    return [(row["workbook_id"], row["file_name"]) for row in workbooks(data_dir, table) if not row["caches"]]
 
 
-def bronze_rows(data_dir: str, repair: bool = True) -> list[tuple]:
+def bronze_rows(data_dir: str, repair: bool = True, table: str = "workbooks") -> list[tuple]:
     """Position and sheet columns of every oil and diesel record."""
     rows = []
-    for workbook in workbooks(data_dir):
+    for workbook in workbooks(data_dir, table):
         shift = 0
         for dataset, (headers, records) in zip(DATASETS, workbook["caches"]):
             for row_idx, record in enumerate(records):
                 label, year, region, state, *cells = map(dict(zip(headers, record)).get, HEADERS)
+                label, region, state = (cell if isinstance(cell, str) else None for cell in (label, region, state))
                 shift = (shift + 1) % 13 if repair else 0
                 measures = map(number, cells[shift:] + cells[:shift])
                 rows.append(
@@ -77,10 +134,10 @@ def bronze_rows(data_dir: str, repair: bool = True) -> list[tuple]:
     return rows
 
 
-def gold_rows(data_dir: str) -> list[tuple]:
+def gold_rows(data_dir: str, table: str = "workbooks") -> list[tuple]:
     """Position, `month`, `product`, `unit`, `uf`, `volume`, `year_month` and `year` of every monthly row."""
     rows = []
-    for workbook_id, dataset, row_idx, label, ano, _, state, *measures in bronze_rows(data_dir):
+    for workbook_id, dataset, row_idx, label, ano, _, state, *measures in bronze_rows(data_dir, table=table):
         year = int(ano) if ano is not None and -(2**31) <= int(ano) < 2**31 else None
         product, unit = (None, None) if label is None else (label[:-5], label[-3:-1])
         for month, volume in enumerate(measures[:12], start=1):

@@ -1,10 +1,11 @@
 import inspect
+import json
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import bronze_row, records, revision, workbook, write_inputs, write_table, xlsx
+from tests.builders import bronze_row, cache_parts, records, revision, workbook, write_inputs, write_table, xlsx, zipped
 from tests.compare import assert_same_rows, tuples
 from tidysheets.cli import main
 from tidysheets.jobs import all_jobs
@@ -87,6 +88,43 @@ def test_followed_workbooks_are_visible_in_sql_and_can_be_compacted_and_revised(
     assert row_counts("merged") == [(12, 48)]
 
 
+def test_new_files_can_be_added_withdrawn_brought_back_and_exported(lake, tmp_path, capsys):
+    downloads, in_lake = tmp_path / "downloads", ["--lake", lake.root]
+    downloads.mkdir()
+    (downloads / "workbook_1.xlsx").write_bytes(xlsx(records(1)))
+    main(["refresh", str(downloads), *in_lake])
+    (downloads / "workbook_2.xlsx").write_bytes(xlsx(records(2)))
+    commands = [["add", str(downloads)], ["add", str(downloads)], ["withdraw", "1"], ["rollback", f"gold/{OIL.name}"]]
+    for command, rows in zip(commands, (36, 36, 24, 36)):
+        main([*command, *in_lake])
+        assert lake.scan_gold(OIL).count() == rows
+    assert capsys.readouterr().out.splitlines()[:2] == ["1 new workbooks", "0 new workbooks"]
+
+    main(["unused", f"gold/{OIL.name}", *in_lake])
+    assert capsys.readouterr().out.split() == [f"{lake.gold(OIL).path}/load=3"]
+    main(["export", str(tmp_path / "plain"), *in_lake])
+    assert pq.read_table(tmp_path / "plain" / OIL.name).num_rows == 36
+
+
+def test_a_series_can_be_looked_up(lake, tmp_path):
+    data_dir, answer = write_inputs(tmp_path, bronze_oil=[bronze_row(), bronze_row(source_id=2)]), tmp_path / "answer"
+    main(["run", "silver_oil_load", data_dir, "--out", lake.root])
+    main(["lookup", OIL.name, "2", "GÁS", "m3", "ARUVÉ", "--lake", lake.root, "--save", str(answer)])
+    assert tuples(pq.read_table(answer, columns=["source_id", "found", "total"])) == [(2, True, 78.0)]
+
+
+def test_workbooks_of_a_layout_from_a_file_can_be_loaded_and_queried(lake, tmp_path):
+    layout = {"identifiers": ["combustivel", "ano", "estado"], "periods": ["s1", "s2"], "total": "soma"}
+    parts = cache_parts(1, [["GÁS (m3)", "2020", "ARUVÉ", "3", "1", "2"]], [*layout["identifiers"], "s1", "s2", "soma"])
+    (tmp_path / "layout.json").write_text(json.dumps(layout))
+    (tmp_path / "downloads").mkdir()
+    (tmp_path / "downloads" / "semestres.xlsx").write_bytes(zipped(parts))
+    main(["periods", str(tmp_path / "downloads"), "--layout", str(tmp_path / "layout.json"), "--lake", lake.root])
+    statement = f"SELECT month(period_start) AS month, volume FROM periods_{OIL.name}"
+    main(["sql", statement, "--lake", lake.root, "--save", str(tmp_path / "answer")])
+    assert_same_rows(pq.read_table(tmp_path / "answer"), [(1, 1.0), (7, 2.0)])
+
+
 @pytest.mark.parametrize("name", all_jobs())
 def test_every_job_explains_itself(name, capsys):
     with pytest.raises(SystemExit, match="0"):

@@ -1,3 +1,4 @@
+from collections import defaultdict
 from datetime import timedelta
 from pathlib import Path
 
@@ -19,13 +20,14 @@ from tidysheets.plans.loads import load_gold_directly
 from tidysheets.quality.rules import quarantine_bad_rows
 from tidysheets.sources.inputs import read_bronze, read_input
 from tidysheets.sources.lake import Lake
+from tidysheets.sources.table import Table
 
 
-def files_by_year(table_folder: Path) -> dict[str, set]:
-    return {
-        year.name: {(file.name, file.stat().st_mtime_ns) for file in year.rglob("*.parquet")}
-        for year in table_folder.glob("year=*")
-    }
+def files_by_year(table: Table) -> dict[str, set]:
+    years = defaultdict(set)
+    for file in table.read().inputFiles():
+        years[Path(file).parts[-3]].add(file)
+    return years
 
 
 def in_two_parts(spark, data_dir):
@@ -45,29 +47,29 @@ def test_revisions_can_be_merged_into_gold_in_any_parts(spark, awkward_dir, lake
     assert_matches_plain_sql(gold_upsert_revisions, stored, awkward_dir)
 
 
-def test_a_merge_rewrites_only_the_years_it_changes_and_a_repeat_none(spark, lake, tmp_path):
-    folder = tmp_path / "lake" / "gold" / OIL.name
+def test_a_merge_rewrites_only_the_years_it_changes_and_a_repeat_none(spark, lake):
+    table = lake.gold(OIL)
     load_gold_directly(frame(spark, "bronze_oil", [bronze_row(ano=2019.0), bronze_row(), bronze_row()]), lake, OIL)
     revisions = frame(
         spark, "oil_revisions", [revision(1, [None] * 12), revision(2, estado=None), revision(2, estado=None)]
     )
-    before = files_by_year(folder)
+    before = files_by_year(table)
     upsert_gold(revisions, lake)
-    merged = files_by_year(folder)
+    merged = files_by_year(table)
     upsert_gold(revisions, lake)
 
     assert merged["year=2019"] == before["year=2019"]
-    assert files_by_year(folder) == merged
+    assert files_by_year(table) == merged
     assert tuples(lake.scan_gold(OIL).where("year = 2020").select("volume", "revision_id")) == [(None, 1)] * 12
     assert tuples(lake.table("rejected", "unkeyed_revisions").read().select("revision_id")) == [(2,)]
 
 
 def test_merging_one_key_leaves_the_other_buckets_of_its_year_alone(spark, tmp_path):
-    lake, folder = Lake(spark, str(tmp_path), buckets=8), tmp_path / "gold" / OIL.name
+    lake = Lake(spark, str(tmp_path), buckets=8)
     load_gold_directly(frame(spark, "bronze_oil", [bronze_row(source_id=source) for source in range(80)]), lake, OIL)
-    before = set(folder.glob("year=2020/bucket=*/*.parquet"))
+    before = files_by_year(lake.gold(OIL))["year=2020"]
     upsert_gold(frame(spark, "oil_revisions", [revision(1, [2.0] * 12)]), Lake(spark, str(tmp_path)))
-    after = set(folder.glob("year=2020/bucket=*/*.parquet"))
+    after = files_by_year(lake.gold(OIL))["year=2020"]
     assert (len(before), len(after), len(before & after)) == (8, 8, 7)
     assert tuples(lake.scan_gold(OIL).selectExpr("count(*)", "sum(volume)")) == [(960, 79 * 78.0 + 24)]
 
@@ -85,15 +87,15 @@ def test_a_table_whose_rows_name_no_source_refuses_revisions(spark, lake):
         upsert_gold(frame(spark, "oil_revisions", [revision(1)]), lake)
 
 
-def test_a_backfill_leaves_the_files_of_other_years_alone(spark, lake, tmp_path):
-    folder = tmp_path / "lake" / "silver" / OIL.name
+def test_a_backfill_leaves_the_files_of_other_years_alone(spark, lake):
+    table = lake.silver(OIL)
     bronze = frame(spark, "bronze_oil", [bronze_row(ano=year) for year in (2019.0, 2020.7, 2021.0, None)])
     revisions = frame(spark, "oil_revisions", [revision(1, [1.0] * 12), revision(2, [2.0] * 12, ano=2021.0)])
     lake.write_silver(OIL, unrevised(bronze))
-    before = files_by_year(folder)
+    before = files_by_year(table)
     backfill_year(bronze, revisions, lake, 2020)
 
-    assert [year for year, files in files_by_year(folder).items() if files != before[year]] == ["year=2020"]
+    assert [year for year, files in files_by_year(table).items() if files != before[year]] == ["year=2020"]
     assert_same_rows(
         lake.scan_silver(OIL).select("year", "total"), [(2019, 78.0), (2020, 12.0), (2021, 78.0), (None, 78.0)]
     )

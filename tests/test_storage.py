@@ -12,8 +12,6 @@ from tidysheets.operators.layers import to_silver
 from tidysheets.plans.loads import load_gold, load_silver
 from tidysheets.plans.serving import volumes_in_period
 from tidysheets.session import new_folder, shared_folder
-from tidysheets.sources import files
-from tidysheets.sources.catalog import register_table
 from tidysheets.sources.compaction import compact, partition_files
 from tidysheets.sources.lake import BY_YEAR, Lake, both_datasets
 from tidysheets.sources.table import Table, UnfinishedTableError
@@ -45,7 +43,7 @@ def test_a_load_replaces_the_whole_table_even_in_a_dynamic_session(spark, tmp_pa
     assert_same_rows(silver_form(lake), to_silver(bronze(spark, 2020.0, 2020.0, None)))
     assert_same_rows(lake.scan_gold(OIL).groupBy("year").count(), [(2020, 24), (None, 12)])
     for layer in ("silver", "gold"):
-        folders = {path.name for path in (tmp_path / layer / OIL.name).iterdir() if path.is_dir()}
+        folders = {Path(file).parts[-3] for file in getattr(lake, layer)(OIL).read().inputFiles()}
         assert folders == {"year=2020", "year=__HIVE_DEFAULT_PARTITION__"}
 
 
@@ -75,7 +73,7 @@ def test_a_failed_first_load_is_not_taken_for_a_table(spark, lake):
 def test_after_a_failed_reload_the_old_rows_can_be_read_and_queried(spark, lake, layer):
     table, write = getattr(lake, layer)(OIL), getattr(lake, f"write_{layer}")
     write(OIL, to_silver(bronze(spark, 2019.0)), "first")
-    register_table(table, "published")
+    table.register("published")
     before = tuples(table.read())
     with pytest.raises(Exception, match="broken"):
         write(OIL, to_silver(bronze(spark, 2020.0)).withColumn("jan", F.raise_error("broken").cast("double")), "second")
@@ -83,31 +81,10 @@ def test_after_a_failed_reload_the_old_rows_can_be_read_and_queried(spark, lake,
     assert tuples(table.read()) == tuples(spark.table("published").select(table.read().columns)) == before != []
 
 
-@pytest.mark.parametrize("renames", [1, 2])
-def test_a_swap_that_breaks_off_can_be_completed(spark, lake, monkeypatch, renames):
-    table, rename, allowed = lake.table("silver", "values", BY_YEAR), files._rename, iter(range(renames))
-    table.replace(values(spark, (1, 2020)))
-
-    def stop_early(*arguments):
-        if next(allowed, None) is None:
-            raise OSError("stopped between two renames")
-        rename(*arguments)
-
-    with monkeypatch.context() as broken, pytest.raises(OSError, match="stopped"):
-        broken.setattr(files, "_rename", stop_early)
-        table.replace(values(spark, (2, 2021)))
-    table.recover()
-    assert tuples(table.read()) == [(2, 2021)]
-    table.replace(values(spark, (3, 2022)))
-    assert tuples(table.read()) == [(3, 2022)]
-
-
-def test_a_batch_that_was_stored_in_part_is_completed_and_not_doubled(spark, lake):
+def test_rows_that_are_added_again_are_not_doubled(spark, lake):
     table = lake.table("gold", "values", BY_YEAR)
-    table.add_batch(values(spark, (1, 2020)), 0, ["value"])
-    table.add_batch(values(spark, (2, 2020)), 1, ["value"])
-    for _ in range(2):
-        table.add_batch(values(spark, (2, 2020), (3, 2021)), 1, ["value"])
+    for pairs in ([(1, 2020)], [(2, 2020)], [(2, 2020), (3, 2021)], [(2, 2020), (3, 2021)]):
+        table.add_unseen(values(spark, *pairs), ["value"])
     assert_same_rows(table.read(), [(1, 2020), (2, 2020), (3, 2021)])
 
 
@@ -131,51 +108,26 @@ def test_compaction_keeps_every_row_meets_its_target_and_then_rests(spark, lake,
     assert table.read().inputFiles() == compacted
 
 
-def test_a_compaction_that_breaks_off_loses_and_doubles_nothing(spark, lake, monkeypatch):
-    table, rows = scattered(spark, lake, BY_YEAR)
-
-    def lose_a_year(self, staged):
-        staged.limit(0).drop("year").write.mode("overwrite").parquet(f"{self.path}/year=0")
-        raise OSError("stopped between removing and moving")
-
-    with monkeypatch.context() as broken, pytest.raises(OSError, match="stopped"):
-        broken.setattr(Table, "overwrite_partitions", lose_a_year)
-        compact(table)
-    table.add_batch(rows.limit(5), 0, ["value"])
-    assert_same_rows(table.read(), rows)
-
-
 def test_a_failed_replacement_leaves_the_partition_as_it_was(spark, lake):
     table = lake.table("silver", "values", BY_YEAR)
     table.replace(values(spark, (1, 2020)))
     with pytest.raises(Exception, match="broken"):
-        table.replace_partition(broken_rows(spark), 2020)
+        table.overwrite(broken_rows(spark), {(2020,)})
     assert tuples(table.read()) == [(1, 2020)]
 
 
 def test_one_partition_can_be_replaced_even_by_nothing(spark, lake):
     table = lake.table("silver", "values", BY_YEAR)
     table.replace(values(spark, (1, 2020), (2, 2021)))
-    table.replace_partition(values(spark, (3, 2019)), 2021)
+    table.overwrite(values(spark, (3, 2019)).limit(0), {(2021,)})
     assert tuples(table.read()) == [(1, 2020)]
 
 
-@pytest.mark.parametrize("partition_by", [("year",), ()])
-def test_a_rewrite_that_breaks_off_can_be_completed(spark, lake, monkeypatch, partition_by):
+@pytest.mark.parametrize("partition_by", [BY_YEAR, ()])
+def test_a_table_can_be_rewritten_from_its_own_rows(spark, lake, partition_by):
     table = lake.table("silver", "values", partition_by)
     table.replace(values(spark, (1, 2020), (2, 2021)))
-
-    def lose_a_year(self, rows):
-        rows.limit(0).drop("year").write.mode("overwrite").parquet(
-            f"{self.path}/year=2021" if partition_by else self.path
-        )
-        raise OSError("stopped between removing and moving")
-
-    with monkeypatch.context() as broken, pytest.raises(OSError, match="stopped"):
-        broken.setattr(Table, "overwrite_partitions", lose_a_year)
-        table.rewrite(table.read().selectExpr("value + 10 AS value", "year"))
-    table.recover()
-    table.recover()
+    table.overwrite(table.read().selectExpr("value + 10 AS value", "year"), table.sizes())
     assert_same_rows(table.read(), [(11, 2020), (12, 2021)])
 
 
@@ -187,21 +139,11 @@ def test_partitions_with_other_columns_are_not_mixed_into_a_table(spark, lake):
     assert tuples(table.read()) == [(1, 2020)]
 
 
-def test_a_full_load_cancels_a_rewrite_that_broke_off(spark, lake, monkeypatch):
-    table = lake.table("silver", "values", BY_YEAR)
-    with monkeypatch.context() as broken:
-        broken.setattr(Table, "recover", lambda self: None)
-        table.rewrite(values(spark, (1, 2020)))
-    table.replace(values(spark, (2, 2020)))
-    table.recover()
-    assert tuples(table.read()) == [(2, 2020)]
-
-
 def test_registering_again_shows_the_current_years_and_keeps_the_data(spark, lake):
     for years in ([2019.0], [2020.0, None]):
         load_silver(bronze(spark, *years), lake, OIL)
-        register_table(lake.silver(OIL), "registered_silver")
-    register_table(lake.silver(OIL), "registered_silver")
+        lake.silver(OIL).register("registered_silver")
+    lake.silver(OIL).register("registered_silver")
     assert_same_rows(spark.sql("SELECT year, total FROM registered_silver"), [(2020, 78.0), (None, 78.0)])
 
 
@@ -209,7 +151,7 @@ def test_registering_never_drops_a_table_that_owns_its_data(spark, lake):
     values(spark, (1, 2020)).write.saveAsTable("owned_values")
     load_silver(bronze(spark, 2020.0), lake, OIL)
     with pytest.raises(ValueError, match="already taken"):
-        register_table(lake.silver(OIL), "owned_values")
+        lake.silver(OIL).register("owned_values")
     assert spark.table("owned_values").count() == 1
 
 
@@ -217,7 +159,7 @@ def test_a_period_does_not_open_the_files_of_other_years(spark, lake, tmp_path:
     for dataset in (OIL, DIESEL):
         load_silver(bronze(spark, 2019.0, 2020.0, None), lake, dataset)
         load_gold(lake, dataset)
-    others = [file for file in tmp_path.glob("lake/gold/*/year=*/*/*.parquet") if "year=2020" not in file.parts]
+    others = [file for file in tmp_path.glob("lake/gold/*/load=*/year=*/*/*.parquet") if "year=2020" not in file.parts]
     assert len(others) == 4
     for file in others:
         file.write_bytes(b"spoilt on purpose")

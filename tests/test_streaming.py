@@ -120,7 +120,7 @@ def test_late_oil_rows_correct_only_the_stored_diesel_rows_of_their_workbook(spa
         write_table(feed / f"{number}.parquet", "sheet_rows", rows)
         arriving = read_feed(spark, str(feed), "sheet_rows")
         sheet_rows.follow_sheet_rows(arriving, lake, segment_bytes=1).awaitTermination()
-        untouched = set(tmp_path.glob(f"lake/bronze/{DIESEL.name}/segment=0/*"))
+        untouched = set(lake.bronze(DIESEL).read({(0,)}).inputFiles())
         seen.append((untouched, set(tuples(lake.scan_bronze(DIESEL).select(*MEASURES))) == {tuple(CLEAN)}))
     assert [clean for _, clean in seen] == [True, False, True]
     assert seen[0][0] == seen[2][0] != set()

@@ -7,10 +7,14 @@ import zipfile
 
 import pytest
 
-from tests.builders import cache_parts, frame, workbook, xlsx, zipped
-from tests.compare import records_of
+from tests.builders import CLEAN, cache_parts, frame, records, workbook, xlsx, zipped
+from tests.compare import assert_same_rows, records_of, tuples
+from tidysheets.model import DIESEL, MEASURES, OIL
+from tidysheets.operators.caches import cache_records, repair_cache, workbook_verdicts
 from tidysheets.sources import workbooks
-from tidysheets.sources.workbooks import decode_workbooks, read_caches
+from tidysheets.sources import xlsx as xlsx_reader
+from tidysheets.sources.caches import OtherCells
+from tidysheets.sources.workbooks import decode_workbooks, decoded_rows, read_caches
 
 DEFINITION = "xl/pivotCache/pivotCacheDefinition1.xml"
 LINKS = "xl/pivotCache/_rels/pivotCacheDefinition1.xml.rels"
@@ -23,9 +27,13 @@ def small_xlsx(replaced: dict[str, str | None]) -> bytes:
     return zipped({name: text for name, text in parts.items() if text is not None})
 
 
+def all_caches(content: bytes, *options) -> list[tuple]:
+    return [(headers, list(records)) for headers, records in read_caches(content, *options)]
+
+
 def test_xlsx_cells_are_the_delivered_text():
     rows = [["MAR & <RIO>", " 1,5 "], [None, ""], ["", None]]
-    assert read_caches(zipped(cache_parts(1, rows, ["x", "Ã"]))) == [(["x", "Ã"], rows)]
+    assert all_caches(zipped(cache_parts(1, rows, ["x", "Ã"]))) == [(["x", "Ã"], rows)]
 
 
 def test_a_huge_part_outside_the_caches_is_checked_in_bounded_memory():
@@ -33,7 +41,7 @@ def test_a_huge_part_outside_the_caches_is_checked_in_bounded_memory():
     with zipfile.ZipFile(content, "a", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         archive.writestr("xl/media/image1.bmp", bytes(200 * 2**20))
     tracemalloc.start()
-    caches = read_caches(content.getvalue())
+    caches = all_caches(content.getvalue())
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert caches[0][1] == [["a"] * 17] and peak < 20 * 2**20
@@ -41,24 +49,24 @@ def test_a_huge_part_outside_the_caches_is_checked_in_bounded_memory():
 
 def test_xlsx_caches_come_in_numeric_order():
     content = zipped(cache_parts(10, [["ten"]], ["x"]) | cache_parts(9, [], ["y"]))
-    assert read_caches(content) == [(["y"], []), (["x"], [["ten"]])]
+    assert all_caches(content) == [(["y"], []), (["x"], [["ten"]])]
 
 
 @pytest.mark.parametrize("target", ["records1.xml", "../pivotCache/records1.xml", f"/{RECORDS}", RECORDS])
 def test_xlsx_links_may_be_relative_or_from_the_root(target):
     other = '<Relationship Type="externalLink" Target="x"/>'
     links = f'<Rs>{other}<Relationship Type="a/pivotCacheRecords" Target="{target}"/></Rs>'
-    assert read_caches(small_xlsx({LINKS: links})) == [(["x", "y"], [["a", "1"]])]
+    assert all_caches(small_xlsx({LINKS: links})) == [(["x", "y"], [["a", "1"]])]
 
 
 def test_xlsx_namespace_prefixes_do_not_matter():
     prefixed = '<p:rs xmlns:p="urn:other"><p:r><p:x v="0"/><p:n v="2E3"/></p:r></p:rs>'
-    assert read_caches(small_xlsx({RECORDS: prefixed})) == [(["x", "y"], [["a", "2E3"]])]
+    assert all_caches(small_xlsx({RECORDS: prefixed})) == [(["x", "y"], [["a", "2E3"]])]
 
 
 def test_xlsx_extensions_are_not_taken_for_cells():
     extended = '<rs><r><x v="0"/><n v="1"><tpls><tpl/></tpls></n></r><extLst><ext><r/></ext></extLst></rs>'
-    assert read_caches(small_xlsx({RECORDS: extended})) == [(["x", "y"], [["a", "1"]])]
+    assert all_caches(small_xlsx({RECORDS: extended})) == [(["x", "y"], [["a", "1"]])]
 
 
 def record(kind: int, body: bytes = b"") -> bytes:
@@ -134,7 +142,7 @@ def xls(small: bytes = SMALL_CACHE, folder: str = "_SX_DB_CUR") -> bytes:
 
 
 def test_xls_caches_are_read_from_small_and_large_streams():
-    small, large = read_caches(xls())
+    small, large = all_caches(xls(), OtherCells.TEXT)
     assert small == (
         ["COMBUSTÍVEL", "ANO", "Jan"],
         [["GÁS", "2020", "0.30000000000000004"], ["🛢", "2020", "#REF!"], [None, "2020", None]],
@@ -142,6 +150,17 @@ def test_xls_caches_are_read_from_small_and_large_streams():
     assert large == (["N"], [[str(value)] for value in range(400)])
 
 
+def test_xls_cells_of_the_wrong_kind_are_empty_unless_all_are_wanted_as_text():
+    (_, rows), _ = all_caches(xls(), OtherCells.EMPTY, {"ANO"})
+    assert rows == [["GÁS", None, "0.30000000000000004"], ["🛢", None, None], [None, None, None]]
+
+
+@pytest.mark.parametrize("other_cells, expected", [(OtherCells.TEXT, ["1", "#N/A"]), (OtherCells.EMPTY, [None, None])])
+def test_xlsx_booleans_and_errors_are_text_or_empty_as_asked(other_cells, expected):
+    content = small_xlsx({RECORDS: '<rs><r><b v="1"/><e v="#N/A"/></r></rs>'})
+    assert all_caches(content, other_cells) == [(["x", "y"], [expected])]
+
+
 def flip_byte(content: bytes, offset: int) -> bytes:
     return content[:offset] + bytes([content[offset] ^ 0xFF]) + content[offset + 1 :]
 
@@ -192,13 +211,38 @@ def test_no_single_flipped_byte_can_crash_a_task(spark):
 
 
 def test_results_are_sent_back_in_bounded_batches_without_mixing_up_workbooks(spark, monkeypatch):
-    monkeypatch.setattr(workbooks, "CELLS_PER_BATCH", 40)
+    monkeypatch.setattr(workbooks, "BATCH_BYTES", 400)
     rows = [workbook(number, xlsx([[str(number)] * 17] * (number % 4))) for number in range(60)]
-    for row in records_of(decode_workbooks(frame(spark, "workbooks", rows))):
-        assert row["caches"][0]["records"] == [[str(row["workbook_id"])] * 17] * (row["workbook_id"] % 4)
+    assert_same_rows(
+        cache_records(decode_workbooks(frame(spark, "workbooks", rows))).select("workbook_id", "row_idx", "cells"),
+        [(number, row_idx, [str(number)] * 17) for number in range(60) for row_idx in range(number % 4)],
+    )
+
+
+def test_caches_in_many_chunks_are_repaired_as_one_and_a_late_fault_gives_no_row(spark, monkeypatch):
+    monkeypatch.setattr(xlsx_reader, "PIECE_BYTES", 100)
+    monkeypatch.setattr(workbooks, "CHUNK_BYTES", 1000)
+    monkeypatch.setattr(workbooks, "BATCH_BYTES", 3000)
+    sound, ending_badly = xlsx(records(100), records(41, 100)), xlsx(records(100), [*records(40, 100), ["short"]])
+    decoded = decode_workbooks(frame(spark, "workbooks", [workbook(1, sound), workbook(2, ending_badly)]))
+    assert tuples(decoded.selectExpr("max(size(records))")) == [(5,)]
+    assert_same_rows(workbook_verdicts(decoded).select("workbook_id", "file_format"), [(1, "xlsx"), (2, None)])
+    for dataset, count in ((OIL, 100), (DIESEL, 41)):
+        repaired = repair_cache(decoded, dataset).select("workbook_id", "row_idx", *MEASURES)
+        assert_same_rows(repaired, [(1, row_idx, *CLEAN) for row_idx in range(count)])
+
+
+def test_memory_does_not_grow_with_the_size_of_a_cache(monkeypatch):
+    monkeypatch.setattr(workbooks, "BATCH_BYTES", 2 * workbooks.CHUNK_BYTES)
+    content = small_xlsx({RECORDS: "<rs>" + f'<r><x v="0"/><s v="{"7" * 1000}"/></r>' * 60_000 + "</rs>"})
+    tracemalloc.start()
+    count = sum(len(row.get("records", ())) for row in decoded_rows(content))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == 60_000 and peak < 6 * 2**20
 
 
 def test_another_decoder_can_be_passed(spark):
     rows = frame(spark, "workbooks", [workbook(1, b"a;b")])
-    (row,) = records_of(decode_workbooks(rows, decoder=lambda content: [(content.decode().split(";"), [["1", "2"]])]))
-    assert row["caches"] == [{"headers": ["a", "b"], "record_count": 1, "records": [["1", "2"]]}]
+    decoded = decode_workbooks(rows, decoder=lambda content: [(content.decode().split(";"), [["1", "2"]])])
+    assert tuples(cache_records(decoded)) == [(1, 0, 0, ["a", "b"], ["1", "2"])]

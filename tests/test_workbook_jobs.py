@@ -1,14 +1,16 @@
 """The jobs on workbooks, which SQL cannot state, against a reading of each file by hand."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests import by_hand
 from tests.builders import cache_parts, records, workbook, write_inputs, xlsx, zipped
-from tests.compare import assert_same_rows, query_terms, records_of, tuples
-from tidysheets.model import DATASETS, HEADERS, MONTH_MEASURES, OIL
+from tests.compare import assert_same_rows, query_terms, tuples
+from tidysheets.model import DATASETS, HEADERS, OIL
 from tidysheets.operators.combining import union_all
 from tidysheets.operators.repair import to_bronze
 from tidysheets.plans.extract import (
@@ -17,18 +19,18 @@ from tidysheets.plans.extract import (
     extract_workbooks_to_bronze,
     scan_pivot_caches,
 )
-from tidysheets.plans.refresh import refresh_all_layers, refresh_then_merge_revisions
+from tidysheets.plans.refresh import refresh_all_layers, refresh_from_mixed_downloads, refresh_then_merge_revisions
 from tidysheets.plans.steps import show_oil_cache
 from tidysheets.quality.inventory import cache_header_drift, workbook_inventory
-from tidysheets.sources.folders import read_workbook_files
+from tidysheets.sources.folders import list_workbook_files, read_workbook_files
 from tidysheets.sources.inputs import read_input
 from tidysheets.streaming.downloads import compact_streamed_gold, stream_workbooks_to_gold
 
 
-def assert_unreadable_are_listed(lake, data_dir):
+def assert_unreadable_are_listed(lake, data_dir, table="workbooks"):
     listed = lake.table("rejected", "unreadable_workbooks").read().select("workbook_id", "file_name")
-    assert by_hand.unreadable(data_dir)
-    assert_same_rows(listed, by_hand.unreadable(data_dir))
+    assert by_hand.unreadable(data_dir, table)
+    assert_same_rows(listed, by_hand.unreadable(data_dir, table))
 
 
 def test_scanning_exposes_every_record(spark, data_dir, lake):
@@ -55,13 +57,29 @@ def test_a_second_scan_into_one_lake_shows_only_its_own_input_with_cells_of_ever
     assert extract_workbooks_to_bronze(spark, smaller).count() == 0
 
 
-def test_binary_workbooks_repair_to_rows_that_add_up(spark, sample_dir, lake):
-    rows = records_of(extract_legacy_xls_to_bronze(spark, sample_dir, out=lake.root))
-    balanced = [abs(sum(row[name] or 0 for name in MONTH_MEASURES) - (row["vol_total"] or 0)) < 0.01 for row in rows]
-    assert sum(balanced) > 0.7 * len(rows) > 0
-    unreadable = {row["workbook_id"] for row in records_of(lake.table("rejected", "unreadable_workbooks").read())}
-    assert len(unreadable) < 0.3 * read_input(spark, sample_dir, "legacy_workbooks").count()
-    assert not unreadable & {row["workbook_id"] for row in rows}
+def test_binary_workbooks_are_repaired_like_any_other(spark, sample_dir, lake):
+    bronze = extract_legacy_xls_to_bronze(spark, sample_dir, out=lake.root)
+    assert_same_rows(bronze, by_hand.bronze_rows(sample_dir, table="legacy_workbooks"))
+    assert_unreadable_are_listed(lake, sample_dir, "legacy_workbooks")
+
+
+def test_one_folder_takes_both_formats_to_the_same_gold_tables(spark, sample_dir, lake):
+    gold, rows, unreadable = refresh_from_mixed_downloads(spark, sample_dir, out=lake.root), [], []
+    for table, kind in (("workbooks", "xlsx"), ("legacy_workbooks", "xls")):
+        rows += [(kind, *row[:2], *row[4:]) for row in by_hand.gold_rows(sample_dir, table)]
+        unreadable += [(n, f"workbook_{n}.{kind}") for n, _ in by_hand.unreadable(sample_dir, table)]
+    assert_same_rows(gold.drop("created_at"), rows)
+    assert_same_rows(lake.table("rejected", "unreadable_workbooks").read().drop("error"), unreadable)
+
+
+def test_in_a_mixed_folder_the_bytes_decide_equal_ids_both_count_and_other_cells_are_null(spark, tmp_path):
+    parts = cache_parts(1, records(1))
+    for kind, value in (("e", "GÁS (m3)"), ("b", "1.0"), ("d", "2.0")):
+        parts = {name: text.replace(f'<s v="{value}"', f'<{kind} v="{value}"') for name, text in parts.items()}
+    tables = {"workbooks": [workbook(1, zipped(parts))], "legacy_workbooks": [workbook(1, xlsx(records(1)))]}
+    gold = refresh_from_mixed_downloads(spark, write_inputs(tmp_path, **tables))
+    volumes = gold.groupBy("file_format", "workbook_id", "product").sum("volume")
+    assert_same_rows(volumes, [("xlsx", 1, None, 75.0), ("xlsx", 1, "GÁS", 78.0)])
 
 
 def test_one_lake_takes_a_refresh_then_merges_and_answers_by_name(spark, data_dir, lake):
@@ -103,8 +121,8 @@ def test_extraction_stores_repaired_rows_under_the_workbook_headers(spark, data_
     assert_same_rows(extract_workbooks_to_bronze(spark, data_dir, out=lake.root), by_hand.bronze_rows(data_dir))
     assert_unreadable_are_listed(lake, data_dir)
     for dataset in DATASETS:
-        assert pq.read_table(tmp_path / "lake" / "bronze" / dataset.name).column_names == [
-            "source_id", "workbook_id", "row_idx", *HEADERS
+        assert pq.read_table(tmp_path / "lake" / "bronze" / dataset.name, partitioning=None).column_names == [
+            "source_id", "file_format", "workbook_id", "row_idx", *HEADERS
         ]
 
 
@@ -169,3 +187,21 @@ def test_a_folder_gives_every_file_once_even_if_it_is_empty(spark, tmp_path: Pat
     assert {name: content for _, name, content in rows} == files
     assert len({workbook_id for workbook_id, _, _ in rows}) == len(rows) == 3
     assert (-7, "workbook_-7.xlsx", b"x") in rows
+
+
+def test_a_large_tree_is_listed_without_an_entry_per_file_in_the_driver(spark, tmp_path: Path):
+    for folder in ("2024/07", "2025/07", "_unfinished", "empty"):
+        (tmp_path / folder).mkdir(parents=True)
+    for number in range(30_000):
+        (tmp_path / f"{2024 + number % 2}/07/{number // 2:0100}.xls").touch()
+    for hidden in ("_unfinished/a.xls", "2024/.b.xls"):
+        (tmp_path / hidden).touch()
+    list_workbook_files(spark, str(tmp_path / "empty"))
+    tracemalloc.start()
+    manifest = list_workbook_files(spark, str(tmp_path))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert tuples(manifest.selectExpr("count(*)", "count(DISTINCT workbook_id)", "sum(size)")) == [(30_000, 30_000, 0)]
+    assert peak < 2**20
+    with pytest.raises(FileNotFoundError):
+        list_workbook_files(spark, str(tmp_path / "absent"))
