@@ -26,7 +26,8 @@ def select_sheets(
     """The position, text cells and `keep` columns of the rows that belong to `datasets`. Copies are still there."""
     names = " ".join(f"WHEN {quote(dataset.sheet)} THEN {quote(dataset.name)}" for dataset in datasets)
     chosen = sheet_rows.where(f"sheet_name IN ({listed(quote(dataset.sheet) for dataset in datasets)})")
-    return chosen.selectExpr("workbook_id", f"CASE sheet_name {names} END AS dataset", "row_idx", *layout.columns, *keep)
+    position = ("workbook_id", f"CASE sheet_name {names} END AS dataset", "row_idx")
+    return chosen.selectExpr(*position, *layout.columns, *keep)
 
 
 def read_cells(rows: DataFrame, layout: Layout = MONTHLY) -> DataFrame:
