@@ -1,4 +1,6 @@
+import random
 import zlib
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -58,11 +60,53 @@ def test_the_filter_drops_texts_in_no_learned_language(spark, model):
 
 def test_the_sample_is_bounded_repeatable_and_may_hold_unknown_codes(spark):
     rows = [(key, text, {"en": "tlh"}.get(lang, lang)) for key, text, lang in LABELLED] + [(99, prose(5), "rare")]
-    first, second = (fit_language_model(documents(spark, order), 5, 4) for order in (rows, rows[::-1]))
-    assert [contest.rivals for contest in first.within.values()] == [["de"], ["es", "fr"], ["tlh"]]
+    first, second = (fit_language_model(documents(spark, order), 5) for order in (rows, rows[::-1]))
+    assert [contest.rivals for contest in first.within.values()] == [["de"], ["es", "fr"], ["rare", "tlh"]]
     assert np.array_equal(first.between.weights, second.between.weights)
 
 
+def test_each_of_seventy_languages_can_be_predicted_or_none_is_learned(spark):
+    # Made-up languages, each with a dozen syllables of its own.
+    draw = random.Random(4)
+    syllables = {f"x{n}": ["".join(draw.choices(ascii_lowercase, k=3)) for _ in range(12)] for n in range(70)}
+
+    def texts(count: int) -> list[tuple]:
+        return [
+            (0, " ".join("".join(draw.choices(own, k=2)) for _ in range(40)), lang)
+            for lang, own in syllables.items()
+            for _ in range(count)
+        ]
+
+    labelled = documents(spark, texts(3))
+    found = identify_language(documents(spark, texts(1)), fit_language_model(labelled))
+    assert_same_rows(found.select("lang", "lang_pred"), [(lang, lang) for lang in syllables])
+    for machines in (10, 100):
+        with pytest.raises(ValueError, match="max_model_bytes"):
+            fit_language_model(labelled, max_model_bytes=machines * language.MACHINE_BYTES)
+
+
+def test_predictions_equal_those_from_a_full_table_of_margins_and_a_tie_goes_to_the_first(spark, model):
+    def winner(contest, text: str) -> tuple[str, float]:
+        vector, margins = np.zeros(len(contest.weights)), np.zeros((len(contest.rivals),) * 2)
+        np.put(vector, *features(text))
+        margins[np.triu_indices(len(margins), 1)] = vector @ contest.weights
+        worst = (margins - margins.T + np.diag([np.inf] * len(margins))).min(axis=1)
+        return contest.rivals[worst.argmax()], 1 / (1 + np.exp(-language.MARGIN_SLOPE * worst.max()))
+
+    mixed = [(0, f"{prose(700, 3, first)} {prose(701, 3, second)}") for first in SYLLABLES for second in SYLLABLES]
+    given = documents(spark, mixed)
+    for row in records_of(identify_language(given, model)):
+        family, sure_of_family = winner(model.between, row["text"])
+        lang, sure = winner(model.within[family], row["text"])
+        assert (row["lang_pred"], row["score"]) == (lang, pytest.approx(sure_of_family * sure, rel=1e-4))
+
+    def undecided(contest):
+        return contest._replace(weights=0 * contest.weights)
+
+    tied = model._replace(between=undecided(model.between), within={n: undecided(c) for n, c in model.within.items()})
+    assert set(tuples(identify_language(given, tied).select("lang_pred", "score"))) == {("de", 0.25)}
+
+
 @pytest.mark.parametrize("rows, answer", [([], ("und", 0.0)), (LABELLED[:1], ("en", 1.0))])
 def test_with_no_language_or_one_there_is_nothing_to_decide(spark, rows, answer):
     model, given = fit_language_model(documents(spark, rows)), documents(spark, [(1, "some words")])

@@ -20,7 +20,7 @@ from tidysheets.operators.combining import aggregate, top_per_group
 
 UNDETERMINED = "und"
 
-# Families of closely related languages, by ISO 639-1 code. Any other language is a family of its own.
+# Families of closely related languages, by ISO 639-1 code. Other languages are put into families by their likeness.
 FAMILIES = {
     "germanic": "af da de en fo fy is lb nb nl nn no sv",
     "romance": "ca es fr gl it oc pt ro",
@@ -37,10 +37,12 @@ FAMILIES = {
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 
 MAX_EXAMPLES = 1000
-MAX_LANGUAGES = 64
+MAX_MODEL_BYTES = 256 * 2**20
 SLOTS_PER_EXAMPLE = 4
 
 FEATURE_BITS = 15
+MACHINE_BYTES = 4 * 2**FEATURE_BITS
+PROFILE_SIZE = 2048
 GOLDEN_RATIO_HASH = np.uint32(0x9E3779B1)
 LONGEST_NGRAM = 4
 BYTES_AT_ONCE = 2**20
@@ -76,25 +78,31 @@ class LanguageModel(NamedTuple):
 def fit_language_model(
     labelled: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_languages: int = MAX_LANGUAGES,
+    max_model_bytes: int = MAX_MODEL_BYTES,
     family_of: Mapping[str, str] = FAMILY_OF,
 ) -> LanguageModel:
     """Learn from `text` and `lang`, leaving out rows without a language or a letter.
 
-    Training is bounded by `max_examples` distinct texts, drawn by hash, of each of the `max_languages` largest
-    languages; a family takes as many from all of its languages together. The model is bounded too, by 128 kB for
-    each pair of rivals.
+    Every language is learned, from at most `max_examples` distinct texts that are drawn by hash; a family takes as many
+    from all of its languages together. The model takes 128 kB for each pair of rivals, so the default
+    `max_model_bytes` holds about 300 languages. If it would be larger, `ValueError` is raised before any is fitted.
     """
     spark = labelled.sparkSession
     examples = labelled.selectExpr("CAST(lang AS STRING) AS lang", f"{TEXT} AS text")
     examples = examples.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").selectExpr("*", "xxhash64(text) AS draw")
-    drawn = store(_draw(examples, max_examples, max_languages))
+    drawn, max_machines = store(_draw(examples, max_examples)), max_model_bytes // MACHINE_BYTES
+    learned = sorted(lang for (lang,) in drawn.select("lang").distinct().take(max_machines + 2))
+    _check_size(len(learned) - 1, max_machines)
+    # At most `max_examples` keys for each language, whose number has just been checked.
+    sample = examples.join(F.broadcast(drawn), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
 
     members: dict[str, list[str]] = {}
-    for lang in sorted(lang for (lang,) in drawn.select("lang").distinct().collect()):
-        members.setdefault(family_of.get(lang, f"={lang}"), []).append(lang)
+    family_of = {**_families_by_likeness(sample, [lang for lang in learned if lang not in family_of]), **family_of}
+    for lang in learned:
+        members.setdefault(family_of[lang], []).append(lang)
     rivals = {"": {family: members[family] for family in sorted(members)}}
     rivals |= {family: {lang: [lang] for lang in langs} for family, langs in members.items()}
+    _check_size(sum(math.comb(len(sides), 2) for sides in rivals.values()), max_machines)
     entries = [
         (lang, contest, pair, sign)
         for contest, sides in rivals.items()
@@ -105,8 +113,6 @@ def fit_language_model(
     machines = {}
     if entries:
         entries = spark.createDataFrame(entries, "lang string, contest string, pair int, sign int")
-        # At most `max_examples` times `max_languages` keys, and a few entries for each language.
-        sample = examples.join(F.broadcast(drawn), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
         sample = top_per_group(
             sample.join(F.broadcast(entries), "lang"), ["contest", "pair", "sign"], "draw", max_examples
         )
@@ -182,18 +188,41 @@ def fit_svm(examples: list[Features], signs: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _draw(examples: DataFrame, max_examples: int, max_languages: int) -> DataFrame:
+def _draw(examples: DataFrame, max_examples: int) -> DataFrame:
     """The `lang` and `draw` of the texts to learn from.
 
     Each text falls into one of a fixed number of slots, of which only the least draw goes on. So no task gathers a
     whole language, however large it is.
     """
     slotted = examples.selectExpr("lang", "draw", f"pmod(draw, {SLOTS_PER_EXAMPLE * max_examples:d}) AS slot")
-    slots = store(aggregate(slotted, ["lang", "slot"], "min(draw) AS draw", "count(*) AS texts"))
-    largest = aggregate(slots, ["lang"], "sum(texts) AS texts").orderBy(F.desc("texts"), "lang").limit(max_languages)
-    return top_per_group(
-        slots.join(largest, "lang", "left_semi"), ["lang"], "draw", max_examples
-    ).select("lang", "draw")
+    slots = aggregate(slotted, ["lang", "slot"], "min(draw) AS draw")
+    return top_per_group(slots, ["lang"], "draw", max_examples).select("lang", "draw")
+
+
+def _check_size(machines: int, max_machines: int) -> None:
+    if machines > max_machines:
+        raise ValueError(f"These languages need {machines * MACHINE_BYTES} bytes or more. Raise max_model_bytes.")
+
+
+def _families_by_likeness(sample: DataFrame, langs: list[str]) -> dict[str, str]:
+    """Join the most similar languages first, into families of the size that needs the fewest machines in all."""
+    if len(langs) < 2:
+        return {lang: f"={lang}" for lang in langs}
+    found = sample.where(F.col("lang").isin(langs)).groupBy("lang").applyInArrow(_profile, "lang string, sums binary")
+    profiles = {lang: np.frombuffer(sums) for lang, sums in found.collect()}
+    size, family = round((2 * len(langs)) ** (1 / 3)), {lang: {lang} for lang in langs}
+    for first, second in sorted(combinations(langs, 2), key=lambda pair: -profiles[pair[0]] @ profiles[pair[1]]):
+        if len(joined := family[first] | family[second]) <= size:
+            family.update(dict.fromkeys(joined, joined))
+    return {lang: f"={min(family[lang])}" for lang in langs}
+
+
+def _profile(sample: pa.Table) -> pa.Table:
+    """The direction of one language's features, folded into fewer dimensions."""
+    sums = np.zeros(PROFILE_SIZE)
+    for present, values in map(features, sample.sort_by("draw")["text"].to_pylist()):
+        sums += np.bincount(present % PROFILE_SIZE, values, PROFILE_SIZE)
+    return pa.table({"lang": sample["lang"][:1], "sums": [(sums / np.linalg.norm(sums)).tobytes()]})
 
 
 def _fit_machine(sample: pa.Table) -> pa.Table:
