@@ -1,3 +1,5 @@
+import math
+import statistics
 from collections import Counter
 
 import numpy as np
@@ -7,8 +9,8 @@ import pytest
 from tests.compare import assert_same_rows, records_of, tuples
 from tests.llm.corpus import documents, odd_rows, prose, stored_documents, words_of
 from tidysheets.llm.quality import (
-    OTHER_LANGUAGES,
-    QualityRules,
+    CHARACTER_CLASSES,
+    OUTER_PUNCTUATION,
     drop_low_quality,
     jensen_shannon_distance,
     judge_quality,
@@ -50,8 +52,9 @@ def test_junk_goes_while_prose_stays_whatever_its_label(spark):
     # Made-up junk: symbols, shouting, and a list of keywords without any little word.
     keywords = " ".join(word for word in words_of(prose(7, 300)) if len(word) > 4)
     junk = [prose(5).replace(" ", "$$$ "), prose(6).upper().replace(" ", "!! "), keywords]
-    spared = [(1, prose(201), "fr"), (2, prose(202, lang="fr"), None), (3, junk[0], "rare"), (4, keywords[:150], "en")]
-    given = documents(spark, [*CLEAN, *spared, *((10 + place, text, "en") for place, text in enumerate(junk))], True)
+    spared = [(1, prose(201), "fr"), (2, prose(202, lang="fr"), None), (4, keywords[:150], "en")]
+    spared += [(3, prose(203, lang="de"), "rare")]
+    given = documents(spark, [*CLEAN, *spared, (9, junk[0], "odd"), *((10, text, "en") for text in junk)], True)
     given = given.selectExpr("*", "'mine' AS kept")
     kept = drop_low_quality(given)
     assert kept.dtypes == given.dtypes
@@ -73,16 +76,56 @@ def test_junk_goes_from_a_language_of_any_size(spark):
     assert_same_rows(drop_low_quality(documents(spark, rows + junk)).select("doc_id"), [row[:1] for row in rows])
 
 
-def test_languages_beyond_the_largest_share_a_reference(spark):
-    rules = QualityRules(max_languages=1)
-    rows = [(seed, prose(seed), "en") for seed in range(30)]
-    rows += [(100 + seed, prose(seed, lang="fr"), f"dialect {seed}") for seed in range(25)]
-    # Made-up junk, under a label of its own.
-    given = documents(spark, [*rows, (-1, prose(5).replace(" ", "$$$ "), "odd")])
-    references = learn_references(given, rules)
-    assert {lang: reference.n_documents for lang, reference in references.items()} == {"en": 30, OTHER_LANGUAGES: 26}
-    kept = judge_quality(given, rules, references).where("kept")
-    assert_same_rows(kept.select("doc_id"), [row[:1] for row in rows])
+def test_three_hundred_languages_get_a_reference_each(spark):
+    rows = [(seed, prose(seed, 40), f"dialect {seed}") for seed in range(300)]
+    assert set(learn_references(documents(spark, rows))) == {lang for *_, lang in rows}
+
+
+def junk_texts(seeds: range) -> list[str]:
+    """Made-up junk of three kinds for each seed: symbols, shouting and keywords."""
+    kinds = (
+        lambda seed: prose(seed).replace(" ", "$$$ "),
+        lambda seed: prose(seed).upper().replace(" ", "!! "),
+        lambda seed: " ".join(word for word in words_of(prose(seed, 300)) if len(word) > 4),
+    )
+    return [kind(seed) for seed in seeds for kind in kinds]
+
+
+def test_labels_that_are_full_of_junk_vouch_for_no_other_junk(spark):
+    vouchers = [(-1, text, f"junk {place % 3}") for place, text in enumerate(junk_texts(range(100, 140)))]
+    junk = [(-2, text, lang) for text in junk_texts(range(7)) for lang in ("en", None)]
+    kept = drop_low_quality(documents(spark, [*CLEAN, *vouchers, *junk, (1, prose(201), "junk 0")]))
+    assert_same_rows(kept.where("doc_id != -1").select("doc_id"), [(1,), *(row[:1] for row in CLEAN)])
+
+
+def test_distances_and_verdicts_equal_those_of_a_plain_version(spark):
+    def classes(text: str) -> list[int]:
+        return [*(sum(char.encode()[0] in members for char in text) for members in CHARACTER_CLASSES.values()), 0]
+
+    def plain(text: str) -> list[str]:
+        return [word.strip(OUTER_PUNCTUATION).lower() for word in words_of(text)]
+
+    def bands(words: list[str]) -> list[int]:
+        found = Counter((common.index(word) + 1).bit_length() if word in common else 7 for word in words)
+        return [found[band] for band in range(1, 8)]
+
+    def distance(counts: list[int], usual: list[float], prior: int) -> float:
+        usual = [value / sum(usual) for value in usual]
+        own = [(count + prior * share) / (sum(counts) + prior) for count, share in zip(counts, usual)]
+        return math.sqrt(sum(p * math.log2(2 * p / sum(pair)) for pair in zip(own, usual) for p in pair if p) / 2)
+
+    texts = [prose(seed, 15 + 9 * seed) for seed in range(25)] + junk_texts(range(2)) + [prose(9, lang="fr")]
+    all_words = [word for text in texts for word in plain(text)]
+    counted = Counter(filter(str.isalpha, all_words))
+    common = sorted(counted, key=lambda word: (-counted[word], word))[:63]
+    steps = [[round(1000 * count / len(text)) for count in classes(text)] for text in texts]
+    usual_chars, usual_words, expected = list(map(statistics.median, zip(*steps))), bands(all_words), []
+    for doc_id, text in enumerate(texts):
+        chars, words = distance(classes(text), usual_chars, 200), distance(bands(plain(text)), usual_words, 40)
+        kept = (len(text) < 200 or chars <= 0.28) and (len(plain(text)) < 40 or words <= 0.2)
+        expected.append((doc_id, chars, words, kept))
+    found = judge_quality(documents(spark, [(doc_id, text, "en") for doc_id, text in enumerate(texts)]))
+    assert_same_rows(found.select("doc_id", "char_distance", "word_distance", "kept"), expected)
 
 
 def test_a_short_text_gets_the_distances_of_its_best_fit(spark):

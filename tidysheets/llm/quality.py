@@ -6,6 +6,7 @@ to 1 for disjoint ones. Runs of symbols, shouting and tables depart from the fir
 lack the little words of sentences, from the second.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -42,8 +43,13 @@ OUTER_PUNCTUATION = ".,;:!?'\"()¿¡«»“”‘’"
 # The word histogram has a bin for each band of ranks that ends here, and one for all other words.
 RANK_BANDS = (1, 3, 7, 15, 31, 63)
 
-# The key of the reference that the languages beyond the largest `max_languages` share.
-OTHER_LANGUAGES = "*"
+# Prose in any language, roughly: the shares of some groups of classes, with the rest in a last one. And those of the
+# bands of words, which by Zipf's law are about equal.
+PROSE_CLASSES = {("space", "lower", "accented", "other_script"): 0.93, ("upper",): 0.025, ("punctuation",): 0.035}
+PROSE_BANDS = (*[0.06] * len(RANK_BANDS), 0.64)
+
+# References travel to every task, at about a kilobyte each.
+MAX_REFERENCES = 50_000
 
 REPEAT_WINDOW = 5
 SHARE_STEPS = 1000
@@ -72,7 +78,6 @@ class QualityRules:
     guard_chars: int = 200
     guard_words: int = 40
     guard_documents: int = 10
-    max_languages: int = 256
 
 
 class Reference(NamedTuple):
@@ -83,6 +88,15 @@ class Reference(NamedTuple):
     common_words: list[str]
     word_shares: np.ndarray
 
+    def distances_from_prose(self) -> tuple[float, float]:
+        """How far its characters and its words lie from those of any prose. A label full of junk lies far off."""
+        shares = dict(zip(CHARACTER_CLASSES, self.char_shares))
+        grouped, usual = [sum(map(shares.get, group)) for group in PROSE_CLASSES], list(PROSE_CLASSES.values())
+        return (
+            jensen_shannon_distance(*(np.append(some, max(1 - sum(some), 0)) for some in (grouped, usual))),
+            jensen_shannon_distance(self.word_shares, np.array(PROSE_BANDS)),
+        )
+
 
 def judge_quality(
     documents: DataFrame, rules: QualityRules = QualityRules(), references: dict[str, Reference] | None = None
@@ -94,8 +108,11 @@ def judge_quality(
     - `n_repeat_words`, the words in a five-word window that occurs twice or more in the text;
     - `base_failed`, and `char_distance` and `word_distance` to the reference that fits best.
 
-    Any reference may accept a document, not only that of its `lang`, so a wrong or null label does not reject prose in
-    a well-known language. A document in a language without a reference is judged by the base rules alone, and has null
+    A document is judged by the reference of its `lang`, which accepts nothing if its own characters are not those of
+    prose. Another reference may accept it too, if its characters and its words both are. So a wrong or null label does
+    not reject prose, and junk under one label vouches for none. Of references that fit equally, the first counts.
+
+    A document that no reference can judge, as in a language without one, goes by the base rules alone and has null
     distances. A null text has no words, and so fails. Each row is judged on its own, with or without an id, and texts
     are never shuffled.
     """
@@ -113,28 +130,24 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
 def learn_references(documents: DataFrame, rules: QualityRules = QualityRules()) -> dict[str, Reference]:
     """A reference for each language, from all its documents that pass the base rules, however few they are.
 
-    A class's share is its median over the documents, so junk in the corpus does not move it. Languages beyond the
-    largest `max_languages` are learned together, as `OTHER_LANGUAGES`, which bounds the size of the result.
+    A class's share is its median over the documents, so junk in the corpus does not move it. The largest language
+    comes first. More than `MAX_REFERENCES` labels, several for each language on earth, raise `ValueError`.
     """
     texts = documents.where("lang IS NOT NULL").selectExpr("CAST(lang AS STRING) AS lang", f"{TEXT} AS text")
     counts = texts.mapInArrow(partial(_count, rules=rules), "lang string, word string, class int, step int, n bigint")
     counts = store(aggregate(counts, ["lang", "word", "class", "step"], "sum(n) AS n"))
 
-    def sizes_of(counts: DataFrame) -> DataFrame:
-        sums = f"sum(if(class = {SPACE}, n, 0)) AS size", "sum(if(class IS NULL, n, 0)) AS words"
-        return aggregate(counts, ["lang"], *sums).orderBy(F.desc("size"), "lang")
-
-    largest = [row.lang for row in sizes_of(counts).take(rules.max_languages)]
-    counts = counts.withColumn("lang", F.when(F.col("lang").isin(largest), F.col("lang")).otherwise(OTHER_LANGUAGES))
+    sums = f"sum(if(class = {SPACE}, n, 0)) AS size", "sum(if(class IS NULL, n, 0)) AS words"
+    sizes = aggregate(counts, ["lang"], *sums).orderBy(F.desc("size"), "lang").take(MAX_REFERENCES + 1)
+    if len(sizes) > MAX_REFERENCES:
+        raise ValueError(f"lang has more than {MAX_REFERENCES} values. Does it hold languages?")
     medians = aggregate(counts.where("class IS NOT NULL"), ["lang", "class"], "percentile(step, 0.5, n) AS step")
-    medians = medians.orderBy("class").collect()
-    common = aggregate(counts.where("word != ''"), ["lang", "word"], "sum(n) AS n")
-    common = top_per_group(common, ["lang"], "n DESC, word", RANK_BANDS[-1]).orderBy("position").collect()
+    common = top_per_group(counts.where("word != ''"), ["lang"], "n DESC, word", RANK_BANDS[-1])
+    medians, common = _by_language(medians, "class"), _by_language(common, "position")
 
     references = {}
-    for lang, size, total in sizes_of(counts).collect():
-        steps = np.array([row.step for row in medians if row.lang == lang])
-        words = [row for row in common if row.lang == lang]
+    for lang, size, total in sizes:
+        steps, words = np.array([row.step for row in medians[lang]]), common[lang]
         bands = np.bincount(_band(np.arange(len(words))), [row.n for row in words], len(RANK_BANDS)) / total
         word_shares = np.append(bands, max(1 - bands.sum(), 0))
         references[lang] = Reference(size, steps / max(steps.sum(), 1), [row.word for row in words], word_shares)
@@ -150,14 +163,20 @@ def jensen_shannon_distance(shares: np.ndarray, reference: np.ndarray) -> np.nda
     return np.sqrt(np.maximum(entropy((shares + reference) / 2) - (entropy(shares) + entropy(reference)) / 2, 0))
 
 
+def _by_language(rows: DataFrame, order: str) -> dict[str, list]:
+    grouped = defaultdict(list)
+    for row in sorted(rows.collect(), key=lambda row: row[order]):
+        grouped[row.lang].append(row)
+    return grouped
+
+
 def _judge(texts: pa.Array, langs: pa.Array, rules: QualityRules, references: dict[str, Reference]) -> dict:
     words, classes = split_words(texts), _class_counts(texts)
     repeats, chars = _repeat_words(words), classes.sum(axis=1)
     failed = _fails_base_rules(words.counts, repeats, rules)
 
     plain, owner = _plain(words.vocabulary), owners(words.counts)
-    labels = [lang if lang is None or lang in references else OTHER_LANGUAGES for lang in langs.to_pylist()]
-    judged = np.array([bool(references) and (label is None or label in references) for label in labels], bool)
+    labels = np.array(langs.to_pylist(), object)
     limits = np.array([[rules.max_char_distance], [rules.max_word_distance]])
     long_enough = np.array([chars >= rules.guard_chars, words.counts >= rules.guard_words])
     most_documents = max((reference.n_documents for reference in references.values()), default=1)
@@ -165,7 +184,8 @@ def _judge(texts: pa.Array, langs: pa.Array, rules: QualityRules, references: di
     accepted, best, closest = np.zeros(len(texts), bool), np.full(len(texts), np.inf), np.zeros((2, len(texts)))
     for lang, reference in references.items():
         doubt = rules.guard_documents * (1 / reference.n_documents - 1 / most_documents)
-        handicap = np.array([0 if label == lang else doubt for label in labels])
+        prose_chars, prose_words = np.array(reference.distances_from_prose()) <= limits.ravel()
+        handicap = np.where(labels == lang, 0, doubt if prose_chars and prose_words else np.inf)
         if (handicap > 1).all():
             continue
         ranks = pc.index_in(plain, pa.array(reference.common_words, pa.string())).fill_null(RANK_BANDS[-1])
@@ -173,11 +193,12 @@ def _judge(texts: pa.Array, langs: pa.Array, rules: QualityRules, references: di
         char_distance = _guarded_distance(classes, reference.char_shares, rules.guard_chars)
         word_distance = _guarded_distance(bands, reference.word_shares, rules.guard_words)
         distances = np.array([char_distance, word_distance])
-        accepts = (distances / limits * long_enough).max(axis=0) + handicap <= 1
+        accepts = prose_chars & ((distances / limits * long_enough).max(axis=0) + handicap <= 1)
         misfit = np.where(handicap > 1, np.inf, (distances / limits).max(axis=0) + handicap)
         fits_better = np.where(accepts == accepted, misfit < best, accepts)
         closest, best = np.where(fits_better, distances, closest), np.where(fits_better, misfit, best)
         accepted |= accepts
+    judged = np.isfinite(best) & np.array([label is None or label in references for label in labels], bool)
     return {
         "n_words": words.counts,
         "word_chars": chars - classes[:, SPACE],
