@@ -1,6 +1,7 @@
 """All chats and tools here are made up for the tests."""
 
 import json
+import random
 
 import pytest
 
@@ -25,6 +26,16 @@ TOOLS = {
     },
     "route": {"properties": {"stops": {"items": STOP}}},
     "note": {},
+    "measure": {
+        "properties": {
+            "scale": {"enum": [1.0, 2.5, 1e-7, [1e20]]},
+            "count": {"type": "integer"},
+            "step": {"multipleOf": 0.1},
+            "tags": {"uniqueItems": True},
+        },
+        "minProperties": 1,
+        "maxProperties": 4,
+    },
 }
 GOOD = '{"city": "Aruvé"}'
 
@@ -51,6 +62,14 @@ CHATS = {
     " with nulls": [
         (None, None, None, None, None), (0, "user", "", [], None), (1, "assistant", "x" * 10**6, [None], None)
     ],
+    " by value": one_call('{"scale": 1.0, "count": 1e2, "step": 0.3, "tags": [1, "1", null]}', "measure"),
+    " by a nested value": one_call('{"scale": [100E+18]}', "measure"),
+    "invalid_argument as no multiple": one_call('{"step": 0.35}', "measure"),
+    "invalid_argument with equal items": one_call('{"tags": [100, 1e2]}', "measure"),
+    "invalid_argument without members": one_call("{}", "measure"),
+    "oversized_number by its exponent": one_call('{"n": 1e400}', "note"),
+    "oversized_number by a huge exponent": one_call('{"n": [1e-99999999999]}', "note"),
+    "oversized_number by its digits": one_call(f'{{"n": {"7" * 40}}}', "note"),
     "unknown_tool": one_call("{}", "horoscope"),
     "unknown_tool without a name": one_call("{}", None),
     "malformed_arguments": one_call('{"city": '),
@@ -135,11 +154,91 @@ def test_calls_and_results_come_in_the_order_of_their_references(spark):
     assert "ShuffledHashJoin" in plan and "Python" not in plan
 
 
-def test_a_long_conversation_continues_in_parts_and_tied_turns_all_stay(spark):
-    chat = [(turn // 2, "user", str(turn), None, None) for turn in range(18)]
-    chat += [calls(9, ("a", "note", "{}")), result(10, "a")]
-    rows = records_of(format_conversations(messages(spark, [(1, chat)]), TOOLS, turns_per_record=5))
-    assert sorted((row["part"], row["n_messages"], row["valid"]) for row in rows) == [(0, 10, True), (1, 10, True)]
+def test_equal_numbers_give_equal_bytes_and_strings_stay_as_they_are(spark):
+    spellings = {"100": ["1e2", "100.00", "0.1E+3"], "-0.012": ["-12e-3"], "12.5": ["1.25e1"], "0": ["-0e999"]}
+    numbers = [(plain, spelling) for plain, others in spellings.items() for spelling in [plain, *others]]
+    chats = [one_call(f'{{"a": true, "n": {given}, "s": "\\"1e2", "scale": 1e-7}}', "measure") for _, given in numbers]
+    for row in records_of(format_conversations(messages(spark, enumerate(chats)), TOOLS)):
+        assert f'{{"a":true,"n":{numbers[row["conv_id"]][0]},"s":"\\"1e2","scale":0.0000001}}' in row["record"]
+        assert row["valid"]
+
+
+def test_a_conversation_is_one_record_whatever_its_turns_and_its_parts_join_into_that(spark):
+    long_chat = [(turn // 50 * 10**6, "user", str(turn), None, None) for turn in range(150)] + one_call(GOOD)[:1]
+    short_chat = [(1023, "user", "Why?", None, None), (1024, "assistant", "Because.", None, None)]
+    given = messages(spark, [(None, long_chat), (2, short_chat)])
+    whole = {row["conv_id"]: row for row in records_of(format_conversations(given, TOOLS))}
+    assert sorted((row["n_parts"], row["n_messages"]) for row in whole.values()) == [(1, 2), (1, 151)]
+
+    *parts, short = records_of(format_conversations(given, TOOLS, part_bytes=400).orderBy("conv_id", "part"))
+    assert short == whole[2] and "".join(row["record"] for row in parts) == whole[None]["record"]
+    assert {(row["n_parts"], row["n_messages"], row["valid"]) for row in parts} == {(len(parts), 151, False)}
+    assert max(len(row["record"]) for row in parts) < 600
+
+
+def test_a_long_chain_of_calls_in_one_message_is_put_in_order(spark):
+    chain = [(str(n), "note", refers(str(n - 1)) if n else "{}") for n in range(1500)]
+    (row,) = records_of(format_conversations(messages(spark, [(1, [calls(0, *chain[::-1])])]), TOOLS))
+    assert [call["id"] for call in json.loads(row["record"])["messages"][0]["tool_calls"]] == [n for n, *_ in chain]
+
+
+def plainly_linked(chat: list[tuple]) -> tuple[list[dict], list[str]]:
+    """The messages and problems of a chat in turn order, whose calls are all sound notes."""
+    written, problems, owners = [], set(), {}
+    for turn, *_, requests, _ in chat:
+        for call_id, *_ in requests or ():
+            owners.setdefault(call_id, turn)
+
+    def answer(call_id: str, **name) -> int:
+        (turn, text), *others = [(turn, text) for turn, _, text, _, answered in chat if answered == call_id]
+        written.append({"content": text, "role": "tool", "tool_call_id": call_id} | name)
+        problems.update(["conflicting_results"] * len(others))
+        return turn
+
+    for turn, role, _, requests, answered in chat:
+        if answered:
+            if answered not in owners and not any(other.get("tool_call_id") == answered for other in written):
+                answer(answered)
+                problems.add("orphan_result")
+            continue
+        waiting, ordered = {call_id: json.loads(arguments) for call_id, _, arguments in requests}, []
+        needs = {call_id: {item["$ref"] for item in arguments["on"]} for call_id, arguments in waiting.items()}
+        while ready := [call_id for call_id in waiting if not needs[call_id] & waiting.keys()]:
+            ordered += [(call_id, waiting.pop(call_id)) for call_id in ready]
+        problems.update(["circular_reference"] * len(waiting))
+        ordered += waiting.items()
+        written.append({"role": role, "tool_calls": [{"arguments": a, "id": n, "name": "note"} for n, a in ordered]})
+        for call_id, _ in ordered:
+            problems.update("unresolved_reference" for need in needs[call_id] if owners.get(need, turn + 1) > turn)
+            if owners[call_id] != turn:
+                problems.add("duplicate_id")
+            elif all(message[4] != call_id for message in chat):
+                problems.add("missing_result")
+            elif answer(call_id, name="note") < turn:
+                problems.add("result_before_call")
+    return written, sorted(problems)
+
+
+def test_random_chats_are_linked_as_by_a_plain_linker(spark):
+    draw = random.Random(3)
+
+    def message(turn: int) -> tuple:
+        if draw.random() < 0.6:
+            return result(turn, draw.choice("abcde"), f"text {turn}")
+        arguments = ({"on": [{"$ref": n} for n in draw.sample("abcde", draw.randrange(3))]} for _ in range(4))
+        ids = draw.sample("abcde", draw.randint(1, 4))
+        return calls(turn, *((call_id, "note", json.dumps(given)) for call_id, given in zip(ids, arguments)))
+
+    chats = [[message(turn) for turn in range(draw.randint(1, 7))] for _ in range(300)]
+    rows = records_of(format_conversations(messages(spark, enumerate(chats)), TOOLS).orderBy("conv_id"))
+    for row, chat in zip(rows, chats, strict=True):
+        assert (json.loads(row["record"])["messages"], row["problems"]) == plainly_linked(chat)
+
+
+@pytest.mark.parametrize("schema", [{"patternProperties": {"^x": {}}}, {"items": [{}]}, {"items": {"if": {}}}])
+def test_a_schema_that_would_be_checked_only_in_part_is_refused(spark, schema):
+    with pytest.raises(ValueError, match="cannot be checked"):
+        format_conversations(messages(spark, []), {"tool": schema})
 
 
 def test_an_empty_table_has_no_records(spark):

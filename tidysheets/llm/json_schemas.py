@@ -12,6 +12,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidysheets.llm.canonical_json import canonical_text, once
+
 # The types of JSON Schema, by the names that Spark gives to the types of parsed values.
 JSON_TYPES = {
     "string": ["STRING"],
@@ -34,9 +36,19 @@ PLAIN_KEYWORDS = {
     "pattern": "string",
     "minItems": "bigint",
     "maxItems": "bigint",
+    "uniqueItems": "boolean",
+    "minProperties": "bigint",
+    "maxProperties": "bigint",
+    "multipleOf": "decimal(38, 18)",
     "required": "array<string>",
 }
 
+# The other keywords of JSON Schema that restrict a value. A schema with one of them is refused.
+UNSUPPORTED_KEYWORDS = frozenset(
+    "$dynamicRef $recursiveRef additionalItems contains dependencies dependentRequired dependentSchemas if "
+    "patternProperties prefixItems propertyNames unevaluatedItems unevaluatedProperties".split()
+)
+
 # `also` lists more rules for the same value. In a choice, from `least_broken` to `most_broken` of them must fail.
 RULE = (
     "struct<types array<string>, enum array<string>, closed boolean, properties map<string, int>, others int, "
@@ -54,9 +66,11 @@ def violations(value: Column, name: Column, schemas: Mapping[str, dict]) -> Colu
     """How a variant breaks the schema of that `name`, as the flags `missing`, `unexpected` and `invalid`.
 
     `required` sets the first and `additionalProperties: false` the second. The third is for `type`, `enum`, `const`,
-    `pattern`, the bounds on numbers, lengths and item counts, and the choices `anyOf`, `oneOf` and `not`. `properties`,
-    `items`, `allOf`, a schema under `additionalProperties` and a `$ref` to a part of the same schema lead further.
-    A schema that refers to itself or to another file is refused. Other keywords, such as `format`, are not checked.
+    `pattern`, `uniqueItems`, the bounds on numbers, lengths and counts, the choices `anyOf`, `oneOf` and `not`, and
+    `multipleOf`, which a number with over 20 digits before its point or 18 after it never meets. `properties`, `items`,
+    `allOf`, a schema under `additionalProperties` and a `$ref` to a part of the same schema lead further. A schema that
+    refers to itself or to another file, or has one of the `UNSUPPORTED_KEYWORDS`, is refused. Annotations, such as
+    `format`, are not checked. Numbers compare by value if they come from `with_exact_numbers`.
 
     A reference within the value stands for something that is not known yet, and passes; nor does a value that holds
     one fail a choice by fitting too much. A null value or an unknown name breaks nothing.
@@ -110,6 +124,8 @@ def _add_rule(rules: list[dict], schema: dict | bool, whole: dict, depth: int =
 
     if isinstance(schema, bool):
         schema = {} if schema else {"type": []}
+    if unsupported := ["a list under items"] if isinstance(schema, list) else UNSUPPORTED_KEYWORDS & schema.keys():
+        raise ValueError(f"A schema with {', '.join(sorted(unsupported))} cannot be checked")
     also = [add(part) for part in schema.get("allOf", [])]
     if (pointer := schema.get("$ref")) is not None:
         if pointer in within or not pointer.startswith("#/"):
@@ -124,11 +140,10 @@ def _add_rule(rules: list[dict], schema: dict | bool, whole: dict, depth: int =
 
     types, others = schema.get("type", list(JSON_TYPES)), schema.get("additionalProperties", True)
     listed = [schema["const"]] if "const" in schema else schema.get("enum")
-    canonical = {"separators": (",", ":"), "sort_keys": True, "ensure_ascii": False}
     rule = {keyword: schema[keyword] for keyword in PLAIN_KEYWORDS if keyword in schema} | {
         "depth": depth,
         "types": [name for kind in ([types] if isinstance(types, str) else types) for name in JSON_TYPES[kind]],
-        "enum": None if listed is None else [json.dumps(choice, **canonical) for choice in listed],
+        "enum": None if listed is None else list(map(canonical_text, listed)),
         "closed": others is False,
         "properties": {key: add(part) for key, part in schema.get("properties", {}).items()},
         "others": add(others) if isinstance(others, dict) else None,
@@ -196,8 +211,7 @@ def _hand_up(failures: Column, level: Column) -> Column:
         settled = F.transform(F.array_compact(F.transform(entries, with_failures)), _outcome)
         return F.filter(settled, lambda entry: entry["missing"] | entry["unexpected"] | entry["invalid"])
 
-    # Passing the entries through a lambda has them sorted once.
-    return F.transform(F.array(F.sort_array(F.concat(F.transform(level, _findings), failures))), settle)[0]
+    return once(F.sort_array(F.concat(F.transform(level, _findings), failures)), settle)
 
 
 def _outcome(entry: Column) -> Column:
@@ -234,6 +248,8 @@ def _is_invalid(part: Column) -> Column:
     value, rule = part["value"], part["rule"]
     number = F.when(part["type"].isin(JSON_TYPES["number"]), value.try_cast("double"))
     text = F.when(part["type"].isin(JSON_TYPES["string"]), value.try_cast("string"))
+    decimal = F.when(~F.to_json(value).rlike(r"\.[0-9]{19}"), value.try_cast(PLAIN_KEYWORDS["multipleOf"]))
+    distinct_items = F.array_distinct(F.transform(part["items"], lambda item: F.to_json(item)))
     return (
         ~F.array_contains(rule["types"], part["type"])
         | ~F.array_contains(rule["enum"], F.coalesce(F.to_json(value), F.lit("null")))
@@ -246,4 +262,8 @@ def _is_invalid(part: Column) -> Column:
         | ~F.regexp_like(text, rule["pattern"])
         | (rule["minItems"] > F.array_size(part["items"]))
         | (rule["maxItems"] < F.array_size(part["items"]))
+        | F.when(rule["uniqueItems"], F.array_size(distinct_items) < F.array_size(part["items"]))
+        | (rule["minProperties"] > F.array_size(part["members"]))
+        | (rule["maxProperties"] < F.array_size(part["members"]))
+        | F.when((rule["multipleOf"] > 0) & number.isNotNull(), ~(decimal % rule["multipleOf"]).eqNullSafe(0))
     )

@@ -7,7 +7,7 @@ Everything runs in the JVM. The input has one row per message:
     tool_call_id    on a message that holds the result of that call in its text
 
 A value `{"$ref": "<id>"}` anywhere in the arguments stands for the result of another call, which has to come first.
-Canonical JSON has sorted keys and no spaces, so equal chats give equal bytes.
+Canonical JSON has sorted keys, no spaces and numbers as plain decimals, so equal chats give equal bytes.
 """
 
 from collections.abc import Mapping
@@ -15,16 +15,29 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidysheets.llm.canonical_json import once, parse_whole, with_exact_numbers
 from tidysheets.llm.frames import store
 from tidysheets.llm.json_schemas import FLAGS, references, violations
 from tidysheets.operators.combining import aggregate, join_lookup
+from tidysheets.operators.ordering import with_segments
 
-TURNS_PER_RECORD = 1024
+# About the most that one row holds of a conversation; a message counts for some bytes besides its text.
+PART_BYTES = 16 * 2**20
+MESSAGE_BYTES = 64
+
+UNSETTLED = 2**30
 
 CALL = ["conv_id", "call_id"]
 MESSAGE = ["conv_id", "turn", "message_hash"]
 PLACE = "struct(turn, message_hash, position)"
 
+_BODY = "array_join(array_sort(collect_list(struct(turn, message_hash, step, message))).message, ',') AS body"
+_SUMMARY = (
+    "count(message) AS n_messages",
+    "count_if(step > 0) AS n_calls",
+    "array_sort(array_distinct(flatten(collect_set(problems)))) AS problems",
+)
+
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, dict]) -> DataFrame:
     """One row per message, in canonical JSON, with each result placed after the message that called for it.
@@ -37,15 +50,40 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, dict]) -> DataFrame
     what is wrong; `message` is written all the same, and is null only in the row of a call without a result:
 
     - `unknown_tool`, `malformed_arguments`, `missing_argument`, `unexpected_argument`, `invalid_argument`;
+    - `oversized_number`, which takes over 38 digits to write out; such arguments, like malformed ones, stay as text;
     - `missing_id` or `duplicate_id`; of calls with one id, the first in the conversation gets the result;
     - `missing_result`, `conflicting_results` (the earliest is used), `result_before_call`, `orphan_result`;
     - `unresolved_reference` to no call or a later message, and `circular_reference`, whose calls come last.
 
-    Rows that repeat in full count once. A null role or text stays null. Null conversation ids or turns are a value
-    like any other, and sort first. Different messages on one turn all stay, in order of their hash. Calls on a message
-    that is itself a result are ignored, as are other columns.
+    Rows that repeat in full count once. A null role or text is left out of the JSON. Null conversation ids or turns
+    are a value like any other, and sort first. Different messages on one turn all stay, in order of their hash. Calls
+    on a message that is itself a result are ignored, as are other columns.
+    """
+    return _linked(store(_prepare(messages, tools)))
+
+
+def format_conversations(messages: DataFrame, tools: Mapping[str, dict], part_bytes: int = PART_BYTES) -> DataFrame:
+    """Each conversation as one canonical JSON `record`, with `n_messages`, `n_calls`, its `problems` and `valid`.
+
+    A record of more than about `part_bytes` comes in `n_parts` rows, so that no task gathers a huge conversation.
+    Joined in order of `part`, they give exactly the record, and each has the counts and problems of the whole.
+    See `link_tool_calls` for the rules.
     """
     prepared = store(_prepare(messages, tools))
+    size = f"sum({MESSAGE_BYTES}L + octet_length(coalesce(message, result_text, ''))) AS size"
+    huge = store(aggregate(prepared, ["conv_id"], size).where(f"size > {part_bytes:d}").drop("size"))
+    if huge.isEmpty():
+        parts = _whole_records(_linked(prepared))
+    else:
+        others, large = (_linked(join_lookup(prepared, huge, ["conv_id"], how)) for how in ("left_anti", "left_semi"))
+        parts = _whole_records(others).unionByName(_records_in_parts(large, part_bytes))
+    record = """concat(if(part = 0, '{"messages":[', ','), body, if(part = n_parts - 1, ']}', '')) AS record"""
+    return parts.selectExpr(
+        "conv_id", "part", "n_parts", record, "n_messages", "n_calls", "problems", "size(problems) = 0 AS valid"
+    )
+
+
+def _linked(prepared: DataFrame) -> DataFrame:
     calls = prepared.selectExpr(*MESSAGE, "posexplode(calls) AS (position, call)")
     calls = calls.withColumn("call_id", F.col("call.id"))
     firsts = aggregate(calls.where("call_id IS NOT NULL"), CALL, f"min({PLACE}) AS first")
@@ -74,6 +112,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, dict]) -> DataFrame
         result_before_call="owns AND result.turn < turn",
         unresolved_reference="unresolved",
     )
+    orphan_problems = _problems(conflicting_results="results > 1", orphan_result="true")
     result_json = "to_json(struct(result.text AS content, call.name, 'tool' AS role, key.call_id AS tool_call_id))"
     result_rows = linked.selectExpr(
         "key.conv_id",
@@ -81,7 +120,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, dict]) -> DataFrame
         "coalesce(message_hash, xxhash64(key.call_id)) AS message_hash",
         "coalesce(position + 1, 0) AS step",
         f"if(result IS NULL, NULL, {result_json}) AS message",
-        f"if(call IS NULL, array('orphan_result'), concat(call.problems, {link_problems})) AS problems",
+        f"if(call IS NULL, {orphan_problems}, concat(call.problems, {link_problems})) AS problems",
     )
     spoken_rows = prepared.where("tool_call_id IS NULL").selectExpr(
         *MESSAGE, "0 AS step", "message", "CAST(array() AS ARRAY<STRING>) AS problems"
@@ -89,27 +128,22 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, dict]) -> DataFrame
     return spoken_rows.unionByName(result_rows)
 
 
-def format_conversations(
-    messages: DataFrame, tools: Mapping[str, dict], turns_per_record: int = TURNS_PER_RECORD
-) -> DataFrame:
-    """Each conversation as one canonical JSON `record`, with `n_messages`, `n_calls`, its `problems` and `valid`.
+def _whole_records(rows: DataFrame) -> DataFrame:
+    return aggregate(rows, ["conv_id"], "0L AS part", "1L AS n_parts", _BODY, *_SUMMARY)
 
-    So that no row grows without bound, a very long conversation continues in a new `part` every `turns_per_record`
-    turns. Results stay with their calls. See `link_tool_calls` for the rules.
-    """
-    rows = link_tool_calls(messages, tools).withColumn("part", F.expr(f"coalesce(turn div {turns_per_record:d}, 0)"))
-    parts = aggregate(
-        rows,
-        ["conv_id", "part"],
-        "array_sort(collect_list(struct(turn, message_hash, step, message))).message AS messages",
-        "count(message) AS n_messages",
-        "count_if(step > 0) AS n_calls",
-        "array_sort(array_distinct(flatten(collect_set(problems)))) AS problems",
-    )
-    record = """concat('{"messages":[', array_join(messages, ','), ']}') AS record"""
-    return parts.selectExpr(
-        "conv_id", "part", record, "n_messages", "n_calls", "problems", "size(problems) = 0 AS valid"
+
+def _records_in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
+    rows, piece = store(with_segments(rows, ["conv_id"], ["turn", "message_hash", "step"])), ["segment", "run"]
+    so_far = "sum(octet_length(message)) OVER (PARTITION BY conv_id, segment ORDER BY turn, message_hash, step)"
+    runs = rows.where("message IS NOT NULL").selectExpr("*", f"{so_far} DIV {part_bytes:d} AS run")
+    bodies = store(aggregate(runs, ["conv_id", *piece], _BODY))
+    numbers = bodies.drop("body").selectExpr(
+        "*",
+        "row_number() OVER (PARTITION BY conv_id ORDER BY segment, run) - 1L AS part",
+        "count(*) OVER (PARTITION BY conv_id) AS n_parts",
     )
+    parts = join_lookup(bodies, numbers, ["conv_id", *piece]).drop(*piece)
+    return join_lookup(parts, aggregate(rows, ["conv_id"], *_SUMMARY), ["conv_id"])
 
 
 def _problems(**conditions: str) -> str:
@@ -139,7 +173,11 @@ def _checked(calls: Column, tools: Mapping[str, dict]) -> Column:
     """Each call with parsed `arguments`, the ids that it `needs`, and the `problems` of its arguments."""
 
     def parse(call: Column, position: Column) -> Column:
-        return F.struct(position.alias("position"), call.alias("call"), _parse_whole(call["arguments"]).alias("parsed"))
+        def described(loose: Column) -> Column:
+            parsed = with_exact_numbers(loose, call["arguments"]).alias("parsed")
+            return F.struct(position.alias("position"), call.alias("call"), parsed, loose.isNotNull().alias("is_json"))
+
+        return once(parse_whole(call["arguments"]), described)
 
     def validate(given: Column) -> Column:
         call, parsed = given["call"], given["parsed"]
@@ -152,13 +190,15 @@ def _checked(calls: Column, tools: Mapping[str, dict]) -> Column:
             F.coalesce(parsed, call["arguments"].cast("variant")).alias("arguments"),
             references(parsed).alias("needs"),
             is_object.alias("is_object"),
+            (given["is_json"] & parsed.isNull()).alias("is_oversized"),
             violations(F.when(is_object, parsed), call["name"], tools).alias("broken"),
         )
 
     def check(call: Column) -> Column:
         problems = {
             "unknown_tool": ~call["name"].isin(list(tools)).eqNullSafe(True),
-            "malformed_arguments": ~call["is_object"],
+            "malformed_arguments": ~call["is_object"] & ~call["is_oversized"],
+            "oversized_number": call["is_oversized"],
             **{f"{flag}_argument": call["broken"][flag] for flag in FLAGS},
         }
         return F.struct(
@@ -169,31 +209,38 @@ def _checked(calls: Column, tools: Mapping[str, dict]) -> Column:
     return F.transform(F.transform(F.transform(F.coalesce(F.array_compact(calls), F.array()), parse), validate), check)
 
 
-def _parse_whole(text: Column) -> Column:
-    """The value of a JSON text, or null. Spark's parser would stop after the first value and ignore what follows.
+def _ordered(calls: Column) -> Column:
+    """The calls of one message by their level: 0 if they need no other, else one more than the highest they need.
 
-    So the text is parsed as the first of two items. The second is its own hash, which the text cannot hold itself.
+    Each pass settles at least one more level, in time linear in the calls and references. Those that are left without
+    a level lie on a cycle or behind one.
     """
-    seal = F.sha2(text, 256)
-    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    return F.when(F.try_variant_get(both, "$[1]", "string") == seal, F.try_parse_json(text))
 
+    def needed_places(checked: Column) -> Column:
+        def places(call: Column) -> Column:
+            found = F.transform(call["needs"], lambda need: F.array_position(checked["id"], need).cast("int") - 1)
+            return F.array_remove(found, -1)
 
-def _ordered(calls: Column) -> Column:
-    """Kahn's algorithm within one message: each pass moves on the calls that need none of those still waiting."""
+        return F.transform(checked, places)
+
+    def levels_of(needs: Column) -> Column:
+        def settle(levels: Column, _: Column) -> Column:
+            def level(places: Column) -> Column:
+                highest = F.aggregate(places, F.lit(-1), lambda most, place: F.greatest(most, levels[place]))
+                return F.least(highest + 1, F.lit(UNSETTLED))
+
+            return F.transform(needs, level)
 
-    def sort(state: Column, _: Column) -> Column:
-        waiting, ids = state["waiting"], F.array_compact(state["waiting"]["id"])
-        ready = F.filter(waiting, lambda call: ~F.arrays_overlap(call["needs"], ids))
-        blocked = F.filter(waiting, lambda call: F.arrays_overlap(call["needs"], ids))
-        return F.struct(F.concat(state["done"], ready).alias("done"), blocked.alias("waiting"))
+        return F.aggregate(needs, F.array_repeat(F.lit(UNSETTLED), F.size(needs)), settle)
 
-    def flag(call: Column) -> Column:
-        return call.withField("problems", F.array_append(call["problems"], "circular_reference"))
+    def in_order(checked: Column) -> Column:
+        def pick(entry: Column) -> Column:
+            call = checked[entry["place"]]
+            flagged = call.withField("problems", F.array_append(call["problems"], "circular_reference"))
+            return F.when(entry["level"] == UNSETTLED, flagged).otherwise(call)
 
-    def run(checked: Column) -> Column:
-        start = F.struct(F.slice(checked, 1, 0).alias("done"), checked.alias("waiting"))
-        return F.aggregate(checked, start, sort, lambda end: F.concat(end["done"], F.transform(end["waiting"], flag)))
+        levels = once(needed_places(checked), levels_of)
+        entries = F.transform(levels, lambda level, place: F.struct(level.alias("level"), place.alias("place")))
+        return F.transform(F.sort_array(entries), pick)
 
-    # Passing the calls through a lambda has them computed once, however often `run` names them.
-    return F.transform(F.array(calls), run)[0]
+    return once(calls, in_order)
