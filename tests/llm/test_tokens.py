@@ -107,6 +107,8 @@ def test_odd_rows_can_be_read_counted_and_found_across_shards(spark, tmp_path, s
     ]
     stream = [(position, *place) for position, place in enumerate(stream)]
     assert_same_rows(shards.tokens(len(stream) - 3000, len(stream) + 5), stream[-3000:])
+    assert sum("/shards/" in file for file in shards.tokens(3, 13).inputFiles()) == 1
+    assert_same_rows(shards.tokens(3, 13).union(shards.tokens(-9, 0)), stream[3:13])
     assert_same_rows(shards.occurrences(7), [place[:3] for place in stream if place[3] == 7])
     totals = Counter(place[3] for place in stream)
     assert_same_rows(shards.counts([7, 262, 60_000]), [(7, totals[7]), (262, totals[262]), (60_000, 0)])

@@ -1,7 +1,7 @@
 """A tokenised corpus as files that can be read, counted and searched without an index beside them.
 
     <path>/shards/     one compressed Parquet file per shard: its wavelet matrix, and its documents' ids and lengths
-    <path>/manifest/   where each writing task's shards begin in the stream of all ids; written last
+    <path>/manifest/   each writing task's shards, and where they begin in the stream of all ids; written last
 
 Parquet is only the envelope. It lets Spark commit the files, so a lost or repeated task leaves no partial shard,
 on any file system that Spark can reach.
@@ -20,12 +20,16 @@ from tidysheets.llm.frames import TEXT, releasing_shuffles
 from tidysheets.llm.texts import offsets_of, pack, rebatch
 from tidysheets.llm.tokens import SharedEncoder
 from tidysheets.llm.wavelet import WaveletMatrix
+from tidysheets.operators.combining import aggregate
 
 SHARD_TEXT_BYTES = 16 * 2**20
 DOCUMENTS_PER_BATCH = 512
 
+# A range that touches more shards than this is found by scanning all, so that the driver does not list them.
+MAX_NAMED_SHARDS = 10_000
+
 SHARD = "start_in_part bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, planes binary"
-MANIFEST = "part int, part_start bigint"
+MANIFEST = "part int, part_start bigint, shards array<struct<file_name string, start_in_part bigint, n_tokens bigint>>"
 
 
 class Shard(NamedTuple):
@@ -75,7 +79,10 @@ class TokenShards:
                 positions = np.arange(first, min(first + 2**16, end))
                 yield shard.locate(positions) | {"token_id": shard.matrix.access(positions)}
 
-        touched = self._files().where(f"start < {stop:d} AND start + n_tokens > {start:d}")
+        in_range = f"part_start + start_in_part < {stop:d} AND part_start + start_in_part + n_tokens > {start:d}"
+        listed = self._manifest().selectExpr("part_start", "inline(shards)").where(in_range).take(MAX_NAMED_SHARDS + 1)
+        names = [shard.file_name for shard in listed] if len(listed) <= MAX_NAMED_SHARDS else None
+        touched = self._files(names).where(in_range)
         return _map_shards(touched, read, "position bigint, doc_id bigint, offset bigint, token_id bigint")
 
     def counts(self, token_ids: list[int]) -> DataFrame:
@@ -97,9 +104,11 @@ class TokenShards:
 
         return _map_shards(self._files(), read, "position bigint, doc_id bigint, offset bigint")
 
-    def _files(self) -> DataFrame:
-        manifest = self.spark.read.schema(MANIFEST).parquet(f"{self.path}/manifest")
-        files = _read_files(self.spark, self.path).join(manifest, "part")
+    def _manifest(self) -> DataFrame:
+        return self.spark.read.schema(MANIFEST).parquet(f"{self.path}/manifest")
+
+    def _files(self, names: list[str] | None = None) -> DataFrame:
+        files = _read_files(self.spark, self.path, names).join(self._manifest(), "part")
         return files.withColumn("start", F.expr("part_start + start_in_part"))
 
 
@@ -136,14 +145,16 @@ def write_token_shards(
         shards.write.option("maxRecordsPerFile", 1).parquet(f"{path}/shards", compression="zstd")
 
     # One row per writing task, which is what the unpartitioned window gets.
-    parts = _read_files(spark, path).groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
-    starts = parts.selectExpr("part", "sum(n_tokens) OVER (ORDER BY part) - n_tokens AS part_start")
+    listing = "collect_list(struct(_metadata.file_name, start_in_part, n_tokens)) AS shards"
+    parts = aggregate(_read_files(spark, path), ["part"], "sum(n_tokens) AS n_tokens", listing)
+    starts = parts.selectExpr("part", "sum(n_tokens) OVER (ORDER BY part) - n_tokens AS part_start", "shards")
     starts.write.parquet(f"{path}/manifest")
     return TokenShards(spark, path)
 
 
-def _read_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(f"{SHARD}, part int").parquet(f"{path}/shards")
+def _read_files(spark: SparkSession, path: str, names: list[str] | None = None) -> DataFrame:
+    paths = [f"{path}/shards"] if names is None else [f"{path}/shards/{name}" for name in names]
+    return spark.read.schema(f"{SHARD}, part int").parquet(*paths)
 
 
 def _map_shards(files: DataFrame, read: Callable[[Shard], Iterator[dict]], schema: str) -> DataFrame:
