@@ -81,6 +81,41 @@ def test_the_weights_follow_the_order_of_the_source_and_ignore_held_out_texts(sp
     assert scores[0][-1] == pytest.approx(scores[1][-1]) and 2 < scores[0][-1] < 2.3
 
 
+def test_weights_from_coarse_cells_explain_deleted_documents_as_well_as_those_from_every_token(spark):
+    draw, texts = random.Random(2), []
+    for _ in range(40):
+        words = [0]
+        for _ in range(80):
+            words.append((words[-1] * 7 + 1) % 60 if draw.random() < 0.5 else int(60 * draw.random() ** 3))
+        texts.append(" ".join(map(str, words)))
+
+    tokens = []
+    for place, text in enumerate(texts):
+        others = PlainModel(texts[:place] + texts[place + 1 :])
+        for trigram in ngrams(text, 3):
+            seen = [(others.counts[gram], others.contexts[gram[:-1]]) for gram in (trigram[2:], trigram[1:], trigram)]
+            tokens.append([(context.bit_length(), count / max(context, 1)) for count, context in seen])
+    buckets, estimates = np.array(tokens).T
+    buckets, uniform = buckets.astype(int), 1 / (PlainModel(texts).distinct + 1)
+
+    def parts(weights: np.ndarray) -> np.ndarray:
+        """What the uniform distribution and each order add to the probability of every token."""
+        own = np.vstack([np.ones(len(tokens)), np.take_along_axis(weights, buckets, axis=1)])
+        passed_down = [np.prod(1 - own[level + 1 :], axis=0) for level in range(4)]
+        return own * passed_down * np.vstack([np.full(len(tokens), uniform), estimates])
+
+    exact = np.tile(np.minimum(np.arange(64), 0.5), (3, 1))
+    for _ in range(300):
+        shares = parts(exact) / parts(exact).sum(axis=0)
+        for level, bucket in enumerate(buckets):
+            reached = np.bincount(bucket, shares[: level + 2].sum(axis=0), 64)
+            exact[level] = np.bincount(bucket, shares[level + 1], 64) / np.maximum(reached, 1e-12)
+
+    learned = learn_weights(ngram_counts.count_ngrams(documents(spark, enumerate(texts)), F.lit(True), 3, 3000))
+    best, found = (np.log(parts(weights).sum(axis=0)).mean() for weights in (exact, learned))
+    assert found == pytest.approx(best, abs=0.01)
+
+
 def test_expectation_maximisation_finds_the_weight_of_a_known_mixture():
     estimates = np.array([0.7, 0.3, 0.0, 0.0])
     tokens = 1e6 * (0.6 * estimates + 0.4 * 0.25)

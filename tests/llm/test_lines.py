@@ -1,9 +1,11 @@
+import random
+from collections import defaultdict
 from importlib.resources import files
 
 import duckdb
 
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, documents
+from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents
 from tidysheets.llm.lines import drop_repeated_lines, without_repeated_lines
 from tidysheets.llm.queries import line_dedup_report
 
@@ -29,6 +31,27 @@ def test_odd_texts_and_their_copies_equal_the_sql(spark, tmp_path):
     assert_same_rows(line_dedup_report(spark, str(tmp_path)), plain_report(str(tmp_path)))
 
 
+def test_random_documents_lose_the_lines_that_a_plain_loop_drops(spark):
+    draw, holders = random.Random(8), defaultdict(set)
+
+    def key(line: str) -> str:
+        return ascii_lower(line.strip(" \t\r"))
+
+    def random_line() -> str:
+        return draw.choice(["", " "]) + draw.choice(["Line no", "line no", "Éine no"]) + f" {draw.randrange(200)}\r"
+
+    texts = {doc_id: [random_line() for _ in range(draw.randint(1, 9))] for doc_id in draw.sample(range(-50, 500), 80)}
+    for doc_id, lines in texts.items():
+        for line in lines:
+            holders[key(line)].add(doc_id)
+    expected = []
+    for doc_id, lines in texts.items():
+        kept = [line for line in lines if len(key(line)) < 10 or doc_id == min(holders[key(line)])]
+        expected.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
+    given = documents(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in texts.items()])
+    assert_same_rows(drop_repeated_lines(given).select(RESULT), expected)
+
+
 def test_only_the_first_document_keeps_a_shared_line(spark):
     rows = [
         (3, "own line of three\n \tALL RIGHTS RESERVED\r\nshort\n\nÉCOLE NORMALE"),

@@ -1,7 +1,7 @@
 import pytest
 
 import corpus_pipeline
-from tests.compare import tuples
+from tests.compare import assert_same_rows, tuples
 from tests.llm.corpus import documents, odd_rows, prose
 from tidysheets.llm.frames import store
 
@@ -32,7 +32,26 @@ def test_each_stage_removes_what_it_is_for_and_clean_documents_are_packed(spark)
     assert tuples(filtered[2].where("doc_id = 103").select("text", "n_chars")) == [(prose(103), len(prose(103)))]
 
 
-def test_every_stage_copes_with_odd_rows_as_its_own_input(spark):
+def test_every_stage_treats_odd_rows_as_it_says(spark):
+    long, shared = prose(1, 30_000), "a line that is shared"
+    text, twice = prose(2).replace("\n", " "), (4, f"{prose(3)}\n{shared}")
+    rows = [(1, None), (2, ""), (3, "12 34"), twice, twice, (5, long), (6, f"{text}\n{shared}"), (None, shared)]
+    given, stages = documents(spark, rows, clashing=True), dict(corpus_pipeline.STAGES)
+    expected = {
+        "quality_rules": rows[3:7],
+        "language_id": rows[3:],
+        "line_dedup": [(1, ""), *rows[1:6], (6, text), (None, "")],
+        "simhash_near_dedup": [rows[0], rows[2], *rows[4:]],
+    }
+    for name, kept in expected.items():
+        result = stages[name](spark, given, "")
+        assert result.dtypes == given.dtypes
+        assert_same_rows(result.select("doc_id", "text"), kept)
+    first_pieces = stages["packing"](spark, given, "").where("start = 0").selectExpr("doc_id", "doc_tokens = 1")
+    assert_same_rows(first_pieces, [(doc_id, not text) for doc_id, text in rows])
+
+
+def test_no_stage_fails_on_awkward_texts(spark):
     given = documents(spark, odd_rows(), clashing=True)
     for _, stage in corpus_pipeline.STAGES:
         assert len(stage(spark, given, "").collect()) > 0
