@@ -24,6 +24,7 @@ from tidysheets.llm.frames import TEXT, store
 from tidysheets.llm.texts import rebatch, scramble, split_words
 from tidysheets.operators.combining import aggregate, union_all
 from tidysheets.session import new_folder
+from tidysheets.sources.files import remove_folder
 
 # No phrase reaches across punctuation or the end of a line.
 BOUNDARIES = r"[.,;:!?\x0A-\x0D]"
@@ -72,12 +73,11 @@ class Schedule:
     needlessly. A slot's step never changes, so each counter still runs for exactly one cycle, and counts stay exact.
     """
 
-    def __init__(self, cycle: int, slot_bits: int):
-        self.cycle, self.slot_bits, self.end = cycle, slot_bits, cycle
-        self.ready = np.full(2**slot_bits, NEVER, np.uint8)
+    def __init__(self, cycle: int, ready: np.ndarray):
+        self.cycle, self.ready, self.end = cycle, ready, cycle
 
     def slots(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> (64 - self.slot_bits)).astype(np.int32)
+        return (hashes >> (65 - len(self.ready).bit_length())).astype(np.int32)
 
     def promote(self, frequent: DataFrame, step: int) -> None:
         """Let the `frequent` phrases be extended from `step` on. Their slots reach the driver as a bitmap."""
@@ -112,23 +112,27 @@ def count_phrases(
     sizes = blocks.selectExpr("shard", "explode(totals) AS (lang, n)")
     shard_words = dict(aggregate(sizes, ["shard"], "sum(n)").collect()) or {0: 0}
     cycle, words = sorted(shard_words), sum(shard_words.values())
-    schedule = Schedule(len(cycle), min(max(words // 8, 2**10).bit_length(), max_slot_bits))
+    slot_bits = min(max(words // 8, 2**10).bit_length(), max_slot_bits)
+    schedule = Schedule(len(cycle), np.full(2**slot_bits, NEVER, np.uint8))
     buckets = 1 + words * max_words // PHRASES_PER_BUCKET
     hashed = blocks.selectExpr("*", "zip_with(langs, words, (lang, word) -> xxhash64(lang, word)) AS hashes")
 
-    step, still_open, closed = 0, [], []
+    step, still_open, closed, scratch = 0, [], [], new_folder(spark, "counters")
     while step < schedule.end:
-        shipped = spark.sparkContext.broadcast(schedule)
-        scan = partial(_scan, schedule=shipped, step=step, max_words=max_words, buckets=buckets)
+        shipped = spark.sparkContext.broadcast(schedule.ready)
+        scan = partial(_scan, ready=shipped, cycle=len(cycle), step=step, max_words=max_words, buckets=buckets)
         seen = hashed.where(f"shard = {cycle[step % len(cycle)]}").mapInArrow(scan, from_arrow_schema(MESSAGES))
-        state = store(_added_up(union_all([seen, *still_open]), step, min_count))
+        state = store(_added_up(union_all([seen, *still_open]), step, min_count), f"{scratch}/{step}")
         shipped.destroy()
+        if step:
+            remove_folder(spark, f"{scratch}/{step - 1}")
         frequent = state.selectExpr("inline(frequent)")
-        closed.append(frequent.where(f"last_step = {step}"))
+        if step >= len(cycle) - 1:
+            closed.append(store(frequent.where(f"last_step = {step}").drop("slot").hint("rebalance")))
         still_open = [state.where("counters IS NOT NULL").select(*MESSAGES.names)]
         step += 1
         schedule.promote(frequent, step)
-    return PhraseCounts(store(union_all(closed).drop("slot")), aggregate(sizes, ["lang"], "sum(n) AS n"), step)
+    return PhraseCounts(store(union_all(closed)), aggregate(sizes, ["lang"], "sum(n) AS n"), step)
 
 
 def _stored_blocks(documents: DataFrame, shards: int, block_bytes: int) -> DataFrame:
@@ -160,10 +164,10 @@ def _encoded(batch: pa.RecordBatch, shard: int) -> pa.RecordBatch:
 
 
 def _scan(
-    batches: Iterator[pa.RecordBatch], schedule: Broadcast, step: int, max_words: int, buckets: int
+    batches: Iterator[pa.RecordBatch], ready: Broadcast, cycle: int, step: int, max_words: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     for block in (block for batch in batches for block in batch.to_struct_array()):
-        parts, hashes = zip(*_open_counters(block, schedule.value, step, max_words))
+        parts, hashes = zip(*_open_counters(block, Schedule(cycle, ready.value), step, max_words))
         bucket = scramble(np.concatenate(hashes)) % buckets
         counters = pa.concat_batches(parts).take(np.argsort(bucket))
         numbers, sizes = np.unique(bucket, return_counts=True)
