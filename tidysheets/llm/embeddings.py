@@ -2,15 +2,15 @@
 
 Vectors are scaled to length 1 and turned onto their principal axes, which keeps every cosine and puts most of the
 variation into the leading dimensions. Each label is sorted along the first axis and cut into tiles of bounded size.
-Two tiles meet only if their ranges along that axis are near enough for a link. They are then multiplied a few
-dimensions at a time: what the other dimensions can add is at most the product of the suffix norms, and the work
-stops where even that cannot reach the threshold.
+Two tiles meet in a task, and there two of their small patches, only if their ranges along that axis are near enough
+for a link. Patches are multiplied a few dimensions at a time: what the other dimensions can add is at most the product
+of the suffix norms, and the work stops where even that cannot reach the threshold.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +21,17 @@ from tidysheets.llm.frames import store
 from tidysheets.llm.links import Pairs, spanning_links, with_group_minimum
 from tidysheets.operators.combining import aggregate, join_lookup
 
-TILE_VALUES = 2**18
+# A tile is copied to every tile that it meets, so tiles are as large as a task comfortably holds.
+TILE_VALUES = 2**21
 PATCH_ROWS = 256
 DIMENSIONS_PER_STEP = 16
 
 # Far above the rounding error of the rotation. Bounds allow for it, and pairs this near are checked without rotation.
 SLACK = 1e-9
 
+# Rows find their result by 128 bits, so that their vectors need not travel again.
+DIGEST = "array(xxhash64(label, vector), xxhash64(1, vector, label))"
+
 TILE = "group_id bigint, low double, high double, nodes binary, copies binary, vectors binary"
 
 
@@ -49,9 +53,9 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.93, tile_va
         "CAST(vec_id AS BIGINT) AS vec_id", "label", "CAST(embedding AS ARRAY<DOUBLE>) AS vector"
     )
     finite = "forall(vector, value -> coalesce(abs(value) < double('inf'), false))"
-    usable = rows.where(f"label IS NOT NULL AND {finite} AND exists(vector, value -> value != 0)")
-    distinct = aggregate(usable, ["label", "vector"], "min(vec_id) AS first", "count(*) AS copies")
-    distinct = store(distinct.withColumn("node", F.monotonically_increasing_id()))
+    usable = f"label IS NOT NULL AND {finite} AND exists(vector, value -> value != 0)"
+    distinct = aggregate(rows.where(usable), ["label", "vector"], "min(vec_id) AS first", "count(*) AS copies")
+    distinct = store(distinct.selectExpr("*", f"{DIGEST} AS digest", "monotonically_increasing_id() AS node"))
 
     axes = principal_axes(distinct)
     tiles = store(_tiles(distinct, axes, tile_values).withColumn("tile", F.monotonically_increasing_id()))
@@ -60,8 +64,9 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.93, tile_va
 
     groups = with_group_minimum(distinct, found.selectExpr("node AS a", "root AS b"))
     links = aggregate(found, ["node"], "sum(links) AS links")
-    results = distinct.drop("first").join(groups, "node").join(links, "node", "left")
-    return join_lookup(rows, results, ["label", "vector"], "left").selectExpr(
+    results = distinct.select("node", "digest", "copies").join(groups, "node").join(links, "node", "left")
+    narrow = rows.selectExpr("vec_id", f"if({usable}, {DIGEST}, NULL) AS digest")
+    return join_lookup(narrow, results, ["digest"], "left").selectExpr(
         "vec_id",
         "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
         "coalesce(first, vec_id) AS component_id",
@@ -114,42 +119,54 @@ def _tiles(distinct: DataFrame, axes: np.ndarray, tile_values: int) -> DataFrame
         matrices = (vector.values.to_numpy()[None] for vector in vectors)
         return pa.array([_rotated(_rescaled(matrix), axes[:, :1])[0, 0] for matrix in matrices], pa.float64())
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first = 0
-            for (group_id, size), run in groupby(zip(batch["group_id"].to_pylist(), batch["size"].to_pylist())):
-                end, step = first + sum(1 for _ in run), max(tile_values // size, 1)
-                for tile in (batch[start : min(start + step, end)] for start in range(first, end, step)):
-                    ends = {"low": tile["leading"][:1], "high": tile["leading"][-1:]}
-                    columns = {"nodes": tile["node"], "copies": tile["copies"], "vectors": tile["vector"].flatten()}
-                    packed = {name: [values.to_numpy().tobytes()] for name, values in columns.items()}
-                    yield pa.record_batch({"group_id": [group_id]} | ends | packed)
-                first = end
+            starts = np.flatnonzero(np.diff(batch["group_id"].to_numpy(), prepend=-1))
+            yield from (batch[first:end] for first, end in pairwise([*starts, batch.num_rows]))
+
+    def packed(tile: pa.RecordBatch) -> pa.RecordBatch:
+        ends = {"group_id": tile["group_id"][:1], "low": tile["leading"][:1], "high": tile["leading"][-1:]}
+        columns = {"nodes": tile["node"], "copies": tile["copies"], "vectors": tile["vector"].flatten()}
+        return pa.record_batch(ends | {name: [values.to_numpy().tobytes()] for name, values in columns.items()})
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in groupby(runs(batches), key=lambda run: run["group_id"][0].as_py()):
+            rest = []
+            for run in group:
+                rows, step = pa.concat_batches([*rest, run]), max(tile_values // run["size"][0].as_py(), 1)
+                full = rows.num_rows - rows.num_rows % step
+                yield from (packed(rows[start : start + step]) for start in range(0, full, step))
+                rest = [rows[full:]] if full < rows.num_rows else []
+            yield from map(packed, rest)
 
     sized = distinct.withColumn("size", F.size("vector"))
     placed = join_lookup(sized, aggregate(sized, ["label", "size"], "min(node) AS group_id"), ["label", "size"])
     placed = placed.drop("label", "first").withColumn("leading", F.arrow_udf(leading, "double")("vector"))
     order = ["group_id", "leading", "node"]
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(cut, TILE)
+    # One range for each nearly full tile, unless the pairs of so few would leave cores idle.
+    (values,) = sized.selectExpr("coalesce(sum(size), 0)").first()
+    cores = sized.sparkSession.sparkContext.defaultParallelism
+    ranges = max(math.ceil(values / (0.9 * tile_values)), math.isqrt(2 * cores))
+    return placed.repartitionByRange(ranges, *order).sortWithinPartitions(*order).mapInArrow(cut, TILE)
 
 
 def _tile_pairs(tiles: DataFrame, threshold: float) -> DataFrame:
-    """Both tiles of each pair that can hold a link. Pairs are found on the ranges alone, and spread by both ids."""
-    reach = math.sqrt(2 - 2 * threshold + 2 * SLACK)
+    """Both tiles of each pair that can hold a link. A tile that meets itself has no `right` one."""
+    reach = _reach(threshold)
     ranges = tiles.select("group_id", "tile", "low", "high")
     near = f"a.group_id = b.group_id AND a.tile <= b.tile AND greatest(a.low - b.high, b.low - a.high) <= {reach}D"
     pairs = ranges.alias("a").join(ranges.alias("b"), F.expr(near))
-    pairs = pairs.selectExpr("a.tile AS left_tile", "b.tile AS right_tile")
+    pairs = pairs.selectExpr("a.tile AS left_tile", "nullif(b.tile, a.tile) AS right_tile")
     for side in ("left", "right"):
-        contents = tiles.selectExpr(f"tile AS {side}_tile", f"struct(tile, nodes, copies, vectors) AS {side}")
-        pairs = join_lookup(pairs, contents, [f"{side}_tile"])
+        contents = tiles.selectExpr(f"tile AS {side}_tile", f"struct(nodes, copies, vectors) AS {side}")
+        pairs = join_lookup(pairs, contents, [f"{side}_tile"], "left")
     return pairs.select("left", "right")
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], axes: np.ndarray, threshold: float) -> Iterator[pa.RecordBatch]:
     """For each node with links in a pair of tiles: the rows it `links` to there, and a `root` that it reaches."""
     for left, right in (pair for batch in batches for pair in zip(batch["left"], batch["right"])):
-        sides = [left] if left["tile"] == right["tile"] else [left, right]
+        sides = [left, right] if right.is_valid else [left]
         nodes, copies, vectors = (
             np.concatenate([np.frombuffer(side[name].as_buffer(), dtype) for side in sides])
             for name, dtype in (("nodes", np.int64), ("copies", np.int64), ("vectors", np.float64))
@@ -175,7 +192,10 @@ def _links(vectors: np.ndarray, left_size: int, axes: np.ndarray, threshold: flo
     for top in range(0, left_size, PATCH_ROWS):
         patch = rotated[top : min(top + PATCH_ROWS, left_size)]
         for side in range(top if left_size == len(vectors) else left_size, len(vectors), PATCH_ROWS):
-            (rows, columns), cosines = close_pairs(patch, rotated[side : side + PATCH_ROWS], threshold)
+            other = rotated[side : side + PATCH_ROWS]
+            if max(other[0, 0] - patch[-1, 0], patch[0, 0] - other[-1, 0]) > _reach(threshold):
+                continue
+            (rows, columns), cosines = close_pairs(patch, other, threshold)
             rows, columns = rows + top, columns + side
             linked = rows < columns
             for pair in np.flatnonzero(linked & (cosines < threshold + SLACK)):
@@ -184,6 +204,11 @@ def _links(vectors: np.ndarray, left_size: int, axes: np.ndarray, threshold: flo
             yield rows[linked], columns[linked]
 
 
+def _reach(threshold: float) -> float:
+    """How far apart two linked unit vectors can be, and so their places along any axis."""
+    return math.sqrt(2 - 2 * threshold + 2 * SLACK)
+
+
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
     """Each vector times a power of two, which is exact, so that its squares neither overflow nor vanish."""
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
