@@ -5,7 +5,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
-from xml.etree.ElementTree import Element, fromstring
+from xml.etree.ElementTree import fromstringlist
 from xml.parsers import expat
 
 from tidysheets.sources.caches import Cache, Cells, OtherCells
@@ -22,8 +22,8 @@ PIECE_BYTES = 2**17
 def read_xlsx_caches(content: bytes, other_cells: OtherCells = OtherCells.REFUSED) -> Iterator[Cache]:
     """Every cache, in numeric order. Raises on reaching a part that is damaged.
 
-    Records are unpacked and parsed piece by piece. So are the parts outside the caches, such as worksheets and images,
-    which are only checked. Of a cache, just the definition with its shared items is held whole.
+    Every part is unpacked and parsed piece by piece, and only a cache's shared items are kept while its records pass.
+    Parts outside the caches, such as worksheets and images, are just checked.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         parts = _Parts(archive)
@@ -47,9 +47,6 @@ class _Parts:
             while piece := member.read(PIECE_BYTES):
                 yield piece
 
-    def read(self, name: str) -> bytes:
-        return b"".join(self.pieces(name))
-
     def check_unread(self) -> None:
         for name in sorted(self.unread):
             for _ in self.pieces(name):
@@ -57,17 +54,24 @@ class _Parts:
 
 
 def _read_cache(parts: _Parts, definition: str, other_cells: OtherCells) -> Cache:
-    fields = _find(fromstring(parts.read(definition)), "cacheField")
-    shared = [
-        [
-            _value(item.tag.rpartition("}")[2], item.attrib, other_cells)
-            for items in _find(field, "sharedItems")
-            for item in items
-        ]
-        for field in fields
-    ]
-    records = _read_records(parts.pieces(_records_part(parts, definition)), shared, other_cells)
-    return Cache([field.attrib["name"] for field in fields], records)
+    headers, shared, open_tags = [], [], []
+
+    def start(tag: str, attributes: dict[str, str]) -> None:
+        # Namespaces vary between producers, so elements go by their local names.
+        name = tag.rpartition(" ")[2]
+        if name == "cacheField":
+            headers.append(attributes["name"])
+            shared.append([])
+        elif open_tags[-1:] == ["sharedItems"] and "cacheField" in open_tags:
+            shared[-1].append(_value(name, attributes, other_cells))
+        open_tags.append(name)
+
+    parser = expat.ParserCreate(namespace_separator=" ")
+    parser.StartElementHandler, parser.EndElementHandler = start, lambda tag: open_tags.pop()
+    for piece in parts.pieces(definition):
+        parser.Parse(piece, False)
+    parser.Parse(b"", True)
+    return Cache(headers, _read_records(parts.pieces(_records_part(parts, definition)), shared, other_cells))
 
 
 def _read_records(xml: Iterator[bytes], shared: list[Cells], other_cells: OtherCells) -> Iterator[Cells]:
@@ -102,8 +106,8 @@ def _read_records(xml: Iterator[bytes], shared: list[Cells], other_cells: OtherC
 
 
 def _records_part(parts: _Parts, definition: str) -> str:
-    links_part = parts.read(f"{CACHE_FOLDER}/_rels/{posixpath.basename(definition)}.rels")
-    links = _find(fromstring(links_part), "Relationship")
+    links_part = parts.pieces(f"{CACHE_FOLDER}/_rels/{posixpath.basename(definition)}.rels")
+    links = fromstringlist(links_part).findall(".//{*}Relationship")
     if not links:
         raise ValueError(f"{definition} links to no records")
     link = max(links, key=lambda candidate: candidate.get("Type", "").endswith("pivotCacheRecords"))
@@ -123,8 +127,3 @@ def _value(kind: str, attributes: dict[str, str], other_cells: OtherCells, share
     if kind == "m" or (kind in OTHER_KINDS and other_cells is OtherCells.EMPTY):
         return None
     raise ValueError(f"unknown kind of cell: {kind}")
-
-
-def _find(parent: Element, local_name: str) -> list[Element]:
-    """Namespaces vary between producers, so elements go by their local names."""
-    return parent.findall(f".//{{*}}{local_name}")
