@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from tests import by_hand
-from tests.builders import bronze_row, frame, records, sheet, workbook, write_table, xlsx
+from tests.builders import bronze_row, frame, records, sheet, workbook, write_inputs, write_table, xlsx
 from tests.compare import assert_same_rows, tuples
 from tidysheets.model import DATASETS, DIESEL, OIL
 from tidysheets.plans import intake
@@ -150,6 +150,14 @@ def test_refreshing_and_then_following_accounts_for_every_download(spark, sample
     assert_same_rows(refresh_then_follow_downloads(spark, sample_dir, out=lake.root), expected)
 
 
+def test_a_second_refresh_of_a_followed_lake_is_caught_up_again(spark, lake, tmp_path):
+    early, late = books(1, 2)
+    data_dir = write_inputs(tmp_path, workbooks=[early | {"received_at": datetime(2025, 3, 31)}, late])
+    for _ in range(2):
+        handled = refresh_then_follow_downloads(spark, data_dir, out=lake.root, deliveries=1)
+    assert_same_rows(handled, [(1, "refresh", True, 24, 12, 234.0), (2, "stream", True, 24, 12, 234.0)])
+
+
 def test_files_that_were_fetched_twice_are_withdrawn_from_every_layer(spark, data_dir, lake):
     fetched, repeats, years = set(), set(), defaultdict(list)
     for book in sorted(by_hand.workbooks(data_dir), key=lambda book: (book["received_at"], book["workbook_id"])):

@@ -62,9 +62,11 @@ def add_workbooks(
 
 
 def add_folder(folder: str, lake: Lake, repair: bool = True) -> int:
-    """`add_workbooks` for the files below a folder, with cells of any kind. Those on record are not even opened."""
+    """Like `add_workbooks`, for the files below a folder, with cells of any kind. Those on record are not opened."""
     with staged(unhandled(list_workbook_files(lake.spark, folder), lake)) as new:
-        return add_workbooks(with_contents(new, folder), lake, "folder", repair, all_cell_kinds=True)
+        if count := new.count():
+            _add_decoded(decode_downloads(with_contents(new, folder), all_cell_kinds=True), lake, "folder", repair)
+    return count
 
 
 def withdraw_workbooks(workbooks: DataFrame, lake: Lake) -> None:

@@ -103,8 +103,8 @@ def query_gold_period(
 
     `reported` counts the volumes behind each sum and `unreported` the empty months.
     """
-    lake = _load_both_gold(data_dir, Lake(spark, out))
-    return volumes_in_period(both_datasets(lake.scan_gold), first_month, last_month)
+    lake, years = _load_both_gold(data_dir, Lake(spark, out)), range(first_month.year, last_month.year + 1)
+    return volumes_in_period(both_datasets(lambda dataset: lake.scan_gold(dataset, years)), first_month, last_month)
 
 
 def combine_fuels(oil: DataFrame, diesel: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The layered store: `<root>/<layer>/<table>`, on any file system that Spark can reach."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Container
 from dataclasses import replace
 from datetime import datetime
 
@@ -109,9 +109,11 @@ class Lake:
         table = self.gold(dataset)
         table.append(stored_gold(lay_out(table, silver)), **_sources_fact(silver), **facts)
 
-    def scan_gold(self, dataset: Dataset) -> DataFrame:
-        """A stored gold table with each row's lineage; filter on `year` to skip the other years' files."""
-        return self.gold(dataset).read().drop("bucket")
+    def scan_gold(self, dataset: Dataset, years: Container[int | None] | None = None) -> DataFrame:
+        """A stored gold table with each row's lineage. The files of other `years` are neither listed nor read."""
+        table = self.gold(dataset)
+        partitions = None if years is None else {partition for partition in table.sizes() if partition[0] in years}
+        return table.read(partitions).drop("bucket")
 
 
 def lay_out(table: BucketedTable, silver: DataFrame) -> DataFrame:

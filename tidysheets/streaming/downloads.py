@@ -1,6 +1,8 @@
 """Taking workbooks to gold as they are downloaded."""
 
+import uuid
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,9 +23,12 @@ from tidysheets.streaming.feeds import compact_now_and_then, replay, start_query
 
 
 def follow_workbooks(
-    workbooks: DataFrame, lake: Lake, interval: str | None = None, all_cell_kinds: bool = False
+    workbooks: DataFrame, lake: Lake, interval: str | None = None, all_cell_kinds: bool = False, name: str = "workbooks"
 ) -> StreamingQuery:
-    """Add to gold each arriving workbook that the lake lacks. Unreadable ones are listed and do not stop the query."""
+    """Add to gold each arriving workbook that the lake lacks. Unreadable ones are listed and do not stop the query.
+
+    Under a new `name`, the query goes through its feed from the start, and so brings back what a refresh has left out.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         add_workbooks(batch, lake, "stream", all_cell_kinds=all_cell_kinds)
@@ -31,7 +36,7 @@ def follow_workbooks(
         compact_now_and_then(batch_id, *lists, *map(lake.gold, DATASETS))
 
     downloads = workbooks.select("workbook_id", "source_id", "file_name", "content")
-    return start_query(downloads, handle, lake, "workbooks", interval)
+    return start_query(downloads, handle, lake, name, interval)
 
 
 @job
@@ -64,8 +69,8 @@ def refresh_then_follow_downloads(
     """
     lake, workbooks = Lake(spark, out), read_input(spark, data_dir, "workbooks")
     run_pipeline(workbooks.where(f"received_at < TIMESTAMP_NTZ '{cut_off.isoformat()}'"), lake, max_unbalanced=None)
-    names = register_gold(lake)
-    replay(data_dir, "workbooks", lake, lambda feed: follow_workbooks(feed, lake), deliveries, mixed_by="workbook_id")
+    names, follow = register_gold(lake), partial(follow_workbooks, lake=lake, name=f"workbooks-{uuid.uuid4().hex}")
+    replay(data_dir, "workbooks", lake, follow, deliveries, mixed_by="workbook_id")
     held = aggregate(
         read_by_name(spark, names),
         ["workbook_id"],
