@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_inputs
 from tests.builders import write_inputs
+from tidysheets.jobs import all_jobs
 from tidysheets.session import build_session
 from tidysheets.sources.lake import Lake
 
@@ -65,6 +66,12 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a job by name on input tables that are given as lists of rows."""
+    return lambda name, **tables: all_jobs()[name](spark, write_inputs(tmp_path, **tables))
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""

@@ -3,22 +3,14 @@
 import math
 from datetime import date, datetime
 
-import pytest
-
-from tests.builders import CLEAN, bronze_row, damaged, revision, sheet, sheet_row, write_inputs
+from tests.builders import CLEAN, bronze_row, damaged, revision, row, sheet, sheet_row
 from tests.compare import assert_same_rows
-from tidysheets.jobs import all_jobs
 from tidysheets.model import DIESEL, OIL
 
 MARKET = ("GÁS", "m3", "ARUVÉ")
 SERIES = (1, *MARKET)
 
 
-def row(*volumes: float | None, year: int = 2020, **columns) -> dict:
-    """A bronze row with these volumes from January on, and nothing in the other months."""
-    return bronze_row([*volumes, *[None] * (12 - len(volumes))], ano=float(year), **columns)
-
-
 def years(*volumes: float, first: int = 2020, **columns) -> list[dict]:
     return [
         row(*volumes[start : start + 12], year=first + start // 12, **columns) for start in range(0, len(volumes), 12)
@@ -29,11 +21,6 @@ def month(number: int, year: int = 2020) -> date:
     return date(year, number, 1)
 
 
-@pytest.fixture
-def run(spark, tmp_path):
-    return lambda name, **tables: all_jobs()[name](spark, write_inputs(tmp_path, **tables))
-
-
 def test_validation_counts_each_rule_on_its_own_rows(run):
     rows = [row(1), row(1), row(-1, estado=None), row(1, combustivel="GÁS (M3)", year=1999), row(1, combustivel=None)]
     rows.append(row(1, vol_total=1.002, source_id=2) | {"ano": 2020.5})
