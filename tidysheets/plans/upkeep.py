@@ -123,6 +123,7 @@ def lookup_stored_series(
         raise ValueError("loads must be at least 1")
     lake, silver = Lake(spark, out), to_silver(read_bronze(spark, data_dir, OIL))
     for load in range(loads):
-        (lake.add_silver if load else lake.write_silver)(OIL, silver.where(f"pmod(source_id, {loads:d}) = {load}"))
+        write = lake.add_silver if load else lake.write_silver
+        write(OIL, silver.where(f"pmod(xxhash64(source_id), {loads:d}) = {load}"))
     revised = keyed_revisions(read_input(spark, data_dir, "oil_revisions")).select(*VERSION_COLUMNS, *SERIES).distinct()
     return series_histories(lake, revised.orderBy(*VERSION_COLUMNS, ascending=False).limit(newest))
