@@ -1,5 +1,6 @@
 """Buckets split as a table grows, so that the work for one key stays bounded."""
 
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
@@ -7,6 +8,7 @@ from urllib.parse import urlparse
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import bronze_row, frame, revision, write_inputs, write_table
 from tests.compare import assert_matches_plain_sql, assert_same_rows, tuples
@@ -14,6 +16,7 @@ from tidysheets.model import MEASURES, OIL, SERIES, SILVER_COLUMNS
 from tidysheets.operators.layers import to_silver
 from tidysheets.plans.corrections import upsert
 from tidysheets.plans.upkeep import series_histories
+from tidysheets.session import stage
 from tidysheets.sources.buckets import MAX_DEPTH
 from tidysheets.sources.inputs import read_bronze
 from tidysheets.sources.lake import Lake
@@ -89,6 +92,16 @@ def test_a_series_with_a_third_of_all_rows_is_set_apart_once(spark, tmp_path):
     assert before < files_of(table) and table.read().count() == 6002
 
 
+def test_a_year_with_few_rows_keeps_one_bucket_beside_large_ones(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), bucket_bytes=BUCKET_BYTES)
+    rows = silver_rows(spark, 0, 4000).withColumn("year", F.expr("if(source_id < 30, 20, nullif(year, 2021))"))
+    lake.write_silver(OIL, stage(rows))
+    buckets = Counter(year for year, _ in lake.silver(OIL).sizes())
+    assert buckets[20] == 1 and min(buckets[2020], buckets[None]) >= 4
+    assert lake.silver(OIL).version().number == 1, "the load was sized well enough to need no split"
+    assert lake.silver(OIL).lookup(rows.where("source_id IN (7, 77)")).count() == 4
+
+
 def test_series_with_nulls_can_be_looked_up(spark, lake):
     lake.add_silver(OIL, to_silver(frame(spark, "bronze_oil", [bronze_row(estado=None, ano=None), bronze_row()])))
     found = lake.silver(OIL).lookup(spark.createDataFrame([(1, "GÁS", "m3", None)], SERIES_SCHEMA))

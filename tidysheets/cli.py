@@ -83,7 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
     lake.add_argument("--lake", required=True, help="root folder of the bronze, silver and gold layers")
     lake.add_argument("--format", default="parquet", choices=FILE_FORMATS, help="of silver and gold (default: parquet)")
     lake.add_argument("--buckets", type=int, help="buckets per year of a new table (default: by the size of its input)")
-    lake.add_argument("--bucket-bytes", type=int, default=BUCKET_BYTES, help="size at which a year's bucket splits")
+    lake.add_argument("--bucket-bytes", type=int, default=BUCKET_BYTES, help="size at which a bucket splits")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument(
         "--save", help="new folder for the whole result as Parquet; without it, the first rows are shown"

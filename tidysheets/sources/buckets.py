@@ -1,11 +1,13 @@
 """Tables that take merges and lookups: partitioned by year, and within a year by a hash of the key.
 
-Buckets are the leaves of a binary tree over the bits of the hash, as in extendible hashing (Fagin and others, 1979).
-Bucket 1 holds all keys, and bucket `n` splits into `2n` and `2n + 1` when it grows too large. So the folder names
-tell where every key belongs, and a merge or a lookup reads a bounded amount for each key, however large the table is.
+A year's buckets are the leaves of a binary tree over the bits of the hash, as in extendible hashing (Fagin and others,
+1979). Bucket 1 holds all keys, and bucket `n` splits into `2n` and `2n + 1` when it grows too large. So the folder
+names tell where every key belongs, a year with few rows stays in one piece, and a merge or a lookup reads a bounded
+amount for each key and year, however large the table is.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -22,12 +24,9 @@ from tidysheets.sources.versions import Partition, Size, Version
 BUCKET_BYTES = 512 * 2**20
 MAX_DEPTH = 16
 
-# How full a split may leave a bucket.
+# How full a split or a full load means to leave a bucket.
 MAX_FILL = 0.75
 
-# A full load guesses its number of buckets from its input, of which it expects a quarter in the largest year.
-LARGEST_YEAR_SHARE = 0.25
-
 # A lookup of up to so many keys names them in a filter, which Parquet holds against statistics and Bloom filters.
 MAX_PUSHED_KEYS = 200
 
@@ -35,13 +34,16 @@ MAX_PUSHED_KEYS = 200
 BLOOM_FILTER_BYTES = 2**18
 BLOOM_FILTER_SIZES = 9
 
+# The values of the partition columns before the bucket: one year, or none in a table that has no years.
+Year = tuple[int | None, ...]
+
 
 @dataclass(frozen=True)
 class BucketedTable(Table):
-    """A bucket is split, in all years, after any write that takes one of its years beyond `bucket_bytes`.
+    """A bucket is split after any write that takes it beyond `bucket_bytes`.
 
-    A full load starts with `buckets`, rounded up to a power of two; without it, their number follows the load's input.
-    The columns in `bloom_by` get Bloom filters.
+    A full load gives each year `buckets`, rounded up to a power of two, or else as many as its share of the input
+    needs. The columns in `bloom_by` get Bloom filters.
     """
 
     partition_by: tuple[str, ...] = ("year", "bucket")
@@ -52,8 +54,12 @@ class BucketedTable(Table):
 
     def with_new_buckets(self, rows: DataFrame) -> DataFrame:
         """Add each row's `bucket` for a full load."""
-        buckets = self.buckets or max(_input_bytes(rows) * LARGEST_YEAR_SHARE / self.bucket_bytes, 1)
-        return rows.selectExpr("*", f"{self._node(min(math.ceil(math.log2(buckets)), MAX_DEPTH))} AS bucket")
+        if self.buckets:
+            return rows.selectExpr("*", f"{self._node(_depth_for(self.buckets))} AS bucket")
+        needed = _input_bytes(rows) / (self.bucket_bytes * MAX_FILL)
+        counts = aggregate(rows, self.partition_by[:-1], "count(*) AS row_count").collect() if needed > 1 else []
+        per_row = needed / max(sum(year.row_count for year in counts), 1)
+        return self._by_year(rows, {year[:-1]: self._node(_depth_for(per_row * year.row_count)) for year in counts})
 
     def with_bucket(self, rows: DataFrame) -> DataFrame:
         """Add the `bucket` in which the stored table keeps each row's key."""
@@ -66,7 +72,8 @@ class BucketedTable(Table):
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows, of all years, whose `bucket_by` columns are among `keys`. Only their buckets are read."""
         keys = keys.select(*self.bucket_by)
-        buckets = {bucket for (bucket,) in self.with_bucket(keys).select("bucket").distinct().collect()}
+        finest = keys.selectExpr(self._node(MAX_DEPTH)).distinct().collect()
+        buckets = {node >> levels for (node,) in finest for levels in range(MAX_DEPTH + 1)}
         rows = self.read({partition for partition in self.sizes() if partition[-1] in buckets})
         if len(few := keys.take(MAX_PUSHED_KEYS + 1)) <= MAX_PUSHED_KEYS:
             for name, values in zip(self.bucket_by, map(set, zip(*few))):
@@ -87,13 +94,12 @@ class BucketedTable(Table):
         super().publish(draft)
         sizes = draft.sizes()
         while large := {at for at, size in sizes.items() if size.bytes > self.bucket_bytes and at[-1] < 2**MAX_DEPTH}:
-            split = _split_nodes(sizes) | self._overfull_nodes(large, sizes)
-            moving = {partition for partition in sizes if partition[-1] in split}
-            self.rearrange(self.clustered(self._in_leaves(self.read(moving), split)), moving)
+            split = _split_nodes(large) | large | self._overfull_nodes(large, sizes)
+            self.rearrange(self.clustered(self._in_leaves(self.read(large), split)), large)
             sizes = self.sizes()
 
-    def _overfull_nodes(self, large: set[Partition], sizes: dict[Partition, Size]) -> set[int]:
-        """These buckets, and all nodes below them that would still be too large, going by their share of the rows.
+    def _overfull_nodes(self, large: set[Partition], sizes: dict[Partition, Size]) -> set[Partition]:
+        """The nodes below these buckets that would still be too large, going by their share of the rows.
 
         So one rewrite mostly does, however much was added. A key that alone is too large ends up at the greatest depth,
         where it is left in peace, and its neighbours in buckets of ordinary size.
@@ -103,24 +109,38 @@ class BucketedTable(Table):
         with staged(aggregate(finest, finest.columns, "count(*) AS row_count")) as counts:
             row_bytes = sum(sizes[place].bytes for place in large) / counts.selectExpr("sum(row_count)").first()[0]
             above = counts.selectExpr("*", f"explode(sequence(1, {MAX_DEPTH})) AS levels")
-            nodes = above.selectExpr("*", "shiftright(finest, levels) AS node").where("node >= bucket")
+            nodes = above.selectExpr("*", "shiftright(finest, levels) AS node").where("node > bucket")
             estimates = aggregate(nodes, [*years, "node"], f"sum(row_count) * {row_bytes}D AS bytes")
-            overfull = estimates.where(f"bytes > {self.bucket_bytes * MAX_FILL}D").select("node").distinct().collect()
-        return {place[-1] for place in large} | {node for (node,) in overfull}
+            return {node[:-1] for node in estimates.where(f"bytes > {self.bucket_bytes * MAX_FILL}D").collect()}
 
     def _node(self, depth: int) -> str:
         hashed = f"CAST(shiftrightunsigned(xxhash64({listed(self.bucket_by)}), {64 - depth}) AS INT)"
         return f"({2**depth} + {hashed})" if depth else "1"
 
-    def _in_leaves(self, rows: DataFrame, split: Collection[int]) -> DataFrame:
-        """Set `bucket` to the first node on each key's way down that is not `split`."""
-        deepest = max(split, default=0).bit_length()
+    def _leaf(self, split: Collection[int]) -> str:
+        """The first node on a key's way down that is not `split`."""
+        deepest = max(split).bit_length()
         leaf = self._node(deepest)
         for depth in reversed(range(deepest)):
             level = sorted(node for node in split if node.bit_length() == depth + 1)
             if len(level) < 2**depth:
                 leaf = f"if({self._node(depth)} IN ({listed(map(str, level))}), {leaf}, {self._node(depth)})"
-        return rows.withColumn("bucket", F.expr(leaf))
+        return leaf
+
+    def _in_leaves(self, rows: DataFrame, split: Iterable[Partition]) -> DataFrame:
+        trees = defaultdict(set)
+        for node in split:
+            trees[node[:-1]].add(node[-1])
+        return self._by_year(rows, {year: self._leaf(nodes) for year, nodes in trees.items()})
+
+    def _by_year(self, rows: DataFrame, leaves: dict[Year, str]) -> DataFrame:
+        """Set each row's `bucket` by the expression for its year. All other years have the one bucket 1."""
+        cases = []
+        for year, leaf in leaves.items():
+            values = ("NULL" if value is None else value for value in year)
+            tests = " AND ".join(f"{name} <=> {value}" for name, value in zip(self.partition_by, values))
+            cases += [f"WHEN {tests or 'true'} THEN {leaf}"] if leaf != self._node(0) else []
+        return rows.withColumn("bucket", F.expr(f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1"))
 
     def _write_options(self) -> dict[str, object]:
         """Parquet adds a Bloom filter where a column has outgrown its dictionary, which otherwise serves as one."""
@@ -130,10 +150,13 @@ class BucketedTable(Table):
         return {f"parquet.bloom.filter.{key}": value for key, value in settings.items()}
 
 
-def _split_nodes(partitions: Iterable[Partition]) -> set[int]:
-    """All nodes above the stored buckets."""
-    buckets = {partition[-1] for partition in partitions}
-    return {bucket >> levels for bucket in buckets for levels in range(1, bucket.bit_length())}
+def _depth_for(buckets: float) -> int:
+    return min(math.ceil(math.log2(max(buckets, 1))), MAX_DEPTH)
+
+
+def _split_nodes(partitions: Iterable[Partition]) -> set[Partition]:
+    """All nodes above these buckets, each after its year."""
+    return {(*year, bucket >> levels) for *year, bucket in partitions for levels in range(1, bucket.bit_length())}
 
 
 def _input_bytes(rows: DataFrame) -> int:
