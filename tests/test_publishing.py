@@ -89,6 +89,23 @@ def test_a_stop_at_any_step_leaves_all_old_or_all_new_rows(spark, tmp_path, monk
     assert step >= 3 and seen(table, name) == [new, new]
 
 
+def test_if_the_name_cannot_be_turned_the_path_keeps_the_old_rows_too(spark, tmp_path, monkeypatch):
+    table, sql = registered(spark, tmp_path, "unturned"), SparkSession.sql
+
+    def refusing(session: SparkSession, statement: str):
+        if statement.startswith("ALTER VIEW"):
+            raise Stopped
+        return sql(session, statement)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(SparkSession, "sql", refusing)
+        for write, _ in WRITES.values():
+            with pytest.raises(Stopped):
+                write(table)
+            assert seen(table, "unturned") == [OLD, OLD]
+    assert table.roll_back() and seen(table, "unturned") == [OLD[1:], OLD[1:]]
+
+
 def test_names_follow_merges_new_years_and_compactions_of_any_writer(spark, lake):
     load_gold_directly(frame(spark, "bronze_oil", [bronze_row(), bronze_row(ano=None)]), lake, OIL)
     for name in ("first_name", "second_name"):

@@ -93,3 +93,9 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder with all that is in it. Only for folders that the caller has made itself in this run."""
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)
+
+
+def remove_file(spark: SparkSession, path: str) -> None:
+    """Like `remove_folder`, for a single file."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, False)

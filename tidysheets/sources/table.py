@@ -162,7 +162,8 @@ class Table:
     ) -> Version:
         if current is None:
             return self.draft(rows, **facts)
-        if (current.schema.names, current.partition_by, current.fmt) != (rows.columns, self.partition_by, self.fmt):
+        stored = (current.schema.simpleString(), current.partition_by, current.fmt)
+        if stored != (rows.schema.simpleString(), self.partition_by, self.fmt):
             raise ValueError(f"{self.path} holds a table with other columns, partitions or format")
         added = self.draft(rows)
         kept = (folder for folder in current.folders if folder.partition not in partitions)
@@ -172,11 +173,16 @@ class Table:
         """The files of `old` stay for now, as queries may still be reading them."""
         if old and old.number >= new.number:
             raise ValueError(f"{self.path} has been written since this draft was")
-        entry, receipt = CatalogEntry(self.spark, self.path), [kept and kept.to_json() for kept in (new, previous)]
+        entry, receipt = CatalogEntry(self.spark, self.path), self._receipt_path(new.number)
         turn_names = entry.exists() and entry.prepare(new)
-        files.publish_text(self.spark, f"{self._load_path(new.number)}/_receipt.json", json.dumps(receipt))
+        files.publish_text(self.spark, receipt, json.dumps([kept and kept.to_json() for kept in (new, previous)]))
         if turn_names:
-            self.spark.sql(turn_names)
+            try:
+                self.spark.sql(turn_names)
+            except BaseException:
+                # The write has failed, so the path must not show it either.
+                files.remove_file(self.spark, receipt)
+                raise
         for path in sorted(_made_here[self.path] - self._paths(old, new, previous)):
             _made_here[self.path].remove(path)
             files.remove_folder(self.spark, path)
@@ -184,7 +190,7 @@ class Table:
     def _receipt(self) -> tuple[Version | None, Version | None]:
         """The published version, and the one to which a rollback would return."""
         for number in self._loads():
-            if text := files.read_text(self.spark, f"{self._load_path(number)}/_receipt.json"):
+            if text := files.read_text(self.spark, self._receipt_path(number)):
                 return tuple(stored and Version.from_json(stored) for stored in json.loads(text))
         return None, None
 
@@ -206,6 +212,9 @@ class Table:
     def _load_path(self, number: int) -> str:
         return f"{self.path}/{LOAD}={number}"
 
+    def _receipt_path(self, number: int) -> str:
+        return f"{self._load_path(number)}/_receipt.json"
+
     def _paths(self, *versions: Version | None) -> set[str]:
         """The folders with the files and receipts of these versions, and the loads in which they lie."""
         paths = set()
