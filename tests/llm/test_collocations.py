@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_matches_plain_sql, assert_same_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, stored_documents
 from tidysheets.llm import phrase_counts
 from tidysheets.llm.collocations import mine_collocations, score_phrases
@@ -100,8 +100,8 @@ def test_without_words_there_are_no_collocations(spark, rows):
     assert mine_collocations(documents(spark, rows)).collect() == []
 
 
-def test_the_sample_ranks_as_by_brute_force(spark, sample_dir):
+def test_the_sample_ranks_as_by_brute_force_and_by_sql(spark, sample_dir):
     rows = [(row["doc_id"], row["text"], row["lang"]) for row in stored_documents(sample_dir)]
     found = phrase_collocations(spark, sample_dir)
-    assert {kind for name, kind in found.dtypes if name not in ("lang", "phrase")} == {"bigint"}
+    assert_matches_plain_sql(phrase_collocations, found, sample_dir)
     assert_same_rows(found, plain_collocations(rows, min_count=10, max_words=3, top=2000))

@@ -131,6 +131,27 @@ def test_every_sequence_but_one_ends_at_its_window_and_every_token_is_placed_onc
     assert placed == [(document, step) for document, length in enumerate(lengths) for step in range(length)]
 
 
+def plain_packer(lengths: list[int], windows: list[int]) -> list[tuple[int, list[int]]]:
+    """The window and the piece lengths of each sequence, by searching all that is left for every choice."""
+    sequences = [(windows[-1], [windows[-1]])] * sum(length // windows[-1] for length in lengths)
+    left = [rest for length in lengths if (rest := length % windows[-1])]
+    while left:
+        window, taken = min(size for size in windows if size >= max(left)), []
+        while left and (gap := window - sum(taken)):
+            chosen = max((length for length in left if length <= gap), default=min(left))
+            left.remove(chosen)
+            left += [chosen - gap] * (chosen > gap)
+            taken.append(min(chosen, gap))
+        sequences.append((window, taken))
+    return sorted(sequences)
+
+
+def test_the_sequences_equal_those_of_a_plain_packer(spark, sample_dir):
+    lengths = [len(plain_ids(row["text"], 1)) for row in stored_documents(sample_dir)]
+    sequences = padded_sequences(pack_documents(spark.read.parquet(f"{sample_dir}/documents.parquet")), pad_id=0)
+    assert sorted(tuples(sequences.select("window", "piece_lengths"))) == plain_packer(lengths, [512, 1024, 2048])
+
+
 def test_long_windows_take_their_filling_from_shorter_tiers():
     tiers = fill_tiers([12, 4, 7, 1, 3, 1], [4, 8, 16])
     lengths = {window: [[piece.length for piece in sequence] for sequence in tier] for window, tier in tiers.items()}
