@@ -73,11 +73,11 @@ def test_a_stream_after_a_refresh_decodes_and_loads_only_what_is_new(spark, lake
     assert tuples(lake.table("rejected", "unreadable_workbooks").read().select("workbook_id")) == [(UNREADABLE_ID,)]
 
 
-def test_a_refresh_after_additions_starts_the_record_afresh_and_gold_is_not_searched(spark, lake, monkeypatch):
+def test_a_refresh_after_additions_starts_the_record_afresh_and_no_table_is_searched(spark, lake, monkeypatch):
     add_workbooks(downloads(spark, 1, 2), lake, "stream")
     run_pipeline(downloads(spark, 2, 3), lake)
     with monkeypatch.context() as patch:
-        patch.setattr(lake, "scan_gold", None)
+        patch.setattr(intake, "_stored_ids", None)
         assert [add_workbooks(downloads(spark, *ids), lake, "stream") for ids in ((1, 2, 3), (1, 4))] == [1, 1]
     assert_gold_holds_once(lake, 1, 2, 3, 4)
 
@@ -94,6 +94,17 @@ def test_an_addition_that_stops_between_two_tables_is_completed_and_not_doubled(
     assert lake.table("rejected", "unreadable_workbooks").read().count() == 1
 
 
+def test_all_layers_of_a_refreshed_lake_take_an_addition_once_even_after_a_stop(spark, lake, monkeypatch):
+    run_pipeline(downloads(spark, 1), lake)
+    without_source = downloads(spark, 1, 2).drop("source_id")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
+        failing_for(patch, lake.silver(DIESEL))
+        add_workbooks(without_source, lake, "stream")
+    add_workbooks(without_source, lake, "stream")
+    expected = [(layer, n, rows) for n in (1, 2) for layer, rows in (("bronze", 3), ("silver", 3), ("gold", 36))]
+    assert_same_rows(layer_rows(lake).groupBy("layer", "workbook_id").count(), expected)
+
+
 def test_workbooks_that_came_as_sheets_are_not_loaded_again(spark, lake):
     run_pipeline(frame(spark, "sheet_rows", sheet(OIL.sheet, 2) + sheet(DIESEL.sheet, 1, 2)), lake)
     for workbook_id in (2, 1):

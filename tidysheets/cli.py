@@ -107,7 +107,7 @@ def _add_loading_commands(commands, lake: argparse.ArgumentParser) -> None:
     refresh.add_argument("--max-unbalanced", type=float, default=0.5, help="share of rows that may fail to add up")
     refresh.set_defaults(action=_refresh)
 
-    add = commands.add_parser("add", parents=[repair], help="add to gold the files of a folder that it lacks")
+    add = commands.add_parser("add", parents=[repair], help="add the files of a folder that the lake lacks")
     add.set_defaults(action=_add)
 
     periods = commands.add_parser("periods", parents=[files], help="load workbooks of another layout, such as quarters")
@@ -135,7 +135,7 @@ def _add_upkeep_commands(commands, lake: argparse.ArgumentParser) -> None:
     tables = argparse.ArgumentParser(add_help=False, parents=[lake])
     tables.add_argument("tables", nargs="+", metavar="table", help=f"path in the lake, such as gold/{OIL.name}")
 
-    compaction = commands.add_parser("compact", parents=[lake], help="fold the small files of gold into large ones")
+    compaction = commands.add_parser("compact", parents=[lake], help="fold small files into large ones, in all layers")
     compaction.set_defaults(action=_compact)
 
     withdraw = commands.add_parser("withdraw", parents=[lake], help="take workbooks out of bronze, silver and gold")
@@ -230,9 +230,8 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    lake = _lake(spark, arguments)
-    for dataset in DATASETS:
-        compact(lake.gold(dataset))
+    for table in _lake(spark, arguments).layers():
+        compact(table)
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:

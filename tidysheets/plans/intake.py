@@ -1,11 +1,12 @@
 """Which workbooks a lake holds: adding those that it lacks, and withdrawing those that it should not have.
 
 A refresh and all later additions share one record, `state/handled_workbooks`, so no workbook is decoded or loaded
-twice. It is written after gold, and notes the state of gold that it describes. If gold has moved on without it, as
-after a crash between the two, the next addition also looks at the ids in gold itself. A full reload of gold voids it.
+twice. An addition marks each table that it writes, and the record last. If a table's mark is not the record's, as after
+a crash between the two, the next addition also looks at the ids in that table. A full reload of gold voids the record.
 """
 
 import uuid
+from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,17 +14,20 @@ from pyspark.sql import DataFrame
 from tidysheets.functions.text import quote
 from tidysheets.model import DATASETS, Dataset
 from tidysheets.operators.caches import unreadable_workbooks, workbook_verdicts
-from tidysheets.operators.combining import aggregate, join_lookup
+from tidysheets.operators.combining import aggregate, join_lookup, union_all
 from tidysheets.operators.layers import to_silver
 from tidysheets.plans.extract import UNREADABLE, bronze_rows, decode_downloads
-from tidysheets.session import for_each_dataset, side_by_side, staged
+from tidysheets.session import side_by_side, staged
 from tidysheets.sources.buckets import BucketedTable
 from tidysheets.sources.folders import list_workbook_files, with_contents
-from tidysheets.sources.lake import Lake, both_datasets
+from tidysheets.sources.lake import Lake
 from tidysheets.sources.table import Table
 
 BY_ID = ("workbook_id",)
 
+# The mark of a record that lacks some of the workbooks in the tables. No table has it.
+INCOMPLETE = "incomplete"
+
 
 def handled_workbooks(lake: Lake) -> BucketedTable:
     """Each handled download's id, name and format, whether it was `readable`, and what it was `loaded_by`."""
@@ -34,7 +38,7 @@ def record_refresh(verdicts: DataFrame, lake: Lake, run_id: str) -> None:
     """Start the record afresh with the workbooks from which both gold tables have just been loaded in full."""
     record = handled_workbooks(lake)
     rows = record.clustered(record.with_new_buckets(_entries(verdicts, "refresh")))
-    record.replace(rows, run_id, origins=_gold_origins(lake), additions=[None] * len(DATASETS))
+    record.replace(rows, run_id, origins=_gold_origins(lake))
 
 
 def unhandled(downloads: DataFrame, lake: Lake) -> DataFrame:
@@ -47,10 +51,10 @@ def unhandled(downloads: DataFrame, lake: Lake) -> DataFrame:
 def add_workbooks(
     workbooks: DataFrame, lake: Lake, loaded_by: str, repair: bool = True, all_cell_kinds: bool = False
 ) -> int:
-    """Add to gold the workbooks that the lake has not handled yet, and return their number. It is safe to repeat.
+    """Add the workbooks that the lake has not handled yet, and return their number. It is safe to repeat.
 
     Workbooks are told apart by id alone, and an id that comes twice counts once. Unreadable ones are listed once, and
-    count as handled. Bronze and silver stay as the last refresh left them.
+    count as handled. The rows go to gold, and to bronze and silver too if gold was refreshed from workbooks with them.
     """
     with staged(unhandled(aggregate(workbooks, BY_ID, "count(*) AS copies"), lake)) as new:
         count, most_copies = new.selectExpr("count(*)", "max(copies)").first()
@@ -80,33 +84,49 @@ def withdraw_workbooks(workbooks: DataFrame, lake: Lake) -> None:
         if table.exists() and (touched := table.partitions_of(join_lookup(table.read(), ids, BY_ID, "left_semi"))):
             table.overwrite(table.clustered(join_lookup(table.read(touched), ids, BY_ID, "left_anti")), touched)
 
-    tables = [layer(dataset) for layer in (lake.gold, lake.silver, lake.bronze) for dataset in DATASETS]
     with staged(workbooks.select(*BY_ID).distinct()) as listed:
-        side_by_side(lake.spark, *(partial(withdraw, table.as_stored(), listed) for table in tables))
+        side_by_side(lake.spark, *(partial(withdraw, table.as_stored(), listed) for table in lake.layers()))
 
 
 def _add_decoded(decoded: DataFrame, lake: Lake, loaded_by: str, repair: bool) -> None:
-    record, applies, addition = handled_workbooks(lake), _record_applies(lake), uuid.uuid4().hex
-    is_complete = record.facts()["additions"] == _gold_additions(lake) if applies else not any(_gold_origins(lake))
+    record, mark = handled_workbooks(lake), uuid.uuid4().hex
+    recorded = record.version() if _record_applies(lake) else None
+    targets = list(_targets(lake, recorded and recorded.run_id))
+    confirmed = recorded.facts.get("mark") if recorded else INCOMPLETE
+    unsure = [table for _, table, _ in targets if table.exists() and table.facts().get("mark") != confirmed]
 
-    def add(dataset: Dataset) -> None:
+    def add(dataset: Dataset, table: Table, append: Callable) -> None:
         rows = bronze_rows(decoded, dataset, repair)
-        if not is_complete and lake.gold(dataset).exists():
-            rows = join_lookup(rows, lake.scan_gold(dataset).select(*BY_ID).distinct(), BY_ID, "left_anti")
-        lake.add_gold(dataset, to_silver(rows), addition=addition)
+        if table in unsure:
+            rows = join_lookup(rows, _stored_ids(table), BY_ID, "left_anti")
+        append(dataset, rows, mark=mark)
 
     side_by_side(
         lake.spark,
         lambda: lake.table("rejected", UNREADABLE).add_unseen(unreadable_workbooks(decoded), BY_ID),
-        lambda: for_each_dataset(lake.spark, add),
+        *(partial(add, *target) for target in targets),
     )
     entries = record.with_bucket(_entries(workbook_verdicts(decoded), loaded_by))
-    if not is_complete:
-        stored = both_datasets(lake.scan_gold).select(*BY_ID).dropna().distinct()
-        known = entries.unionByName(record.read()) if applies else entries
-        is_complete = stored.join(known, list(BY_ID), "left_anti").isEmpty()
-    state = {"origins": _gold_origins(lake), "additions": _gold_additions(lake) if is_complete else None}
-    (record.append if applies else record.replace)(record.clustered(entries), **state)
+    known = entries.unionByName(record.read()) if recorded else entries
+    is_complete = not unsure or union_all(map(_stored_ids, unsure)).join(known, list(BY_ID), "left_anti").isEmpty()
+    write = record.append if recorded else record.replace
+    write(record.clustered(entries), origins=_gold_origins(lake), mark=mark if is_complete else INCOMPLETE)
+
+
+def _targets(lake: Lake, refresh_id: str | None) -> Iterator[tuple[Dataset, Table, Callable]]:
+    """Each table that takes new workbooks, between its dataset and the function that adds bronze rows to it."""
+
+    def from_bronze(add: Callable) -> Callable:
+        return lambda dataset, rows, **facts: add(dataset, to_silver(rows), **facts)
+
+    for dataset in DATASETS:
+        yield dataset, lake.gold(dataset), from_bronze(lake.add_gold)
+        earlier = ((lake.silver(dataset), from_bronze(lake.add_silver)), (lake.bronze(dataset), lake.add_bronze))
+        yield from ((dataset, table, add) for table, add in earlier if refresh_id and table.loaded_by(refresh_id))
+
+
+def _stored_ids(table: Table) -> DataFrame:
+    return table.read().select(*BY_ID).dropna().distinct()
 
 
 def _entries(verdicts: DataFrame, loaded_by: str) -> DataFrame:
@@ -119,7 +139,3 @@ def _record_applies(lake: Lake) -> bool:
 
 def _gold_origins(lake: Lake) -> list[int | None]:
     return [version and version.origin for version in (lake.gold(dataset).version() for dataset in DATASETS)]
-
-
-def _gold_additions(lake: Lake) -> list[str | None]:
-    return [lake.gold(dataset).facts().get("addition") for dataset in DATASETS]

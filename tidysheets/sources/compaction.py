@@ -28,7 +28,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
     throughout, even if it breaks off. `Table.expire` or the next write removes the files that were replaced.
     """
     # Small files shrink when they are joined, so one pass can leave more files than the new size calls for.
-    remaining = math.inf
+    table, remaining = table.as_stored(), math.inf
     while True:
         sizes = table.sizes()
         crowded = {place: size for place, size in sizes.items() if size.files > 1 + 2 * size.bytes / target_bytes}

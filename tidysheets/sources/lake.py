@@ -68,10 +68,19 @@ class Lake:
     def gold(self, dataset: Dataset) -> BucketedTable:
         return self.bucketed("gold", dataset.name)
 
+    def layers(self) -> list[Table]:
+        """Gold, silver and bronze of both datasets, whether or not they have been written yet."""
+        return [layer(dataset) for layer in (self.gold, self.silver, self.bronze) for dataset in DATASETS]
+
     def write_bronze(self, dataset: Dataset, rows: DataFrame, run_id: str | None = None) -> None:
         """Replace a bronze table with repaired rows, stored under the workbook's own accented headers."""
         self.bronze(dataset).replace(rename_columns(rows.drop("dataset"), SHEET_COLUMNS, HEADERS), run_id)
 
+    def add_bronze(self, dataset: Dataset, rows: DataFrame, **facts) -> None:
+        """Add repaired rows to a stored bronze table, with the columns that it has."""
+        table = self.bronze(dataset)
+        table.append(table.clustered(rename_columns(rows, SHEET_COLUMNS, HEADERS).to(table.schema())), **facts)
+
     def scan_bronze(self, dataset: Dataset) -> DataFrame:
         """A stored bronze table, with plain column names in place of the headers."""
         return rename_columns(self.bronze(dataset).read(), HEADERS, SHEET_COLUMNS)
@@ -81,10 +90,10 @@ class Lake:
         table = self.silver(dataset)
         table.replace(table.clustered(table.with_new_buckets(stored_silver(rows))), run_id, **_sources_fact(rows))
 
-    def add_silver(self, dataset: Dataset, rows: DataFrame) -> None:
+    def add_silver(self, dataset: Dataset, rows: DataFrame, **facts) -> None:
         """Add rows to a silver table, which need not exist yet."""
         table = self.silver(dataset)
-        table.append(lay_out(table, rows), **_sources_fact(rows))
+        table.append(lay_out(table, rows), **_sources_fact(rows), **facts)
 
     def scan_silver(self, dataset: Dataset) -> DataFrame:
         """A stored silver table, with the year that its folders carry and each row's lineage."""

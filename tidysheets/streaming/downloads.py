@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidysheets.jobs import job
-from tidysheets.model import DATASETS, MARKET, POSITION, Dataset
+from tidysheets.model import MARKET, POSITION, Dataset
 from tidysheets.operators.combining import aggregate, join_lookup
 from tidysheets.operators.repair import IS_DIESEL
 from tidysheets.plans.extract import UNREADABLE
@@ -25,15 +25,14 @@ from tidysheets.streaming.feeds import compact_now_and_then, replay, start_query
 def follow_workbooks(
     workbooks: DataFrame, lake: Lake, interval: str | None = None, all_cell_kinds: bool = False, name: str = "workbooks"
 ) -> StreamingQuery:
-    """Add to gold each arriving workbook that the lake lacks. Unreadable ones are listed and do not stop the query.
+    """Add each arriving workbook that the lake lacks. Unreadable ones are listed and do not stop the query.
 
     Under a new `name`, the query goes through its feed from the start, and so brings back what a refresh has left out.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         add_workbooks(batch, lake, "stream", all_cell_kinds=all_cell_kinds)
-        lists = (handled_workbooks(lake), lake.table("rejected", UNREADABLE))
-        compact_now_and_then(batch_id, *lists, *map(lake.gold, DATASETS))
+        compact_now_and_then(batch_id, handled_workbooks(lake), lake.table("rejected", UNREADABLE), *lake.layers())
 
     downloads = workbooks.select("workbook_id", "source_id", "file_name", "content")
     return start_query(downloads, handle, lake, name, interval)
