@@ -118,14 +118,16 @@ class BucketedTable(Table):
         return f"({2**depth} + {hashed})" if depth else "1"
 
     def _leaf(self, split: Collection[int]) -> str:
-        """The first node on a key's way down that is not `split`."""
-        deepest = max(split).bit_length()
-        leaf = self._node(deepest)
-        for depth in reversed(range(deepest)):
-            level = sorted(node for node in split if node.bit_length() == depth + 1)
-            if len(level) < 2**depth:
-                leaf = f"if({self._node(depth)} IN ({listed(map(str, level))}), {leaf}, {self._node(depth)})"
-        return leaf
+        """The first node on a key's way down that is not `split`.
+
+        The directory has one byte for each node of the deepest level, which says how far above it that leaf lies.
+        """
+        deepest, directory = max(split).bit_length(), [0]
+        for depth in range(deepest):
+            level = enumerate(directory, start=2**depth)
+            directory = [0 if node in split else above + 1 for node, above in level for _ in range(2)]
+        entry = f"substring(X'{bytes(directory).hex()}', {self._node(deepest)} - {2**deepest - 1}, 1)"
+        return f"shiftright({self._node(deepest)}, ascii(CAST({entry} AS STRING)))"
 
     def _in_leaves(self, rows: DataFrame, split: Iterable[Partition]) -> DataFrame:
         trees = defaultdict(set)
