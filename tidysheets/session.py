@@ -20,6 +20,9 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Let the batches and restarts of a stream reuse generated classes and Python workers.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

@@ -41,6 +41,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """When a file was written, and its size; None if there is no such file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    status = file_system.getFileStatus(location)
+    return status.getModificationTime(), status.getLen()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or overwrite a small file."""
     write_bytes(spark, path, text.encode("utf-8"))

@@ -11,6 +11,7 @@ import json
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -190,8 +191,8 @@ class Table:
     def _receipt(self) -> tuple[Version | None, Version | None]:
         """The published version, and the one to which a rollback would return."""
         for number in self._loads():
-            if text := files.read_text(self.spark, self._receipt_path(number)):
-                return tuple(stored and Version.from_json(stored) for stored in json.loads(text))
+            if stamp := files.file_stamp(self.spark, self._receipt_path(number)):
+                return _read_receipt(self.spark, self._receipt_path(number), stamp)
         return None, None
 
     def _published(self) -> Version:
@@ -223,3 +224,9 @@ class Table:
             for folder in version.folders:
                 paths |= {self._load_path(folder.load), f"{self.path}/{version.path_of(folder)}"}
         return paths
+
+
+@lru_cache(maxsize=32)
+def _read_receipt(spark: SparkSession, path: str, stamp: tuple[int, int]) -> tuple[Version, Version | None]:
+    """The receipt of a large table takes megabytes, and a file with the same `stamp` need not be read again."""
+    return tuple(stored and Version.from_json(stored) for stored in json.loads(files.read_text(spark, path)))
