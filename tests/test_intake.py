@@ -8,6 +8,7 @@ import pytest
 from tests import by_hand
 from tests.builders import bronze_row, frame, records, sheet, workbook, write_inputs, write_table, xlsx
 from tests.compare import assert_same_rows, tuples
+from tests.faults import failing_for
 from tidysheets.model import DATASETS, DIESEL, OIL
 from tidysheets.plans import intake
 from tidysheets.plans.intake import add_workbooks, handled_workbooks, withdraw_workbooks
@@ -15,7 +16,6 @@ from tidysheets.plans.loads import load_gold_directly
 from tidysheets.plans.refresh import STAGES, run_pipeline
 from tidysheets.plans.upkeep import layer_rows, withdraw_loaded_workbooks, workbook_list
 from tidysheets.sources.lake import both_datasets
-from tidysheets.sources.table import Table
 from tidysheets.streaming.downloads import follow_workbooks, refresh_then_follow_downloads
 from tidysheets.streaming.feeds import read_feed
 
@@ -39,17 +39,6 @@ def assert_gold_holds_once(lake, *ids: int) -> None:
     assert_same_rows(both_datasets(lake.scan_gold).groupBy("dataset", "workbook_id").count(), expected)
 
 
-def failing_for(patch: pytest.MonkeyPatch, broken: Table) -> None:
-    publish = Table.publish
-
-    def fail(table: Table, draft) -> None:
-        if table.path == broken.path:
-            raise OSError("made-up crash")
-        publish(table, draft)
-
-    patch.setattr(Table, "publish", fail)
-
-
 def test_a_stream_after_a_refresh_decodes_and_loads_only_what_is_new(spark, lake, tmp_path, monkeypatch):
     run_pipeline(downloads(spark, 1, 2, UNREADABLE_ID), lake)
     decoded, decode = [], intake.decode_downloads

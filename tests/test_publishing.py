@@ -8,14 +8,18 @@ from pyspark.sql import SparkSession
 
 from tests.builders import bronze_row, frame, revision
 from tests.compare import assert_same_rows, tuples
+from tests.faults import interrupt_once
 from tidysheets.model import OIL
+from tidysheets.operators.layers import stored_silver
+from tidysheets.operators.revisions import winning_revisions
+from tidysheets.plans import corrections
 from tidysheets.plans.corrections import upsert_gold
 from tidysheets.plans.loads import load_gold_directly
 from tidysheets.sources import files
 from tidysheets.sources import table as tables
 from tidysheets.sources.compaction import compact
 from tidysheets.sources.lake import BY_YEAR, Lake
-from tidysheets.sources.table import Table
+from tidysheets.sources.table import OvertakenWriteError, Table
 
 OLD = [(1, 2020), (2, 2020), (3, 2021), (4, None)]
 
@@ -139,6 +143,41 @@ def test_a_draft_can_be_checked_first_and_goes_stale_with_another_write(spark, t
         table.publish(draft)
 
 
+@pytest.mark.parametrize("first", [0, 1])
+def test_of_two_drafts_only_the_first_to_be_published_counts(spark, tmp_path, first):
+    table = registered(spark, tmp_path, "drafted_twice")
+    drafts = [table.draft(values(spark, [(value, 2020)])) for value in (0, 1)]
+    table.publish(drafts[first])
+    for draft in drafts:
+        with pytest.raises(OvertakenWriteError):
+            table.publish(draft)
+    assert seen(table, "drafted_twice") == [[(first, 2020)]] * 2
+
+
+@pytest.mark.parametrize("step", ["make_folder", "publish_text"])
+@pytest.mark.parametrize("kind", WRITES)
+def test_a_write_that_is_overtaken_is_refused_and_loses_no_row(spark, tmp_path, monkeypatch, kind, step):
+    table = registered(spark, tmp_path, "overtaken")
+    interrupt_once(monkeypatch, files, step, lambda: table.append(values(spark, [(7, 2020)])))
+    with pytest.raises(OvertakenWriteError):
+        WRITES[kind][0](table)
+    assert seen(table, "overtaken") == [[*OLD, (7, 2020)]] * 2
+
+
+def test_an_older_revision_does_not_undo_a_newer_one_that_overtakes_its_merge(spark, lake, monkeypatch):
+    def merge(revision_id: int) -> None:
+        corrections.merge_winners(
+            lake.silver(OIL), stored_silver(winning_revisions(frame(spark, "oil_revisions", [revision(revision_id)])))
+        )
+
+    merge(1)
+    interrupt_once(monkeypatch, corrections, "without_keys", lambda: merge(3))
+    with pytest.raises(OvertakenWriteError):
+        merge(2)
+    merge(2)
+    assert tuples(lake.scan_silver(OIL).select("revision_id")) == [(3,)]
+
+
 def test_a_rollback_writes_no_row_looks_past_a_compaction_and_happens_once(spark, tmp_path):
     table = registered(spark, tmp_path, "rolled_back")
     compact(table)

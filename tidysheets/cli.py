@@ -26,7 +26,7 @@ from tidysheets.sources.compaction import compact
 from tidysheets.sources.folders import read_workbook_files
 from tidysheets.sources.inputs import SCHEMAS, read_bronze, read_bronze_files
 from tidysheets.sources.lake import FILE_FORMATS, Lake
-from tidysheets.sources.table import Table, UnfinishedTableError
+from tidysheets.sources.table import OvertakenWriteError, Table, UnfinishedTableError
 from tidysheets.streaming.downloads import follow_workbooks
 from tidysheets.streaming.feeds import ChangedInputError, read_feed
 from tidysheets.streaming.monitoring import follow_daily_quality, follow_restatements, prepare_baseline
@@ -36,6 +36,9 @@ from tidysheets.streaming.sheet_rows import follow_sheet_rows
 DATASETS_BY_NAME = {dataset.name: dataset for dataset in DATASETS}
 SQL_LAYERS = ("silver", "gold", "periods")
 
+# What ends a command with a message, rather than with a traceback.
+PROBLEMS = (ChangedInputError, FileNotFoundError, ImplausibleBronzeError, OvertakenWriteError, UnfinishedTableError)
+
 # Each streaming query, with the input table whose schema its feed has.
 STREAMS = {
     "workbooks": (partial(follow_workbooks, all_cell_kinds=True), "workbooks"),
@@ -69,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         arguments.action(SparkSession.getActiveSession() or build_session(), arguments)
-    except (ChangedInputError, FileNotFoundError, ImplausibleBronzeError, UnfinishedTableError) as problem:
+    except PROBLEMS as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
 
 

@@ -9,6 +9,7 @@ amount for each key and year, however large the table is.
 import math
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from tidysheets.functions.text import listed
 from tidysheets.model import SERIES
 from tidysheets.operators.combining import aggregate, join_lookup
 from tidysheets.session import staged
-from tidysheets.sources.table import Table
+from tidysheets.sources.table import OvertakenWriteError, Table
 from tidysheets.sources.versions import Partition, Size, Version
 
 BUCKET_BYTES = 512 * 2**20
@@ -83,20 +84,26 @@ class BucketedTable(Table):
 
     def add_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Like `Table.add_unseen`, for a `key` that decides the year and the bucket. Only those of `rows` are read."""
-        if not self.exists():
+        if not (base := self.version()):
             self.append(self.clustered(self.with_bucket(rows)))
             return
         with staged(self.with_bucket(rows)) as placed:
             stored = self.read(self.partitions_of(placed)).select(*key)
-            self.append(self.clustered(join_lookup(placed, stored, key, "left_anti")))
+            self.overwrite(self.clustered(join_lookup(placed, stored, key, "left_anti")), (), base)
 
     def publish(self, draft: Version) -> None:
         super().publish(draft)
-        sizes = draft.sizes()
+        # The write itself stands. A writer that overtakes the split will find the same buckets too large.
+        with suppress(OvertakenWriteError):
+            self._split_large(draft)
+
+    def _split_large(self, base: Version) -> None:
+        sizes = base.sizes()
         while large := {at for at, size in sizes.items() if size.bytes > self.bucket_bytes and at[-1] < 2**MAX_DEPTH}:
             split = _split_nodes(large) | large | self._overfull_nodes(large, sizes)
-            self.rearrange(self.clustered(self._in_leaves(self.read(large), split)), large)
-            sizes = self.sizes()
+            self.rearrange(self.clustered(self._in_leaves(self.read(large), split)), large, base)
+            base = self.version()
+            sizes = base.sizes()
 
     def _overfull_nodes(self, large: set[Partition], sizes: dict[Partition, Size]) -> set[Partition]:
         """The nodes below these buckets that would still be too large, going by their share of the rows.

@@ -29,8 +29,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """
     # Small files shrink when they are joined, so one pass can leave more files than the new size calls for.
     table, remaining = table.as_stored(), math.inf
-    while True:
-        sizes = table.sizes()
+    while base := table.version():
+        sizes = base.sizes()
         crowded = {place: size for place, size in sizes.items() if size.files > 1 + 2 * size.bytes / target_bytes}
         before, remaining = remaining, sum(size.files for size in crowded.values())
         if not 0 < remaining < before:
@@ -41,7 +41,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
         piece = F.pmod(F.xxhash64(*(f"`{name}`" for name in rows.columns)), "_pieces")
         tasks = sum(max(size.bytes // target_bytes, 1) for size in crowded.values())
         dealt = join_lookup(placed, pieces, ["_partition"]).repartition(tasks, "_partition", piece)
-        table.rearrange(table.in_file_order(dealt.drop("_partition", "_pieces")), crowded)
+        table.rearrange(table.in_file_order(dealt.drop("_partition", "_pieces")), crowded, base)
 
 
 def _sizes(table: Table) -> DataFrame:

@@ -5,6 +5,7 @@
 
 Every write goes to a fresh folder, and nothing that is published is ever changed or moved. The receipt comes last and
 lists the folders that now make up the table. The newest receipt counts, so a write that stops leaves nothing to repair.
+Of two writes that overlap, the one that ends later is refused, as it would undo the other.
 """
 
 import json
@@ -20,19 +21,23 @@ from pyspark.sql.types import StructType
 from tidysheets.operators.combining import join_lookup
 from tidysheets.sources import files
 from tidysheets.sources.catalog import CatalogEntry
-from tidysheets.sources.versions import LOAD, Folder, Partition, Size, Version, add_sizes, folder_values
+from tidysheets.sources.versions import LOAD, Folder, Partition, Size, Version, add_sizes, folder_values, number_of
 
-# For each table, the folders that this process has made. No others are ever removed.
-_made_here: dict[str, set[str]] = defaultdict(set)
+# For each table, the folders that this process has made, with the number of their load. No others are ever removed.
+_made_here: dict[str, dict[str, int]] = defaultdict(dict)
 
 
 class UnfinishedTableError(RuntimeError):
     """The table does not exist, or its first load did not finish."""
 
 
+class OvertakenWriteError(ValueError):
+    """Another write was published in the meantime. This one has not changed the table, and can be run again."""
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table in any of Spark's file formats, partitioned by integer columns. One job at a time may write it.
+    """A table in any of Spark's file formats, partitioned by integer columns.
 
     The rows of any write may be computed from the table itself.
     """
@@ -97,14 +102,15 @@ class Table:
 
     def draft(self, rows: DataFrame, run_id: str | None = None, **facts) -> Version:
         """Write a full load without publishing it, so that it can be read and checked first."""
-        number, depth = self._new_load(), len(self.partition_by)
+        base, number, depth = number_of(self.version()), self._new_load(), len(self.partition_by)
         writer = rows.write.format(self.fmt).options(**self._write_options()).mode("append")
         (writer.partitionBy(*self.partition_by) if depth else writer).save(self._load_path(number))
         written = files.data_files(self.spark, self._load_path(number), depth)
         sizes = add_sizes((folder_values(path.split("/")[-1 - depth : -1]), Size(1, size)) for path, size in written)
         folders = tuple(Folder(number, *item) for item in sizes.items())
-        draft = Version(number, number, run_id, facts, self.fmt, rows.schema.toNullable(), self.partition_by, folders)
-        _made_here[self.path] |= self._paths(draft)
+        schema = rows.schema.toNullable()
+        draft = Version(number, number, run_id, facts, self.fmt, schema, self.partition_by, folders, base)
+        _made_here[self.path] |= dict.fromkeys(self._paths(draft), number)
         return draft
 
     def publish(self, draft: Version) -> None:
@@ -116,9 +122,14 @@ class Table:
         """Replace the whole table; partitions that `rows` lacks vanish."""
         self.publish(self.draft(rows, run_id, **facts))
 
-    def overwrite(self, rows: DataFrame, partitions: Collection[Partition], **facts) -> None:
-        """Let `rows` take the place of these partitions, and keep all others. It makes the table if need be."""
-        self.publish(self._changed(self.version(), rows, partitions, facts))
+    def overwrite(
+        self, rows: DataFrame, partitions: Collection[Partition], base: Version | None = None, **facts
+    ) -> None:
+        """Let `rows` take the place of these partitions, and keep all others. It makes the table if need be.
+
+        A caller that has worked out the change from the stored rows names the version that it first read as `base`.
+        """
+        self.publish(self._changed(base or self.version(), rows, partitions, facts))
 
     def append(self, rows: DataFrame, **facts) -> None:
         """Add rows, and make the table if need be."""
@@ -126,25 +137,31 @@ class Table:
 
     def add_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose `key` is not stored yet, which is safe to repeat. It reads all stored keys."""
-        if self.exists():
+        if base := self.version():
             rows = join_lookup(rows, self.read().select(*key), key, "left_anti")
-        self.append(self.clustered(rows))
+        self.overwrite(self.clustered(rows), (), base)
 
-    def rearrange(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+    def rearrange(self, rows: DataFrame, partitions: Collection[Partition], base: Version) -> None:
         """Like `overwrite`, for the same rows in other files. `roll_back` still takes back the write before."""
-        current, previous = self._receipt()
-        self._switch(current, self._changed(current, rows, partitions, {}), previous)
+        self._switch(base, self._changed(base, rows, partitions, {}), previous=self._receipt()[1])
+
+    def require_unchanged(self, base: int, ignoring: int | None = None) -> None:
+        """Raise unless the newest receipt, but for the one to be ignored, is still that of version `base`."""
+        others = (number for number in self._loads() if number != ignoring)
+        if next((number for number in others if files.file_stamp(self.spark, self._receipt_path(number))), 0) != base:
+            raise OvertakenWriteError(f"{self.path} has been written since this draft was begun. Run it again.")
 
     def roll_back(self) -> bool:
         """Take back the last write, without writing a row. False if there is none to take back, as after a rollback."""
         current, previous = self._receipt()
         restored = previous or self._published()
-        self._switch(current, replace(restored, number=self._new_load()), previous=None)
+        self._switch(current, replace(restored, number=self._new_load(), base=current.number), previous=None)
         return previous is not None
 
     def expire(self) -> None:
         """Give up `roll_back`, and remove replaced files now rather than at a later write. Their readers may fail."""
-        self._switch(None, replace(self._published(), number=self._new_load()), previous=None)
+        current = self._published()
+        self._switch(None, replace(current, number=self._new_load(), base=current.number), previous=None)
 
     def unused_folders(self) -> list[str]:
         """The folders that neither readers nor `roll_back` need. Those of earlier runs are left to the operator."""
@@ -162,31 +179,33 @@ class Table:
         self, current: Version | None, rows: DataFrame, partitions: Collection[Partition], facts: dict
     ) -> Version:
         if current is None:
-            return self.draft(rows, **facts)
+            return replace(self.draft(rows, **facts), base=0)
         stored = (current.schema.simpleString(), current.partition_by, current.fmt)
         if stored != (rows.schema.simpleString(), self.partition_by, self.fmt):
             raise ValueError(f"{self.path} holds a table with other columns, partitions or format")
         added = self.draft(rows)
-        kept = (folder for folder in current.folders if folder.partition not in partitions)
-        return replace(current, number=added.number, facts=current.facts | facts, folders=(*kept, *added.folders))
+        folders = (*(folder for folder in current.folders if folder.partition not in partitions), *added.folders)
+        return replace(current, number=added.number, base=current.number, facts=current.facts | facts, folders=folders)
 
     def _switch(self, old: Version | None, new: Version, previous: Version | None) -> None:
-        """The files of `old` stay for now, as queries may still be reading them."""
-        if old and old.number >= new.number:
-            raise ValueError(f"{self.path} has been written since this draft was")
+        """The files of `old` stay for now, as queries may still be reading them, and so do those of later drafts."""
+        self.require_unchanged(new.base)
         entry, receipt = CatalogEntry(self.spark, self.path), self._receipt_path(new.number)
         turn_names = entry.exists() and entry.prepare(new)
         files.publish_text(self.spark, receipt, json.dumps([kept and kept.to_json() for kept in (new, previous)]))
-        if turn_names:
-            try:
+        try:
+            # Two writers may both have got this far. At least one of them now finds the receipt of the other.
+            self.require_unchanged(new.base, ignoring=new.number)
+            if turn_names:
                 self.spark.sql(turn_names)
-            except BaseException:
-                # The write has failed, so the path must not show it either.
-                files.remove_file(self.spark, receipt)
-                raise
-        for path in sorted(_made_here[self.path] - self._paths(old, new, previous)):
-            _made_here[self.path].remove(path)
-            files.remove_folder(self.spark, path)
+        except BaseException:
+            # The write has failed, so the path must not show it either.
+            files.remove_file(self.spark, receipt)
+            raise
+        made, needed = _made_here[self.path], self._paths(old, new, previous)
+        for path, number in sorted(made.items()):
+            if number < new.number and path not in needed and made.pop(path, None):
+                files.remove_folder(self.spark, path)
 
     def _receipt(self) -> tuple[Version | None, Version | None]:
         """The published version, and the one to which a rollback would return."""
@@ -206,8 +225,11 @@ class Table:
 
     def _new_load(self) -> int:
         number = max(self._loads(), default=0) + 1
-        files.make_folder(self.spark, self._load_path(number))
-        _made_here[self.path].add(self._load_path(number))
+        try:
+            files.make_folder(self.spark, self._load_path(number))
+        except FileExistsError as taken:
+            raise OvertakenWriteError(f"Another write to {self.path} began at the same time. Run it again.") from taken
+        _made_here[self.path][self._load_path(number)] = number
         return number
 
     def _load_path(self, number: int) -> str:

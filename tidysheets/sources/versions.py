@@ -31,7 +31,10 @@ class Folder(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """The table as load `number` leaves it. It descends from the full load `origin`, which was part of `run_id`."""
+    """The table as load `number` leaves it. It descends from the full load `origin`, which was part of `run_id`.
+
+    It was begun while version `base` was published, or none if that is 0, and may follow no other.
+    """
 
     number: int
     origin: int
@@ -41,6 +44,7 @@ class Version:
     schema: StructType
     partition_by: tuple[str, ...]
     folders: tuple[Folder, ...]
+    base: int = 0
 
     def path_of(self, folder: Folder) -> str:
         """Where a folder lies below the table, such as `load=3/year=2020`."""
@@ -61,6 +65,11 @@ class Version:
         return cls(**stored | {"schema": schema, "partition_by": partition_by, "folders": folders})
 
 
+def number_of(version: Version | None) -> int:
+    """0 for a table that has no version yet."""
+    return version.number if version else 0
+
+
 def folder_values(names: Iterable[str]) -> tuple[int | None, ...]:
     """The values in folder names such as `year=2020`."""
     texts = (name.partition("=")[2] for name in names)
