@@ -134,10 +134,10 @@ def bronze_rows(data_dir: str, repair: bool = True, table: str = "workbooks") ->
     return rows
 
 
-def gold_rows(data_dir: str, table: str = "workbooks") -> list[tuple]:
+def gold_rows(data_dir: str, table: str = "workbooks", repair: bool = True) -> list[tuple]:
     """Position, `month`, `product`, `unit`, `uf`, `volume`, `year_month` and `year` of every monthly row."""
     rows = []
-    for workbook_id, dataset, row_idx, label, ano, _, state, *measures in bronze_rows(data_dir, table=table):
+    for workbook_id, dataset, row_idx, label, ano, _, state, *measures in bronze_rows(data_dir, repair, table):
         year = int(ano) if ano is not None and -(2**31) <= int(ano) < 2**31 else None
         product, unit = (None, None) if label is None else (label[:-5], label[-3:-1])
         for month, volume in enumerate(measures[:12], start=1):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidysheets.jobs import Job, all_jobs
 from tidysheets.model import DATASETS, OIL, SERIES, Layout
 from tidysheets.plans.corrections import upsert_gold
-from tidysheets.plans.intake import add_folder, withdraw_workbooks
+from tidysheets.plans.intake import add_folder, pending_files, reinstate_workbooks, reload_files, withdraw_workbooks
 from tidysheets.plans.loads import load_gold, load_silver
 from tidysheets.plans.periods import load_periods
 from tidysheets.plans.refresh import STAGES, ImplausibleBronzeError, refresh_folder
@@ -108,11 +108,16 @@ def _add_loading_commands(commands, lake: argparse.ArgumentParser) -> None:
     refresh.add_argument("--run-id", help="continue the run with this id instead of starting over")
     refresh.add_argument("--stop-after", choices=STAGES)
     refresh.add_argument("--max-unbalanced", type=float, default=0.5, help="share of rows that may fail to add up")
+    refresh.add_argument("--reinstate", action="store_true", help="forget all withdrawals, and load those files too")
     refresh.set_defaults(action=_refresh)
 
-    add = commands.add_parser("add", parents=[repair], help="add the files of a folder that the lake lacks")
+    add = commands.add_parser("add", parents=[repair], help="load the files of a folder that are new or changed")
     add.set_defaults(action=_add)
 
+    reload = commands.add_parser("reload", parents=[repair], help="load some files again, even if they were withdrawn")
+    reload.add_argument("file_names", nargs="+", metavar="file", help="path below the folder")
+    reload.set_defaults(action=_reload)
+
     periods = commands.add_parser("periods", parents=[files], help="load workbooks of another layout, such as quarters")
     periods.add_argument("--layout", required=True, type=_layout, help="JSON file with the fields of a Layout")
     periods.set_defaults(action=_periods)
@@ -163,6 +168,10 @@ def _add_reading_commands(commands, lake: argparse.ArgumentParser, output: argpa
         lookup.add_argument(name, type=int if name == "source_id" else str)
     lookup.set_defaults(action=_look_up)
 
+    pending = commands.add_parser("pending", parents=[lake, output], help="list the files that `add` would load")
+    pending.add_argument("workbooks", help="folder of .xls or .xlsx files, at any depth")
+    pending.set_defaults(action=_pending)
+
     export = commands.add_parser("export", parents=[lake], help="copy gold to plain tables for other tools")
     export.add_argument("folder", help="where the new tables go")
     export.add_argument("--as", dest="export_format", default="parquet", help="any Spark format, such as delta")
@@ -203,9 +212,12 @@ def _lake(spark: SparkSession, arguments: argparse.Namespace) -> Lake:
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    lake = _lake(spark, arguments)
+    if arguments.reinstate:
+        reinstate_workbooks(lake)
     refresh_folder(
         arguments.workbooks,
-        _lake(spark, arguments),
+        lake,
         run_id=arguments.run_id,
         stop_after=arguments.stop_after,
         repair=not arguments.no_repair,
@@ -214,7 +226,19 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _add(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    print(add_folder(arguments.workbooks, _lake(spark, arguments), repair=not arguments.no_repair), "new workbooks")
+    counts = add_folder(arguments.workbooks, _lake(spark, arguments), repair=not arguments.no_repair)
+    print(counts["new"], "new workbooks")
+    if counts["changed"]:
+        print(counts["changed"], "changed workbooks")
+
+
+def _reload(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    count = reload_files(arguments.workbooks, arguments.file_names, _lake(spark, arguments), not arguments.no_repair)
+    print(count, "reloaded workbooks")
+
+
+def _pending(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _deliver(pending_files(arguments.workbooks, _lake(spark, arguments)).drop("file_stamp"), arguments.save)
 
 
 def _periods(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -12,8 +12,9 @@ _HEADERS = "get(caches, cache_idx).headers"
 
 
 def workbook_verdicts(decoded: DataFrame) -> DataFrame:
-    """One row per workbook: `workbook_id`, `file_name`, and either its `file_format` or an `error`."""
-    return decoded.where("cache_idx IS NULL").select("workbook_id", "file_name", "file_format", "error")
+    """One row per workbook: `workbook_id`, `file_name`, `file_stamp` if known, and its `file_format` or an `error`."""
+    stamp = "file_stamp" if "file_stamp" in decoded.columns else "CAST(NULL AS BIGINT) AS file_stamp"
+    return decoded.where("cache_idx IS NULL").selectExpr("workbook_id", "file_name", stamp, "file_format", "error")
 
 
 def unreadable_workbooks(decoded: DataFrame) -> DataFrame:

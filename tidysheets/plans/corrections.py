@@ -45,13 +45,13 @@ def merge_winners(table: BucketedTable, winners: DataFrame, to_rows: Reshape = l
         raise ValueError(f"{table.path} cannot take revisions, as it was loaded from rows without a source_id")
     base, winners = table.version(), table.with_bucket(winners)
     if not base:
-        table.replace(to_rows(table.clustered(winners)))
+        table.replace(to_rows(table.clustered(winners)), has_revisions=True)
         return set(table.sizes())
     named = table.partitions_of(winners)
     with staged(newer_than_stored(winners, table.read(named))) as newer:
         if changed := table.partitions_of(newer):
             merged = without_keys(table.read(changed), newer).unionByName(to_rows(newer))
-            table.overwrite(table.clustered(merged), changed, base)
+            table.overwrite(table.clustered(merged), changed, base, has_revisions=True)
     return named
 
 

@@ -45,17 +45,17 @@ def decode_downloads(workbooks: DataFrame, all_cell_kinds: bool = False, layout:
     """Decode workbooks once, for loading. With `all_cell_kinds`, booleans, dates and errors are null and no damage."""
     other_cells = OtherCells.EMPTY if all_cell_kinds else OtherCells.REFUSED
     decoder = partial(read_caches, other_cells=other_cells, text_headers=layout.text_headers)
-    downloads = workbooks.select(*_source_column(workbooks), "workbook_id", "file_name", "content")
+    downloads = workbooks.select(*_present(workbooks, "source_id", "file_stamp"), "workbook_id", "file_name", "content")
     return materialize(decode_workbooks(downloads, decoder=decoder))
 
 
 def bronze_rows(decoded: DataFrame, dataset: Dataset, repair: bool = True) -> DataFrame:
     """One dataset's rows with their `file_format`, and with the `source_id` by which revisions find them, if known."""
-    return repair_cache(decoded, dataset, repair, [*_source_column(decoded), "file_format"])
+    return repair_cache(decoded, dataset, repair, [*_present(decoded, "source_id"), "file_format"])
 
 
-def _source_column(workbooks: DataFrame) -> list[str]:
-    return ["source_id"] if "source_id" in workbooks.columns else []
+def _present(workbooks: DataFrame, *names: str) -> list[str]:
+    return [name for name in names if name in workbooks.columns]
 
 
 def bronze_verdicts(lake: Lake) -> Table:

@@ -1,4 +1,4 @@
-"""Which workbooks a lake holds: adding those that it lacks, and withdrawing those that it should not have.
+"""Which workbooks a lake holds: adding new ones, reloading changed ones, and withdrawing those it should not have.
 
 A refresh and all later additions share one record, `state/handled_workbooks`, so no workbook is decoded or loaded
 twice. An addition marks each table that it writes, and the record last. If a table's mark is not the record's, as after
@@ -6,7 +6,8 @@ a crash between the two, the next addition also looks at the ids in that table.
 """
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from tidysheets.sources.buckets import BucketedTable
 from tidysheets.sources.folders import list_workbook_files, with_contents
 from tidysheets.sources.lake import Lake
 from tidysheets.sources.table import Table
+from tidysheets.sources.versions import number_of
 
 BY_ID = ("workbook_id",)
 
@@ -34,6 +36,11 @@ def handled_workbooks(lake: Lake) -> BucketedTable:
     return lake.bucketed("state", "handled_workbooks", BY_ID, within=())
 
 
+def withdrawn_workbooks(lake: Lake) -> BucketedTable:
+    """The ids that no refresh, stream or addition loads, until they are reloaded or reinstated."""
+    return lake.bucketed("state", "withdrawn_workbooks", BY_ID, within=())
+
+
 def record_refresh(verdicts: DataFrame, lake: Lake, run_id: str) -> None:
     """Start the record afresh with the workbooks from which both gold tables have just been loaded in full."""
     record = handled_workbooks(lake)
@@ -48,6 +55,30 @@ def unhandled(downloads: DataFrame, lake: Lake) -> DataFrame:
     return join_lookup(downloads, handled_workbooks(lake).lookup(downloads).select(*BY_ID), BY_ID, "left_anti")
 
 
+def not_withdrawn(downloads: DataFrame, lake: Lake) -> DataFrame:
+    """The rows whose `workbook_id` has not been withdrawn."""
+    if not (withdrawn := withdrawn_workbooks(lake)).sizes():
+        return downloads
+    return join_lookup(downloads, withdrawn.read().select(*BY_ID), BY_ID, "left_anti")
+
+
+def pending_files(folder: str, lake: Lake) -> DataFrame:
+    """The part of a folder's manifest that `add_folder` would load. No file is opened.
+
+    A file's `status` is `new` if it is not on record, and `changed` if its size or time is not what it was then. One
+    that first came as a row of a table has no stamp on record, and counts as unchanged.
+    """
+    manifest = not_withdrawn(list_workbook_files(lake.spark, folder), lake)
+    new = unhandled(manifest, lake).selectExpr("*", "'new' AS status")
+    if not _record_applies(lake) or "file_stamp" not in handled_workbooks(lake).schema().names:
+        return new
+    stamps = handled_workbooks(lake).lookup(manifest).select(*BY_ID, "file_stamp").dropna()
+    stamped = join_lookup(manifest, stamps, BY_ID, "left_semi")
+    # Files that share an id share their rows, so all of them are loaded again if one has changed.
+    changed = join_lookup(stamped, stamps, stamps.columns, "left_anti").select(*BY_ID)
+    return new.unionByName(join_lookup(manifest, changed, BY_ID, "left_semi").selectExpr("*", "'changed' AS status"))
+
+
 def add_workbooks(
     workbooks: DataFrame, lake: Lake, loaded_by: str, repair: bool = True, all_cell_kinds: bool = False
 ) -> int:
@@ -56,60 +87,105 @@ def add_workbooks(
     Workbooks are told apart by id alone, and an id that comes twice counts once. Unreadable ones are listed once, and
     count as handled. The rows go to gold, and to bronze and silver too if gold was refreshed from workbooks with them.
     """
-    with staged(unhandled(aggregate(workbooks, BY_ID, "count(*) AS copies"), lake)) as new:
+    base, offered = number_of(handled_workbooks(lake).version()), aggregate(workbooks, BY_ID, "count(*) AS copies")
+    with staged(unhandled(not_withdrawn(offered, lake), lake)) as new:
         count, most_copies = new.selectExpr("count(*)", "max(copies)").first()
         if count or not _record_applies(lake):
             chosen = join_lookup(workbooks, new.select(*BY_ID), BY_ID, "left_semi")
             once = chosen if most_copies == 1 else chosen.dropDuplicates(list(BY_ID))
-            _add_decoded(decode_downloads(once, all_cell_kinds), lake, loaded_by, repair)
+            _add_decoded(decode_downloads(once, all_cell_kinds), lake, base, loaded_by, repair)
     return count
 
 
-def add_folder(folder: str, lake: Lake, repair: bool = True) -> int:
-    """Like `add_workbooks`, for the files below a folder, with cells of any kind. Those on record are not opened."""
-    with staged(unhandled(list_workbook_files(lake.spark, folder), lake)) as new:
-        if count := new.count():
-            _add_decoded(decode_downloads(with_contents(new, folder), all_cell_kinds=True), lake, "folder", repair)
+def add_folder(folder: str, lake: Lake, repair: bool = True) -> Counter[str]:
+    """Add the new files below a folder and reload the changed ones, with cells of any kind. Counts them by status.
+
+    So a download that broke off and was fetched again, or a report that is published under one name every month, takes
+    the place of its earlier copy. Other files are not opened, and the rows of a file that has vanished stay.
+    """
+    base = number_of(handled_workbooks(lake).version())
+    with staged(pending_files(folder, lake)) as pending:
+        counts = Counter(dict(pending.groupBy("status").count().collect()))
+        if counts:
+            changed = pending.where("status = 'changed'").select(*BY_ID) if counts["changed"] else None
+            decoded = decode_downloads(with_contents(pending, folder), all_cell_kinds=True)
+            _add_decoded(decoded, lake, base, "folder", repair, changed)
+    return counts
+
+
+def reload_workbooks(workbooks: DataFrame, lake: Lake, repair: bool = True, all_cell_kinds: bool = False) -> int:
+    """Load these workbooks in place of whatever the lake holds under their ids, and return their number.
+
+    That mends a load with the wrong `repair`, and brings back what was withdrawn or rolled back. Each table swaps the
+    old rows for the new in one write, so its readers never see both or neither. If it breaks off, run it again.
+    """
+    base = number_of(handled_workbooks(lake).version())
+    with staged(workbooks.select(*BY_ID).distinct()) as ids:
+        if count := ids.count():
+            decoded = decode_downloads(workbooks.dropDuplicates([*BY_ID, "file_name"]), all_cell_kinds)
+            _add_decoded(decoded, lake, base, "reload", repair, ids)
+            withdrawn_workbooks(lake).delete(ids)
     return count
 
 
+def reload_files(folder: str, file_names: Collection[str], lake: Lake, repair: bool = True) -> int:
+    """`reload_workbooks` for some paths below a folder, with cells of any kind. All of them must exist."""
+    manifest = list_workbook_files(lake.spark, folder)
+    named = manifest.where(manifest["file_name"].isin(list(file_names)))
+    if missing := set(file_names) - {name for (name,) in named.select("file_name").collect()}:
+        raise FileNotFoundError(f"{folder} does not hold {', '.join(sorted(missing))}")
+    chosen = join_lookup(manifest, named.select(*BY_ID), BY_ID, "left_semi")
+    return reload_workbooks(with_contents(chosen, folder), lake, repair, all_cell_kinds=True)
+
+
 def withdraw_workbooks(workbooks: DataFrame, lake: Lake) -> None:
     """Remove all rows of these `workbook_id`s from bronze, silver and gold. If it breaks off, run it again.
 
-    Only partitions that hold such a row are rewritten. The workbooks stay on record, so a stream does not bring them
-    back; a refresh loads whatever its source holds.
+    Only partitions that hold such a row are rewritten. The ids go on the list of `withdrawn_workbooks` first, so that
+    neither a stream nor a later refresh brings them back.
     """
+    with staged(workbooks.selectExpr("CAST(workbook_id AS BIGINT) AS workbook_id").dropna().distinct()) as ids:
+        withdrawn_workbooks(lake).add_unseen(ids, BY_ID)
+        side_by_side(lake.spark, *(partial(table.as_stored().delete, ids) for table in lake.layers()))
 
-    def withdraw(table: Table, ids: DataFrame) -> None:
-        if table.exists() and (touched := table.partitions_of(join_lookup(table.read(), ids, BY_ID, "left_semi"))):
-            table.overwrite(table.clustered(join_lookup(table.read(touched), ids, BY_ID, "left_anti")), touched)
 
-    with staged(workbooks.select(*BY_ID).distinct()) as listed:
-        side_by_side(lake.spark, *(partial(withdraw, table.as_stored(), listed) for table in lake.layers()))
+def reinstate_workbooks(lake: Lake) -> None:
+    """Empty the list of `withdrawn_workbooks`, so that the next refresh loads all that its source holds."""
+    if (withdrawn := withdrawn_workbooks(lake)).sizes():
+        withdrawn.replace(withdrawn.read(partitions=()))
 
 
-def _add_decoded(decoded: DataFrame, lake: Lake, loaded_by: str, repair: bool) -> None:
+def _add_decoded(
+    decoded: DataFrame, lake: Lake, base: int, loaded_by: str, repair: bool, replacing: DataFrame | None = None
+) -> None:
+    """The workbooks were chosen from version `base` of the record. Those that are `replacing` may be on it."""
     record, mark = handled_workbooks(lake), uuid.uuid4().hex
+    record.require_unchanged(base)
     recorded = record.version() if _record_applies(lake) else None
     targets = list(_targets(lake, recorded and recorded.run_id))
+    versions = {table: table.version() for _, table, _ in targets}
     confirmed = recorded.facts.get("mark") if recorded else INCOMPLETE
-    unsure = [table for _, table, _ in targets if table.exists() and table.facts().get("mark") != confirmed]
+    unsure = [table for table, version in versions.items() if version and version.facts.get("mark") != confirmed]
 
     def add(dataset: Dataset, table: Table, append: Callable) -> None:
         rows = bronze_rows(decoded, dataset, repair)
         if table in unsure:
-            rows = join_lookup(rows, _stored_ids(table), BY_ID, "left_anti")
-        append(dataset, rows, mark=mark)
-
-    side_by_side(
-        lake.spark,
-        lambda: lake.table("rejected", UNREADABLE).add_unseen(unreadable_workbooks(decoded), BY_ID),
-        *(partial(add, *target) for target in targets),
-    )
+            held = _stored_ids(table)
+            rows = join_lookup(rows, held if replacing is None else held.subtract(replacing), BY_ID, "left_anti")
+        append(dataset, rows, replacing=replacing, base=versions[table], mark=mark)
+
+    def report() -> None:
+        unreadable = lake.table("rejected", UNREADABLE)
+        if replacing is not None:
+            unreadable.delete(replacing)
+        unreadable.add_unseen(unreadable_workbooks(decoded), BY_ID)
+
+    side_by_side(lake.spark, report, *(partial(add, *target) for target in targets))
     entries = record.with_bucket(_entries(workbook_verdicts(decoded), loaded_by))
+    entries = entries.to(recorded.schema) if recorded else entries
     known = entries.unionByName(record.read()) if recorded else entries
     is_complete = not unsure or union_all(map(_stored_ids, unsure)).join(known, list(BY_ID), "left_anti").isEmpty()
-    write = record.append if recorded else record.replace
+    write = partial(record.append, replacing=replacing, base=recorded) if recorded else record.replace
     write(record.clustered(entries), origins=_gold_origins(lake), mark=mark if is_complete else INCOMPLETE)
 
 
@@ -117,7 +193,7 @@ def _targets(lake: Lake, refresh_id: str | None) -> Iterator[tuple[Dataset, Tabl
     """Each table that takes new workbooks, between its dataset and the function that adds bronze rows to it."""
 
     def from_bronze(add: Callable) -> Callable:
-        return lambda dataset, rows, **facts: add(dataset, to_silver(rows), **facts)
+        return lambda dataset, rows, **options: add(dataset, to_silver(rows), **options)
 
     for dataset in DATASETS:
         yield dataset, lake.gold(dataset), from_bronze(lake.add_gold)

@@ -13,11 +13,11 @@ from tidysheets.model import DATASETS, GOLD_COLUMNS, SHEET_COLUMNS, Dataset
 from tidysheets.operators.combining import aggregate, join_lookup
 from tidysheets.plans.corrections import upsert_gold
 from tidysheets.plans.extract import bronze_verdicts, load_bronze_from_sheets, load_bronze_from_workbooks, stored_bronze
-from tidysheets.plans.intake import handled_workbooks, record_refresh
+from tidysheets.plans.intake import add_workbooks, handled_workbooks, not_withdrawn, record_refresh
 from tidysheets.plans.loads import load_gold, load_gold_directly, load_silver
 from tidysheets.plans.serving import read_by_name, register_gold
 from tidysheets.session import for_each_dataset, stage
-from tidysheets.sources.folders import read_workbook_files, write_workbook_files
+from tidysheets.sources.folders import list_workbook_files, with_contents, write_workbook_files
 from tidysheets.sources.inputs import read_input
 from tidysheets.sources.lake import Lake, both_datasets
 
@@ -57,6 +57,8 @@ def run_pipeline(
     failure ends the run. Starting again with the same `run_id` skips the stages whose tables that run had
     finished, up to the first it had not. Bronze is only ever built from the source, so no row can be rotated
     twice. At the end, the workbooks go on record, so that `add_workbooks` and the stream do not load them again.
+    Workbooks that have been withdrawn from this lake stay out.
+
     With `all_cell_kinds`, a boolean, date or error cell is null; otherwise it makes an `.xlsx` workbook unreadable.
 
     Repairing a source that is not rotated would damage it. So silver and gold are left alone if more than the
@@ -65,7 +67,7 @@ def run_pipeline(
     """
     if stop_after not in (None, *STAGES):
         raise ValueError(f"stop_after must be one of {', '.join(STAGES)}")
-    run_id = run_id or uuid.uuid4().hex
+    run_id, source = run_id or uuid.uuid4().hex, not_withdrawn(source, lake)
     has_files, bronze_tables = "content" in source.columns, [lake.bronze(dataset) for dataset in DATASETS]
 
     def silver(dataset: Dataset) -> None:
@@ -96,7 +98,8 @@ def run_pipeline(
 
 def refresh_folder(folder: str, lake: Lake, **options) -> list[str]:
     """`run_pipeline` for all files below a folder, `.xls` and `.xlsx` alike, with cells of any kind."""
-    return run_pipeline(read_workbook_files(lake.spark, folder), lake, **{"all_cell_kinds": True} | options)
+    workbooks = with_contents(list_workbook_files(lake.spark, folder), folder)
+    return run_pipeline(workbooks, lake, **{"all_cell_kinds": True} | options)
 
 
 @job
@@ -145,6 +148,26 @@ def refresh_then_merge_revisions(
     return read_by_name(spark, names).select("dataset", "source_id", *GOLD_COLUMNS, "revision_id")
 
 
+@job
+def interleave_downloads_and_revisions(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, parts: int = 2
+) -> DataFrame:
+    """Take in workbooks and revisions by turns, in `parts`, as a live lake does. Returns both gold tables as stored.
+
+    The first workbooks are refreshed and the others added. A workbook that comes after a revision does not bring the
+    revised figures back, so gold ends as it does after `refresh_then_merge_revisions`, however the two were divided.
+    """
+    if parts < 1:
+        raise ValueError("parts must be at least 1")
+    lake = Lake(spark, out)
+    workbooks, revisions = (read_input(spark, data_dir, name) for name in ("workbooks", "oil_revisions"))
+    for part in range(parts):
+        load = partial(add_workbooks, loaded_by="addition") if part else partial(run_pipeline, max_unbalanced=None)
+        load(workbooks.where(f"pmod(xxhash64(workbook_id), {parts:d}) = {part}"), lake)
+        upsert_gold(revisions.where(f"pmod(xxhash64(revision_id), {parts:d}) = {part}"), lake)
+    return both_datasets(lake.scan_gold).select("dataset", "source_id", *GOLD_COLUMNS, "revision_id")
+
+
 @job
 def refresh_restart_after_stop(
     spark: SparkSession, data_dir: str, *, out: str | None = None, stop_after: str = STAGES[1]

@@ -1,18 +1,19 @@
-"""Running a lake that is in use: taking back a load, withdrawing workbooks, and fetching single series."""
+"""Running a lake that is in use: taking back a load, withdrawing or reloading workbooks, and fetching single series."""
 
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tidysheets.functions.measures import sum_known
+from tidysheets.functions.measures import is_balanced, sum_known
 from tidysheets.functions.text import quote
 from tidysheets.jobs import job
-from tidysheets.model import MONTH_MEASURES, MONTHS, OIL, SERIES, Dataset
+from tidysheets.model import DATASETS, MARKET, MONTH_MEASURES, MONTHS, OIL, POSITION, SERIES, Dataset
 from tidysheets.operators.combining import aggregate, join_lookup, union_all
 from tidysheets.operators.layers import IS_KEYED, to_silver, with_key
 from tidysheets.operators.revisions import VERSION_COLUMNS, current_rows, keyed_revisions
-from tidysheets.plans.intake import withdraw_workbooks
+from tidysheets.plans.extract import bronze_rows, decode_downloads, stored_bronze
+from tidysheets.plans.intake import BY_ID, handled_workbooks, reinstate_workbooks, reload_workbooks, withdraw_workbooks
 from tidysheets.plans.refresh import run_pipeline
 from tidysheets.session import materialize, stage
 from tidysheets.sources.inputs import read_bronze, read_input
@@ -92,6 +93,7 @@ def withdraw_loaded_workbooks(
     stored table, its rows before and after, and the workbooks and the volume that are left.
     """
     lake, workbooks, place = Lake(spark, out), read_input(spark, data_dir, "workbooks"), ["dataset", "layer", "year"]
+    reinstate_workbooks(lake)
     run_pipeline(workbooks, lake, max_unbalanced=None)
     before = materialize(aggregate(layer_rows(lake), place, "count(*) AS rows_before"))
     unwanted = repeated_downloads(workbooks) if workbook_ids is None else workbook_list(spark, workbook_ids)
@@ -101,6 +103,35 @@ def withdraw_loaded_workbooks(
     return join_lookup(before, after, place, "left").fillna(0, ["rows_after", "workbooks_after"])
 
 
+def unrotated_workbooks(workbooks: DataFrame, lake: Lake) -> DataFrame:
+    """The workbooks that the repair has damaged: most of their rows add up as delivered, and most in bronze do not.
+
+    Only those that are in doubt by their stored rows are decoded.
+    """
+
+    def with_most(rows: DataFrame, condition: str) -> DataFrame:
+        shares = aggregate(rows, BY_ID, f"2 * count_if({condition}) > count(*) AS most")
+        return join_lookup(workbooks, stage(shares.where("most").select(*BY_ID)), BY_ID, "left_semi")
+
+    doubtful = decode_downloads(with_most(stored_bronze(lake), f"NOT {is_balanced()}"))
+    return with_most(union_all(bronze_rows(doubtful, dataset, repair=False) for dataset in DATASETS), is_balanced())
+
+
+@job
+def reload_unrotated_workbooks(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Refresh a lake, then find the workbooks that were never rotated and load them again without the repair.
+
+    Their rows are swapped in all layers, and all others stay. Returns both gold tables as stored, with whether each
+    row's workbook was `reloaded`.
+    """
+    lake, workbooks = Lake(spark, out), read_input(spark, data_dir, "workbooks")
+    run_pipeline(workbooks, lake, max_unbalanced=None)
+    reload_workbooks(unrotated_workbooks(workbooks, lake), lake, repair=False)
+    gold = both_datasets(lake.scan_gold).select(*POSITION, "month", *MARKET, "volume", "year_month", "year")
+    record = handled_workbooks(lake).read().selectExpr(*BY_ID, "loaded_by = 'reload' AS reloaded")
+    return join_lookup(gold, record, BY_ID)
+
+
 def series_histories(lake: Lake, series: DataFrame, dataset: Dataset = OIL) -> DataFrame:
     """All stored silver rows of each distinct series, as `found`. A series without any gives one row that is not."""
     wanted = stage(series.select(*SERIES).distinct())

@@ -89,7 +89,7 @@ class BucketedTable(Table):
             return
         with staged(self.with_bucket(rows)) as placed:
             stored = self.read(self.partitions_of(placed)).select(*key)
-            self.overwrite(self.clustered(join_lookup(placed, stored, key, "left_anti")), (), base)
+            self.append(self.clustered(join_lookup(placed, stored, key, "left_anti")), base=base)
 
     def publish(self, draft: Version) -> None:
         super().publish(draft)

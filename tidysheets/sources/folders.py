@@ -15,6 +15,7 @@ from itertools import batched
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidysheets.operators.combining import union_all
 from tidysheets.session import stage
@@ -27,8 +28,11 @@ NAMES_PER_BATCH = 10_000
 # A file that `write_workbook_files` has named keeps its id; any other goes by a hash of its path below the folder.
 _NAMED_ID = "try_cast(regexp_extract(file_name, '^workbook_(-?[0-9]+)[.]xlsx?$', 1) AS BIGINT)"
 
-# One entry of a listing; a folder has no size.
-_ENTRIES = pa.schema({"file_name": pa.string(), "size": pa.int64()})
+# The innermost folder on a file's path that is named like `source_id=17`.
+_NAMED_SOURCE = "try_cast(regexp_extract(file_name, '(?s)^(?:.*/)?source_id=(-?[0-9]+)/', 1) AS BIGINT)"
+
+# One entry of a listing; a folder has no size. The time is in nanoseconds.
+_ENTRIES = pa.schema({"file_name": pa.string(), "size": pa.int64(), "modified": pa.int64()})
 
 
 def write_workbook_files(workbooks: DataFrame, folder: str, suffix: str = "xlsx") -> None:
@@ -57,7 +61,10 @@ def write_workbook_files(workbooks: DataFrame, folder: str, suffix: str = "xlsx"
 
 
 def list_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The manifest: `workbook_id`, `file_name` and `size` of every file at any depth below the folder.
+    """The manifest: `workbook_id`, `file_name`, `size` and `file_stamp` of every file at any depth below the folder.
+
+    The stamp changes with a file's size or time. If any file lies below a folder named like `source_id=17`, the
+    manifest has a `source_id` too, which is null for the files that do not.
 
     Each level of subfolders is listed in parallel. Names that start with `.` or `_` are hidden, as they are from Spark.
     """
@@ -68,50 +75,60 @@ def list_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     level, subfolders, found = spark.sql("SELECT '' AS file_name"), 1, []
     while subfolders:
         spread = level.repartition(min(subfolders, 4 * spark.sparkContext.defaultParallelism))
-        entries = stage(spread.mapInArrow(partial(_list_level, folder), "file_name string, size bigint"))
+        entries = stage(spread.mapInArrow(partial(_list_level, folder), from_arrow_schema(_ENTRIES)))
         found.append(entries.where("size IS NOT NULL"))
         level = entries.where("size IS NULL").select("file_name")
         subfolders = level.count()
-    return union_all(found).selectExpr(f"coalesce({_NAMED_ID}, xxhash64(file_name)) AS workbook_id", "*")
+    manifest = union_all(found).selectExpr(
+        f"coalesce({_NAMED_ID}, xxhash64(file_name)) AS workbook_id",
+        "file_name",
+        "size",
+        "xxhash64(size, modified) AS file_stamp",
+        f"{_NAMED_SOURCE} AS source_id",
+    )
+    return manifest.drop("source_id") if manifest.where("source_id IS NOT NULL").isEmpty() else manifest
 
 
 def with_contents(manifest: DataFrame, folder: str) -> DataFrame:
-    """`workbook_id`, `file_name` and `content` of the files in a manifest, dealt out to tasks by their total size."""
+    """A manifest with each file's `content` in place of its size. Files are dealt out to tasks by their total size."""
     spark = manifest.sparkSession
     (total_bytes,) = manifest.selectExpr("coalesce(sum(size), 0)").first()
     tasks = max(2 * spark.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
     read = partial(_read_files, qualified(spark, folder))
-    named = manifest.select("workbook_id", "file_name").repartition(tasks, "file_name")
-    return named.mapInArrow(read, "workbook_id bigint, file_name string, content binary")
+    named = manifest.drop("size").repartition(tasks, "file_name")
+    return named.mapInArrow(read, named.schema.toNullable().add("content", "binary"))
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """`workbook_id`, `file_name` and `content` of every file below the folder, even of one that came out empty."""
-    return with_contents(list_workbook_files(spark, folder), folder)
+    return with_contents(list_workbook_files(spark, folder), folder).select("workbook_id", "file_name", "content")
 
 
 def _list_level(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = _open_folder(folder)
     entries = (
-        (posixpath.join(parent, name), size)
+        (posixpath.join(parent, name), size, modified)
         for batch in batches
         for parent in batch["file_name"].to_pylist()
-        for name, size in _children(file_system, posixpath.join(root, parent))
+        for name, size, modified in _children(file_system, posixpath.join(root, parent))
         if name[0] not in "._"
     )
     for some in batched(entries, NAMES_PER_BATCH):
         yield pa.record_batch(list(zip(*some)), _ENTRIES)
 
 
-def _children(file_system: fs.FileSystem, path: str) -> Iterator[tuple[str, int | None]]:
+def _children(file_system: fs.FileSystem, path: str) -> Iterator[tuple[str, int | None, int | None]]:
     """A mounted folder is streamed. Of any other, Arrow returns the entries all at once."""
     if isinstance(file_system, fs.LocalFileSystem):
         with os.scandir(path) as entries:
             for entry in entries:
-                if entry.is_file() or entry.is_dir(follow_symlinks=False):
-                    yield entry.name, entry.stat().st_size if entry.is_file() else None
+                if entry.is_file():
+                    yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns
+                elif entry.is_dir(follow_symlinks=False):
+                    yield entry.name, None, None
     else:
-        yield from ((entry.base_name, entry.size) for entry in file_system.get_file_info(fs.FileSelector(path)))
+        for entry in file_system.get_file_info(fs.FileSelector(path)):
+            yield entry.base_name, entry.size, entry.mtime_ns
 
 
 def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,9 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.functions.text import quote
-from tidysheets.model import DATASETS, HEADERS, SERIES, SHEET_COLUMNS, Dataset
+from tidysheets.model import DATASETS, HEADERS, KEY, SERIES, SHEET_COLUMNS, Dataset
 from tidysheets.operators.combining import union_all
 from tidysheets.operators.layers import rename_columns, stored_gold, stored_silver
+from tidysheets.operators.revisions import without_keys
 from tidysheets.session import new_folder
 from tidysheets.sources.buckets import BUCKET_BYTES, BucketedTable
 from tidysheets.sources.files import qualified
@@ -76,10 +77,10 @@ class Lake:
         """Replace a bronze table with repaired rows, stored under the workbook's own accented headers."""
         self.bronze(dataset).replace(rename_columns(rows.drop("dataset"), SHEET_COLUMNS, HEADERS), run_id)
 
-    def add_bronze(self, dataset: Dataset, rows: DataFrame, **facts) -> None:
-        """Add repaired rows to a stored bronze table, with the columns that it has."""
+    def add_bronze(self, dataset: Dataset, rows: DataFrame, **options) -> None:
+        """Add repaired rows to a stored bronze table, with the columns that it has. See `Table.append` for options."""
         table = self.bronze(dataset)
-        table.append(table.clustered(rename_columns(rows, SHEET_COLUMNS, HEADERS).to(table.schema())), **facts)
+        table.append(table.clustered(rename_columns(rows, SHEET_COLUMNS, HEADERS).to(table.schema())), **options)
 
     def scan_bronze(self, dataset: Dataset) -> DataFrame:
         """A stored bronze table, with plain column names in place of the headers."""
@@ -90,10 +91,11 @@ class Lake:
         table = self.silver(dataset)
         table.replace(table.clustered(table.with_new_buckets(stored_silver(rows))), run_id, **_sources_fact(rows))
 
-    def add_silver(self, dataset: Dataset, rows: DataFrame, **facts) -> None:
-        """Add rows to a silver table, which need not exist yet."""
+    def add_silver(self, dataset: Dataset, rows: DataFrame, **options) -> None:
+        """Add rows to a silver table, which need not exist yet. Those of keys that it holds revised are left out."""
         table = self.silver(dataset)
-        table.append(lay_out(table, rows), **_sources_fact(rows), **facts)
+        options = {"base": table.version()} | _sources_fact(rows) | options
+        table.append(lay_out(table, _unrevised(table, rows)), **options)
 
     def scan_silver(self, dataset: Dataset) -> DataFrame:
         """A stored silver table, with the year that its folders carry and each row's lineage."""
@@ -113,10 +115,11 @@ class Lake:
         """Replace a gold table with the months of these silver rows."""
         self.gold(dataset).publish(self.draft_gold(dataset, silver, run_id, as_of))
 
-    def add_gold(self, dataset: Dataset, silver: DataFrame, **facts) -> None:
-        """Add the months of these silver rows to a gold table, which need not exist yet."""
+    def add_gold(self, dataset: Dataset, silver: DataFrame, **options) -> None:
+        """Like `add_silver`, for the months of these silver rows and a gold table."""
         table = self.gold(dataset)
-        table.append(stored_gold(lay_out(table, silver)), **_sources_fact(silver), **facts)
+        options = {"base": table.version()} | _sources_fact(silver) | options
+        table.append(stored_gold(lay_out(table, _unrevised(table, silver))), **options)
 
     def scan_gold(self, dataset: Dataset, years: Container[int | None] | None = None) -> DataFrame:
         """A stored gold table with each row's lineage. The files of other `years` are neither listed nor read."""
@@ -130,6 +133,15 @@ def lay_out(table: BucketedTable, silver: DataFrame) -> DataFrame:
     return table.clustered(table.with_bucket(stored_silver(silver)))
 
 
+def _unrevised(table: BucketedTable, silver: DataFrame) -> DataFrame:
+    """A revision replaces all rows of its key, also those that come after it. Only the buckets of `silver` are read."""
+    if not table.facts().get("has_revisions"):
+        return silver
+    rows = stored_silver(silver)
+    stored = table.read(table.partitions_of(table.with_bucket(rows)))
+    return without_keys(rows, stored.where("revision_id IS NOT NULL").select(*KEY).distinct())
+
+
 def _sources_fact(silver: DataFrame) -> dict:
     """Revisions find their rows by `source_id`, so a table remembers if it has taken rows without one."""
     return {} if "source_id" in silver.columns else {"has_sources": False}

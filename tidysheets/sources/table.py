@@ -18,7 +18,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidysheets.operators.combining import join_lookup
+from tidysheets.operators.combining import join_lookup, union_all
 from tidysheets.sources import files
 from tidysheets.sources.catalog import CatalogEntry
 from tidysheets.sources.versions import LOAD, Folder, Partition, Size, Version, add_sizes, folder_values, number_of
@@ -131,15 +131,23 @@ class Table:
         """
         self.publish(self._changed(base or self.version(), rows, partitions, facts))
 
-    def append(self, rows: DataFrame, **facts) -> None:
-        """Add rows, and make the table if need be."""
-        self.overwrite(rows, (), **facts)
+    def append(self, rows: DataFrame, replacing: DataFrame | None = None, base: Version | None = None, **facts) -> None:
+        """Add rows, and make the table if need be. In the same write, `delete` the keys that they are `replacing`."""
+        base = base or self.version()
+        touched = self._holding(replacing) if base and replacing is not None else ()
+        kept = [self._without(replacing, touched)] if touched else []
+        self.overwrite(union_all([rows, *kept]), touched, base, **facts)
+
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows that equal one of `keys` in its columns. Only partitions that hold one are rewritten."""
+        if (base := self.version()) and (touched := self._holding(keys)):
+            self.overwrite(self._without(keys, touched), touched, base)
 
     def add_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose `key` is not stored yet, which is safe to repeat. It reads all stored keys."""
         if base := self.version():
             rows = join_lookup(rows, self.read().select(*key), key, "left_anti")
-        self.overwrite(self.clustered(rows), (), base)
+        self.append(self.clustered(rows), base=base)
 
     def rearrange(self, rows: DataFrame, partitions: Collection[Partition], base: Version) -> None:
         """Like `overwrite`, for the same rows in other files. `roll_back` still takes back the write before."""
@@ -172,6 +180,12 @@ class Table:
             unused |= {file.rpartition("/")[0] for file, _ in written} - used if path in used else {path}
         return sorted(unused)
 
+    def _holding(self, keys: DataFrame) -> set[Partition]:
+        return self.partitions_of(join_lookup(self.read(), keys, keys.columns, "left_semi"))
+
+    def _without(self, keys: DataFrame, partitions: Collection[Partition]) -> DataFrame:
+        return self.clustered(join_lookup(self.read(partitions), keys, keys.columns, "left_anti"))
+
     def _write_options(self) -> dict[str, object]:
         return {}
 
