@@ -2,6 +2,7 @@
 
 import random
 import re
+from urllib.parse import quote
 
 import pyarrow as pa
 import pytest
@@ -71,6 +72,47 @@ def test_verdicts_equal_those_from_trying_every_rule_even_if_digests_collide(spa
     assert_same_rows(judged, expected)
 
 
+@pytest.mark.parametrize("max_array_bytes", [2**20, 300], ids=["mapped", "sharded"])
+def test_a_canonical_filter_judges_every_spelling_of_a_url_like_the_plain_one(spark, max_array_bytes):
+    draw = random.Random(2)
+
+    def escaped(text: str) -> str:
+        return "".join(draw.choice([char, quote(char), "%" + char.encode().hex("%")]) for char in text)
+
+    def disguised(host: str, segments: list[str]) -> str:
+        user, end = draw.choice(["", "example.org@", "a:b@c@"]), draw.choice(["", ".", ":8080", ".:"])
+        detours = ["/", "\\", "/./", "/en/../", "/a/b/%2e%2E/../", "/\t"]
+        path = "".join(draw.choice(detours) + escaped(segment) for segment in segments)
+        return f" https://{user}{escaped(draw.choice([host, host.upper()]))}{end}{draw.choice(['', '/..'])}{path} "
+
+    hosts, names = ["example.net", "a.example.com", "école.org", "planet"], ["en", "de", "fr", "é", "a+b", "...", ""]
+    places = [(draw.choice(hosts), draw.choices(names, k=draw.randint(1, 3))) for _ in range(500)]
+    url_filter = UrlFilter(
+        rule_table(spark, [*URL_RULES, (BLOCK, "ÉCOLE.org.", "/%c3%a9")]), ALLOW, max_array_bytes, canonical=True
+    )
+    plain = [f"https://{host}/{'/'.join(segments)}" for host, segments in places]
+    expected = by_trying_every_rule(plain, [*URL_RULES, (BLOCK, "école.org", "/é")])
+    assert len({row[4] for row in expected}) == 6
+    judged = url_filter.judge(pages(spark, [disguised(*place) for place in places]))
+    assert_same_rows(judged.drop("url"), [(row[0], *row[2:]) for row in expected])
+
+
+def test_odd_urls_have_a_canonical_form_too(spark):
+    forms = {
+        None: ("", "/"),
+        "http://NET": ("net", "/"),
+        "http://[::1]:80/a/b/..": ("[::1]", "/a/"),
+        "http://a.net\\@example.org/": ("a.net", "/@example.org/"),
+        "http://a/%2f..%2F%252e%/%zz%ff": ("a", "/%2F..%2F%252e%/%zz\ufffd"),
+        "http://a" + "/b" * 50_000 + "/.." * 49_999: ("a", "/b/"),
+    }
+    judged = UrlFilter(rule_table(spark, URL_RULES), canonical=True).judge(pages(spark, [*forms, *ODD_URLS]))
+    assert forms.items() <= {row[0]: row[1:] for row in tuples(judged.select("url", "host", "path"))}.items()
+    for host in ("example.net:8080", "."):
+        with pytest.raises(ValueError, match="A rule needs"):
+            UrlFilter(rule_table(spark, [(BLOCK, host, "/")]), canonical=True)
+
+
 def test_ties_go_to_the_longer_host_and_then_to_blocking(spark):
     rules = [(ALLOW, "a.org", "/"), (BLOCK, "org", "/xy"), (ALLOW, "b.org", None), (BLOCK, "B.org", "")]
     judged = UrlFilter(rule_table(spark, rules)).judge(pages(spark, ["http://a.org/xy", "http://b.org"]))

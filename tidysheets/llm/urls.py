@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidysheets.functions.text import quote
+from tidysheets.llm.canonical_urls import as_browsers_read, bare_host, canonical_host, canonical_path, unescaped
 from tidysheets.llm.digest_index import MAX_ARRAY_BYTES, DigestIndex
 from tidysheets.operators.combining import aggregate
 
@@ -42,27 +43,38 @@ class UrlFilter:
     The longest rule that fits wins, and of equally long ones that with the longer host. A rule may be listed many
     times, and blocks if it is listed with both verdicts. Malformed rules raise `ValueError`.
 
+    With `canonical`, a URL is judged by where it leads and not by how it is spelt, so that a user, a port, a final dot,
+    escapes or `..` neither get around a rule that blocks nor borrow one that allows. No rule may then name a port.
+
     A URL takes few probes however many rules there are: one for each suffix of its host, and for a suffix that has
     rules, one for each length of their paths. Up to `max_array_bytes` of rules, no page is shuffled.
     """
 
     def __init__(
-        self, rules: DataFrame, default: str = ALLOW, max_array_bytes: int = MAX_ARRAY_BYTES, digest_bits: int = 64
+        self,
+        rules: DataFrame,
+        default: str = ALLOW,
+        max_array_bytes: int = MAX_ARRAY_BYTES,
+        digest_bits: int = 64,
+        canonical: bool = False,
     ):
         if default not in VERDICTS:
             raise ValueError(f"default must be {ALLOW} or {BLOCK}")
         rules = rules.selectExpr("verdict", f"{_ascii_lower(_text('host'))} AS host", f"{_text('path')} AS path")
         sound = f"verdict IN {VERDICTS} AND host RLIKE '^[^/?#]+$' AND (path = '' OR path LIKE '/%')"
+        host, path = (canonical_host("host"), unescaped("path")) if canonical else ("host", "path")
+        if canonical:
+            sound += f" AND host = {bare_host('host')} AND {host} != ''"
         malformed, labels = rules.selectExpr(
-            f"min(struct(*)) FILTER (WHERE ({sound}) IS NOT TRUE)", "max(size(split(host, '[.]')))"
+            f"min(struct(*)) FILTER (WHERE ({sound}) IS NOT TRUE)", f"max(size(split({host}, '[.]')))"
         ).first()
         if malformed:
             raise ValueError(f"A rule needs a verdict, a host, and no path or one that starts with /: {malformed}")
-        keys = rules.selectExpr(
+        keys = rules.selectExpr("verdict", f"{host} AS host", f"{path} AS path").selectExpr(
             "stack(2, host, NULL, length(path), concat(host, path), verdict, NULL) AS (key, verdict, path_length)"
         )
         entries = aggregate(keys, ["key"], "max(verdict) AS verdict", "collect_set(path_length) AS path_lengths")
-        self.default, self._most_labels = default, labels or 1
+        self.default, self.canonical, self._most_labels = default, canonical, labels or 1
         self._index = DigestIndex(entries, max_array_bytes, digest_bits)
 
     def judge(self, pages: DataFrame) -> DataFrame:
@@ -71,6 +83,7 @@ class UrlFilter:
         The host is all between the first `://` and the next `/`, `?` or `#`, a port included, with A to Z in lower
         case. The path runs on to a `?` or `#` and keeps its case. Both are empty for a URL that is null or has no
         `://`, which therefore gets the default verdict. URLs of any length are read whole, and repeated rows all stay.
+        A `canonical` filter gives both in their canonical form, in which an empty path is `/`.
         """
         return self._judged(pages.drop(*ADDED_COLUMNS)).select("page.*", *ADDED_COLUMNS)
 
@@ -79,8 +92,10 @@ class UrlFilter:
         return self._judged(pages).where(F.col("verdict") == ALLOW).select("page.*")
 
     def _judged(self, pages: DataFrame) -> DataFrame:
-        host, path = (f"regexp_extract({_text('url')}, {URL_PARTS}, {group})" for group in (1, 2))
-        parsed = pages.selectExpr("struct(*) AS page", f"{_ascii_lower(host)} AS host", f"{path} AS path")
+        url = as_browsers_read(_text("url")) if self.canonical else _text("url")
+        host, path = (f"regexp_extract({url}, {URL_PARTS}, {group})" for group in (1, 2))
+        host, path = (canonical_host(host), canonical_path(path)) if self.canonical else (_ascii_lower(host), path)
+        parsed = pages.selectExpr("struct(*) AS page", f"{host} AS host", f"{path} AS path")
 
         suffixes = f"transform(sequence(1, {self._most_labels:d}), labels -> substring_index(host, '.', -labels))"
         hosts = self._index.with_matches(parsed.selectExpr("*", f"array_distinct({suffixes}) AS keys"))
