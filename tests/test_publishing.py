@@ -17,6 +17,7 @@ from tidysheets.plans.corrections import upsert_gold
 from tidysheets.plans.loads import load_gold_directly
 from tidysheets.sources import files
 from tidysheets.sources import table as tables
+from tidysheets.sources.catalog import CatalogEntry
 from tidysheets.sources.compaction import compact
 from tidysheets.sources.lake import BY_YEAR, Lake
 from tidysheets.sources.table import OvertakenWriteError, Table
@@ -154,11 +155,11 @@ def test_of_two_drafts_only_the_first_to_be_published_counts(spark, tmp_path, fi
     assert seen(table, "drafted_twice") == [[(first, 2020)]] * 2
 
 
-@pytest.mark.parametrize("step", ["make_folder", "publish_text"])
+@pytest.mark.parametrize("step", [(files, "make_folder"), (CatalogEntry, "_define"), (files, "publish_text")])
 @pytest.mark.parametrize("kind", WRITES)
 def test_a_write_that_is_overtaken_is_refused_and_loses_no_row(spark, tmp_path, monkeypatch, kind, step):
     table = registered(spark, tmp_path, "overtaken")
-    interrupt_once(monkeypatch, files, step, lambda: table.append(values(spark, [(7, 2020)])))
+    interrupt_once(monkeypatch, *step, lambda: table.append(values(spark, [(7, 2020)])))
     with pytest.raises(OvertakenWriteError):
         WRITES[kind][0](table)
     assert seen(table, "overtaken") == [[*OLD, (7, 2020)]] * 2

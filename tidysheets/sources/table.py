@@ -212,9 +212,12 @@ class Table:
             self.require_unchanged(new.base, ignoring=new.number)
             if turn_names:
                 self.spark.sql(turn_names)
-        except BaseException:
+        except BaseException as failure:
             # The write has failed, so the path must not show it either.
             files.remove_file(self.spark, receipt)
+            if turn_names and isinstance(failure, OvertakenWriteError):
+                # The other writer may have turned the names to the catalog table that this one has just changed.
+                self.spark.sql(entry.prepare(self._published()))
             raise
         made, needed = _made_here[self.path], self._paths(old, new, previous)
         for path, number in sorted(made.items()):
