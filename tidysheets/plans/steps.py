@@ -217,7 +217,7 @@ def show_gold(spark: SparkSession, data_dir: str, *, as_of: datetime = LOAD_TIME
 def show_bronze_files(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Store both bronze tables in the lake, and return them the way other tools see them, with accented headers."""
     lake = _loaded(Lake(spark, out), data_dir, lambda bronze, lake, dataset: lake.write_bronze(dataset, bronze))
-    return both_datasets(lambda dataset: lake.bronze(dataset).read())
+    return both_datasets(lambda dataset: lake.bronze(dataset).read().drop("segment"))
 
 
 def _loaded(lake: Lake, data_dir: str, load: Callable[[DataFrame, Lake, Dataset], None]) -> Lake:

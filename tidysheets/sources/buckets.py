@@ -28,9 +28,6 @@ MAX_DEPTH = 16
 # How full a split or a full load means to leave a bucket.
 MAX_FILL = 0.75
 
-# A lookup of up to so many keys names them in a filter, which Parquet holds against statistics and Bloom filters.
-MAX_PUSHED_KEYS = 200
-
 # Parquet tries Bloom filters of several sizes, each half the one before, and keeps the smallest that will do.
 BLOOM_FILTER_BYTES = 2**18
 BLOOM_FILTER_SIZES = 9
@@ -75,12 +72,7 @@ class BucketedTable(Table):
         keys = keys.select(*self.bucket_by)
         finest = keys.selectExpr(self._node(MAX_DEPTH)).distinct().collect()
         buckets = {node >> levels for (node,) in finest for levels in range(MAX_DEPTH + 1)}
-        rows = self.read({partition for partition in self.sizes() if partition[-1] in buckets})
-        if len(few := keys.take(MAX_PUSHED_KEYS + 1)) <= MAX_PUSHED_KEYS:
-            for name, values in zip(self.bucket_by, map(set, zip(*few))):
-                named = F.col(name).isin(values - {None})
-                rows = rows.where(named | F.isnull(name) if None in values else named)
-        return join_lookup(rows, keys, self.bucket_by, "left_semi")
+        return self.matching(keys, {partition for partition in self.sizes() if partition[-1] in buckets})
 
     def add_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Like `Table.add_unseen`, for a `key` that decides the year and the bucket. Only those of `rows` are read."""

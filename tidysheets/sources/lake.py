@@ -15,6 +15,7 @@ from tidysheets.operators.revisions import without_keys
 from tidysheets.session import new_folder
 from tidysheets.sources.buckets import BUCKET_BYTES, BucketedTable
 from tidysheets.sources.files import qualified
+from tidysheets.sources.segments import SegmentedTable
 from tidysheets.sources.table import Table
 from tidysheets.sources.versions import Version
 
@@ -29,7 +30,7 @@ class Lake:
 
     Bronze is always Parquet; `fmt` is the file format of the other layers. Silver and gold have one layout each,
     whichever job writes them, so a table that was loaded in full can take merges and streams, and the other way round.
-    `buckets` and `bucket_bytes` are those of `BucketedTable`.
+    `buckets` and `bucket_bytes` are those of `BucketedTable`; a segment of bronze is full at half that size.
     """
 
     def __init__(
@@ -60,8 +61,8 @@ class Lake:
         path = f"{self.root}/{layer}/{name}"
         return BucketedTable(self.spark, path, self.fmt, (*within, "bucket"), by, self.buckets, self.bucket_bytes)
 
-    def bronze(self, dataset: Dataset) -> Table:
-        return Table(self.spark, f"{self.root}/bronze/{dataset.name}")
+    def bronze(self, dataset: Dataset) -> SegmentedTable:
+        return SegmentedTable(self.spark, f"{self.root}/bronze/{dataset.name}", segment_bytes=self.bucket_bytes // 2)
 
     def silver(self, dataset: Dataset) -> BucketedTable:
         return replace(self.bucketed("silver", dataset.name), bloom_by=("source_id", "product"))
@@ -75,16 +76,18 @@ class Lake:
 
     def write_bronze(self, dataset: Dataset, rows: DataFrame, run_id: str | None = None) -> None:
         """Replace a bronze table with repaired rows, stored under the workbook's own accented headers."""
-        self.bronze(dataset).replace(rename_columns(rows.drop("dataset"), SHEET_COLUMNS, HEADERS), run_id)
+        table = self.bronze(dataset)
+        table.replace(table.with_new_segments(rename_columns(rows.drop("dataset"), SHEET_COLUMNS, HEADERS)), run_id)
 
     def add_bronze(self, dataset: Dataset, rows: DataFrame, **options) -> None:
-        """Add repaired rows to a stored bronze table, with the columns that it has. See `Table.append` for options."""
-        table = self.bronze(dataset)
-        table.append(table.clustered(rename_columns(rows, SHEET_COLUMNS, HEADERS).to(table.schema())), **options)
+        """Add workbooks to a stored bronze table, with the columns that it has. See `Table.append` for options."""
+        table = self.bronze(dataset).as_stored()
+        rows = rename_columns(rows.hint("rebalance", "workbook_id"), SHEET_COLUMNS, HEADERS).to(table.schema())
+        table.append(table.with_segment(rows) if table.partition_by else rows, **options)
 
     def scan_bronze(self, dataset: Dataset) -> DataFrame:
         """A stored bronze table, with plain column names in place of the headers."""
-        return rename_columns(self.bronze(dataset).read(), HEADERS, SHEET_COLUMNS)
+        return rename_columns(self.bronze(dataset).read().drop("segment"), HEADERS, SHEET_COLUMNS)
 
     def write_silver(self, dataset: Dataset, rows: DataFrame, run_id: str | None = None) -> None:
         """Replace a silver table; years that `rows` lacks vanish."""

@@ -16,6 +16,7 @@ from functools import lru_cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidysheets.operators.combining import join_lookup, union_all
@@ -23,6 +24,9 @@ from tidysheets.sources import files
 from tidysheets.sources.catalog import CatalogEntry
 from tidysheets.sources.versions import LOAD, Folder, Partition, Size, Version, add_sizes, folder_values, number_of
 
+# A search for up to so many keys names them in a filter, which Parquet holds against statistics and Bloom filters.
+MAX_PUSHED_KEYS = 200
+
 # For each table, the folders that this process has made, with the number of their load. No others are ever removed.
 _made_here: dict[str, dict[str, int]] = defaultdict(dict)
 
@@ -79,6 +83,16 @@ class Table:
         rows = self.spark.read.load(paths, version.fmt, version.schema, basePath=self.path)
         return rows.selectExpr(*(f"`{name}`" for name in version.schema.names))
 
+    def matching(self, keys: DataFrame, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The published rows that equal one of `keys` in its columns. Null matches null."""
+        rows = self.read(partitions)
+        if len(few := keys.take(MAX_PUSHED_KEYS + 1)) <= MAX_PUSHED_KEYS:
+            for place, name in enumerate(keys.columns):
+                values = {key[place] for key in few}
+                named = F.col(name).isin(values - {None})
+                rows = rows.where(named | F.isnull(name) if None in values else named)
+        return join_lookup(rows, keys, keys.columns, "left_semi")
+
     def as_stored(self) -> Self:
         """This table with the format and partitioning of what is stored, for changing a table that another job made."""
         version = self.version()
@@ -181,7 +195,7 @@ class Table:
         return sorted(unused)
 
     def _holding(self, keys: DataFrame) -> set[Partition]:
-        return self.partitions_of(join_lookup(self.read(), keys, keys.columns, "left_semi"))
+        return self.partitions_of(self.matching(keys))
 
     def _without(self, keys: DataFrame, partitions: Collection[Partition]) -> DataFrame:
         return self.clustered(join_lookup(self.read(partitions), keys, keys.columns, "left_anti"))

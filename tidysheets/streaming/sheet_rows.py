@@ -6,7 +6,6 @@ Rows are appended to a `segment` until that is full, and a small index tells whi
 A batch thus reads only the segments of its own workbooks, and rewrites only those that it makes stale.
 """
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +20,10 @@ from tidysheets.operators.repair import IS_DIESEL, read_cells, rotate_measures,
 from tidysheets.plans.extract import stored_bronze
 from tidysheets.session import materialize
 from tidysheets.sources.lake import Lake
+from tidysheets.sources.segments import SEGMENT_BYTES
 from tidysheets.sources.table import Table
 from tidysheets.streaming.feeds import compact_now_and_then, replay, start_query
 
-SEGMENT_BYTES = 256 * 2**20
-
 
 def follow_sheet_rows(
     sheet_rows: DataFrame, lake: Lake, interval: str | None = None, segment_bytes: int = SEGMENT_BYTES
@@ -38,7 +36,7 @@ def follow_sheet_rows(
 def add_sheet_rows(lake: Lake, delivered: DataFrame, batch_id: int, segment_bytes: int = SEGMENT_BYTES) -> None:
     """Apply one batch. Each step does only what the stored rows still lack, so it can be applied again."""
     index = lake.table("state", "workbook_segments")
-    tables = {dataset: replace(lake.bronze(dataset), partition_by=("segment",)) for dataset in DATASETS}
+    tables = {dataset: lake.bronze(dataset) for dataset in DATASETS}
 
     rows = materialize(read_cells(delivered).distinct())
     workbooks, segment = rows.select("workbook_id").distinct(), _open_segment(index, tables, segment_bytes)
