@@ -61,8 +61,8 @@ def follow_state_totals(revisions: DataFrame, lake: Lake, interval: str | None =
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = merge_winners(winners, winning_revisions(batch).where(is_dated("year")))
-        stale = touched | (winners.sizes().keys() ^ totals.sizes().keys())
-        totals.overwrite(monthly_totals(winners.read(stale), [*MARKET, "bucket"]), stale)
+        base, stale = totals.version(), touched | (winners.sizes().keys() ^ totals.sizes().keys())
+        totals.overwrite(monthly_totals(winners.read(stale), [*MARKET, "bucket"]), stale, base)
 
     return start_query(revisions, handle, lake, "state_totals", interval)
 

@@ -22,6 +22,7 @@ from tidysheets.session import materialize
 from tidysheets.sources.lake import Lake
 from tidysheets.sources.segments import SEGMENT_BYTES
 from tidysheets.sources.table import Table
+from tidysheets.sources.versions import Version
 from tidysheets.streaming.feeds import compact_now_and_then, replay, start_query
 
 
@@ -47,16 +48,16 @@ def add_sheet_rows(lake: Lake, delivered: DataFrame, batch_id: int, segment_byte
         return rename_columns(tables[dataset].read(related), HEADERS, SHEET_COLUMNS)
 
     def add(dataset: Dataset, numbered: DataFrame) -> None:
-        if tables[dataset].exists():
+        if base := tables[dataset].version():
             numbered = numbered.join(stored(dataset), ["workbook_id", "row_idx"], "left_anti").select(numbered.columns)
         repaired = unshift(numbered).selectExpr("*", f"{cyclic_shift('ordinal')} AS shift", f"{segment:d} AS segment")
-        tables[dataset].append(_with_headers(repaired.drop("ordinal")))
+        tables[dataset].append(_with_headers(repaired.drop("ordinal")), base=base)
 
     add(OIL, rows.where(f"NOT {IS_DIESEL}").selectExpr("*", "row_idx AS ordinal"))
     oil_counts = aggregate(stored(OIL), ["workbook_id"], "count(*) AS oil_rows")
     oil_counts = materialize(oil_counts.join(workbooks, "workbook_id", "left_semi"))
     add(DIESEL, running_ordinal(rows.where(IS_DIESEL), oil_counts))
-    _correct_diesel(tables[DIESEL], stored(DIESEL), oil_counts)
+    _correct_diesel(tables[DIESEL], tables[DIESEL].version(), stored(DIESEL), oil_counts)
     compact_now_and_then(batch_id, index, *tables.values())
 
 
@@ -67,7 +68,7 @@ def _open_segment(index: Table, tables: dict[Dataset, Table], segment_bytes: int
     return newest + (sum(size.bytes for size in sizes) >= segment_bytes)
 
 
-def _correct_diesel(table: Table, stored: DataFrame, oil_counts: DataFrame) -> None:
+def _correct_diesel(table: Table, base: Version, stored: DataFrame, oil_counts: DataFrame) -> None:
     counted = join_lookup(stored, oil_counts, ["workbook_id"], "left").selectExpr(
         "*", f"coalesce({cyclic_shift('row_idx + oil_rows')}, shift) AS new_shift"
     )
@@ -76,7 +77,7 @@ def _correct_diesel(table: Table, stored: DataFrame, oil_counts: DataFrame) -> N
         corrected = rotate_measures(rows, "new_shift - shift").selectExpr(
             *("new_shift AS shift" if name == "shift" else name for name in stored.columns)
         )
-        table.overwrite(table.clustered(_with_headers(corrected)), stale)
+        table.overwrite(table.clustered(_with_headers(corrected)), stale, base)
 
 
 def _with_headers(rows: DataFrame) -> DataFrame:
