@@ -22,7 +22,7 @@ from tidysheets.plans.loads import load_gold_directly, load_silver
 from tidysheets.session import side_by_side, stage, staged
 from tidysheets.sources.buckets import BucketedTable
 from tidysheets.sources.inputs import read_bronze, read_input
-from tidysheets.sources.lake import Lake, lay_out
+from tidysheets.sources.lake import Lake, UnmatchedRevisionsError, lay_out
 from tidysheets.sources.versions import Partition
 
 Reshape = Callable[[DataFrame], DataFrame]
@@ -42,7 +42,7 @@ def merge_winners(table: BucketedTable, winners: DataFrame, to_rows: Reshape = l
     those that change are rewritten.
     """
     if not table.facts().get("has_sources", True):
-        raise ValueError(f"{table.path} cannot take revisions, as it was loaded from rows without a source_id")
+        raise UnmatchedRevisionsError(f"{table.path} cannot take revisions, as it has rows without a source_id")
     base, winners = table.version(), table.with_bucket(winners)
     if not base:
         table.replace(to_rows(table.clustered(winners)), has_revisions=True)
@@ -87,7 +87,8 @@ def backfill_year(bronze: DataFrame, revisions: DataFrame, lake: Lake, year: int
     near = f"ano > {year - 1:d} AND ano < {year + 1:d}"
     rows = current_rows(bronze.where(near), revisions.where(near)).where(f"year = {year:d}")
     silver = lake.silver(OIL)
-    silver.overwrite(lay_out(silver, rows), {partition for partition in silver.sizes() if partition[0] == year})
+    base, stale = silver.version(), {partition for partition in silver.sizes() if partition[0] == year}
+    silver.overwrite(lay_out(silver, rows), stale, base, has_revisions=True)
 
 
 @job

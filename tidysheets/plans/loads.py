@@ -9,20 +9,35 @@ from tidysheets.jobs import job
 from tidysheets.model import DIESEL, GOLD_COLUMNS, MONTH_MEASURES, MONTHS, OIL, SILVER_COLUMNS, Dataset
 from tidysheets.operators.combining import aggregate
 from tidysheets.operators.layers import stored_gold, to_silver, with_key
-from tidysheets.session import for_each_dataset
+from tidysheets.operators.revisions import newer_than_stored, without_keys
+from tidysheets.session import for_each_dataset, staged
 from tidysheets.sources.inputs import read_both_bronze, read_bronze
-from tidysheets.sources.lake import Lake, both_datasets
+from tidysheets.sources.lake import Lake, both_datasets, revised_rows
 
 
-def load_silver(bronze: DataFrame, lake: Lake, dataset: Dataset, run_id: str | None = None) -> None:
-    """Replace a dataset's silver table with these bronze rows."""
-    lake.write_silver(dataset, to_silver(bronze), run_id)
+def load_silver(
+    bronze: DataFrame, lake: Lake, dataset: Dataset, run_id: str | None = None, keep_revisions: bool = False
+) -> None:
+    """Replace a dataset's silver table with these bronze rows, but for its revised keys with `keep_revisions`."""
+    lake.write_silver(dataset, to_silver(bronze), run_id, keep_revisions)
 
 
-def load_gold(lake: Lake, dataset: Dataset, run_id: str | None = None, as_of: datetime | None = None) -> None:
-    """Replace a dataset's gold table with the monthly rows of its stored silver table, without a shuffle."""
-    silver = lake.silver(dataset)
-    lake.gold(dataset).replace(stored_gold(silver.read(), as_of), run_id, **silver.facts())
+def load_gold(
+    lake: Lake, dataset: Dataset, run_id: str | None = None, as_of: datetime | None = None, keep_revisions: bool = False
+) -> None:
+    """Replace a dataset's gold table with the monthly rows of its stored silver table, which takes no shuffle.
+
+    With `keep_revisions`, the rows that were merged into gold stay in place of silver's, with their load times, unless
+    silver holds the same revision or a newer one. It is one write, so readers never see the unrevised figures.
+    """
+    silver, gold = lake.silver(dataset), lake.gold(dataset)
+    base, rows, facts = gold.version() if keep_revisions else None, silver.read(), silver.facts()
+    if not base or (revised := revised_rows(gold, facts.get("has_sources", True))) is None:
+        gold.replace(stored_gold(rows, as_of), run_id, base, **facts)
+        return
+    with staged(silver.with_bucket(newer_than_stored(revised, rows))) as kept:
+        fresh = stored_gold(gold.clustered(without_keys(rows, kept.where("month = 1"))), as_of)
+        gold.replace(fresh.unionByName(gold.clustered(kept)), run_id, base, **facts | {"has_revisions": True})
 
 
 def load_gold_directly(bronze: DataFrame, lake: Lake, dataset: Dataset) -> None:

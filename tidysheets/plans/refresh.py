@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.functions.measures import is_balanced
 from tidysheets.jobs import job
-from tidysheets.model import DATASETS, GOLD_COLUMNS, SHEET_COLUMNS, Dataset
+from tidysheets.model import DATASETS, GOLD_COLUMNS, OIL, SHEET_COLUMNS, Dataset
 from tidysheets.operators.combining import aggregate, join_lookup
 from tidysheets.plans.corrections import upsert_gold
 from tidysheets.plans.extract import bronze_verdicts, load_bronze_from_sheets, load_bronze_from_workbooks, stored_bronze
@@ -18,7 +18,7 @@ from tidysheets.plans.loads import load_gold, load_gold_directly, load_silver
 from tidysheets.plans.serving import read_by_name, register_gold
 from tidysheets.session import for_each_dataset, stage
 from tidysheets.sources.folders import list_workbook_files, with_contents, write_workbook_files
-from tidysheets.sources.inputs import read_input
+from tidysheets.sources.inputs import read_bronze, read_input
 from tidysheets.sources.lake import Lake, both_datasets
 
 log = logging.getLogger(__name__)
@@ -50,6 +50,7 @@ def run_pipeline(
     repair: bool = True,
     all_cell_kinds: bool = False,
     max_unbalanced: float | None = 0.5,
+    keep_revisions: bool = False,
 ) -> list[str]:
     """Take `source`, a table of workbooks or of converted sheet rows, through all `STAGES`. Returns those run.
 
@@ -57,7 +58,8 @@ def run_pipeline(
     failure ends the run. Starting again with the same `run_id` skips the stages whose tables that run had
     finished, up to the first it had not. Bronze is only ever built from the source, so no row can be rotated
     twice. At the end, the workbooks go on record, so that `add_workbooks` and the stream do not load them again.
-    Workbooks that have been withdrawn from this lake stay out.
+    Workbooks that have been withdrawn from this lake stay out. With `keep_revisions`, the keys that were revised in
+    silver or gold keep their revised figures, whatever the source says.
 
     With `all_cell_kinds`, a boolean, date or error cell is null; otherwise it makes an `.xlsx` workbook unreadable.
 
@@ -73,7 +75,7 @@ def run_pipeline(
     def silver(dataset: Dataset) -> None:
         if dataset == DATASETS[0] and max_unbalanced is not None:
             check_bronze(lake, max_unbalanced)
-        load_silver(lake.scan_bronze(dataset), lake, dataset, run_id)
+        load_silver(lake.scan_bronze(dataset), lake, dataset, run_id, keep_revisions)
 
     if has_files:
         load_bronze = partial(load_bronze_from_workbooks, source, lake, run_id, repair, all_cell_kinds)
@@ -81,7 +83,8 @@ def run_pipeline(
     else:
         work = [(partial(load_bronze_from_sheets, source, lake, run_id, repair), bronze_tables)]
     work += [(partial(silver, dataset), [lake.silver(dataset)]) for dataset in DATASETS]
-    work += [(partial(load_gold, lake, dataset, run_id, as_of), [lake.gold(dataset)]) for dataset in DATASETS]
+    gold = partial(load_gold, lake, run_id=run_id, as_of=as_of, keep_revisions=keep_revisions)
+    work += [(partial(gold, dataset), [lake.gold(dataset)]) for dataset in DATASETS]
 
     ran = []
     for name, (load, tables) in zip(STAGES, work, strict=True):
@@ -148,6 +151,20 @@ def refresh_then_merge_revisions(
     return read_by_name(spark, names).select("dataset", "source_id", *GOLD_COLUMNS, "revision_id")
 
 
+@job
+def refresh_keeping_revisions(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Store oil gold from bronze and merge the revisions, then refresh the lake from the workbooks without losing them.
+
+    The refresh takes the revised rows from gold itself, so the revisions need not be at hand any more. Returns both
+    gold tables as stored: nothing of the first load is left, and each revised key has just its newest revision.
+    """
+    lake = Lake(spark, out)
+    load_gold_directly(read_bronze(spark, data_dir, OIL), lake, OIL)
+    upsert_gold(read_input(spark, data_dir, "oil_revisions"), lake)
+    run_pipeline(read_input(spark, data_dir, "workbooks"), lake, max_unbalanced=None, keep_revisions=True)
+    return both_datasets(lake.scan_gold).select("dataset", "source_id", *GOLD_COLUMNS, "revision_id")
+
+
 @job
 def interleave_downloads_and_revisions(
     spark: SparkSession, data_dir: str, *, out: str | None = None, parts: int = 2

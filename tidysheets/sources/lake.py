@@ -25,6 +25,10 @@ BY_YEAR = ("year",)
 FILE_FORMATS = ("parquet", "orc", "json", "avro")
 
 
+class UnmatchedRevisionsError(ValueError):
+    """Revisions find their rows by `source_id`, and these rows have none."""
+
+
 class Lake:
     """Bronze, silver and gold tables under one root. Without a root, a new one is taken in the shared folder.
 
@@ -89,10 +93,16 @@ class Lake:
         """A stored bronze table, with plain column names in place of the headers."""
         return rename_columns(self.bronze(dataset).read().drop("segment"), HEADERS, SHEET_COLUMNS)
 
-    def write_silver(self, dataset: Dataset, rows: DataFrame, run_id: str | None = None) -> None:
-        """Replace a silver table; years that `rows` lacks vanish."""
-        table = self.silver(dataset)
-        table.replace(table.clustered(table.with_new_buckets(stored_silver(rows))), run_id, **_sources_fact(rows))
+    def write_silver(
+        self, dataset: Dataset, rows: DataFrame, run_id: str | None = None, keep_revisions: bool = False
+    ) -> None:
+        """Replace a silver table; years that `rows` lacks vanish. Revised keys stay with `keep_revisions`."""
+        table, options, stored = self.silver(dataset), _sources_fact(rows), stored_silver(rows)
+        if keep_revisions:
+            options["base"] = table.version()
+            if (revised := revised_rows(table, "source_id" in rows.columns)) is not None:
+                stored, options["has_revisions"] = without_keys(stored, revised).unionByName(revised), True
+        table.replace(table.clustered(table.with_new_buckets(stored)), run_id, **options)
 
     def add_silver(self, dataset: Dataset, rows: DataFrame, **options) -> None:
         """Add rows to a silver table, which need not exist yet. Those of keys that it holds revised are left out."""
@@ -136,6 +146,18 @@ def lay_out(table: BucketedTable, silver: DataFrame) -> DataFrame:
     return table.clustered(table.with_bucket(stored_silver(silver)))
 
 
+def revised_rows(table: Table, has_sources: bool = True) -> DataFrame | None:
+    """The rows that merges have put into a silver or gold table, without their bucket. None if it has taken no merge.
+
+    Raises if they are meant for a load that `has_sources` for none of its rows, where they would count twice.
+    """
+    if not table.facts().get("has_revisions"):
+        return None
+    if not has_sources:
+        raise UnmatchedRevisionsError(f"{table.path} holds revisions, which rows without a source_id cannot take")
+    return table.read().where("revision_id IS NOT NULL").drop("bucket")
+
+
 def _unrevised(table: BucketedTable, silver: DataFrame) -> DataFrame:
     """A revision replaces all rows of its key, also those that come after it. Only the buckets of `silver` are read."""
     if not table.facts().get("has_revisions"):

@@ -53,7 +53,14 @@ class Table:
 
     def version(self) -> Version | None:
         """What is published, if anything."""
-        return self._receipt()[0]
+        return self.last_versions()[0]
+
+    def last_versions(self) -> tuple[Version | None, Version | None]:
+        """The published version, and the one to which a rollback would return."""
+        for number in self._loads():
+            if stamp := files.file_stamp(self.spark, self._receipt_path(number)):
+                return _read_receipt(self.spark, self._receipt_path(number), stamp)
+        return None, None
 
     def exists(self) -> bool:
         """True if a load of this table has finished."""
@@ -132,9 +139,10 @@ class Table:
         current = self.version()
         self._switch(current, draft, previous=current)
 
-    def replace(self, rows: DataFrame, run_id: str | None = None, **facts) -> None:
-        """Replace the whole table; partitions that `rows` lacks vanish."""
-        self.publish(self.draft(rows, run_id, **facts))
+    def replace(self, rows: DataFrame, run_id: str | None = None, base: Version | None = None, **facts) -> None:
+        """Replace the whole table; partitions that `rows` lacks vanish. For `base`, see `overwrite`."""
+        draft = self.draft(rows, run_id, **facts)
+        self.publish(replace(draft, base=base.number) if base else draft)
 
     def overwrite(
         self, rows: DataFrame, partitions: Collection[Partition], base: Version | None = None, **facts
@@ -165,7 +173,7 @@ class Table:
 
     def rearrange(self, rows: DataFrame, partitions: Collection[Partition], base: Version) -> None:
         """Like `overwrite`, for the same rows in other files. `roll_back` still takes back the write before."""
-        self._switch(base, self._changed(base, rows, partitions, {}), previous=self._receipt()[1])
+        self._switch(base, self._changed(base, rows, partitions, {}), previous=self.last_versions()[1])
 
     def require_unchanged(self, base: int, ignoring: int | None = None) -> None:
         """Raise unless the newest receipt, but for the one to be ignored, is still that of version `base`."""
@@ -175,7 +183,7 @@ class Table:
 
     def roll_back(self) -> bool:
         """Take back the last write, without writing a row. False if there is none to take back, as after a rollback."""
-        current, previous = self._receipt()
+        current, previous = self.last_versions()
         restored = previous or self._published()
         self._switch(current, replace(restored, number=self._new_load(), base=current.number), previous=None)
         return previous is not None
@@ -187,7 +195,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders that neither readers nor `roll_back` need. Those of earlier runs are left to the operator."""
-        current, previous = self._receipt()
+        current, previous = self.last_versions()
         used, unused = self._paths(current, previous), set()
         for path in (self._load_path(number) for number in self._loads() if current and number < current.number):
             written = files.data_files(self.spark, path, len(current.partition_by))
@@ -238,13 +246,6 @@ class Table:
             if number < new.number and path not in needed and made.pop(path, None):
                 files.remove_folder(self.spark, path)
 
-    def _receipt(self) -> tuple[Version | None, Version | None]:
-        """The published version, and the one to which a rollback would return."""
-        for number in self._loads():
-            if stamp := files.file_stamp(self.spark, self._receipt_path(number)):
-                return _read_receipt(self.spark, self._receipt_path(number), stamp)
-        return None, None
-
     def _published(self) -> Version:
         if not (version := self.version()):
             raise UnfinishedTableError(f"No finished table at {self.path}")
