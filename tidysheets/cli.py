@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.jobs import Job, all_jobs
 from tidysheets.model import DATASETS, OIL, SERIES, Layout
+from tidysheets.plans.audit import IN_ORDER, audit_workbooks
+from tidysheets.plans.changes import NoEarlierVersionError, last_changes
 from tidysheets.plans.corrections import upsert_gold
 from tidysheets.plans.intake import add_folder, pending_files, reinstate_workbooks, reload_files, withdraw_workbooks
 from tidysheets.plans.loads import load_gold, load_silver
@@ -20,12 +22,12 @@ from tidysheets.plans.periods import load_periods
 from tidysheets.plans.refresh import STAGES, ImplausibleBronzeError, refresh_folder
 from tidysheets.plans.serving import export_gold
 from tidysheets.plans.upkeep import series_histories, workbook_list
-from tidysheets.session import build_session
+from tidysheets.session import build_session, staged
 from tidysheets.sources.buckets import BUCKET_BYTES
 from tidysheets.sources.compaction import compact
 from tidysheets.sources.folders import read_workbook_files
 from tidysheets.sources.inputs import SCHEMAS, read_bronze, read_bronze_files
-from tidysheets.sources.lake import FILE_FORMATS, Lake
+from tidysheets.sources.lake import FILE_FORMATS, Lake, UnmatchedRevisionsError
 from tidysheets.sources.table import OvertakenWriteError, Table, UnfinishedTableError
 from tidysheets.streaming.downloads import follow_workbooks
 from tidysheets.streaming.feeds import ChangedInputError, read_feed
@@ -37,7 +39,15 @@ DATASETS_BY_NAME = {dataset.name: dataset for dataset in DATASETS}
 SQL_LAYERS = ("silver", "gold", "periods")
 
 # What ends a command with a message, rather than with a traceback.
-PROBLEMS = (ChangedInputError, FileNotFoundError, ImplausibleBronzeError, OvertakenWriteError, UnfinishedTableError)
+PROBLEMS = (
+    ChangedInputError,
+    FileNotFoundError,
+    ImplausibleBronzeError,
+    NoEarlierVersionError,
+    OvertakenWriteError,
+    UnfinishedTableError,
+    UnmatchedRevisionsError,
+)
 
 # Each streaming query, with the input table whose schema its feed has.
 STREAMS = {
@@ -109,6 +119,7 @@ def _add_loading_commands(commands, lake: argparse.ArgumentParser) -> None:
     refresh.add_argument("--stop-after", choices=STAGES)
     refresh.add_argument("--max-unbalanced", type=float, default=0.5, help="share of rows that may fail to add up")
     refresh.add_argument("--reinstate", action="store_true", help="forget all withdrawals, and load those files too")
+    refresh.add_argument("--drop-revisions", action="store_true", help="forget the revisions that have been merged")
     refresh.set_defaults(action=_refresh)
 
     add = commands.add_parser("add", parents=[repair], help="load the files of a folder that are new or changed")
@@ -172,6 +183,13 @@ def _add_reading_commands(commands, lake: argparse.ArgumentParser, output: argpa
     pending.add_argument("workbooks", help="folder of .xls or .xlsx files, at any depth")
     pending.set_defaults(action=_pending)
 
+    changes = commands.add_parser("changes", parents=[lake, output], help="list what the last write changed in gold")
+    changes.add_argument("dataset", choices=DATASETS_BY_NAME)
+    changes.set_defaults(action=_changes)
+
+    audit = commands.add_parser("audit", parents=[lake, output], help="list the workbooks on which the layers disagree")
+    audit.set_defaults(action=_audit)
+
     export = commands.add_parser("export", parents=[lake], help="copy gold to plain tables for other tools")
     export.add_argument("folder", help="where the new tables go")
     export.add_argument("--as", dest="export_format", default="parquet", help="any Spark format, such as delta")
@@ -222,6 +240,7 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
         stop_after=arguments.stop_after,
         repair=not arguments.no_repair,
         max_unbalanced=arguments.max_unbalanced,
+        keep_revisions=not arguments.drop_revisions,
     )
 
 
@@ -241,6 +260,17 @@ def _pending(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(pending_files(arguments.workbooks, _lake(spark, arguments)).drop("file_stamp"), arguments.save)
 
 
+def _changes(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _deliver(last_changes(_lake(spark, arguments).gold(DATASETS_BY_NAME[arguments.dataset])), arguments.save)
+
+
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    with staged(audit_workbooks(_lake(spark, arguments)).where(f"status NOT IN {IN_ORDER}")) as findings:
+        _deliver(findings, arguments.save)
+        if count := findings.count():
+            raise SystemExit(f"{count} workbooks need attention")
+
+
 def _periods(spark: SparkSession, arguments: argparse.Namespace) -> None:
     workbooks = read_workbook_files(spark, arguments.workbooks)
     load_periods(workbooks, _lake(spark, arguments), arguments.layout, all_cell_kinds=True)

@@ -23,7 +23,7 @@ from tidysheets.sources.buckets import BucketedTable
 from tidysheets.sources.folders import list_workbook_files, with_contents
 from tidysheets.sources.lake import Lake
 from tidysheets.sources.table import Table
-from tidysheets.sources.versions import number_of
+from tidysheets.sources.versions import Version, number_of
 
 BY_ID = ("workbook_id",)
 
@@ -41,6 +41,11 @@ def withdrawn_workbooks(lake: Lake) -> BucketedTable:
     return lake.bucketed("state", "withdrawn_workbooks", BY_ID, within=())
 
 
+def current_record(lake: Lake) -> Version | None:
+    """The version of `handled_workbooks`, unless there is none or a full reload of gold has voided it."""
+    return handled_workbooks(lake).version() if _record_applies(lake) else None
+
+
 def record_refresh(verdicts: DataFrame, lake: Lake, run_id: str) -> None:
     """Start the record afresh with the workbooks from which both gold tables have just been loaded in full."""
     record = handled_workbooks(lake)
@@ -161,7 +166,7 @@ def _add_decoded(
     """The workbooks were chosen from version `base` of the record. Those that are `replacing` may be on it."""
     record, mark = handled_workbooks(lake), uuid.uuid4().hex
     record.require_unchanged(base)
-    recorded = record.version() if _record_applies(lake) else None
+    recorded = current_record(lake)
     targets = list(_targets(lake, recorded and recorded.run_id))
     versions = {table: table.version() for _, table, _ in targets}
     confirmed = recorded.facts.get("mark") if recorded else INCOMPLETE
