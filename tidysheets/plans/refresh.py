@@ -19,7 +19,7 @@ from tidysheets.plans.serving import read_by_name, register_gold
 from tidysheets.session import for_each_dataset, stage
 from tidysheets.sources.folders import list_workbook_files, with_contents, write_workbook_files
 from tidysheets.sources.inputs import read_bronze, read_input
-from tidysheets.sources.lake import Lake, both_datasets
+from tidysheets.sources.lake import Lake, both_datasets, require_unrevised
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +59,7 @@ def run_pipeline(
     finished, up to the first it had not. Bronze is only ever built from the source, so no row can be rotated
     twice. At the end, the workbooks go on record, so that `add_workbooks` and the stream do not load them again.
     Workbooks that have been withdrawn from this lake stay out. With `keep_revisions`, the keys that were revised in
-    silver or gold keep their revised figures, whatever the source says.
+    silver or gold keep their revised figures, whatever the source says; if there are any, it needs a `source_id`.
 
     With `all_cell_kinds`, a boolean, date or error cell is null; otherwise it makes an `.xlsx` workbook unreadable.
 
@@ -69,6 +69,8 @@ def run_pipeline(
     """
     if stop_after not in (None, *STAGES):
         raise ValueError(f"stop_after must be one of {', '.join(STAGES)}")
+    if keep_revisions and "source_id" not in source.columns:
+        require_unrevised(*lake.layers())
     run_id, source = run_id or uuid.uuid4().hex, not_withdrawn(source, lake)
     has_files, bronze_tables = "content" in source.columns, [lake.bronze(dataset) for dataset in DATASETS]
 

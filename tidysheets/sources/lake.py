@@ -151,11 +151,16 @@ def revised_rows(table: Table, has_sources: bool = True) -> DataFrame | None:
 
     Raises if they are meant for a load that `has_sources` for none of its rows, where they would count twice.
     """
-    if not table.facts().get("has_revisions"):
-        return None
     if not has_sources:
-        raise UnmatchedRevisionsError(f"{table.path} holds revisions, which rows without a source_id cannot take")
-    return table.read().where("revision_id IS NOT NULL").drop("bucket")
+        require_unrevised(table)
+    return table.read().where("revision_id IS NOT NULL").drop("bucket") if table.facts().get("has_revisions") else None
+
+
+def require_unrevised(*tables: Table) -> None:
+    """Raise if one of these tables has taken a merge, before rows without a `source_id` are loaded beside it."""
+    for table in tables:
+        if table.facts().get("has_revisions"):
+            raise UnmatchedRevisionsError(f"{table.path} holds revisions, which rows without a source_id cannot take")
 
 
 def _unrevised(table: BucketedTable, silver: DataFrame) -> DataFrame:
