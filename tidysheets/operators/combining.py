@@ -32,6 +32,16 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def hashed(lookup: DataFrame) -> DataFrame:
+    """A stored `lookup` for a join that lets far more rows stream by, where Spark would otherwise sort them all.
+
+    Spark still broadcasts it if its size allows. If not, each task holds its share of the lookup in a hash table.
+    """
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return lookup if size <= limit else lookup.hint("shuffle_hash")
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: str, limit: int) -> DataFrame:
     """The first `limit` rows of each group, numbered from 1 in `position`.
 

@@ -8,7 +8,7 @@ from tidysheets.functions.measures import sum_known
 from tidysheets.functions.text import count_true
 from tidysheets.jobs import job
 from tidysheets.model import KEY, MARKET, MONTHS, OIL, SILVER_COLUMNS
-from tidysheets.operators.combining import aggregate, join_lookup
+from tidysheets.operators.combining import aggregate, hashed, join_lookup
 from tidysheets.operators.layers import stored_gold, stored_silver, to_silver
 from tidysheets.operators.revisions import (
     VERSION_COLUMNS,
@@ -45,13 +45,14 @@ def merge_winners(table: BucketedTable, winners: DataFrame, to_rows: Reshape = l
         raise UnmatchedRevisionsError(f"{table.path} cannot take revisions, as it has rows without a source_id")
     base, winners = table.version(), table.with_bucket(winners)
     if not base:
-        table.replace(to_rows(table.clustered(winners)), has_revisions=True)
+        table.replace(to_rows(table.clustered(winners, like=to_rows(winners))), has_revisions=True)
         return set(table.sizes())
     named = table.partitions_of(winners)
     with staged(newer_than_stored(winners, table.read(named))) as newer:
         if changed := table.partitions_of(newer):
-            merged = without_keys(table.read(changed), newer).unionByName(to_rows(newer))
-            table.overwrite(table.clustered(merged), changed, base, has_revisions=True)
+            stored, added, keys = table.read(changed), to_rows(newer), newer.select(*KEY)
+            merged = without_keys(stored, hashed(keys) if table.task_rows else keys).unionByName(added)
+            table.overwrite(table.clustered(merged, like=stored.unionByName(added)), changed, base, has_revisions=True)
     return named
 
 

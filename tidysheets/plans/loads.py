@@ -25,7 +25,7 @@ def load_silver(
 def load_gold(
     lake: Lake, dataset: Dataset, run_id: str | None = None, as_of: datetime | None = None, keep_revisions: bool = False
 ) -> None:
-    """Replace a dataset's gold table with the monthly rows of its stored silver table, which takes no shuffle.
+    """Replace a dataset's gold table with the monthly rows of its stored silver table, shuffled while still wide.
 
     With `keep_revisions`, the rows that were merged into gold stay in place of silver's, with their load times, unless
     silver holds the same revision or a newer one. It is one write, so readers never see the unrevised figures.
@@ -33,11 +33,12 @@ def load_gold(
     silver, gold = lake.silver(dataset), lake.gold(dataset)
     base, rows, facts = gold.version() if keep_revisions else None, silver.read(), silver.facts()
     if not base or (revised := revised_rows(gold, facts.get("has_sources", True))) is None:
-        gold.replace(stored_gold(rows, as_of), run_id, base, **facts)
+        gold.replace(stored_gold(gold.clustered(rows, copies=len(MONTHS)), as_of), run_id, base, **facts)
         return
     with staged(silver.with_bucket(newer_than_stored(revised, rows))) as kept:
-        fresh = stored_gold(gold.clustered(without_keys(rows, kept.where("month = 1"))), as_of)
-        gold.replace(fresh.unionByName(gold.clustered(kept)), run_id, base, **facts | {"has_revisions": True})
+        fresh = gold.clustered(without_keys(rows, kept.where("month = 1")), like=rows, copies=len(MONTHS))
+        both = gold.in_file_order(stored_gold(fresh, as_of).unionByName(gold.gathered(kept)))
+        gold.replace(both, run_id, base, **facts | {"has_revisions": True})
 
 
 def load_gold_directly(bronze: DataFrame, lake: Lake, dataset: Dataset) -> None:

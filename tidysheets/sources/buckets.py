@@ -41,7 +41,8 @@ class BucketedTable(Table):
     """A bucket is split after any write that takes it beyond `bucket_bytes`.
 
     A full load gives each year `buckets`, rounded up to a power of two, or else as many as its share of the input
-    needs. The columns in `bloom_by` get Bloom filters.
+    needs. The columns in `bloom_by` get Bloom filters. With `task_rows`, a write gives each task about that many rows
+    at most, for tables whose rows compress so well that their bytes do not tell what sorting them takes.
     """
 
     partition_by: tuple[str, ...] = ("year", "bucket")
@@ -49,6 +50,7 @@ class BucketedTable(Table):
     buckets: int | None = None
     bucket_bytes: int = BUCKET_BYTES
     bloom_by: tuple[str, ...] = ()
+    task_rows: int | None = None
 
     def with_new_buckets(self, rows: DataFrame) -> DataFrame:
         """Add each row's `bucket` for a full load."""
@@ -63,6 +65,14 @@ class BucketedTable(Table):
         """Add the `bucket` in which the stored table keeps each row's key."""
         return self._in_leaves(rows, _split_nodes(sizes)) if (sizes := self.sizes()) else self.with_new_buckets(rows)
 
+    def gathered(self, rows: DataFrame, like: DataFrame | None = None, copies: int = 1) -> DataFrame:
+        """Beyond `task_rows`, each task takes one range of the keys. A frequent key is spread over several."""
+        tasks = math.ceil((rows if like is None else like).count() * copies / self.task_rows) if self.task_rows else 1
+        if tasks <= 1:
+            return super().gathered(rows)
+        within_key = (F.xxhash64(*(f"`{name}`" for name in rows.columns)), F.spark_partition_id())
+        return rows.repartitionByRange(tasks, *self.partition_by, *self.bucket_by, *within_key)
+
     def in_file_order(self, rows: DataFrame) -> DataFrame:
         """Files are sorted by key, so that the statistics of their pages rule out nearly all for any one key."""
         return rows.sortWithinPartitions(*self.partition_by, *self.bucket_by)

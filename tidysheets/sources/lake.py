@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidysheets.functions.text import quote
-from tidysheets.model import DATASETS, HEADERS, KEY, SERIES, SHEET_COLUMNS, Dataset
+from tidysheets.model import DATASETS, HEADERS, KEY, MONTHS, SERIES, SHEET_COLUMNS, Dataset
 from tidysheets.operators.combining import union_all
 from tidysheets.operators.layers import rename_columns, stored_gold, stored_silver
 from tidysheets.operators.revisions import without_keys
@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 BY_YEAR = ("year",)
 FILE_FORMATS = ("parquet", "orc", "json", "avro")
 
+# A task sorts all rows that it writes. A gold row takes about 240 bytes there, and a tenth of that in a shuffle.
+GOLD_TASK_ROWS = 1_000_000
+
 
 class UnmatchedRevisionsError(ValueError):
     """Revisions find their rows by `source_id`, and these rows have none."""
@@ -72,7 +75,7 @@ class Lake:
         return replace(self.bucketed("silver", dataset.name), bloom_by=("source_id", "product"))
 
     def gold(self, dataset: Dataset) -> BucketedTable:
-        return self.bucketed("gold", dataset.name)
+        return replace(self.bucketed("gold", dataset.name), task_rows=GOLD_TASK_ROWS)
 
     def layers(self) -> list[Table]:
         """Gold, silver and bronze of both datasets, whether or not they have been written yet."""
@@ -119,8 +122,8 @@ class Lake:
     ) -> Version:
         """Write the months of these silver rows, shuffled while they are still wide, for `Table.publish`."""
         table = self.gold(dataset)
-        wide = table.clustered(table.with_new_buckets(stored_silver(silver)))
-        return table.draft(stored_gold(wide, as_of), run_id, **_sources_fact(silver))
+        wide = table.with_new_buckets(stored_silver(silver))
+        return table.draft(lay_out_months(table, wide, as_of), run_id, **_sources_fact(silver))
 
     def write_gold(
         self, dataset: Dataset, silver: DataFrame, run_id: str | None = None, as_of: datetime | None = None
@@ -132,7 +135,8 @@ class Lake:
         """Like `add_silver`, for the months of these silver rows and a gold table."""
         table = self.gold(dataset)
         options = {"base": table.version()} | _sources_fact(silver) | options
-        table.append(stored_gold(lay_out(table, _unrevised(table, silver))), **options)
+        wide = table.with_bucket(stored_silver(_unrevised(table, silver)))
+        table.append(lay_out_months(table, wide, like=silver), **options)
 
     def scan_gold(self, dataset: Dataset, years: Container[int | None] | None = None) -> DataFrame:
         """A stored gold table with each row's lineage. The files of other `years` are neither listed nor read."""
@@ -146,6 +150,13 @@ def lay_out(table: BucketedTable, silver: DataFrame) -> DataFrame:
     return table.clustered(table.with_bucket(stored_silver(silver)))
 
 
+def lay_out_months(
+    gold: BucketedTable, wide: DataFrame, as_of: datetime | None = None, like: DataFrame | None = None
+) -> DataFrame:
+    """The gold rows of stored silver rows with their `bucket`, in tasks that are sized for all twelve months."""
+    return stored_gold(gold.clustered(wide, like, copies=len(MONTHS)), as_of)
+
+
 def revised_rows(table: Table, has_sources: bool = True) -> DataFrame | None:
     """The rows that merges have put into a silver or gold table, without their bucket. None if it has taken no merge.
 

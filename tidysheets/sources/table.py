@@ -113,9 +113,17 @@ class Table:
         """The partitions in which `rows` lie, or would lie."""
         return set(map(tuple, rows.select(*self.partition_by).distinct().collect()))
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together for a write, splitting one that is too large for a task."""
-        return self.in_file_order(rows.hint("rebalance", *self.partition_by))
+    def clustered(self, rows: DataFrame, like: DataFrame | None = None, copies: int = 1) -> DataFrame:
+        """The rows as a write takes them: `gathered`, and then `in_file_order`."""
+        return self.in_file_order(self.gathered(rows, like, copies))
+
+    def gathered(self, rows: DataFrame, like: DataFrame | None = None, copies: int = 1) -> DataFrame:
+        """Bring each partition's rows together for a write, splitting one that is too large for a task.
+
+        A table that limits the rows of a task counts those of `like`, which has no fewer and is cheaper to count.
+        `copies` is the number of stored rows that each of them will become.
+        """
+        return rows.hint("rebalance", *self.partition_by)
 
     def in_file_order(self, rows: DataFrame) -> DataFrame:
         """Put each task's rows into the order in which the table keeps them, if it has one."""
@@ -206,7 +214,8 @@ class Table:
         return self.partitions_of(self.matching(keys))
 
     def _without(self, keys: DataFrame, partitions: Collection[Partition]) -> DataFrame:
-        return self.clustered(join_lookup(self.read(partitions), keys, keys.columns, "left_anti"))
+        stored = self.read(partitions)
+        return self.clustered(join_lookup(stored, keys, keys.columns, "left_anti"), like=stored)
 
     def _write_options(self) -> dict[str, object]:
         return {}
