@@ -54,3 +54,12 @@ def test_loads_merges_and_kept_revisions_stay_in_small_tasks(spark, one_year_dir
     revised = [(source, source, 12) for source in range(200, 500)]
     assert_same_rows(gold.groupBy("source_id", "revision_id").count(), [(1, None, 410 * 12), *revised])
     assert max(task_rows) <= MOST_ROWS
+
+
+def test_a_reload_rewrites_a_year_in_small_tasks_and_reads_it_unsorted(spark, one_year_dir, task_rows, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    gold = all_jobs()["reload_unrotated_workbooks"](spark, one_year_dir)
+    months = [(reloaded, month, count) for reloaded, count in ((False, 400), (True, 10)) for month in CLEAN[:12]]
+    assert_same_rows(gold.where("month = volume").groupBy("reloaded", "volume").count(), months)
+    assert gold.count() == 410 * 12 and max(task_rows) <= MOST_ROWS
+    assert "Sort" not in gold._jdf.queryExecution().executedPlan().toString()

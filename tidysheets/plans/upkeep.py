@@ -9,7 +9,7 @@ from tidysheets.functions.measures import is_balanced, sum_known
 from tidysheets.functions.text import quote
 from tidysheets.jobs import job
 from tidysheets.model import DATASETS, MARKET, MONTH_MEASURES, MONTHS, OIL, POSITION, SERIES, Dataset
-from tidysheets.operators.combining import aggregate, join_lookup, union_all
+from tidysheets.operators.combining import aggregate, hashed, join_lookup, union_all
 from tidysheets.operators.layers import IS_KEYED, to_silver, with_key
 from tidysheets.operators.revisions import VERSION_COLUMNS, current_rows, keyed_revisions
 from tidysheets.plans.extract import bronze_rows, decode_downloads, stored_bronze
@@ -129,7 +129,7 @@ def reload_unrotated_workbooks(spark: SparkSession, data_dir: str, *, out: str |
     reload_workbooks(unrotated_workbooks(workbooks, lake), lake, repair=False)
     gold = both_datasets(lake.scan_gold).select(*POSITION, "month", *MARKET, "volume", "year_month", "year")
     record = handled_workbooks(lake).read().selectExpr(*BY_ID, "loaded_by = 'reload' AS reloaded")
-    return join_lookup(gold, record, BY_ID)
+    return join_lookup(gold, hashed(record), BY_ID)
 
 
 def series_histories(lake: Lake, series: DataFrame, dataset: Dataset = OIL) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidysheets.operators.combining import join_lookup, union_all
+from tidysheets.operators.combining import join_lookup
 from tidysheets.sources import files
 from tidysheets.sources.catalog import CatalogEntry
 from tidysheets.sources.versions import LOAD, Folder, Partition, Size, Version, add_sizes, folder_values, number_of
@@ -165,13 +165,15 @@ class Table:
         """Add rows, and make the table if need be. In the same write, `delete` the keys that they are `replacing`."""
         base = base or self.version()
         touched = self._holding(replacing) if base and replacing is not None else ()
-        kept = [self._without(replacing, touched)] if touched else []
-        self.overwrite(union_all([rows, *kept]), touched, base, **facts)
+        if touched:
+            # A union has no order that a write could rely on, so its parts would be sorted twice if they came sorted.
+            rows = self.in_file_order(rows.unionByName(self._without(replacing, touched)))
+        self.overwrite(rows, touched, base, **facts)
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows that equal one of `keys` in its columns. Only partitions that hold one are rewritten."""
         if (base := self.version()) and (touched := self._holding(keys)):
-            self.overwrite(self._without(keys, touched), touched, base)
+            self.overwrite(self.in_file_order(self._without(keys, touched)), touched, base)
 
     def add_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose `key` is not stored yet, which is safe to repeat. It reads all stored keys."""
@@ -215,7 +217,7 @@ class Table:
 
     def _without(self, keys: DataFrame, partitions: Collection[Partition]) -> DataFrame:
         stored = self.read(partitions)
-        return self.clustered(join_lookup(stored, keys, keys.columns, "left_anti"), like=stored)
+        return self.gathered(join_lookup(stored, keys, keys.columns, "left_anti"), like=stored)
 
     def _write_options(self) -> dict[str, object]:
         return {}
