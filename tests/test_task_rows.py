@@ -1,15 +1,20 @@
 """A task sorts the gold rows that it writes, so their number must not grow with the size of a year."""
 
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import CLEAN, NOON, bronze_row, records, revision, sheet, workbook, write_inputs, xlsx
-from tests.compare import assert_same_rows
+from tests.builders import CLEAN, NOON, bronze_row, frame, records, revision, sheet, workbook, write_inputs, xlsx
+from tests.compare import assert_same_rows, tuples
 from tidysheets.jobs import all_jobs
 from tidysheets.model import OIL
+from tidysheets.operators.layers import to_silver
 from tidysheets.sources import lake as lakes
+from tidysheets.sources.compaction import compact
 from tidysheets.sources.table import Table
 
 TASK_ROWS = 1200
@@ -63,3 +68,29 @@ def test_a_reload_rewrites_a_year_in_small_tasks_and_reads_it_unsorted(spark, on
     assert_same_rows(gold.where("month = volume").groupBy("reloaded", "volume").count(), months)
     assert gold.count() == 410 * 12 and max(task_rows) <= MOST_ROWS
     assert "Sort" not in gold._jdf.queryExecution().executedPlan().toString()
+
+
+def test_streamed_gold_is_compacted_without_sorting_a_whole_file(spark, one_year_dir, task_rows):
+    report = all_jobs()["compact_streamed_gold"](spark, one_year_dir)
+    assert_same_rows(report.select("year", "row_count", "files_after"), [(2024, 410 * 12, 1)])
+    assert max(task_rows) <= MOST_ROWS
+
+
+def test_joined_runs_give_one_sorted_file_and_leave_nothing_behind(spark, lake, task_rows):
+    for part in range(2):
+        sources = range(part, 300, 2)
+        rows = [bronze_row(source_id=source, ano=year) for source in sources for year in (2024.0, None)]
+        lake.add_gold(OIL, to_silver(frame(spark, "bronze_oil", [*rows, bronze_row()])))
+    gold = lake.gold(OIL)
+    before = tuples(gold.read())
+    compact(gold)
+    gold.expire()
+    assert_same_rows(gold.read(), before)
+    paths = {Path(urlparse(file).path) for file in gold.read().inputFiles()}
+    assert len(paths) == 3 and paths == set(Path(urlparse(gold.path).path).rglob("part-*"))
+    for path in paths:
+        sources = pq.ParquetFile(path).read()["source_id"].to_pylist()
+        assert sources == sorted(sources)
+    compacted = gold.version()
+    compact(gold)
+    assert gold.version() == compacted and max(task_rows) <= MOST_ROWS

@@ -104,9 +104,9 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], None]) -> None:
+def side_by_side(spark: SparkSession, *actions: Callable[[], None], at_most: int | None = None) -> None:
     """Submit the Spark jobs of independent actions at once, so that one job's tail does not idle the cluster."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_most or len(actions)) as pool:
         for running in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
             running.result()
 

@@ -1,18 +1,24 @@
 """Folding the small files that appends leave behind into few large ones."""
 
 import math
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidysheets.functions.text import array_of
-from tidysheets.operators.combining import join_lookup
-from tidysheets.sources.table import Table
+from tidysheets.operators.combining import aggregate, join_lookup, union_all
+from tidysheets.sources import files
+from tidysheets.sources.buckets import BucketedTable
+from tidysheets.sources.table import Apart, Table
+from tidysheets.sources.versions import Partition, Size
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 _SIZES = pa.schema({"_partition": pa.list_(pa.int32()), "files": pa.int64(), "bytes": pa.int64()})
+_TASKS = pa.schema({"_partition": pa.list_(pa.int32()), "_first": pa.int32(), "_pieces": pa.int32()})
 
 
 def partition_files(table: Table) -> DataFrame:
@@ -35,13 +41,51 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
         before, remaining = remaining, sum(size.files for size in crowded.values())
         if not 0 < remaining < before:
             return
-        rows = table.read(crowded)
-        placed = rows.selectExpr("*", f"CAST({array_of(table.partition_by)} AS ARRAY<INT>) AS _partition")
-        pieces = _sizes(table).selectExpr("_partition", f"greatest(bytes DIV {target_bytes:d}, 1) AS _pieces")
-        piece = F.pmod(F.xxhash64(*(f"`{name}`" for name in rows.columns)), "_pieces")
-        tasks = sum(max(size.bytes // target_bytes, 1) for size in crowded.values())
-        dealt = join_lookup(placed, pieces, ["_partition"]).repartition(tasks, "_partition", piece)
-        table.rearrange(table.in_file_order(dealt.drop("_partition", "_pieces")), crowded, base)
+        pieces = {place: _pieces(size, target_bytes) for place, size in crowded.items()}
+        large = _too_large_to_sort(table, pieces)
+        rows = _sorted_pieces(table, {place: count for place, count in pieces.items() if place not in large})
+        table.rearrange(rows, crowded, base, _joined_runs(table, large, target_bytes) if large else None)
+
+
+def _pieces(size: Size, target_bytes: int) -> int:
+    return max(size.bytes // target_bytes, 1)
+
+
+def _too_large_to_sort(table: Table, pieces: dict[Partition, int]) -> set[Partition]:
+    """The partitions whose new files would each hold more rows than the table allows a task."""
+    if not isinstance(table, BucketedTable) or not table.task_rows:
+        return set()
+    counts = aggregate(table.read(pieces), table.partition_by, "count(*) AS row_count").collect()
+    return {found[:-1] for found in counts if found.row_count > pieces[found[:-1]] * table.task_rows}
+
+
+def _sorted_pieces(table: Table, pieces: dict[Partition, int]) -> DataFrame:
+    """The rows of these partitions, with a task of its own for each of their new files."""
+    rows = table.read(pieces)
+    if not pieces:
+        return rows
+    firsts = accumulate(pieces.values(), initial=0)
+    records = [{"_partition": place, "_first": first, "_pieces": pieces[place]} for place, first in zip(pieces, firsts)]
+    tasks = table.spark.createDataFrame(pa.Table.from_pylist(records, _TASKS))
+    placed = rows.selectExpr("*", f"CAST({array_of(table.partition_by)} AS ARRAY<INT>) AS _partition")
+    task = F.col("_first") + F.pmod(F.xxhash64(*(f"`{name}`" for name in rows.columns)), "_pieces").cast("int")
+    dealt = join_lookup(placed, tasks, ["_partition"]).repartitionById(sum(pieces.values()), task)
+    return table.in_file_order(dealt.drop(*_TASKS.names))
+
+
+def _joined_runs(table: Table, partitions: set[Partition], target_bytes: int) -> Apart:
+    """Sort these partitions in runs that fit a task, and line up the runs of each, to be copied into its new files.
+
+    The runs are ranges of the keys, numbered in order, so the files come out sorted. They lie in a draft that is never
+    published, and that is removed once the new files are.
+    """
+    runs, joined = table.draft(table.clustered(table.read(partitions))), {}
+    schema = StructType([column for column in runs.schema if column.name not in runs.partition_by])
+    for folder in runs.folders:
+        paths = sorted(path for path, _ in files.data_files(table.spark, f"{table.path}/{runs.path_of(folder)}", 0))
+        in_order = (table.spark.read.load(files.literal_pattern(path), runs.fmt, schema) for path in paths)
+        joined[folder.partition] = union_all(in_order).coalesce(_pieces(folder.size, target_bytes))
+    return joined
 
 
 def _sizes(table: Table) -> DataFrame:

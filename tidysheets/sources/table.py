@@ -10,9 +10,9 @@ Of two writes that overlap, the one that ends later is refused, as it would undo
 
 import json
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import lru_cache, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +20,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidysheets.operators.combining import join_lookup
+from tidysheets.session import side_by_side
 from tidysheets.sources import files
 from tidysheets.sources.catalog import CatalogEntry
-from tidysheets.sources.versions import LOAD, Folder, Partition, Size, Version, add_sizes, folder_values, number_of
+from tidysheets.sources.versions import (
+    LOAD,
+    Folder,
+    Partition,
+    Size,
+    Version,
+    add_sizes,
+    folder_path,
+    folder_values,
+    number_of,
+)
 
 # A search for up to so many keys names them in a filter, which Parquet holds against statistics and Bloom filters.
 MAX_PUSHED_KEYS = 200
 
+# Partitions whose rows, less the partition columns, go straight to their own folder. Spark then has no need to sort.
+Apart = Mapping[Partition, DataFrame]
+
 # For each table, the folders that this process has made, with the number of their load. No others are ever removed.
 _made_here: dict[str, dict[str, int]] = defaultdict(dict)
 
@@ -129,11 +143,14 @@ class Table:
         """Put each task's rows into the order in which the table keeps them, if it has one."""
         return rows
 
-    def draft(self, rows: DataFrame, run_id: str | None = None, **facts) -> Version:
+    def draft(self, rows: DataFrame, run_id: str | None = None, apart: Apart | None = None, **facts) -> Version:
         """Write a full load without publishing it, so that it can be read and checked first."""
         base, number, depth = number_of(self.version()), self._new_load(), len(self.partition_by)
-        writer = rows.write.format(self.fmt).options(**self._write_options()).mode("append")
-        (writer.partitionBy(*self.partition_by) if depth else writer).save(self._load_path(number))
+        self._save(rows, self._load_path(number), self.partition_by)
+        if apart:
+            paths = (f"{self.path}/{folder_path(number, self.partition_by, partition)}" for partition in apart)
+            saves = (partial(self._save, own, path) for own, path in zip(apart.values(), paths))
+            side_by_side(self.spark, *saves, at_most=self.spark.sparkContext.defaultParallelism)
         written = files.data_files(self.spark, self._load_path(number), depth)
         sizes = add_sizes((folder_values(path.split("/")[-1 - depth : -1]), Size(1, size)) for path, size in written)
         folders = tuple(Folder(number, *item) for item in sizes.items())
@@ -181,9 +198,11 @@ class Table:
             rows = join_lookup(rows, self.read().select(*key), key, "left_anti")
         self.append(self.clustered(rows), base=base)
 
-    def rearrange(self, rows: DataFrame, partitions: Collection[Partition], base: Version) -> None:
+    def rearrange(
+        self, rows: DataFrame, partitions: Collection[Partition], base: Version, apart: Apart | None = None
+    ) -> None:
         """Like `overwrite`, for the same rows in other files. `roll_back` still takes back the write before."""
-        self._switch(base, self._changed(base, rows, partitions, {}), previous=self.last_versions()[1])
+        self._switch(base, self._changed(base, rows, partitions, {}, apart), previous=self.last_versions()[1])
 
     def require_unchanged(self, base: int, ignoring: int | None = None) -> None:
         """Raise unless the newest receipt, but for the one to be ignored, is still that of version `base`."""
@@ -222,15 +241,24 @@ class Table:
     def _write_options(self) -> dict[str, object]:
         return {}
 
+    def _save(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+        writer = rows.write.format(self.fmt).options(**self._write_options()).mode("append")
+        (writer.partitionBy(*partition_by) if partition_by else writer).save(path)
+
     def _changed(
-        self, current: Version | None, rows: DataFrame, partitions: Collection[Partition], facts: dict
+        self,
+        current: Version | None,
+        rows: DataFrame,
+        partitions: Collection[Partition],
+        facts: dict,
+        apart: Apart | None = None,
     ) -> Version:
         if current is None:
             return replace(self.draft(rows, **facts), base=0)
         stored = (current.schema.simpleString(), current.partition_by, current.fmt)
         if stored != (rows.schema.simpleString(), self.partition_by, self.fmt):
             raise ValueError(f"{self.path} holds a table with other columns, partitions or format")
-        added = self.draft(rows)
+        added = self.draft(rows, apart=apart)
         folders = (*(folder for folder in current.folders if folder.partition not in partitions), *added.folders)
         return replace(current, number=added.number, base=current.number, facts=current.facts | facts, folders=folders)
 

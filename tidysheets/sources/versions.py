@@ -48,8 +48,7 @@ class Version:
 
     def path_of(self, folder: Folder) -> str:
         """Where a folder lies below the table, such as `load=3/year=2020`."""
-        values = (NULL_FOLDER if value is None else value for value in (folder.load, *folder.partition))
-        return posixpath.join(*(f"{name}={value}" for name, value in zip((LOAD, *self.partition_by), values)))
+        return folder_path(folder.load, self.partition_by, folder.partition)
 
     def sizes(self) -> dict[Partition, Size]:
         """The files of each partition, over all loads."""
@@ -70,6 +69,12 @@ def number_of(version: Version | None) -> int:
     return version.number if version else 0
 
 
+def folder_path(load: int, partition_by: tuple[str, ...], partition: Partition) -> str:
+    """Where a load keeps a partition, below the table."""
+    values = (NULL_FOLDER if value is None else value for value in (load, *partition))
+    return posixpath.join(*(f"{name}={value}" for name, value in zip((LOAD, *partition_by), values)))
+
+
 def folder_values(names: Iterable[str]) -> tuple[int | None, ...]:
     """The values in folder names such as `year=2020`."""
     texts = (name.partition("=")[2] for name in names)
