@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import CLEAN, NOON, bronze_row, frame, records, revision, sheet, workbook, write_inputs, xlsx
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_matches_plain_sql, assert_same_rows, tuples
 from tidysheets.jobs import all_jobs
 from tidysheets.model import OIL
 from tidysheets.operators.layers import to_silver
@@ -94,3 +94,15 @@ def test_joined_runs_give_one_sorted_file_and_leave_nothing_behind(spark, lake,
     compacted = gold.version()
     compact(gold)
     assert gold.version() == compacted and max(task_rows) <= MOST_ROWS
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "refresh_with_balance_gate",
+    ],
+)
+def test_a_job_writes_a_large_year_in_small_tasks_with_the_same_result(spark, one_year_dir, task_rows, name):
+    job = all_jobs()[name]
+    assert_matches_plain_sql(job, job(spark, one_year_dir), one_year_dir)
+    assert max(task_rows) <= MOST_ROWS

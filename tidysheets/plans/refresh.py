@@ -214,7 +214,7 @@ def publish_balanced(lake: Lake) -> DataFrame:
     lake.table("rejected", "unbalanced_rows").replace(bronze.where(f"NOT {is_balanced()}"))
 
     def publish(dataset: Dataset) -> None:
-        rows = lake.scan_bronze(dataset).selectExpr("workbook_id", *SHEET_COLUMNS)
+        rows = lake.scan_bronze(dataset).selectExpr("workbook_id", "row_idx", *SHEET_COLUMNS)
         accepted = join_lookup(rows, verdicts.where("published").select("workbook_id"), ["workbook_id"])
         load_gold_directly(accepted, lake, dataset)
 
