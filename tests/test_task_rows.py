@@ -101,6 +101,7 @@ def test_joined_runs_give_one_sorted_file_and_leave_nothing_behind(spark, lake,
     [
         "refresh_with_balance_gate",
         "gold_upsert_revisions",
+        "query_gold_period",
     ],
 )
 def test_a_job_writes_a_large_year_in_small_tasks_with_the_same_result(spark, one_year_dir, task_rows, name):
