@@ -106,6 +106,7 @@ def test_joined_runs_give_one_sorted_file_and_leave_nothing_behind(spark, lake,
         "show_registered_table",
         "show_gold_partitions",
         "publish_and_roll_back_gold",
+        "refresh_replacing_old_editions",
     ],
 )
 def test_a_job_writes_a_large_year_in_small_tasks_with_the_same_result(spark, one_year_dir, task_rows, name):
