@@ -12,6 +12,7 @@ from tests.builders import CLEAN, NOON, bronze_row, frame, records, revision, sh
 from tests.compare import assert_matches_plain_sql, assert_same_rows, tuples
 from tidysheets.jobs import all_jobs
 from tidysheets.model import OIL
+from tidysheets.operators.combining import count_with_frequent, numbered_copies
 from tidysheets.operators.layers import to_silver
 from tidysheets.sources import lake as lakes
 from tidysheets.sources.compaction import compact
@@ -37,6 +38,19 @@ def one_year_dir(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def equal_rows_dir(tmp_path_factory) -> str:
+    """Made-up inputs in which one keyed row and one blank row each come often enough to fill several tasks."""
+    blank = dict.fromkeys(bronze_row()) | {"source_id": 7}
+    rows = [bronze_row(source_id=source, ano=2024.0) for source in [*range(20), *[3] * 300]] + [blank] * 200
+    return write_inputs(
+        tmp_path_factory.mktemp("equal_rows"),
+        bronze_oil=rows,
+        bronze_diesel=rows[10:],
+        oil_revisions=[revision(source, [2.0] * 12, source_id=source, ano=2024.0) for source in range(15, 25)],
+    )
+
+
 @pytest.fixture
 def task_rows(monkeypatch) -> list[int]:
     """Lower the limit, and note how many rows each task has to sort in the writes to gold."""
@@ -113,3 +127,37 @@ def test_a_job_writes_a_large_year_in_small_tasks_with_the_same_result(spark, on
     job = all_jobs()[name]
     assert_matches_plain_sql(job, job(spark, one_year_dir), one_year_dir)
     assert max(task_rows) <= MOST_ROWS
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "gold_upsert_revisions",
+    ],
+)
+def test_a_job_spreads_equal_rows_over_small_tasks_with_the_same_result(spark, equal_rows_dir, task_rows, name):
+    job = all_jobs()[name]
+    assert_matches_plain_sql(job, job(spark, equal_rows_dir), equal_rows_dir)
+    assert max(task_rows) <= MOST_ROWS
+
+
+def test_equal_rows_are_added_and_compacted_in_small_tasks(spark, lake, task_rows):
+    rows = frame(spark, "bronze_oil", [bronze_row()] * 2000).coalesce(1)
+    lake.add_gold(OIL, to_silver(rows))
+    compact(gold := lake.gold(OIL))
+    assert_same_rows(gold.read().groupBy("month").count(), [(month, 2000) for month in range(1, 13)])
+    assert max(task_rows) <= MOST_ROWS
+
+
+def test_numbered_copies_keep_every_row_and_value(spark):
+    counts = {0.1 + 0.2: 7, -0.0: 4, float("nan"): 3, float("-inf"): 1, 5e-324: 6, None: 2}
+    values = [*counts.items(), (0.0, 5)]
+    rows = spark.createDataFrame([("a", value) for value, count in values for _ in range(count)], "uf string, x double")
+    found = [(row.uf, repr(row.x), row["_copy"]) for row in numbered_copies(rows, block=3, tasks=2).collect()]
+    assert sorted(found) == sorted(("a", repr(value), copy) for value, count in values for copy in range(count))
+
+
+def test_the_count_is_exact_and_the_sample_finds_only_frequent_values(spark):
+    value = F.expr("if(id < 5000, -1, id % 1000)")
+    assert count_with_frequent(spark.range(50_000), value, least=1000) == (50_000, [-1])
+    assert count_with_frequent(spark.range(0), value, least=1000) == (0, [])

@@ -3,11 +3,14 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidysheets.functions.text import listed
 
+# How often a sample must hold a value to call it frequent. At twice the rows needed, one is all but never missed.
+SAMPLE_HITS = 32
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""
@@ -42,6 +45,31 @@ def hashed(lookup: DataFrame) -> DataFrame:
     return lookup if size <= limit else lookup.hint("shuffle_hash")
 
 
+def count_with_frequent(rows: DataFrame, value: Column, least: int) -> tuple[int, list]:
+    """The exact number of rows, and the values that about `least` of them or more have, going by a sample."""
+    hits = min(SAMPLE_HITS, least)
+    sampled = rows.select(F.when(F.rand(0) < hits / least, value).alias("value"))
+    counts = aggregate(sampled, ["value"], "count(*) AS row_count")
+    frequent = f"collect_list(value) FILTER (WHERE row_count >= {hits:d})"
+    return tuple(counts.selectExpr("coalesce(sum(row_count), 0)", frequent).first())
+
+
+def numbered_copies(rows: DataFrame, block: int, tasks: int) -> DataFrame:
+    """Add `_copy`, which numbers equal rows from 0. For a few rows with very many copies, which no task has to hold.
+
+    The copies are counted and then made again in blocks. So the numbers do not depend on the order in which rows
+    arrive, and a task that is run again gives the same ones.
+    """
+    # Grouping by a number would turn -0.0 into 0.0, which its text does not.
+    numbers = {name: kind for name, kind in rows.dtypes if kind in ("float", "double")}
+    as_text = rows.withColumns({name: F.col(name).cast("string") for name in numbers})
+    counted = aggregate(as_text, rows.columns, "count(*) AS _copies")
+    counted = counted.withColumns({name: F.col(name).cast(kind) for name, kind in numbers.items()})
+    blocks = counted.selectExpr("*", f"explode(sequence(0L, _copies - 1, {block:d}L)) AS _first").repartition(tasks)
+    copies = blocks.selectExpr("*", f"explode(sequence(_first, least(_first + {block:d}, _copies) - 1)) AS _copy")
+    return copies.drop("_copies", "_first")
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: str, limit: int) -> DataFrame:
     """The first `limit` rows of each group, numbered from 1 in `position`.
 

@@ -12,12 +12,12 @@ from collections.abc import Collection, Iterable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidysheets.functions.text import listed
 from tidysheets.model import SERIES
-from tidysheets.operators.combining import aggregate, join_lookup
+from tidysheets.operators.combining import aggregate, count_with_frequent, join_lookup, numbered_copies
 from tidysheets.session import staged
 from tidysheets.sources.table import OvertakenWriteError, Table
 from tidysheets.sources.versions import Partition, Size, Version
@@ -28,6 +28,9 @@ MAX_DEPTH = 16
 # How full a split or a full load means to leave a bucket.
 MAX_FILL = 0.75
 
+# Equal rows stay together in a write as long as they take less than about this share of a task.
+MAX_EQUAL_SHARE = 0.125
+
 # Parquet tries Bloom filters of several sizes, each half the one before, and keeps the smallest that will do.
 BLOOM_FILTER_BYTES = 2**18
 BLOOM_FILTER_SIZES = 9
@@ -66,12 +69,19 @@ class BucketedTable(Table):
         return self._in_leaves(rows, _split_nodes(sizes)) if (sizes := self.sizes()) else self.with_new_buckets(rows)
 
     def gathered(self, rows: DataFrame, like: DataFrame | None = None, copies: int = 1) -> DataFrame:
-        """Beyond `task_rows`, each task takes one range of the keys. A frequent key is spread over several."""
-        tasks = math.ceil((rows if like is None else like).count() * copies / self.task_rows) if self.task_rows else 1
-        if tasks <= 1:
+        """Beyond `task_rows`, each task takes one range of the keys. A frequent key or row is spread over several."""
+        if not self.task_rows:
+            return super().gathered(rows)
+        like, many = rows if like is None else like, math.ceil(self.task_rows / copies * MAX_EQUAL_SHARE)
+        row_count, frequent = count_with_frequent(like, _content_hash(like), many)
+        if (tasks := math.ceil(row_count * copies / self.task_rows)) <= 1:
             return super().gathered(rows)
-        within_key = (F.xxhash64(*(f"`{name}`" for name in rows.columns)), F.spark_partition_id())
-        return rows.repartitionByRange(tasks, *self.partition_by, *self.bucket_by, *within_key)
+        order = (*self.partition_by, *self.bucket_by, content := _content_hash(rows))
+        if not frequent:
+            return rows.repartitionByRange(tasks, *order)
+        numbered = numbered_copies(rows.where(is_frequent := content.isin(frequent)), many, tasks)
+        both = rows.where(~is_frequent).unionByName(numbered, allowMissingColumns=True)
+        return both.repartitionByRange(tasks, *order, "_copy").drop("_copy")
 
     def in_file_order(self, rows: DataFrame) -> DataFrame:
         """Files are sorted by key, so that the statistics of their pages rule out nearly all for any one key."""
@@ -161,6 +171,11 @@ class BucketedTable(Table):
         return {f"parquet.bloom.filter.{key}": value for key, value in settings.items()}
 
 
+def _content_hash(rows: DataFrame) -> Column:
+    """The same for equal rows, whether or not they have their `bucket` yet."""
+    return F.xxhash64(*(f"`{name}`" for name in sorted(rows.columns) if name != "bucket"))
+
+
 def _depth_for(buckets: float) -> int:
     return min(math.ceil(math.log2(max(buckets, 1))), MAX_DEPTH)
 

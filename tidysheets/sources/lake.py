@@ -136,7 +136,7 @@ class Lake:
         table = self.gold(dataset)
         options = {"base": table.version()} | _sources_fact(silver) | options
         wide = table.with_bucket(stored_silver(_unrevised(table, silver)))
-        table.append(lay_out_months(table, wide, like=silver), **options)
+        table.append(lay_out_months(table, wide, like=stored_silver(silver)), **options)
 
     def scan_gold(self, dataset: Dataset, years: Container[int | None] | None = None) -> DataFrame:
         """A stored gold table with each row's lineage. The files of other `years` are neither listed nor read."""

@@ -135,6 +135,7 @@ class Table:
         """Bring each partition's rows together for a write, splitting one that is too large for a task.
 
         A table that limits the rows of a task counts those of `like`, which has no fewer and is cheaper to count.
+        It also looks there for rows that come very often, so if there can be any, `like` needs the same columns.
         `copies` is the number of stored rows that each of them will become.
         """
         return rows.hint("rebalance", *self.partition_by)
