@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, records_of, tuples
-from tests.llm.corpus import ascii_lower, documents, odd_rows, stored_documents, words_of
+from tests.llm.corpus import ascii_lower, documents, odd_rows, prose, stored_documents, words_of
 from tidysheets.llm import ngram_counts
 from tidysheets.llm.interpolation import expectation_maximisation, learn_weights, score_documents
 from tidysheets.llm.queries import language_model_scores
@@ -65,6 +65,37 @@ def test_odd_rows_score_as_under_a_plain_model_across_many_blocks_and_buckets(sp
     )
 
 
+@pytest.mark.parametrize("order", [1, 3])
+def test_a_pass_over_the_counted_corpus_takes_no_shuffle_and_no_table_is_left_in_the_catalog(spark, order):
+    tables = tuples(spark.sql("SHOW TABLES"))
+    scores = score_documents(documents(spark, odd_rows()), F.lit(True), order, block_bytes=3000)
+    assert len(scores.collect()) == len(odd_rows())
+    assert "Exchange" not in scores._jdf.queryExecution().executedPlan().toString()
+    assert tuples(spark.sql("SHOW TABLES")) == tables
+
+
+@pytest.mark.parametrize("setting", ["spark.sql.sources.bucketing.enabled", "spark.sql.unionOutputPartitioning"])
+def test_null_and_repeated_rows_score_the_same_where_spark_ignores_the_stored_partitions(spark, settings, setting):
+    rows = [(1, "a b a"), (1, "a b a"), (1, "b c"), (None, "a c"), (2, None), (3, "")]
+    settings({setting: "false"})
+    found = score_documents(documents(spark, rows), F.lit(True), block_bytes=1)
+    model = PlainModel([text for _, text in rows])
+    assert_same_rows(
+        found.select("doc_id", "n_tokens", "n_known", "train_tokens", "base_score"),
+        [(doc_id, *model.base(text)) for doc_id, text in rows],
+    )
+
+
+def test_a_larger_corpus_is_stored_in_more_partitions(spark, tmp_path):
+    partitions = []
+    for size in (40, 160):
+        path = str(tmp_path / str(size))
+        documents(spark, [(seed, prose(seed)) for seed in range(size)]).write.parquet(path)
+        corpus = ngram_counts.count_ngrams(spark.read.parquet(path), F.lit(True), 1, block_bytes=10_000)
+        partitions.append(corpus.blocks.groupBy("block").count().rdd.getNumPartitions())
+    assert partitions[1] > 2 * partitions[0]
+
+
 def test_the_weights_follow_the_order_of_the_source_and_ignore_held_out_texts(spark):
     draw = random.Random(1)
 

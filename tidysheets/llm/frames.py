@@ -1,5 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
+import math
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -58,6 +60,36 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def store_bucketed(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Like `store`, bucketed by `key`. Tables with equally many `partitions` are grouped by it without a shuffle.
+
+    A task writes a file for every partition that it has rows of, so repartition first if it has many keys.
+    """
+    spark, name = rows.sparkSession, f"tidysheets_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(partitions, key)
+    with releasing_shuffles(spark):
+        writer.saveAsTable(name, "parquet", path=new_folder(spark, "corpus"), compression="zstd")
+    try:
+        # A union forgets the partitions of columns that are still qualified by the name of their table.
+        return spark.table(name).toDF(*rows.columns)
+    finally:
+        # Spark buckets only named tables. The files stay when the name goes, and the DataFrame keeps their layout.
+        spark.sql(f"DROP TABLE {name}")
+
+
+def partitions_for(rows: DataFrame, partition_bytes: float) -> int:
+    """One partition for every `partition_bytes` of the tables behind `rows`, as far as Spark knows their sizes.
+
+    It is never fewer than a shuffle has, and never more than a bucketed table may have.
+    """
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaves.apply(place) for place in range(leaves.size()))
+    sizes = (int(str(table.stats().sizeInBytes())) for table in tables if table.nodeName() == "LogicalRelation")
+    known = sum(size for size in sizes if size != settings.defaultSizeInBytes())
+    return min(max(math.ceil(known / partition_bytes), settings.numShufflePartitions()), settings.bucketingMaxBuckets())
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each query as it ends, rather than at some later garbage collection."""

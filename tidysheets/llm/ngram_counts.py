@@ -4,6 +4,8 @@ A shuffle row per token would be several times the size of the corpus. Instead,
 dictionary-coded tokens. For each order, a block sends its distinct n-grams once, as packed 64-bit hashes, to the
 buckets that own them, and gets the corpus-wide counts back. A frequent n-gram is thus one entry per block, however
 often it occurs. Nothing is pruned, and no table of counts is broadcast or collected.
+
+Blocks and their counts are stored in matching partitions, so a pass over the counted corpus shuffles neither.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,13 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tidysheets.llm.frames import TEXT, store
+from tidysheets.llm.frames import TEXT, partitions_for, store_bucketed
 from tidysheets.llm.texts import offsets_of, pack, rebatch, scramble, split_words, unpack
 from tidysheets.operators.combining import union_all
 
 BLOCK_BYTES = 8 * 2**20
 BUCKET_KEYS = 2**19
 
+# Prose is about this many times the size of its compressed files. It serves to give each partition about one block.
+TEXT_COMPRESSION = 3
+
 # The marks around a text. They are white space, which no word is.
 START, END = xxh64_intdigest(b"\t"), xxh64_intdigest(b"\n")
 
@@ -96,29 +101,34 @@ class CountedCorpus:
 
 
 def count_ngrams(documents: DataFrame, training: Column, order: int, block_bytes: int = BLOCK_BYTES) -> CountedCorpus:
-    """Count the n-grams of the `training` documents, one order after the other to keep the shuffle small."""
+    """Count the n-grams of the `training` documents, one order after the other to keep the shuffle small.
+
+    The highest order has the largest shuffle, so it goes first, while no counts take up disk yet.
+    """
+    partitions = partitions_for(documents, block_bytes / TEXT_COMPRESSION)
     texts = documents.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.coalesce(training, F.lit(False)).alias("training"),
         F.expr(TEXT).alias("text"),
     )
     blocks = texts.mapInArrow(partial(_to_blocks, block_bytes=block_bytes), BLOCK)
-    blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
+    blocks = store_bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "block", partitions)
     sizes = blocks.selectExpr("inline(arrays_zip(training, lengths))").selectExpr(
         "coalesce(sum(lengths), 0)", "count_if(training)", "coalesce(sum(if(training, lengths, 0)), 0)"
     )
     all_tokens, train_documents, train_tokens = sizes.first()
 
-    answers = []
-    for level in range(1, order + 1):
+    answers = {}
+    for level in range(order, 0, -1):
         ask = partial(_ask, order=level, buckets=all_tokens // BUCKET_KEYS + 1)
         questions = blocks.mapInArrow(ask, "bucket bigint, block bigint, keys binary, counts binary")
         counted = questions.groupBy("bucket").applyInArrow(
             _answer, "bucket bigint, block bigint, counts binary, seen bigint"
         )
-        answers.append(store(counted).withColumn("level", F.lit(level)))
-    (distinct,) = answers[0].selectExpr("coalesce(sum(seen), 0)").first()
-    return CountedCorpus(blocks, union_all(answers), order, Totals(train_documents, train_tokens, distinct))
+        stored = store_bucketed(counted.repartition(partitions, "block"), "block", partitions)
+        answers[level] = stored.withColumn("level", F.lit(level))
+    (distinct,) = answers[1].selectExpr("coalesce(sum(seen), 0)").first()
+    return CountedCorpus(blocks, union_all(answers.values()), order, Totals(train_documents, train_tokens, distinct))
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
