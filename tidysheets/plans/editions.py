Repair the chosen editions once before loading gold

Symptom: refresh_replacing_old_editions scanned sheet_rows 9 times and read 12,423,400 rows for an input of 900,000.
Evidence: Each gold write ran the scan, join, parsing and removal of copies once to size its tasks and again to write, for two datasets and two loads.
Fix: Each load repairs both datasets in one pass into a scratch table partitioned by dataset, which both gold writes read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1121 -> 808 s, shuffle 3.32 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 3.18 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 4178 -> 2975 s, shuffle 19.98 -> 9.74 GB, spill 0.00 -> 0.00 GB, read 46.64 -> 19.43 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 273 -> 340 MB; with hot keys, at 1 GB of input CPU 1031 -> 771 s, shuffle 3.23 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 3.13 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -13,19 +13,22 @@ from tidysheets.operators.layers import to_silver
 from tidysheets.operators.repair import repair_workbooks, select_sheets, summarize_workbooks
 from tidysheets.operators.series import dated_rows, disagreements
 from tidysheets.plans.loads import load_gold_directly
-from tidysheets.session import for_each_dataset, new_folder, stage
+from tidysheets.session import for_each_dataset, new_folder, stage, staged_by
 from tidysheets.sources.inputs import input_path, read_both_bronze, read_input
 from tidysheets.sources.lake import Lake, both_datasets
 
 
 def load_gold_from_editions(sheet_rows: DataFrame, editions: DataFrame, lake: Lake) -> None:
-    """Replace both gold tables with the monthly rows of the given workbooks, and nothing else."""
+    """Replace both gold tables with the monthly rows of the given workbooks, and nothing else.
 
-    def load(dataset: Dataset) -> None:
-        rows = repair_workbooks(sheet_rows, editions.drop("published_at"), [dataset])
-        load_gold_directly(rows, lake, dataset)
+    A gold write goes over its rows several times to size its tasks, so both datasets are repaired once beforehand.
+    """
+    with staged_by(repair_workbooks(sheet_rows, editions.drop("published_at")), "dataset") as repaired:
+
+        def load(dataset: Dataset) -> None:
+            load_gold_directly(repaired.where(f"dataset = {quote(dataset.name)}"), lake, dataset)
 
-    for_each_dataset(lake.spark, load)
+        for_each_dataset(lake.spark, load)
 
 
 @job

@@ -99,6 +99,17 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         remove_folder(rows.sparkSession, path)
 
 
+@contextmanager
+def staged_by(rows: DataFrame, column: str) -> Iterator[DataFrame]:
+    """Like `staged`, with a folder for each value of `column`, so that a filter on it reads only its own rows."""
+    path = new_folder(rows.sparkSession, "stage")
+    rows.write.partitionBy(column).parquet(path)
+    try:
+        yield rows.sparkSession.read.schema(rows.schema).parquet(path)
+    finally:
+        remove_folder(rows.sparkSession, path)
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
