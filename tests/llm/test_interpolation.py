@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +97,15 @@ def test_a_larger_corpus_is_stored_in_more_partitions(spark, tmp_path):
     assert partitions[1] > 2 * partitions[0]
 
 
+@pytest.mark.parametrize(("words", "width"), [(126, 1), (128, 2), (2**15, 4)])
+def test_counts_are_stored_no_wider_than_they_need_and_stay_exact(spark, words, width):
+    rows = [(1, "a " * words), (1, "a " * words), (None, None)]
+    corpus = ngram_counts.count_ngrams(documents(spark, rows), F.lit(True), 1, block_bytes=1)
+    assert_same_rows(corpus.answers.select(F.length("counts")), [(width,), (2 * width,), (2 * width,)])
+    counts = corpus.map_blocks(lambda _, lookups: pa.table({"count": next(lookups).counts}), "count bigint")
+    assert_same_rows(counts, [(2 * words,)] * 2 + [(3,)] * 3)
+
+
 def test_the_weights_follow_the_order_of_the_source_and_ignore_held_out_texts(spark):
     draw = random.Random(1)
 

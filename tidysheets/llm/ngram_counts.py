@@ -91,11 +91,11 @@ class CountedCorpus:
 
     def map_blocks(self, function: Callable[[Block, Iterator[Lookup]], pa.Table], schema: str) -> DataFrame:
         """The rows that `function` makes of each block and its lookups, which come from the lowest order up."""
-        orders = range(1, self.order + 1)
+        orders, count_type = range(1, self.order + 1), _count_type(self.totals.tokens)
 
         def apply(stored: pa.Table, answers: pa.Table) -> pa.Table:
             block = Block.read(stored)
-            return function(block, (_lookup(block, answers, order) for order in orders))
+            return function(block, (_lookup(block, answers, order, count_type) for order in orders))
 
         return self.blocks.groupBy("block").cogroup(self.answers.groupBy("block")).applyInArrow(apply, schema)
 
@@ -118,12 +118,15 @@ def count_ngrams(documents: DataFrame, training: Column, order: int, block_bytes
     )
     all_tokens, train_documents, train_tokens = sizes.first()
 
+    def answer(questions: pa.Table) -> pa.Table:
+        return _answer(questions, _count_type(train_tokens))
+
     answers = {}
     for level in range(order, 0, -1):
         ask = partial(_ask, order=level, buckets=all_tokens // BUCKET_KEYS + 1)
         questions = blocks.mapInArrow(ask, "bucket bigint, block bigint, keys binary, counts binary")
         counted = questions.groupBy("bucket").applyInArrow(
-            _answer, "bucket bigint, block bigint, counts binary, seen bigint"
+            answer, "bucket bigint, block bigint, counts binary, seen bigint"
         )
         stored = store_bucketed(counted.repartition(partitions, "block"), "block", partitions)
         answers[level] = stored.withColumn("level", F.lit(level))
@@ -168,18 +171,23 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, buckets: int) -> Iterato
         )
 
 
-def _answer(questions: pa.Table) -> pa.Table:
+def _count_type(train_tokens: int) -> np.dtype:
+    """The integers that hold any count, since no n-gram occurs more often than there are training tokens."""
+    return np.min_scalar_type(train_tokens)
+
+
+def _answer(questions: pa.Table, count_type: np.dtype) -> pa.Table:
     """Add up one bucket. Its first row also tells how many distinct n-grams training has `seen` in it."""
     keys, offsets = unpack(questions["keys"], np.uint64)
     slots = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(slots, unpack(questions["counts"], np.uint32)[0]).astype(np.int64)
+    totals = np.bincount(slots, unpack(questions["counts"], np.uint32)[0]).astype(count_type)
     seen = np.zeros(questions.num_rows, np.int64)
     seen[0] = np.count_nonzero(totals)
     counts = pack(totals[slots], offsets)
     return pa.table({"bucket": questions["bucket"], "block": questions["block"], "counts": counts, "seen": seen})
 
 
-def _lookup(block: Block, answers: pa.Table, order: int) -> Lookup:
+def _lookup(block: Block, answers: pa.Table, order: int, count_type: np.dtype) -> Lookup:
     """In the order of their buckets, the answers follow the block's sorted distinct n-grams."""
-    counts, _ = unpack(answers.filter(pc.field("level") == order).sort_by("bucket")["counts"], np.int64)
-    return Lookup(np.unique(block.ngrams(order), return_inverse=True)[1], counts)
+    counts, _ = unpack(answers.filter(pc.field("level") == order).sort_by("bucket")["counts"], count_type)
+    return Lookup(np.unique(block.ngrams(order), return_inverse=True)[1], counts.astype(np.int64))
